@@ -1,0 +1,34 @@
+"""The few file-system calls that the DataFrame API lacks, for any storage that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if it does not exist."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file. It appears whole or not at all, also on an object store."""
+    file_system, path = _resolve(spark, location)
+    file_system.create(path, False).close()
+
+
+def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a folder of a new, random name in ``parent``; it goes when the application ends."""
+    folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    if file_system.exists(path) or not file_system.mkdirs(path):
+        raise OSError(f"cannot create a new folder at {folder}")
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

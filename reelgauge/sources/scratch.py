@@ -1,0 +1,35 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelgauge.sources.folders import create_temporary_folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that every executor can reach, kept until the application ends."""
+    return create_temporary_folder(spark, _shared_folder(spark), f"reelgauge-{label}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and continue from a stored copy.
+
+    This cuts the lineage. Unlike a cached or checkpointed RDD, the Parquet copy can be read by
+    column and tells the optimizer its true size.
+    """
+    path = f"{scratch_folder(df.sparkSession, 'step')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
