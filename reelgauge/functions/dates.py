@@ -1,14 +1,11 @@
 """Dates in free text, ISO dates and epoch seconds. None depends on the session's time zone."""
 
-import datetime as dt
+import re
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelgauge.functions.expressions import let
-
 MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
@@ -16,59 +13,54 @@ _MONTH = "|".join(MONTHS)
 
 # The span of a signed 64-bit count of nanoseconds. What lies outside it is a misreading, such as
 # the "1080" of "1080p" or a time in milliseconds, and would break pandas and Arrow consumers.
-EARLIEST_DATE = dt.date(1677, 9, 22)
-LATEST_DATE = dt.date(2262, 4, 11)
+EARLIEST_DATE = "1677-09-22"
+LATEST_DATE = "2262-04-11"
 MAX_EPOCH_SECONDS = 9_223_372_036
 
-
-class DateForm(NamedTuple):
-    """One way to write a date: a pattern, and how its groups spell year-month-day."""
-
-    pattern: str
-    year_month_day: str
-
-
 # The four formats of a release date. The full forms know only days from 10 on, so "July 4, 1996"
 # is read by its year alone.
 STANDARD_DATE_FORMS = (
-    DateForm(rf"({_MONTH})\s([123][0-9]),\s([0-9]{{4}})", "$3-$1-$2"),
-    DateForm(r"([0-9]{4}).([01][0-9]).([123][0-9])", "$1-$2-$3"),
-    DateForm(rf"({_MONTH})\s([0-9]{{4}})", "$2-$1-1"),
-    DateForm(r"([0-9]{4})", "$1-1-1"),
+    rf"(?<month>{_MONTH})\s(?<day>[123][0-9]),\s(?<year>[0-9]{{4}})",
+    r"(?<year>[0-9]{4}).(?<month>[01][0-9]).(?<day>[123][0-9])",
+    rf"(?<month>{_MONTH})\s(?<year>[0-9]{{4}})",
+    r"(?<year>[0-9]{4})",
 )
 
 # Formats that name a day, whichever it is and wherever it stands.
 EXACT_DAY_FORMS = (
-    DateForm(rf"({_MONTH})\s([0-9]{{1,2}}),\s([0-9]{{4}})", "$3-$1-$2"),
-    DateForm(rf"\b([0-9]{{1,2}})\s({_MONTH})\s([0-9]{{4}})", "$3-$2-$1"),
-    DateForm(r"([0-9]{4})[-/.]([0-9]{2})[-/.]([0-9]{2})", "$1-$2-$3"),
+    rf"(?<month>{_MONTH})\s(?<day>[0-9]{{1,2}}),\s(?<year>[0-9]{{4}})",
+    rf"(?<![0-9])(?<day>[0-9]{{1,2}})\s(?<month>{_MONTH})\s(?<year>[0-9]{{4}})",
+    r"(?<year>[0-9]{4})[-/.](?<month>[0-9]{2})[-/.](?<day>[0-9]{2})",
 )
 
+_GROUP_NAME = re.compile(r"\?<(year|month|day)>")
 
-def date_form(text: Column, forms: Sequence[DateForm] = STANDARD_DATE_FORMS) -> Column:
-    """Which of the forms, counted from 1, the leftmost date in the text has; null for none."""
-
-    def number(match: Column) -> Column:
-        return F.coalesce(*(F.when(_is(match, form), n) for n, form in enumerate(forms, 1)))
 
-    return let(_leftmost(text, forms), number)
+def date_form(text: Column, forms: Sequence[str] = STANDARD_DATE_FORMS) -> Column:
+    """Which of the forms, counted from 1, the leftmost date in the text has; null for none."""
+    match = F.regexp_extract(text, _any_of(forms), 0)
+    fits = F.array(*(match.rlike(rf"(?Ud)\A{form}\z") for form in forms))
+    return F.nullifzero(F.array_position(fits, True)).cast("int")
 
 
-def first_date(text: Column, forms: Sequence[DateForm] = STANDARD_DATE_FORMS) -> Column:
+def first_date(text: Column, forms: Sequence[str] = STANDARD_DATE_FORMS) -> Column:
     """The leftmost date in the text; null if there is none or it is impossible.
 
-    Where several forms match at one position the earlier form wins.
+    A form is a pattern whose only groups are ``year`` and, optionally, ``month`` and ``day``; a
+    missing month or day is 1. Where several forms match at one position the earlier form wins.
     """
-
-    def parts(match: Column) -> Column:
-        spellings = (
-            F.when(_is(match, form), F.regexp_replace(match, _whole(form), form.year_month_day))
-            for form in forms
-        )
-        return F.split(F.coalesce(*spellings), "-")
-
-    date = let(let(_leftmost(text, forms), parts), _from_parts)
-    return let(date, lambda day: F.when(day.between(str(EARLIEST_DATE), str(LATEST_DATE)), day))
+    pattern = _any_of(forms)
+    # The groups of the forms that did not match are empty, so all can be written side by side.
+    groups = list(enumerate(_GROUP_NAME.findall("".join(forms)), 1))
+    year_month_day = "-".join(
+        "".join(f"${number}" for number, name in groups if name == part)
+        for part in ("year", "month", "day")
+    )
+    spelled = F.regexp_replace(F.regexp_extract(text, pattern, 0), pattern, year_month_day)
+    for number, name in enumerate(MONTHS, 1):
+        spelled = F.replace(spelled, F.lit(name), F.lit(str(number)))
+    date = F.rtrim(spelled, F.lit("-")).try_cast("date")
+    return F.when(date.between(EARLIEST_DATE, LATEST_DATE), date)
 
 
 def iso_date(text: Column) -> Column:
@@ -87,22 +79,6 @@ def epoch_to_timestamp(seconds: Column) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 SECOND") * plausible
 
 
-def _leftmost(text: Column, forms: Sequence[DateForm]) -> Column:
-    # One alternation, because separate patterns would choose by priority and not by position.
-    return F.regexp_extract(text, "(?Ud)" + "|".join(form.pattern for form in forms), 0)
-
-
-def _whole(form: DateForm) -> str:
-    return rf"(?Ud)\A{form.pattern}\z"
-
-
-def _is(match: Column, form: DateForm) -> Column:
-    return match.rlike(_whole(form))
-
-
-def _from_parts(parts: Column) -> Column:
-    year, month, day = (F.get(parts, index) for index in range(3))
-    by_name = F.array_position(F.split(F.lit(" ".join(MONTHS)), " "), month)
-    number = F.when(by_name > 0, by_name.cast("string")).otherwise(month)
-    dash = F.lit("-")
-    return F.concat(year, dash, number, dash, day).try_cast("date")
+def _any_of(forms: Sequence[str]) -> str:
+    """One alternation, as separate patterns would choose by priority and not by position."""
+    return "(?Ud)" + _GROUP_NAME.sub("", "|".join(forms))

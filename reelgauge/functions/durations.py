@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelgauge.functions.expressions import let
-
 # The text formats of a duration: plain minutes, anything that starts like minutes, and hours with
 # optional minutes or minutes alone. (?U) widens \s to Unicode white space.
 PLAIN_MINUTES = r"(?iU)\A[0-9]*\s*minutes\z"
@@ -14,13 +12,9 @@ HOURS_OR_MINUTES = r"(?U)([0-9]++)\s*ho?u?r?s?\s*([0-9]*)|([0-9]++)\s*m"
 
 def minutes(text: Column) -> Column:
     """The leftmost duration in the text, in minutes. Unreadable text gives 0; null gives null."""
-    return let(F.regexp_extract(text, HOURS_OR_MINUTES, 0), _total_minutes)
-
-
-def _total_minutes(match: Column) -> Column:
     # The leading zero turns a group that took no part in the match into the number 0.
     hours, minutes_past, minutes_alone = (
-        F.concat(F.lit("0"), F.regexp_extract(match, HOURS_OR_MINUTES, group)).cast("double")
+        F.concat(F.lit("0"), F.regexp_extract(text, HOURS_OR_MINUTES, group)).cast("double")
         for group in (1, 2, 3)
     )
     return hours * 60 + minutes_past + minutes_alone

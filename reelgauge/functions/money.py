@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelgauge.functions.expressions import let
-
 # The text formats of money: the start of a range, a citation mark, and the two forms of an amount.
 # (?U) widens \s to Unicode white space; (?d) lets the dot match everything but a line feed.
 RANGE_START = r"(?d)\$.*[-—–](?![a-z])"
@@ -34,10 +32,7 @@ def dollars(text: Column, *, skip_citations: bool = False) -> Column:
     text = collapse_ranges(text)
     if skip_citations:
         text = strip_citations(text)
-    return let(F.regexp_extract(text, "|".join(MONEY_FORMS.values()), 0), _amount)
-
-
-def _amount(match: Column) -> Column:
+    match = F.regexp_extract(text, "|".join(MONEY_FORMS.values()), 0)
     number = F.regexp_replace(match, "[^0-9.]", "").try_cast("double")
     scale = F.when(match.rlike("[mM]"), 1e6).when(match.rlike("[bB]"), 1e9).otherwise(1.0)
-    return F.when(match != "", number * scale)
+    return F.when(match != "", number) * scale

@@ -12,12 +12,12 @@ DECIMAL_NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?
 
 def is_finite(number: Column | str) -> Column:
     """False for NaN and the infinities; null for null."""
-    return F.abs(number) < math.inf
+    return F.abs(_column(number).cast("double")) < math.inf
 
 
 def finite(number: Column | str) -> Column:
     """The number itself, or null in place of NaN and the infinities."""
-    number = F.col(number) if isinstance(number, str) else number
+    number = _column(number)
     return F.when(is_finite(number), number)
 
 
@@ -34,3 +34,7 @@ def decimal_number(text: Column) -> Column:
 def fill_zero_from(primary: Column, fallback: Column) -> Column:
     """The fallback where the primary is exactly 0. A null primary stays null."""
     return F.when(primary == 0, fallback).otherwise(primary)
+
+
+def _column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column

@@ -16,6 +16,14 @@ from reelgauge.functions.expressions import let
 
 RECORD_TYPE = "map<string, variant>"
 
+_KINDS = {
+    "VOID": "null",
+    "STRING": "string",
+    "ARRAY": "list",
+    "OBJECT": "object",
+    "BOOLEAN": "boolean",
+}
+
 
 def has_any_key(record: Column, keys: Iterable[str]) -> Column:
     """Whether the record has one of the keys, whatever its value."""
@@ -71,18 +79,9 @@ def is_missing(value: Column) -> Column:
 
 def value_kind(value: Column) -> Column:
     """One of 'null', 'string', 'list', 'object', 'boolean' and 'number'; null if absent."""
-
-    def kind(shape: Column) -> Column:
-        return (
-            F.when(shape == "STRING", "string")
-            .when(shape.startswith("ARRAY"), "list")
-            .when(shape == "VOID", "null")
-            .when(shape.startswith("OBJECT"), "object")
-            .when(shape == "BOOLEAN", "boolean")
-            .when(shape.isNotNull(), "number")
-        )
-
-    return let(F.schema_of_variant(value), kind)
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    type_name = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.when(F.isnotnull(value), F.coalesce(kinds[type_name], F.lit("number")))
 
 
 def as_string(value: Column) -> Column:
@@ -92,14 +91,12 @@ def as_string(value: Column) -> Column:
 
 def as_strings(value: Column) -> Column:
     """A list of strings as it is, a lone string as a list of one, and anything else as null."""
-
-    def strings(shape: Column) -> Column:
-        # A list's shape does not reveal nulls among its strings, and an empty list has no type.
-        items = value.try_cast("array<string>")
-        is_list = shape.isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(items, F.isnotnull)
-        return F.when(shape == "STRING", F.array(value.cast("string"))).when(is_list, items)
-
-    return let(F.schema_of_variant(value), strings)
+    shape, items = F.schema_of_variant(value), value.try_cast("array<string>")
+    # A list's shape hides any nulls among its strings. A search for what cannot be there, a byte
+    # that is no UTF-8, gives null exactly if there are some, and needs no interpreted lambda.
+    has_no_null = F.isnotnull(F.array_contains(items, F.expr("string(X'FF')")))
+    is_list = shape.isin("ARRAY<STRING>", "ARRAY<VOID>") & has_no_null
+    return F.when(is_list, items).when(shape == "STRING", F.array(value.cast("string")))
 
 
 def as_text(value: Column) -> Column:

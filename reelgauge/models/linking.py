@@ -21,7 +21,7 @@ from reelgauge.functions.numbers import decimal_number
 from reelgauge.functions.records import as_string, as_strings
 from reelgauge.operators.joins import lookup_join
 from reelgauge.operators.records import filter_by_keys
-from reelgauge.operators.rows import with_columns_once
+from reelgauge.operators.rows import with_columns_in_steps
 from reelgauge.plans.wiki.fields import DIRECTOR_KEYS, SERIES_KEY, field_text, field_value, film_id
 from reelgauge.sources.scratch import materialize
 
@@ -68,7 +68,10 @@ def propose_links(
     pages, rows = materialize(_page_traits(records)), materialize(_catalogue_traits(catalogue))
     known_ids = rows.select("imdb_id", F.lit(True).alias("is_known")).distinct()
     pages = lookup_join(pages, known_ids, ["imdb_id"], "left").selectExpr(
-        "record_no", "imdb_id AS linked_id", "traits AS page", "isnotnull(is_known) AS has_known_match"
+        "record_no",
+        "imdb_id AS linked_id",
+        "traits AS page",
+        "is_known IS NOT NULL AS has_known_match",
     )
 
     found = materialize(_look_up(pages, rows))
@@ -89,29 +92,43 @@ def propose_links(
         candidates.withColumn("score", score)
         .where(F.col("score") >= min_score)
         .groupBy("record_no")
-        .agg(F.expr("min_by(row_no, struct(-score, row_no)) AS row_no"), F.expr("max(score) AS score"))
+        .agg(
+            F.min_by("row_no", F.struct(-F.col("score"), "row_no")).alias("row_no"),
+            F.max("score").alias("score"),
+        )
     )
     return pages.select("record_no", "has_known_match").join(best, "record_no", "left")
 
 
 def _page_traits(records: DataFrame) -> DataFrame:
-    released = field_text("Release date")
-    title = as_string(field_value("title"))
-    pages = with_columns_once(
-        filter_by_keys(records, any_of=DIRECTOR_KEYS, none_of=[SERIES_KEY]),
-        imdb_id=film_id(),
-        title=title,
-        original_title=title,
-        date=first_date(released, EXACT_DAY_FORMS),
-        year=F.coalesce(field_value("year").try_cast("smallint"), F.year(first_date(released))),
-        runtime=minutes(F.lower(field_text("Running time"))),
-        budget=dollars(field_text("Budget"), skip_citations=True),
-        revenue=dollars(field_text("Box office"), skip_citations=True),
-        companies=as_strings(field_value("Production company(s)")),
-        countries=as_strings(field_value("Country")),
-        languages=as_strings(field_value("Language")),
+    names = {
+        "imdb_id": film_id(),
+        "title": as_string(field_value("title")),
+        "companies": as_strings(field_value("Production company(s)")),
+        "countries": as_strings(field_value("Country")),
+        "languages": as_strings(field_value("Language")),
+    }
+    texts = {
+        "year": field_value("year").try_cast("smallint"),
+        "date": field_text("Release date"),
+        "runtime": F.lower(field_text("Running time")),
+        "budget": field_text("Budget"),
+        "revenue": field_text("Box office"),
+    }
+    dates = {
+        "date": first_date(F.col("date"), EXACT_DAY_FORMS),
+        "year": F.coalesce("year", F.year(first_date(F.col("date")))),
+    }
+    amounts = {
+        "runtime": minutes(F.col("runtime")),
+        "budget": dollars(F.col("budget"), skip_citations=True),
+        "revenue": dollars(F.col("revenue"), skip_citations=True),
+    }
+    pages = filter_by_keys(records, any_of=DIRECTOR_KEYS, none_of=[SERIES_KEY])
+    traits = {"traits": _traits(original_title="title")}
+    return with_columns_in_steps(pages, names, texts, dates, amounts, traits).select(
+        "record_no", "imdb_id", "traits"
     )
-    return pages.select("record_no", "imdb_id", _traits())
 
 
 def _catalogue_traits(catalogue: DataFrame) -> DataFrame:
@@ -129,33 +146,33 @@ def _catalogue_traits(catalogue: DataFrame) -> DataFrame:
             "countries": names("production_countries"),
             "languages": names("spoken_languages"),
         }
-    ).select("row_no", "imdb_id", _traits())
+    ).select("row_no", "imdb_id", _traits(original_title="original_title").alias("traits"))
 
 
-def _traits() -> Column:
+def _traits(original_title: str) -> Column:
     """The traits in a form that both sources spell alike; an unknown trait is null."""
 
     def letters(name: str) -> Column:
         trimmed = F.regexp_replace(F.lower(name), _TITLE_TRIMMINGS, "")
         spelled_out = F.replace(trimmed, F.lit("&"), F.lit("and"))
-        return F.nullif(F.regexp_replace(spelled_out, r"[^\p{L}\p{N}]", ""), F.lit("")).alias(name)
+        return F.nullif(F.regexp_replace(spelled_out, r"[^\p{L}\p{N}]", ""), F.lit(""))
 
-    def leading_digits(name: str) -> Column:
-        return F.when(F.col(name) > 0, F.format_string("%.1e", name)).alias(name)
+    def to_five_percent(name: str) -> Column:
+        return F.rint(F.log(1.05, name)).alias(name)
 
     return F.struct(
-        letters("title"),
-        letters("original_title"),
+        letters("title").alias("title"),
+        letters(original_title).alias("original_title"),
         "date",
         "year",
         F.nullifzero("runtime").alias("runtime"),
-        leading_digits("budget"),
-        leading_digits("revenue"),
+        to_five_percent("budget"),
+        to_five_percent("revenue"),
         F.get("companies", 0).alias("company"),
         "companies",
         "countries",
         "languages",
-    ).alias("traits")
+    )
 
 
 def _look_up(pages: DataFrame, rows: DataFrame) -> DataFrame:
@@ -229,6 +246,7 @@ def _fit_score(training: DataFrame) -> Column:
     examples = materialize(patterns.union(prior)).withColumn(
         "features", array_to_vector(F.col("evidence"))
     )
-    model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4).fit(examples)
+    regression = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4)
+    model = regression.fit(examples)
     weighted = (F.col("evidence")[i] * float(w) for i, w in enumerate(model.coefficients.toArray()))
     return 1 / (1 + F.exp(-(functools.reduce(operator.add, weighted) + model.intercept)))

@@ -11,6 +11,8 @@ from reelgauge.plans.movies.reconcile import FilmSources
 from reelgauge.sources.json_records import parse_records
 from reelgauge.sources.tables import read_table
 
+TASTE_MODEL = {"rank": 4, "sweeps": 6, "penalty": 6.0}
+
 
 def revenue_gap_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn revenue from budget, and estimate it for the films whose revenue is unknown."""
@@ -41,4 +43,4 @@ def film_recommendations(spark: SparkSession, data_dir: str, count: int = 10) ->
         .groupBy(F.col("kaggle_id").alias("movie_id"))
         .agg(F.min("title").alias("title"))
     )
-    return recommend(fit_tendencies(ratings, rank=4, sweeps=6, penalty=6.0), ratings, films, count)
+    return recommend(fit_tendencies(ratings, **TASTE_MODEL), ratings, films, count)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.operators.joins import hot_keys, lookup_join
+from reelgauge.session import group_limit
 from reelgauge.sources.scratch import materialize
 
 
@@ -20,20 +21,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of passes grows with the logarithm of the largest component, even along a chain.
     """
     edges = _simplified(edges)
+    # Contraction never adds edges, so a graph that starts small never has a hot node.
+    is_small = edges.count() <= group_limit(edges.sparkSession)
     merges = []
-    while True:
+    while not merges or not edges.isEmpty():
         both_ways = edges.union(edges.select("other", "node"))
+        hot = [] if is_small else hot_keys(both_ways, ["node"])
         leaders = materialize(_leaders(both_ways, seed=len(merges)))
-        merges.append(leaders)
-        edges = _simplified(_between_leaders(edges, leaders, hot_keys(both_ways, ["node"])))
-        if edges.isEmpty():
-            break
-
-    roots = merges.pop()
-    for leaders in reversed(merges):
-        later = roots.toDF("leader", "root")
-        followed = lookup_join(leaders, later, ["leader"], "left")
-        roots = materialize(followed.select("node", F.coalesce("root", "leader").alias("leader")))
+        merges.append((leaders, hot))
+        edges = _simplified(_between_leaders(edges, leaders, hot))
+
+    # Only a node with many neighbours can lead many nodes, so each pass's hot nodes serve again.
+    roots, _ = merges.pop()
+    for leaders, hot in reversed(merges):
+        followed = lookup_join(leaders, roots.toDF("leader", "root"), ["leader"], "left", hot=hot)
+        roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
+    roots = materialize(roots)
 
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")

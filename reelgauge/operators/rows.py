@@ -20,6 +20,17 @@ def with_columns_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*fields))))
 
 
+def with_columns_in_steps(df: DataFrame, *steps: dict[str, Column]) -> DataFrame:
+    """Apply ``withColumns`` for each step, keeping the steps' generated code apart.
+
+    Adjacent projections are compiled into one Java method, and the JVM only interprets a method of
+    more than 8,000 bytes. A one-row generator starts a new method, and leaves pruning intact.
+    """
+    for columns in steps:
+        df = df.withColumn("_step", F.expr("explode(array(0))")).drop("_step").withColumns(columns)
+    return df
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the lowest ``order`` for each key; null keys form one group.
 

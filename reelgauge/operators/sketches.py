@@ -53,8 +53,12 @@ def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
         .withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("_merge_group")
         .agg(F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS part"), F.expr("count(*) AS n"))
-        .selectExpr(f"approx_top_k_combine(part, {tracked}) AS sketch", "sum(n) AS total_count")
-        .where("total_count > 0")
+        # Grouping by a constant spares a task without rows from emitting a sketch, which fails.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(part, {tracked})").alias("sketch"),
+            F.sum("n").alias("total_count"),
+        )
     )
     top = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))"
     return (

@@ -30,10 +30,10 @@ def start_catalogue(tables: IncrementalTables, catalogue: DataFrame) -> None:
 
 def upsert_catalogue(tables: IncrementalTables, deliveries: DataFrame) -> None:
     """Apply delivered files. Their order, and applying one twice, make no difference."""
-    tables.commit(*catalogue_changes(tables.read(STORED_CATALOGUE), deliveries))
+    tables.commit(*catalogue_changes(tables, deliveries))
 
 
-def catalogue_changes(stored: DataFrame, deliveries: DataFrame) -> tuple[Change, Change]:
+def catalogue_changes(tables: IncrementalTables, deliveries: DataFrame) -> tuple[Change, Change]:
     """What the deliveries change in the stored catalogue, and the rows that they have rejected.
 
     A row without an id or with a corrupt ``adult`` flag is rejected. For each other id, the rows
@@ -42,6 +42,7 @@ def catalogue_changes(stored: DataFrame, deliveries: DataFrame) -> tuple[Change,
     delivered = materialize(parse_by_header(deliveries, CATALOGUE_COLUMNS))
     is_rejected = F.isnull("id") | is_corrupt()
     accepted = delivered.where(~is_rejected)
+    stored = tables.read(STORED_CATALOGUE, only=accepted)
 
     # On a tie the stored rows come from the very same file, and being marked true they win.
     offered, held = (

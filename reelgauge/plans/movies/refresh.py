@@ -4,6 +4,8 @@ Both sources are stored beside the movies table, because a film that only one of
 may be completed by the other tomorrow. All three tables change in the same commit.
 """
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,30 +49,21 @@ def refresh_movies(
 
     Applying a delivery again changes nothing.
     """
-    stored_pages, stored_rows = tables.read(STORED_PAGES), tables.read(STORED_CATALOGUE)
-    new_pages = materialize(_earlier_pages(stored_pages, wiki_files))
-    replacements, rejections = catalogue_changes(stored_rows, catalogue_files)
+    new_pages = _earlier_pages(tables, wiki_files)
+    replacements, rejections = catalogue_changes(tables, catalogue_files)
     new_rows = materialize(replacements.rows)
     validate_catalogue(new_rows)
 
-    replaced_ids = new_rows.select("id", F.lit(True).alias("is_replaced")).distinct()
-    old_rows = lookup_join(stored_rows, replaced_ids, ["id"], "left")
     # A replaced row may have named another film than its successor does; both films are touched.
-    touched = materialize(
-        new_pages.select("imdb_id")
-        .union(new_rows.select("imdb_id"))
-        .union(old_rows.where("is_replaced").select("imdb_id"))
-        .where("imdb_id IS NOT NULL")
-        .distinct()
-    )
+    replaced_rows = tables.read(STORED_CATALOGUE, only=new_rows)
+    named = (rows.select("imdb_id") for rows in (new_pages, new_rows, replaced_rows))
+    touched = materialize(functools.reduce(DataFrame.union, named).dropna().distinct())
 
-    surviving_rows = old_rows.where("is_replaced IS NULL").drop("is_replaced")
-    rows = lookup_join(surviving_rows, touched, ["imdb_id"], "semi").unionByName(new_rows)
-    pages = (
-        stored_pages.join(touched, "imdb_id", "semi")
-        .join(new_pages, "imdb_id", "anti")
-        .unionByName(new_pages)
-    )
+    old_pages = tables.read(STORED_PAGES, only=touched)
+    pages = old_pages.join(new_pages, "imdb_id", "anti").unionByName(new_pages)
+    old_rows = materialize(lookup_join(tables.read(STORED_CATALOGUE), touched, ["imdb_id"], "semi"))
+    surviving_rows = lookup_join(old_rows, new_rows.select("id").distinct(), ["id"], "anti")
+    rows = surviving_rows.unionByName(new_rows)
     tables.commit(
         Change(STORED_PAGES, new_pages),
         Change(STORED_CATALOGUE, new_rows),
@@ -79,12 +72,13 @@ def refresh_movies(
     )
 
 
-def _earlier_pages(stored_pages: DataFrame, wiki_files: DataFrame) -> DataFrame:
+def _earlier_pages(tables: IncrementalTables, wiki_files: DataFrame) -> DataFrame:
     """The delivered pages that are now the first of their film."""
     records = readable_records(parse_array_files(wiki_files))
-    delivered = typed_films(records, ["file_id", "pos"]).where("imdb_id IS NOT NULL")
+    delivered = materialize(typed_films(records, ["file_id", "pos"]).where("imdb_id IS NOT NULL"))
+    stored = tables.read(STORED_PAGES, only=delivered)
     stored_is_first = F.expr(
         "new.imdb_id = old.imdb_id AND (old.file_id IS NULL OR old.file_id < new.file_id"
         " OR (old.file_id = new.file_id AND old.pos <= new.pos))"
     )
-    return delivered.alias("new").join(stored_pages.alias("old"), stored_is_first, "anti")
+    return delivered.alias("new").join(stored.alias("old"), stored_is_first, "anti")

@@ -76,8 +76,9 @@ def start_counts(tables: IncrementalTables, ratings: DataFrame) -> None:
 def merge_counts(tables: IncrementalTables, deliveries: DataFrame) -> None:
     """Add the ratings of files not counted before, writing only the counts that they change."""
     files = unseen_files(deliveries, tables.read(COUNTED_FILES))
-    added = _count(good_ratings(parse_rating_lines(split_lines(files))))
-    updated = added.join(tables.read(STORED_COUNTS), list(STORED_COUNTS.keys), "left").selectExpr(
+    added = materialize(_count(good_ratings(parse_rating_lines(split_lines(files)))))
+    stored = tables.read(STORED_COUNTS, only=added)
+    updated = added.join(stored, list(STORED_COUNTS.keys), "left").selectExpr(
         *STORED_COUNTS.keys,
         "coalesce(rating_count, 0) + count AS rating_count",
         "coalesce(added_count, 0) + count AS added_count",

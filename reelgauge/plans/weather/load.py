@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelgauge.operators.rows import keep_last
 from reelgauge.plans.weather.stations import HAS_STATION_DAY
 from reelgauge.sources.incremental import Change, IncrementalTables, Table
+from reelgauge.sources.scratch import materialize
 from reelgauge.sources.tables import DATE, DOUBLE, LONG, MEASUREMENT, TEXT, schema_of
 
 STATION_DAYS = Table(
@@ -22,11 +23,12 @@ def merge_readings(tables: IncrementalTables, batch: DataFrame) -> None:
     Readings without a station or date are set aside. The order of batches, and merging one twice,
     make no difference.
     """
-    latest = keep_last(batch.where(HAS_STATION_DAY), STATION_DAYS.keys, ["id"])
+    latest = materialize(keep_last(batch.where(HAS_STATION_DAY), STATION_DAYS.keys, ["id"]))
+    stored = tables.read(STATION_DAYS, only=latest)
     is_outdated = F.expr(
         "new.station = old.station AND new.obs_date = old.obs_date AND new.id <= old.id"
     )
-    news = latest.alias("new").join(tables.read(STATION_DAYS).alias("old"), is_outdated, "anti")
+    news = latest.alias("new").join(stored.alias("old"), is_outdated, "anti")
     rejected = batch.where(f"NOT ({HAS_STATION_DAY})")
     tables.commit(Change(STATION_DAYS, news), Change(REJECTED_READINGS, rejected))
 

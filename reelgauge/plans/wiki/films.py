@@ -15,6 +15,7 @@ from reelgauge.functions.money import dollars
 from reelgauge.functions.records import (
     as_string,
     as_strings,
+    as_text,
     first_present_key,
     fold_keys,
     has_any_key,
@@ -23,15 +24,13 @@ from reelgauge.functions.records import (
     without_keys,
 )
 from reelgauge.operators.records import drop_sparse_fields, field_sparsity, filter_by_keys
-from reelgauge.operators.rows import keep_first, with_columns_once
+from reelgauge.operators.rows import keep_first, with_columns_in_steps, with_columns_once
 from reelgauge.plans.wiki.fields import (
     ALTERNATE_TITLE_KEYS,
     DIRECTOR_KEYS,
     FIELD_KEYS,
     LINK_KEY,
-    MONEY_FIELDS,
     SERIES_KEY,
-    field_text,
     field_value,
     film_id,
 )
@@ -40,7 +39,14 @@ from reelgauge.sources.tables import DATE, DOUBLE, TEXT, TEXTS, schema_of
 
 FILE_ORDER = ("record_no",)
 
-_STRING_FIELDS = ("url", "title", LINK_KEY)
+# The typed columns, each with the field that it is read from.
+_STRING_FIELDS = {"url": "url", "title": "title", "imdb_link": LINK_KEY}
+_FREE_TEXT_FIELDS = {
+    "box_office": "Box office",
+    "budget": "Budget",
+    "release_date": "Release date",
+    "running_time": "Running time",
+}
 _LIST_FIELDS = {
     "country": "Country",
     "distributor": "Distributor",
@@ -55,14 +61,7 @@ _LIST_FIELDS = {
     "cinematography": "Cinematography",
     "based_on": "Based on",
 }
-_TYPED_FIELDS = (
-    "imdb_id",
-    *_STRING_FIELDS,
-    *MONEY_FIELDS,
-    "Release date",
-    "Running time",
-    *_LIST_FIELDS.values(),
-)
+_COLUMN_FIELDS = _STRING_FIELDS | _FREE_TEXT_FIELDS | _LIST_FIELDS
 
 TYPED_FILMS = schema_of(
     imdb_id=TEXT,
@@ -106,9 +105,13 @@ def selection_verdicts(records: DataFrame) -> DataFrame:
 
 
 def typed_films(records: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
-    """The first record of each film as typed columns: ``order``, ``imdb_id`` and its fields."""
-    films = film_records(records).select(*order, "imdb_id", *_typed_columns())
-    return keep_first(films, ["imdb_id"], order)
+    """The first record of each film as typed columns: ``order``, ``imdb_id`` and its fields.
+
+    Fields become columns before the shuffle, so that unread ones are pruned from it, and get
+    their types after it, so that repeated pages cost no conversions.
+    """
+    values = _field_values(film_records(records), *order, "imdb_id")
+    return _with_types(keep_first(values, ["imdb_id"], order))
 
 
 def standard_film_records(records: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
@@ -132,9 +135,10 @@ def clean_films(records: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFr
     A field that has a column is kept however sparse it is.
     """
     films = materialize(standard_film_records(records, order))
-    dense = drop_sparse_fields(films, field_sparsity(films), protected=_TYPED_FIELDS)
-    other_fields = without_keys(F.col("record"), _TYPED_FIELDS)
-    return dense.select(*order, "imdb_id", *_typed_columns(), other_fields.alias("other_fields"))
+    have_columns = ["imdb_id", *_COLUMN_FIELDS.values()]
+    dense = drop_sparse_fields(films, field_sparsity(films), protected=have_columns)
+    other_fields = without_keys(F.col("record"), have_columns).alias("other_fields")
+    return _with_types(_field_values(dense, *order, "imdb_id", other_fields))
 
 
 def merged_fields(records: DataFrame) -> DataFrame:
@@ -144,16 +148,12 @@ def merged_fields(records: DataFrame) -> DataFrame:
         F.lit(list(FIELD_KEYS)),
         F.array(*(first_present_key(record, keys) for keys in FIELD_KEYS.values())),
     )
-    present = F.map_entries(F.map_filter(winners, lambda _, key: key.isNotNull()))
-
-    def row(winner: Column) -> Column:
-        return F.struct(
-            winner["key"].alias("field"),
-            winner["value"].alias("source_key"),
-            as_strings(record[winner["value"]]).alias("field_value"),
-        )
-
-    return records.select("record_no", F.inline(F.transform(present, row)))
+    return (
+        records.select("record_no", "record", F.explode(winners).alias("field", "source_key"))
+        .where("source_key IS NOT NULL")
+        .withColumn("field_value", as_strings(record[F.col("source_key")]))
+        .drop("record")
+    )
 
 
 def alternate_titles(records: DataFrame) -> DataFrame:
@@ -171,12 +171,19 @@ def alternate_titles(records: DataFrame) -> DataFrame:
     )
 
 
-def _typed_columns() -> list[Column]:
-    return [
-        *(as_string(field_value(field)).alias(field) for field in _STRING_FIELDS),
-        dollars(field_text("Box office")).alias("box_office"),
-        dollars(field_text("Budget"), skip_citations=True).alias("budget"),
-        first_date(field_text("Release date")).alias("release_date"),
-        minutes(field_text("Running time")).alias("running_time"),
-        *(as_strings(field_value(field)).alias(name) for name, field in _LIST_FIELDS.items()),
-    ]
+def _field_values(films: DataFrame, *keep: Column | str) -> DataFrame:
+    """The ``keep`` columns, and the still untyped value of each field that has a column."""
+    return films.select(*keep, *(field_value(f).alias(name) for name, f in _COLUMN_FIELDS.items()))
+
+
+def _with_types(values: DataFrame) -> DataFrame:
+    lists = {name: as_strings(F.col(name)) for name in _LIST_FIELDS}
+    strings = {name: as_string(F.col(name)) for name in _STRING_FIELDS}
+    texts = {name: as_text(F.col(name)) for name in _FREE_TEXT_FIELDS}
+    parsed = {
+        "box_office": dollars(F.col("box_office")),
+        "budget": dollars(F.col("budget"), skip_citations=True),
+        "release_date": first_date(F.col("release_date")),
+        "running_time": minutes(F.col("running_time")),
+    }
+    return with_columns_in_steps(values, lists, strings | texts, parsed)

@@ -74,7 +74,7 @@ def _with_file_facts(text: DataFrame, location: str) -> DataFrame:
         .load(location)
         .selectExpr(
             "_metadata.file_path",
-            "_metadata.file_name",
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
             "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
             " + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND AS exported_at",
         )

@@ -11,6 +11,7 @@ rows. The cost of a commit therefore follows the size of the change and not that
 One job at a time may write to a root.
 """
 
+import functools
 import uuid
 from dataclasses import dataclass
 
@@ -67,14 +68,37 @@ class IncrementalTables:
         """Whether any commit has written the table."""
         return bool(self._live_commits(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as of now. Later commits do not change the DataFrame."""
+    def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
+        """The table as of now, or its rows with the keys that occur in ``only``.
+
+        Later commits do not change the DataFrame. If ``only`` is stored and small, Spark
+        broadcasts it, and the table is scanned without being shuffled.
+        """
         commits = self._live_commits(table)
-        if table.keys and len(commits) > 1:
-            rows = self._merged(table, commits)
+        if not table.keys or not commits:
+            return self._visible(self._scan(table, commits))
+
+        keys = table.keys
+        base, later = self._scan(table, commits[:1]), self._scan(table, commits[1:])
+        needs_join = len(commits) > 1 or only is not None
+        hot = hot_keys(base.union(later), keys) if needs_join and table.repeated_keys else []
+        join = functools.partial(lookup_join, on=keys, hot=hot, null_safe=True)
+        if only is not None:
+            wanted = only.select(*keys).distinct()
+            base, later = join(base, wanted, how="semi"), join(later, wanted, how="semi")
+        if len(commits) == 1:
+            return self._visible(base)
+
+        changed = later.groupBy(*keys).agg(F.max("_commit").alias("_latest"))
+        if len(commits) == 2:
+            current = later
+        elif table.repeated_keys:
+            current = join(later, changed).where("_commit = _latest").drop("_latest")
         else:
-            rows = self._scan(table, commits)
-        return rows.where("NOT _cleared").drop("_commit", "_cleared")
+            # Within one commit, a key's new row outranks the mark that clears the key.
+            ranked = later.withColumn("_rank", F.expr("2 * _commit + int(NOT _cleared)"))
+            current = keep_last(ranked, keys, ["_rank"]).drop("_rank")
+        return self._visible(join(base, changed, how="anti").unionByName(current))
 
     def commit(self, *changes: Change) -> None:
         """Apply changes to one or more tables as a single step."""
@@ -109,22 +133,9 @@ class IncrementalTables:
             raise RuntimeError(f"another job committed to {self.root} in the meantime")
         create_marker(self.spark, f"{self.root}/_commits/{commit}")
 
-    def _merged(self, table: Table, commits: list[str]) -> DataFrame:
-        keys = table.keys
-        base, later = self._scan(table, commits[:1]), self._scan(table, commits[1:])
-        hot = hot_keys(self._scan(table, commits), keys) if table.repeated_keys else []
-        changed = later.groupBy(*keys).agg(F.max("_commit").alias("_latest"))
-        if len(commits) == 2:
-            current = later
-        elif table.repeated_keys:
-            dated = lookup_join(later, changed, keys, hot=hot, null_safe=True)
-            current = dated.where("_commit = _latest").drop("_latest")
-        else:
-            # Within one commit, a key's new row outranks the mark that clears the key.
-            ranked = later.withColumn("_rank", F.expr("2 * _commit + int(NOT _cleared)"))
-            current = keep_last(ranked, keys, ["_rank"]).drop("_rank")
-        unchanged = lookup_join(base, changed, keys, "anti", hot=hot, null_safe=True)
-        return unchanged.unionByName(current)
+    @staticmethod
+    def _visible(stored: DataFrame) -> DataFrame:
+        return stored.where("NOT _cleared").drop("_commit", "_cleared")
 
     def _scan(self, table: Table, commits: list[str]) -> DataFrame:
         folders = [self._folder(table, commit) for commit in commits]

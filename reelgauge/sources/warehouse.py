@@ -13,11 +13,13 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from reelgauge.functions.expressions import quoted
 from reelgauge.sources.folders import child_names
-from reelgauge.sources.scratch import scratch_folder
+from reelgauge.sources.scratch import materialize, scratch_folder
 from reelgauge.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
+_Write = Callable[[str, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -62,16 +64,18 @@ class Warehouse(ABC):
     @abstractmethod
     def _append(self, name: str, df: DataFrame) -> None: ...
 
-    def _load(
-        self, write: Callable[[str, DataFrame], None], name: str, df: DataFrame
-    ) -> LoadReport:
+    def _load(self, write: _Write, name: str, df: DataFrame) -> LoadReport:
         started = time.monotonic()
-        written = Observation()
-        write(name, df.observe(written, F.count("*").alias("rows")))
-        report = LoadReport(name, written.get["rows"], time.monotonic() - started)
+        rows = self._write_and_count(write, name, df)
+        report = LoadReport(name, rows, time.monotonic() - started)
         log.info("%s", report)
         return report
 
+    def _write_and_count(self, write: _Write, name: str, df: DataFrame) -> int:
+        written = Observation()
+        write(name, df.observe(written, F.count("*").alias("rows")))
+        return written.get["rows"]
+
 
 class FolderWarehouse(Warehouse):
     """Parquet tables named ``<table>.parquet`` in one folder."""
@@ -174,6 +178,12 @@ class JdbcWarehouse(Warehouse):
     def _append(self, name: str, df: DataFrame) -> None:
         self._write(name, df, "append")
 
+    def _write_and_count(self, write: _Write, name: str, df: DataFrame) -> int:
+        # Computed beforehand, so that the few connections do not also limit the tasks upstream.
+        stored = materialize(df)
+        write(name, stored)
+        return stored.count()
+
     def _scan(self, name: str, **options) -> DataFrame:
         return self.spark.read.load(format="jdbc", dbtable=name, **{**self.options, **options})
 
