@@ -44,10 +44,11 @@ def bin_of(value: str, bins: str, over: str = "") -> str:
     return f"(CASE WHEN {low} = {high} THEN {bins} // 2 ELSE {spread} END)::INT"
 
 
-def histogram(values: str, bin_counts: list[int]) -> str:
-    """SQL for histograms of the column ``v`` of a query, empty bins included."""
+def histogram(column: str, table: str, bin_counts: list[int]) -> str:
+    """SQL for histograms of a column, empty bins included."""
     return f"""
-        WITH points AS (SELECT v, unnest({bin_counts}) AS bins FROM ({values}) WHERE isfinite(v)),
+        WITH points AS (
+            SELECT {column} AS v, unnest({bin_counts}) AS bins FROM {table} WHERE isfinite(v)),
         binned AS (SELECT bins, {bin_of("v", "bins")} AS bin FROM points),
         spans AS (
             SELECT bins, min(v) - if(min(v) = max(v), 0.5, 0) AS lo,

@@ -9,8 +9,8 @@ on the pages whose links work, then chooses among the rows found.
 import functools
 import operator
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,8 @@ from reelgauge.operators.joins import lookup_join
 from reelgauge.operators.records import filter_by_keys
 from reelgauge.operators.rows import with_columns_in_steps
 from reelgauge.plans.wiki.fields import DIRECTOR_KEYS, SERIES_KEY, field_text, field_value, film_id
-from reelgauge.sources.scratch import materialize
+from reelgauge.scratch import materialize
+from reelgauge.session import concurrently
 
 # A key stands for the first catalogue row that has it; longer keys tell apart the rows that a
 # shorter one confuses, and the keys without a title find films that were renamed.
@@ -65,7 +66,13 @@ def propose_links(
     ``record_no``, is true. ``score`` is the model's confidence; below ``min_score`` there is no
     proposal.
     """
-    pages, rows = materialize(_page_traits(records)), materialize(_catalogue_traits(catalogue))
+    pages, rows = concurrently(
+        records.sparkSession,
+        lambda: materialize(_page_traits(records)),
+        lambda: materialize(_catalogue_traits(catalogue)),
+    )
+    found = materialize(_look_up(pages, rows))
+
     known_ids = rows.select("imdb_id", F.lit(True).alias("is_known")).distinct()
     pages = lookup_join(pages, known_ids, ["imdb_id"], "left").selectExpr(
         "record_no",
@@ -73,8 +80,6 @@ def propose_links(
         "traits AS page",
         "is_known IS NOT NULL AS has_known_match",
     )
-
-    found = materialize(_look_up(pages, rows))
     candidates = materialize(
         lookup_join(found, rows, ["row_no"])
         .join(pages, "record_no")
@@ -178,22 +183,19 @@ def _traits(original_title: str) -> Column:
 def _look_up(pages: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows that each page's keys find, and how few rows share the best of those keys."""
 
-    def keys(traits: str) -> Column:
-        def key(number: int, names: tuple[str, ...]) -> str:
-            parts = [f"{traits}.{name}" for name in names]
-            is_known = " AND ".join(f"{part} IS NOT NULL" for part in parts)
-            return f"if({is_known}, xxhash64({number}, {', '.join(parts)}), NULL)"
-
-        every_key = ", ".join(key(number, names) for number, names in enumerate(_LOOKUPS))
-        return F.explode(F.expr(f"array({every_key})")).alias("key")
+    def key(number: int, names: tuple[str, ...]) -> str:
+        parts = [f"traits.{name}" for name in names]
+        is_known = " AND ".join(f"{part} IS NOT NULL" for part in parts)
+        return f"if({is_known}, xxhash64({number}, {', '.join(parts)}), NULL)"
 
-    index = (
-        rows.select("row_no", keys("traits"))
-        .where("key IS NOT NULL")
-        .groupBy("key")
-        .agg(F.min("row_no").alias("row_no"), F.count("*").alias("rivals"))
+    every_key = ", ".join(key(number, names) for number, names in enumerate(_LOOKUPS))
+    wanted, offered = (
+        side.selectExpr(number, f"explode(array({every_key})) AS key").where("key IS NOT NULL")
+        for side, number in ((pages, "record_no"), (rows, "row_no"))
+    )
+    index = offered.groupBy("key").agg(
+        F.min("row_no").alias("row_no"), F.count("*").alias("rivals")
     )
-    wanted = pages.select("record_no", keys("page")).where("key IS NOT NULL")
     return (
         lookup_join(wanted, index, ["key"])
         .groupBy("record_no", "row_no")
@@ -246,7 +248,8 @@ def _fit_score(training: DataFrame) -> Column:
     examples = materialize(patterns.union(prior)).withColumn(
         "features", array_to_vector(F.col("evidence"))
     )
-    regression = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4)
-    model = regression.fit(examples)
+    model = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=0.01, tol=0.01
+    ).fit(examples)
     weighted = (F.col("evidence")[i] * float(w) for i, w in enumerate(model.coefficients.toArray()))
     return 1 / (1 + F.exp(-(functools.reduce(operator.add, weighted) + model.intercept)))

@@ -10,14 +10,14 @@ product of users and films.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.models.tendencies import HIGHEST_RATING, LOWEST_RATING, Tendencies
+from reelgauge.models.tendencies import Tendencies, on_scale
 from reelgauge.operators.joins import lookup_join, with_totals
 from reelgauge.operators.ordering import top_per_group, with_place
-from reelgauge.sources.scratch import materialize
+from reelgauge.scratch import materialize
 
 # Half a deviation either way puts about a third of the users on each level of a factor.
 _NEUTRAL_DEVIATIONS = 0.5
-_PLACES_PER_BLOCK = 4096
+_RANKS_PER_BLOCK = 4096
 
 
 def recommend(
@@ -30,25 +30,24 @@ def recommend(
     """
     users = materialize(_segmented_users(model, ratings))
     rankings = materialize(_rankings(model, users, films))
-    members = users.select("user_id", "segment", "bias")
-
-    seen = ratings.where("user_id IS NOT NULL").select("user_id", "movie_id").distinct()
-    seen = materialize(lookup_join(seen, members.drop("bias"), ["user_id"]))
-    seen_ranks = lookup_join(seen, rankings, ["segment", "movie_id"]).select("user_id", "rank")
-    free_ranks = _leading_ranks(members, seen, count).join(seen_ranks, ["user_id", "rank"], "anti")
-    chosen = materialize(top_per_group(free_ranks, ["user_id"], ["rank"], count))
-
-    estimate = F.col("bias") + F.col("score") + model.mean
-    on_scale = F.greatest(F.lit(LOWEST_RATING), F.least(F.lit(HIGHEST_RATING), estimate))
-    return lookup_join(chosen, rankings, ["segment", "rank"]).select(
-        "user_id", "place", *films.columns, on_scale.alias("predicted_rating")
+    leading = _leading_ranks(users, rankings, count)
+    seen = ratings.select("user_id", "movie_id").distinct()
+    unseen = lookup_join(leading, rankings, ["segment", "rank"]).join(seen, seen.columns, "anti")
+    predicted = on_scale(F.col("bias") + F.col("score") + model.mean)
+    return top_per_group(unseen, ["user_id"], ["rank"], count).select(
+        "user_id", "place", *films.columns, predicted.alias("predicted_rating")
     )
 
 
 def _segmented_users(model: Tendencies, ratings: DataFrame) -> DataFrame:
     """Every user's tendencies and ``segment``. A user without usable ratings is neutral."""
-    users = ratings.where("user_id IS NOT NULL").select("user_id").distinct()
-    users = users.join(model.users, "user_id", "left").fillna(0.0, ["bias", *model.factors])
+    users = (
+        ratings.where("user_id IS NOT NULL")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("rating_count"))
+        .join(model.users, "user_id", "left")
+        .fillna(0.0, ["bias", *model.factors])
+    )
     spreads = model.users.agg(
         F.count("*"), *(F.stddev_pop(name).alias(f"{name}_spread") for name in model.factors)
     )
@@ -77,17 +76,16 @@ def _rankings(model: Tendencies, users: DataFrame, films: DataFrame) -> DataFram
     return ranked.withColumnRenamed("place", "rank")
 
 
-def _leading_ranks(members: DataFrame, seen: DataFrame, count: int) -> DataFrame:
-    """Per user, the ranks from 1 to ``count`` plus their number of rated films.
+def _leading_ranks(users: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """Per user, every ``rank`` from 1 to ``count`` plus their number of ratings.
 
     Ranks are dealt out in blocks, so that no task has to list all those of a tireless rater.
     """
-    depths = seen.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
-    first, depth = F.col("first"), F.col("depth")
-    block = F.sequence(first, F.least(first + (_PLACES_PER_BLOCK - 1), depth))
+    first, depth = F.col("first"), F.least(F.col("rating_count") + count, "film_count")
+    block = F.sequence(first, F.least(first + (_RANKS_PER_BLOCK - 1), depth))
     return (
-        members.join(depths, "user_id")
-        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_BLOCK))))
+        with_totals(users, rankings.agg(F.max("rank").alias("film_count")))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK))))
         .repartition("user_id", "first")
-        .select(*members.columns, F.explode(block).alias("rank"))
+        .select("user_id", "segment", "bias", F.explode(block).alias("rank"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.operators.joins import hot_keys, lookup_join
-from reelgauge.sources.scratch import materialize
+from reelgauge.scratch import materialize
 
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
@@ -36,8 +36,12 @@ class Tendencies:
             joined = lookup_join(joined, named, [key], "left", hot=hot_keys(df, [key]))
         terms = ["user_bias", "film_bias", *(f"user_{f} * film_{f}" for f in self.factors)]
         estimate = F.expr(" + ".join(f"coalesce({term}, 0)" for term in terms)) + self.mean
-        on_scale = F.greatest(F.lit(LOWEST_RATING), F.least(F.lit(HIGHEST_RATING), estimate))
-        return joined.select(*df.columns, on_scale.alias("prediction"))
+        return joined.select(*df.columns, on_scale(estimate).alias("prediction"))
+
+
+def on_scale(estimate: Column) -> Column:
+    """The estimate, or the nearer end of the rating scale if it lies beyond it."""
+    return F.greatest(F.lit(LOWEST_RATING), F.least(F.lit(HIGHEST_RATING), estimate))
 
 
 def is_usable_rating() -> Column:

@@ -43,11 +43,11 @@ def cast_strict(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def cast_failures(df: DataFrame, types: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
     """One row per malformed value: the ``keep`` columns, ``column_name`` and ``raw_text``."""
     malformed = (
-        F.when(_failed(F.col(name), value), F.col(name)) for name, value in _typed(types).items()
+        F.when(_failed(F.col(name), value), F.col(name)).alias(name)
+        for name, value in _typed(types).items()
     )
-    cells = F.map_from_arrays(F.lit(list(types)), F.array(*malformed))
-    failures = df.select(*keep, F.explode(cells).alias("column_name", "raw_text"))
-    return failures.where(F.isnotnull("raw_text"))
+    cells = df.select(*keep, *malformed).unpivot(list(keep), list(types), "column_name", "raw_text")
+    return cells.where(F.isnotnull("raw_text"))
 
 
 def _typed(types: Mapping[str, str]) -> dict[str, Column]:

@@ -12,7 +12,7 @@ from reelgauge.functions.numbers import is_finite
 from reelgauge.operators.joins import hot_keys, lookup_join
 from reelgauge.operators.rows import with_columns_once
 from reelgauge.operators.statistics import has_few_values
-from reelgauge.sources.scratch import materialize
+from reelgauge.scratch import materialize
 
 # Keeps floating-point noise from removing a value that lies exactly on the limit.
 _TOLERANCE = 1e-6

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.operators.joins import hot_keys, lookup_join
+from reelgauge.scratch import materialize
 from reelgauge.session import group_limit
-from reelgauge.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

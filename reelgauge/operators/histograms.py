@@ -15,7 +15,7 @@ def histograms(df: DataFrame, column: str, bin_counts: Sequence[int]) -> DataFra
     Returns ``bins``, ``bin``, ``lower_edge``, ``upper_edge`` and ``value_count``, empty bins
     included, or no rows without values. A value on an inner edge belongs to the bin above it.
     """
-    values = df.where(is_finite(column)).groupBy(F.col(column).alias("value")).count()
+    values = df.where(is_finite(column)).select(F.col(column).alias("value"))
     span = values.agg(_span("value").alias("span"))
     each_size = F.explode(F.lit(list(bin_counts)))
 
@@ -23,7 +23,7 @@ def histograms(df: DataFrame, column: str, bin_counts: Sequence[int]) -> DataFra
         with_totals(values, span)
         .withColumn("bins", each_size)
         .groupBy("bins", _bin(F.col("value"), F.col("span"), F.col("bins")).alias("bin"))
-        .agg(F.sum("count").alias("value_count"))
+        .agg(F.count("*").alias("value_count"))
     )
     all_bins = (
         span.where("span.low IS NOT NULL")

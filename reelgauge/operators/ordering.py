@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelgauge.scratch import materialize
 from reelgauge.session import group_limit
-from reelgauge.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -60,7 +60,7 @@ def with_place(df: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFra
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place`` from 1.
 
-    Spark applies the limit in every task before the shuffle, so large groups do not pile up.
+    Spark applies a count of up to 1,000 in every task before the shuffle, so no group piles up.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("place", place).where(F.col("place") <= count)
@@ -75,7 +75,9 @@ def slice_rows(df: DataFrame, order: Sequence[str], start: int, stop: int) -> Da
         raise ValueError(f"not a range of positions: {start} to {stop}")
     order = _total_order(df, order)
     if stop <= group_limit(df.sparkSession):
-        rows = _numbered(df.orderBy(*order).offset(start).limit(stop - start), order)
+        # One task merges every partition's first rows, so their number must not follow the data.
+        streams = df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)
+        rows = _numbered(streams.orderBy(*order).offset(start).limit(stop - start), order)
         return rows.select((F.col("pos").cast("bigint") + start).alias("pos"), *df.columns)
 
     distinct = df.groupBy(*order).agg(F.count("*").alias("_copies"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelgauge.functions.expressions import quoted
 from reelgauge.functions.numbers import decimal_number, whole_number
 from reelgauge.operators.ordering import with_place
-from reelgauge.operators.sketches import distinct_estimate
+from reelgauge.operators.sketches import estimate_distinct
 
 SPARSE_PERCENT = 90
 
@@ -73,9 +73,8 @@ def infer_text_types(df: DataFrame) -> DataFrame:
 
 def estimate_cardinalities(df: DataFrame) -> DataFrame:
     """Per text column: its exact ``non_null_count`` and a ``distinct_estimate``."""
-    return _count_cells(
-        df, non_null_count=F.count("cell_value"), distinct_estimate=distinct_estimate("cell_value")
-    )
+    estimates = estimate_distinct(_cells(df), "cell_value", ["column_name"])
+    return _for_every_column(df, estimates).withColumnRenamed("value_count", "non_null_count")
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], *, drop_nulls: bool = False) -> DataFrame:
@@ -129,10 +128,14 @@ def _cells(df: DataFrame) -> DataFrame:
 
 
 def _count_cells(df: DataFrame, **counts: Column) -> DataFrame:
-    """Aggregate ``cell_value`` by column. The columns of an empty table get zeros."""
+    aggregates = (count.alias(name) for name, count in counts.items())
+    return _for_every_column(df, _cells(df).groupBy("column_name").agg(*aggregates))
+
+
+def _for_every_column(df: DataFrame, counts: DataFrame) -> DataFrame:
+    """The counts by ``column_name``, with zeros for the columns of ``df`` that have none."""
     names = df.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(df.columns)).alias("column_name")
     )
-    found = _cells(df).groupBy("column_name").agg(*(c.alias(name) for name, c in counts.items()))
     # There is one row of counts per column, so the broadcast is bounded.
-    return names.join(F.broadcast(found), "column_name", "left").fillna(0)
+    return names.join(F.broadcast(counts), "column_name", "left").fillna(0)

@@ -9,7 +9,7 @@ from reelgauge.functions.records import as_text, has_any_key, is_missing, value_
 from reelgauge.operators.joins import with_totals
 from reelgauge.operators.profile import SPARSE_PERCENT, is_dense
 from reelgauge.operators.rows import with_columns_once
-from reelgauge.sources.scratch import materialize
+from reelgauge.scratch import materialize
 
 
 def filter_by_keys(

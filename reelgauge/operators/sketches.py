@@ -1,8 +1,13 @@
-"""Approximate aggregates whose state stays small however many rows a group has."""
+"""Approximate aggregates whose state stays small however many rows a group has.
+
+Every task makes a sketch of a hot key, and on a large table those alone would swamp the task that
+merges them. They are therefore merged in two steps.
+"""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelgauge.functions.expressions import quoted
@@ -12,31 +17,48 @@ from reelgauge.operators.statistics import QUARTILES
 _DISTINCT_SKETCH_BITS = 14
 # Exact up to this many values; beyond that the rank error is about 0.3%.
 _QUANTILE_SKETCH_SIZE = 1024
-# The tasks' frequency sketches are merged in this many groups before the last merge.
-_MERGE_GROUPS = 256
+_FIRST_MERGES = 128
 
 
-def distinct_estimate(column: str) -> Column:
-    """An aggregate that estimates the number of distinct non-null values.
+def estimate_distinct(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """Per group with non-null values: their exact ``value_count`` and a ``distinct_estimate``.
 
-    It keeps the lowest hashes, so neither repeats nor the order of rows change the estimate.
+    The sketch keeps the lowest hashes, so neither repeats nor the order of rows change it.
     """
-    # The sketch would skip empty text, which is a value here.
-    hashed = F.when(F.isnotnull(column), F.xxhash64(column))
-    return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, _DISTINCT_SKETCH_BITS))
+    # Values are hashed beforehand because the sketch would skip empty text.
+    parts = _in_parts(df, column, keys).agg(
+        F.count("*").alias("_count"),
+        F.theta_sketch_agg(F.xxhash64(column), _DISTINCT_SKETCH_BITS).alias("_sketch"),
+    )
+    sketch = F.theta_union_agg("_sketch", _DISTINCT_SKETCH_BITS)
+    return parts.groupBy(*keys).agg(
+        F.sum("_count").alias("value_count"),
+        F.theta_sketch_estimate(sketch).alias("distinct_estimate"),
+    )
 
 
-def quartile_estimates(column: str) -> list[Column]:
-    """The aggregates ``q25``, ``q50`` and ``q75`` of a non-null column of whole numbers.
+def estimate_quartiles(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """Per group with non-null whole numbers: their exact count and extremes, and near quartiles.
 
-    Each is one of the group's own values: the sketch holds 64-bit integers, where
+    Each quartile is one of the group's own values: the sketch holds 64-bit integers, where
     ``percentile_approx`` would pass them through doubles.
     """
-    sketch = F.kll_sketch_agg_bigint(column, _QUANTILE_SKETCH_SIZE)
-    return [
-        F.kll_sketch_get_quantile_bigint(sketch, F.lit(share)).alias(name)
-        for name, share in QUARTILES.items()
-    ]
+    parts = _in_parts(df, column, keys).agg(
+        F.count("*").alias("_count"),
+        F.min(column).alias("minimum"),
+        F.max(column).alias("maximum"),
+        F.kll_sketch_agg_bigint(column, _QUANTILE_SKETCH_SIZE).alias("_sketch"),
+    )
+    sketch = F.kll_merge_agg_bigint("_sketch", _QUANTILE_SKETCH_SIZE)
+    return parts.groupBy(*keys).agg(
+        F.sum("_count").alias("value_count"),
+        F.min("minimum").alias("minimum"),
+        *(
+            F.kll_sketch_get_quantile_bigint(sketch, F.lit(share)).alias(name)
+            for name, share in QUARTILES.items()
+        ),
+        F.max("maximum").alias("maximum"),
+    )
 
 
 def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
@@ -48,21 +70,23 @@ def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
     # A sketch that tracks n values is off by less than 3.5 / n of the rows.
     tracked = math.ceil(14 / share)
     name = quoted(column)
-    merged = (
-        df.where(F.isnotnull(name))
-        .withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("_merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS part"), F.expr("count(*) AS n"))
-        # Grouping by a constant spares a task without rows from emitting a sketch, which fails.
-        .groupBy(F.lit("all"))
-        .agg(
-            F.expr(f"approx_top_k_combine(part, {tracked})").alias("sketch"),
-            F.sum("n").alias("total_count"),
-        )
+    parts = _in_parts(df, column, []).agg(
+        F.count("*").alias("_count"),
+        F.expr(f"approx_top_k_accumulate({name}, {tracked})").alias("_sketch"),
+    )
+    # Grouping by a constant spares a task without rows from emitting a sketch, which fails.
+    merged = parts.groupBy(F.lit("all")).agg(
+        F.sum("_count").alias("total_count"),
+        F.expr(f"approx_top_k_combine(_sketch, {tracked})").alias("_sketch"),
     )
-    top = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))"
+    top = f"inline(approx_top_k_estimate(_sketch, {math.ceil(2 / share)}))"
     return (
         merged.selectExpr("total_count", top)
         .where(F.col("count") >= F.col("total_count") * (0.75 * share))
         .selectExpr(f"item AS {name}", "count AS count_estimate", "total_count")
     )
+
+
+def _in_parts(df: DataFrame, column: str, keys: Sequence[str]) -> GroupedData:
+    part = F.spark_partition_id() % _FIRST_MERGES
+    return df.where(F.isnotnull(quoted(column))).withColumn("_part", part).groupBy(*keys, "_part")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from reelgauge.operators.joins import lookup_join
 from reelgauge.plans.catalogue.clean import is_corrupt
+from reelgauge.scratch import materialize
 from reelgauge.sources.csv_records import parse_by_header
 from reelgauge.sources.incremental import Change, IncrementalTables, Table
-from reelgauge.sources.scratch import materialize
 from reelgauge.sources.tables import CATALOGUE_COLUMNS, LONG, TEXT, TIMESTAMP, schema_of
 
 _ROWS = schema_of(**dict.fromkeys(CATALOGUE_COLUMNS, TEXT), file_id=LONG, exported_at=TIMESTAMP)

@@ -10,7 +10,7 @@ from reelgauge.operators.histograms import with_grid_cell
 from reelgauge.plans.catalogue.clean import kept_rows
 from reelgauge.plans.movies.reconcile import ZERO_FILLED, is_wrong_match
 from reelgauge.plans.wiki.films import film_records
-from reelgauge.sources.scratch import materialize
+from reelgauge.scratch import materialize
 
 # The seven fields that both sources have, as the page's column and the catalogue's.
 COMPETING_COLUMNS = (

@@ -7,7 +7,7 @@ from reelgauge.functions.records import as_string
 from reelgauge.operators.components import connected_components
 from reelgauge.operators.joins import lookup_join
 from reelgauge.plans.wiki.fields import FILM_ID, field_value, film_id
-from reelgauge.sources.scratch import materialize
+from reelgauge.scratch import materialize
 
 
 def identity_groups(records: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -12,11 +12,12 @@ from reelgauge.plans.movies.reconcile import MOVIES, FilmSources
 from reelgauge.plans.ratings.load import good_ratings, receive_ratings
 from reelgauge.plans.wiki.films import typed_films
 from reelgauge.plans.wiki.load import receive_records
+from reelgauge.scratch import materialize
+from reelgauge.session import concurrently
 from reelgauge.sources import tables
 from reelgauge.sources.csv_records import parse_by_header
 from reelgauge.sources.deliveries import read_delivered_lines, read_deliveries
 from reelgauge.sources.json_records import parse_records
-from reelgauge.sources.scratch import materialize
 from reelgauge.sources.warehouse import LoadReport, Warehouse
 
 
@@ -43,10 +44,14 @@ def load_film_files(
 
     Unreadable page files and bad rating lines go to the quarantine.
     """
-    records = receive_records(read_deliveries(spark, inputs.wiki), quarantine)
-    catalogue = parse_by_header(read_deliveries(spark, inputs.catalogue), tables.CATALOGUE_COLUMNS)
-    lines = receive_ratings(read_delivered_lines(spark, inputs.ratings), quarantine)
-    sources = FilmSources(typed_films(records, ["file_id", "pos"]), materialize(catalogue))
+    columns = tables.CATALOGUE_COLUMNS
+    records, catalogue, lines = concurrently(
+        spark,
+        lambda: receive_records(read_deliveries(spark, inputs.wiki), quarantine),
+        lambda: materialize(parse_by_header(read_deliveries(spark, inputs.catalogue), columns)),
+        lambda: receive_ratings(read_delivered_lines(spark, inputs.ratings), quarantine),
+    )
+    sources = FilmSources(typed_films(records, ["file_id", "pos"]), catalogue)
     return _load_all(sources, good_ratings(lines), target)
 
 
@@ -73,8 +78,9 @@ def _load_all(sources: FilmSources, ratings: DataFrame, target: Warehouse) -> li
     validate_catalogue(sources.catalogue)
     # Both film tables come from one stored result, which is complete before either is replaced.
     movies_ratings = materialize(sources.movies_with_ratings(ratings))
-    return [
-        target.replace("movies", movies_ratings.selectExpr(*MOVIES.names)),
-        target.replace("movies_ratings", movies_ratings),
-        target.reload("ratings", ratings),
-    ]
+    return concurrently(
+        target.spark,
+        lambda: target.replace("movies", movies_ratings.selectExpr(*MOVIES.names)),
+        lambda: target.replace("movies_ratings", movies_ratings),
+        lambda: target.reload("ratings", ratings),
+    )

@@ -31,33 +31,33 @@ def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole film job, and return the size of each table as read back."""
-    target = scratch_database(spark)
-    sizes = []
-    for report in load.load_films(spark, _locations(data_dir, _STORED_INPUTS), target):
-        table = target.read(report.table)
-        sizes.append(
-            table.agg(
-                F.lit(report.table).alias("table_name"),
-                F.count("*").alias("row_count"),
-                F.lit(len(table.columns)).alias("column_count"),
-            )
+    with scratch_database(spark) as target:
+        loads = load.load_films(spark, _locations(data_dir, _STORED_INPUTS), target)
+        tables = {loaded.table: target.read(loaded.table) for loaded in loads}
+    sizes = (
+        table.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(len(table.columns)).alias("column_count"),
         )
+        for name, table in tables.items()
+    )
     return functools.reduce(DataFrame.union, sizes)
 
 
 def film_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole film job on the delivered files, and return the rated movies as loaded."""
-    target = scratch_database(spark)
-    inputs = _locations(data_dir, _DELIVERED_INPUTS)
-    load.load_film_files(spark, inputs, target, quarantine=scratch_tables(spark))
-    return target.read("movies_ratings")
+    with scratch_database(spark) as target:
+        inputs = _locations(data_dir, _DELIVERED_INPUTS)
+        load.load_film_files(spark, inputs, target, quarantine=scratch_tables(spark))
+        return target.read("movies_ratings")
 
 
 def film_screened_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the film job that drops wrong matches, and return the movies as loaded."""
-    target = scratch_database(spark)
-    load.load_screened_films(spark, _locations(data_dir, _STORED_INPUTS), target)
-    return target.read("movies")
+    with scratch_database(spark) as target:
+        load.load_screened_films(spark, _locations(data_dir, _STORED_INPUTS), target)
+        return target.read("movies")
 
 
 def movies_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

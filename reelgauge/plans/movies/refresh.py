@@ -14,9 +14,10 @@ from reelgauge.plans.catalogue.clean import validate_catalogue
 from reelgauge.plans.catalogue.upsert import STORED_CATALOGUE, catalogue_changes, starting_catalogue
 from reelgauge.plans.movies.reconcile import MOVIES, FilmSources
 from reelgauge.plans.wiki.films import TYPED_FILMS, typed_films
+from reelgauge.scratch import materialize
+from reelgauge.session import concurrently
 from reelgauge.sources.incremental import Change, IncrementalTables, Table
 from reelgauge.sources.json_records import parse_array_files, readable_records
-from reelgauge.sources.scratch import materialize
 from reelgauge.sources.tables import LONG, schema_of
 
 # A page's place among all pages is its file and position; the starting pages have no file.
@@ -49,8 +50,11 @@ def refresh_movies(
 
     Applying a delivery again changes nothing.
     """
-    new_pages = _earlier_pages(tables, wiki_files)
-    replacements, rejections = catalogue_changes(tables, catalogue_files)
+    new_pages, (replacements, rejections) = concurrently(
+        tables.spark,
+        lambda: _earlier_pages(tables, wiki_files),
+        lambda: catalogue_changes(tables, catalogue_files),
+    )
     new_rows = materialize(replacements.rows)
     validate_catalogue(new_rows)
 
@@ -81,4 +85,4 @@ def _earlier_pages(tables: IncrementalTables, wiki_files: DataFrame) -> DataFram
         "new.imdb_id = old.imdb_id AND (old.file_id IS NULL OR old.file_id < new.file_id"
         " OR (old.file_id = new.file_id AND old.pos <= new.pos))"
     )
-    return delivered.alias("new").join(stored.alias("old"), stored_is_first, "anti")
+    return materialize(delivered.alias("new").join(stored.alias("old"), stored_is_first, "anti"))

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.dates import epoch_to_timestamp
 from reelgauge.functions.numbers import is_finite
+from reelgauge.scratch import materialize
 from reelgauge.sources.csv_records import parse_number_lines
 from reelgauge.sources.deliveries import split_lines, unseen_files
 from reelgauge.sources.incremental import Change, IncrementalTables, Table
-from reelgauge.sources.scratch import materialize
 from reelgauge.sources.tables import DOUBLE, LONG, RATINGS, TEXT, schema_of
 from reelgauge.sources.warehouse import LoadReport, Warehouse
 

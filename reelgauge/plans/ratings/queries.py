@@ -8,12 +8,12 @@ from reelgauge.functions.numbers import finite, is_finite
 from reelgauge.operators.histograms import histograms
 from reelgauge.operators.ordering import slice_rows
 from reelgauge.operators.sampling import sample_rows
-from reelgauge.operators.sketches import distinct_estimate, frequent_values, quartile_estimates
+from reelgauge.operators.sketches import estimate_distinct, estimate_quartiles, frequent_values
 from reelgauge.operators.statistics import describe
 from reelgauge.plans.ratings import counts, load, quality
+from reelgauge.scratch import scratch_folder
 from reelgauge.sources.deliveries import read_delivered_lines
 from reelgauge.sources.incremental import scratch_incremental_tables
-from reelgauge.sources.scratch import scratch_folder
 from reelgauge.sources.tables import read_table, table_path
 from reelgauge.sources.warehouse import scratch_database, scratch_tables
 
@@ -86,30 +86,15 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_time_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of the times at which each film got its ratings."""
-    return (
-        read_table(spark, data_dir, "ratings")
-        .where("movie_id IS NOT NULL AND epoch_seconds IS NOT NULL")
-        .groupBy("movie_id")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min("epoch_seconds").alias("minimum"),
-            *quartile_estimates("epoch_seconds"),
-            F.max("epoch_seconds").alias("maximum"),
-        )
-    )
+    ratings = read_table(spark, data_dir, "ratings").where("movie_id IS NOT NULL")
+    return estimate_quartiles(ratings, "epoch_seconds", ["movie_id"])
 
 
 def distinct_raters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different users rated each film."""
-    return (
-        read_table(spark, data_dir, "ratings")
-        .where("movie_id IS NOT NULL AND user_id IS NOT NULL")
-        .groupBy("movie_id")
-        .agg(
-            F.count("*").alias("rating_count"),
-            distinct_estimate("user_id").alias("rater_estimate"),
-        )
-    )
+    ratings = read_table(spark, data_dir, "ratings").where("movie_id IS NOT NULL")
+    raters = estimate_distinct(ratings, "user_id", ["movie_id"])
+    return raters.toDF("movie_id", "rating_count", "rater_estimate")
 
 
 def most_rated_films_approx(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
@@ -125,10 +110,10 @@ def rating_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ratings, then empty the table and reload it from the delivered files."""
-    target = scratch_database(spark)
-    target.replace("ratings", read_table(spark, data_dir, "ratings"))
-    load.bulk_load(read_delivered_lines(spark, table_path(data_dir, "rating_files")), target)
-    return target.read("ratings")
+    with scratch_database(spark) as target:
+        target.replace("ratings", read_table(spark, data_dir, "ratings"))
+        load.bulk_load(read_delivered_lines(spark, table_path(data_dir, "rating_files")), target)
+        return target.read("ratings")
 
 
 def ratings_append(spark: SparkSession, data_dir: str) -> DataFrame:

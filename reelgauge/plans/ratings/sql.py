@@ -36,7 +36,7 @@ FILM_RATING_SUMMARIES = f"""
     WHERE movie_id IS NOT NULL AND isfinite(rating) GROUP BY movie_id"""
 
 RATINGS_HISTOGRAM = f"""
-    SELECT * EXCLUDE (bins) FROM ({histogram("SELECT rating AS v FROM ratings", [10])})"""
+    SELECT * EXCLUDE (bins) FROM ({histogram("rating", "ratings", [10])})"""
 
 RATINGS_SLICE = """
     SELECT row_number() OVER (

@@ -5,6 +5,7 @@
 """
 
 import datetime as dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from reelgauge.functions.numbers import finite
 from reelgauge.operators.histograms import histograms
 from reelgauge.operators.joins import with_totals
-from reelgauge.operators.ordering import with_place
+from reelgauge.operators.ordering import Order, with_place
 from reelgauge.operators.rows import trailing_days
 from reelgauge.operators.statistics import describe, min_avg_max
-from reelgauge.sources.warehouse import Warehouse
+from reelgauge.session import concurrently
+from reelgauge.sources.warehouse import LoadReport, Warehouse
 
 YEAR_DAYS = 365
 HISTOGRAM_BINS = (12, 5, 20)
@@ -50,7 +52,7 @@ def top_station(readings: DataFrame) -> str | None:
     As a plain value it reaches the scans that filter on it, also those of a database.
     """
     top = _reading_counts(readings).orderBy(*_by_activity()).first()
-    return top and top.station
+    return top.station if top else None
 
 
 def station_temperatures(readings: DataFrame, station: str | None) -> DataFrame:
@@ -63,6 +65,11 @@ def station_temperatures(readings: DataFrame, station: str | None) -> DataFrame:
     )
 
 
+def station_year(readings: DataFrame, station: str | None, anchor: dt.date | None) -> DataFrame:
+    """One station's readings of the last twelve months."""
+    return last_year(readings, anchor).where(F.col("station") == F.lit(station))
+
+
 def station_histograms(
     readings: DataFrame,
     station: str | None,
@@ -70,9 +77,8 @@ def station_histograms(
     bin_counts: Sequence[int] = HISTOGRAM_BINS,
 ) -> DataFrame:
     """Histograms of one station's temperatures in the last year."""
-    recent = last_year(readings, anchor).where(F.col("station") == F.lit(station))
     code = F.lit(station).cast("string").alias("station")
-    return histograms(recent, "tobs", bin_counts).select(code, "*")
+    return histograms(station_year(readings, station, anchor), "tobs", bin_counts).select(code, "*")
 
 
 def temperatures_between(readings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -101,14 +107,21 @@ def day_normals(readings: DataFrame) -> DataFrame:
 def run_climate_report(source: Warehouse, anchor: dt.date | None, output: Warehouse) -> DataFrame:
     """Write the four report tables, and return their headline figures as one row.
 
-    ``source`` holds the tables ``measurement`` and ``station``.
+    ``source`` holds the tables ``station`` and ``measurement``, whose day may be named ``date``.
     """
     readings = source.read("measurement").withColumnRenamed("date", "obs_date")
     station = top_station(readings)
-    series = output.replace("precipitation_last_year", precipitation_series(readings, anchor))
-    output.replace("precipitation_summary", precipitation_statistics(readings, anchor))
-    output.replace("station_activity_ranking", station_ranking(readings))
-    output.replace("top_station_histograms", station_histograms(readings, station, anchor))
+    reports = {
+        "precipitation_last_year": lambda: precipitation_series(readings, anchor),
+        "precipitation_summary": lambda: precipitation_statistics(readings, anchor),
+        "station_activity_ranking": lambda: station_ranking(readings),
+        "top_station_histograms": lambda: station_histograms(readings, station, anchor),
+    }
+
+    def write(name: str) -> LoadReport:
+        return output.replace(name, reports[name]())
+
+    series, *_ = concurrently(output.spark, *(functools.partial(write, name) for name in reports))
 
     headline = source.read("station").agg(
         F.count("station").alias("station_count"),
@@ -128,5 +141,5 @@ def _reading_counts(readings: DataFrame) -> DataFrame:
     return stations.agg(F.count("*").alias("reading_count"))
 
 
-def _by_activity() -> list:
+def _by_activity() -> Order:
     return [F.desc("reading_count"), "station"]

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelgauge.operators.rows import keep_last
 from reelgauge.plans.weather.stations import HAS_STATION_DAY
+from reelgauge.scratch import materialize
 from reelgauge.sources.incremental import Change, IncrementalTables, Table
-from reelgauge.sources.scratch import materialize
 from reelgauge.sources.tables import DATE, DOUBLE, LONG, MEASUREMENT, TEXT, schema_of
 
 STATION_DAYS = Table(

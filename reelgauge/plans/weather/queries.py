@@ -56,6 +56,15 @@ def top_station_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.station_temperatures(readings, climate.top_station(readings))
 
 
+def top_station_last_year(
+    spark: SparkSession, data_dir: str, anchor: dt.date | None = REPORT_ANCHOR
+) -> DataFrame:
+    """The most active station's last twelve months of temperature readings as a time series."""
+    readings = _readings(spark, data_dir)
+    year = climate.station_year(readings, climate.top_station(readings), anchor)
+    return year.select("station", "id", "obs_date", "tobs").orderBy("obs_date", "id")
+
+
 def top_station_histograms(
     spark: SparkSession, data_dir: str, anchor: dt.date | None = REPORT_ANCHOR
 ) -> DataFrame:
@@ -113,9 +122,10 @@ def station_days_upsert(spark: SparkSession, data_dir: str, batches: int = 3) ->
 
 def weather_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weather tables in a database, copy them to folders, and profile the copies."""
-    database, copies = scratch_database(spark), scratch_tables(spark)
-    copy_tables(FolderWarehouse(spark, data_dir), database, _WEATHER_TABLES)
-    copy_tables(database, copies, _WEATHER_TABLES)
+    copies = scratch_tables(spark)
+    with scratch_database(spark) as database:
+        copy_tables(FolderWarehouse(spark, data_dir), database, _WEATHER_TABLES)
+        copy_tables(database, copies, _WEATHER_TABLES)
     profiles = (
         profile_columns(copies.read(name)).select(
             F.lit(name).alias("table_name"),

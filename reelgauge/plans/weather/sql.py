@@ -23,8 +23,10 @@ STATION_ACTIVITY_RANKING = """
     FROM measurement WHERE station IS NOT NULL GROUP BY station"""
 
 _TOP_STATION = f"(SELECT station FROM ({STATION_ACTIVITY_RANKING}) WHERE place = 1)"
-_TOP_STATION_YEAR = f"""
-    SELECT tobs AS v FROM measurement WHERE station = {_TOP_STATION} AND {_RECENT}"""
+
+TOP_STATION_LAST_YEAR = f"""
+    SELECT station, id, obs_date, tobs FROM measurement
+    WHERE station = {_TOP_STATION} AND {_RECENT} ORDER BY obs_date, id"""
 
 TOP_STATION_TEMPERATURES = f"""
     SELECT station, count(*) AS reading_count, min(tobs) AS min_tobs, max(tobs) AS max_tobs,
@@ -32,7 +34,8 @@ TOP_STATION_TEMPERATURES = f"""
     FROM {READINGS} WHERE station = {_TOP_STATION} GROUP BY station"""
 
 TOP_STATION_HISTOGRAMS = f"""
-    SELECT {_TOP_STATION} AS station, * FROM ({histogram(_TOP_STATION_YEAR, [12, 5, 20])})"""
+    SELECT {_TOP_STATION} AS station, *
+    FROM ({histogram("tobs", f"({TOP_STATION_LAST_YEAR})", [12, 5, 20])})"""
 
 CLIMATE_REPORT = f"""
     SELECT (SELECT count(s.station) FROM station AS s) AS station_count, rain.*,

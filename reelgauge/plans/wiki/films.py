@@ -34,7 +34,7 @@ from reelgauge.plans.wiki.fields import (
     field_value,
     film_id,
 )
-from reelgauge.sources.scratch import materialize
+from reelgauge.scratch import materialize
 from reelgauge.sources.tables import DATE, DOUBLE, TEXT, TEXTS, schema_of
 
 FILE_ORDER = ("record_no",)

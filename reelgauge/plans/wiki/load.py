@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.operators.records import explode_fields, records_to_table
+from reelgauge.scratch import materialize
 from reelgauge.sources.json_records import parse_array_files, readable_records, unreadable_files
-from reelgauge.sources.scratch import materialize
+from reelgauge.sources.tables import TEXTS
 from reelgauge.sources.warehouse import Warehouse
 
 WIDE_TABLE = "wiki_wide"
@@ -43,11 +44,10 @@ def write_wide_table(records: DataFrame, target: Warehouse, max_columns: int = 1
 def read_wide_cells(target: Warehouse) -> DataFrame:
     """The stored wide table's non-null cells: ``record_no``, ``field`` and ``cell_text``."""
     key_of = dict(target.read(WIDE_COLUMNS_TABLE).collect())
-    cells = F.map_from_arrays(
-        F.lit(list(key_of.values())).cast("array<string>"), F.array(*key_of).cast("array<string>")
-    )
+    cells, keys = F.array(*key_of), F.lit(list(key_of.values()))
     return (
         target.read(WIDE_TABLE)
-        .select("record_no", F.explode(cells).alias("field", "cell_text"))
+        .select("record_no", F.posexplode(cells.cast(TEXTS)).alias("pos", "cell_text"))
         .where("cell_text IS NOT NULL")
+        .select("record_no", F.get(keys.cast(TEXTS), F.col("pos")).alias("field"), "cell_text")
     )

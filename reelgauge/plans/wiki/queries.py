@@ -11,9 +11,9 @@ from reelgauge.operators.ordering import preview, slice_rows
 from reelgauge.operators.records import drop_sparse_fields, field_sparsity, key_census
 from reelgauge.plans.wiki import audits, films, load
 from reelgauge.plans.wiki.fields import field_value
-from reelgauge.sources.json_records import parse_array_files, parse_records, readable_records
-from reelgauge.sources.scratch import materialize
-from reelgauge.sources.tables import read_table
+from reelgauge.scratch import materialize
+from reelgauge.sources.json_records import parse_records, read_records
+from reelgauge.sources.tables import read_table, table_path
 from reelgauge.sources.warehouse import scratch_tables
 
 
@@ -112,7 +112,7 @@ def wiki_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which keys are new or gone in the deliveries, to keep the alias rules up to date."""
-    delivered = readable_records(parse_array_files(read_table(spark, data_dir, "wiki_files")))
+    delivered = read_records(spark, table_path(data_dir, "wiki_files"))
     return audits.key_drift(_records(spark, data_dir), delivered)
 
 

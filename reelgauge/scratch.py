@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgauge.sources.folders import create_temporary_folder
+from reelgauge.folders import create_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

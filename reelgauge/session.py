@@ -1,8 +1,10 @@
-"""Session defaults, and the one setting that the library reads from a session."""
+"""Starting a session, reading the library's one setting from it, and sharing it among jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 GROUP_LIMIT_SETTING = "spark.reelgauge.groupLimit"
@@ -15,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs repeat more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The streaming jobs never expire a key, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,3 +42,16 @@ def group_limit(spark: SparkSession) -> int:
     The setting chooses between plans and never changes a result.
     """
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side, so that one's last tasks do not idle the cluster.
+
+    Returns their results in order. If any fails, the first failure is raised once all have ended.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor() as pool:
+        # Wrapping each step anew gives it its own copy of the caller's job group and properties.
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

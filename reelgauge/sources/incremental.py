@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from reelgauge.folders import child_names, create_marker
 from reelgauge.operators.joins import hot_keys, lookup_join
 from reelgauge.operators.rows import keep_last
-from reelgauge.sources.folders import child_names, create_marker
-from reelgauge.sources.scratch import scratch_folder
+from reelgauge.scratch import scratch_folder
+from reelgauge.session import concurrently
 from reelgauge.sources.tables import LONG, schema_of
 
 _WHOLE_TABLE = "-whole"
@@ -121,18 +122,21 @@ class IncrementalTables:
         earlier = self._markers()
         number = len(earlier)
         commit = f"{number:010d}-{uuid.uuid4().hex}{suffix}"
-        for change in changes:
-            table = change.table
-            rows = change.rows.selectExpr(*table.schema.names, "false AS _cleared")
-            if change.cleared is not None:
-                cleared = change.cleared.selectExpr(*table.keys, "true AS _cleared")
-                rows = rows.unionByName(cleared, allowMissingColumns=True)
-            stamped = rows.withColumn("_commit", F.lit(number)).to(_stored_schema(table))
-            stamped.write.parquet(self._folder(table, commit))
+        writes = (functools.partial(self._write, change, commit, number) for change in changes)
+        concurrently(self.spark, *writes)
         if self._markers() != earlier:
             raise RuntimeError(f"another job committed to {self.root} in the meantime")
         create_marker(self.spark, f"{self.root}/_commits/{commit}")
 
+    def _write(self, change: Change, commit: str, number: int) -> None:
+        table = change.table
+        rows = change.rows.selectExpr(*table.schema.names, "false AS _cleared")
+        if change.cleared is not None:
+            cleared = change.cleared.selectExpr(*table.keys, "true AS _cleared")
+            rows = rows.unionByName(cleared, allowMissingColumns=True)
+        stamped = rows.withColumn("_commit", F.lit(number)).to(_stored_schema(table))
+        stamped.write.parquet(self._folder(table, commit))
+
     @staticmethod
     def _visible(stored: DataFrame) -> DataFrame:
         return stored.where("NOT _cleared").drop("_commit", "_cleared")

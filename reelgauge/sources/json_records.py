@@ -4,17 +4,27 @@ A key that comes twice in an object has its last value. Spark's JSON parser does
 the session setting ``spark.sql.variant.allowDuplicateKeys``, which these readers turn on.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.functions.records import RECORD_TYPE
 from reelgauge.operators.rows import with_columns_once
-from reelgauge.sources.deliveries import file_content, spread_pieces
+from reelgauge.sources.deliveries import file_content, read_deliveries, spread_pieces
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of the delivered text"
 
 
+def read_records(spark: SparkSession, location: str, *, json_lines: bool = False) -> DataFrame:
+    """The objects in JSON array files, with their ``file_id`` and ``pos``, or in JSON Lines files.
+
+    JSON Lines files are read in splits and may be of any size, but their records have no order.
+    """
+    if json_lines:
+        return parse_records(spark.read.text(location).where("trim(value) <> ''"), "value")
+    return readable_records(parse_array_files(read_deliveries(spark, location)))
+
+
 def parse_records(df: DataFrame, column: str = "record_json") -> DataFrame:
     """Replace a column of JSON text with ``record``. Text that is no JSON object has no keys."""
     _let_last_key_win(df)

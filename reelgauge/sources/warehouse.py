@@ -4,16 +4,17 @@ import logging
 import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from reelgauge.folders import child_names
 from reelgauge.functions.expressions import quoted
-from reelgauge.sources.folders import child_names
-from reelgauge.sources.scratch import materialize, scratch_folder
+from reelgauge.scratch import materialize, scratch_folder
 from reelgauge.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -146,7 +147,7 @@ class JdbcWarehouse(Warehouse):
 
     ``options`` go to Spark's JDBC source: ``user``, ``password``, ``batchsize`` and so on.
     ``split_columns`` names, per table, a whole-number column by which to read it in parallel.
-    At most ``connections`` tasks use the database at once, each in a transaction of its own.
+    At most ``connections`` tasks use a table at once, each in a transaction of its own.
     """
 
     def __init__(
@@ -203,9 +204,18 @@ def copy_tables(source: Warehouse, target: Warehouse, names: Iterable[str]) -> l
     return [target.replace(name, source.read(name)) for name in names]
 
 
-def scratch_database(spark: SparkSession) -> CatalogWarehouse:
-    """A new, empty database whose files are kept until the application ends."""
-    return CatalogWarehouse(spark, f"reelgauge_{uuid.uuid4().hex}", scratch_folder(spark, "tables"))
+@contextmanager
+def scratch_database(spark: SparkSession) -> Iterator[CatalogWarehouse]:
+    """A new, empty database that is taken out of the catalog again on leaving.
+
+    Its tables' files, and so the DataFrames read from it, last until the application ends.
+    """
+    database = f"reelgauge_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{home}}", home=scratch_folder(spark, "home"))
+    try:
+        yield CatalogWarehouse(spark, database, scratch_folder(spark, "tables"))
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
 def scratch_tables(spark: SparkSession) -> FolderWarehouse:

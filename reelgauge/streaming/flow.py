@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from reelgauge.scratch import scratch_folder
 from reelgauge.sources.incremental import Change, IncrementalTables, Table
-from reelgauge.sources.scratch import scratch_folder
 from reelgauge.sources.warehouse import LoadReport
 
 log = logging.getLogger(__name__)

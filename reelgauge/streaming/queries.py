@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelgauge.scratch import scratch_folder
 from reelgauge.sources.incremental import IncrementalTables, scratch_incremental_tables
-from reelgauge.sources.scratch import scratch_folder
 from reelgauge.sources.tables import RATINGS, SCHEMAS, table_path
 from reelgauge.streaming import jobs
 from reelgauge.streaming.flow import replay_table, run_stream

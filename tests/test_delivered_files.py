@@ -15,6 +15,7 @@ from reelgauge.plans.wiki.load import UNREADABLE_FILES_TABLE, receive_records
 from reelgauge.plans.wiki.queries import wiki_files_read
 from reelgauge.sources.csv_records import parse_by_header, read_csv
 from reelgauge.sources.deliveries import read_delivered_lines, read_deliveries, split_lines
+from reelgauge.sources.json_records import read_records
 from reelgauge.sources.tables import CATALOGUE_COLUMNS
 from reelgauge.sources.warehouse import FolderWarehouse
 from tests.awkward_tables import BOM
@@ -65,6 +66,12 @@ def test_text_that_is_not_strictly_one_json_object_has_no_keys(spark):
     assert {size for (size,) in rows_of(records(spark, *texts).selectExpr("size(record)"))} == {0}
 
 
+def test_json_lines_keep_key_case_and_null_values(spark, tmp_path):
+    (tmp_path / "pages.jsonl").write_text('{"A": null, "a": ["x"]}\n\n{}\n')
+    pages = read_records(spark, str(tmp_path), json_lines=True)
+    assert_same_rows(pages.selectExpr("to_json(record)"), [('{"A":null,"a":["x"]}',), ("{}",)])
+
+
 def test_unreadable_json_files_are_quarantined_by_name(spark, tmp_path):
     texts = ['[{"a": 1}]', "[]", "[1, null]", '[{"a": 1},]', '[{"a": NaN}]', "[{}]]", "{}", ""]
     quarantine = FolderWarehouse(spark, str(tmp_path))

@@ -10,7 +10,7 @@ from reelgauge.plans.catalogue.clean import MalformedCatalogueError
 from reelgauge.plans.movies.load import FilmLocations, load_films, load_screened_films
 from reelgauge.plans.weather import sql as weather_sql
 from reelgauge.plans.weather.climate import run_climate_report
-from reelgauge.sources.scratch import SHARED_FOLDER_SETTING, materialize
+from reelgauge.scratch import SHARED_FOLDER_SETTING, materialize
 from reelgauge.sources.tables import table_path
 from reelgauge.sources.warehouse import (
     CatalogWarehouse,
@@ -40,10 +40,12 @@ def embedded_database(spark, tmp_path, **settings):
 @pytest.fixture(params=["folder", "catalog", "jdbc"])
 def target(request, spark, tmp_path):
     if request.param == "folder":
-        return FolderWarehouse(spark, str(tmp_path / "tables"))
-    if request.param == "catalog":
-        return scratch_database(spark)
-    return embedded_database(spark, tmp_path)
+        yield FolderWarehouse(spark, str(tmp_path / "tables"))
+    elif request.param == "jdbc":
+        yield embedded_database(spark, tmp_path)
+    else:
+        with scratch_database(spark) as database:
+            yield database
 
 
 def film_inputs(folder, budget="5"):
@@ -139,10 +141,12 @@ def test_the_climate_report_writes_its_tables_from_a_database(spark, sample_dir,
 
 
 def test_copies_equal_their_sources(spark, awkward_dir, tmp_path):
-    source, database = FolderWarehouse(spark, awkward_dir), scratch_database(spark)
-    copies = FolderWarehouse(spark, str(tmp_path))
-    copy_tables(source, database, ["measurement", "station"])
-    for report in copy_tables(database, copies, ["measurement", "station"]):
+    source, copies = FolderWarehouse(spark, awkward_dir), FolderWarehouse(spark, str(tmp_path))
+    with scratch_database(spark) as database:
+        copy_tables(source, database, ["measurement", "station"])
+        reports = copy_tables(database, copies, ["measurement", "station"])
+    assert not spark.catalog.databaseExists(database.database)
+    for report in reports:
         assert copies.read(report.table).dtypes == source.read(report.table).dtypes
         assert_same_rows(copies.read(report.table), source.read(report.table))
 
