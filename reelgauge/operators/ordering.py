@@ -90,14 +90,20 @@ def slice_rows(df: DataFrame, order: Sequence[str], start: int, stop: int) -> Da
     )
 
 
-def preview(df: DataFrame, order: Sequence[str], count: int = 5) -> DataFrame:
-    """The first and last ``count`` rows, with their ``section`` and ascending ``place`` in it."""
-    order = _total_order(df, order)
+def preview(df: DataFrame, position: str, count: int = 5) -> DataFrame:
+    """The first and last ``count`` rows, with their ``section`` and ascending ``place`` in it.
+
+    ``position`` must be unique and non-null. Only that column is searched; the bound that it
+    yields lets the scan of the other columns skip nearly all of the table.
+    """
+    column, order = F.col(position), _total_order(df, [position])
+    head_end = df.orderBy(column).limit(count).agg(F.max(column)).scalar()
+    tail_start = df.orderBy(column.desc()).limit(count).agg(F.min(column)).scalar()
     first, last = (
-        _numbered(df.orderBy(*map(direction, order)).limit(count), order).select(
+        _numbered(df.where(is_shown), order).select(
             F.lit(section).alias("section"), (F.col("pos") + 1).alias("place"), *df.columns
         )
-        for section, direction in (("first", F.asc), ("last", F.desc))
+        for section, is_shown in (("first", column <= head_end), ("last", column >= tail_start))
     )
     return first.union(last)
 
@@ -117,7 +123,7 @@ def _total_order(df: DataFrame, order: Sequence[str]) -> list[str]:
     return [*order, *(name for name in df.columns if name not in order)]
 
 
-def _numbered(limited: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number the few rows that a limit has left, from 0."""
-    rows = limited.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("rows"))
+def _numbered(few: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number a bounded handful of rows, from 0."""
+    rows = few.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("rows"))
     return rows.select(F.posexplode("rows").alias("pos", "row")).select("pos", "row.*")

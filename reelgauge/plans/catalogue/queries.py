@@ -48,7 +48,7 @@ def catalogue_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalogue_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Show the first and the last rows in file order, where a broken export shows first."""
-    return preview(read_table(spark, data_dir, "catalogue"), ["row_no"], count)
+    return preview(read_table(spark, data_dir, "catalogue"), "row_no", count)
 
 
 def catalogue_sample(

@@ -29,6 +29,8 @@ def start_movies(tables: IncrementalTables, records: DataFrame, catalogue: DataF
     """Store the starting sources and their movies table, unless an earlier run has done so."""
     if tables.exists(STORED_MOVIES):
         return
+    if tables.exists(STORED_CATALOGUE):
+        raise ValueError(f"{tables.root} holds another job's catalogue; movies need their own root")
     validate_catalogue(catalogue)
     pages = materialize(
         typed_films(records)

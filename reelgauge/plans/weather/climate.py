@@ -5,7 +5,6 @@
 """
 
 import datetime as dt
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,7 @@ from reelgauge.operators.ordering import Order, with_place
 from reelgauge.operators.rows import trailing_days
 from reelgauge.operators.statistics import describe, min_avg_max
 from reelgauge.session import concurrently
-from reelgauge.sources.warehouse import LoadReport, Warehouse
+from reelgauge.sources.warehouse import Warehouse
 
 YEAR_DAYS = 365
 HISTOGRAM_BINS = (12, 5, 20)
@@ -51,8 +50,7 @@ def top_station(readings: DataFrame) -> str | None:
 
     As a plain value it reaches the scans that filter on it, also those of a database.
     """
-    top = _reading_counts(readings).orderBy(*_by_activity()).first()
-    return top.station if top else None
+    return _leader(_reading_counts(readings))
 
 
 def station_temperatures(readings: DataFrame, station: str | None) -> DataFrame:
@@ -110,22 +108,23 @@ def run_climate_report(source: Warehouse, anchor: dt.date | None, output: Wareho
     ``source`` holds the tables ``station`` and ``measurement``, whose day may be named ``date``.
     """
     readings = source.read("measurement").withColumnRenamed("date", "obs_date")
-    station = top_station(readings)
-    reports = {
-        "precipitation_last_year": lambda: precipitation_series(readings, anchor),
-        "precipitation_summary": lambda: precipitation_statistics(readings, anchor),
-        "station_activity_ranking": lambda: station_ranking(readings),
-        "top_station_histograms": lambda: station_histograms(readings, station, anchor),
-    }
 
-    def write(name: str) -> LoadReport:
-        return output.replace(name, reports[name]())
+    def report_rain() -> int:
+        series = output.replace("precipitation_last_year", precipitation_series(readings, anchor))
+        summary = describe(output.read(series.table), "precipitation")
+        output.replace("precipitation_summary", summary)
+        return series.rows
 
-    series, *_ = concurrently(output.spark, *(functools.partial(write, name) for name in reports))
+    def report_stations() -> str | None:
+        ranking = output.replace("station_activity_ranking", station_ranking(readings))
+        station = _leader(output.read(ranking.table))
+        output.replace("top_station_histograms", station_histograms(readings, station, anchor))
+        return station
 
+    recent_readings, station = concurrently(output.spark, report_rain, report_stations)
     headline = source.read("station").agg(
         F.count("station").alias("station_count"),
-        F.lit(series.rows).cast("bigint").alias("recent_readings"),
+        F.lit(recent_readings).cast("bigint").alias("recent_readings"),
     )
     rain = output.read("precipitation_summary").selectExpr(
         "value_count AS prcp_count", "mean AS prcp_mean"
@@ -141,5 +140,10 @@ def _reading_counts(readings: DataFrame) -> DataFrame:
     return stations.agg(F.count("*").alias("reading_count"))
 
 
+def _leader(reading_counts: DataFrame) -> str | None:
+    top = reading_counts.orderBy(*_by_activity()).first()
+    return top.station if top else None
+
+
 def _by_activity() -> Order:
     return [F.desc("reading_count"), "station"]

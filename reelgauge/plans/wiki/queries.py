@@ -153,7 +153,7 @@ def wiki_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_records_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Show the first and the last records in file order."""
-    return preview(read_table(spark, data_dir, "wiki_records"), films.FILE_ORDER, count)
+    return preview(read_table(spark, data_dir, "wiki_records"), "record_no", count)
 
 
 def wiki_records_middle(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -161,8 +161,11 @@ def wiki_records_middle(spark: SparkSession, data_dir: str, count: int = 5) -> D
     records = read_table(spark, data_dir, "wiki_records")
     start = max(records.count() - count, 0) // 2
     # Only the record numbers are sorted; the few texts that are wanted are fetched afterwards.
-    middle = slice_rows(records.select("record_no"), films.FILE_ORDER, start, start + count)
-    return records.join(materialize(middle), "record_no").select("pos", *records.columns)
+    middle = slice_rows(records.select("record_no"), ["record_no"], start, start + count)
+    numbers = [row.record_no for row in sorted(middle.collect())]
+    place = F.array_position(F.lit(numbers).cast("array<bigint>"), F.col("record_no"))
+    wanted = records.where(F.col("record_no").isin(numbers))
+    return wanted.select((place + (start - 1)).alias("pos"), "*")
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

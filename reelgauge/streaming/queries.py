@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelgauge.scratch import scratch_folder
+from reelgauge.session import group_limit, session_settings
 from reelgauge.sources.incremental import IncrementalTables, scratch_incremental_tables
-from reelgauge.sources.tables import RATINGS, SCHEMAS, table_path
+from reelgauge.sources.tables import RATINGS, SCHEMAS, read_table, table_path
 from reelgauge.streaming import jobs
 from reelgauge.streaming.flow import replay_table, run_stream
 
 REPLAY_BATCHES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_FEWEST_PARTITIONS = 8
+
 
 def ratings_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ratings into a table batch by batch, each exactly once, and return the table."""
@@ -48,5 +52,11 @@ def _run(
     job: Callable[[DataFrame, IncrementalTables], DataStreamWriter],
 ) -> IncrementalTables:
     tables = scratch_incremental_tables(spark)
-    run_stream(job(_replay(spark, data_dir, name), tables), scratch_folder(spark, "checkpoint"))
+    writer = job(_replay(spark, data_dir, name), tables)
+    # Adaptive execution cannot merge the partitions of a stream's state, so a small table is
+    # given few of them from the start.
+    needed = read_table(spark, data_dir, name).count() // group_limit(spark)
+    partitions = min(int(spark.conf.get(_PARTITIONS)), max(needed, _FEWEST_PARTITIONS))
+    with session_settings(spark, {_PARTITIONS: str(partitions)}):
+        run_stream(writer, scratch_folder(spark, "checkpoint"))
     return tables

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from reelgauge.session import GROUP_LIMIT_SETTING, build_session
+from reelgauge.session import build_session, session_settings
 from tests.awkward_tables import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import LARGE_DATA_PLANS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,13 +41,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def large_data_plans(spark):
-    """Make small tables take the plans of large ones: salted, sliced and never broadcast."""
-    settings = {
-        GROUP_LIMIT_SETTING: "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_DATA_PLANS):
         yield
 
 

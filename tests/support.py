@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -14,11 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelgauge.session import GROUP_LIMIT_SETTING
 from reelgauge.sources.json_records import parse_records
 from reelgauge.sources.tables import CATALOGUE, DELIVERIES, SCHEMAS, WIKI_RECORDS, table_path
 
 FILES_PER_TABLE = 3
 
+# Makes small tables take the plans of large ones: salted, sliced and never broadcast.
+LARGE_DATA_PLANS = {
+    GROUP_LIMIT_SETTING: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def arrow_table(schema, rows):
     """Rows, as tuples or as dicts that may leave columns out."""
@@ -105,21 +112,6 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))

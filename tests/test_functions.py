@@ -17,7 +17,8 @@ from reelgauge.functions.durations import minutes
 from reelgauge.functions.money import dollars
 from reelgauge.functions.numbers import decimal_number, fill_zero_from, finite, whole_number
 from reelgauge.functions.text import differs, is_blank, outside_domain, to_flag
-from tests.support import evaluate, frame, rows_of, session_settings
+from reelgauge.session import session_settings
+from tests.support import evaluate, frame, rows_of
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"], autouse=True)

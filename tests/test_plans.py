@@ -9,7 +9,8 @@ from reelgauge.plans.movies import queries as movies
 from reelgauge.plans.ratings import queries as ratings
 from reelgauge.plans.weather import queries as weather
 from reelgauge.plans.wiki import queries as wiki
-from tests.support import physical_plan, session_settings
+from reelgauge.session import session_settings
+from tests.support import physical_plan
 
 
 @pytest.fixture

@@ -2,12 +2,20 @@
 
 import importlib
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelgauge.registry import all_queries
-from tests.support import assert_same_rows, physical_plan, run_sql, session_settings
+from reelgauge.session import session_settings
+from tests.support import LARGE_DATA_PLANS, assert_same_rows, physical_plan, run_sql
+
+SETTINGS_BY_DATA = {
+    "sample_dir": {},
+    "awkward_dir": {**LARGE_DATA_PLANS, "spark.sql.session.timeZone": "Pacific/Kiritimati"},
+    "empty_dir": {},
+}
 
 
 def sql_for(query):
@@ -15,9 +23,6 @@ def sql_for(query):
     return getattr(module, query.__name__.upper(), None)
 
 
-every_query = pytest.mark.parametrize("query", [q for q in all_queries().values() if sql_for(q)])
-
-
 def check(spark, query, data_dir):
     actual, expected = query(spark, data_dir), run_sql(data_dir, sql_for(query))
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
@@ -26,17 +31,17 @@ def check(spark, query, data_dir):
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", physical_plan(actual))
 
 
-@every_query
-def test_sample_tables(spark, query, sample_dir):
-    check(spark, query, sample_dir)
-
-
-@every_query
-def test_awkward_tables_with_the_plans_of_large_ones(spark, query, awkward_dir, large_data_plans):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
-        check(spark, query, awkward_dir)
+@pytest.fixture(scope="module", params=SETTINGS_BY_DATA)
+def checks(request, spark):
+    """The selected queries' checks on one data folder, run a few at a time to use all cores."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    queries = [case["query"] for case in cases if case["checks"] == request.param]
+    with session_settings(spark, SETTINGS_BY_DATA[request.param]), ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(check, spark, query, data_dir) for query in queries}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_empty_tables(spark, query, empty_dir):
-    check(spark, query, empty_dir)
+@pytest.mark.parametrize("query", [query for query in all_queries().values() if sql_for(query)])
+def test_query_equals_its_sql(checks, query):
+    checks[query].result()

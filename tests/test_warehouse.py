@@ -11,6 +11,7 @@ from reelgauge.plans.movies.load import FilmLocations, load_films, load_screened
 from reelgauge.plans.weather import sql as weather_sql
 from reelgauge.plans.weather.climate import run_climate_report
 from reelgauge.scratch import SHARED_FOLDER_SETTING, materialize
+from reelgauge.session import session_settings
 from reelgauge.sources.tables import table_path
 from reelgauge.sources.warehouse import (
     CatalogWarehouse,
@@ -19,15 +20,7 @@ from reelgauge.sources.warehouse import (
     copy_tables,
     scratch_database,
 )
-from tests.support import (
-    assert_same_rows,
-    frame,
-    page,
-    rows_of,
-    run_sql,
-    session_settings,
-    write_tables,
-)
+from tests.support import assert_same_rows, frame, page, rows_of, run_sql, write_tables
 
 
 def embedded_database(spark, tmp_path, **settings):
