@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The English month names.
 MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
@@ -59,7 +60,7 @@ def first_date(text: Column, forms: Sequence[str] = STANDARD_DATE_FORMS) -> Colu
     spelled = F.regexp_replace(F.regexp_extract(text, pattern, 0), pattern, year_month_day)
     for number, name in enumerate(MONTHS, 1):
         spelled = F.replace(spelled, F.lit(name), F.lit(str(number)))
-    date = F.rtrim(spelled, F.lit("-")).try_cast("date")
+    date = F.btrim(spelled, F.lit("-")).try_cast("date")
     return F.when(date.between(EARLIEST_DATE, LATEST_DATE), date)
 
 

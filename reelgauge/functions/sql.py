@@ -1,5 +1,6 @@
 """The value formats restated for DuckDB, as pieces of the SQL against which the jobs are tested."""
 
+# Unicode white space, and the English month names.
 SPACES = r"\t-\r\x{85}\p{Z}"
 SPACE = f"[{SPACES}]"
 MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"

@@ -1,9 +1,10 @@
 """Finding a film page's catalogue row by content, so that missing or broken links can be repaired.
 
-Both sources are reduced to the same traits: title, date, running time and so on. Each combination
-of traits in ``_LOOKUPS`` is a key into the catalogue, which a page looks up like a dictionary; it
-is never compared with every row that shares a common title or year. A logistic regression, trained
-on the pages whose links work, then chooses among the rows found.
+Both sources are reduced to the same traits: title, date, running time and so on. Every telling
+combination of traits is a key into the catalogue, and a page looks up all of its keys. A key needs
+to lead to only one row, because a row that agrees with the page on more has a longer key in common
+with it. So the closest rows are always found, yet no page is compared with all the rows that share
+a common title. A logistic regression, trained on the pages whose links work, chooses among them.
 """
 
 import functools
@@ -26,30 +27,9 @@ from reelgauge.plans.wiki.fields import DIRECTOR_KEYS, SERIES_KEY, field_text, f
 from reelgauge.scratch import materialize
 from reelgauge.session import concurrently
 
-# A key stands for the first catalogue row that has it; longer keys tell apart the rows that a
-# shorter one confuses, and the keys without a title find films that were renamed.
-_LOOKUPS = (
-    ("title",),
-    ("title", "year"),
-    ("title", "date"),
-    ("title", "runtime"),
-    ("title", "company"),
-    ("title", "budget"),
-    ("title", "year", "runtime"),
-    ("title", "date", "runtime"),
-    ("title", "year", "company"),
-    ("original_title",),
-    ("original_title", "year"),
-    ("date", "runtime"),
-    ("date", "company"),
-    ("date", "budget"),
-    ("date", "revenue"),
-    ("date", "runtime", "company"),
-    ("year", "runtime", "company"),
-    ("year", "runtime", "budget"),
-    ("year", "runtime", "revenue"),
-    ("year", "budget", "revenue"),
-)
+# How much it says that a page and a row agree on a trait, and how much makes a combination telling.
+_KEY_TRAITS = dict(title=3, date=2, year=1, runtime=1, budget=1, revenue=1, company=1)
+_TELLING = 3
 
 # A name in the catalogue's nested text, which uses double quotes if it holds an apostrophe.
 _NESTED_NAME = r"""'name': (['"])(.*?)\1"""
@@ -182,27 +162,39 @@ def _traits(original_title: str) -> Column:
 
 def _look_up(pages: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows that each page's keys find, and how few rows share the best of those keys."""
-
-    def key(number: int, names: tuple[str, ...]) -> str:
-        parts = [f"traits.{name}" for name in names]
-        is_known = " AND ".join(f"{part} IS NOT NULL" for part in parts)
-        return f"if({is_known}, xxhash64({number}, {', '.join(parts)}), NULL)"
-
-    every_key = ", ".join(key(number, names) for number, names in enumerate(_LOOKUPS))
-    wanted, offered = (
-        side.selectExpr(number, f"explode(array({every_key})) AS key").where("key IS NOT NULL")
-        for side, number in ((pages, "record_no"), (rows, "row_no"))
-    )
-    index = offered.groupBy("key").agg(
-        F.min("row_no").alias("row_no"), F.count("*").alias("rivals")
+    index = (
+        _keys(rows, "row_no")
+        .groupBy("key")
+        .agg(F.min("row_no").alias("row_no"), F.count("*").alias("rivals"))
     )
     return (
-        lookup_join(wanted, index, ["key"])
+        lookup_join(_keys(pages, "record_no"), index, ["key"])
         .groupBy("record_no", "row_no")
         .agg(F.min("rivals").alias("rivals"))
     )
 
 
+def _keys(side: DataFrame, number: str) -> DataFrame:
+    """One ``key`` for each telling combination of known traits, under either of the titles."""
+    bits = {name: 1 << index for index, name in enumerate(_KEY_TRAITS)}
+    telling = [
+        combination
+        for combination in range(1 << len(bits))
+        if sum(_KEY_TRAITS[name] for name, bit in bits.items() if combination & bit) >= _TELLING
+    ]
+    both_titles = "array_distinct(array(title, original_title))"
+    titles = f"if(combination & {bits['title']} > 0, {both_titles}, array(title))"
+    unknown = " + ".join(f"if({name} IS NULL, {bit}, 0)" for name, bit in bits.items())
+    chosen = ", ".join(f"if(combination & {bit} > 0, {name}, NULL)" for name, bit in bits.items())
+    return (
+        side.select(number, "traits.*")
+        .withColumn("combination", F.explode(F.lit(telling)))
+        .withColumn("title", F.explode(F.expr(titles)))
+        .where(f"combination & ({unknown}) = 0")
+        .selectExpr(number, f"xxhash64(combination, {chosen}) AS key")
+    )
+
+
 def _agreements(page: Column, row: Column) -> list[Column]:
     """One test per kind of evidence; null where either side lacks the trait."""
 

@@ -28,6 +28,11 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     return [row.key_hash for row in hot.orderBy(F.desc("count")).take(_MOST_FREQUENT_KEYS)]
 
 
+def is_hot(on: Sequence[str], hot: Sequence[int]) -> Column:
+    """Whether a row's key is among those that :func:`hot_keys` has found."""
+    return F.xxhash64(*on).isin(*hot)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -52,7 +57,7 @@ def lookup_join(
     keys = list(on)
     hot = hot_keys(rows, on) if hot is None else hot
     if hot:
-        rows, lookup = _salted(rows, lookup, F.xxhash64(*on).isin(*hot))
+        rows, lookup = _salted(rows, lookup, is_hot(on, hot))
         keys.append(_SALT)
 
     renamed = {key: f"_lookup_{key}" for key in keys}
@@ -88,10 +93,10 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     return df.withColumn("_totals", row).selectExpr(*columns, "_totals.*")
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+def _salted(rows: DataFrame, lookup: DataFrame, where: Column) -> tuple[DataFrame, DataFrame]:
     # The salt is the input partition. Unlike a hash of the row it separates identical rows, and
     # unlike a random number it is the same when a lost task is run again.
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    one_salt = F.when(where, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(where, salts - 1).otherwise(0)))
     return rows.withColumn(_SALT, one_salt), lookup.withColumn(_SALT, every_salt)

@@ -73,7 +73,7 @@ def infer_text_types(df: DataFrame) -> DataFrame:
 
 def estimate_cardinalities(df: DataFrame) -> DataFrame:
     """Per text column: its exact ``non_null_count`` and a ``distinct_estimate``."""
-    estimates = estimate_distinct(_cells(df), "cell_value", ["column_name"])
+    estimates = estimate_distinct(_cells(df), "cell_value", ["column_name"], few_groups=True)
     return _for_every_column(df, estimates).withColumnRenamed("value_count", "non_null_count")
 
 

@@ -7,10 +7,11 @@ merges them. They are therefore merged in two steps.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.expressions import quoted
+from reelgauge.operators.joins import hot_keys, is_hot
 from reelgauge.operators.statistics import QUARTILES
 
 # Exact up to 2**14 distinct values; beyond that the standard error is about 0.8%.
@@ -20,20 +21,23 @@ _QUANTILE_SKETCH_SIZE = 1024
 _FIRST_MERGES = 128
 
 
-def estimate_distinct(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+def estimate_distinct(
+    df: DataFrame, column: str, keys: Sequence[str], *, few_groups: bool = False
+) -> DataFrame:
     """Per group with non-null values: their exact ``value_count`` and a ``distinct_estimate``.
 
-    The sketch keeps the lowest hashes, so neither repeats nor the order of rows change it.
+    The sketch keeps the lowest hashes, so neither repeats nor the order of rows change it. With
+    ``few_groups``, all groups are taken to be large and no pass is made to find those that are.
     """
     # Values are hashed beforehand because the sketch would skip empty text.
-    parts = _in_parts(df, column, keys).agg(
-        F.count("*").alias("_count"),
-        F.theta_sketch_agg(F.xxhash64(column), _DISTINCT_SKETCH_BITS).alias("_sketch"),
-    )
-    sketch = F.theta_union_agg("_sketch", _DISTINCT_SKETCH_BITS)
-    return parts.groupBy(*keys).agg(
-        F.sum("_count").alias("value_count"),
-        F.theta_sketch_estimate(sketch).alias("distinct_estimate"),
+    sketch = F.theta_sketch_agg(F.xxhash64(column), _DISTINCT_SKETCH_BITS)
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("_sketch", _DISTINCT_SKETCH_BITS))
+    return _aggregate(
+        df.where(F.isnotnull(column)),
+        keys,
+        partial=[F.count("*").alias("_count"), sketch.alias("_sketch")],
+        final=[F.sum("_count").alias("value_count"), estimate.alias("distinct_estimate")],
+        all_hot=few_groups,
     )
 
 
@@ -43,21 +47,27 @@ def estimate_quartiles(df: DataFrame, column: str, keys: Sequence[str]) -> DataF
     Each quartile is one of the group's own values: the sketch holds 64-bit integers, where
     ``percentile_approx`` would pass them through doubles.
     """
-    parts = _in_parts(df, column, keys).agg(
-        F.count("*").alias("_count"),
-        F.min(column).alias("minimum"),
-        F.max(column).alias("maximum"),
-        F.kll_sketch_agg_bigint(column, _QUANTILE_SKETCH_SIZE).alias("_sketch"),
+    sketch = F.kll_sketch_agg_bigint(column, _QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_bigint("_sketch", _QUANTILE_SKETCH_SIZE)
+    quartiles = (
+        F.kll_sketch_get_quantile_bigint(merged, F.lit(share)).alias(name)
+        for name, share in QUARTILES.items()
     )
-    sketch = F.kll_merge_agg_bigint("_sketch", _QUANTILE_SKETCH_SIZE)
-    return parts.groupBy(*keys).agg(
-        F.sum("_count").alias("value_count"),
-        F.min("minimum").alias("minimum"),
-        *(
-            F.kll_sketch_get_quantile_bigint(sketch, F.lit(share)).alias(name)
-            for name, share in QUARTILES.items()
-        ),
-        F.max("maximum").alias("maximum"),
+    return _aggregate(
+        df.where(F.isnotnull(column)),
+        keys,
+        partial=[
+            F.count("*").alias("_count"),
+            F.min(column).alias("_minimum"),
+            sketch.alias("_sketch"),
+            F.max(column).alias("_maximum"),
+        ],
+        final=[
+            F.sum("_count").alias("value_count"),
+            F.min("_minimum").alias("minimum"),
+            *quartiles,
+            F.max("_maximum").alias("maximum"),
+        ],
     )
 
 
@@ -70,14 +80,15 @@ def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
     # A sketch that tracks n values is off by less than 3.5 / n of the rows.
     tracked = math.ceil(14 / share)
     name = quoted(column)
-    parts = _in_parts(df, column, []).agg(
-        F.count("*").alias("_count"),
-        F.expr(f"approx_top_k_accumulate({name}, {tracked})").alias("_sketch"),
-    )
+    sketch = F.expr(f"approx_top_k_accumulate({name}, {tracked})")
+    combined = F.expr(f"approx_top_k_combine(_sketch, {tracked})")
     # Grouping by a constant spares a task without rows from emitting a sketch, which fails.
-    merged = parts.groupBy(F.lit("all")).agg(
-        F.sum("_count").alias("total_count"),
-        F.expr(f"approx_top_k_combine(_sketch, {tracked})").alias("_sketch"),
+    merged = _aggregate(
+        df.where(F.isnotnull(name)).withColumn("_all", F.lit(True)),
+        ["_all"],
+        partial=[F.count("*").alias("_count"), sketch.alias("_sketch")],
+        final=[F.sum("_count").alias("total_count"), combined.alias("_sketch")],
+        all_hot=True,
     )
     top = f"inline(approx_top_k_estimate(_sketch, {math.ceil(2 / share)}))"
     return (
@@ -87,6 +98,21 @@ def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
     )
 
 
-def _in_parts(df: DataFrame, column: str, keys: Sequence[str]) -> GroupedData:
-    part = F.spark_partition_id() % _FIRST_MERGES
-    return df.where(F.isnotnull(quoted(column))).withColumn("_part", part).groupBy(*keys, "_part")
+def _aggregate(
+    rows: DataFrame,
+    keys: Sequence[str],
+    partial: Sequence[Column],
+    final: Sequence[Column],
+    all_hot: bool = False,
+) -> DataFrame:
+    """Aggregate by ``partial`` and then by ``final``; only hot groups need a shuffle for each."""
+
+    def in_parts(hot_rows: DataFrame) -> DataFrame:
+        parts = hot_rows.withColumn("_part", F.spark_partition_id() % _FIRST_MERGES)
+        return parts.groupBy(*keys, "_part").agg(*partial).groupBy(*keys).agg(*final)
+
+    if all_hot:
+        return in_parts(rows)
+    hot = is_hot(keys, hot_keys(rows, keys))
+    others = rows.where(~hot).groupBy(*keys).agg(*partial).groupBy(*keys).agg(*final)
+    return others.union(in_parts(rows.where(hot)))

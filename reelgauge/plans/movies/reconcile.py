@@ -16,6 +16,7 @@ from reelgauge.plans.wiki.films import typed_films
 from reelgauge.sources.json_records import parse_records
 from reelgauge.sources.tables import DATE, DOUBLE, LONG, TEXT, TEXTS, read_table, schema_of
 
+# The columns of the movies table, in their order.
 MOVIES = schema_of(
     imdb_id=TEXT,
     kaggle_id=LONG,

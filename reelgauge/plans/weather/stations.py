@@ -1,7 +1,7 @@
 """Figures and audits for every station.
 
-Wherever a window runs over a station, its readings are first reduced to one row per day, so the
-window is bounded by the calendar however often the station reports.
+Sets of days are held as bits, 64 to a word. That shrinks them in every task before the shuffle,
+and bounds a station's share by the calendar however often it reports.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import finite
 from reelgauge.operators.clipping import clip_outliers
-from reelgauge.operators.statistics import describe
+from reelgauge.operators.joins import lookup_join
+from reelgauge.operators.statistics import describe, min_avg_max
 from reelgauge.plans.weather.climate import YEAR_DAYS
+from reelgauge.scratch import materialize
 
 HAS_STATION_DAY = "station IS NOT NULL AND obs_date IS NOT NULL"
 
@@ -25,31 +27,22 @@ def measure_summaries(readings: DataFrame) -> DataFrame:
 
 def trailing_years(readings: DataFrame) -> DataFrame:
     """Each station's last twelve months, counted back from its own latest reading."""
-    prcp, tobs = finite("prcp"), finite("tobs")
-    days = (
-        readings.where(HAS_STATION_DAY)
-        .groupBy("station", "obs_date")
-        .agg(
-            F.count("*").alias("readings"),
-            F.count(prcp).alias("prcp_count"),
-            F.sum(prcp).alias("prcp_sum"),
-            F.count(tobs).alias("tobs_count"),
-            F.sum(tobs).alias("tobs_sum"),
-            F.min(tobs).alias("tobs_min"),
-            F.max(tobs).alias("tobs_max"),
-        )
+    dated = readings.where(HAS_STATION_DAY)
+    anchors = materialize(dated.groupBy("station").agg(F.max("obs_date").alias("anchor_date")))
+    days_per_word = (
+        f"bit_count(bit_or(if(age >> 6 = {word}, 1L << (age & 63), 0L)))"
+        for word in range(YEAR_DAYS // 64 + 1)
     )
     return (
-        days.withColumn("anchor_date", F.max("obs_date").over(Window.partitionBy("station")))
-        .where(F.datediff("anchor_date", "obs_date") <= YEAR_DAYS)
+        lookup_join(dated, anchors, ["station"])
+        .withColumn("age", F.datediff("anchor_date", "obs_date"))
+        .where(F.col("age") <= YEAR_DAYS)
         .groupBy("station", "anchor_date")
         .agg(
-            F.sum("readings").alias("reading_count"),
-            F.count("*").alias("day_count"),
-            F.try_divide(F.sum("prcp_sum"), F.sum("prcp_count")).alias("avg_prcp"),
-            F.min("tobs_min").alias("min_tobs"),
-            F.try_divide(F.sum("tobs_sum"), F.sum("tobs_count")).alias("avg_tobs"),
-            F.max("tobs_max").alias("max_tobs"),
+            F.count("*").alias("reading_count"),
+            F.expr(" + ".join(days_per_word)).cast("bigint").alias("day_count"),
+            F.avg(finite("prcp")).alias("avg_prcp"),
+            *min_avg_max("tobs"),
         )
     )
 
@@ -76,11 +69,17 @@ def register_audit(readings: DataFrame, register: DataFrame) -> DataFrame:
 
 def reading_gaps(readings: DataFrame) -> DataFrame:
     """The runs of days without a reading between two days on which a station reported."""
+    words = (
+        readings.where(HAS_STATION_DAY)
+        .groupBy("station", F.expr("unix_date(obs_date) >> 6").alias("word"))
+        .agg(F.expr("bit_or(1L << (unix_date(obs_date) & 63))").alias("days"))
+    )
     previous = F.lag("obs_date").over(Window.partitionBy("station").orderBy("obs_date"))
     return (
-        readings.where(HAS_STATION_DAY)
-        .select("station", "obs_date")
-        .distinct()
+        words.repartition("station")
+        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .where("getbit(days, bit) = 1")
+        .withColumn("obs_date", F.expr("date_from_unix_date(word * 64 + bit)"))
         .select(
             "station",
             F.date_add(previous, 1).alias("gap_start"),

@@ -2,11 +2,13 @@
 
 from reelgauge.functions.sql import MONTH, SPACE, SPACES, both_ends, content
 
+# Keys under which a page gives a film's other titles.
 _ALTERNATE_KEYS = """[
     'Also known as', 'Arabic', 'Cantonese', 'Chinese', 'French', 'Hangul', 'Hebrew', 'Hepburn',
     'Japanese', 'Literally', 'Mandarin', 'McCune–Reischauer', 'Original title', 'Polish',
     'Revised Romanization', 'Romanized', 'Russian', 'Simplified', 'Traditional', 'Yiddish']"""
 
+# The keys of each standard field by priority, ending in the field's own name.
 _ALIASES = """
     SELECT keys[-1] AS field, unnest(keys) AS key, generate_subscripts(keys, 1) AS priority
     FROM (VALUES
@@ -41,7 +43,8 @@ _WINNING_CELLS = f"""
     SELECT * FROM ({_CELLS}) JOIN ({_ALIASES}) USING (key)
     QUALIFY priority = min(priority) OVER (PARTITION BY record_no, field)"""
 
-# DuckDB's patterns cannot look ahead, so white space before "million" is marked with chr(1).
+# The formats of money. DuckDB's patterns cannot look ahead, so the white space before "million"
+# and "billion" is first marked with chr(1).
 _GAP = rf"[{SPACES}\x01]*"
 _SCALED = rf"\${_GAP}(\d+\.?\d*){_GAP}([mb])illi?on"
 _GROUPED = rf"\${_GAP}(\d{{1,3}}(?:[,.]\d{{3}})+)(?:[^\x01]|$)"
@@ -74,6 +77,7 @@ BOX_OFFICE_AMOUNTS = _amounts("Box office", _UPPER_BOUND, "box_office")
 
 BUDGET_AMOUNTS = _amounts("Budget", _UNCITED_UPPER_BOUND, "budget")
 
+# The four formats of a release date.
 _DATE_FORMS = "|".join(
     [
         rf"({MONTH}{SPACE}[123]\d,{SPACE}\d{{4}})",
@@ -114,6 +118,7 @@ MISREAD_RELEASE_DATES = f"""
             FROM ({RELEASE_DATES_PARSED})))
     WHERE stated_date IS NOT NULL AND stated_date IS DISTINCT FROM release_date"""
 
+# The formats of a running time.
 _DURATION = rf"(\d+){SPACE}*ho?u?r?s?{SPACE}*(\d*)|(\d+){SPACE}*m"
 _RUNNING_TIMES = _texts(_WINNING_CELLS, "field = 'Running time'")
 _IS_PLAIN = rf"regexp_full_match(raw_text, '(?i)\d*{SPACE}*minutes')"

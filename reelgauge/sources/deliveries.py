@@ -7,17 +7,21 @@ raw files themselves.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgauge.functions.dates import epoch_to_timestamp
 from reelgauge.functions.text import without_byte_order_mark
 from reelgauge.operators.ordering import with_place
+from reelgauge.scratch import materialize
 from reelgauge.sources.tables import DELIVERIES
 
 _PIECES_PER_BLOCK = 256
+_FILE_IDS_PER_SECOND = 10**9
 
 
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     """One row per file: ``file_id`` (order of arrival), ``file_name``, ``exported_at``, and text.
 
-    Raw files are dated and numbered by the time at which they were last changed.
+    Raw files are dated and numbered by the time at which they were last changed, so a later
+    delivery gets higher numbers even if the earlier files have been taken away.
     """
     if _is_table(location):
         return spark.read.schema(DELIVERIES).parquet(location)
@@ -61,7 +65,9 @@ def spread_pieces(files: DataFrame, pieces: Column, *keep: str) -> DataFrame:
 def unseen_files(deliveries: DataFrame, seen: DataFrame) -> DataFrame:
     """The first sending of each file whose ``file_name`` is not in ``seen``."""
     first = deliveries.groupBy("file_name").agg(F.min("file_id").alias("file_id"))
-    return deliveries.join(first.join(seen, "file_name", "anti"), "file_id", "semi")
+    # Once stored, the list has a known size, so Spark can broadcast it and not shuffle the texts.
+    unseen = materialize(first.join(seen, "file_name", "anti").select("file_id"))
+    return deliveries.join(unseen, "file_id", "semi")
 
 
 def _is_table(location: str) -> bool:
@@ -75,13 +81,15 @@ def _with_file_facts(text: DataFrame, location: str) -> DataFrame:
         .selectExpr(
             "_metadata.file_path",
             "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-            " + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND AS exported_at",
+            "unix_seconds(modificationTime) AS second",
+            "modificationTime",
         )
     )
-    files = with_place(listing, ["exported_at", "file_path"])
-    return (
-        text.select("_metadata.file_path", "value")
-        .join(files, "file_path")
-        .selectExpr("place AS file_id", "file_name", "exported_at", "value")
+    second = F.col("second")
+    files = with_place(listing, ["modificationTime", "file_path"], ["second"]).select(
+        "file_path",
+        (second * _FILE_IDS_PER_SECOND + F.col("place")).alias("file_id"),
+        "file_name",
+        epoch_to_timestamp(second).alias("exported_at"),
     )
+    return files.join(text.select("_metadata.file_path", "value"), "file_path").drop("file_path")

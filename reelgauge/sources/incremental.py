@@ -34,12 +34,14 @@ class Table:
     """A table's definition. Without ``keys`` it can only be appended to.
 
     ``repeated_keys`` says that a key may have many rows, which are always replaced together.
+    As in SQL, a null key matches nothing and so is never replaced, unless ``null_safe`` is set.
     """
 
     name: str
     schema: StructType
     keys: tuple[str, ...] = ()
     repeated_keys: bool = False
+    null_safe: bool = False
 
 
 @dataclass(frozen=True)
@@ -72,8 +74,8 @@ class IncrementalTables:
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """The table as of now, or its rows with the keys that occur in ``only``.
 
-        Later commits do not change the DataFrame. If ``only`` is stored and small, Spark
-        broadcasts it, and the table is scanned without being shuffled.
+        Later commits do not change the DataFrame. ``only`` should repeat keys only if the table
+        does. If it is stored and small, Spark broadcasts it and does not shuffle the table's rows.
         """
         commits = self._live_commits(table)
         if not table.keys or not commits:
@@ -83,9 +85,9 @@ class IncrementalTables:
         base, later = self._scan(table, commits[:1]), self._scan(table, commits[1:])
         needs_join = len(commits) > 1 or only is not None
         hot = hot_keys(base.union(later), keys) if needs_join and table.repeated_keys else []
-        join = functools.partial(lookup_join, on=keys, hot=hot, null_safe=True)
+        join = functools.partial(lookup_join, on=keys, hot=hot, null_safe=table.null_safe)
         if only is not None:
-            wanted = only.select(*keys).distinct()
+            wanted = only.select(*keys).distinct() if table.repeated_keys else only.select(*keys)
             base, later = join(base, wanted, how="semi"), join(later, wanted, how="semi")
         if len(commits) == 1:
             return self._visible(base)
@@ -142,8 +144,10 @@ class IncrementalTables:
         return stored.where("NOT _cleared").drop("_commit", "_cleared")
 
     def _scan(self, table: Table, commits: list[str]) -> DataFrame:
-        folders = [self._folder(table, commit) for commit in commits]
-        return self.spark.read.schema(_stored_schema(table)).parquet(*folders)
+        schema = _stored_schema(table)
+        if not commits:
+            return self.spark.range(0).select().to(schema)
+        return self.spark.read.schema(schema).parquet(*(self._folder(table, c) for c in commits))
 
     def _live_commits(self, table: Table) -> list[str]:
         written = set(child_names(self.spark, f"{self.root}/{table.name}"))

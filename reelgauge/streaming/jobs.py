@@ -29,6 +29,7 @@ FIRST_PAGES = Table(
     "first_pages",
     schema_of(imdb_id=TEXT, record_no=LONG, title=TEXT, record_count=LONG),
     keys=("imdb_id",),
+    null_safe=True,
 )
 STATION_MONTHS = Table(
     "station_months",

@@ -25,7 +25,7 @@ def wide_dir(tmp_path_factory):
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir", "wide_dir"])
-def data_dir(request):
+def data_dir(request, either_plan):
     return request.getfixturevalue(request.param)
 
 
@@ -69,7 +69,7 @@ def test_repeats_and_order_do_not_change_the_distinct_raters(spark, wide_dir, tm
     assert_same_rows(again, once)
 
 
-def test_most_rated_films_miss_no_large_share_and_report_no_small_one(spark, data_dir, either_plan):
+def test_most_rated_films_miss_no_large_share_and_report_no_small_one(spark, data_dir):
     counts = {film: len(rows) for film, rows in by_film(data_dir, "movie_id").items()}
     total = sum(counts.values())
     result = rows_of(queries.most_rated_films_approx(spark, data_dir))

@@ -38,4 +38,4 @@ def test_films_are_loaded_from_raw_files(spark, tmp_path):
     loaded = FolderWarehouse(spark, str(tmp_path / "target")).read("movies_ratings")
     assert rows_of(loaded.select("title", "budget", "rating_4_5")) == [("One,\nTwo", 2e6, 2)]
     bad = FolderWarehouse(spark, str(tmp_path / "quarantine")).read("bad_rating_lines")
-    assert rows_of(bad) == [(1, "ratings", "3;9")]
+    assert rows_of(bad.select("file_name", "bad_line")) == [("ratings", "3;9")]

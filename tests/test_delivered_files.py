@@ -104,14 +104,14 @@ def test_a_folder_of_raw_files_is_numbered_by_arrival(spark, tmp_path):
         (tmp_path / name).write_bytes(text.encode())
         os.utime(tmp_path / name, (seconds, seconds))
 
+    early, late = (1, "z.csv"), (86_400 * 10**9 + 1, "a b.csv")
     files = read_deliveries(spark, str(tmp_path))
     facts = files.selectExpr("file_id", "file_name", "string(exported_at)")
-    assert_same_rows(
-        facts, [(1, "z.csv", "1970-01-01 00:00:00"), (2, "a b.csv", "1970-01-02 00:00:00")]
-    )
-    lines = [(1, "z.csv", "early"), (2, "a b.csv", "late"), (2, "a b.csv", "last")]
+    assert_same_rows(facts, [(*early, "1970-01-01 00:00:00"), (*late, "1970-01-02 00:00:00")])
+    lines = [(*early, "early"), (*late, "late"), (*late, "last")]
     assert_same_rows(read_delivered_lines(spark, str(tmp_path)), lines)
     assert_same_rows(split_lines(files).where("line <> ''"), lines)
+    assert_same_rows(read_delivered_lines(spark, str(tmp_path / "a*")), lines[1:])
 
 
 def test_read_csv_takes_quoted_line_breaks_and_refuses_another_header(spark, tmp_path):

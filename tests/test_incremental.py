@@ -31,8 +31,8 @@ from tests.support import (
 )
 
 SCHEMA = schema_of(key=TEXT, value=LONG)
-UNIQUE = Table("unique", SCHEMA, keys=("key",))
-REPEATED = Table("repeated", SCHEMA, keys=("key",), repeated_keys=True)
+UNIQUE = Table("unique", SCHEMA, keys=("key",), null_safe=True)
+REPEATED = Table("repeated", SCHEMA, keys=("key",), repeated_keys=True, null_safe=True)
 LOG = Table("log", SCHEMA)
 
 

@@ -1,13 +1,35 @@
-"""What the comparisons with SQL cannot see: the order of rows, and the layout of an export."""
+"""What the comparisons with SQL do not see: layout, order, and the edges of the calendar."""
+
+import datetime as dt
 
 from reelgauge.plans.ratings.load import export_by_month, read_monthly_export
 from reelgauge.plans.weather.queries import precipitation_last_year
-from reelgauge.sources.tables import RATINGS
-from tests.support import assert_same_rows, frame
+from reelgauge.plans.weather.stations import reading_gaps, trailing_years
+from reelgauge.sources.tables import MEASUREMENT, RATINGS
+from tests.support import assert_same_rows, frame, rows_of
 
 FEBRUARY_1970 = 31 * 86_400
 
 
+def day(number):
+    return dt.date(1970, 1, 1) + dt.timedelta(number)
+
+
+def readings_on(spark, days):
+    return frame(spark, MEASUREMENT, [(n, "A", day(d), None, None) for n, d in enumerate(days)])
+
+
+def test_gaps_are_found_across_words_of_days_and_before_1970(spark):
+    gaps = reading_gaps(readings_on(spark, [-65, -64, -2, -1, 0, 63, 63, 64, 300]))
+    runs = [(-63, -3), (1, 62), (65, 299)]
+    assert_same_rows(gaps, [("A", day(first), day(last), last - first + 1) for first, last in runs])
+
+
+def test_a_trailing_year_has_up_to_366_distinct_days(spark):
+    year = trailing_years(readings_on(spark, [*range(400), 399]))
+    assert rows_of(year.select("reading_count", "day_count")) == [(367, 366)]
+
+
 def test_writing_one_month_again_leaves_the_others_untouched(spark, tmp_path):
     ratings = [(1, 1, 1.0, FEBRUARY_1970 - 1), (2, 2, 2.0, FEBRUARY_1970), (3, 3, 3.0, None)]
     export_by_month(frame(spark, RATINGS, ratings), str(tmp_path))

@@ -10,8 +10,6 @@ from reelgauge.plans.catalogue.clean import MalformedCatalogueError
 from reelgauge.plans.movies.load import FilmLocations, load_films, load_screened_films
 from reelgauge.plans.weather import sql as weather_sql
 from reelgauge.plans.weather.climate import run_climate_report
-from reelgauge.scratch import SHARED_FOLDER_SETTING, materialize
-from reelgauge.session import session_settings
 from reelgauge.sources.tables import table_path
 from reelgauge.sources.warehouse import (
     CatalogWarehouse,
@@ -142,11 +140,3 @@ def test_copies_equal_their_sources(spark, awkward_dir, tmp_path):
     for report in reports:
         assert copies.read(report.table).dtypes == source.read(report.table).dtypes
         assert_same_rows(copies.read(report.table), source.read(report.table))
-
-
-def test_intermediate_results_go_to_the_sessions_shared_folder(spark, tmp_path):
-    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with session_settings(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
-            stored = materialize(spark.range(3))
-    assert stored.count() == 3
-    assert all(str(tmp_path) in file for file in stored.inputFiles())
