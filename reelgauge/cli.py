@@ -3,28 +3,34 @@
 import argparse
 import datetime as dt
 import inspect
-import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from reelgauge.plans.movies import load
-from reelgauge.plans.weather.climate import run_climate_report
+from reelgauge.commands import OPTION_HELP, Commands, warehouse_at
 from reelgauge.registry import all_queries
 from reelgauge.session import build_session
-from reelgauge.sources.warehouse import CatalogWarehouse, FolderWarehouse, JdbcWarehouse, Warehouse
-
-_PLACE = "a folder, catalog:DATABASE or a jdbc: address"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    arguments = _parser().parse_args(argv)
+    options = vars(_parser().parse_args(argv))
+    command, jdbc_options = options.pop("command"), options.pop("jdbc_options")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reelgauge").setLevel(logging.INFO)
-    arguments.run(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+
+    if command != "query":
+        getattr(Commands(spark, jdbc_options), command.replace("-", "_"))(**options)
+        return
+    name, data_dir, target = options.pop("name"), options.pop("data"), options.pop("target")
+    result = all_queries()[name](spark, data_dir, **options)
+    if target:
+        warehouse_at(spark, target, jdbc_options).replace(name, result)
+    else:
+        result.show()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -32,83 +38,38 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--jdbc-options", type=Path, help="a JSON file of JDBC options, such as user and password"
     )
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    listing = commands.add_parser("list", help="list the queries")
-    listing.set_defaults(run=_list_queries)
-
-    query = commands.add_parser("query", help="run a query on a data folder")
-    query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="the folder of input tables")
-    query.add_argument("--output", help=f"where to store the result: {_PLACE}")
-    query.set_defaults(run=_run_query)
-
-    films = commands.add_parser("load-films", help="load the film tables from Parquet inputs")
-    films.add_argument(
-        "--screened", action="store_true", help="drop wrong matches, and append the ratings"
-    )
-    films.set_defaults(run=_load_films)
-
-    files = commands.add_parser("load-film-files", help="load the film tables from JSON and CSV")
-    files.add_argument("--quarantine", required=True, help=f"where bad input goes: {_PLACE}")
-    files.set_defaults(run=_load_film_files)
-
-    for command in (films, files):
-        for source in load.FilmLocations._fields:
-            command.add_argument(f"--{source}", required=True, help=f"the {source} input")
-        command.add_argument("--target", required=True, help=_PLACE)
-
-    climate = commands.add_parser("climate-report", help="write the climate report")
-    climate.add_argument("--source", required=True, help=_PLACE)
-    climate.add_argument("--output", required=True, help=_PLACE)
-    climate.add_argument(
-        "--anchor", type=dt.date.fromisoformat, help="the year's last day; the latest by default"
-    )
-    climate.set_defaults(run=_climate_report)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    for name, method in vars(Commands).items():
+        if name.startswith("_"):
+            continue
+        command = _add_command(commands, name.replace("_", "-"), method)
+        for option in _parameters(method, skip=1):
+            required = option.default is option.empty
+            command.add_argument(_flag(option), required=required, help=OPTION_HELP[option.name])
+
+    query = commands.add_parser("query", help="Run one of the queries on a data folder.")
+    queries = query.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, function in all_queries().items():
+        command = _add_command(queries, name, function)
+        command.add_argument("--data", required=True, help="the folder of input tables")
+        command.add_argument("--target", help=f"{OPTION_HELP['target']}; else rows are shown")
+        for option in _parameters(function, skip=2):
+            default = option.default
+            read = dt.date.fromisoformat if isinstance(default, dt.date) else type(default)
+            hint = f"{default} by default"
+            command.add_argument(_flag(option), type=read, default=default, help=hint)
     return parser
 
 
-def _list_queries(_: argparse.Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name:30} {inspect.getdoc(query)}")
-
-
-def _run_query(arguments: argparse.Namespace) -> None:
-    result = all_queries()[arguments.name](_session(), arguments.data)
-    if arguments.output:
-        _warehouse(arguments.output, arguments).replace(arguments.name, result)
-    else:
-        result.show()
-
-
-def _load_films(arguments: argparse.Namespace) -> None:
-    job = load.load_screened_films if arguments.screened else load.load_films
-    job(_session(), _locations(arguments), _warehouse(arguments.target, arguments))
-
-
-def _load_film_files(arguments: argparse.Namespace) -> None:
-    target = _warehouse(arguments.target, arguments)
-    quarantine = _warehouse(arguments.quarantine, arguments)
-    load.load_film_files(_session(), _locations(arguments), target, quarantine)
-
-
-def _climate_report(arguments: argparse.Namespace) -> None:
-    source = _warehouse(arguments.source, arguments)
-    run_climate_report(source, arguments.anchor, _warehouse(arguments.output, arguments)).show()
-
-
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
+    description = inspect.getdoc(function)
+    return commands.add_parser(name, help=description.splitlines()[0], description=description)
 
 
-def _locations(arguments: argparse.Namespace) -> load.FilmLocations:
-    return load.FilmLocations(arguments.wiki, arguments.catalogue, arguments.ratings)
+def _parameters(function: Callable, skip: int) -> list[inspect.Parameter]:
+    return list(inspect.signature(function).parameters.values())[skip:]
 
 
-def _warehouse(place: str, arguments: argparse.Namespace) -> Warehouse:
-    if place.startswith("jdbc:"):
-        options = json.loads(arguments.jdbc_options.read_text()) if arguments.jdbc_options else {}
-        return JdbcWarehouse(_session(), place, options, split_columns={"measurement": "id"})
-    if place.startswith("catalog:"):
-        return CatalogWarehouse(_session(), place.removeprefix("catalog:"))
-    return FolderWarehouse(_session(), place)
+def _flag(option: inspect.Parameter) -> str:
+    return "--" + option.name.replace("_", "-")

@@ -13,6 +13,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def full_address(spark: SparkSession, location: str) -> str:
+    """A location in the form in which ``DataFrame.inputFiles`` reports it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file. It appears whole or not at all, also on an object store."""
     file_system, path = _resolve(spark, location)

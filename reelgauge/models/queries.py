@@ -15,7 +15,7 @@ TASTE_MODEL = {"rank": 4, "sweeps": 6, "penalty": 6.0}
 
 
 def revenue_gap_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn revenue from budget, and estimate it for the films whose revenue is unknown."""
+    """Fill in unknown revenues from a log-log line through the films with both amounts."""
     return estimate_revenues(read_table(spark, data_dir, "catalogue"))
 
 
@@ -27,14 +27,14 @@ def film_link_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn users' and films' tendencies from nine tenths of the ratings and predict the rest."""
+    """Fit user and film biases to nine tenths of the ratings, and predict the other tenth."""
     ratings = read_table(spark, data_dir, "ratings").where(is_usable_rating())
     is_held_out = F.col("epoch_seconds") % 10 == 0
     return fit_tendencies(ratings.where(~is_held_out)).predict(ratings.where(is_held_out))
 
 
 def film_recommendations(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Recommend to each user films from the movies table that they have not rated."""
+    """For every user, the movies new to them that people of their taste rate the highest."""
     ratings = read_table(spark, data_dir, "ratings")
     films = (
         FilmSources.read(spark, data_dir)

@@ -13,12 +13,12 @@ from reelgauge.sources.warehouse import scratch_tables
 
 
 def catalogue_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop adult and corrupt rows and type the rest, failing on malformed key values."""
+    """The catalogue's usable rows with real types. A malformed id, budget or date is an error."""
     return clean.clean_catalogue(read_table(spark, data_dir, "catalogue"))
 
 
 def catalogue_corrupt_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the rows with shifted fields, and return the quarantine."""
+    """Set aside the rows that a stray line break has garbled, and return them."""
     quarantine = scratch_tables(spark)
     corrupt = clean.corrupt_rows(read_table(spark, data_dir, "catalogue"))
     quarantine.replace("corrupt_catalogue_rows", corrupt)
@@ -26,22 +26,22 @@ def catalogue_corrupt_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_type_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values that cannot take their column's type, without failing."""
+    """A dry run of the typing: every malformed value, and whether a load would stop at it."""
     return clean.type_failures(read_table(spark, data_dir, "catalogue"))
 
 
 def catalogue_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw column: its nulls, and the type that its values allow."""
+    """Count nulls and numbers in each text column, to choose the type that it should get."""
     return infer_text_types(read_table(spark, data_dir, "catalogue").drop("row_no"))
 
 
 def catalogue_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of every column, to spot keys and near-constant columns."""
+    """Roughly how many different values each column has: many suggest a key, few a flag."""
     return estimate_cardinalities(read_table(spark, data_dir, "catalogue").drop("row_no"))
 
 
 def catalogue_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequency tables of the flags and language codes, most frequent first."""
+    """Rank the values of ``adult``, ``video`` and the language, which exposes stray spellings."""
     columns = ["adult", "video", "original_language"]
     return value_counts(read_table(spark, data_dir, "catalogue"), columns)
 
@@ -54,12 +54,12 @@ def catalogue_preview(spark: SparkSession, data_dir: str, count: int = 5) -> Dat
 def catalogue_sample(
     spark: SparkSession, data_dir: str, count: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Draw an exact number of random rows for inspection."""
+    """A few random rows to look at; the same seed brings the same rows back."""
     return sample_rows(read_table(spark, data_dir, "catalogue"), count, seed)
 
 
 def catalogue_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered CSV files, each by its own header, into one table of text columns."""
+    """The records of all delivered CSV files under one set of columns, whatever their headers."""
     deliveries = read_table(spark, data_dir, "catalogue_files")
     return parse_by_header(deliveries, CATALOGUE_COLUMNS).drop("exported_at")
 

@@ -34,7 +34,7 @@ def load_films(spark: SparkSession, inputs: FilmLocations, target: Warehouse) ->
 
     Running it again, also after a stop, leaves the same tables.
     """
-    return _load_all(*_read_tables(spark, inputs), target)
+    return load_film_tables(*_read_tables(spark, inputs), target)
 
 
 def load_film_files(
@@ -52,7 +52,22 @@ def load_film_files(
         lambda: receive_ratings(read_delivered_lines(spark, inputs.ratings), quarantine),
     )
     sources = FilmSources(typed_films(records, ["file_id", "pos"]), catalogue)
-    return _load_all(sources, good_ratings(lines), target)
+    return load_film_tables(sources, good_ratings(lines), target)
+
+
+def load_film_tables(
+    sources: FilmSources, ratings: DataFrame, target: Warehouse
+) -> list[LoadReport]:
+    """Load the three tables from sources that were read in any way."""
+    validate_catalogue(sources.catalogue)
+    # Both film tables come from one stored result, which is complete before either is replaced.
+    movies_ratings = materialize(sources.movies_with_ratings(ratings))
+    return concurrently(
+        target.spark,
+        lambda: target.replace("movies", movies_ratings.selectExpr(*MOVIES.names)),
+        lambda: target.replace("movies_ratings", movies_ratings),
+        lambda: target.reload("ratings", ratings),
+    )
 
 
 def load_screened_films(
@@ -72,15 +87,3 @@ def _read_tables(spark: SparkSession, inputs: FilmLocations) -> tuple[FilmSource
     catalogue = spark.read.schema(tables.CATALOGUE).parquet(inputs.catalogue)
     ratings = spark.read.schema(tables.RATINGS).parquet(inputs.ratings)
     return FilmSources(typed_films(records), catalogue), ratings
-
-
-def _load_all(sources: FilmSources, ratings: DataFrame, target: Warehouse) -> list[LoadReport]:
-    validate_catalogue(sources.catalogue)
-    # Both film tables come from one stored result, which is complete before either is replaced.
-    movies_ratings = materialize(sources.movies_with_ratings(ratings))
-    return concurrently(
-        target.spark,
-        lambda: target.replace("movies", movies_ratings.selectExpr(*MOVIES.names)),
-        lambda: target.replace("movies_ratings", movies_ratings),
-        lambda: target.reload("ratings", ratings),
-    )

@@ -19,12 +19,12 @@ _DELIVERED_INPUTS = ("wiki_files", "catalogue_files", "rating_files")
 
 
 def movies_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the cleaned pages to the cleaned catalogue and settle their competing fields."""
+    """The movies table: films that both sources have, with one value for every field."""
     return FilmSources.read(spark, data_dir).movies()
 
 
 def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every reconciled film its number of ratings of each value, unrated films included."""
+    """The movies table with ten more columns that count its ratings from 0.5 to 5.0."""
     ratings = read_table(spark, data_dir, "ratings")
     return FilmSources.read(spark, data_dir).movies_with_ratings(ratings)
 
@@ -73,32 +73,32 @@ def movies_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the seven competing fields of every matched film side by side."""
+    """What the page and the catalogue each say about a film, before either is preferred."""
     return compare.side_by_side(_pairs(spark, data_dir))
 
 
 def title_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the matched films whose two sources disagree on the title."""
+    """Pairs whose titles are not the same, to judge which source names films better."""
     return compare.mismatched_titles(_pairs(spark, data_dir))
 
 
 def incomplete_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the matched films that lack a catalogue title or a readable page date."""
+    """Pairs with a gap that reconciling cannot close: no catalogue title, or no page date."""
     return compare.pair_problems(_pairs(spark, data_dir))
 
 
 def release_date_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find wrong matches: recent pages joined to old catalogue films."""
+    """Pairs whose dates lie decades apart, which means that a page links to a namesake."""
     return compare.wrong_matches(_pairs(spark, data_dir))
 
 
 def source_number_grids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the sources agree on running time, budget and revenue, as grids of counts."""
+    """Scatter plots as counts: each page's running time and money against the catalogue's."""
     return compare.number_grids(_pairs(spark, data_dir))
 
 
 def source_date_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the sources agree on release dates, as a grid of counts."""
+    """A scatter plot as counts: each page's release date against the catalogue's."""
     return compare.date_grid(_pairs(spark, data_dir))
 
 
@@ -108,45 +108,45 @@ def source_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def joined_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the columns of the joined film table that hold only one value."""
+    """Flag the movies columns that never vary, which would be pointless to load."""
     return constant_columns(settle(_pairs(spark, data_dir), keep=["video"]))
 
 
 def zero_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often a page fills the catalogue's unknown running time, budget or revenue."""
+    """What the pages contribute: how many of the catalogue's zeros they can replace."""
     return compare.zero_fill_counts(_pairs(spark, data_dir))
 
 
 def source_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each film id whether the join keeps it, loses it or multiplies it."""
+    """Explain the size of the movies table: each film id's rows on either side of the join."""
     return compare.match_coverage(*_raw_sources(spark, data_dir))
 
 
 def film_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the film ids that shared catalogue ids or shared pages tangle together."""
+    """Cluster the film ids that may be one film, because a catalogue id or a page links them."""
     return identity_groups(*_raw_sources(spark, data_dir))
 
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which rated films never reach the movies table, and why."""
+    """The ratings that the rated movies table leaves out, by film and by the source it lacks."""
     ratings = read_table(spark, data_dir, "ratings")
     return reports.orphaned_films(FilmSources.read(spark, data_dir), ratings)
 
 
 def director_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each director's films, active years and audience ratings."""
+    """Sum up every director's career: how many films, over which years, and how well rated."""
     ratings = read_table(spark, data_dir, "ratings")
     return reports.director_figures(FilmSources.read(spark, data_dir), ratings)
 
 
 def top_films_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-rated films of each release year."""
+    """A top ten for every release year by mean rating, among films rated at least ten times."""
     catalogue = read_table(spark, data_dir, "catalogue")
     return reports.best_films_per_year(catalogue, read_table(spark, data_dir, "ratings"))
 
 
 def genre_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Films and ratings by genre and release year."""
+    """How many films each genre had in each year, and how audiences rated them."""
     catalogue = read_table(spark, data_dir, "catalogue")
     return reports.genres_by_year(catalogue, read_table(spark, data_dir, "ratings"))
 

@@ -19,12 +19,12 @@ from reelgauge.sources.warehouse import scratch_database, scratch_tables
 
 
 def rating_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the ratings of each film by rating value."""
+    """Each film's ratings tallied by value, in long form: the input of the pivots."""
     return counts.counts_by_value(read_table(spark, data_dir, "ratings"))
 
 
 def rating_counts_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pivot the ratings to one row per film with a count for each of the ten rating values."""
+    """Each film's ratings tallied in ten columns, one for each step of the usual scale."""
     return counts.scale_counts(read_table(spark, data_dir, "ratings"))
 
 
@@ -36,7 +36,7 @@ def rating_counts_open_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_with_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the ratings' epoch seconds into UTC timestamps."""
+    """The ratings with a readable UTC time in place of their epoch seconds."""
     return (
         read_table(spark, data_dir, "ratings")
         .withColumn("rated_at", epoch_to_timestamp(F.col("epoch_seconds")))
@@ -45,65 +45,65 @@ def ratings_with_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary statistics of all rating values."""
+    """Count, mean, spread and quartiles of the ratings, as a check on the whole table."""
     return describe(read_table(spark, data_dir, "ratings"), "rating")
 
 
 def film_rating_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary statistics of every film's ratings, with exact quartiles."""
+    """Count, mean, spread and exact quartiles of the ratings, film by film."""
     ratings = read_table(spark, data_dir, "ratings")
     rated = ratings.where(F.isnotnull("movie_id") & is_finite("rating"))
     return describe(rated, "rating", ["movie_id"])
 
 
 def ratings_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
-    """The distribution of all rating values in equal bins."""
+    """The bars of a histogram of the ratings, which shows their shape and any odd values."""
     return histograms(read_table(spark, data_dir, "ratings"), "rating", [bins]).drop("bins")
 
 
 def ratings_slice(
     spark: SparkSession, data_dir: str, start: int = 3600, stop: int = 3605
 ) -> DataFrame:
-    """Fetch a range of rows by position from the ratings, ordered by user, film and time."""
+    """A page of the ratings, by position, when they are sorted by user, film and time."""
     order = ["user_id", "movie_id", "epoch_seconds", "rating"]
     return slice_rows(read_table(spark, data_dir, "ratings"), order, start, stop)
 
 
 def ratings_sample(spark: SparkSession, data_dir: str, count: int = 5, seed: int = 0) -> DataFrame:
-    """Draw an exact number of random ratings for inspection."""
+    """A few random ratings to look at; the same seed brings the same rows back."""
     return sample_rows(read_table(spark, data_dir, "ratings"), count, seed)
 
 
 def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the ratings: nulls, off-scale values, impossible times and repeated rows."""
+    """One row that counts each kind of defect in the ratings, to be read before a load."""
     return quality.quality_report(read_table(spark, data_dir, "ratings"))
 
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate the ratings to each user's latest rating of each film."""
+    """What each user thinks of a film now: their newest rating of it, and how many they gave."""
     return quality.latest_per_user_and_film(read_table(spark, data_dir, "ratings"))
 
 
 def rating_time_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quartiles of the times at which each film got its ratings."""
+    """When each film was being rated: its first and last rating, and sketched quartiles between."""
     ratings = read_table(spark, data_dir, "ratings").where("movie_id IS NOT NULL")
     return estimate_quartiles(ratings, "epoch_seconds", ["movie_id"])
 
 
 def distinct_raters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different users rated each film."""
+    """The size of each film's audience, sketched so that repeated ratings count once."""
     ratings = read_table(spark, data_dir, "ratings").where("movie_id IS NOT NULL")
     raters = estimate_distinct(ratings, "user_id", ["movie_id"])
     return raters.toDF("movie_id", "rating_count", "rater_estimate")
 
 
 def most_rated_films_approx(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """Find the films that hold a large share of all ratings, with approximate counts."""
+    """The films that dominate the ratings, and so skew any job keyed by film, from one pass."""
     return frequent_values(read_table(spark, data_dir, "ratings"), "movie_id", share)
 
 
 def rating_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered ratings files, and quarantine the lines that do not fit their schema."""
+    """Every delivered line as a typed rating or as a bad line; the bad ones are also set aside."""
     lines = read_delivered_lines(spark, table_path(data_dir, "rating_files"))
     return load.receive_ratings(lines, quarantine=scratch_tables(spark)).drop("file_name")
 
@@ -133,7 +133,7 @@ def rating_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_monthly_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all ratings to a folder divided by month, and summarise each month as written."""
+    """Store the ratings partitioned by month, and summarise each partition as it was written."""
     folder = scratch_folder(spark, "ratings-by-month")
     load.export_by_month(read_table(spark, data_dir, "ratings"), folder)
     return (

@@ -34,24 +34,24 @@ def climate_report(
 def precipitation_last_year(
     spark: SparkSession, data_dir: str, anchor: dt.date | None = REPORT_ANCHOR
 ) -> DataFrame:
-    """The last twelve months of precipitation readings as a time series."""
+    """Every precipitation reading of the reported year in date order, ready to be plotted."""
     return climate.precipitation_series(_readings(spark, data_dir), anchor)
 
 
 def precipitation_summary(
     spark: SparkSession, data_dir: str, anchor: dt.date | None = REPORT_ANCHOR
 ) -> DataFrame:
-    """Summary statistics of the last twelve months of precipitation."""
+    """Count, mean, spread and quartiles of the reported year's precipitation."""
     return climate.precipitation_statistics(_readings(spark, data_dir), anchor)
 
 
 def station_activity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the stations by their number of readings."""
+    """The stations from busiest to quietest, to see whose record is the fullest."""
     return climate.station_ranking(_readings(spark, data_dir))
 
 
 def top_station_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lowest, highest and mean temperature ever recorded at the most active station."""
+    """The busiest station's all-time temperature range and mean."""
     readings = _readings(spark, data_dir)
     return climate.station_temperatures(readings, climate.top_station(readings))
 
@@ -59,7 +59,7 @@ def top_station_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_station_last_year(
     spark: SparkSession, data_dir: str, anchor: dt.date | None = REPORT_ANCHOR
 ) -> DataFrame:
-    """The most active station's last twelve months of temperature readings as a time series."""
+    """The busiest station's temperature readings of the reported year, in date order."""
     readings = _readings(spark, data_dir)
     year = climate.station_year(readings, climate.top_station(readings), anchor)
     return year.select("station", "id", "obs_date", "tobs").orderBy("obs_date", "id")
@@ -68,7 +68,7 @@ def top_station_last_year(
 def top_station_histograms(
     spark: SparkSession, data_dir: str, anchor: dt.date | None = REPORT_ANCHOR
 ) -> DataFrame:
-    """Histograms of the most active station's last year of temperatures."""
+    """How the busiest station's temperatures spread in the reported year, at three resolutions."""
     readings = _readings(spark, data_dir)
     return climate.station_histograms(readings, climate.top_station(readings), anchor)
 
@@ -76,39 +76,39 @@ def top_station_histograms(
 def temperatures_between_dates(
     spark: SparkSession, data_dir: str, start_date: str = "2016-08-23", end_date: str = "2017-02-28"
 ) -> DataFrame:
-    """The lowest, mean and highest temperature between two yyyy-MM-dd dates, both included."""
+    """The temperature range and mean over all stations for a period; both ends are included."""
     start, end = dt.date.fromisoformat(start_date), dt.date.fromisoformat(end_date)
     return climate.temperatures_between(_readings(spark, data_dir), start, end)
 
 
 def calendar_day_normals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical temperature and chance of rain for each calendar day."""
+    """What to expect on each day of the year: its temperatures, and how often it is wet."""
     return climate.day_normals(_readings(spark, data_dir))
 
 
 def station_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary statistics of precipitation and temperature for every station."""
+    """Count, mean, spread and quartiles of both measures, to compare station with station."""
     return stations.measure_summaries(_readings(spark, data_dir))
 
 
 def station_trailing_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's own last twelve months, so that closed stations are covered too."""
+    """Figures for the year that ends on each station's last report, however long ago that was."""
     return stations.trailing_years(_readings(spark, data_dir))
 
 
 def station_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the station register against the readings."""
+    """Find station codes that report without an entry, never report, or are entered twice."""
     register = read_table(spark, data_dir, "station")
     return stations.register_audit(_readings(spark, data_dir), register)
 
 
 def station_reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of days on which a station sent no reading."""
+    """Each station's outages: when they began and ended, and how many days are missing."""
     return stations.reading_gaps(_readings(spark, data_dir))
 
 
 def temperature_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove temperature spikes per station and calendar month, and report the cleaned range."""
+    """Each station's believable temperature range per month, once faulty spikes are clipped."""
     return stations.clipped_temperatures(_readings(spark, data_dir))
 
 

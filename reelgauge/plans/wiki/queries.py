@@ -18,7 +18,7 @@ from reelgauge.sources.warehouse import scratch_tables
 
 
 def wiki_films_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the ragged records into a stored table with one typed row per film."""
+    """Store each film's first page with standard, typed fields, ready to meet the catalogue."""
     target = scratch_tables(spark)
     target.replace("wiki_films", films.clean_films(_records(spark, data_dir)))
     return target.read("wiki_films").drop("other_fields")
@@ -39,12 +39,12 @@ def wiki_selection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wiki_fields_merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each record's alias keys into the ten standard fields."""
+    """Show which key supplied each standard field, since pages name one thing in many ways."""
     return films.merged_fields(_records(spark, data_dir))
 
 
 def wiki_alternate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather each record's alternate titles into one nested field."""
+    """Nest a page's foreign and other titles in one list, in place of a sparse key for each."""
     return films.alternate_titles(_records(spark, data_dir))
 
 
@@ -62,26 +62,26 @@ def wiki_sparse_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wiki_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the records as one wide table with a column per key, and return its filled cells."""
+    """Lay the records out like a spreadsheet, store that, and return its filled cells."""
     target = scratch_tables(spark)
     load.write_wide_table(_records(spark, data_dir), target)
     return load.read_wide_cells(target)
 
 
 def box_office_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn free-text box office takings into dollars."""
+    """Each page's box office text beside the dollars that are read from it."""
     texts = audits.field_texts(_records(spark, data_dir), "Box office")
     return texts.withColumn("box_office", dollars(F.col("raw_text")))
 
 
 def budget_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn free-text budgets, with ranges and citation marks, into dollars."""
+    """Each page's budget text beside the dollars that are read from it, citations ignored."""
     texts = audits.field_texts(_records(spark, data_dir), "Budget")
     return texts.withColumn("budget", dollars(F.col("raw_text"), skip_citations=True))
 
 
 def release_dates_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn free-text release dates into dates, and say which form each has."""
+    """Each page's release text beside the date that is read from it and the form that matched."""
     text = F.col("raw_text")
     texts = audits.field_texts(_records(spark, data_dir), "Release date")
     return texts.withColumns({"form": date_form(text), "release_date": first_date(text)})
@@ -93,13 +93,13 @@ def misread_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_times_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn free-text running times into minutes."""
+    """Each page's running time text beside the minutes that are read from it."""
     texts = audits.field_texts(_records(spark, data_dir), "Running time")
     return texts.withColumn("running_time", minutes(F.col("raw_text")))
 
 
 def wiki_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered JSON array files in order, setting unreadable files aside."""
+    """The objects in the delivered JSON files, by file and position; broken files go aside."""
     deliveries = read_table(spark, data_dir, "wiki_files")
     return load.receive_records(deliveries, quarantine=scratch_tables(spark)).select(
         "file_id",
@@ -111,28 +111,28 @@ def wiki_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wiki_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which keys are new or gone in the deliveries, to keep the alias rules up to date."""
+    """Compare the keys of stored and delivered pages, to notice when the source renames one."""
     delivered = read_records(spark, table_path(data_dir, "wiki_files"))
     return audits.key_drift(_records(spark, data_dir), delivered)
 
 
 def wiki_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every key, with how often it is missing and which kinds of value it holds."""
+    """Count the value types under every key, as a first look at what the pages hold."""
     return key_census(_records(spark, data_dir))
 
 
 def wiki_non_string_money(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the money values that are not plain strings."""
+    """Budgets and takings that came as lists, numbers or objects, where text was expected."""
     return audits.non_string_money(_records(spark, data_dir))
 
 
 def money_format_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many money texts each known form covers."""
+    """Measure how much of the budget and box office text the two money forms can read."""
     return audits.money_coverage(_records(spark, data_dir))
 
 
 def unmatched_money_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the money texts that no known form covers."""
+    """The budgets and takings that neither money form reads: the examples for a further form."""
     return audits.unmatched_money(_records(spark, data_dir))
 
 
@@ -142,17 +142,17 @@ def running_time_format_coverage(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def unmatched_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the running times that are not plain minutes."""
+    """The running times written other than as "102 minutes": the examples for a further form."""
     return audits.unusual_running_times(_records(spark, data_dir))
 
 
 def wiki_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the records' language values, a whole list being one value."""
+    """How often each language, or each exact list of languages, is given on a page."""
     return audits.language_counts(_records(spark, data_dir))
 
 
 def wiki_records_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Show the first and the last records in file order."""
+    """The raw text of the records at both ends of the file, for a look before any cleaning."""
     return preview(read_table(spark, data_dir, "wiki_records"), "record_no", count)
 
 

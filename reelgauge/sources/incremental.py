@@ -12,6 +12,7 @@ One job at a time may write to a root.
 """
 
 import functools
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from reelgauge.scratch import scratch_folder
 from reelgauge.session import concurrently
 from reelgauge.sources.tables import LONG, schema_of
 
+log = logging.getLogger(__name__)
+
 _WHOLE_TABLE = "-whole"
 
 
@@ -129,6 +132,7 @@ class IncrementalTables:
         if self._markers() != earlier:
             raise RuntimeError(f"another job committed to {self.root} in the meantime")
         create_marker(self.spark, f"{self.root}/_commits/{commit}")
+        log.info("commit %d changed %s", number, ", ".join(c.table.name for c in changes))
 
     def _write(self, change: Change, commit: str, number: int) -> None:
         table = change.table

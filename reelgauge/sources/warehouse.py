@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from reelgauge.folders import child_names
+from reelgauge.folders import child_names, full_address
 from reelgauge.functions.expressions import quoted
 from reelgauge.scratch import materialize, scratch_folder
 from reelgauge.sources.tables import table_path
@@ -89,7 +89,9 @@ class FolderWarehouse(Warehouse):
         return self.spark.read.parquet(table_path(self.folder, name))
 
     def _replace(self, name: str, df: DataFrame) -> None:
-        df.write.parquet(table_path(self.folder, name), mode="overwrite")
+        path = table_path(self.folder, name)
+        _refuse_own_input(df, path)
+        df.write.parquet(path, mode="overwrite")
 
     def _reload(self, name: str, df: DataFrame) -> None:
         self._replace(name, self._as_stored(name, df))
@@ -115,6 +117,8 @@ class CatalogWarehouse(Warehouse):
         return self.spark.table(self._qualified(name))
 
     def _replace(self, name: str, df: DataFrame) -> None:
+        if self.location:
+            _refuse_own_input(df, table_path(self.location, name))
         self._create_database()
         df.write.saveAsTable(self._qualified(name), "parquet", "overwrite", **self._options(name))
 
@@ -223,6 +227,14 @@ def scratch_tables(spark: SparkSession) -> FolderWarehouse:
     return FolderWarehouse(spark, scratch_folder(spark, "tables"))
 
 
+def _refuse_own_input(df: DataFrame, path: str) -> None:
+    """Spark would empty the path before reading it, and the rows would be gone."""
+    if child_names(df.sparkSession, path):
+        inside = full_address(df.sparkSession, path) + "/"
+        if any(f"{file}/".startswith(inside) for file in df.inputFiles()):
+            raise ValueError(f"cannot replace {path} with rows that are read from it")
+
+
 def _conform(df: DataFrame, stored: StructType) -> DataFrame:
     """Match the stored columns by name and type. A column that the table lacks is an error."""
     unknown = {name.lower() for name in df.columns} - {name.lower() for name in stored.names}

@@ -30,11 +30,12 @@ def replay_table(spark: SparkSession, path: str, schema: StructType, batches: in
     A batch is a set of files, so a table with too few files is first copied into more of them.
     """
     table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < max(batches, 2):
+    file_count = len(table.inputFiles())
+    if file_count < max(batches, 2):
         path = f"{scratch_folder(spark, 'replay')}/rows"
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        table = spark.read.schema(schema).parquet(path)
-    return follow_folder(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+        file_count = len(spark.read.schema(schema).parquet(path).inputFiles())
+    return follow_folder(spark, path, schema, math.ceil(file_count / batches))
 
 
 def append_to_folder(rows: DataFrame, name: str, folder: str) -> DataStreamWriter:

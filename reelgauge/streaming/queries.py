@@ -19,7 +19,7 @@ _FEWEST_PARTITIONS = 8
 
 
 def ratings_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the ratings into a table batch by batch, each exactly once, and return the table."""
+    """Stream the ratings into a table through an exactly-once sink, and return the table."""
     folder = scratch_folder(spark, "ratings")
     writer = jobs.load_ratings(_replay(spark, data_dir, "ratings"), folder)
     run_stream(writer, scratch_folder(spark, "checkpoint"))
@@ -27,17 +27,17 @@ def ratings_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each film's count per rating value current as ratings arrive."""
+    """Stream the ratings into running counts per film and value, and return the final counts."""
     return _run(spark, data_dir, "ratings", jobs.count_ratings).read(jobs.FILM_RATING_COUNTS)
 
 
 def wiki_films_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filter scraped records as they arrive, and keep the first record of each film."""
+    """Stream the scraped records into a table of each film's earliest page, and return it."""
     return _run(spark, data_dir, "wiki_records", jobs.keep_first_pages).read(jobs.FIRST_PAGES)
 
 
 def station_months_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep monthly figures per station current as readings arrive, late ones included."""
+    """Stream the readings into running figures per station and month, and return them."""
     return _run(spark, data_dir, "measurement", jobs.summarize_months).read(jobs.STATION_MONTHS)
 
 

@@ -15,6 +15,7 @@ from reelgauge.sources.tables import CATALOGUE_COLUMNS
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 NBSP = "\N{NO-BREAK SPACE}"
 HOT_FILM = 7
+LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 ODD_VALUES = [None, "", [], 12, 1.5, True, {"a": 1}, ["x", None], ["x", 1], [["x"]], '["x"]']
 NAMES = ["Ann", "ann", "Ann ", "Änn", "😀", "ｚ", ["Ann", "Bo"], ["Bo", "Ann", "Bo"], ["Ann"], [""]]
@@ -106,7 +107,7 @@ ODD_RECORDS = [
 ]
 LENIENT_NUMBERS = [None, "", " ", "0", "0", "0", "-0.0", " 90 ", "1e3", ".5", "NA", "NaN", "1e999"]
 RATING_VALUES = [n / 2 for n in range(1, 11)] * 3 + [None, 0.0, 3.25, -1.0, math.nan, math.inf]
-TIMES = [None, 0, -1, 9223372036, 9223372037, -9223372036, 1500000000123, 2**63 - 1, -(2**63)]
+TIMES = [None, 0, -1, 9223372036, 9223372037, -9223372036, 1500000000123, HIGHEST, LOWEST]
 ODD_LINES = [
     *("", " ", ",,,", " 1 , 7 , 4.5 , 10 ", "+1,-7,4e0,+10", "1,7,.5,1", "1,7,5.,1", "1,7,3.25,"),
     *("1,7,4.0", "1,7,4.0,1,1", "1;7;4.0;1", "1.0,7,4.0,1", '"1",7,4.0,1', "1,7,four,1"),
@@ -114,6 +115,21 @@ ODD_LINES = [
     *("9223372036854775807,-9223372036854775808,4.0,1", "1,7\r,4.0,1", "١,7,4.0,1"),
     *("userId,movieId,rating,timestamp", " userId,movieId,rating,timestamp", BOM + "1,7,4.0,1"),
 ]
+EXTREME_ROWS = {
+    "wiki_records": [
+        (LOWEST, json.dumps({"Director": "\0", "imdb_link": "tt0000500", "year": 10**30})),
+        (HIGHEST, json.dumps({"Director": ["Ann"] * 5000, "imdb_link": "tt0000501"})),
+    ],
+    "catalogue": [
+        dict(row_no=n, adult="False", id=str(n), imdb_id=film, budget=str(n), release_date=day)
+        for n, film, day in [(LOWEST, "tt0000500", "0001-01-01"), (HIGHEST, "tt0000501", None)]
+    ],
+    "ratings": [(LOWEST, HIGHEST, -0.0, 2**53 + 1), (HIGHEST, HIGHEST, 0.0, 0), (3, 7, 1e-7, 20)],
+    "measurement": [
+        (LOWEST, "HOT", dt.date(1, 1, 1), 1e100, -1e100),
+        (HIGHEST, "", dt.date(9999, 12, 31), -0.0, 5e-324),
+    ],
+}
 
 
 def awkward_tables(seed=1):
@@ -121,16 +137,17 @@ def awkward_tables(seed=1):
     rng = random.Random(seed)
     texts = ODD_RECORDS + [_page_text(rng) for _ in range(300)]
     stations = [None, "HOT", "HOT", "A", "a", "SILENT", "SILENT", "B"]
-    return {
+    tables = {
         "wiki_records": list(zip(rng.sample(range(-50, 1000), len(texts)), texts)),
         "catalogue": [{"row_no": n, **_catalogue_row(rng)} for n in rng.sample(range(900), 240)],
         "ratings": [_rating(rng) for _ in range(4000)],
         "wiki_files": _deliveries(rng, _wiki_files(rng)),
         "catalogue_files": _deliveries(rng, ["", BOM, *(_catalogue_file(rng) for _ in range(12))]),
         "rating_files": _deliveries(rng, ["", *(_rating_file(rng) for _ in range(10))]),
-        "measurement": [(n, *_reading(rng)) for n in rng.sample(range(-9, 9000), 3000)],
+        "measurement": [(n << 50, *_reading(rng)) for n in rng.sample(range(-8000, 8000), 3000)],
         "station": [(n, code, "Site ", 1.0, math.nan, None) for n, code in enumerate(stations)],
     }
+    return {name: rows + EXTREME_ROWS.get(name, []) for name, rows in tables.items()}
 
 
 def _film(rng, highest=80):

@@ -1,24 +1,81 @@
+"""Each command, run the way it would be typed."""
+
 import json
 
+import pytest
+
 from reelgauge.cli import main
+from reelgauge.plans.catalogue.upsert import STORED_CATALOGUE
+from reelgauge.plans.movies.refresh import STORED_MOVIES
+from reelgauge.plans.ratings.load import STORED_COUNTS, read_monthly_export
+from reelgauge.plans.weather.load import STATION_DAYS
+from reelgauge.sources.incremental import IncrementalTables
+from reelgauge.sources.tables import SCHEMAS, read_table, table_path
 from reelgauge.sources.warehouse import FolderWarehouse
-from tests.support import page, rows_of
+from reelgauge.streaming import jobs
+from tests.support import assert_same_rows, page, rows_of
+
+
+@pytest.fixture
+def run(spark, awkward_dir, tmp_path):
+    places = {name: table_path(awkward_dir, name) for name in SCHEMAS}
+    places.update(data=awkward_dir, out=tmp_path / "out", log=tmp_path / "log")
+
+    def run_command(command):
+        main([word.format(**places) for word in command.split()])
+        return str(places["out"])
+
+    return run_command
+
+
+def test_help_describes_the_queries(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "movies_with_ratings" in capsys.readouterr().out
+
+
+def test_a_query_takes_its_parameters_and_stores_its_result(spark, run):
+    run("query ratings_histogram --data {data} --bins 7 --target catalog:cli_results")
+    assert spark.table("cli_results.ratings_histogram").count() == 7
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("load-films --wiki {wiki_records} --catalogue {catalogue} --ratings {ratings}", "movies"),
+        ("reload-ratings --ratings {rating_files}", "ratings"),
+        ("copy --source {data} --tables station,measurement", "measurement"),
+    ],
+)
+def test_loads_fill_their_target(spark, run, command, table):
+    assert not FolderWarehouse(spark, run(command + " --target {out}")).read(table).isEmpty()
 
 
-def test_list_describes_every_query(capsys):
-    main(["list"])
-    lines = capsys.readouterr().out.splitlines()
-    assert any(line.startswith("movies_with_ratings") for line in lines)
-    assert all(line.endswith(".") for line in lines)
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("refresh-movies --wiki {wiki_files} --catalogue {catalogue_files}", STORED_MOVIES),
+        ("upsert-catalogue --catalogue {catalogue_files} --start {data}", STORED_CATALOGUE),
+        ("append-ratings --ratings {rating_files} --start {data}", STORED_COUNTS),
+        ("merge-readings --readings {measurement}", STATION_DAYS),
+        ("stream-rating-counts --landing {ratings} --checkpoint {log}", jobs.FILM_RATING_COUNTS),
+        ("stream-pages --landing {wiki_records} --checkpoint {log}", jobs.FIRST_PAGES),
+        ("stream-station-months --landing {measurement} --checkpoint {log}", jobs.STATION_MONTHS),
+    ],
+)
+def test_incremental_jobs_fill_their_store(spark, run, command, table):
+    assert not IncrementalTables(spark, run(command + " --store {out}")).read(table).isEmpty()
 
 
-def test_query_stores_its_result(spark, sample_dir):
-    main(["query", "ratings_histogram", "--data", sample_dir, "--output", "catalog:cli_results"])
-    assert spark.table("cli_results.ratings_histogram").count() == 10
+def test_streamed_ratings_can_be_exported_by_month(spark, run, awkward_dir):
+    run("stream-ratings --landing {ratings} --folder {out}/all --checkpoint {log}")
+    folder = run("export-ratings --ratings {out}/all --folder {out}/months")
+    exported = read_monthly_export(spark, f"{folder}/months").drop("rating_month")
+    assert_same_rows(exported, read_table(spark, awkward_dir, "ratings"))
 
 
 def test_climate_report_anchors_on_the_latest_reading(spark, sample_dir, tmp_path, capsys):
-    main(["climate-report", "--source", sample_dir, "--output", str(tmp_path)])
+    main(["climate-report", "--source", sample_dir, "--target", str(tmp_path)])
     assert "top_station" in capsys.readouterr().out
     series = FolderWarehouse(spark, str(tmp_path)).read("precipitation_last_year")
     assert rows_of(series.selectExpr("datediff(max(obs_date), min(obs_date))")) == [(365,)]

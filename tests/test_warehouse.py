@@ -75,6 +75,16 @@ def test_append_creates_and_then_adds(spark, target):
     assert rows_of(target.read("t")) == [(1,), (1,)]
 
 
+@pytest.mark.parametrize("write", ["replace", "reload"])
+def test_a_table_is_never_overwritten_with_itself(spark, tmp_path, write):
+    folder = FolderWarehouse(spark, str(tmp_path / "my tables"))
+    folder.replace("t", frame(spark, "a int", [(1,)]))
+    for target in (folder, CatalogWarehouse(spark, f"own_input_{write}", folder.folder)):
+        with pytest.raises((ValueError, PySparkException), match="read from"):
+            getattr(target, write)("t", folder.read("t"))
+    assert rows_of(folder.read("t")) == [(1,)]
+
+
 def test_a_catalog_that_forgot_its_tables_appends_to_their_files(spark, tmp_path):
     for database in ("first_session", "second_session"):
         target = CatalogWarehouse(spark, database, str(tmp_path))
