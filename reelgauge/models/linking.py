@@ -166,6 +166,8 @@ def _look_up(pages: DataFrame, rows: DataFrame) -> DataFrame:
         _keys(rows, "row_no")
         .groupBy("key")
         .agg(F.min("row_no").alias("row_no"), F.count("*").alias("rivals"))
+        # Spark's size estimate does not see that there are dozens of keys per row.
+        .hint("merge")
     )
     return (
         lookup_join(_keys(pages, "record_no"), index, ["key"])

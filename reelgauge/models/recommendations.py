@@ -31,8 +31,10 @@ def recommend(
     users = materialize(_segmented_users(model, ratings))
     rankings = materialize(_rankings(model, users, films))
     leading = _leading_ranks(users, rankings, count)
+    # Every rank has its film. A left join keeps Spark from broadcasting the exploded side.
+    candidates = lookup_join(leading, rankings, ["segment", "rank"], "left")
     seen = ratings.select("user_id", "movie_id").distinct()
-    unseen = lookup_join(leading, rankings, ["segment", "rank"]).join(seen, seen.columns, "anti")
+    unseen = candidates.join(seen, seen.columns, "anti")
     predicted = on_scale(F.col("bias") + F.col("score") + model.mean)
     return top_per_group(unseen, ["user_id"], ["rank"], count).select(
         "user_id", "place", *films.columns, predicted.alias("predicted_rating")
@@ -85,6 +87,7 @@ def _leading_ranks(users: DataFrame, rankings: DataFrame, count: int) -> DataFra
     block = F.sequence(first, F.least(first + (_RANKS_PER_BLOCK - 1), depth))
     return (
         with_totals(users, rankings.agg(F.max("rank").alias("film_count")))
+        .where("film_count > 0")
         .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK))))
         .repartition("user_id", "first")
         .select("user_id", "segment", "bias", F.explode(block).alias("rank"))

@@ -2,7 +2,10 @@
 
 Spark's adaptive skew handling applies only where both sides of a join come straight from a
 shuffle. A lookup side that was just aggregated by the join key does not, so hot keys are salted
-here explicitly. No broadcast is forced: Spark chooses one when a side's size allows it.
+here explicitly.
+
+No broadcast is forced: Spark chooses one when a side's size allows it. It greatly underestimates
+rows that were exploded or read from variants, so store such a side first or hint a merge join.
 """
 
 from collections.abc import Sequence

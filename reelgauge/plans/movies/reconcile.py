@@ -85,7 +85,8 @@ class FilmSources:
         """Each clean catalogue row with its film's page. Shared names end in their source."""
         return join_with_suffixes(
             clean_catalogue(self.catalogue),
-            self.pages,
+            # Both sides grow with the data, and Spark would mistake the pages for a small table.
+            self.pages.hint("merge"),
             ["imdb_id"],
             ("_kaggle", "_wiki"),
             hot=self.hot_imdb_ids,

@@ -64,6 +64,16 @@ def test_lookup_join_spreads_identical_rows_over_tasks(spark, large_data_plans):
     assert max(per_task) <= 3200 / 3
 
 
+def test_a_recomputed_row_gets_the_same_salt_in_any_order(spark, large_data_plans):
+    rows = spark.range(400, numPartitions=8).withColumn("key", F.col("id") * 0)
+    lookup = spark.range(5).toDF("key")
+    first, again = (
+        lookup_join(ordered, lookup, ["key"]).select("id", F.spark_partition_id())
+        for ordered in (rows, rows.sortWithinPartitions(F.desc("id")))
+    )
+    assert_same_rows(again, first)
+
+
 def test_no_key_of_a_small_table_is_hot(spark):
     assert hot_keys(frame(spark, "key int", [(1,)] * 50), ["key"]) == []
 

@@ -73,6 +73,10 @@ def test_unread_columns_and_fields_are_pruned(plan_of):
     assert "Starring" not in titles_only
 
 
+def test_neither_film_source_is_broadcast_on_an_estimate(spark, sample_dir):
+    assert "Broadcast" not in physical_plan(movies.movies_reconciled(spark, sample_dir))
+
+
 def test_a_profile_scans_its_table_once(plan_of):
     assert plan_of(catalogue.catalogue_column_profile).count("FileScan") == 1
 
