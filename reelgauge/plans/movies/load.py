@@ -12,6 +12,7 @@ from reelgauge.plans.movies.reconcile import MOVIES, FilmSources
 from reelgauge.plans.ratings.load import good_ratings, receive_ratings
 from reelgauge.plans.wiki.films import typed_films
 from reelgauge.plans.wiki.load import receive_records
+from reelgauge.progress import reporting_progress
 from reelgauge.scratch import materialize
 from reelgauge.session import concurrently
 from reelgauge.sources import tables
@@ -59,15 +60,16 @@ def load_film_tables(
     sources: FilmSources, ratings: DataFrame, target: Warehouse
 ) -> list[LoadReport]:
     """Load the three tables from sources that were read in any way."""
-    validate_catalogue(sources.catalogue)
-    # Both film tables come from one stored result, which is complete before either is replaced.
-    movies_ratings = materialize(sources.movies_with_ratings(ratings))
-    return concurrently(
-        target.spark,
-        lambda: target.replace("movies", movies_ratings.selectExpr(*MOVIES.names)),
-        lambda: target.replace("movies_ratings", movies_ratings),
-        lambda: target.reload("ratings", ratings),
-    )
+    with reporting_progress(target.spark, "film load"):
+        validate_catalogue(sources.catalogue)
+        # Both film tables come from one stored result, complete before either is replaced.
+        movies_ratings = materialize(sources.movies_with_ratings(ratings))
+        return concurrently(
+            target.spark,
+            lambda: target.replace("movies", movies_ratings.selectExpr(*MOVIES.names)),
+            lambda: target.replace("movies_ratings", movies_ratings),
+            lambda: target.reload("ratings", ratings),
+        )
 
 
 def load_screened_films(
@@ -75,11 +77,12 @@ def load_screened_films(
 ) -> list[LoadReport]:
     """Replace ``movies`` with the films less the wrong matches, and append to ``ratings``."""
     sources, ratings = _read_tables(spark, inputs)
-    validate_catalogue(sources.catalogue)
-    return [
-        target.replace("movies", sources.movies(drop_wrong_matches=True)),
-        target.append("ratings", ratings),
-    ]
+    with reporting_progress(spark, "screened film load"):
+        validate_catalogue(sources.catalogue)
+        return [
+            target.replace("movies", sources.movies(drop_wrong_matches=True)),
+            target.append("ratings", ratings),
+        ]
 
 
 def _read_tables(spark: SparkSession, inputs: FilmLocations) -> tuple[FilmSources, DataFrame]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.dates import epoch_to_timestamp
 from reelgauge.functions.numbers import is_finite
+from reelgauge.progress import reporting_progress
 from reelgauge.scratch import materialize
 from reelgauge.sources.csv_records import parse_number_lines
 from reelgauge.sources.deliveries import split_lines, unseen_files
@@ -47,7 +48,8 @@ def receive_ratings(lines: DataFrame, quarantine: Warehouse) -> DataFrame:
 
 def bulk_load(lines: DataFrame, target: Warehouse) -> LoadReport:
     """Empty the table ``ratings`` and fill it with the good lines. After a stop, run it again."""
-    return target.reload("ratings", good_ratings(parse_rating_lines(lines)))
+    with reporting_progress(target.spark, "ratings load"):
+        return target.reload("ratings", good_ratings(parse_rating_lines(lines)))
 
 
 def start_ratings(tables: IncrementalTables, ratings: DataFrame) -> None:

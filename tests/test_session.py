@@ -1,9 +1,11 @@
-"""Running steps side by side, and where intermediate results may go."""
+"""Running steps side by side, reporting progress, and where intermediate results may go."""
 
+import logging
 from unittest import mock
 
 import pytest
 
+from reelgauge.progress import reporting_progress
 from reelgauge.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from reelgauge.session import concurrently, session_settings
 
@@ -25,6 +27,16 @@ def test_a_failed_step_is_raised_after_the_others_have_ended(spark):
     assert finished == [3]
 
 
+def test_a_long_job_reports_its_finished_tasks(spark, caplog):
+    # Spark publishes a stage's status ten times a second at most, so even the first task must last.
+    uneven_tasks = spark.range(2, numPartitions=2).selectExpr(
+        "java_method('java.lang.Thread', 'sleep', 1000 + id * 2000)"
+    )
+    with caplog.at_level(logging.INFO, "reelgauge"), reporting_progress(spark, "nap", 0.1):
+        uneven_tasks.collect()
+    assert "nap: 1 of 2 current tasks done" in caplog.text
+
+
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark, tmp_path):
     settings = {
         "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
