@@ -21,12 +21,17 @@ _MOST_FREQUENT_KEYS = 1024
 _SALT = "_salt"
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+def hot_keys(rows: DataFrame, on: Sequence[str], *, weight: str | None = None) -> list[int]:
     """Hashes of the keys, null included, that have more rows than one task should take.
 
-    Runs one job that reads only the key columns.
+    Runs one job that reads only the key columns. If the keys were counted already, pass one row
+    per key and name its count as ``weight``; then nothing is shuffled.
     """
-    counts = rows.groupBy(F.xxhash64(*on).alias("key_hash")).count()
+    key_hash = F.xxhash64(*on).alias("key_hash")
+    if weight:
+        counts = rows.select(key_hash, F.col(weight).alias("count"))
+    else:
+        counts = rows.groupBy(key_hash).count()
     hot = counts.where(F.col("count") > group_limit(rows.sparkSession))
     return [row.key_hash for row in hot.orderBy(F.desc("count")).take(_MOST_FREQUENT_KEYS)]
 
