@@ -41,6 +41,7 @@ _ZONE_WORDS = {
     ARTICLE: frozenset(["article", "entry", "post", "story"]),
     MAIN: frozenset(["content", "main"]),
 }
+_CUT_OFF_TAG = re.compile(r"</?[a-zA-Z][^>]*\Z")
 _MODIFIER_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -79,6 +80,8 @@ def read_page(html: str) -> Page:
     and blocks without text are left out.
     """
     reader = _BlockReader()
+    if cut_off := _CUT_OFF_TAG.match(html, max(html.rfind("<"), 0)):
+        html = html[: cut_off.start()]
     # Browsers read a marked section as a comment, while the standard parser may raise on it.
     reader.feed(html.replace("<![", "<! ["))
     reader.close()

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from html import escape
 
 # A private-use character at the start of each block of the article. It is no part of any word.
-ARTICLE_MARK = ""
+ARTICLE_MARK = "\ue000"
 
 # For each part of a page, its HTML element if it has one, and a usual class name.
 _PARTS = {
@@ -38,6 +38,7 @@ class _Layout:
         self._paragraphs, self._rng = paragraphs, rng
         self._marked_share = rng.choice([0.0, 0.0, 0.6, 1.0, 1.0])
         self._furnished_share = rng.choice([0.0, 0.3, 0.5, 0.5, 0.8, 0.8, 0.8, 1.0])
+        self._is_table = not self._marked_share and rng.random() < 0.25
         self._paragraph_tag = rng.choice(["p"] * 5 + ["div"])
 
     def page(self) -> str:
@@ -46,6 +47,9 @@ class _Layout:
         if self._rng.random() < 0.04:
             return top + self._menu() + bottom
         middle = self._article() + self._some(self._related, self._comments, self._form)
+        if self._is_table:
+            beside = self._some(self._menu, self._sidebar)
+            return f"<table><tr><td>{top}<tr><td>{beside}<td>{middle}<tr><td>{bottom}</table>"
         if self._rng.random() < 0.5:
             middle = self._part("main", self._some(self._menu, share=0.3) + middle)
         page = top + self._some(self._sidebar, share=0.4) + middle + bottom
@@ -123,7 +127,8 @@ class _Layout:
     def _part(self, part: str, inner: str) -> str:
         tag, name = _PARTS[part]
         if self._rng.random() >= self._marked_share:
-            return self._box(inner)
+            fills_a_cell = self._is_table and part in ("article", "menu", "footer")
+            return inner if fills_a_cell else self._box(inner)
         if tag and self._rng.random() < 0.6:
             return f"<{tag}>{inner}</{tag}>"
         return self._box(inner, name)

@@ -173,9 +173,11 @@ def _undo_substitutions(codes: np.ndarray) -> np.ndarray:
     starts, _ = runs(codes != _GAP)
     has_letter = np.maximum.reduceat(codes, starts) >= ord("a")
     in_word = has_letter[np.searchsorted(starts, places, "right") - 1]
-    found, following = codes[places], codes.take(places + 1, mode="clip")
+    found = codes[places]
     is_digit = (found >= ord("0")) & (found <= ord("9"))
-    goes_on = (following >= ord("0")) & (following != ord("@"))
+    _, symbols_ends = runs((codes == ord("@")) | (codes == ord("$")))
+    following = np.append(symbols_ends, 0)[np.searchsorted(symbols_ends, places, "right")]
+    goes_on = codes.take(following, mode="clip") != _GAP
     as_letter = in_word & (is_digit | goes_on)
     codes[places] = np.where(as_letter, _SUBSTITUTED(found), np.where(is_digit, found, _GAP))
     return codes
