@@ -45,7 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``shard`` and ``slot``, replacing any columns of those names."""
     places = shard_documents(docs, recipe.SHARDS).select("doc_id", "shard", "slot")
-    return docs.drop("shard", "slot").join(places, "doc_id")
+    # There is a place per document, so neither side may be broadcast on an estimate of its size.
+    return docs.drop("shard", "slot").join(places.hint("merge"), "doc_id")
 
 
 STAGES = [
