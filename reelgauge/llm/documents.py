@@ -41,24 +41,27 @@ def join_documents(docs: DataFrame, facts: DataFrame, how: str = "inner") -> Dat
     """Join documents on ``doc_id`` to facts about some of them; 'inner', 'left' or 'anti'.
 
     Texts are by far the largest thing to shuffle, so a Bloom filter of the facts' ids keeps the
-    documents that cannot match out of the join. The filter's size is bounded: beyond some tens of
-    millions of ids it lets more documents through, which costs time and changes no result.
+    documents that cannot match out of the join.
     """
     if how not in ("inner", "left", "anti"):
         raise ValueError(f"documents cannot be joined with type {how!r}")
     facts = materialize(facts)
-    may_match = _may_be_among(facts)
+    may_match = may_be_among(facts, "doc_id")
     joined = docs.where(may_match).join(facts, "doc_id", how)
     if how == "inner":
         return joined
     return docs.where(~may_match).unionByName(joined, allowMissingColumns=True)
 
 
-def _may_be_among(facts: DataFrame) -> Column:
-    """An id sets a few bits in one 32-bit word of one page, so testing it is a single read."""
+def may_be_among(facts: DataFrame, key: str) -> Column:
+    """A Bloom filter: true if the integer column ``key`` has a value that it has in stored ``facts``.
+
+    It is rarely true otherwise. The filter's size is bounded, so beyond some tens of millions of
+    values it lets more through. A value's bits lie in one 32-bit word, which makes a test one read.
+    """
     pages = min(facts.count() * _BITS_PER_ID // _PAGE_BITS + 1, _MOST_PAGES)
     page, word, *bits = (
-        F.pmod(F.hash(F.lit(seed), F.col("doc_id").cast("bigint")), F.lit(size))
+        F.pmod(F.hash(F.lit(seed), F.col(key).cast("bigint")), F.lit(size))
         for seed, size in enumerate([pages, _PAGE_BITS // 32, *[32] * _PROBES])
     )
     # A bitmap counts its bytes from the front, and a number from the back.

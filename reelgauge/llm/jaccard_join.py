@@ -6,6 +6,9 @@
    per band. A pair belongs to the cell of the first band it shares, and is verified only there.
 4. A large cell is divided into parts, and each two parts meet in a *tile* of bounded size, where
    the candidates are verified on their full n-gram sets. No bucket is capped or skipped.
+5. Before that, the texts of a large cell are verified against its leader. Jaccard distance is a
+   metric, so those within half the allowed distance form a *ball* in which all pairs are linked.
+   They need not meet each other, which keeps a huge group of close copies linear.
 
 Words are separated by white space and compared in lower case; an n-gram is a 64-bit hash. A text
 of fewer than n words is a single n-gram, so null and blank texts equal each other and no other.
@@ -19,7 +22,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelgauge.llm.arrays import (
@@ -33,13 +36,14 @@ from reelgauge.llm.arrays import (
     scramble,
     windows,
 )
-from reelgauge.llm.documents import id_and_text, join_documents
+from reelgauge.llm.documents import id_and_text, join_documents, may_be_among
 from reelgauge.operators.components import connected_components
 from reelgauge.operators.joins import hot_keys, lookup_join
 from reelgauge.scratch import materialize
 
 _WORD_CHARACTERS = CharacterMap(lambda letter: 0 if letter.isspace() else ord(letter.lower()[0]) + 1)
-_GRAMS_PER_TEXT_OF_A_PART = 512
+# A longer text takes the room of several in a part.
+_USUAL_GRAMS = 512
 _LINKS = pa.schema(dict.fromkeys(["text_id", "root", "documents", "texts"], pa.int64()))
 _PAIRS = pa.schema({"text_id": pa.int64(), "other_id": pa.int64(), "similarity": pa.float64()})
 
@@ -77,30 +81,22 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     it), ``text_id`` and ``kept`` (it is the first of its class). A repeated row counts once, and
     rows without an id are left out.
 
-    Tiles emit counts and a spanning forest rather than pairs. Counting is exact, so its work,
-    spread over the tiles, grows with the square of a group of *different* near copies.
+    Tiles emit counts and a spanning forest rather than pairs. The counts are exact, so among
+    different texts that are close to the threshold the work grows with the square of their number.
     """
-    docs = id_and_text(docs)
-    members, texts = _distinct_texts(docs, similarity)
-    links = materialize(
-        _tiles(docs, texts, similarity).applyInArrow(
-            lambda tile: _summarize_links(tile, similarity.threshold),
-            "text_id long, root long, documents long, texts long",
-        )
-    )
-    classes = connected_components(links.selectExpr("text_id AS node", "root AS other"))
+    join = _Join(docs, similarity, ball_similarity=(1 + similarity.threshold) / 2 + 1e-9)
+    links = join.links()
     linked = (
         links.groupBy("text_id")
         .agg(F.sum("documents").alias("documents"), F.sum("texts").alias("texts"))
-        .join(classes.selectExpr("node AS text_id", "component"), "text_id")
+        .join(_classes(links), "text_id")
     )
-    hot = hot_keys(texts, ["text_id"], weight="copies")
     class_id = F.coalesce("component", "text_id")
-    return lookup_join(members, materialize(linked), ["text_id"], "left", hot=hot).select(
+    return join.for_documents(linked).select(
         "doc_id",
         class_id.alias("class_id"),
-        (F.col("copies") - 1 + F.coalesce("documents", F.lit(0))).alias("n_links"),
-        F.coalesce("texts", F.lit(0)).alias("n_text_links"),
+        (F.col("copies") - 1 + F.zeroifnull("documents")).alias("n_links"),
+        F.zeroifnull("texts").alias("n_text_links"),
         "text_id",
         (class_id == F.col("doc_id")).alias("kept"),
     )
@@ -113,100 +109,177 @@ def similar_pairs(
 
     Returns ``(text_id, other_id, similarity)``, the smaller id first, and ``(doc_id, text_id)``.
     """
-    docs = id_and_text(docs)
-    members, texts = _distinct_texts(docs, similarity)
-    pairs = _tiles(docs, texts, similarity).applyInArrow(
+    join = _Join(docs, similarity, ball_similarity=math.inf)
+    pairs = join.tiles().applyInArrow(
         lambda tile: _list_links(tile, similarity.threshold),
         "text_id long, other_id long, similarity double",
     )
-    return pairs, members.select("doc_id", "text_id")
+    return pairs, join.members.select("doc_id", "text_id")
 
 
 def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, unchanged, of the first document of each class."""
+    """One row, unchanged, of the first document of each class of :func:`similarity_classes`."""
     docs = docs.where(F.col("doc_id").isNotNull())
-    later = similarity_classes(docs, similarity).where("NOT kept").select("doc_id")
+    # Without link counts, a ball may take all that are linked to its centre: they are one class.
+    join = _Join(docs, similarity, ball_similarity=similarity.threshold)
+    classed = join.for_documents(_classes(join.links()))
+    later = classed.where("doc_id > coalesce(component, text_id)").select("doc_id")
     kept = join_documents(docs, later, "anti")
-    repeated = docs.select("doc_id").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    return kept if docs.count() == join.members.count() else kept.dropDuplicates(["doc_id"])
 
 
-def _distinct_texts(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """``(doc_id, text_id, copies)`` per document; ``(text_id, copies, size, buckets)`` per text."""
-    bands, rows = similarity.banding()
-    sketch = map_texts(
-        "text",
-        lambda texts: _sketch(_gram_sets(texts, similarity.gram_words), bands, rows),
-        "digest binary, size long, buckets array<long>",
-    )
-    sketches = materialize(docs.select("doc_id", sketch.alias("s")).select("doc_id", "s.*"))
-    texts = materialize(
-        sketches.groupBy("digest").agg(
-            F.min("doc_id").alias("text_id"),
-            F.count("*").alias("copies"),
-            F.first("size").alias("size"),
-            F.first("buckets").alias("buckets"),
+class _Join:
+    """The stored steps of one join. Texts are read twice: to sketch all, and to verify a few."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, ball_similarity: float):
+        self._similarity = similarity
+        docs, words, banding = id_and_text(docs), similarity.gram_words, similarity.banding()
+        sketch = map_texts(
+            "text",
+            lambda texts: _sketch(_gram_sets(texts, words), *banding),
+            "digest binary, buckets array<long>",
+        )
+        grams = map_texts(
+            "text",
+            lambda texts: [found.view(np.int64) for found in _gram_sets(texts, words)],
+            "array<long>",
+        )
+        sketches = materialize(docs.select("doc_id", sketch.alias("s")).select("doc_id", "s.*"))
+        self.members, self._hot_texts = _equal_sets(sketches)
+        firsts = self.members.where("doc_id = text_id").select("doc_id", "copies")
+        copies = self.members.where("doc_id <> text_id").select("doc_id")
+        sharing = _sharing_a_bucket(join_documents(sketches, copies, "anti"), banding[0])
+        self._candidates = materialize(
+            join_documents(docs, sharing.join(firsts, "doc_id"))
+            .dropDuplicates(["doc_id"])
+            .select(F.col("doc_id").alias("text_id"), "copies", "cells", "leaders", grams.alias("grams"))
+            .withColumn("load", F.greatest(F.floor(F.size("grams") / _USUAL_GRAMS), F.lit(1)))
+        )
+        self._in_cells = self._candidates.select("text_id", "load", F.explode("cells").alias("cell"))
+        large = self._in_cells.groupBy("cell").count().where(F.col("count") > similarity.part_texts)
+        large = materialize(large)
+        self._hot_cells = hot_keys(large, ["cell"], weight="count")
+        self._balls = materialize(self._near_centres(large, ball_similarity))
+
+    def for_documents(self, by_text: DataFrame) -> DataFrame:
+        """Every ``doc_id`` with its ``text_id``, that text's ``copies`` and its row in ``by_text``."""
+        by_text = materialize(by_text)
+        return lookup_join(self.members, by_text, ["text_id"], "left", hot=self._hot_texts)
+
+    def links(self) -> DataFrame:
+        """Rows of a ``text_id``, a ``root`` of its class, and some linked documents and texts."""
+        threshold = self._similarity.threshold
+        in_tiles = self.tiles().applyInArrow(
+            lambda tile: _summarize_links(tile, threshold),
+            "text_id long, root long, documents long, texts long",
+        )
+        sizes = self._balls.groupBy("ball").agg(F.sum("copies").alias("all"), F.count("*").alias("n"))
+        in_balls = lookup_join(self._balls, sizes, ["ball"], hot=self._hot_cells)
+        return materialize(in_tiles.union(in_balls.selectExpr("text_id", "ball", "all - copies", "n - 1")))
+
+    def tiles(self) -> GroupedData:
+        """A cell's largest ball is its *core*, whose parts meet only the parts of the rest."""
+        in_cells = self._in_cells.join(self._balls.drop("copies"), "text_id", "left")
+        core = F.max(F.when(F.isnotnull("ball"), F.struct("load", "texts", "ball")))
+        in_core = {name: F.zeroifnull(core[name]) for name in ("load", "texts")}
+
+        def parts(load: Column, texts: Column) -> Column:
+            return F.least(F.ceil(load / self._similarity.part_texts), texts)
+
+        cells = materialize(
+            in_cells.groupBy("cell", "ball")
+            .agg(F.sum("load").alias("load"), F.count("*").alias("texts"))
+            .groupBy("cell")
+            .agg(
+                core["ball"].alias("core"),
+                parts(*in_core.values()).alias("core_parts"),
+                parts(*(F.sum(name) - own for name, own in in_core.items())).alias("rest_parts"),
+            )
+        )
+        place = F.expr("""CASE
+            WHEN ball = core THEN (cell, rest_parts + pmod(xxhash64(text_id), core_parts) AS part,
+                rest_parts AS partners)
+            ELSE (cell, pmod(xxhash64(text_id), rest_parts) AS part,
+                rest_parts + core_parts AS partners) END""")
+        places = (
+            lookup_join(in_cells, cells.where("rest_parts > 0"), ["cell"], hot=self._hot_cells)
+            .groupBy("text_id")
+            .agg(F.first("ball").alias("ball"), F.collect_list(place).alias("places"))
+        )
+        return (
+            self._candidates.hint("merge")
+            .join(places, "text_id")
+            .select("*", F.inline("places"))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+            .selectExpr(
+                "array(cell, least(part, partner), greatest(part, partner)) AS tile",
+                *("part", "text_id", "copies", "ball", "leaders", "grams"),
+            )
+            .groupBy("tile")
+        )
+
+    def _near_centres(self, large_cells: DataFrame, least: float) -> DataFrame:
+        """The texts close to the leader of their largest cell, with that leader as ``ball``."""
+        tried = (
+            lookup_join(self._in_cells, large_cells, ["cell"], hot=self._hot_cells)
+            .groupBy("text_id")
+            .agg(F.max_by("cell", F.struct("count", "cell")).alias("ball"))
+            .join(self._candidates, "text_id")
         )
+        centres = self._candidates.selectExpr("text_id AS ball", "grams AS centre").join(
+            large_cells.selectExpr("cell AS ball"), "ball"
+        )
+        common = F.size(F.array_intersect("grams", "centre"))
+        return (
+            lookup_join(tried, centres.hint("merge"), ["ball"], hot=self._hot_cells)
+            .where(common / (F.size("grams") + F.size("centre") - common) >= least)
+            .select("text_id", "copies", "ball")
+        )
+
+
+def _equal_sets(sketches: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Each ``doc_id`` with its ``text_id`` and that text's ``copies``; and the hot text ids."""
+    digests = sketches.select("doc_id", "digest").distinct()
+    groups = materialize(
+        digests.groupBy("digest")
+        .agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies"))
+        .where("copies > 1")
     )
-    members = lookup_join(
-        sketches.select("doc_id", "digest"),
-        texts.select("digest", "text_id", "copies"),
-        ["digest"],
-        hot=hot_keys(texts, ["digest"], weight="copies"),
+    hot_digests, hot_texts = (hot_keys(groups, [key], weight="copies") for key in ("digest", "text_id"))
+    members = lookup_join(digests, groups, ["digest"], "left", hot=hot_digests).selectExpr(
+        "doc_id", "coalesce(text_id, doc_id) AS text_id", "coalesce(copies, 1) AS copies"
     )
-    return members.drop("digest"), texts
+    return materialize(members), hot_texts
 
 
-def _tiles(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> GroupedData:
-    """The texts that share a bucket with another, with their n-grams, grouped into tiles."""
-    entries = texts.select("text_id", F.posexplode("buckets").alias("band", "bucket"))
+def _sharing_a_bucket(sketches: DataFrame, bands: int) -> DataFrame:
+    """The documents that are not alone in all buckets, with their ``cells`` and ``leaders``."""
+    entries = sketches.select("doc_id", F.posexplode("buckets").alias("band", "bucket"))
     shared = materialize(
         entries.groupBy("bucket")
-        .agg(F.min("text_id").alias("leader"), F.count("*").alias("texts"))
+        .agg(F.min("doc_id").alias("leader"), F.count("*").alias("texts"))
         .where("texts > 1")
     )
     hot = hot_keys(shared, ["bucket"], weight="texts")
-    candidates = materialize(
-        lookup_join(entries, shared.drop("texts"), ["bucket"], hot=hot)
-        .groupBy("text_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("leaders"))
-        .join(texts.select("text_id", "copies", "size"), "text_id")
-    )
-
-    cell = F.explode(F.array_distinct(F.map_values("leaders"))).alias("cell")
-    load = F.sum(F.greatest(F.col("size") / _GRAMS_PER_TEXT_OF_A_PART, F.lit(1)).cast("bigint"))
-    parts = F.least(F.ceil(load / similarity.part_texts), F.count("*"))
-    cells = materialize(
-        candidates.select(cell, "size")
-        .groupBy("cell")
-        .agg(parts.alias("parts"), F.count("*").alias("texts"))
-    )
-    grams = map_texts(
-        "text",
-        lambda block: [found.view(np.int64) for found in _gram_sets(block, similarity.gram_words)],
-        "array<long>",
-    )
     # A text that is alone in a bucket is that bucket's leader.
     leaders = F.transform(
-        F.sequence(F.lit(0), F.lit(similarity.banding()[0] - 1)),
-        lambda band: F.coalesce(F.try_element_at("leaders", band), "doc_id"),
-    )
-    with_grams = (
-        join_documents(docs, candidates.withColumnRenamed("text_id", "doc_id"))
-        .select("doc_id", "copies", "leaders", leaders.alias("by_band"), grams.alias("grams"))
-        .select(F.col("doc_id").alias("text_id"), "copies", "by_band", "grams", cell)
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda band: F.coalesce(F.try_element_at("shared", band), "doc_id"),
     )
-    hot = hot_keys(cells, ["cell"], weight="texts")
+    suspects = entries.where(may_be_among(shared, "bucket"))
     return (
-        lookup_join(with_grams.hint("merge"), cells.drop("texts"), ["cell"], hot=hot)
-        .withColumn("part", F.pmod(F.xxhash64("text_id"), "parts"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("tile", F.array("cell", F.least("part", "partner"), F.greatest("part", "partner")))
-        .select("tile", "part", "text_id", "copies", "by_band", "grams")
-        .groupBy("tile")
+        lookup_join(suspects, shared.drop("texts"), ["bucket"], hot=hot)
+        .groupBy("doc_id")
+        .agg(F.map_from_entries(F.collect_set(F.struct("band", "leader"))).alias("shared"))
+        .select("doc_id", F.array_distinct(F.map_values("shared")).alias("cells"), leaders.alias("leaders"))
     )
 
 
+def _classes(links: DataFrame) -> DataFrame:
+    components = connected_components(links.selectExpr("text_id AS node", "root AS other"))
+    return components.selectExpr("node AS text_id", "component")
+
+
 def _gram_sets(texts: list[str], gram_words: int) -> list[np.ndarray]:
     """The sorted, distinct n-gram hashes of each text; there is always at least one."""
     joined, offsets = join_lines(texts)
@@ -228,7 +301,7 @@ def _gram_sets(texts: list[str], gram_words: int) -> list[np.ndarray]:
 
 
 def _sketch(sets: list[np.ndarray], bands: int, rows: int) -> list[tuple]:
-    """For each set, a digest that identifies it, its size, and its bucket in every band."""
+    """For each set, a digest that identifies it, and its bucket in every band."""
     starts = offsets_of([len(grams) for grams in sets])[:-1]
     values = scramble(np.concatenate(sets)).astype(np.uint32) | 1
     seeds = scramble(np.arange(1, bands * (rows + 1) + 1, dtype=np.uint64)).reshape(bands, -1)
@@ -238,25 +311,23 @@ def _sketch(sets: list[np.ndarray], bands: int, rows: int) -> list[tuple]:
         minima = [np.minimum.reduceat(values * multiplier, starts) for multiplier in multipliers]
         buckets = scramble(buckets + np.stack(minima))
     return [
-        (hashlib.sha256(grams).digest()[:16], len(grams), own)
+        (hashlib.sha256(grams).digest()[:16], own)
         for grams, own in zip(sets, np.ascontiguousarray(buckets.T).view(np.int64))
     ]
 
 
-def _each_text_once(tile: pa.Table) -> pa.Table:
-    return tile.take(np.unique(tile["text_id"].to_numpy(), return_index=True)[1])
-
-
 def _verified(tile: pa.Table, threshold: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The links that this tile answers for: a row, the rows it is linked to, and how closely."""
     cell, low, high = tile["tile"][0].as_py()
     parts, grams = tile["part"].to_numpy(), tile["grams"].combine_chunks()
-    leaders = tile["by_band"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    leaders = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     sizes = grams.value_lengths().to_numpy().astype(np.int64)
     bits = _shared_gram_bits(grams.flatten(), sizes)
+    balls = tile["ball"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
     others = np.flatnonzero(parts == high)
     for row in np.flatnonzero(parts == low).tolist():
         partners = others[others > row] if low == high else others
+        partners = partners[(balls[partners] != balls[row]) | (balls[row] < 0)]
         same = leaders[partners] == leaders[row]
         partners = partners[same.any(axis=1) & (leaders[row, same.argmax(axis=1)] == cell)]
         common = np.bitwise_count(bits[partners] & bits[row]).sum(axis=1, dtype=np.int64)
@@ -281,7 +352,6 @@ def _shared_gram_bits(grams: pa.Array, sizes: np.ndarray) -> np.ndarray:
 
 def _summarize_links(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked text, its numbers of links and the smallest id it reaches in this tile."""
-    tile = _each_text_once(tile)
     ids, copies = tile["text_id"].to_numpy(), tile["copies"].to_numpy()
     roots, documents, texts = ids.copy(), np.zeros_like(ids), np.zeros_like(ids)
     for row, partners, _ in _verified(tile, threshold):
@@ -296,9 +366,8 @@ def _summarize_links(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _list_links(tile: pa.Table, threshold: float) -> pa.Table:
-    tile = _each_text_once(tile)
     ids, batches = tile["text_id"].to_numpy(), []
     for row, partners, jaccard in _verified(tile, threshold):
-        ends = ids[np.minimum(row, partners)], ids[np.maximum(row, partners)]
+        ends = np.minimum(ids[row], ids[partners]), np.maximum(ids[row], ids[partners])
         batches.append(pa.record_batch([*ends, jaccard], schema=_PAIRS))
     return pa.Table.from_batches(batches, _PAIRS)
