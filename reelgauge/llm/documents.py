@@ -47,7 +47,8 @@ def join_documents(docs: DataFrame, facts: DataFrame, how: str = "inner") -> Dat
         raise ValueError(f"documents cannot be joined with type {how!r}")
     facts = materialize(facts)
     may_match = may_be_among(facts, "doc_id")
-    joined = docs.where(may_match).join(facts, "doc_id", how)
+    # Stored ids compress so well that Spark would broadcast far more of them than it reckons with.
+    joined = docs.where(may_match).join(facts.hint("merge"), "doc_id", how)
     if how == "inner":
         return joined
     return docs.where(~may_match).unionByName(joined, allowMissingColumns=True)
