@@ -35,6 +35,13 @@ def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str
     return folder
 
 
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder from :func:`create_temporary_folder` early. Any other path is left alone."""
+    file_system, path = _resolve(spark, folder)
+    if file_system.cancelDeleteOnExit(path):
+        file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.operators.joins import hot_keys, lookup_join
-from reelgauge.scratch import materialize
+from reelgauge.scratch import materialize, release
 from reelgauge.session import group_limit
 
 
@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hot = [] if is_small else hot_keys(both_ways, ["node"])
         leaders = materialize(_leaders(both_ways, seed=len(merges)))
         merges.append((leaders, hot))
-        edges = _simplified(_between_leaders(edges, leaders, hot))
+        before, edges = edges, _simplified(_between_leaders(edges, leaders, hot))
+        release(before)
 
     # Only a node with many neighbours can lead many nodes, so each pass's hot nodes serve again.
     roots, _ = merges.pop()

@@ -8,17 +8,21 @@ No broadcast is forced: Spark chooses one when a side's size allows it. It great
 rows that were exploded or read from variants, so store such a side first or hint a merge join.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.expressions import quoted
+from reelgauge.scratch import materialize
 from reelgauge.session import group_limit
 
 # A key that is not among this many most frequent ones holds under a thousandth of the rows.
 _MOST_FREQUENT_KEYS = 1024
 _SALT = "_salt"
+_SALTS_PER_PARTITION = 4
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str], *, weight: str | None = None) -> list[int]:
@@ -65,7 +69,7 @@ def lookup_join(
     keys = list(on)
     hot = hot_keys(rows, on) if hot is None else hot
     if hot:
-        rows, lookup = _salted(rows, lookup, is_hot(on, hot))
+        rows, lookup = _with_one_salt(rows, on, hot), _with_every_salt(lookup, on, hot)
         keys.append(_SALT)
 
     renamed = {key: f"_lookup_{key}" for key in keys}
@@ -76,6 +80,54 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(renamed), equal, how).drop(_SALT, *renamed.values())
 
 
+@contextmanager
+def repeated_lookups(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that does an inner :func:`lookup_join` of ``rows`` without shuffling them again.
+
+    The rows are partitioned and sorted once and cached with their lineage, which rebuilds the part
+    that a lost executor held.
+    """
+    hot, keys = hot_keys(rows, on), [*on, _SALT]
+    arranged = _with_one_salt(rows, on, hot).repartition(_partitions(rows), *keys)
+    arranged = arranged.sortWithinPartitions(*keys).persist()
+    try:
+        # Spark relies on the arrangement of a cache only once it is filled.
+        arranged.count()
+        yield lambda lookup: arranged.join(_with_every_salt(lookup, on, hot).hint("merge"), keys)
+    finally:
+        arranged.unpersist()
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: str, ids: tuple[str, str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Each side is read twice.
+
+    ``ids`` names a column of each side that tells a key's rows apart. By its hash, the rows of a
+    large key are divided into parts, and each left part meets each right part in a tile of its
+    own. No pair is lost, and no tile makes many more than the session's group limit.
+    """
+    part_rows = math.isqrt(group_limit(left.sparkSession))
+    left_parts, right_parts = (
+        side.groupBy(on).agg(F.ceil(F.count("*") / part_rows).alias(name))
+        for side, name in ((left, "_lefts"), (right, "_rights"))
+    )
+    parts = materialize(left_parts.join(right_parts, on))
+    sizes = parts.select(on, (F.greatest("_lefts", "_rights") * part_rows).alias("rows"))
+    hot = hot_keys(sizes, [on], weight="rows")
+
+    def in_tiles(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        return (
+            lookup_join(side, parts, [on], hot=hot)
+            .withColumn(own, F.pmod(F.xxhash64(row_id), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            # A stated number keeps Spark from merging partitions that are small only until joined.
+            .repartition(_partitions(side), on, "_lefts", "_rights")
+        )
+
+    left = in_tiles(left, ids[0], "_lefts", "_rights")
+    right = in_tiles(right, ids[1], "_rights", "_lefts")
+    return left.join(right.hint("merge"), [on, "_lefts", "_rights"]).drop("_lefts", "_rights")
+
+
 def join_with_suffixes(
     rows: DataFrame,
     lookup: DataFrame,
@@ -101,10 +153,17 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     return df.withColumn("_totals", row).selectExpr(*columns, "_totals.*")
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, where: Column) -> tuple[DataFrame, DataFrame]:
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _with_one_salt(rows: DataFrame, on: Sequence[str], hot: Sequence[int]) -> DataFrame:
     # The salt is the input partition. Unlike a hash of the row it separates identical rows, and
     # unlike a random number it is the same when a lost task is run again.
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one_salt = F.when(where, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(where, salts - 1).otherwise(0)))
-    return rows.withColumn(_SALT, one_salt), lookup.withColumn(_SALT, every_salt)
+    salt = F.spark_partition_id() % (_SALTS_PER_PARTITION * _partitions(rows))
+    return rows.withColumn(_SALT, F.when(is_hot(on, hot), salt).otherwise(0))
+
+
+def _with_every_salt(lookup: DataFrame, on: Sequence[str], hot: Sequence[int]) -> DataFrame:
+    last = F.when(is_hot(on, hot), _SALTS_PER_PARTITION * _partitions(lookup) - 1).otherwise(0)
+    return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last)))

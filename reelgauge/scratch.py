@@ -1,13 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelgauge.folders import create_temporary_folder
+from reelgauge.folders import create_temporary_folder, remove_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that every executor can reach, kept until the application ends."""
@@ -20,9 +23,20 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage. Unlike a cached or checkpointed RDD, the Parquet copy can be read by
     column and tells the optimizer its true size.
     """
-    path = f"{scratch_folder(df.sparkSession, 'step')}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(df.sparkSession, "step")
+    df.write.parquet(f"{folder}/rows")
+    stored = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+    _FOLDER_OF[stored] = folder
+    return stored
+
+
+def release(df: DataFrame) -> None:
+    """Free a result of :func:`materialize` that nothing will read again; ignore anything else.
+
+    Iterative jobs call this so that they hold two passes at a time and not all of them.
+    """
+    if folder := _FOLDER_OF.pop(df, None):
+        remove_temporary_folder(df.sparkSession, folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 
 from reelgauge.progress import reporting_progress
-from reelgauge.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from reelgauge.scratch import SHARED_FOLDER_SETTING, materialize, release, scratch_folder
 from reelgauge.session import concurrently, session_settings
 
 
@@ -54,3 +54,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         scratch_folder(cluster, "step")
+
+
+def test_release_frees_a_stored_result_and_nothing_else(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "mine"))
+    with mock.patch("reelgauge.scratch._shared_folder", return_value=str(tmp_path)):
+        mine = spark.read.parquet(str(tmp_path / "mine"))
+        stored, kept = materialize(mine), materialize(mine)
+    for df in (mine, kept.select("id"), stored, stored):
+        release(df)
+    assert len(list(tmp_path.iterdir())) == 2
+    assert mine.count() == kept.count() == 3
