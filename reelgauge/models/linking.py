@@ -1,10 +1,10 @@
 """Finding a film page's catalogue row by content, so that missing or broken links can be repaired.
 
-Both sources are reduced to the same traits: title, date, running time and so on. Every telling
-combination of traits is a key into the catalogue, and a page looks up all of its keys. A key needs
-to lead to only one row, because a row that agrees with the page on more has a longer key in common
-with it. So the closest rows are always found, yet no page is compared with all the rows that share
-a common title. A logistic regression, trained on the pages whose links work, chooses among them.
+Both sources are reduced to the same traits: title, date, running time and so on. Pages or rows with
+identical traits are weighed once. A handful of selective keys, such as the title or the date with
+the running time, put them into blocks, and every distinct row in a page's blocks is a candidate. A
+large block is tiled over many tasks. A logistic regression, trained on the pages whose links work,
+scores all candidates.
 """
 
 import functools
@@ -20,16 +20,20 @@ from reelgauge.functions.durations import minutes
 from reelgauge.functions.money import dollars
 from reelgauge.functions.numbers import decimal_number
 from reelgauge.functions.records import as_string, as_strings
-from reelgauge.operators.joins import lookup_join
+from reelgauge.operators.joins import lookup_join, tiled_join
 from reelgauge.operators.records import filter_by_keys
 from reelgauge.operators.rows import with_columns_in_steps
 from reelgauge.plans.wiki.fields import DIRECTOR_KEYS, SERIES_KEY, field_text, field_value, film_id
 from reelgauge.scratch import materialize
 from reelgauge.session import concurrently
 
-# How much it says that a page and a row agree on a trait, and how much makes a combination telling.
-_KEY_TRAITS = dict(title=3, date=2, year=1, runtime=1, budget=1, revenue=1, company=1)
-_TELLING = 3
+# A page and a row are compared if they share a title, or all the traits of one of these keys.
+_BLOCKING_KEYS = (
+    ("date", "runtime"),
+    ("date", "company"),
+    ("year", "runtime", "company"),
+    ("year", "budget", "revenue"),
+)
 
 # A name in the catalogue's nested text, which uses double quotes if it holds an apostrophe.
 _NESTED_NAME = r"""'name': (['"])(.*?)\1"""
@@ -51,38 +55,30 @@ def propose_links(
         lambda: materialize(_page_traits(records)),
         lambda: materialize(_catalogue_traits(catalogue)),
     )
-    found = materialize(_look_up(pages, rows))
-
     known_ids = rows.select("imdb_id", F.lit(True).alias("is_known")).distinct()
-    pages = lookup_join(pages, known_ids, ["imdb_id"], "left").selectExpr(
-        "record_no",
-        "imdb_id AS linked_id",
-        "traits AS page",
-        "is_known IS NOT NULL AS has_known_match",
-    )
-    candidates = materialize(
-        lookup_join(found, rows, ["row_no"])
-        .join(pages, "record_no")
+    pages = materialize(
+        lookup_join(pages, known_ids, ["imdb_id"], "left")
         .select(
             "record_no",
-            "row_no",
-            "linked_id",
-            "has_known_match",
-            F.equal_null("linked_id", "imdb_id").cast("double").alias("label"),
-            _evidence(F.col("page"), F.col("traits")).alias("evidence"),
+            F.isnotnull("is_known").alias("has_known_match"),
+            F.col("traits").alias("page"),
+            F.when(is_training & F.col("is_known"), F.col("imdb_id")).alias("training_id"),
         )
+        .withColumn("profile", F.sha2(F.to_json(F.struct("page", "training_id")), 256))
     )
-    score = _fit_score(candidates.where(is_training & F.col("has_known_match")))
+    candidates = materialize(_candidates(pages, rows))
+    score = _fit_score(candidates.where("label IS NOT NULL"))
     best = (
         candidates.withColumn("score", score)
         .where(F.col("score") >= min_score)
-        .groupBy("record_no")
+        .groupBy("profile")
         .agg(
             F.min_by("row_no", F.struct(-F.col("score"), "row_no")).alias("row_no"),
             F.max("score").alias("score"),
         )
     )
-    return pages.select("record_no", "has_known_match").join(best, "record_no", "left")
+    proposals = lookup_join(pages, best, ["profile"], "left")
+    return proposals.select("record_no", "has_known_match", "row_no", "score")
 
 
 def _page_traits(records: DataFrame) -> DataFrame:
@@ -160,41 +156,43 @@ def _traits(original_title: str) -> Column:
     )
 
 
-def _look_up(pages: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows that each page's keys find, and how few rows share the best of those keys."""
-    index = (
-        _keys(rows, "row_no")
-        .groupBy("key")
-        .agg(F.min("row_no").alias("row_no"), F.count("*").alias("rivals"))
-        # Spark's size estimate does not see that there are dozens of keys per row.
-        .hint("merge")
+def _candidates(pages: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each page ``profile`` with every distinct row in its blocks, the evidence and any label."""
+    profiles = pages.select("profile", "page", "training_id").distinct()
+    distinct_rows = rows.groupBy("traits").agg(
+        F.min("row_no").alias("row_no"), F.min_by("imdb_id", "row_no").alias("imdb_id")
     )
+    page_keys, row_keys = concurrently(
+        pages.sparkSession,
+        lambda: materialize(profiles.withColumn("key", _keys(F.col("page")))),
+        lambda: materialize(distinct_rows.withColumn("key", _keys(F.col("traits")))),
+    )
+    rivals = row_keys.groupBy("key").agg(F.count("*").alias("rivals"))
+    page_keys = materialize(lookup_join(page_keys, rivals, ["key"]))
+    is_linked = F.when(F.isnotnull("training_id"), F.equal_null("training_id", "imdb_id"))
     return (
-        lookup_join(_keys(pages, "record_no"), index, ["key"])
-        .groupBy("record_no", "row_no")
-        .agg(F.min("rivals").alias("rivals"))
+        tiled_join(page_keys, row_keys, "key", ("profile", "row_no"))
+        .groupBy(
+            "profile",
+            "row_no",
+            is_linked.cast("double").alias("label"),
+            F.array(*map(_sign, _agreements(F.col("page"), F.col("traits")))).alias("evidence"),
+        )
+        .agg((F.min("rivals") == 1).alias("is_alone"))
+        .withColumn("evidence", F.array_append("evidence", _sign(F.col("is_alone"))))
+        .drop("is_alone")
     )
 
 
-def _keys(side: DataFrame, number: str) -> DataFrame:
-    """One ``key`` for each telling combination of known traits, under either of the titles."""
-    bits = {name: 1 << index for index, name in enumerate(_KEY_TRAITS)}
-    telling = [
-        combination
-        for combination in range(1 << len(bits))
-        if sum(_KEY_TRAITS[name] for name, bit in bits.items() if combination & bit) >= _TELLING
-    ]
-    both_titles = "array_distinct(array(title, original_title))"
-    titles = f"if(combination & {bits['title']} > 0, {both_titles}, array(title))"
-    unknown = " + ".join(f"if({name} IS NULL, {bit}, 0)" for name, bit in bits.items())
-    chosen = ", ".join(f"if(combination & {bit} > 0, {name}, NULL)" for name, bit in bits.items())
-    return (
-        side.select(number, "traits.*")
-        .withColumn("combination", F.explode(F.lit(telling)))
-        .withColumn("title", F.explode(F.expr(titles)))
-        .where(f"combination & ({unknown}) = 0")
-        .selectExpr(number, f"xxhash64(combination, {chosen}) AS key")
-    )
+def _keys(traits: Column) -> Column:
+    """A row for each of the at most six blocking keys whose traits are all known."""
+    titles = [(0, [name]) for name in ("title", "original_title")]
+    keys = []
+    for kind, names in (*titles, *enumerate(_BLOCKING_KEYS, 1)):
+        values = [traits[name] for name in names]
+        is_known = functools.reduce(operator.and_, map(F.isnotnull, values))
+        keys.append(F.when(is_known, F.xxhash64(F.lit(kind), *values)))
+    return F.explode(F.array_distinct(F.array_compact(F.array(*keys))))
 
 
 def _agreements(page: Column, row: Column) -> list[Column]:
@@ -213,29 +211,22 @@ def _agreements(page: Column, row: Column) -> list[Column]:
         F.abs(page["year"] - row["year"]) <= 1,
         F.abs(page["runtime"] - row["runtime"]) <= 10,
         *map(overlap, ("companies", "countries", "languages")),
-        F.col("rivals") == 1,
     ]
 
 
-def _evidence(page: Column, row: Column) -> Column:
-    """Each test as 1 for agreement, -1 for disagreement and 0 for no evidence."""
-    signs = (test.cast("double") * 2 - 1 for test in _agreements(page, row))
-    return F.array(*map(F.zeroifnull, signs))
+def _sign(test: Column) -> Column:
+    """1 for agreement, -1 for disagreement and 0 for no evidence."""
+    return F.zeroifnull(test.cast("double") * 2 - 1)
 
 
 def _fit_score(training: DataFrame) -> Column:
     """Fit the regression, and return the probability of a match as an expression."""
     # Evidence takes few distinct values, so the fit iterates over weighted patterns and not over
-    # all pairs. A page that was scraped many times counts once.
-    patterns = (
-        training.select("linked_id", "row_no", "evidence", "label")
-        .distinct()
-        .groupBy("evidence", "label")
-        .count()
-    )
+    # all pairs.
+    patterns = training.groupBy("evidence", "label").count()
     # The prior, that full agreement is a match and full disagreement is none, keeps the fit
     # defined when few links are known.
-    size = len(_agreements(F.col("page"), F.col("traits")))
+    size = len(_agreements(F.col("page"), F.col("traits"))) + 1
     prior = training.sparkSession.range(2, numPartitions=1).selectExpr(
         f"array_repeat(2D * id - 1, {size})", "double(id)", "1L"
     )

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgauge.models.audiences import closest_audiences
 from reelgauge.models.linking import propose_links
 from reelgauge.models.recommendations import recommend
 from reelgauge.models.revenue import estimate_revenues
 from reelgauge.models.tendencies import fit_tendencies, is_usable_rating
 from reelgauge.plans.movies.reconcile import FilmSources
+from reelgauge.scratch import materialize
 from reelgauge.sources.json_records import parse_records
 from reelgauge.sources.tables import read_table
 
@@ -34,13 +36,24 @@ def rating_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def film_recommendations(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """For every user, the movies new to them that people of their taste rate the highest."""
+    """For every user, the movies new to them that the taste model expects them to rate highest."""
     ratings = read_table(spark, data_dir, "ratings")
-    films = (
+    return recommend(fit_tendencies(ratings, **TASTE_MODEL), ratings, _films(spark, data_dir), count)
+
+
+def similar_films(
+    spark: SparkSession, data_dir: str, count: int = 10, min_shared: int = 3
+) -> DataFrame:
+    """For every movie, the movies whose audiences overlap most with its own."""
+    ratings = read_table(spark, data_dir, "ratings")
+    return closest_audiences(ratings, _films(spark, data_dir), count, min_shared)
+
+
+def _films(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(
         FilmSources.read(spark, data_dir)
         .movies()
         .where("kaggle_id IS NOT NULL")
         .groupBy(F.col("kaggle_id").alias("movie_id"))
         .agg(F.min("title").alias("title"))
     )
-    return recommend(fit_tendencies(ratings, **TASTE_MODEL), ratings, films, count)

@@ -1,94 +1,149 @@
-"""Recommending films by taste segment, without scoring every film for every user.
+"""Each user's exact best unrated films, by that user's own taste factors.
 
-Users are grouped by whether they are low, neutral or high on each learned taste factor, and every
-segment ranks all films by the rating that its average member would give. A user who has rated n of
-those films finds their best ``count`` unrated ones among the first ``count + n`` of their segment's
-ranking. The lists are therefore exact, and the work grows with the ratings and not with the
-product of users and films.
+Films go to the executors in blocks of bounded size, and every user carries a running top list from
+one block to the next. A block is divided into boxes of films with similar factors. A box's corners
+bound what any of its films can score, so most boxes are skipped for most users, and no table of
+users by films is ever made.
 """
 
-from pyspark.sql import DataFrame
+import math
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.models.tendencies import Tendencies, on_scale
-from reelgauge.operators.joins import lookup_join, with_totals
-from reelgauge.operators.ordering import top_per_group, with_place
-from reelgauge.scratch import materialize
+from reelgauge.operators.joins import lookup_join
+from reelgauge.scratch import materialize, release
+
+# The scoring code travels with its tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FILMS_PER_BOX = 64
+_TOP_LIST = "struct<movie_id:array<bigint>, score:array<double>>"
 
-# Half a deviation either way puts about a third of the users on each level of a factor.
-_NEUTRAL_DEVIATIONS = 0.5
-_RANKS_PER_BLOCK = 4096
+_Box = tuple[np.ndarray, np.ndarray]
 
 
 def recommend(
-    model: Tendencies, ratings: DataFrame, films: DataFrame, count: int = 10
+    model: Tendencies,
+    ratings: DataFrame,
+    films: DataFrame,
+    count: int = 10,
+    *,
+    films_per_block: int = 250_000,
 ) -> DataFrame:
     """For every user in ``ratings``, the best ``count`` of ``films`` that they have not rated.
 
     ``films`` has one row per ``movie_id``. Returns ``user_id``, ``place``, the columns of ``films``
-    and the ``predicted_rating``.
+    and the model's ``predicted_rating``. Films are ranked before the prediction is clamped to the
+    scale, and ties go to the lower id. A user or film that the model lacks counts as average.
     """
-    users = materialize(_segmented_users(model, ratings))
-    rankings = materialize(_rankings(model, users, films))
-    leading = _leading_ranks(users, rankings, count)
-    # Every rank has its film. A left join keeps Spark from broadcasting the exploded side.
-    candidates = lookup_join(leading, rankings, ["segment", "rank"], "left")
-    seen = ratings.select("user_id", "movie_id").distinct()
-    unseen = candidates.join(seen, seen.columns, "anti")
-    predicted = on_scale(F.col("bias") + F.col("score") + model.mean)
-    return top_per_group(unseen, ["user_id"], ["rank"], count).select(
-        "user_id", "place", *films.columns, predicted.alias("predicted_rating")
+    if count < 1:
+        raise ValueError("at least one film must be recommended")
+    terms = ["bias", *model.factors]
+    vectors = materialize(
+        films.select("movie_id")
+        .dropna()
+        .join(model.films, "movie_id", "left")
+        .select("movie_id", F.array(*map(F.zeroifnull, terms)).alias("vector"))
     )
-
-
-def _segmented_users(model: Tendencies, ratings: DataFrame) -> DataFrame:
-    """Every user's tendencies and ``segment``. A user without usable ratings is neutral."""
+    taste = F.array(F.lit(1.0), *map(F.zeroifnull, model.factors))
     users = (
-        ratings.where("user_id IS NOT NULL")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("rating_count"))
+        ratings.select("user_id")
+        .dropna()
+        .distinct()
         .join(model.users, "user_id", "left")
-        .fillna(0.0, ["bias", *model.factors])
+        .select("user_id", F.zeroifnull("bias").alias("bias"), taste.alias("taste"))
     )
-    spreads = model.users.agg(
-        F.count("*"), *(F.stddev_pop(name).alias(f"{name}_spread") for name in model.factors)
-    )
-    segment = F.lit(0)
-    for name in model.factors:
-        leans = F.abs(name) > F.col(f"{name}_spread") * _NEUTRAL_DEVIATIONS
-        segment = segment * 3 + F.when(leans, F.signum(name).cast("int")).otherwise(0)
-    return with_totals(users, spreads).select(*users.columns, segment.alias("segment"))
+    vacant = (F.array_repeat(F.lit(value), count) for value in (0, -math.inf))
+    users = users.withColumn("top", F.struct(*vacant).cast(_TOP_LIST))
 
+    blocks = math.ceil(vectors.count() / films_per_block)
+    for block in range(blocks):
+        in_block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)) == block
+        own = vectors.where(in_block)
+        rated = (
+            ratings.where(in_block)
+            .join(F.broadcast(own), "movie_id", "semi")
+            .groupBy("user_id")
+            .agg(F.collect_set("movie_id").alias("rated"))
+        )
+        top = _improved_top(_boxes(own.toArrow()))
+        improved = users.join(rated, "user_id", "left").withColumn("top", top).drop("rated")
+        before, users = users, materialize(improved)
+        release(before)
 
-def _rankings(model: Tendencies, users: DataFrame, films: DataFrame) -> DataFrame:
-    """Each film's ``score`` and ``rank`` in each segment."""
-    tastes = users.groupBy("segment").agg(
-        F.count("*").alias("members"), *(F.avg(name).alias(name) for name in model.factors)
-    )
-    # There are at most 3 ** rank segments, however many users there are.
-    all_tastes = tastes.agg(F.collect_list(F.struct("*")).alias("tastes"))
-    known = films.join(model.films, "movie_id", "left").fillna(0.0, ["bias", *model.factors])
-    score = " + ".join(["bias", *(f"taste.{name} * {name}" for name in model.factors)])
-    scored = (
-        with_totals(known, all_tastes)
-        .withColumn("taste", F.explode("tastes"))
-        .selectExpr("taste.segment", *films.columns, f"{score} AS score")
+    best = users.select("user_id", "bias", F.posexplode("top.movie_id"), "top.score").selectExpr(
+        "user_id", "pos + 1 AS place", "col AS movie_id", "bias + score[pos] AS _estimate"
     )
-    ranked = with_place(scored, [F.desc("score"), "movie_id"], ["segment"])
-    return ranked.withColumnRenamed("place", "rank")
+    predicted = on_scale(F.col("_estimate") + model.mean).alias("predicted_rating")
+    filled = best.where(F.col("_estimate") > -math.inf)
+    # Spark's size estimate does not see that the lists were exploded.
+    described = lookup_join(filled.hint("merge"), films, ["movie_id"])
+    return described.select("user_id", "place", *films.columns, predicted)
 
 
-def _leading_ranks(users: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
-    """Per user, every ``rank`` from 1 to ``count`` plus their number of ratings.
+def _boxes(films: pa.Table) -> list[_Box]:
+    """Halve the films along their widest factor until few are left; the best liked come first."""
 
-    Ranks are dealt out in blocks, so that no task has to list all those of a tireless rater.
-    """
-    first, depth = F.col("first"), F.least(F.col("rating_count") + count, "film_count")
-    block = F.sequence(first, F.least(first + (_RANKS_PER_BLOCK - 1), depth))
-    return (
-        with_totals(users, rankings.agg(F.max("rank").alias("film_count")))
-        .where("film_count > 0")
-        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK))))
-        .repartition("user_id", "first")
-        .select("user_id", "segment", "bias", F.explode(block).alias("rank"))
-    )
+    def halves(ids: np.ndarray, vectors: np.ndarray) -> Iterator[_Box]:
+        if len(ids) <= _FILMS_PER_BOX:
+            yield ids, vectors
+        else:
+            order = np.argsort(vectors[:, vectors.std(axis=0).argmax()], kind="stable")
+            for half in np.array_split(order, 2):
+                yield from halves(ids[half], vectors[half])
+
+    if not len(films):
+        return []
+    boxes = halves(films["movie_id"].to_numpy(), _matrix(films["vector"].combine_chunks()))
+    return sorted(boxes, key=lambda box: -box[1][:, 0].mean())
+
+
+def _improved_top(boxes: list[_Box]) -> Column:
+    def improve(tastes: pa.Array, rated: pa.Array, tops: pa.Array) -> pa.Array:
+        return _improve_tops(boxes, tastes, rated, tops)
+
+    return F.arrow_udf(improve, _TOP_LIST)("taste", F.coalesce("rated", F.array()), "top")
+
+
+def _improve_tops(boxes: list[_Box], tastes: pa.Array, rated: pa.Array, tops: pa.Array) -> pa.Array:
+    tastes = _matrix(tastes)
+    top_ids, top_scores = (_matrix(field).copy() for field in tops.flatten())
+    raters = np.repeat(np.arange(len(rated)), rated.value_lengths().to_numpy())
+    order = np.argsort(rated_ids := rated.flatten().to_numpy())
+    raters, rated_ids = raters[order], rated_ids[order]
+
+    for ids, vectors in boxes:
+        # Bounds and scores add their terms in the same order, so rounding cannot hide a tie.
+        bounds = sum(np.maximum(tastes * vectors.min(axis=0), tastes * vectors.max(axis=0)).T)
+        is_open = bounds >= top_scores[:, -1]
+        users = np.flatnonzero(is_open)
+        if not len(users):
+            continue
+        scores = sum(map(np.outer, tastes[users].T, vectors.T))
+        spans = zip(np.searchsorted(rated_ids, ids), np.searchsorted(rated_ids, ids, "right"))
+        for column, (first, last) in enumerate(spans):
+            own = raters[first:last]
+            scores[np.searchsorted(users, own[is_open[own]]), column] = -np.inf
+
+        gains = scores.max(axis=1) >= top_scores[users, -1]
+        users = users[gains]
+        all_scores = np.hstack([top_scores[users], scores[gains]])
+        all_ids = np.hstack([top_ids[users], np.tile(ids, (len(users), 1))])
+        kept = np.lexsort((all_ids, -all_scores))[:, : top_ids.shape[1]]
+        top_ids[users] = np.take_along_axis(all_ids, kept, axis=1)
+        top_scores[users] = np.take_along_axis(all_scores, kept, axis=1)
+
+    offsets = pa.array(np.arange(len(tops) + 1, dtype=np.int32) * top_ids.shape[1])
+    lists = [pa.ListArray.from_arrays(offsets, values.ravel()) for values in (top_ids, top_scores)]
+    return pa.StructArray.from_arrays(lists, ["movie_id", "score"])
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)

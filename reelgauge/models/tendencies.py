@@ -3,7 +3,8 @@
 A rating is modelled as the overall mean, plus a bias of the user and one of the film, plus the dot
 product of their taste factors. Each step is one join and one sum per user or film, so a film with
 a third of all ratings is summed by every task in parallel. MLlib's ALS would hold all of that
-film's ratings in one task, and it has neither biases nor 64-bit ids.
+film's ratings in one task, and it has neither biases nor 64-bit ids. The ratings are arranged once
+by user and once by film; after that only the model and partial sums are shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.operators.joins import hot_keys, lookup_join
-from reelgauge.scratch import materialize
+from reelgauge.operators.joins import hot_keys, lookup_join, repeated_lookups
+from reelgauge.scratch import materialize, release
 
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0
@@ -61,18 +62,22 @@ def fit_tendencies(
     mean = ratings.agg(F.avg("rating")).first()[0] or (LOWEST_RATING + HIGHEST_RATING) / 2
     centred = ratings.withColumn("rating", F.col("rating") - mean)
     factors = tuple(f"factor_{index}" for index in range(rank))
-    hot = {key: hot_keys(ratings, [key]) for key in ("user_id", "movie_id")}
+    film_biases = _ridge_per_key(centred.withColumn("bias", F.lit(0.0)), "movie_id", (), penalty)
+    films = materialize(film_biases.withColumns({name: _starting_value(name) for name in factors}))
 
-    def refit(key: str, fixed: DataFrame, fixed_key: str) -> DataFrame:
-        examples = lookup_join(centred, fixed, [fixed_key], hot=hot[fixed_key])
+    def refit(key: str, examples: DataFrame) -> DataFrame:
         return materialize(_ridge_per_key(examples, key, factors, penalty))
 
-    film_biases = _ridge_per_key(centred.withColumn("bias", F.lit(0.0)), "movie_id", (), penalty)
-    films = materialize(film_biases.withColumns({name: _starting_value(name) for name in factors}))
-    users = refit("user_id", films, "movie_id")
-    for _ in range(sweeps - 1):
-        films = refit("movie_id", users, "user_id")
-        users = refit("user_id", films, "movie_id")
+    with (
+        repeated_lookups(centred, ["user_id"]) as with_users,
+        repeated_lookups(centred, ["movie_id"]) as with_films,
+    ):
+        users = refit("user_id", with_films(films))
+        for _ in range(sweeps - 1):
+            release(films)
+            films = refit("movie_id", with_users(users))
+            release(users)
+            users = refit("user_id", with_films(films))
     return Tendencies(mean, users, films, factors)
 
 

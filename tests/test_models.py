@@ -1,6 +1,7 @@
 """The models: exact where brute force can say so, and otherwise accurate on held-out rows."""
 
 import collections
+import json
 import random
 
 import numpy as np
@@ -12,7 +13,7 @@ from reelgauge.models.tendencies import Tendencies, fit_tendencies
 from reelgauge.plans.movies.sql import MOVIES_RECONCILED
 from reelgauge.plans.wiki.sql import PAGES
 from reelgauge.sources.tables import RATINGS, read_table
-from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, frame, page, rows_of, run_sql, write_tables
 
 COMPLETE_RATINGS = """
     FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 0.5 AND 5"""
@@ -78,34 +79,40 @@ def test_held_out_ratings_do_not_reach_the_model(spark, tmp_path):
     assert_same_rows(predictions(0.5), predictions(5.0))
 
 
-def test_recommendations_equal_scoring_every_film_for_every_user(spark, either_plan):
+@pytest.mark.parametrize("films_per_block", [250_000, 1_500])
+def test_recommendations_equal_scoring_every_film_for_every_user(spark, either_plan, films_per_block):
     rng = random.Random(4)
-    tastes = {user: (-1.0, 0.0, 1.0)[user % 3] for user in range(12)}
-    films = {film: (rng.uniform(-0.5, 0.5), rng.uniform(-1, 1)) for film in range(5000)}
+
+    def tendencies(count):
+        return {n: tuple(rng.gauss(0, 0.4) for _ in range(4)) for n in range(count)}
+
+    users, films, average = tendencies(39), tendencies(4_990), (0.0,) * 4
 
     def ranked(user):
-        scores = {film: 3 + bias + tastes[user] * factor for film, (bias, factor) in films.items()}
-        return sorted(scores.items(), key=lambda entry: -entry[1])
-
-    rated_counts = {0: 4500, 1: 4998, 2: 5000, **dict.fromkeys(range(3, 12), 5)}
-    rated = {
-        user: {film for film, _ in rng.sample(ranked(user)[: count + 2], count)}
-        for user, count in rated_counts.items()
-    }
-    expected = []
-    for user, seen in rated.items():
-        unseen = [entry for entry in ranked(user) if entry[0] not in seen]
-        expected += [(user, place, *entry) for place, entry in enumerate(unseen[:4], 1)]
-
-    users = [(user, 0.0, taste) for user, taste in tastes.items()]
+        taste = (1, *users.get(user, average)[1:])
+        return sorted(range(5_000), key=lambda film: -np.dot(taste, films.get(film, average)))
+
+    rated_counts = {0: 4_500, 1: 4_998, 2: 5_000, 3: 2_480, **dict.fromkeys(range(4, 40), 5)}
+    rated, expected = [], []
+    for user, count in rated_counts.items():
+        ranking = ranked(user)
+        seen = set(rng.sample(ranking[: count + 2], count))
+        unseen = [film for film in ranking if film not in seen]
+        rated += [(user, film, None, 0) for film in seen]
+        expected += [(user, place, film) for place, film in enumerate(unseen[:70], 1)]
+
+    terms = "bias double, f double, g double, h double"
     model = Tendencies(
         3.0,
-        frame(spark, "user_id long, bias double, f double", users),
-        frame(spark, "movie_id long, bias double, f double", [(f, *v) for f, v in films.items()]),
-        factors=("f",),
+        frame(spark, f"user_id long, {terms}", [(n, *own) for n, own in users.items()]),
+        frame(spark, f"movie_id long, {terms}", [(n, *own) for n, own in films.items()]),
+        factors=("f", "g", "h"),
     )
-    ratings = frame(spark, RATINGS, [(u, film, None, 0) for u in rated for film in rated[u]])
-    assert_same_rows(recommend(model, ratings, model.films.select("movie_id"), count=4), expected)
+    ratings, catalogue = frame(spark, RATINGS, rated), spark.range(5_000).toDF("movie_id")
+    found = recommend(model, ratings, catalogue, count=70, films_per_block=films_per_block)
+    rows = rows_of(model.predict(found))
+    assert_same_rows([row[:3] for row in rows], expected)
+    assert [row[3] for row in rows] == pytest.approx([row[4] for row in rows])
 
 
 def test_every_user_is_recommended_ten_unrated_movies(spark, odd_dir):
@@ -140,3 +147,26 @@ def test_every_film_page_gets_one_verdict_on_its_link(spark, odd_dir):
     assert_same_rows([row[:2] for row in rows], [(n, bool(known)) for n, known, _ in pages])
     for _, _, row_no, score in rows:
         assert (row_no is None and score is None) or (row_no is not None and 0 <= score <= 1)
+
+
+def test_every_namesake_in_a_block_is_weighed(spark, tmp_path, either_plan):
+    def namesake(year, minutes, country, language):
+        return {
+            "title": "Home",
+            "release_date": f"{year}-06-01",
+            "runtime": str(minutes),
+            "production_countries": f"[{{'name': '{country}'}}]",
+            "spoken_languages": f"[{{'name': '{language}'}}]",
+        }
+
+    rows = [namesake(1931 + n, 60, "Peru", "Spanish") for n in range(30)]
+    rows += [namesake(2001, 101, "France", "French")] * 5
+    traits = {"Running time": "100 minutes", "Country": "France", "Language": "French"}
+    home = json.dumps(page(1, title="Home", year=2000, **traits))
+    data_dir = write_tables(
+        tmp_path,
+        wiki_records=[(1, home), (2, home)],
+        catalogue=[{"row_no": n, **row} for n, row in enumerate(rows, 1)],
+    )
+    proposals = queries.film_link_model(spark, data_dir).select("record_no", "row_no")
+    assert_same_rows(proposals, [(1, 31), (2, 31)])
