@@ -92,9 +92,8 @@ def as_string(value: Column) -> Column:
 def as_strings(value: Column) -> Column:
     """A list of strings as it is, a lone string as a list of one, and anything else as null."""
     shape, items = F.schema_of_variant(value), value.try_cast("array<string>")
-    # A list's shape hides any nulls among its strings. A search for what cannot be there, a byte
-    # that is no UTF-8, gives null exactly if there are some, and needs no interpreted lambda.
-    has_no_null = F.isnotnull(F.array_contains(items, F.expr("string(X'FF')")))
+    # A list's shape hides any nulls among its strings.
+    has_no_null = F.size(F.array_compact(items)) == F.size(items)
     is_list = shape.isin("ARRAY<STRING>", "ARRAY<VOID>") & has_no_null
     return F.when(is_list, items).when(shape == "STRING", F.array(value.cast("string")))
 

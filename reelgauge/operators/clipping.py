@@ -4,15 +4,12 @@ import functools
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.expressions import let
 from reelgauge.functions.numbers import is_finite
 from reelgauge.operators.joins import hot_keys, lookup_join
-from reelgauge.operators.rows import with_columns_once
-from reelgauge.operators.statistics import has_few_values
-from reelgauge.scratch import materialize
+from reelgauge.scratch import materialize, release
 
 # Keeps floating-point noise from removing a value that lies exactly on the limit.
 _TOLERANCE = 1e-6
@@ -25,11 +22,10 @@ def clip_outliers(
 
     Only finite values take part. Returns the keys, ``kept_count``, ``removed_count``, the number
     of ``passes`` that removed something, and the ``minimum``, ``mean`` and ``maximum`` of what is
-    kept. A column with few distinct values is clipped in one job; any other takes a job per pass.
+    kept. Each pass works only on the groups that still have outliers.
     """
     values = df.where(is_finite(column)).select(*keys, F.col(column).cast("double").alias("_value"))
-    clip = _clip_frequency_tables if has_few_values(df, column) else _clip_rows
-    return clip(values, keys, sigmas).selectExpr(
+    return _clip_rows(values, keys, sigmas).selectExpr(
         *keys,
         "kept_count",
         "_total - kept_count AS removed_count",
@@ -40,66 +36,6 @@ def clip_outliers(
     )
 
 
-def _clip_frequency_tables(values: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    """Reduce each group to a list of (value, count), known to be short, and clip that in place."""
-    tables = (
-        values.groupBy(*keys, "_value")
-        .count()
-        .groupBy(*keys)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("_value", "count"))).alias("_table"),
-            F.sum("count").alias("_total"),
-        )
-    )
-
-    def state(table: Column, passes: Column, settled: Column) -> Column:
-        return F.struct(table.alias("table"), passes.alias("passes"), settled.alias("settled"))
-
-    def advance(before: Column, _: Column) -> Column:
-        def after(table: Column) -> Column:
-            shrank = F.size(table) < F.size(before["table"])
-            return state(table, before["passes"] + shrank.cast("int"), ~shrank)
-
-        clipped = let(_without_outliers(before["table"], sigmas), after)
-        return F.when(before["settled"], before).otherwise(clipped)
-
-    # Every pass but the last removes a distinct value, so one step per value is enough.
-    outcome = F.aggregate("_table", state(F.col("_table"), F.lit(0), F.lit(False)), advance)
-    kept = F.col("_outcome.table")
-    return with_columns_once(tables, _outcome=outcome).withColumns(
-        {
-            "kept_count": _count(kept),
-            "passes": F.col("_outcome.passes"),
-            "minimum": F.array_min(kept["_value"]),
-            "mean": _mean(kept),
-            "maximum": F.array_max(kept["_value"]),
-        }
-    )
-
-
-def _without_outliers(table: Column, sigmas: float) -> Column:
-    def around(mean: Column) -> Column:
-        squares = F.aggregate(
-            table, F.lit(0.0), lambda sum_, e: sum_ + e["count"] * (e["_value"] - mean) ** 2
-        )
-        deviation = F.sqrt(squares / F.greatest(_count(table) - 1, F.lit(1)))
-        return let(
-            deviation * sigmas + _TOLERANCE,
-            lambda reach: F.filter(table, lambda e: F.abs(e["_value"] - mean) <= reach),
-        )
-
-    return let(_mean(table), around)
-
-
-def _count(table: Column) -> Column:
-    return F.aggregate(table["count"], F.lit(0).cast("bigint"), lambda sum_, count: sum_ + count)
-
-
-def _mean(table: Column) -> Column:
-    total = F.aggregate(table, F.lit(0.0), lambda sum_, e: sum_ + e["count"] * e["_value"])
-    return F.try_divide(total, _count(table))
-
-
 def _clip_rows(values: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
     """Aggregate and filter the rows themselves; a group leaves once a pass would not change it."""
     hot = hot_keys(values, keys)
@@ -120,10 +56,12 @@ def _clip_rows(values: DataFrame, keys: Sequence[str], sigmas: float) -> DataFra
         unsettled = groups.where(has_outliers)
         if unsettled.isEmpty():
             break
+        before = values
         values = materialize(
             lookup_join(values, unsettled, keys, hot=hot, null_safe=True)
             .where("abs(_value - mean) <= _reach")
             .select(*keys, "_value")
         )
+        release(before)
     outcomes = functools.reduce(DataFrame.union, settled)
     return lookup_join(outcomes, totals, keys, hot=[], null_safe=True)

@@ -75,9 +75,7 @@ def slice_rows(df: DataFrame, order: Sequence[str], start: int, stop: int) -> Da
         raise ValueError(f"not a range of positions: {start} to {stop}")
     order = _total_order(df, order)
     if stop <= group_limit(df.sparkSession):
-        # One task merges every partition's first rows, so their number must not follow the data.
-        streams = df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)
-        rows = _numbered(streams.orderBy(*order).offset(start).limit(stop - start), order)
+        rows = _numbered(_few_streams(df).orderBy(*order).offset(start).limit(stop - start), order)
         return rows.select((F.col("pos").cast("bigint") + start).alias("pos"), *df.columns)
 
     distinct = df.groupBy(*order).agg(F.count("*").alias("_copies"))
@@ -90,6 +88,17 @@ def slice_rows(df: DataFrame, order: Sequence[str], start: int, stop: int) -> Da
     )
 
 
+def last_rows(df: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """The last ``count`` rows in the order of :func:`slice_rows`, with their position ``pos``."""
+    total = df.count()
+    start = max(total - count, 0)
+    if not 0 <= count <= group_limit(df.sparkSession):
+        return slice_rows(df, order, start, total)
+    order = _total_order(df, order)
+    rows = _numbered(_few_streams(df).orderBy(*map(F.desc, order)).limit(count), order)
+    return rows.select((F.col("pos").cast("bigint") + start).alias("pos"), *df.columns)
+
+
 def preview(df: DataFrame, position: str, count: int = 5) -> DataFrame:
     """The first and last ``count`` rows, with their ``section`` and ascending ``place`` in it.
 
@@ -119,6 +128,11 @@ def _window_sums(keys: Sequence[str], order: Order, weights: Sequence[str]) -> d
     return sums
 
 
+def _few_streams(df: DataFrame) -> DataFrame:
+    """One task merges every partition's top rows, so their number must not follow the data."""
+    return df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def _total_order(df: DataFrame, order: Sequence[str]) -> list[str]:
     return [*order, *(name for name in df.columns if name not in order)]
 

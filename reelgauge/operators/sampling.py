@@ -1,8 +1,9 @@
 """Drawing an exact number of rows at random."""
 
-from collections.abc import Sequence
+import random
+from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgauge.operators.ordering import top_per_group
@@ -14,40 +15,37 @@ def sample_rows(df: DataFrame, count: int, seed: int) -> DataFrame:
     """Exactly ``count`` rows, or all if there are fewer, drawn evenly and without replacement.
 
     The draw depends only on the seed and the rows, not on how they are stored or partitioned, and
-    identical rows are separate candidates. It has two steps, so that the table is never shuffled
-    whole: draw how many rows each hash bucket gives, then draw within those few buckets.
+    identical rows are separate candidates. It has two steps, so that a small draw shuffles little:
+    draw how many rows each hash bucket gives, then draw within those buckets.
     """
     rows = df.withColumn("_bucket", F.pmod(F.xxhash64(*df.columns), F.lit(_BUCKETS)))
-    quotas = (
-        _tickets(rows, ["_bucket"], count, seed)
-        .orderBy("_ticket")
-        .limit(count)
-        .groupBy("_bucket")
-        .agg(F.count("*").alias("_quota"))
-    )
-    # There is at most one quota per bucket, so the broadcast is bounded.
-    candidates = rows.join(F.broadcast(quotas), "_bucket")
-    tickets = _tickets(candidates, candidates.columns, count, seed)
-    drawn = top_per_group(tickets, ["_bucket"], ["_ticket"], count)
+    sizes = dict(sorted(rows.groupBy("_bucket").count().collect()))
+    if count >= sum(sizes.values()):
+        return df
+    quotas = Counter(random.Random(seed).sample(list(sizes), count, counts=sizes.values()))
+    # One literal text is far quicker to hand to Spark than thousands of literal numbers.
+    listed = F.lit(",".join(str(quotas[bucket]) for bucket in range(_BUCKETS)))
+    quota = F.split(listed, ",").cast("array<bigint>")[F.col("_bucket").cast("int")]
+    candidates = rows.withColumn("_quota", quota).where("_quota > 0")
+    most = max(quotas.values(), default=0)
+    drawn = top_per_group(_lowest_tickets(candidates, seed), ["_bucket"], ["_ticket"], most)
     return drawn.where(F.col("place") <= F.col("_quota")).select(*df.columns)
 
 
-def _tickets(rows: DataFrame, keys: Sequence[str], count: int, seed: int) -> DataFrame:
-    """For each group, the ``count`` lowest of the random tickets that its rows would draw.
+def _lowest_tickets(rows: DataFrame, seed: int) -> DataFrame:
+    """Of the random tickets that the copies of a row would draw, the ``_quota`` lowest.
 
-    Tickets are exponential, so with n rows left the gap to the next lowest is exponential with
-    rate n. That gives a group's lowest tickets without one being drawn for each of its rows.
+    Tickets are exponential, so with n copies left the gap to the next lowest is exponential with
+    rate n. That gives the lowest tickets without one being drawn for each copy.
     """
-    size = F.col("_size")
-
-    def add_ticket(tickets: Column, drawn: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64("_identity", drawn), 12)
-        gap = -F.log((bits + 0.5) / float(2**52)) / (size - drawn)
-        return F.array_append(tickets, F.coalesce(F.array_max(tickets), F.lit(0.0)) + gap)
-
-    turns = F.sequence(F.lit(0), F.least(size, F.lit(max(count, 1))) - 1)
-    lowest = F.aggregate(turns, F.array().cast("array<double>"), add_ticket)
     # A plain hash skips nulls and would confuse (1, null) with (null, 1); JSON names the fields.
-    identity = F.xxhash64(F.lit(seed), F.to_json(F.struct(*keys)))
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("_size")).withColumn("_identity", identity)
-    return groups.select(*keys, F.explode(lowest).alias("_ticket"))
+    identity = F.xxhash64(F.lit(seed), F.to_json(F.struct(*rows.columns)))
+    bits = F.shiftrightunsigned(F.xxhash64("_identity", "_turn"), 12)
+    gap = -F.log((bits + 0.5) / float(2**52)) / (F.col("_copies") - F.col("_turn"))
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_identity", identity)
+        .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least("_copies", "_quota") - 1)))
+        .withColumn("_ticket", F.sum(gap).over(Window.partitionBy("_identity").orderBy("_turn")))
+    )

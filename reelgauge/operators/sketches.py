@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.expressions import quoted
-from reelgauge.operators.joins import hot_keys, is_hot
 from reelgauge.operators.statistics import QUARTILES
 
 # Exact up to 2**14 distinct values; beyond that the standard error is about 0.8%.
@@ -21,13 +20,10 @@ _QUANTILE_SKETCH_SIZE = 1024
 _FIRST_MERGES = 128
 
 
-def estimate_distinct(
-    df: DataFrame, column: str, keys: Sequence[str], *, few_groups: bool = False
-) -> DataFrame:
+def estimate_distinct(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     """Per group with non-null values: their exact ``value_count`` and a ``distinct_estimate``.
 
-    The sketch keeps the lowest hashes, so neither repeats nor the order of rows change it. With
-    ``few_groups``, all groups are taken to be large and no pass is made to find those that are.
+    The sketch keeps the lowest hashes, so neither repeats nor the order of rows change it.
     """
     # Values are hashed beforehand because the sketch would skip empty text.
     sketch = F.theta_sketch_agg(F.xxhash64(column), _DISTINCT_SKETCH_BITS)
@@ -37,7 +33,6 @@ def estimate_distinct(
         keys,
         partial=[F.count("*").alias("_count"), sketch.alias("_sketch")],
         final=[F.sum("_count").alias("value_count"), estimate.alias("distinct_estimate")],
-        all_hot=few_groups,
     )
 
 
@@ -88,7 +83,6 @@ def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
         ["_all"],
         partial=[F.count("*").alias("_count"), sketch.alias("_sketch")],
         final=[F.sum("_count").alias("total_count"), combined.alias("_sketch")],
-        all_hot=True,
     )
     top = f"inline(approx_top_k_estimate(_sketch, {math.ceil(2 / share)}))"
     return (
@@ -99,20 +93,8 @@ def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
 
 
 def _aggregate(
-    rows: DataFrame,
-    keys: Sequence[str],
-    partial: Sequence[Column],
-    final: Sequence[Column],
-    all_hot: bool = False,
+    rows: DataFrame, keys: Sequence[str], partial: Sequence[Column], final: Sequence[Column]
 ) -> DataFrame:
-    """Aggregate by ``partial`` and then by ``final``; only hot groups need a shuffle for each."""
-
-    def in_parts(hot_rows: DataFrame) -> DataFrame:
-        parts = hot_rows.withColumn("_part", F.spark_partition_id() % _FIRST_MERGES)
-        return parts.groupBy(*keys, "_part").agg(*partial).groupBy(*keys).agg(*final)
-
-    if all_hot:
-        return in_parts(rows)
-    hot = is_hot(keys, hot_keys(rows, keys))
-    others = rows.where(~hot).groupBy(*keys).agg(*partial).groupBy(*keys).agg(*final)
-    return others.union(in_parts(rows.where(hot)))
+    """Aggregate a bounded number of parts of each group by ``partial``, and those by ``final``."""
+    parts = rows.withColumn("_part", F.spark_partition_id() % _FIRST_MERGES)
+    return parts.groupBy(*keys, "_part").agg(*partial).groupBy(*keys).agg(*final)

@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import finite
 from reelgauge.operators.ordering import running_totals
+from reelgauge.scratch import materialize
 from reelgauge.session import group_limit
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
-def has_few_values(df: DataFrame, column: str) -> bool:
-    """Whether one task can hold a count for each distinct value. Scans the column once."""
-    return df.agg(F.approx_count_distinct(column)).first()[0] <= group_limit(df.sparkSession)
-
-
 def min_avg_max(column: str) -> list[Column]:
     """The aggregates ``min_<column>``, ``avg_<column>`` and ``max_<column>`` of finite values."""
     value = finite(column)
@@ -31,22 +27,23 @@ def describe(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of a column's finite values.
 
     Returns one row per group, or exactly one without ``keys``. Quartiles are interpolated between
-    neighbours. Rows are first reduced to a count per distinct value; if those are many too, each
-    group is divided among tasks.
+    neighbours. One scan reduces the rows to a count per distinct value; if those are many too,
+    each group is divided among tasks.
     """
-    frequencies = (
+    frequencies = materialize(
         df.select(*keys, finite(F.col(column).cast("double")).alias("_value"))
         .groupBy(*keys, "_value")
         .agg(F.count("_value").alias("_count"))
         .withColumns({"_sum": F.expr("_count * _value"), "_absent": F.isnull("_value")})
     )
+    (distinct_values,) = frequencies.agg(F.approx_count_distinct("_value", 0.2)).first()
     # A group's null is kept, apart from its values, so that a group without values gets a row.
     ranked = running_totals(
         frequencies,
         [*keys, "_absent"],
         ["_value"],
         ["_count", "_sum"],
-        small_groups=has_few_values(df, column),
+        small_groups=distinct_values <= group_limit(df.sparkSession),
     )
     count = F.coalesce(F.sum("_count"), F.lit(0))
     squares = F.expr("sum(_count * pow(_value - try_divide(_sum_total, _count_total), 2))")

@@ -65,7 +65,8 @@ def director_figures(sources: FilmSources, ratings: DataFrame) -> DataFrame:
 
 def orphaned_films(sources: FilmSources, ratings: DataFrame) -> DataFrame:
     """The rated films that never reach the movies table, with their ratings and the ``reason``."""
-    pages = sources.pages.select("imdb_id", F.lit(True).alias("has_page"))
+    # Spark would mistake the typed pages for a small table.
+    pages = sources.pages.select("imdb_id", F.lit(True).alias("has_page")).hint("merge")
     catalogued = (
         lookup_join(
             clean_catalogue(sources.catalogue), pages, ["imdb_id"], "left", hot=sources.hot_imdb_ids

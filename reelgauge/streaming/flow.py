@@ -60,20 +60,23 @@ def run_stream(
 ) -> list[LoadReport]:
     """Process what has arrived, resuming from the checkpoint, and report each batch.
 
-    With an ``interval`` such as "1 minute" the stream keeps running until it is stopped.
+    With an ``interval`` such as "1 minute" the stream keeps running until it is stopped, and its
+    batches are only logged.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    reports: dict[int, LoadReport] = {}
+    reports, last_batch_id = [], -1
     try:
         finished = False
         while not finished:
             finished = query.awaitTermination(_REPORT_EVERY_SECONDS)
             for batch in query.recentProgress:
-                if batch.numInputRows and batch.batchId not in reports:
-                    seconds = batch.batchDuration / 1000
-                    reports[batch.batchId] = LoadReport(query.name, batch.numInputRows, seconds)
-                    log.info("batch %d of %s", batch.batchId, reports[batch.batchId])
+                if batch.numInputRows and batch.batchId > last_batch_id:
+                    last_batch_id = batch.batchId
+                    report = LoadReport(query.name, batch.numInputRows, batch.batchDuration / 1000)
+                    log.info("batch %d of %s", batch.batchId, report)
+                    if not interval:
+                        reports.append(report)
     finally:
         query.stop()
-    return list(reports.values())
+    return reports

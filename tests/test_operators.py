@@ -16,13 +16,19 @@ from reelgauge.operators.casting import cast_lenient, cast_strict
 from reelgauge.operators.clipping import clip_outliers
 from reelgauge.operators.components import connected_components
 from reelgauge.operators.histograms import histograms
-from reelgauge.operators.joins import hot_keys, join_with_suffixes, lookup_join
+from reelgauge.operators.joins import (
+    hot_keys,
+    join_with_suffixes,
+    lookup_join,
+    repeated_lookups,
+    tiled_join,
+)
 from reelgauge.operators.ordering import slice_rows, with_place
 from reelgauge.operators.profile import constant_columns, drop_sparse_columns, value_counts
 from reelgauge.operators.rows import drop_rows_where, keep_first, trailing_days
 from reelgauge.operators.sampling import sample_rows
 from reelgauge.operators.statistics import describe
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 few_examples = settings(
     max_examples=8,
@@ -205,6 +211,12 @@ def test_sample_gives_each_copy_its_own_chance(spark):
     assert set(drawn.values()) == {1}
 
 
+def test_a_large_sample_of_a_few_much_repeated_rows(spark):
+    drawn = sample_rows(spark.range(400_000).select((F.col("id") % 2).alias("id")), 50_000, seed=0)
+    counts = dict(rows_of(drawn.groupBy("id").count()))
+    assert sum(counts.values()) == 50_000 and 24_500 < counts[0] < 25_500
+
+
 def test_a_column_that_is_exactly_nine_tenths_null_is_sparse(spark):
     rows = [(1, 1, None), (2, None, None)] + [(None, None, None)] * 8
     assert drop_sparse_columns(frame(spark, "a int, b int, c int", rows)).columns == ["a"]
@@ -227,3 +239,18 @@ def test_strict_casts_fail_where_lenient_ones_give_null(spark):
     assert rows_of(cast_strict(df.where("n <> '1.5'"), {"n": "bigint"})) == [(1,), (None,)]
     with pytest.raises(SparkRuntimeException, match="no bigint: 1.5"):
         cast_strict(df, {"n": "bigint"}).count()
+
+
+def test_a_tiled_join_equals_a_plain_one(spark, either_plan):
+    left = frame(spark, "k int, a int", [(None, 0), (3, 0), *((n % 2, n % 7) for n in range(30))])
+    right = frame(spark, "k int, b int", [(None, 0), (4, 0), *((n // 18, n) for n in range(20))])
+    assert_same_rows(tiled_join(left, right, "k", ("a", "b")), left.join(right, "k"))
+
+
+def test_repeated_lookups_shuffle_only_the_lookup_side(spark, large_data_plans):
+    rows = frame(spark, "k int, a int", [(max(n - 20, 0), n) for n in range(30)])
+    lookup = frame(spark, "k int, b int", [(0, 1), (5, 2)])
+    with repeated_lookups(rows, ["k"]) as join:
+        joined = join(lookup).select("k", "a", "b")
+        assert physical_plan(joined).count("ENSURE_REQUIREMENTS") == 1
+        assert_same_rows(joined, rows.join(lookup, "k"))
