@@ -36,7 +36,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelgauge", description="Film and weather data jobs.")
     parser.add_argument(
-        "--jdbc-options", type=Path, help="a JSON file of JDBC options, such as user and password"
+        "--jdbc-options",
+        type=Path,
+        help="a JSON file of JDBC options, such as user and password; its object splitColumns "
+        "may name, for each table, a numeric column by which to read it in parallel",
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 

@@ -7,21 +7,24 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelgauge.plans.catalogue import upsert
+from reelgauge.operators.profile import drop_sparse_columns
+from reelgauge.plans.catalogue import nested, upsert
 from reelgauge.plans.movies import load as movies_load
 from reelgauge.plans.movies import refresh
+from reelgauge.plans.movies.reconcile import FilmSources
 from reelgauge.plans.ratings import load as ratings_load
 from reelgauge.plans.weather import load as weather_load
 from reelgauge.plans.weather.climate import run_climate_report
-from reelgauge.sources.deliveries import read_delivered_lines, read_deliveries
+from reelgauge.sources.deliveries import list_deliveries, read_delivered_lines, read_deliveries
 from reelgauge.sources.incremental import IncrementalTables
 from reelgauge.sources.json_records import parse_records
-from reelgauge.sources.tables import MEASUREMENT, RATINGS, WIKI_RECORDS, read_table
+from reelgauge.sources.tables import CATALOGUE, MEASUREMENT, RATINGS, WIKI_RECORDS, read_table
 from reelgauge.sources.warehouse import (
     CatalogWarehouse,
     FolderWarehouse,
     JdbcWarehouse,
     Warehouse,
+    copy_in_parts,
     copy_tables,
 )
 from reelgauge.streaming import flow, jobs
@@ -38,6 +41,11 @@ OPTION_HELP = {
     "target": f"where the tables go: {_PLACE}",
     "quarantine": f"where bad input goes: {_PLACE}",
     "tables": "table names, separated by commas",
+    "table": "the table's name",
+    "split_column": "a numeric column by whose ranges the table is read in parallel",
+    "parts": "how many ranges to read at the same time",
+    "order_key": "the key under which each page has its number; the lowest of a film wins",
+    "data": "the folder of input tables",
     "anchor": "the last day of the reported year as yyyy-MM-dd; the latest reading by default",
     "store": "the root folder of the incremental tables",
     "start": "a data folder from which to fill the store if it is still empty",
@@ -73,6 +81,23 @@ class Commands:
         places = self._place(target), self._place(quarantine)
         movies_load.load_film_files(self.spark, inputs, *places)
 
+    def load_large_film_files(
+        self, *, wiki: str, catalogue: str, ratings: str, target: str, order_key: str = "record_no"
+    ) -> None:
+        """Load movies, movies_ratings and ratings from JSON Lines and CSV files of any size."""
+        inputs = movies_load.FilmLocations(wiki, catalogue, ratings)
+        movies_load.load_large_film_files(self.spark, inputs, order_key, self._place(target))
+
+    def load_open_ratings(self, *, data: str, target: str) -> None:
+        """Load movies_ratings with a count column for every rating value that occurs."""
+        sources, ratings = FilmSources.read(self.spark, data), read_table(self.spark, data, "ratings")
+        movies_load.load_open_ratings(sources, ratings, self._place(target))
+
+    def unpack_catalogue(self, *, catalogue: str, target: str) -> None:
+        """Load a table for each nested column of a Parquet catalogue: genres, companies and so on."""
+        rows = self.spark.read.schema(CATALOGUE).parquet(catalogue)
+        nested.load_nested_tables(rows, self._place(target))
+
     def refresh_movies(
         self, *, wiki: str, catalogue: str, store: str, start: str | None = None
     ) -> None:
@@ -81,7 +106,7 @@ class Commands:
         if start:
             records = parse_records(read_table(self.spark, start, "wiki_records"))
             refresh.start_movies(tables, records, read_table(self.spark, start, "catalogue"))
-        files = read_deliveries(self.spark, wiki), read_deliveries(self.spark, catalogue)
+        files = [read_deliveries(self.spark, location, tables) for location in (wiki, catalogue)]
         refresh.refresh_movies(tables, *files)
 
     def upsert_catalogue(self, *, catalogue: str, store: str, start: str | None = None) -> None:
@@ -89,7 +114,7 @@ class Commands:
         tables = IncrementalTables(self.spark, store)
         if start:
             upsert.start_catalogue(tables, read_table(self.spark, start, "catalogue"))
-        upsert.upsert_catalogue(tables, read_deliveries(self.spark, catalogue))
+        upsert.upsert_catalogue(tables, read_deliveries(self.spark, catalogue, tables))
 
     def reload_ratings(self, *, ratings: str, target: str) -> None:
         """Replace the rows of the ratings table with those of CSV files."""
@@ -102,9 +127,10 @@ class Commands:
             history = read_table(self.spark, start, "ratings")
             ratings_load.start_ratings(tables, history)
             ratings_load.start_counts(tables, history)
-        files = read_deliveries(self.spark, ratings)
-        ratings_load.append_ratings(tables, files)
-        ratings_load.merge_counts(tables, files)
+        files = list_deliveries(self.spark, ratings, tables)
+        lines = read_delivered_lines(self.spark, ratings, tables)
+        ratings_load.append_ratings(tables, files, lines)
+        ratings_load.merge_counts(tables, files, lines)
 
     def export_ratings(self, *, ratings: str, folder: str) -> None:
         """Write a Parquet table of ratings by month, replacing only the months that it has."""
@@ -124,6 +150,16 @@ class Commands:
         """Copy whole tables from one place to another."""
         copy_tables(self._place(source), self._place(target), tables.split(","))
 
+    def copy_in_parts(
+        self, *, source: str, target: str, table: str, split_column: str, parts: str = "8"
+    ) -> None:
+        """Copy one large table, reading ranges of a column in parallel."""
+        copy_in_parts(self._place(source), self._place(target), table, split_column, int(parts))
+
+    def copy_dense_columns(self, *, source: str, target: str, table: str) -> None:
+        """Copy a table without the columns that are null in nine rows of ten or more."""
+        self._place(target).replace(table, drop_sparse_columns(self._place(source).read(table)))
+
     def stream_ratings(
         self, *, landing: str, folder: str, checkpoint: str, interval: str | None = None
     ) -> None:
@@ -166,7 +202,8 @@ def warehouse_at(spark: SparkSession, place: str, jdbc_options: Path | None) ->
     """The tables at a folder, at ``catalog:DATABASE`` or at a ``jdbc:`` address."""
     if place.startswith("jdbc:"):
         options = json.loads(jdbc_options.read_text()) if jdbc_options else {}
-        return JdbcWarehouse(spark, place, options, split_columns={"measurement": "id"})
+        split_columns = {"measurement": "id", **options.pop("splitColumns", {})}
+        return JdbcWarehouse(spark, place, options, split_columns)
     if place.startswith("catalog:"):
         return CatalogWarehouse(spark, place.removeprefix("catalog:"))
     return FolderWarehouse(spark, place)

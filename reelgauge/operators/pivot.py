@@ -34,17 +34,16 @@ def pivot_counts(
     )
 
 
-def open_pivot_counts(
-    df: DataFrame, index: str, column: str, counted: str, prefix: str
+def spread_counts(
+    counts: DataFrame, index: str, column: str, count: str, value_of: Mapping[str, object]
 ) -> DataFrame:
-    """Like :func:`pivot_counts`, with a zero-filled column for every value that occurs.
+    """Turn one ``count`` per ``index`` and ``column`` into a zero-filled column per given value.
 
-    The columns are in ascending order and named ``prefix`` plus the value. Spark refuses more
-    values than ``spark.sql.pivotMaxValues``.
+    ``value_of`` maps each column's name to its value. Every index keeps its row. Unlike
+    :func:`pivot_counts`, the work per count does not grow with the number of columns.
     """
-    counts = group_count(df, [index, column], {counted: "_count"})
-    wide = counts.groupBy(index).pivot(column).sum("_count")
-    return wide.selectExpr(
-        quoted(index),
-        *(f"coalesce({quoted(name)}, 0) AS {quoted(prefix + name)}" for name in wide.columns[1:]),
-    )
+    if not value_of:
+        return counts.select(index).distinct()
+    wide = counts.groupBy(index).pivot(column, list(value_of.values())).sum(count)
+    cells = [f"cell_{place}" for place in range(len(value_of))]
+    return wide.toDF(index, *cells).fillna(0, cells).toDF(index, *value_of)

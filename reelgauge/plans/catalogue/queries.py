@@ -1,11 +1,13 @@
 """Queries over the film catalogue in a data folder."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgauge.operators.ordering import preview
 from reelgauge.operators.profile import estimate_cardinalities, infer_text_types, value_counts
 from reelgauge.operators.sampling import sample_rows
-from reelgauge.plans.catalogue import clean, upsert
+from reelgauge.plans.catalogue import clean, nested, repair, upsert
 from reelgauge.sources.csv_records import parse_by_header
 from reelgauge.sources.incremental import scratch_incremental_tables
 from reelgauge.sources.tables import CATALOGUE_COLUMNS, read_table
@@ -25,6 +27,18 @@ def catalogue_corrupt_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read("corrupt_catalogue_rows")
 
 
+def catalogue_rows_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue with the two halves of each broken row joined again."""
+    return repair.repair_split_rows(read_table(spark, data_dir, "catalogue"))
+
+
+def catalogue_nested_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store genres, companies, countries, languages and collections as tables, and return all."""
+    target = scratch_tables(spark)
+    nested.load_nested_tables(read_table(spark, data_dir, "catalogue"), target)
+    return functools.reduce(DataFrame.union, map(target.read, nested.CODE_KEYS))
+
+
 def catalogue_type_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the typing: every malformed value, and whether a load would stop at it."""
     return clean.type_failures(read_table(spark, data_dir, "catalogue"))

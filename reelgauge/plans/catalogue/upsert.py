@@ -1,9 +1,10 @@
 """Merging delivered catalogue files into the stored catalogue, the newest export winning."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.operators.joins import lookup_join
 from reelgauge.plans.catalogue.clean import is_corrupt
 from reelgauge.scratch import materialize
 from reelgauge.sources.csv_records import parse_by_header
@@ -16,6 +17,14 @@ STORED_CATALOGUE = Table("catalogue", _ROWS, keys=("id",), repeated_keys=True)
 REJECTED_ROWS = Table("rejected_catalogue_rows", _ROWS, keys=("file_id",), repeated_keys=True)
 
 
+class CatalogueUpdate(NamedTuple):
+    """The delivered rows that win, what was stored under the delivered ids, and the rejected rows."""
+
+    winners: DataFrame
+    stored: DataFrame
+    rejected: DataFrame
+
+
 def starting_catalogue(catalogue: DataFrame) -> Change:
     """The change that fills an empty stored catalogue. Any delivery outranks these rows."""
     no_file = {"file_id": F.lit(None).cast(LONG), "exported_at": F.lit(None).cast(TIMESTAMP)}
@@ -30,10 +39,11 @@ def start_catalogue(tables: IncrementalTables, catalogue: DataFrame) -> None:
 
 def upsert_catalogue(tables: IncrementalTables, deliveries: DataFrame) -> None:
     """Apply delivered files. Their order, and applying one twice, make no difference."""
-    tables.commit(*catalogue_changes(tables, deliveries))
+    update = catalogue_update(tables, deliveries)
+    tables.commit(Change(STORED_CATALOGUE, update.winners), Change(REJECTED_ROWS, update.rejected))
 
 
-def catalogue_changes(tables: IncrementalTables, deliveries: DataFrame) -> tuple[Change, Change]:
+def catalogue_update(tables: IncrementalTables, deliveries: DataFrame) -> CatalogueUpdate:
     """What the deliveries change in the stored catalogue, and the rows that they have rejected.
 
     A row without an id or with a corrupt ``adult`` flag is rejected. For each other id, the rows
@@ -42,23 +52,17 @@ def catalogue_changes(tables: IncrementalTables, deliveries: DataFrame) -> tuple
     delivered = materialize(parse_by_header(deliveries, CATALOGUE_COLUMNS))
     is_rejected = F.isnull("id") | is_corrupt()
     accepted = delivered.where(~is_rejected)
+    versions = ["id", "exported_at", "file_id"]
     stored = tables.read(STORED_CATALOGUE, only=accepted)
+    stored = materialize(stored.select(*versions, "imdb_id").distinct())
 
-    # On a tie the stored rows come from the very same file, and being marked true they win.
-    offered, held = (
-        rows.select("id", F.struct("exported_at", "file_id", F.lit(is_stored).alias("is_stored")))
-        for rows, is_stored in ((accepted, False), (stored.where("file_id IS NOT NULL"), True))
-    )
-    winners = (
-        offered.union(held)
-        .toDF("id", "version")
+    # On a tie the delivered rows win: either they are the stored ones again, or they came later.
+    newest = materialize(
+        accepted.select(*versions)
+        .union(stored.where("file_id IS NOT NULL").select(*versions))
         .groupBy("id")
-        .agg(F.max("version").alias("newest"))
-        .where("NOT newest.is_stored")
-        .select("id", "newest.file_id")
-    )
-    replacements = lookup_join(accepted, winners, ["id", "file_id"], "semi")
-    return (
-        Change(STORED_CATALOGUE, replacements),
-        Change(REJECTED_ROWS, delivered.where(is_rejected)),
+        .agg(F.max(F.struct("exported_at", "file_id"))["file_id"].alias("file_id"))
     )
+    # Both sides are stored, so Spark knows their sizes and can itself split a hot id.
+    winners = accepted.join(newest, ["id", "file_id"], "semi")
+    return CatalogueUpdate(winners, stored, delivered.where(is_rejected))

@@ -6,20 +6,25 @@ Every form validates the catalogue before it changes a table, and lets a failed
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelgauge.functions.expressions import quoted
+from reelgauge.operators.joins import lookup_join
 from reelgauge.plans.catalogue.clean import validate_catalogue
 from reelgauge.plans.movies.reconcile import MOVIES, FilmSources
-from reelgauge.plans.ratings.load import good_ratings, receive_ratings
+from reelgauge.plans.ratings.counts import store_open_counts
+from reelgauge.plans.ratings.load import good_ratings, read_ratings_csv, receive_ratings
 from reelgauge.plans.wiki.films import typed_films
 from reelgauge.plans.wiki.load import receive_records
 from reelgauge.progress import reporting_progress
 from reelgauge.scratch import materialize
 from reelgauge.session import concurrently
 from reelgauge.sources import tables
-from reelgauge.sources.csv_records import parse_by_header
+from reelgauge.sources.csv_records import parse_by_header, read_csv
 from reelgauge.sources.deliveries import read_delivered_lines, read_deliveries
-from reelgauge.sources.json_records import parse_records
+from reelgauge.sources.json_records import parse_records, read_ordered_lines
 from reelgauge.sources.warehouse import LoadReport, Warehouse
+from reelgauge.sources.wide_tables import COLUMNS_PER_GROUP, read_groups
 
 
 class FilmLocations(NamedTuple):
@@ -56,6 +61,25 @@ def load_film_files(
     return load_film_tables(sources, good_ratings(lines), target)
 
 
+def load_large_film_files(
+    spark: SparkSession, inputs: FilmLocations, order_key: str, target: Warehouse
+) -> list[LoadReport]:
+    """Do what :func:`load_films` does, from files of any size; no file is ever held whole.
+
+    The pages are JSON Lines whose key ``order_key`` numbers them. The catalogue and the ratings
+    are CSV with exactly their usual headers; a malformed row fails the job before a table changes.
+    """
+    records = read_ordered_lines(spark, inputs.wiki, order_key)
+    catalogue_schema = tables.schema_of(**dict.fromkeys(tables.CATALOGUE_COLUMNS, tables.TEXT))
+    catalogue = read_csv(spark, inputs.catalogue, catalogue_schema, multi_line=True)
+    catalogue, ratings = concurrently(
+        spark,
+        lambda: materialize(catalogue),
+        lambda: materialize(read_ratings_csv(spark, inputs.ratings)),
+    )
+    return load_film_tables(FilmSources(typed_films(records), catalogue), ratings, target)
+
+
 def load_film_tables(
     sources: FilmSources, ratings: DataFrame, target: Warehouse
 ) -> list[LoadReport]:
@@ -79,10 +103,42 @@ def load_screened_films(
     sources, ratings = _read_tables(spark, inputs)
     with reporting_progress(spark, "screened film load"):
         validate_catalogue(sources.catalogue)
-        return [
-            target.replace("movies", sources.movies(drop_wrong_matches=True)),
-            target.append("ratings", ratings),
-        ]
+        # Computed first, so that a failure leaves the old table as it was.
+        movies = materialize(sources.movies(drop_wrong_matches=True))
+        return [target.replace("movies", movies), target.append("ratings", ratings)]
+
+
+def load_open_ratings(
+    sources: FilmSources,
+    ratings: DataFrame,
+    target: Warehouse,
+    columns_per_group: int = COLUMNS_PER_GROUP,
+) -> None:
+    """Replace ``movies_ratings`` with the movies and a count column for every rating value found.
+
+    Further groups of count columns go to tables that have one row per ``kaggle_id``.
+    """
+    validate_catalogue(sources.catalogue)
+    movies = materialize(sources.movies())
+
+    def for_movies(number: int, counts: DataFrame) -> DataFrame:
+        rows = movies.select("kaggle_id").distinct() if number else movies
+        counts = counts.withColumnRenamed("movie_id", "kaggle_id")
+        rated = lookup_join(rows, counts, ["kaggle_id"], "left", hot=sources.hot_kaggle_ids)
+        return rated.fillna(0, [quoted(name) for name in counts.columns[1:]])
+
+    store_open_counts(ratings, target, "movies_ratings", columns_per_group, for_movies)
+
+
+def read_open_ratings(source: Warehouse) -> DataFrame:
+    """What :func:`load_open_ratings` stored, with all count columns as the list ``rating_counts``."""
+    movies, *more = read_groups(source, "movies_ratings", "bigint")
+    for group in more:
+        further = lookup_join(movies, group.toDF("kaggle_id", "more"), ["kaggle_id"], null_safe=True)
+        movies = further.withColumn("cells", F.concat("cells", "more")).drop("more")
+    counts = F.arrays_zip("cells.value", "cells.cell")
+    entries = counts.cast("array<struct<rating:double, rating_count:bigint>>")
+    return movies.withColumn("rating_counts", entries).drop("cells")
 
 
 def _read_tables(spark: SparkSession, inputs: FilmLocations) -> tuple[FilmSources, DataFrame]:

@@ -13,6 +13,7 @@ from reelgauge.sources.incremental import scratch_incremental_tables
 from reelgauge.sources.json_records import parse_records
 from reelgauge.sources.tables import read_table, table_path
 from reelgauge.sources.warehouse import scratch_database, scratch_tables
+from reelgauge.sources.wide_tables import COLUMNS_PER_GROUP
 
 _STORED_INPUTS = ("wiki_records", "catalogue", "ratings")
 _DELIVERED_INPUTS = ("wiki_files", "catalogue_files", "rating_files")
@@ -29,6 +30,15 @@ def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return FilmSources.read(spark, data_dir).movies_with_ratings(ratings)
 
 
+def movies_with_open_ratings(
+    spark: SparkSession, data_dir: str, columns_per_group: int = COLUMNS_PER_GROUP
+) -> DataFrame:
+    """Store the movies with a count for every rating value that occurs, and return them."""
+    ratings, target = read_table(spark, data_dir, "ratings"), scratch_tables(spark)
+    load.load_open_ratings(FilmSources.read(spark, data_dir), ratings, target, columns_per_group)
+    return load.read_open_ratings(target)
+
+
 def film_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole film job, and return the size of each table as read back."""
     with scratch_database(spark) as target:

@@ -1,7 +1,8 @@
 """Keeping a stored movies table current from later deliveries, one touched film at a time.
 
 Both sources are stored beside the movies table, because a film that only one of them has today
-may be completed by the other tomorrow. All three tables change in the same commit.
+may be completed by the other tomorrow. All tables change in the same commit, and each is read only
+under the keys that a delivery touches.
 """
 
 import functools
@@ -9,20 +10,31 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.operators.joins import lookup_join
-from reelgauge.plans.catalogue.clean import validate_catalogue
-from reelgauge.plans.catalogue.upsert import STORED_CATALOGUE, catalogue_changes, starting_catalogue
+from reelgauge.plans.catalogue.clean import kept_rows, validate_catalogue
+from reelgauge.plans.catalogue.upsert import (
+    REJECTED_ROWS,
+    STORED_CATALOGUE,
+    catalogue_update,
+    starting_catalogue,
+)
 from reelgauge.plans.movies.reconcile import MOVIES, FilmSources
 from reelgauge.plans.wiki.films import TYPED_FILMS, typed_films
 from reelgauge.scratch import materialize
 from reelgauge.session import concurrently
 from reelgauge.sources.incremental import Change, IncrementalTables, Table
 from reelgauge.sources.json_records import parse_array_files, readable_records
-from reelgauge.sources.tables import LONG, schema_of
+from reelgauge.sources.tables import CATALOGUE_COLUMNS, LONG, TEXT, schema_of
 
 # A page's place among all pages is its file and position; the starting pages have no file.
 STORED_PAGES = Table("pages", schema_of(TYPED_FILMS, file_id=LONG, pos=LONG), keys=("imdb_id",))
 STORED_MOVIES = Table("movies", MOVIES, keys=("imdb_id",), repeated_keys=True)
+# The catalogue is stored by its own id. This copy of its usable rows finds them by film.
+ROWS_BY_FILM = Table(
+    "catalogue_by_film",
+    schema_of(**dict.fromkeys(CATALOGUE_COLUMNS, TEXT)),
+    keys=("imdb_id",),
+    repeated_keys=True,
+)
 
 
 def start_movies(tables: IncrementalTables, records: DataFrame, catalogue: DataFrame) -> None:
@@ -41,6 +53,7 @@ def start_movies(tables: IncrementalTables, records: DataFrame, catalogue: DataF
     tables.commit(
         Change(STORED_PAGES, pages),
         starting_catalogue(catalogue),
+        Change(ROWS_BY_FILM, _usable(catalogue)),
         Change(STORED_MOVIES, FilmSources(pages, catalogue).movies()),
     )
 
@@ -52,32 +65,41 @@ def refresh_movies(
 
     Applying a delivery again changes nothing.
     """
-    new_pages, (replacements, rejections) = concurrently(
+    if not tables.exists(ROWS_BY_FILM):
+        tables.commit(Change(ROWS_BY_FILM, _usable(tables.read(STORED_CATALOGUE))))
+    new_pages, update = concurrently(
         tables.spark,
         lambda: _earlier_pages(tables, wiki_files),
-        lambda: catalogue_changes(tables, catalogue_files),
+        lambda: catalogue_update(tables, catalogue_files),
     )
-    new_rows = materialize(replacements.rows)
+    new_rows = materialize(update.winners)
     validate_catalogue(new_rows)
 
     # A replaced row may have named another film than its successor does; both films are touched.
-    replaced_rows = tables.read(STORED_CATALOGUE, only=new_rows)
+    replaced_rows = update.stored.join(new_rows.select("id").distinct(), "id", "semi")
     named = (rows.select("imdb_id") for rows in (new_pages, new_rows, replaced_rows))
     touched = materialize(functools.reduce(DataFrame.union, named).dropna().distinct())
 
-    old_pages = tables.read(STORED_PAGES, only=touched)
+    old_pages, old_rows = concurrently(
+        tables.spark,
+        lambda: tables.read(STORED_PAGES, only=touched),
+        lambda: materialize(tables.read(ROWS_BY_FILM, only=touched)),
+    )
     pages = old_pages.join(new_pages, "imdb_id", "anti").unionByName(new_pages)
-    old_rows = materialize(lookup_join(tables.read(STORED_CATALOGUE), touched, ["imdb_id"], "semi"))
-    surviving_rows = lookup_join(old_rows, new_rows.select("id").distinct(), ["id"], "anti")
-    rows = surviving_rows.unionByName(new_rows)
+    rows = old_rows.join(new_rows, "id", "anti").unionByName(_usable(new_rows))
     tables.commit(
         Change(STORED_PAGES, new_pages),
         Change(STORED_CATALOGUE, new_rows),
-        rejections,
+        Change(REJECTED_ROWS, update.rejected),
+        Change(ROWS_BY_FILM, rows, cleared=touched),
         Change(STORED_MOVIES, FilmSources(pages, rows).movies(), cleared=touched),
     )
 
 
+def _usable(catalogue: DataFrame) -> DataFrame:
+    return kept_rows(catalogue).where("imdb_id IS NOT NULL").select(*CATALOGUE_COLUMNS)
+
+
 def _earlier_pages(tables: IncrementalTables, wiki_files: DataFrame) -> DataFrame:
     """The delivered pages that are now the first of their film."""
     records = readable_records(parse_array_files(wiki_files))

@@ -24,6 +24,19 @@ MOVIES_WITH_RATINGS = f"""
     SELECT movies.*, {_FILLED_COUNTS} FROM ({MOVIES_RECONCILED}) AS movies
     LEFT JOIN ({RATING_COUNTS_PIVOT}) ON movie_id = kaggle_id"""
 
+MOVIES_WITH_OPEN_RATINGS = f"""
+    WITH movies AS MATERIALIZED ({MOVIES_RECONCILED}),
+    counts AS (
+        SELECT movie_id AS kaggle_id, rating, count(user_id) AS n FROM ratings
+        WHERE movie_id IS NOT NULL AND isfinite(rating) GROUP BY ALL),
+    lists AS (
+        SELECT kaggle_id AS film,
+            list({{'rating': rating, 'rating_count': coalesce(n, 0)}} ORDER BY rating) AS cells
+        FROM (SELECT DISTINCT kaggle_id FROM movies) CROSS JOIN (SELECT DISTINCT rating FROM counts)
+        LEFT JOIN counts USING (kaggle_id, rating) GROUP BY ALL)
+    SELECT movies.*, coalesce(cells, []) AS rating_counts
+    FROM movies LEFT JOIN lists ON film IS NOT DISTINCT FROM kaggle_id"""
+
 FILM_WAREHOUSE_LOAD = f"""
     SELECT unnest(['movies', 'movies_ratings']) AS table_name, count(*) AS row_count,
         unnest([31, 41]) AS column_count

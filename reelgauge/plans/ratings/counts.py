@@ -1,11 +1,15 @@
 """Reducing ratings to counts. Every task aggregates its own rows before anything is shuffled."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.expressions import quoted
 from reelgauge.functions.numbers import is_finite
-from reelgauge.operators.pivot import group_count, open_pivot_counts, pivot_counts
+from reelgauge.operators.pivot import group_count, pivot_counts, spread_counts
+from reelgauge.scratch import materialize
+from reelgauge.sources.warehouse import Warehouse
+from reelgauge.sources.wide_tables import COLUMNS_PER_GROUP, read_cells, replace_wide_table
 
 COUNT_PREFIX = "rating_"
 
@@ -26,22 +30,33 @@ def scale_counts(ratings: DataFrame) -> DataFrame:
     return pivot_counts(ratings, "movie_id", "rating", "user_id", SCALE_COLUMNS)
 
 
-def open_counts(ratings: DataFrame) -> DataFrame:
-    """Like :func:`scale_counts`, with a zero-filled column for every finite value that occurs."""
+def store_open_counts(
+    ratings: DataFrame,
+    target: Warehouse,
+    name: str,
+    columns_per_group: int = COLUMNS_PER_GROUP,
+    finish: Callable[[int, DataFrame], DataFrame] = lambda _, counts: counts,
+) -> None:
+    """Store a wide table like :func:`scale_counts`, zero-filled, for every finite value that occurs.
+
+    ``finish`` may change each numbered group of columns before it is written.
+    """
     finite = ratings.where(is_finite("rating"))
-    return open_pivot_counts(finite, "movie_id", "rating", "user_id", COUNT_PREFIX)
+    counts = materialize(group_count(finite, ["movie_id", "rating"], {"user_id": "count"}))
+
+    def group(number: int, rating_of: dict[str, object]) -> DataFrame:
+        return finish(number, spread_counts(counts, "movie_id", "rating", "count", rating_of))
+
+    column_name = F.concat(F.lit(COUNT_PREFIX), F.col("value").cast("string"))
+    replace_wide_table(target, name, counts.select("rating"), column_name, group, columns_per_group)
 
 
-def summarize_open_counts(wide: DataFrame) -> DataFrame:
-    """Per count column of :func:`open_counts`: its rating, place, total and number of zeros."""
-    names = [name for name in wide.columns if name.startswith(COUNT_PREFIX)]
-    cells = F.array(*map(quoted, names)).cast("array<bigint>")
-    values = F.lit([float(name.removeprefix(COUNT_PREFIX)) for name in names])
+def summarize_open_counts(source: Warehouse, name: str) -> DataFrame:
+    """Per count column of :func:`store_open_counts`: its rating, place, total and zeros."""
     return (
-        wide.select(F.posexplode(cells).alias("pos", "cell"))
-        .groupBy("pos")
+        read_cells(source, name, "bigint")
+        .groupBy(F.col("value").alias("rating"), "pos")
         .agg(F.sum("cell").alias("total"), F.count_if(F.col("cell") == 0).alias("zero_cells"))
-        .select(F.get(values.cast("array<double>"), F.col("pos")).alias("rating"), "*")
     )
 
 

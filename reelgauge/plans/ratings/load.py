@@ -7,8 +7,8 @@ from reelgauge.functions.dates import epoch_to_timestamp
 from reelgauge.functions.numbers import is_finite
 from reelgauge.progress import reporting_progress
 from reelgauge.scratch import materialize
-from reelgauge.sources.csv_records import parse_number_lines
-from reelgauge.sources.deliveries import split_lines, unseen_files
+from reelgauge.sources.csv_records import parse_number_lines, read_csv
+from reelgauge.sources.deliveries import unseen_files
 from reelgauge.sources.incremental import Change, IncrementalTables, Table
 from reelgauge.sources.tables import DOUBLE, LONG, RATINGS, TEXT, schema_of
 from reelgauge.sources.warehouse import LoadReport, Warehouse
@@ -24,10 +24,18 @@ STORED_COUNTS = Table(
     "rating_counts",
     schema_of(movie_id=LONG, rating=DOUBLE, rating_count=LONG, added_count=LONG),
     keys=("movie_id", "rating"),
+    locality="xxhash64(movie_id)",
 )
 COUNTED_FILES = Table("counted_rating_files", _FILES)
 
 
+def read_ratings_csv(spark: SparkSession, location: str) -> DataFrame:
+    """Scan well-formed ratings files in splits. Another header or a bad line fails the action."""
+    types = (field.dataType for field in RATINGS)
+    as_headed = schema_of(**dict(zip(CSV_HEADER.split(","), types)))
+    return read_csv(spark, location, as_headed).toDF(*RATINGS.names)
+
+
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Read delivered lines as ratings; a line that is none keeps its text in ``bad_line``."""
     return parse_number_lines(lines, RATINGS, CSV_HEADER)
@@ -58,14 +66,13 @@ def start_ratings(tables: IncrementalTables, ratings: DataFrame) -> None:
         tables.commit(Change(STORED_RATINGS, ratings.withColumn("file_id", F.lit(None).cast(LONG))))
 
 
-def append_ratings(tables: IncrementalTables, deliveries: DataFrame) -> None:
-    """Append the good lines of every file whose name has not been loaded before.
+def append_ratings(tables: IncrementalTables, files: DataFrame, lines: DataFrame) -> None:
+    """Append the good ``lines`` of those ``files`` whose name has not been loaded before.
 
     The rows and the names of their files are committed together, so no stop can part them.
     """
-    files = unseen_files(deliveries, tables.read(APPENDED_FILES))
-    ratings = good_ratings(parse_rating_lines(split_lines(files)), "file_id")
-    tables.commit(Change(STORED_RATINGS, ratings), Change(APPENDED_FILES, files))
+    files = unseen_files(files, tables.read(APPENDED_FILES))
+    tables.commit(Change(STORED_RATINGS, _ratings_of(files, lines)), Change(APPENDED_FILES, files))
 
 
 def start_counts(tables: IncrementalTables, ratings: DataFrame) -> None:
@@ -75,10 +82,10 @@ def start_counts(tables: IncrementalTables, ratings: DataFrame) -> None:
         tables.commit(Change(STORED_COUNTS, counts.withColumn("added_count", F.lit(0))))
 
 
-def merge_counts(tables: IncrementalTables, deliveries: DataFrame) -> None:
+def merge_counts(tables: IncrementalTables, files: DataFrame, lines: DataFrame) -> None:
     """Add the ratings of files not counted before, writing only the counts that they change."""
-    files = unseen_files(deliveries, tables.read(COUNTED_FILES))
-    added = materialize(_count(good_ratings(parse_rating_lines(split_lines(files)))))
+    files = unseen_files(files, tables.read(COUNTED_FILES))
+    added = materialize(_count(_ratings_of(files, lines)))
     stored = tables.read(STORED_COUNTS, only=added)
     updated = added.join(stored, list(STORED_COUNTS.keys), "left").selectExpr(
         *STORED_COUNTS.keys,
@@ -93,7 +100,8 @@ def export_by_month(ratings: DataFrame, folder: str) -> None:
 
     Ratings without a plausible time go to the month 'unknown'.
     """
-    month = F.date_format(epoch_to_timestamp(F.col("epoch_seconds")), "yyyy-MM")
+    # Formatting would pass the time through the session's zone, which may have skipped that day.
+    month = F.substring(epoch_to_timestamp(F.col("epoch_seconds")).cast("string"), 1, 7)
     (
         ratings.withColumn("rating_month", F.coalesce(month, F.lit("unknown")))
         # Gathers a small month into one file and splits a large one among tasks.
@@ -108,6 +116,10 @@ def read_monthly_export(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema_of(RATINGS, rating_month=TEXT)).parquet(folder)
 
 
+def _ratings_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    return good_ratings(parse_rating_lines(lines.join(files, "file_id", "semi")), "file_id")
+
+
 def _count(ratings: DataFrame) -> DataFrame:
     counted = F.isnotnull("user_id") & F.isnotnull("movie_id") & is_finite("rating")
     return ratings.where(counted).groupBy(*STORED_COUNTS.keys).count()

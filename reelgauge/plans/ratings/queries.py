@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from reelgauge.functions.dates import epoch_to_timestamp
 from reelgauge.functions.numbers import finite, is_finite
 from reelgauge.operators.histograms import histograms
-from reelgauge.operators.ordering import slice_rows
+from reelgauge.operators.ordering import last_rows, slice_rows
 from reelgauge.operators.sampling import sample_rows
 from reelgauge.operators.sketches import estimate_distinct, estimate_quartiles, frequent_values
 from reelgauge.operators.statistics import describe
 from reelgauge.plans.ratings import counts, load, quality
 from reelgauge.scratch import scratch_folder
-from reelgauge.sources.deliveries import read_delivered_lines
+from reelgauge.sources.deliveries import read_delivered_lines, split_lines
 from reelgauge.sources.incremental import scratch_incremental_tables
 from reelgauge.sources.tables import read_table, table_path
-from reelgauge.sources.warehouse import scratch_database, scratch_tables
+from reelgauge.sources.warehouse import copy_in_parts, scratch_database, scratch_tables
+from reelgauge.sources.wide_tables import COLUMNS_PER_GROUP
+
+_RATING_ORDER = ("user_id", "movie_id", "epoch_seconds", "rating")
 
 
 def rating_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +31,13 @@ def rating_counts_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.scale_counts(read_table(spark, data_dir, "ratings"))
 
 
-def rating_counts_open_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_counts_open_pivot(
+    spark: SparkSession, data_dir: str, columns_per_group: int = COLUMNS_PER_GROUP
+) -> DataFrame:
     """Store a pivot with a column for every rating value that occurs, and describe its columns."""
-    target = scratch_tables(spark)
-    target.replace("rating_counts", counts.open_counts(read_table(spark, data_dir, "ratings")))
-    return counts.summarize_open_counts(target.read("rating_counts"))
+    ratings, target = read_table(spark, data_dir, "ratings"), scratch_tables(spark)
+    counts.store_open_counts(ratings, target, "rating_counts", columns_per_group)
+    return counts.summarize_open_counts(target, "rating_counts")
 
 
 def ratings_with_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +70,12 @@ def ratings_slice(
     spark: SparkSession, data_dir: str, start: int = 3600, stop: int = 3605
 ) -> DataFrame:
     """A page of the ratings, by position, when they are sorted by user, film and time."""
-    order = ["user_id", "movie_id", "epoch_seconds", "rating"]
-    return slice_rows(read_table(spark, data_dir, "ratings"), order, start, stop)
+    return slice_rows(read_table(spark, data_dir, "ratings"), _RATING_ORDER, start, stop)
+
+
+def ratings_last_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """The end of the ratings, with positions, when they are sorted by user, film and time."""
+    return last_rows(read_table(spark, data_dir, "ratings"), _RATING_ORDER, count)
 
 
 def ratings_sample(spark: SparkSession, data_dir: str, count: int = 5, seed: int = 0) -> DataFrame:
@@ -120,7 +129,8 @@ def ratings_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ratings, append each delivered file once, and return the table."""
     tables = scratch_incremental_tables(spark)
     load.start_ratings(tables, read_table(spark, data_dir, "ratings"))
-    load.append_ratings(tables, read_table(spark, data_dir, "rating_files"))
+    files = read_table(spark, data_dir, "rating_files")
+    load.append_ratings(tables, files, split_lines(files))
     return tables.read(load.STORED_RATINGS)
 
 
@@ -128,7 +138,8 @@ def rating_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store counts per film and rating, add the delivered files to them, and return them."""
     tables = scratch_incremental_tables(spark)
     load.start_counts(tables, read_table(spark, data_dir, "ratings"))
-    load.merge_counts(tables, read_table(spark, data_dir, "rating_files"))
+    files = read_table(spark, data_dir, "rating_files")
+    load.merge_counts(tables, files, split_lines(files))
     return tables.read(load.STORED_COUNTS)
 
 
@@ -145,3 +156,16 @@ def ratings_monthly_export(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg(finite("rating")).alias("mean_rating"),
         )
     )
+
+
+def sql_table_parallel_copy(
+    spark: SparkSession, data_dir: str, split_column: str = "movie_id", parts: int = 8
+) -> DataFrame:
+    """Store the ratings as a SQL table, copy it to a folder range by range, and return the copy."""
+    target = scratch_tables(spark)
+    with scratch_database(spark) as source:
+        ratings = read_table(spark, data_dir, "ratings")
+        # Sorted files serve a range as an index does: the rest of each file is skipped.
+        source.replace("ratings", ratings.sortWithinPartitions(split_column))
+        copy_in_parts(source, target, "ratings", split_column, parts)
+    return target.read("ratings")

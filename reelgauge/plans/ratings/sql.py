@@ -38,11 +38,17 @@ FILM_RATING_SUMMARIES = f"""
 RATINGS_HISTOGRAM = f"""
     SELECT * EXCLUDE (bins) FROM ({histogram("rating", "ratings", [10])})"""
 
-RATINGS_SLICE = """
+_NUMBERED = """
     SELECT row_number() OVER (
         ORDER BY user_id NULLS FIRST, movie_id NULLS FIRST, epoch_seconds NULLS FIRST,
             rating NULLS FIRST) - 1 AS pos, *
-    FROM ratings QUALIFY pos BETWEEN 3600 AND 3604"""
+    FROM ratings"""
+
+RATINGS_SLICE = f"{_NUMBERED} QUALIFY pos BETWEEN 3600 AND 3604"
+
+RATINGS_LAST_ROWS = f"{_NUMBERED} QUALIFY pos >= count(*) OVER () - 5"
+
+SQL_TABLE_PARALLEL_COPY = "SELECT * FROM ratings"
 
 RATINGS_QUALITY_REPORT = f"""
     SELECT count(*) AS row_count, count(*) - count(user_id) AS null_users,

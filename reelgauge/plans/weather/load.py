@@ -13,6 +13,7 @@ STATION_DAYS = Table(
     "station_days",
     schema_of(station=TEXT, obs_date=DATE, id=LONG, prcp=DOUBLE, tobs=DOUBLE),
     keys=("station", "obs_date"),
+    locality="year(obs_date) * 12 + month(obs_date)",
 )
 REJECTED_READINGS = Table("rejected_readings", MEASUREMENT, keys=("id",))
 

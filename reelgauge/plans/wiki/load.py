@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from reelgauge.operators.records import explode_fields, records_to_table
 from reelgauge.scratch import materialize
 from reelgauge.sources.json_records import parse_array_files, readable_records, unreadable_files
-from reelgauge.sources.tables import TEXTS
 from reelgauge.sources.warehouse import Warehouse
+from reelgauge.sources.wide_tables import COLUMNS_PER_GROUP, read_cells, replace_wide_table
 
 WIDE_TABLE = "wiki_wide"
-WIDE_COLUMNS_TABLE = "wiki_wide_columns"
 UNREADABLE_FILES_TABLE = "unreadable_wiki_files"
 
 
@@ -21,33 +20,25 @@ def receive_records(deliveries: DataFrame, quarantine: Warehouse) -> DataFrame:
     return readable_records(parsed)
 
 
-def write_wide_table(records: DataFrame, target: Warehouse, max_columns: int = 10_000) -> None:
-    """Store the records with a text column per key, and a second table of each column's key.
+def write_wide_table(
+    records: DataFrame, target: Warehouse, columns_per_group: int = COLUMNS_PER_GROUP
+) -> None:
+    """Store the records with a text column for every key, and a table of each column's key.
 
     Column names are numbered, because keys may differ only in ways that column names cannot.
-    More keys than ``max_columns`` fail the job before it writes anything.
     """
-    keys = explode_fields(records).select("field").distinct().limit(max_columns + 1)
-    readable_name = F.regexp_replace(F.lower("field"), "[^a-z0-9]+", "_")
-    columns = materialize(
-        keys.agg(F.sort_array(F.collect_list("field")).alias("fields"))
-        .select(F.posexplode("fields").alias("pos", "field"))
-        .select(F.format_string("c%d_%s", "pos", readable_name).alias("column_name"), "field")
+    readable_name = F.left(F.regexp_replace(F.lower("value"), "[^a-z0-9]+", "_"), F.lit(48))
+    replace_wide_table(
+        target,
+        WIDE_TABLE,
+        explode_fields(records).select("field"),
+        F.format_string("c%d_%s", "pos", readable_name),
+        lambda _, key_of: records_to_table(records, key_of, keep=["record_no"]),
+        columns_per_group,
     )
-    key_of = dict(columns.collect())
-    if len(key_of) > max_columns:
-        raise ValueError(f"the records have more than {max_columns} distinct keys")
-    target.replace(WIDE_TABLE, records_to_table(records, key_of, keep=["record_no"]))
-    target.replace(WIDE_COLUMNS_TABLE, columns)
 
 
 def read_wide_cells(target: Warehouse) -> DataFrame:
     """The stored wide table's non-null cells: ``record_no``, ``field`` and ``cell_text``."""
-    key_of = dict(target.read(WIDE_COLUMNS_TABLE).collect())
-    cells, keys = F.array(*key_of), F.lit(list(key_of.values()))
-    return (
-        target.read(WIDE_TABLE)
-        .select("record_no", F.posexplode(cells.cast(TEXTS)).alias("pos", "cell_text"))
-        .where("cell_text IS NOT NULL")
-        .select("record_no", F.get(keys.cast(TEXTS), F.col("pos")).alias("field"), "cell_text")
-    )
+    cells = read_cells(target, WIDE_TABLE, "string").where("cell IS NOT NULL")
+    return cells.selectExpr("record_no", "value AS field", "cell AS cell_text")

@@ -12,7 +12,7 @@ from reelgauge.operators.records import drop_sparse_fields, field_sparsity, key_
 from reelgauge.plans.wiki import audits, films, load
 from reelgauge.plans.wiki.fields import field_value
 from reelgauge.scratch import materialize
-from reelgauge.sources.json_records import parse_records, read_records
+from reelgauge.sources.json_records import parse_records, read_records, unwrap_numbers, wrap_numbers
 from reelgauge.sources.tables import read_table, table_path
 from reelgauge.sources.warehouse import scratch_tables
 
@@ -101,12 +101,13 @@ def running_times_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 def wiki_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects in the delivered JSON files, by file and position; broken files go aside."""
     deliveries = read_table(spark, data_dir, "wiki_files")
+    deliveries = deliveries.withColumn("file_text", wrap_numbers(F.col("file_text")))
     return load.receive_records(deliveries, quarantine=scratch_tables(spark)).select(
         "file_id",
         "pos",
         F.sort_array(F.map_keys("record")).alias("field_names"),
         as_string(field_value("title")).alias("title"),
-        F.to_json("record").alias("record_json"),
+        unwrap_numbers(F.to_json("record")).alias("record_json"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from reelgauge.functions.expressions import let, quoted
 from reelgauge.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER, is_finite
 from reelgauge.operators.rows import with_columns_once
-from reelgauge.sources.deliveries import file_content, spread_pieces
+from reelgauge.sources.deliveries import explode_pieces, file_content
 
 # The CSV grammar. A quote is special only at the start of a field, and a carriage return only
 # before a line feed. Possessive repeats keep matching linear and off the call stack.
@@ -27,7 +27,7 @@ def read_csv(
 ) -> DataFrame:
     """Scan CSV files whose header matches ``schema``; any other header or malformed row fails.
 
-    With ``multi_line``, quoted fields may hold line breaks, and each file is read by one task.
+    With ``multi_line``, quoted fields may hold line breaks, and each file is streamed by one task.
     """
     return spark.read.csv(
         location,
@@ -55,7 +55,7 @@ def parse_by_header(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
         "_records", F.regexp_extract_all(file_content(), F.lit(_RECORD), 0)
     ).withColumn("_places", let(F.transform(_fields(F.get("_records", 0)), _unquoted), places))
     data_records = F.slice("_records", 2, F.size("_records"))
-    records = spread_pieces(files, data_records, "exported_at", "_places")
+    records = explode_pieces(files, data_records, "exported_at", "_places")
 
     def bind(fields: Column) -> Column:
         return F.transform(F.transform("_places", lambda place: F.get(fields, place)), _unquoted)

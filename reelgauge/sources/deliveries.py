@@ -7,43 +7,60 @@ raw files themselves.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgauge.functions.dates import epoch_to_timestamp
 from reelgauge.functions.text import without_byte_order_mark
 from reelgauge.operators.ordering import with_place
 from reelgauge.scratch import materialize
-from reelgauge.sources.tables import DELIVERIES
+from reelgauge.session import group_limit
+from reelgauge.sources.incremental import Change, IncrementalTables, Table
+from reelgauge.sources.tables import DELIVERIES, LONG, TEXT, schema_of
+
+FILE_LEDGER = Table("file_ledger", schema_of(file_path=TEXT, millis=LONG, length=LONG, file_id=LONG))
 
 _PIECES_PER_BLOCK = 256
-_FILE_IDS_PER_SECOND = 10**9
+_BYTES_PER_PIECE = 100
+_FILE_IDS_PER_MILLISECOND = 10**6
 
 
-def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
+def read_deliveries(
+    spark: SparkSession, location: str, ledger: IncrementalTables | None = None
+) -> DataFrame:
     """One row per file: ``file_id`` (order of arrival), ``file_name``, ``exported_at``, and text.
 
-    Raw files are dated and numbered by the time at which they were last changed, so a later
-    delivery gets higher numbers even if the earlier files have been taken away.
+    Raw files are dated and numbered by the millisecond in which they were last changed, so a later
+    delivery gets higher numbers even if the earlier files have been taken away. Jobs that keep a
+    store pass it as ``ledger``: a file then keeps its number for good, and a new one gets a higher
+    number than all before it, whatever its time.
     """
     if _is_table(location):
         return spark.read.schema(DELIVERIES).parquet(location)
     texts = spark.read.text(location, wholetext=True)
-    return _with_file_facts(texts, location).withColumnRenamed("value", "file_text")
+    return _with_file_facts(texts, location, ledger).withColumnRenamed("value", "file_text")
+
 
+def list_deliveries(spark: SparkSession, location: str, ledger: IncrementalTables) -> DataFrame:
+    """The ``file_id`` and ``file_name`` of each file, without reading any."""
+    if _is_table(location):
+        return read_deliveries(spark, location).select("file_id", "file_name")
+    return _numbered_files(spark, location, ledger).select("file_id", "file_name")
 
-def read_delivered_lines(spark: SparkSession, location: str) -> DataFrame:
+
+def read_delivered_lines(
+    spark: SparkSession, location: str, ledger: IncrementalTables | None = None
+) -> DataFrame:
     """One row per line: ``file_id``, ``file_name`` and the ``line`` without its ending.
 
     Raw files are read in splits, so they may be of any size.
     """
     if _is_table(location):
         return split_lines(read_deliveries(spark, location))
-    lines = _with_file_facts(spark.read.text(location, lineSep="\n"), location)
+    lines = _with_file_facts(spark.read.text(location, lineSep="\n"), location, ledger)
     line = F.regexp_replace("value", r"\r\z", "")
     return lines.select("file_id", "file_name", line.alias("line"))
 
 
 def split_lines(deliveries: DataFrame) -> DataFrame:
     """The lines of whole files, in the form of :func:`read_delivered_lines`."""
-    lines = spread_pieces(deliveries, F.split(file_content(), r"\r?\n"), "file_name")
+    lines = explode_pieces(deliveries, F.split(file_content(), r"\r?\n"), "file_name")
     return lines.selectExpr("file_id", "file_name", "piece AS line")
 
 
@@ -52,44 +69,54 @@ def file_content() -> Column:
     return without_byte_order_mark(F.col("file_text"))
 
 
-def spread_pieces(files: DataFrame, pieces: Column, *keep: str) -> DataFrame:
+def explode_pieces(files: DataFrame, pieces: Column, *keep: str) -> DataFrame:
     """One row per element of each file's ``pieces``: ``file_id``, ``keep``, ``pos`` and ``piece``.
 
-    File sizes are skewed, so the pieces are dealt out in blocks and the work on a large file does
-    not stay with the task that read it.
+    The pieces of an oversized file are dealt out in blocks, so that the work on it does not stay
+    with the task that read it. Those of all other files are not shuffled.
     """
-    rows = files.select("file_id", *keep, F.posexplode(pieces).alias("pos", "piece"))
-    return rows.repartition("file_id", F.expr(f"pos DIV {_PIECES_PER_BLOCK}"))
+    is_oversized = F.octet_length("file_text") > _BYTES_PER_PIECE * group_limit(files.sparkSession)
+    usual, oversized = (
+        files.where(wanted).select("file_id", *keep, F.posexplode(pieces).alias("pos", "piece"))
+        for wanted in (~is_oversized.eqNullSafe(True), is_oversized)
+    )
+    return usual.union(oversized.repartition("file_id", F.expr(f"pos DIV {_PIECES_PER_BLOCK}")))
 
 
-def unseen_files(deliveries: DataFrame, seen: DataFrame) -> DataFrame:
-    """The first sending of each file whose ``file_name`` is not in ``seen``."""
-    first = deliveries.groupBy("file_name").agg(F.min("file_id").alias("file_id"))
-    # Once stored, the list has a known size, so Spark can broadcast it and not shuffle the texts.
-    unseen = materialize(first.join(seen, "file_name", "anti").select("file_id"))
-    return deliveries.join(unseen, "file_id", "semi")
+def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """The ``file_id`` and ``file_name`` of the first sending of each name not in ``seen``."""
+    first = files.groupBy("file_name").agg(F.min("file_id").alias("file_id"))
+    # Once stored, the list has a known size, so Spark can broadcast it and not shuffle the lines.
+    return materialize(first.join(seen, "file_name", "anti"))
 
 
 def _is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _with_file_facts(text: DataFrame, location: str) -> DataFrame:
-    listing = (
-        text.sparkSession.read.format("binaryFile")
-        .load(location)
-        .selectExpr(
-            "_metadata.file_path",
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "unix_seconds(modificationTime) AS second",
-            "modificationTime",
-        )
-    )
-    second = F.col("second")
-    files = with_place(listing, ["modificationTime", "file_path"], ["second"]).select(
-        "file_path",
-        (second * _FILE_IDS_PER_SECOND + F.col("place")).alias("file_id"),
-        "file_name",
-        epoch_to_timestamp(second).alias("exported_at"),
-    )
+def _with_file_facts(text: DataFrame, location: str, ledger: IncrementalTables | None) -> DataFrame:
+    files = _numbered_files(text.sparkSession, location, ledger)
     return files.join(text.select("_metadata.file_path", "value"), "file_path").drop("file_path")
+
+
+def _numbered_files(spark: SparkSession, location: str, ledger: IncrementalTables | None) -> DataFrame:
+    listing = spark.read.load(location, "binaryFile").selectExpr(
+        "_metadata.file_path",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "unix_millis(modificationTime) AS millis",
+        "length",
+    )
+    by_time = F.col("millis") * _FILE_IDS_PER_MILLISECOND
+    if ledger is None:
+        placed = with_place(listing, ["file_path"], ["millis"])
+        numbered = placed.withColumn("file_id", by_time + F.col("place"))
+    else:
+        identity, known = ["millis", "file_path", "length"], ledger.read(FILE_LEDGER)
+        new = listing.join(known, identity, "anti")
+        if not new.isEmpty():
+            (last_id,) = known.agg(F.max("file_id")).first()
+            file_id = F.greatest(by_time, F.lit(last_id)) + F.col("place")
+            ledger.commit(Change(FILE_LEDGER, with_place(new, identity).withColumn("file_id", file_id)))
+        numbered = listing.join(ledger.read(FILE_LEDGER), identity)
+    exported_at = "TIMESTAMP_NTZ '1970-01-01' + millis * INTERVAL '0.001' SECOND AS exported_at"
+    return materialize(numbered.selectExpr("file_path", "file_id", "file_name", exported_at))

@@ -8,15 +8,17 @@ Every commit adds one subfolder to each table that it changes, and then one empt
 Readers ignore subfolders without a marker, so a commit changes all of its tables or none, wherever
 it is stopped. For a table with keys, the rows of the latest commit that names a key are that key's
 rows. The cost of a commit therefore follows the size of the change and not that of the table.
-One job at a time may write to a root.
+A keyed table's first commit, and each that stores it whole, is partitioned by key, so reading some
+keys opens only their part of it. One job at a time may write to a root.
 """
 
 import functools
 import logging
 import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -24,12 +26,16 @@ from reelgauge.folders import child_names, create_marker
 from reelgauge.operators.joins import hot_keys, lookup_join
 from reelgauge.operators.rows import keep_last
 from reelgauge.scratch import scratch_folder
-from reelgauge.session import concurrently
+from reelgauge.session import concurrently, group_limit
 from reelgauge.sources.tables import LONG, schema_of
 
 log = logging.getLogger(__name__)
 
 _WHOLE_TABLE = "-whole"
+_MERGED_CHANGES = "-merged"
+_SLOTS = 4096
+# The partition column's name ends in the number of parts, a power of two up to that of slots.
+_PART_OF = "part_of_"
 
 
 @dataclass(frozen=True)
@@ -38,6 +44,8 @@ class Table:
 
     ``repeated_keys`` says that a key may have many rows, which are always replaced together.
     As in SQL, a null key matches nothing and so is never replaced, unless ``null_safe`` is set.
+    ``locality`` is SQL for a number that keys share if they tend to change together, such as their
+    month. Without it, keys are spread by their hash.
     """
 
     name: str
@@ -45,6 +53,13 @@ class Table:
     keys: tuple[str, ...] = ()
     repeated_keys: bool = False
     null_safe: bool = False
+    locality: str | None = None
+
+    def slot(self) -> Column:
+        """Which of a fixed number of slots a row's key falls into."""
+        keys = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
+        number = F.zeroifnull(F.expr(self.locality)) if self.locality else F.xxhash64(*keys)
+        return F.pmod(number, F.lit(_SLOTS))
 
 
 @dataclass(frozen=True)
@@ -62,7 +77,8 @@ class Change:
 class IncrementalTables:
     """The tables under one root folder.
 
-    A keyed table is compacted once it has ``compact_after`` commits since it was last stored whole.
+    Once a keyed table has more than ``compact_after`` commits, its changes are merged into one. It
+    is stored whole again only when they have grown to half its size.
     """
 
     def __init__(self, spark: SparkSession, root: str, compact_after: int = 32):
@@ -77,41 +93,45 @@ class IncrementalTables:
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """The table as of now, or its rows with the keys that occur in ``only``.
 
-        Later commits do not change the DataFrame. ``only`` should repeat keys only if the table
-        does. If it is stored and small, Spark broadcasts it and does not shuffle the table's rows.
+        Later commits do not change the DataFrame. ``only`` is read twice, so it should be stored.
         """
         commits = self._live_commits(table)
         if not table.keys or not commits:
-            return self._visible(self._scan(table, commits))
+            return self._visible(table, self._scan(table, commits))
 
         keys = table.keys
         base, later = self._scan(table, commits[:1]), self._scan(table, commits[1:])
-        needs_join = len(commits) > 1 or only is not None
-        hot = hot_keys(base.union(later), keys) if needs_join and table.repeated_keys else []
-        join = functools.partial(lookup_join, on=keys, hot=hot, null_safe=table.null_safe)
+        are_few = False
         if only is not None:
-            wanted = only.select(*keys).distinct() if table.repeated_keys else only.select(*keys)
-            base, later = join(base, wanted, how="semi"), join(later, wanted, how="semi")
+            wanted_in_slot = dict(only.groupBy(table.slot()).count().collect())
+            base = _in_slots(base, wanted_in_slot)
+            are_few = sum(wanted_in_slot.values()) <= group_limit(self.spark)
+
+        # Few keys are sent to the rows, which then stay where they are, however hot a key is.
+        is_shuffled = not are_few and (len(commits) > 1 or only is not None)
+        stored_keys = base.select(*keys).union(later.select(*keys))
+        hot = hot_keys(stored_keys, keys) if is_shuffled and table.repeated_keys else []
+
+        def join(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+            lookup = F.broadcast(lookup) if are_few else lookup
+            return lookup_join(rows, lookup, keys, how, hot=hot, null_safe=table.null_safe)
+
+        if only is not None:
+            wanted = only.select(*keys) if are_few else only.select(*keys).distinct()
+            base, later = join(base, wanted, "semi"), join(later, wanted, "semi")
         if len(commits) == 1:
-            return self._visible(base)
+            return self._visible(table, base)
 
         changed = later.groupBy(*keys).agg(F.max("_commit").alias("_latest"))
-        if len(commits) == 2:
-            current = later
-        elif table.repeated_keys:
-            current = join(later, changed).where("_commit = _latest").drop("_latest")
-        else:
-            # Within one commit, a key's new row outranks the mark that clears the key.
-            ranked = later.withColumn("_rank", F.expr("2 * _commit + int(NOT _cleared)"))
-            current = keep_last(ranked, keys, ["_rank"]).drop("_rank")
-        return self._visible(join(base, changed, how="anti").unionByName(current))
+        current = later if len(commits) == 2 else _latest_rows(table, later, changed, join)
+        return self._visible(table, join(base, changed, "anti")).union(self._visible(table, current))
 
     def commit(self, *changes: Change) -> None:
         """Apply changes to one or more tables as a single step."""
         self._publish(changes)
         for table in (change.table for change in changes):
             if table.keys and len(self._live_commits(table)) > self.compact_after:
-                self.compact(table)
+                self._merge_changes(table)
 
     def compact(self, table: Table) -> None:
         """Store the table whole, so that readers have no changes to merge."""
@@ -123,6 +143,17 @@ class IncrementalTables:
         names = child_names(self.spark, f"{self.root}/{table.name}")
         return [self._folder(table, name) for name in names if name not in live]
 
+    def _merge_changes(self, table: Table) -> None:
+        commits = self._live_commits(table)
+        base, later = self._scan(table, commits[:1]), self._scan(table, commits[1:])
+        if 2 * later.count() >= base.count():
+            self.compact(table)
+            return
+        changed = later.groupBy(*table.keys).agg(F.max("_commit").alias("_latest"))
+        join = functools.partial(lookup_join, on=table.keys, null_safe=table.null_safe)
+        rows = self._visible(table, _latest_rows(table, later, changed, join))
+        self._publish((Change(table, rows, cleared=changed),), suffix=_MERGED_CHANGES)
+
     def _publish(self, changes: tuple[Change, ...], suffix: str = "") -> None:
         earlier = self._markers()
         number = len(earlier)
@@ -141,11 +172,19 @@ class IncrementalTables:
             cleared = change.cleared.selectExpr(*table.keys, "true AS _cleared")
             rows = rows.unionByName(cleared, allowMissingColumns=True)
         stamped = rows.withColumn("_commit", F.lit(number)).to(_stored_schema(table))
-        stamped.write.parquet(self._folder(table, commit))
+        folder = self._folder(table, commit)
+        if not table.keys or (self.exists(table) and not commit.endswith(_WHOLE_TABLE)):
+            stamped.write.parquet(folder)
+            return
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        parts = min(1 << (tasks.bit_length() - 1), _SLOTS)
+        part = f"{_PART_OF}{parts}"
+        divided = stamped.withColumn(part, table.slot() % parts).hint("rebalance", part)
+        divided.write.parquet(folder, partitionBy=part)
 
     @staticmethod
-    def _visible(stored: DataFrame) -> DataFrame:
-        return stored.where("NOT _cleared").drop("_commit", "_cleared")
+    def _visible(table: Table, stored: DataFrame) -> DataFrame:
+        return stored.where("NOT _cleared").selectExpr(*table.schema.names)
 
     def _scan(self, table: Table, commits: list[str]) -> DataFrame:
         schema = _stored_schema(table)
@@ -156,8 +195,8 @@ class IncrementalTables:
     def _live_commits(self, table: Table) -> list[str]:
         written = set(child_names(self.spark, f"{self.root}/{table.name}"))
         commits = [commit for commit in self._markers() if commit in written]
-        whole = [index for index, commit in enumerate(commits) if commit.endswith(_WHOLE_TABLE)]
-        return commits[max(whole, default=0) :]
+        commits = _from_last(commits, _WHOLE_TABLE)
+        return commits[:1] + _from_last(commits[1:], _MERGED_CHANGES)
 
     def _markers(self) -> list[str]:
         return child_names(self.spark, f"{self.root}/_commits")
@@ -173,3 +212,24 @@ def scratch_incremental_tables(spark: SparkSession) -> IncrementalTables:
 
 def _stored_schema(table: Table) -> StructType:
     return schema_of(table.schema, _cleared=BooleanType(), _commit=LONG)
+
+
+def _from_last(commits: list[str], suffix: str) -> list[str]:
+    marked = [index for index, commit in enumerate(commits) if commit.endswith(suffix)]
+    return commits[max(marked, default=0) :]
+
+
+def _in_slots(base: DataFrame, slots: Iterable[int]) -> DataFrame:
+    part = base.columns[-1]
+    if not part.startswith(_PART_OF):
+        return base
+    parts = int(part.removeprefix(_PART_OF))
+    return base.where(F.col(part).isin({slot % parts for slot in slots}))
+
+
+def _latest_rows(table: Table, later: DataFrame, changed: DataFrame, join: Callable) -> DataFrame:
+    if table.repeated_keys:
+        return join(later, changed).where("_commit = _latest")
+    # Within one commit, a key's new row outranks the mark that clears the key.
+    ranked = later.withColumn("_rank", F.expr("2 * _commit + int(NOT _cleared)"))
+    return keep_last(ranked, table.keys, ["_rank"])

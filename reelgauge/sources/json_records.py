@@ -4,15 +4,28 @@ A key that comes twice in an object has its last value. Spark's JSON parser does
 the session setting ``spark.sql.variant.allowDuplicateKeys``, which these readers turn on.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgauge.functions.records import RECORD_TYPE
+from reelgauge.functions.records import RECORD_TYPE, without_keys
 from reelgauge.operators.rows import with_columns_once
-from reelgauge.sources.deliveries import file_content, read_deliveries, spread_pieces
-
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of the delivered text"
+from reelgauge.sources.deliveries import explode_pieces, file_content, read_deliveries
+
+_NO_LIMIT = str(2**31 - 1)
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+}
+# A variant holds 128 MiB, and may take a few times the bytes of its JSON text.
+_SURELY_FITS_BYTES = 32 << 20
+# Random, so that no delivered text can hold it.
+_MARK = uuid.uuid4().hex
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
 def read_records(spark: SparkSession, location: str, *, json_lines: bool = False) -> DataFrame:
@@ -25,14 +38,38 @@ def read_records(spark: SparkSession, location: str, *, json_lines: bool = False
     return readable_records(parse_array_files(read_deliveries(spark, location)))
 
 
+def read_ordered_lines(spark: SparkSession, location: str, order_key: str) -> DataFrame:
+    """The objects in JSON Lines files, whose key ``order_key`` becomes the column ``record_no``.
+
+    Lines that are no JSON object are skipped. An object without such a number fails the action.
+    """
+    records = read_records(spark, location, json_lines=True).where("size(record) > 0")
+    number = F.col("record")[order_key].try_cast("bigint")
+    missing = F.raise_error(F.lit(f"a record has no number under the key {order_key!r}"))
+    return records.select(
+        F.coalesce(number, missing).alias("record_no"),
+        without_keys(F.col("record"), [order_key]).alias("record"),
+    )
+
+
 def parse_records(df: DataFrame, column: str = "record_json") -> DataFrame:
-    """Replace a column of JSON text with ``record``. Text that is no JSON object has no keys."""
+    """Replace a column of JSON text with ``record``. Text that is no JSON object has no keys.
+
+    Unreadable text of over 32 MiB fails the action, because it may be valid and only too large.
+    """
     _let_last_key_win(df)
-    parsed = df.withColumn("_json", F.try_parse_json(_with_end_mark(F.col(column))))
-    is_whole = F.try_variant_get("_json", "$[1][0]", "string") == _END_MARK
+    marked = _with_end_mark(F.col(column))
+    # The quick parser refuses very long strings and numbers, which the other can be told to take.
+    value = F.coalesce(
+        F.try_parse_json(marked),
+        F.from_json(marked, "variant", _STRICT_JSON),
+        _fail_if_huge(F.col(column)),
+    )
+    is_whole = F.try_variant_get("_json", "$[1][0]", "string") == _MARK
     record = F.when(is_whole, F.try_variant_get("_json", "$[0]", RECORD_TYPE))
     no_keys = F.create_map().cast(RECORD_TYPE)
-    return with_columns_once(parsed, record=F.coalesce(record, no_keys)).drop(column, "_json")
+    parsed = with_columns_once(df.withColumn("_json", value), record=F.coalesce(record, no_keys))
+    return parsed.drop(column, "_json")
 
 
 def parse_array_files(deliveries: DataFrame) -> DataFrame:
@@ -44,14 +81,14 @@ def parse_array_files(deliveries: DataFrame) -> DataFrame:
     _let_last_key_win(deliveries)
     # Each element is a variant of its own, so the size limit of a variant does not bound a file.
     arrays = F.from_json(_with_end_mark(file_content()), "array<array<variant>>", _STRICT_JSON)
-    is_whole = F.get(F.get("_arrays", 1), 0).try_cast("string") == _END_MARK
+    is_whole = F.get(F.get("_arrays", 1), 0).try_cast("string") == _MARK
     files = (
         deliveries.withColumn("_arrays", arrays)
         .withColumn("_elements", F.when(is_whole, F.get("_arrays", 0)))
         .withColumn("_unreadable", F.isnull("_elements"))
     )
     pieces = F.coalesce("_elements", F.array(F.lit(None).cast("variant")))
-    elements = spread_pieces(files, pieces, "file_name", "_unreadable")
+    elements = explode_pieces(files, pieces, "file_name", "_unreadable")
     return (
         with_columns_once(elements, record=F.col("piece").try_cast(RECORD_TYPE))
         .where("record IS NOT NULL OR _unreadable")
@@ -59,6 +96,20 @@ def parse_array_files(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def wrap_numbers(json_text: Column) -> Column:
+    """Put each number's digits into a marked list, where parsing cannot round them.
+
+    Valid text stays valid and invalid text invalid. :func:`unwrap_numbers` undoes it.
+    """
+    up_to_a_number = rf'\G((?:{_JSON_STRING}|[^"0-9-]++)*+)({_JSON_NUMBER})'
+    return F.regexp_replace(json_text, up_to_a_number, f'$1["{_MARK}","$2"]')
+
+
+def unwrap_numbers(json_text: Column) -> Column:
+    """Compact JSON text with the numbers of :func:`wrap_numbers` as they were first written."""
+    return F.regexp_replace(json_text, rf'\["{_MARK}","([^"]++)"\]', "$1")
+
+
 def readable_records(parsed_files: DataFrame) -> DataFrame:
     """The records in a result of :func:`parse_array_files`."""
     return parsed_files.where("record IS NOT NULL").select("file_id", "pos", "record")
@@ -71,7 +122,13 @@ def unreadable_files(parsed_files: DataFrame) -> DataFrame:
 
 def _with_end_mark(text: Column) -> Column:
     """Spark stops after the first JSON value; reaching a mark behind it shows there was no more."""
-    return F.concat(F.lit("["), text, F.lit(f',["{_END_MARK}"]]'))
+    return F.concat(F.lit("["), text, F.lit(f',["{_MARK}"]]'))
+
+
+def _fail_if_huge(text: Column) -> Column:
+    size = F.octet_length(text)
+    message = F.format_string("a JSON record of %d bytes is invalid or too large to parse", size)
+    return F.when(size > _SURELY_FITS_BYTES, F.raise_error(message))
 
 
 def _let_last_key_win(df: DataFrame) -> None:

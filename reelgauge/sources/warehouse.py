@@ -1,12 +1,15 @@
 """Places that hold whole tables: a folder, a database of Spark's catalog, or a JDBC database."""
 
+import functools
 import logging
+import math
 import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from reelgauge.folders import child_names, full_address
 from reelgauge.functions.expressions import quoted
+from reelgauge.functions.numbers import finite
 from reelgauge.scratch import materialize, scratch_folder
 from reelgauge.sources.tables import table_path
 
@@ -44,6 +48,21 @@ class Warehouse(ABC):
     def read(self, name: str) -> DataFrame:
         """Scan a table with the schema that the store reports."""
 
+    def read_in_parts(self, name: str, column: str, parts: int) -> DataFrame:
+        """Scan a whole table as at most ``parts`` ranges of a numeric column, side by side.
+
+        The ranges are equally wide between the column's extremes. The first also takes nulls, and
+        the outer two are open, so every row is in exactly one.
+        """
+        table, value = self.read(name), F.col(quoted(column))
+        low, high = _whole_bounds(*table.agg(F.min(finite(value)), F.max(finite(value))).first())
+        cuts = sorted({low + (high - low) * part // parts for part in range(1, parts)})
+        if not cuts:
+            return table
+        inner = [(value >= start) & (value < end) for start, end in pairwise(cuts)]
+        ranges = [(value < cuts[0]) | value.isNull(), *inner, value >= cuts[-1]]
+        return functools.reduce(DataFrame.union, map(table.where, ranges))
+
     def replace(self, name: str, df: DataFrame) -> LoadReport:
         """Replace a table's definition and rows. Safe to repeat after a stop."""
         return self._load(self._replace, name, df)
@@ -150,7 +169,7 @@ class JdbcWarehouse(Warehouse):
     """Tables of a SQL database. Lists, maps and structs are stored as JSON text.
 
     ``options`` go to Spark's JDBC source: ``user``, ``password``, ``batchsize`` and so on.
-    ``split_columns`` names, per table, a whole-number column by which to read it in parallel.
+    ``split_columns`` names, per table, a numeric column by which to read it in parallel.
     At most ``connections`` tasks use a table at once, each in a transaction of its own.
     """
 
@@ -167,12 +186,21 @@ class JdbcWarehouse(Warehouse):
         self.split_columns = dict(split_columns or {})
 
     def read(self, name: str) -> DataFrame:
-        column = self.split_columns.get(name)
-        if column is not None:
-            low, high = self._scan(name).agg(F.min(column), F.max(column)).first()
-            if low is not None:
-                return self._scan(name, partitionColumn=column, lowerBound=low, upperBound=high)
-        return self._scan(name)
+        if name not in self.split_columns:
+            return self._scan(name)
+        parts = int(self.options["numPartitions"])
+        return self.read_in_parts(name, self.split_columns[name], parts)
+
+    def read_in_parts(self, name: str, column: str, parts: int) -> DataFrame:
+        # The database finds the bounds; Spark would fetch the whole column over one connection.
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+        spelled = {stored.lower(): stored for stored in self._scan(name).columns}[column.lower()]
+        value = dialect.quoteIdentifier(spelled)
+        extremes = f"(SELECT MIN({value}) AS low, MAX({value}) AS high FROM {name}) extremes"
+        low, high = _whole_bounds(*self._scan(extremes).collect()[0])
+        return self._scan(
+            name, partitionColumn=spelled, lowerBound=low, upperBound=high, numPartitions=parts
+        )
 
     def _replace(self, name: str, df: DataFrame) -> None:
         self._write(name, df, "overwrite", truncate=False)
@@ -208,6 +236,15 @@ def copy_tables(source: Warehouse, target: Warehouse, names: Iterable[str]) -> l
     return [target.replace(name, source.read(name)) for name in names]
 
 
+def copy_in_parts(
+    source: Warehouse, target: Warehouse, name: str, split_column: str, parts: int
+) -> LoadReport:
+    """Copy a table, which needs no key, as ranges of a numeric column that are read in parallel."""
+    if parts < 1:
+        raise ValueError("a table is read in at least one part")
+    return target.replace(name, source.read_in_parts(name, split_column, parts))
+
+
 @contextmanager
 def scratch_database(spark: SparkSession) -> Iterator[CatalogWarehouse]:
     """A new, empty database that is taken out of the catalog again on leaving.
@@ -227,6 +264,14 @@ def scratch_tables(spark: SparkSession) -> FolderWarehouse:
     return FolderWarehouse(spark, scratch_folder(spark, "tables"))
 
 
+def _whole_bounds(low: float | None, high: float | None) -> tuple[int, int]:
+    """Whole numbers near a column's extremes. They only balance the parts and exclude no row."""
+    if low is None or math.isnan(low) or math.isnan(high):
+        return 0, 0
+    low, high = (min(max(bound, -(2**62)), 2**62 - 1) for bound in (low, high))
+    return math.floor(low), math.ceil(high)
+
+
 def _refuse_own_input(df: DataFrame, path: str) -> None:
     """Spark would empty the path before reading it, and the rows would be gone."""
     if child_names(df.sparkSession, path):

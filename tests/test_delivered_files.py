@@ -7,6 +7,8 @@ import os
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelgauge.plans.catalogue.queries import catalogue_files_read
@@ -15,11 +17,19 @@ from reelgauge.plans.wiki.load import UNREADABLE_FILES_TABLE, receive_records
 from reelgauge.plans.wiki.queries import wiki_files_read
 from reelgauge.sources.csv_records import parse_by_header, read_csv
 from reelgauge.sources.deliveries import read_delivered_lines, read_deliveries, split_lines
-from reelgauge.sources.json_records import read_records
+from reelgauge.sources.json_records import parse_records, read_records
 from reelgauge.sources.tables import CATALOGUE_COLUMNS
 from reelgauge.sources.warehouse import FolderWarehouse
 from tests.awkward_tables import BOM
-from tests.support import assert_same_rows, deliveries, delivery, records, rows_of, run_sql
+from tests.support import (
+    assert_same_rows,
+    deliveries,
+    delivery,
+    records,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -66,6 +76,23 @@ def test_text_that_is_not_strictly_one_json_object_has_no_keys(spark):
     assert {size for (size,) in rows_of(records(spark, *texts).selectExpr("size(record)"))} == {0}
 
 
+def test_a_huge_record_is_read_or_fails_loudly(spark):
+    def with_plot(chars, ending):
+        text = F.concat(F.lit('{"Director": 1, "Plot": "'), F.repeat(F.lit("x"), "id"), F.lit(ending))
+        return parse_records(spark.range(chars, chars + 1).select(text.alias("record_json"))).select(F.map_keys("record"))
+
+    assert with_plot(20_000_100, '"}').first()[0] == ["Director", "Plot"]
+    with pytest.raises(SparkRuntimeException, match="too large"):
+        with_plot(34_000_000, "").first()
+
+
+def test_numbers_in_json_files_keep_their_digits(spark, tmp_path):
+    record = f'{{"a":1e999,"b":[{"1234567" * 7},-0.10],"c":"3 \\" 4","title":5}}'
+    texts = [f"[7, {record}]", '[{"a":1}],["end of the delivered text"]', "[{1:2}]", '[{"a":01}]']
+    data_dir = write_tables(tmp_path, wiki_files=[delivery(n, text) for n, text in enumerate(texts)])
+    assert rows_of(wiki_files_read(spark, data_dir)) == [(0, 1, [*"abc", "title"], None, record)]
+
+
 def test_json_lines_keep_key_case_and_null_values(spark, tmp_path):
     (tmp_path / "pages.jsonl").write_text('{"A": null, "a": ["x"]}\n\n{}\n')
     pages = read_records(spark, str(tmp_path), json_lines=True)
@@ -104,7 +131,7 @@ def test_a_folder_of_raw_files_is_numbered_by_arrival(spark, tmp_path):
         (tmp_path / name).write_bytes(text.encode())
         os.utime(tmp_path / name, (seconds, seconds))
 
-    early, late = (1, "z.csv"), (86_400 * 10**9 + 1, "a b.csv")
+    early, late = (1, "z.csv"), (86_400_000 * 10**6 + 1, "a b.csv")
     files = read_deliveries(spark, str(tmp_path))
     facts = files.selectExpr("file_id", "file_name", "string(exported_at)")
     assert_same_rows(facts, [(*early, "1970-01-01 00:00:00"), (*late, "1970-01-02 00:00:00")])

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from reelgauge.operators.records import drop_sparse_fields, field_sparsity
 from reelgauge.plans.catalogue.clean import clean_catalogue, corrupt_rows
+from reelgauge.plans.catalogue.nested import UNREADABLE_CELLS_TABLE, load_nested_tables
 from reelgauge.plans.movies.reconcile import MOVIES, FilmSources
+from reelgauge.plans.ratings.counts import store_open_counts
 from reelgauge.plans.wiki import films, load
 from reelgauge.sources.tables import RATINGS
 from reelgauge.sources.warehouse import FolderWarehouse
@@ -72,17 +74,34 @@ def test_sparse_fields_are_dropped_from_the_records(spark):
 def test_the_wide_table_has_a_row_per_record_and_a_column_per_key(spark, tmp_path):
     target = FolderWarehouse(spark, str(tmp_path))
     load.write_wide_table(records(spark, {"a b": "x", "A-b": ["y", "z"], "n": 1}, "oops"), target)
-    key_of = dict(rows_of(target.read(load.WIDE_COLUMNS_TABLE)))
+    key_of = dict(rows_of(target.read("wiki_wide_columns").select("column_name", "value")))
     wide = target.read(load.WIDE_TABLE)
     assert [key_of[name] for name in wide.columns[1:]] == ["A-b", "a b", "n"]
     assert_same_rows(wide, [(1, "y z", "x", None), (2, None, None, None)])
 
 
-def test_too_many_keys_fail_the_wide_table_before_it_writes(spark, tmp_path):
+def test_keys_beyond_one_group_of_columns_lose_no_cell(spark, tmp_path):
+    target, keys = FolderWarehouse(spark, str(tmp_path)), [f"key {n}" for n in range(1_003)]
+    load.write_wide_table(records(spark, {key: key.upper() for key in keys}, {"last": "x"}), target)
+    assert [len(target.read(name).columns) for name in ("wiki_wide", "wiki_wide_1")] == [1_001, 5]
+    expected = [*((1, key, key.upper()) for key in keys), (2, "last", "x")]
+    assert_same_rows(load.read_wide_cells(target), expected)
+
+
+def test_count_columns_are_named_after_their_rating_in_every_group(spark, tmp_path):
+    target = FolderWarehouse(spark, str(tmp_path))
+    ratings = frame(spark, RATINGS, [(1, 7, 10.0, 0), (1, 7, 4.0, 0), (1, 8, 3.25, 0)])
+    store_open_counts(ratings, target, "counts", columns_per_group=2)
+    wide = target.read("counts").join(target.read("counts_1"), "movie_id")
+    assert wide.columns == ["movie_id", "rating_3.25", "rating_4.0", "rating_10.0"]
+    assert_same_rows(wide, [(7, 0, 1, 1), (8, 1, 0, 0)])
+
+
+def test_unreadable_nested_cells_are_set_aside(spark, tmp_path):
     target = FolderWarehouse(spark, str(tmp_path))
-    with pytest.raises(ValueError, match="more than 2"):
-        load.write_wide_table(records(spark, {"a": 1, "b": 1, "c": 1}), target, max_columns=2)
-    assert not list(tmp_path.iterdir())
+    cells = {"genres": "[{'id': 1", "belongs_to_collection": "[]", "spoken_languages": ""}
+    load_nested_tables(catalogue(spark, cells), target)
+    assert rows_of(target.read(UNREADABLE_CELLS_TABLE)) == [(1, "genres", "[{'id': 1")]
 
 
 def test_only_kept_catalogue_rows_are_validated(spark):

@@ -1,12 +1,15 @@
 """Incremental loads: any order of batches, repeats and stops lead to the same tables."""
 
+import os
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from reelgauge.operators.joins import hot_keys
 from reelgauge.plans.catalogue import upsert
 from reelgauge.plans.catalogue.sql import CATALOGUE_FILES_READ, CATALOGUE_UPSERT
 from reelgauge.plans.movies import refresh
@@ -15,6 +18,13 @@ from reelgauge.plans.ratings import load as ratings_load
 from reelgauge.plans.ratings.sql import RATING_COUNTS_MERGE, RATINGS_APPEND
 from reelgauge.plans.weather import load as weather_load
 from reelgauge.plans.weather.sql import STATION_DAYS_UPSERT
+from reelgauge.session import session_settings
+from reelgauge.sources.deliveries import (
+    list_deliveries,
+    read_delivered_lines,
+    read_deliveries,
+    split_lines,
+)
 from reelgauge.sources.incremental import Change, IncrementalTables, Table
 from reelgauge.sources.json_records import parse_records
 from reelgauge.sources.tables import LONG, TEXT, read_table, schema_of
@@ -96,12 +106,65 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, tmp_path, ch
     tables = IncrementalTables(spark, str(tmp_path), compact_after=2)
     for value, key in enumerate("aba"):
         tables.commit(change(UNIQUE, (key, value)))
-    assert len({Path(file).parent for file in tables.read(UNIQUE).inputFiles()}) == 1
+    assert len({Path(file).parents[1] for file in tables.read(UNIQUE).inputFiles()}) == 1
     assert len(tables.unused_folders(UNIQUE)) == 3
     tables.commit(change(UNIQUE, ("b", 9)))
     assert_same_rows(tables.read(UNIQUE), [("a", 2), ("b", 9)])
 
 
+@pytest.mark.parametrize("table", [UNIQUE, REPEATED])
+def test_small_changes_are_merged_without_rewriting_the_table(spark, tmp_path, change, table):
+    tables, rows = IncrementalTables(spark, str(tmp_path), compact_after=2), {"a": 0, "b": 0}
+    rows.update((str(n), 0) for n in range(30))
+    tables.commit(change(table, *rows.items()))
+    first_files = set(tables.read(table).inputFiles())
+    for value, (key, gone) in enumerate(["ab", "cd", "ac"], 1):
+        tables.commit(change(table, (key, value), cleared=[gone]))
+        rows[key] = value
+        rows.pop(gone, None)
+        assert_same_rows(tables.read(table), rows.items())
+    files = set(tables.read(table).inputFiles())
+    assert first_files < files and len({Path(file).parent for file in files - first_files}) == 1
+
+
+def test_a_delivery_of_one_key_opens_only_its_part_of_the_stored_table(spark, tables, tmp_path):
+    upsert.start_catalogue(tables, catalogue(spark, *({"id": str(n)} for n in range(200))))
+    files = list(tmp_path.glob("catalogue/*/*/*.parquet"))
+    others = [file for file in files if "7" not in pq.read_table(file)["id"].to_pylist()]
+    assert (len(files), len(others)) == (8, 7)
+    # Made-up damage: reading any of the other parts would now fail.
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    upsert.upsert_catalogue(tables, deliveries(spark, delivery(1, "id,adult,title\n7,False,new")))
+    stored = tables.read(upsert.STORED_CATALOGUE, only=frame(spark, "id string", [("7",)]))
+    assert rows_of(stored.select("title")) == [("new",)]
+
+
+@pytest.mark.parametrize("with_ledger", [True, False])
+def test_a_later_file_of_the_same_instant_is_not_lost(spark, tables, tmp_path, with_ledger):
+    for title in ("old", "new"):
+        file = tmp_path / f"{title}.csv"
+        file.write_text(f"id,adult,title\n1,False,{title}\n,False,rejected")
+        os.utime(file, (86_400, 86_400))
+        upsert.upsert_catalogue(tables, read_deliveries(spark, str(file), tables if with_ledger else None))
+    assert rows_of(tables.read(upsert.STORED_CATALOGUE).select("title")) == [("new",)]
+    if with_ledger:
+        upsert.upsert_catalogue(tables, read_deliveries(spark, str(tmp_path / "old.csv"), tables))
+        assert rows_of(tables.read(upsert.STORED_CATALOGUE).select("title")) == [("new",)]
+        assert tables.read(upsert.REJECTED_ROWS).count() == 2
+
+
+def test_one_appended_ratings_file_is_read_by_several_tasks(spark, tables, tmp_path):
+    file = tmp_path / "delivered.csv"
+    file.write_text("\n".join([ratings_load.CSV_HEADER, *(f"{n},7,4.0,0" for n in range(5_000))]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        lines = read_delivered_lines(spark, str(file), tables)
+        ratings_load.append_ratings(tables, list_deliveries(spark, str(file), tables), lines)
+    stored = tables.read(ratings_load.STORED_RATINGS)
+    assert len(stored.inputFiles()) >= 5
+    assert_same_rows(stored.select("user_id"), [(n,) for n in range(5_000)])
+
+
 @pytest.mark.parametrize(
     ("start", "apply", "table", "sql"),
     [
@@ -126,8 +189,8 @@ def test_each_ratings_file_is_taken_once(spark, awkward_dir, tables, start, appl
     for files in (early, early.union(late), late):
         start(tables, read_table(spark, awkward_dir, "ratings"))
         with stopped_before_commit():
-            apply(tables, files)
-        apply(tables, files)
+            apply(tables, files, split_lines(files))
+        apply(tables, files, split_lines(files))
     assert_same_rows(tables.read(table), run_sql(awkward_dir, sql))
 
 
@@ -175,17 +238,21 @@ def test_movies_refreshed_piecemeal_equal_a_full_rebuild(spark, awkward_dir, tab
     assert_same_rows(tables.read(refresh.STORED_MOVIES), expected)
 
 
-def test_a_refresh_writes_only_the_films_that_it_touches(spark, tables, tmp_path):
+def test_a_refresh_writes_only_the_films_that_it_touches(spark, tables, tmp_path, monkeypatch):
     rows = [{"id": str(n), "imdb_id": f"tt{n:07d}", "title": "old"} for n in (1, 2, 3, 4, 6)]
     refresh.start_movies(tables, records(spark, *map(page, range(1, 6))), catalogue(spark, *rows))
     changed_adult_and_relinked = (
         "id,imdb_id,adult,title\n2,tt0000002,False,new\n3,tt0000003,True,new\n4,tt0000005,False,new"
     )
+    search = mock.Mock(wraps=hot_keys)
+    for module in ("operators.joins", "sources.incremental", "plans.movies.reconcile"):
+        monkeypatch.setattr(f"reelgauge.{module}.hot_keys", search)
     refresh.refresh_movies(
         tables,
         deliveries(spark, delivery(1, '[{"Director": null, "imdb_link": "tt0000006"}]')),
         deliveries(spark, delivery(1, changed_adult_and_relinked)),
     )
+    assert search.call_count == 1
 
     movies = tables.read(refresh.STORED_MOVIES).select(F.right("imdb_id", F.lit(1)), "title")
     assert_same_rows(movies, [("1", "old"), ("2", "new"), ("5", "new"), ("6", "old")])

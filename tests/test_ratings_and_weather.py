@@ -5,6 +5,7 @@ import datetime as dt
 from reelgauge.plans.ratings.load import export_by_month, read_monthly_export
 from reelgauge.plans.weather.queries import precipitation_last_year
 from reelgauge.plans.weather.stations import reading_gaps, trailing_years
+from reelgauge.session import session_settings
 from reelgauge.sources.tables import MEASUREMENT, RATINGS
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -44,3 +45,9 @@ def test_writing_one_month_again_leaves_the_others_untouched(spark, tmp_path):
 def test_the_precipitation_series_is_in_date_order(spark, awkward_dir, large_data_plans):
     dates = [row.obs_date for row in precipitation_last_year(spark, awkward_dir).collect()]
     assert dates == sorted(dates)
+
+
+def test_the_month_of_a_day_that_the_session_zone_skipped(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
+        export_by_month(frame(spark, RATINGS, [(1, 1, 1.0, 788_875_200)]), str(tmp_path))
+    assert read_monthly_export(spark, str(tmp_path)).first().rating_month == "1994-12"

@@ -1,20 +1,29 @@
 """Whole-table loads, into a folder, the catalog and an embedded database that opens no port."""
 
+import csv
 import datetime as dt
 import json
+import math
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from reelgauge.plans.catalogue.clean import MalformedCatalogueError
-from reelgauge.plans.movies.load import FilmLocations, load_films, load_screened_films
+from reelgauge.plans.movies.load import (
+    FilmLocations,
+    load_films,
+    load_large_film_files,
+    load_screened_films,
+)
 from reelgauge.plans.weather import sql as weather_sql
 from reelgauge.plans.weather.climate import run_climate_report
-from reelgauge.sources.tables import table_path
+from reelgauge.sources.tables import CATALOGUE_COLUMNS, table_path
 from reelgauge.sources.warehouse import (
     CatalogWarehouse,
     FolderWarehouse,
     JdbcWarehouse,
+    copy_in_parts,
     copy_tables,
     scratch_database,
 )
@@ -99,6 +108,48 @@ def test_a_database_table_is_read_in_parallel(spark, tmp_path):
     assert_same_rows(database.read("t"), [(n, '["a"]') for n in range(100)])
 
 
+def test_a_copy_in_parts_has_every_row_once_whatever_the_split_column(spark, target, tmp_path):
+    numbers = [None, -(2**63), 2**63 - 1, *range(9), *[4] * 20]
+    rows = [(n, None if n is None else n % 9 / 2, 5, None) for n in numbers]
+    if not isinstance(target, JdbcWarehouse):
+        rows += [(0, odd, 5, None) for odd in (math.nan, math.inf, -math.inf)]
+    target.replace("t", frame(spark, "wide long, half double, constant int, unknown long", rows))
+    copies = FolderWarehouse(spark, str(tmp_path / "copies"))
+    for column, parts in [("wide", 8), ("half", 4), ("half", 1), ("constant", 3), ("unknown", 3)]:
+        copy_in_parts(target, copies, "t", column, parts)
+        assert_same_rows(copies.read("t"), rows)
+
+
+def test_a_failing_transform_leaves_the_old_movies_readable(spark, tmp_path, monkeypatch):
+    inputs, target = film_inputs(tmp_path / "in"), FolderWarehouse(spark, str(tmp_path / "out"))
+    load_screened_films(spark, inputs, target)
+    failing = F.raise_error(F.concat(F.lit("made-up failure in "), "imdb_id")).cast("boolean")
+    monkeypatch.setattr("reelgauge.plans.movies.reconcile.is_wrong_match", lambda: failing)
+    with pytest.raises(PySparkException, match="made-up failure"):
+        load_screened_films(spark, inputs, target)
+    assert (target.read("movies").count(), target.read("ratings").count()) == (1, 3)
+
+
+def test_the_film_job_reads_json_lines_and_quoted_csv(spark, tmp_path):
+    inputs = FilmLocations(*(str(tmp_path / name) for name in FilmLocations._fields))
+    pages = [page(1, n=9, url="later"), page(1, n=2, url="first")]
+    (tmp_path / "wiki").write_text("\n".join([*map(json.dumps, pages), "no object"]))
+    overview = ' one,\r\n"two" \\'
+    with open(inputs.catalogue, "w", newline="") as file:
+        writer = csv.DictWriter(file, CATALOGUE_COLUMNS, lineterminator="\n")
+        writer.writeheader()
+        writer.writerow(dict(adult="False", id="9", imdb_id="tt0000001", title="NA", overview=overview))
+    (tmp_path / "ratings").write_text("userId,movieId,rating,timestamp\n1,9,4.0,\n1,9,4.0,\n,,,\n")
+
+    target = FolderWarehouse(spark, str(tmp_path / "out"))
+    load_large_film_files(spark, inputs, "n", target)
+    loaded = target.read("movies_ratings").select("wikipedia_url", "title", "overview", "rating_4_0")
+    assert rows_of(loaded) == [("first", "NA", overview, 2)]
+    assert target.read("ratings").count() == 3
+    with pytest.raises(PySparkException, match="no number under the key 'other'"):
+        load_large_film_files(spark, inputs, "other", target)
+
+
 def test_the_film_load_leaves_the_same_tables_when_run_twice(spark, target, tmp_path):
     inputs = film_inputs(tmp_path / "in")
     target.replace("movies", frame(spark, "stale int", [(1,), (2,)]))
