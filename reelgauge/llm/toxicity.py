@@ -5,7 +5,9 @@ characters, and digits or symbols that stand for letters. The lexicon can be wri
 learned from labelled documents.
 """
 
+import math
 import unicodedata
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -50,9 +52,11 @@ HARMLESS_PHRASES = (
 
 _GAP, _INVISIBLE, _SPACE = 0, 1, ord(" ")
 _STEM_LENGTHS = range(4, 9)
-_MOST_VOTES_PER_DOCUMENT = 3
+_MOST_VOTES_FOR_A_WORD = 2
+_MOST_VOTES_FOR_A_STEM = 6
 _PURITY = 0.9
 _PRIOR_LOG_ODDS = -8.0
+_LEAST_LOG_ODDS = -2.0
 _COPY_KEYS = 4
 _COPY_KEY_CHARS = 32
 
@@ -61,16 +65,18 @@ _COPY_KEY_CHARS = 32
 class Lexicon:
     """Weighted words and phrases. An entry that ends in ``*`` matches every word it begins.
 
-    A text's *density* is the weight of its matches divided by its words plus ``padding_words``,
-    which keeps one stray word from condemning a short text. Of the entries that match at one word,
-    the heaviest counts. A match inside one of the ``exceptions`` does not count. A density of
-    ``toxic_density`` scores exactly ``THRESHOLD``.
+    A text's *density* is the weight of its matches divided by its length: its words plus
+    ``padding_words``, to the power ``length_exponent``. The padding keeps one stray word from
+    condemning a short text, and the exponent keeps a long one from hiding a toxic passage. Of the
+    entries that match at one word, the heaviest counts. A match inside one of the ``exceptions``
+    does not count. A density of ``toxic_density`` scores exactly ``THRESHOLD``.
     """
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = HARMLESS_PHRASES
-    toxic_density: float = 0.005
-    padding_words: int = 150
+    toxic_density: float = 0.01
+    padding_words: int = 300
+    length_exponent: float = 0.8
 
 
 def toxicity_score(text: Column | str, lexicon: Lexicon) -> Column:
@@ -108,6 +114,7 @@ def fit_lexicon(
         .agg(
             F.sum(F.when(F.col("toxic"), F.col("votes")).otherwise(0)).alias("toxic"),
             F.sum(F.when(~F.col("toxic"), F.col("votes")).otherwise(0)).alias("clean"),
+            F.count_if("toxic").alias("toxic_documents"),
         )
         .where("entry IS NOT NULL")
     )
@@ -119,11 +126,12 @@ def fit_lexicon(
     base_rate = all_toxic / (all_toxic + all_clean)
     toxic_rate = _PURITY + (1 - _PURITY) * base_rate
     log_odds = (
-        F.col("toxic") * float(np.log(toxic_rate / base_rate))
-        + F.col("clean") * float(np.log(1 - _PURITY))
+        F.col("toxic") * math.log(toxic_rate / base_rate)
+        + F.col("clean") * math.log(1 - _PURITY)
         + _PRIOR_LOG_ODDS
     )
-    telling = counts.where(log_odds > -2).orderBy(log_odds.desc(), "entry").limit(most_entries)
+    telling = counts.where((F.col("toxic_documents") > 1) & (log_odds > _LEAST_LOG_ODDS))
+    telling = telling.orderBy(log_odds.desc(), "entry").limit(most_entries)
     weights = dict(telling.select("entry", 1 / (1 + F.exp(-log_odds))).collect())
     lexicon = Lexicon(weights, exceptions)
 
@@ -204,7 +212,8 @@ def _density(text: Column | str, lexicon: Lexicon) -> Column:
                 excused_until = max(excused_until, end)
             elif end > excused_until:
                 heaviest[start] = max(weight, heaviest.get(start, 0.0))
-        return sum(heaviest.values()) / (folded.count(" ") + 1 + lexicon.padding_words)
+        length = folded.count(" ") + 1 + lexicon.padding_words
+        return sum(heaviest.values()) / length**lexicon.length_exponent
 
     return map_texts(valid_text(text), lambda texts: [*map(density, fold_texts(texts))], "double")
 
@@ -246,11 +255,12 @@ def _fold_with_copy_keys(texts: list[str]) -> list[tuple]:
 
 
 def _votes(texts: list[str]) -> list[list[tuple[str, int]]]:
-    """A text votes once for each of its words, and for a stem once per word, up to a few times."""
+    """A word gets a vote per use and a stem one per word, but no text may decide on its own."""
     results = []
     for text in texts:
-        votes = dict.fromkeys(text.split(), 1)
-        for stem in [word[:n] + "*" for word in votes for n in _STEM_LENGTHS if n <= len(word)]:
-            votes[stem] = min(votes.get(stem, 0) + 1, _MOST_VOTES_PER_DOCUMENT)
-        results.append(list(votes.items()))
+        words = Counter(text.split())
+        stems = Counter(word[:n] + "*" for word in words for n in _STEM_LENGTHS if n <= len(word))
+        votes = [(word, min(n, _MOST_VOTES_FOR_A_WORD)) for word, n in words.items()]
+        votes += [(stem, min(n, _MOST_VOTES_FOR_A_STEM)) for stem, n in stems.items()]
+        results.append(votes)
     return results

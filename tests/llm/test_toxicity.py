@@ -13,6 +13,7 @@ LEXICON = Lexicon(
     {"idiot": 1.0, "trash": 0.5, "loser*": 1.0, "losers": 0.2, "shut up": 0.5},
     toxic_density=0.1,
     padding_words=0,
+    length_exponent=1,
 )
 
 
