@@ -14,7 +14,7 @@ BLOCK_TAGS = """address article aside blockquote caption center dd details dialo
     section summary table td th tr ul""".split()
 _BLOCK_TAGS = frozenset(BLOCK_TAGS)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNREAD_TAGS = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
@@ -41,6 +41,7 @@ _ZONE_WORDS = {
     ARTICLE: frozenset(["article", "entry", "post", "story"]),
     MAIN: frozenset(["content", "main"]),
 }
+_ZONE_TAGS = frozenset(["aside", "footer", "header", "nav"])
 _CUT_OFF_TAG = re.compile(r"</?[a-zA-Z][^>]*\Z")
 _MODIFIER_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -86,8 +87,9 @@ def read_page(html: str) -> Page:
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
-    _settle_zones(reader.elements)
-    return Page(reader.elements, reader.blocks)
+    page = Page(reader.elements, reader.blocks)
+    _settle_zones(page)
+    return page
 
 
 class _BlockReader(HTMLParser):
@@ -158,22 +160,42 @@ def _names(attributes: dict) -> tuple[str, ...]:
     return tuple(word.lower() for word in _NAME_WORD.findall(_MODIFIER_CLASS.sub("", given)))
 
 
-def _settle_zones(elements: list[Element]) -> None:
+def _settle_zones(page: Page) -> None:
     """Give each element its own zone or its parent's, whichever says more."""
-    # Whatever holds the page's <main> only wraps the page, even if it is called a form or sidebar.
-    wrappers, holder = set(), next((e.parent for e in elements if e.tag == "main"), None)
-    while holder:
-        wrappers.add(holder)
-        holder = holder.parent
-    for element in elements[1:]:
-        words, inherited = (element.tag, *element.names), element.parent.zone
-        own = UNMARKED
-        for zone, known in _ZONE_WORDS.items():
-            if not known.isdisjoint(words) and element not in wrappers:
-                own = zone
-                break
-        if own == HEADER and inherited not in (ARTICLE, HEADER):
+    title, main = (next((e for e in page.elements if e.tag == tag), None) for tag in ("h1", "main"))
+    above_title = _path(title)
+    story = next((element for element in above_title if element.tag == "article"), None)
+    # A form or box that holds the content only wraps it, even if its name speaks of a sidebar.
+    wrappers = {*_path(main), *_path(story)}
+    if page.blocks:
+        first, last = page.blocks[0].element, page.blocks[-1].element
+        wrappers |= set(above_title).intersection(_path(first), _path(last))
+
+    for element in page.elements[1:]:
+        own, inherited = _announced_zone(element), element.parent.zone
+        if own >= HEADER and element in wrappers and element.tag not in _ZONE_TAGS:
+            own = ARTICLE if element is story else UNMARKED
+        elif own == HEADER and inherited not in (ARTICLE, HEADER):
+            own = FURNITURE
+        elif element.tag == "article" and story and element not in wrappers:
+            # Beside the article that has the title, others are teasers or readers' comments.
             own = FURNITURE
         element.zone = max(own, inherited)
         if element.zone == HEADER and element.tag in _HEADINGS:
             element.zone = ARTICLE
+
+
+def _announced_zone(element: Element) -> int:
+    for zone, known in _ZONE_WORDS.items():
+        if element.tag in known or not known.isdisjoint(element.names):
+            return zone
+    return UNMARKED
+
+
+def _path(element: Element | None) -> list[Element]:
+    """An element and all that hold it, innermost first."""
+    path = []
+    while element:
+        path.append(element)
+        element = element.parent
+    return path

@@ -5,6 +5,7 @@ article, and from the corpus's paragraphs set again in layouts with and without
 """
 
 import random
+from collections.abc import Sequence
 from functools import partial
 from itertools import compress, pairwise
 
@@ -23,20 +24,12 @@ _VECTORS_AT_ONCE = 4_096
 
 
 def fit_block_labeller(
-    pages: DataFrame,
-    *,
-    sample_pages: int = 250,
-    most_sample_chars: int = 200_000,
-    layouts: int = 1_200,
-    steps: int = 400,
-    seed: int = 0,
+    pages: DataFrame, *, sample_pages: int = 250, most_sample_chars: int = 200_000, seed: int = 0
 ) -> SequenceLabeller:
     """Train a labeller for a table of ``page_id`` and ``html``.
 
-    Training sees at most ``sample_pages`` pages of at most ``most_sample_chars`` each, and
-    ``layouts`` rearrangements of their text, so its cost does not grow with the table. The result
-    depends on the rows and the seed but not on their order. An empty table gives a labeller that
-    knows only the layouts.
+    Training sees at most ``sample_pages`` pages of at most ``most_sample_chars`` each, so its cost
+    does not grow with the table. The result depends on the rows and the seed, not on their order.
     """
     draw = uniform("page_id", seed)
     sample = (
@@ -46,10 +39,21 @@ def fit_block_labeller(
         .orderBy("draw", "html")
         .take(sample_pages)
     )
-    read = [read_page(row.html) for row in sample]
+    return train_labeller([row.html for row in sample], seed=seed)
+
+
+def train_labeller(
+    htmls: Sequence[str], *, layouts: int = 2_000, steps: int = 600, seed: int = 0
+) -> SequenceLabeller:
+    """Train on a few pages and on ``layouts`` rearrangements of their text.
+
+    Without pages, the labeller knows only the layouts.
+    """
+    read = [read_page(html) for html in htmls]
     labelled = [(page, _labels_from_markup(page)) for page in read if _marks_one_article(page)]
 
-    prose = [b.text for page in read for b in page.blocks if b.element.zone < HEADER and b.link_share < 0.5]
+    blocks = (block for page in read for block in page.blocks if block.element.zone < HEADER)
+    prose = [block.text for block in blocks if block.link_share < 0.5]
     prose = prose or [" ".join(["text"] * 3**power) + "." for power in range(5)]
     chooser = random.Random(seed)
     for _ in range(layouts):
@@ -94,7 +98,9 @@ def _extract(labeller: SequenceLabeller, htmls: list[str]) -> list[str]:
 
 
 def _marks_one_article(page: Page) -> bool:
-    return sum(e.zone == ARTICLE and e.parent.zone < ARTICLE for e in page.elements[1:]) == 1
+    """Whether the markup can be trusted: it names one article, and more than its title."""
+    articles = sum(e.zone == ARTICLE and e.parent.zone < ARTICLE for e in page.elements[1:])
+    return articles == 1 and sum(block.element.zone == ARTICLE for block in page.blocks) > 1
 
 
 def _labels_from_markup(page: Page) -> list[float]:

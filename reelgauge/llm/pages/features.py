@@ -12,7 +12,7 @@ from reelgauge.llm.pages.blocks import ARTICLE, BLOCK_TAGS, FURNITURE, ZONES, El
 
 # A path is a set of bits: the tags above a block, their hashed names, its own tag and its zone.
 _TAG_BITS = {tag: 1 << number for number, tag in enumerate(BLOCK_TAGS)}
-_NAME_BUCKETS = 32
+_NAME_BUCKETS = 16
 _OWN_TAG_SHIFT = len(BLOCK_TAGS) + _NAME_BUCKETS
 _ZONE_SHIFT = _OWN_TAG_SHIFT + len(BLOCK_TAGS)
 _PATH_BYTES = math.ceil((_ZONE_SHIFT + len(ZONES)) / 8)

@@ -26,6 +26,7 @@ _PARTS = {
     "comments": (None, "comments"),
     "comment": (None, "comment"),
 }
+_RARER_PIECES = "h2 h3 ul ol table blockquote pre".split()
 
 
 def random_layout(paragraphs: Sequence[str], rng: random.Random) -> str:
@@ -36,32 +37,38 @@ def random_layout(paragraphs: Sequence[str], rng: random.Random) -> str:
 class _Layout:
     def __init__(self, paragraphs: Sequence[str], rng: random.Random):
         self._paragraphs, self._rng = paragraphs, rng
-        self._marked_share = rng.choice([0.0, 0.0, 0.6, 1.0, 1.0])
+        self._marked_share = rng.choice([0.0, 0.0, 0.0, 0.6, 1.0, 1.0])
         self._furnished_share = rng.choice([0.0, 0.3, 0.5, 0.5, 0.8, 0.8, 0.8, 1.0])
-        self._is_table = not self._marked_share and rng.random() < 0.25
-        self._paragraph_tag = rng.choice(["p"] * 5 + ["div"])
+        frames = ["boxes"] if self._marked_share else ["boxes"] * 3 + ["table", "flat"]
+        self._frame = rng.choice(frames)
+        self._paragraph_tag = rng.choice(["p"] * 4 + ["div"])
 
     def page(self) -> str:
-        top = self._some(self._notice, self._header, self._menu, self._advert)
-        bottom = self._some(self._sidebar, self._advert, self._footer, self._notice)
+        top = self._some(self._notice, self._header, self._menu, self._notice, self._advert)
+        bottom = self._some(self._sidebar, self._advert, share=0.6) + self._some(self._footer)
+        bottom += self._some(self._notice, share=0.3)
         if self._rng.random() < 0.04:
             return top + self._menu() + bottom
-        middle = self._article() + self._some(self._related, self._comments, self._form)
-        if self._is_table:
+        middle = self._article() + self._some(self._related, self._comments, self._form, share=0.7)
+        if self._frame == "table":
             beside = self._some(self._menu, self._sidebar)
             return f"<table><tr><td>{top}<tr><td>{beside}<td>{middle}<tr><td>{bottom}</table>"
-        if self._rng.random() < 0.5:
+        if self._frame == "boxes" and self._rng.random() < 0.5:
             middle = self._part("main", self._some(self._menu, share=0.3) + middle)
         page = top + self._some(self._sidebar, share=0.4) + middle + bottom
         return self._box(page) if self._rng.random() < 0.3 else page
 
     def _article(self) -> str:
         rng = self._rng
-        pieces = [self._article_piece() for _ in range(rng.choice([0, 1, 1, 2, 3, 5, 8, 12, 20]))]
-        if len(pieces) > 2 and rng.random() < 0.4:
+        pieces = [self._article_piece() for _ in range(rng.choice([0, 1, 1, 2, 3, 5, 8, 12, 24]))]
+        pieces.append(self._block(self._paragraph_tag, self._prose(), main=True))
+        if self._frame != "flat" and rng.random() < 0.15:
+            tag = rng.choice(["div", "section"])
+            pieces = [f"<{tag}>{piece}</{tag}>" for piece in pieces]
+        if len(pieces) > 2 and rng.random() < 0.3:
             insert = rng.choice([self._advert, self._related, self._form])
             pieces.insert(rng.randrange(1, len(pieces)), insert())
-        body = "".join(pieces) + self._block(self._paragraph_tag, self._prose(), main=True)
+        body = "".join(pieces)
         if rng.random() < 0.25:
             body = rng.choice([self._box(body), f"<section>{body}</section>"])
         title = self._block(rng.choice(["h1"] * 5 + ["h2"]), self._words(12), main=True)
@@ -78,7 +85,7 @@ class _Layout:
             count = self._rng.randint(2, 4)
             return "".join(self._block(tag, self._words(words), main=True) for _ in range(count))
 
-        kind = self._rng.choice([self._paragraph_tag] * 18 + "h2 h3 ul ol table blockquote pre".split())
+        kind = self._rng.choice([self._paragraph_tag] * 24 + _RARER_PIECES)
         if kind in ("ul", "ol"):
             return f"<{kind}>{several('li', 20)}</{kind}>"
         if kind == "table":
@@ -97,50 +104,54 @@ class _Layout:
 
     def _sidebar(self) -> str:
         about = self._some(self._heading, self._line, lambda: self._line(60), share=0.7)
-        return self._part("sidebar", about + self._links(7) + self._some(self._advert, share=0.3))
+        return self._part("sidebar", about + self._links(7) + self._some(self._line, share=0.3))
 
     def _advert(self) -> str:
-        label = self._rng.choice(["Advertisement ", "Sponsored: ", ""])
         text = self._rng.choice([self._link(12), f"{self._words(20)} {self._link(3)}"])
         text = self._rng.choice([text, self._prose()]) if self._marked_share == 1 else text
-        return self._part("advert", self._rng.choice([label + text, self._block("p", label + text)]))
+        label = self._rng.choice(["Advertisement ", "Sponsored: ", ""])
+        return self._part("advert", self._bare_or_paragraph(label + text))
 
     def _notice(self) -> str:
         text = f"{self._rng.choice(['This site uses cookies.', ''])} {self._words(30)}"
-        return self._part("notice", self._block("p", f"{text} {self._some(self._link)}"))
+        return self._part("notice", self._bare_or_paragraph(f"{text} {self._some(self._link)}"))
 
     def _comments(self) -> str:
-        comments = (
-            self._part("comment", self._some(lambda: self._line(3)) + self._block("p", self._prose()))
-            for _ in range(self._rng.randint(1, 6))
-        )
-        return self._part("comments", self._some(self._heading) + "".join(comments))
+        def comment() -> str:
+            author = self._rng.choice(["", self._words(2), self._line(3)])
+            return self._part("comment", author + self._block("p", self._prose()))
+
+        comments = "".join(comment() for _ in range(self._rng.randint(1, 6)))
+        return self._part("comments", self._some(self._heading) + comments)
 
     def _form(self) -> str:
         return f"<form>{self._some(self._heading)}{self._line()}</form>"
 
     def _footer(self) -> str:
-        text = self._rng.choice(["© {}", "© {} All rights reserved.", "{}"]).format(self._words(25))
-        text = self._rng.choice([text, self._block("p", text)])
+        forms = ["© {}", "© {} All rights reserved."] + ["{}"] * (self._frame != "flat")
+        text = self._bare_or_paragraph(self._rng.choice(forms).format(self._words(25)))
         return self._part("footer", self._some(lambda: self._links(2), share=0.6) + text)
 
     def _part(self, part: str, inner: str) -> str:
         tag, name = _PARTS[part]
         if self._rng.random() >= self._marked_share:
-            fills_a_cell = self._is_table and part in ("article", "menu", "footer")
-            return inner if fills_a_cell else self._box(inner)
+            is_bare = self._frame != "boxes" and part in ("article", "menu", "footer")
+            return inner if is_bare else self._box(inner)
         if tag and self._rng.random() < 0.6:
             return f"<{tag}>{inner}</{tag}>"
         return self._box(inner, name)
 
     def _box(self, inner: str, name: str = "") -> str:
         """A container with meaningless class names, besides ``name``."""
-        rng = self._rng
-        names = ["".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(rng.randint(0, 2))]
-        tag = rng.choice(["div"] * 10 + ["section", "td"])
-        box = f'<{tag} class="{name} {" ".join(names)}">{inner}</{tag}>'
+        for _ in range(self._rng.randint(0, 2)):
+            name += " " + "".join(self._rng.choices(string.ascii_lowercase, k=6))
+        tag = self._rng.choice(["div"] * 10 + ["section", "td"])
+        box = f'<{tag} class="{name}">{inner}</{tag}>'
         return f"<table><tr>{box}</tr></table>" if tag == "td" else box
 
+    def _bare_or_paragraph(self, text: str) -> str:
+        return self._rng.choice([text, self._block("p", text)])
+
     def _some(self, *parts: Callable[[], str], share: float = 1.0) -> str:
         chance = share * self._furnished_share
         return "".join(part() for part in parts if self._rng.random() < chance)

@@ -118,6 +118,6 @@ def test_odd_pages(spark, labeller):
 
 
 def test_an_empty_table_still_gives_a_labeller(spark):
-    labeller = fit_block_labeller(frame(spark, PAGES, []), layouts=200, steps=60)
+    labeller = fit_block_labeller(frame(spark, PAGES, []))
     assert extract(spark, labeller, []) == []
     assert extract(spark, labeller, [f"<nav>{LINKS}</nav><article><p>Kept.</article>"]) == ["Kept."]
