@@ -15,10 +15,18 @@ from reelgauge.plans.movies.reconcile import FilmSources
 from reelgauge.plans.ratings import load as ratings_load
 from reelgauge.plans.weather import load as weather_load
 from reelgauge.plans.weather.climate import run_climate_report
+from reelgauge.sources.csv_records import read_by_header
 from reelgauge.sources.deliveries import list_deliveries, read_delivered_lines, read_deliveries
 from reelgauge.sources.incremental import IncrementalTables
 from reelgauge.sources.json_records import parse_records
-from reelgauge.sources.tables import CATALOGUE, MEASUREMENT, RATINGS, WIKI_RECORDS, read_table
+from reelgauge.sources.tables import (
+    CATALOGUE,
+    CATALOGUE_COLUMNS,
+    MEASUREMENT,
+    RATINGS,
+    WIKI_RECORDS,
+    read_table,
+)
 from reelgauge.sources.warehouse import (
     CatalogWarehouse,
     FolderWarehouse,
@@ -90,11 +98,12 @@ class Commands:
 
     def load_open_ratings(self, *, data: str, target: str) -> None:
         """Load movies_ratings with a count column for every rating value that occurs."""
-        sources, ratings = FilmSources.read(self.spark, data), read_table(self.spark, data, "ratings")
+        sources = FilmSources.read(self.spark, data)
+        ratings = read_table(self.spark, data, "ratings")
         movies_load.load_open_ratings(sources, ratings, self._place(target))
 
     def unpack_catalogue(self, *, catalogue: str, target: str) -> None:
-        """Load a table for each nested column of a Parquet catalogue: genres, companies and so on."""
+        """Load a table for each nested column of a Parquet catalogue, such as its genres."""
         rows = self.spark.read.schema(CATALOGUE).parquet(catalogue)
         nested.load_nested_tables(rows, self._place(target))
 
@@ -106,15 +115,16 @@ class Commands:
         if start:
             records = parse_records(read_table(self.spark, start, "wiki_records"))
             refresh.start_movies(tables, records, read_table(self.spark, start, "catalogue"))
-        files = [read_deliveries(self.spark, location, tables) for location in (wiki, catalogue)]
-        refresh.refresh_movies(tables, *files)
+        rows = read_by_header(self.spark, catalogue, CATALOGUE_COLUMNS, tables)
+        refresh.refresh_movies(tables, read_deliveries(self.spark, wiki, tables), rows)
 
     def upsert_catalogue(self, *, catalogue: str, store: str, start: str | None = None) -> None:
         """Apply delivered catalogue files to a stored catalogue."""
         tables = IncrementalTables(self.spark, store)
         if start:
             upsert.start_catalogue(tables, read_table(self.spark, start, "catalogue"))
-        upsert.upsert_catalogue(tables, read_deliveries(self.spark, catalogue, tables))
+        rows = read_by_header(self.spark, catalogue, CATALOGUE_COLUMNS, tables)
+        upsert.upsert_catalogue(tables, rows)
 
     def reload_ratings(self, *, ratings: str, target: str) -> None:
         """Replace the rows of the ratings table with those of CSV files."""

@@ -24,8 +24,9 @@ def closest_audiences(
     """
     if min_shared < 1:
         raise ValueError("similar films must share at least one user")
-    rated = ratings.where(F.isnotnull("user_id") & is_finite("rating")).select("user_id", "movie_id")
-    members = materialize(lookup_join(rated, films.select("movie_id"), ["movie_id"], "semi").distinct())
+    rated = ratings.where(F.isnotnull("user_id") & is_finite("rating"))
+    rated = lookup_join(rated.select("user_id", "movie_id"), films, ["movie_id"], "semi")
+    members = materialize(rated.distinct())
     activity = members.groupBy("user_id").count().orderBy(F.desc("count"), "user_id")
     is_busiest = F.col("user_id").isin([row.user_id for row in activity.take(min_shared - 1)])
     audiences = materialize(

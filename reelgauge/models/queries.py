@@ -38,7 +38,8 @@ def rating_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_recommendations(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """For every user, the movies new to them that the taste model expects them to rate highest."""
     ratings = read_table(spark, data_dir, "ratings")
-    return recommend(fit_tendencies(ratings, **TASTE_MODEL), ratings, _films(spark, data_dir), count)
+    model = fit_tendencies(ratings, **TASTE_MODEL)
+    return recommend(model, ratings, _films(spark, data_dir), count)
 
 
 def similar_films(

@@ -81,7 +81,9 @@ def lookup_join(
 
 
 @contextmanager
-def repeated_lookups(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_lookups(
+    rows: DataFrame, on: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that does an inner :func:`lookup_join` of ``rows`` without shuffling them again.
 
     The rows are partitioned and sorted once and cached with their lineage, which rebuilds the part

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.plans.catalogue.clean import kept_rows
-from reelgauge.scratch import materialize
 from reelgauge.session import concurrently
 from reelgauge.sources.warehouse import LoadReport, Warehouse
 
@@ -38,7 +37,7 @@ def load_nested_tables(catalogue: DataFrame, target: Warehouse) -> list[LoadRepo
     """
     rows = kept_rows(catalogue)
     cells = rows.unpivot("row_no", list(CODE_KEYS), "field", "cell_text")
-    unreadable = materialize(cells.where(~_is_readable(F.col("field"), F.col("cell_text"))))
+    unreadable = cells.where(~_is_readable(F.col("field"), F.col("cell_text")))
     tables = {field: _entries(rows, field) for field in CODE_KEYS}
     tables[UNREADABLE_CELLS_TABLE] = unreadable
     writes = (functools.partial(target.replace, name, table) for name, table in tables.items())
@@ -62,7 +61,8 @@ def _entries(rows: DataFrame, field: str) -> DataFrame:
 
 
 def _value(key: str) -> Column:
-    """Whole pairs are skipped on the way to the key, so text inside a string is never taken for it."""
+    """Whole pairs are skipped on the way to the key, so no text in a string is taken for it."""
     wanted = rf"""\s*+(?:'{key}'|"{key}")"""
-    text = F.regexp_extract("entry", rf"\A\s*+\{{(?:(?!{wanted}){_PAIR},)*+{wanted}\s*:\s*({_VALUE})", 1)
+    earlier_pairs = rf"\A\s*+\{{(?:(?!{wanted}){_PAIR},)*+"
+    text = F.regexp_extract("entry", rf"{earlier_pairs}{wanted}\s*:\s*({_VALUE})", 1)
     return F.when(~text.isin("", "None"), F.regexp_replace(text, r"""\A['"]|['"]\z""", ""))

@@ -8,9 +8,9 @@ from reelgauge.operators.ordering import preview
 from reelgauge.operators.profile import estimate_cardinalities, infer_text_types, value_counts
 from reelgauge.operators.sampling import sample_rows
 from reelgauge.plans.catalogue import clean, nested, repair, upsert
-from reelgauge.sources.csv_records import parse_by_header
+from reelgauge.sources.csv_records import read_by_header
 from reelgauge.sources.incremental import scratch_incremental_tables
-from reelgauge.sources.tables import CATALOGUE_COLUMNS, read_table
+from reelgauge.sources.tables import CATALOGUE_COLUMNS, read_table, table_path
 from reelgauge.sources.warehouse import scratch_tables
 
 
@@ -74,13 +74,16 @@ def catalogue_sample(
 
 def catalogue_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all delivered CSV files under one set of columns, whatever their headers."""
-    deliveries = read_table(spark, data_dir, "catalogue_files")
-    return parse_by_header(deliveries, CATALOGUE_COLUMNS).drop("exported_at")
+    return _delivered_rows(spark, data_dir).drop("exported_at")
 
 
 def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalogue, merge the deliveries into it, and return it as stored."""
     tables = scratch_incremental_tables(spark)
     upsert.start_catalogue(tables, read_table(spark, data_dir, "catalogue"))
-    upsert.upsert_catalogue(tables, read_table(spark, data_dir, "catalogue_files"))
+    upsert.upsert_catalogue(tables, _delivered_rows(spark, data_dir))
     return tables.read(upsert.STORED_CATALOGUE).drop("exported_at")
+
+
+def _delivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_by_header(spark, table_path(data_dir, "catalogue_files"), CATALOGUE_COLUMNS)

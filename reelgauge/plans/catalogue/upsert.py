@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reelgauge.plans.catalogue.clean import is_corrupt
 from reelgauge.scratch import materialize
-from reelgauge.sources.csv_records import parse_by_header
 from reelgauge.sources.incremental import Change, IncrementalTables, Table
 from reelgauge.sources.tables import CATALOGUE_COLUMNS, LONG, TEXT, TIMESTAMP, schema_of
 
@@ -18,7 +17,7 @@ REJECTED_ROWS = Table("rejected_catalogue_rows", _ROWS, keys=("file_id",), repea
 
 
 class CatalogueUpdate(NamedTuple):
-    """The delivered rows that win, what was stored under the delivered ids, and the rejected rows."""
+    """The delivered rows that win, what is stored under the delivered ids, and rejected rows."""
 
     winners: DataFrame
     stored: DataFrame
@@ -37,19 +36,22 @@ def start_catalogue(tables: IncrementalTables, catalogue: DataFrame) -> None:
         tables.commit(starting_catalogue(catalogue))
 
 
-def upsert_catalogue(tables: IncrementalTables, deliveries: DataFrame) -> None:
-    """Apply delivered files. Their order, and applying one twice, make no difference."""
-    update = catalogue_update(tables, deliveries)
+def upsert_catalogue(tables: IncrementalTables, delivered: DataFrame) -> None:
+    """Apply the records of delivered files, as ``read_by_header`` returns them.
+
+    The order of the files, and applying one twice, make no difference.
+    """
+    update = catalogue_update(tables, delivered)
     tables.commit(Change(STORED_CATALOGUE, update.winners), Change(REJECTED_ROWS, update.rejected))
 
 
-def catalogue_update(tables: IncrementalTables, deliveries: DataFrame) -> CatalogueUpdate:
+def catalogue_update(tables: IncrementalTables, delivered: DataFrame) -> CatalogueUpdate:
     """What the deliveries change in the stored catalogue, and the rows that they have rejected.
 
     A row without an id or with a corrupt ``adult`` flag is rejected. For each other id, the rows
     of the file that was exported last replace all stored rows, unless those are newer still.
     """
-    delivered = materialize(parse_by_header(deliveries, CATALOGUE_COLUMNS))
+    delivered = materialize(delivered)
     is_rejected = F.isnull("id") | is_corrupt()
     accepted = delivered.where(~is_rejected)
     versions = ["id", "exported_at", "file_id"]

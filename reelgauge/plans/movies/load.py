@@ -20,7 +20,7 @@ from reelgauge.progress import reporting_progress
 from reelgauge.scratch import materialize
 from reelgauge.session import concurrently
 from reelgauge.sources import tables
-from reelgauge.sources.csv_records import parse_by_header, read_csv
+from reelgauge.sources.csv_records import read_by_header, read_csv
 from reelgauge.sources.deliveries import read_delivered_lines, read_deliveries
 from reelgauge.sources.json_records import parse_records, read_ordered_lines
 from reelgauge.sources.warehouse import LoadReport, Warehouse
@@ -54,7 +54,7 @@ def load_film_files(
     records, catalogue, lines = concurrently(
         spark,
         lambda: receive_records(read_deliveries(spark, inputs.wiki), quarantine),
-        lambda: materialize(parse_by_header(read_deliveries(spark, inputs.catalogue), columns)),
+        lambda: materialize(read_by_header(spark, inputs.catalogue, columns)),
         lambda: receive_ratings(read_delivered_lines(spark, inputs.ratings), quarantine),
     )
     sources = FilmSources(typed_films(records, ["file_id", "pos"]), catalogue)
@@ -131,11 +131,11 @@ def load_open_ratings(
 
 
 def read_open_ratings(source: Warehouse) -> DataFrame:
-    """What :func:`load_open_ratings` stored, with all count columns as the list ``rating_counts``."""
+    """What :func:`load_open_ratings` stored, with the counts as one list, ``rating_counts``."""
     movies, *more = read_groups(source, "movies_ratings", "bigint")
     for group in more:
-        further = lookup_join(movies, group.toDF("kaggle_id", "more"), ["kaggle_id"], null_safe=True)
-        movies = further.withColumn("cells", F.concat("cells", "more")).drop("more")
+        movies = lookup_join(movies, group.toDF("kaggle_id", "more"), ["kaggle_id"], null_safe=True)
+        movies = movies.withColumn("cells", F.concat("cells", "more")).drop("more")
     counts = F.arrays_zip("cells.value", "cells.cell")
     entries = counts.cast("array<struct<rating:double, rating_count:bigint>>")
     return movies.withColumn("rating_counts", entries).drop("cells")

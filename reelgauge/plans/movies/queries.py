@@ -9,9 +9,10 @@ from reelgauge.operators.profile import constant_columns
 from reelgauge.plans.movies import compare, load, refresh, reports
 from reelgauge.plans.movies.identity import identity_groups
 from reelgauge.plans.movies.reconcile import FilmSources, settle
+from reelgauge.sources.csv_records import read_by_header
 from reelgauge.sources.incremental import scratch_incremental_tables
 from reelgauge.sources.json_records import parse_records
-from reelgauge.sources.tables import read_table, table_path
+from reelgauge.sources.tables import CATALOGUE_COLUMNS, read_table, table_path
 from reelgauge.sources.warehouse import scratch_database, scratch_tables
 from reelgauge.sources.wide_tables import COLUMNS_PER_GROUP
 
@@ -77,7 +78,7 @@ def movies_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.refresh_movies(
         tables,
         read_table(spark, data_dir, "wiki_files"),
-        read_table(spark, data_dir, "catalogue_files"),
+        read_by_header(spark, table_path(data_dir, "catalogue_files"), CATALOGUE_COLUMNS),
     )
     return tables.read(refresh.STORED_MOVIES)
 

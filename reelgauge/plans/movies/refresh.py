@@ -59,18 +59,19 @@ def start_movies(tables: IncrementalTables, records: DataFrame, catalogue: DataF
 
 
 def refresh_movies(
-    tables: IncrementalTables, wiki_files: DataFrame, catalogue_files: DataFrame
+    tables: IncrementalTables, wiki_files: DataFrame, catalogue_rows: DataFrame
 ) -> None:
     """Insert, update and delete the films that the deliveries touch; no others are rewritten.
 
-    Applying a delivery again changes nothing.
+    ``catalogue_rows`` are as ``read_by_header`` returns them. Applying a delivery again
+    changes nothing.
     """
     if not tables.exists(ROWS_BY_FILM):
         tables.commit(Change(ROWS_BY_FILM, _usable(tables.read(STORED_CATALOGUE))))
     new_pages, update = concurrently(
         tables.spark,
         lambda: _earlier_pages(tables, wiki_files),
-        lambda: catalogue_update(tables, catalogue_files),
+        lambda: catalogue_update(tables, catalogue_rows),
     )
     new_rows = materialize(update.winners)
     validate_catalogue(new_rows)

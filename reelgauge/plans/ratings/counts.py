@@ -37,7 +37,7 @@ def store_open_counts(
     columns_per_group: int = COLUMNS_PER_GROUP,
     finish: Callable[[int, DataFrame], DataFrame] = lambda _, counts: counts,
 ) -> None:
-    """Store a wide table like :func:`scale_counts`, zero-filled, for every finite value that occurs.
+    """Store a table like :func:`scale_counts`, zero-filled, for every finite value that occurs.
 
     ``finish`` may change each numbered group of columns before it is written.
     """

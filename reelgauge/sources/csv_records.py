@@ -11,7 +11,15 @@ from pyspark.sql.types import StructType
 from reelgauge.functions.expressions import let, quoted
 from reelgauge.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER, is_finite
 from reelgauge.operators.rows import with_columns_once
-from reelgauge.sources.deliveries import explode_pieces, file_content
+from reelgauge.scratch import materialize
+from reelgauge.sources.deliveries import (
+    explode_pieces,
+    file_content,
+    is_table,
+    numbered_files,
+    read_deliveries,
+)
+from reelgauge.sources.incremental import IncrementalTables
 
 # The CSV grammar. A quote is special only at the start of a field, and a carriage return only
 # before a line feed. Possessive repeats keep matching linear and off the call stack.
@@ -36,24 +44,62 @@ def read_csv(
         enforceSchema=False,
         escape='"',
         multiLine=multi_line,
+        lineSep=_line_ending(spark, location) if multi_line else None,
         mode="FAILFAST",
     )
 
 
+def read_by_header(
+    spark: SparkSession,
+    location: str,
+    columns: Sequence[str],
+    ledger: IncrementalTables | None = None,
+) -> DataFrame:
+    """What :func:`parse_by_header` returns for the deliveries at a location.
+
+    Raw files may be of any size. Their first lines are read first; Spark's CSV source then streams
+    their fields by position, and each file's header gives those their names. One thing differs:
+    a carriage return that ends a record's last value is dropped even if it was in quotes.
+    """
+    if is_table(location):
+        return parse_by_header(read_deliveries(spark, location), columns)
+    filled_line = F.when(F.col("value") != "", F.col("line"))
+    headers = materialize(
+        spark.read.text(location)
+        .where("_metadata.file_block_start = 0")
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+        .groupBy("file_path")
+        .agg(
+            _names(F.min_by("value", filled_line)).alias("_header"),
+            (F.min(filled_line) > F.min("line")).alias("_starts_empty"),
+        )
+        .withColumn("_places", _places(F.col("_header"), columns))
+        .join(numbered_files(spark, location, ledger), "file_path")
+    )
+    (width,) = headers.agg(F.max(F.size("_header"))).first()
+    by_position = ", ".join(f"field_{place} string" for place in range(width or 1))
+    options = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n"}
+    records = spark.read.csv(location, by_position, **options).where(~F.expr(r"field_0 <=> '\r'"))
+    fields = let(F.array(*records.columns), _without_carriage_return).alias("_fields")
+    values = (F.get("_fields", F.col("_places")[at]).alias(name) for at, name in enumerate(columns))
+    return (
+        records.select("_metadata.file_path", fields)
+        .join(headers, "file_path")
+        # Spark may skip an empty first line in place of the header.
+        .where("NOT (_starts_empty AND slice(_fields, 1, size(_header)) = _header)")
+        .select("file_id", "exported_at", *values)
+    )
+
+
 def parse_by_header(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per CSV record: ``file_id``, ``exported_at`` and the text ``columns``.
 
     Each file's own header binds its fields by exact name, which Spark's CSV source cannot do
     across files. Unknown and surplus fields are dropped; missing and empty ones are null.
     """
-
-    def places(header: Column) -> Column:
-        names = F.lit(list(columns))
-        return F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1)
-
     files = deliveries.withColumn(
         "_records", F.regexp_extract_all(file_content(), F.lit(_RECORD), 0)
-    ).withColumn("_places", let(F.transform(_fields(F.get("_records", 0)), _unquoted), places))
+    ).withColumn("_places", _places(_names(F.get("_records", 0)), columns))
     data_records = F.slice("_records", 2, F.size("_records"))
     records = explode_pieces(files, data_records, "exported_at", "_places")
 
@@ -95,6 +141,39 @@ def parse_number_lines(lines: DataFrame, schema: StructType, header: str) -> Dat
     )
 
 
+def _line_ending(spark: SparkSession, location: str) -> str:
+    """Left to detect the ending itself, Spark would also rewrite the line breaks inside quotes."""
+    first = spark.read.text(location, lineSep="\n").first()
+    return "\r\n" if first and first.value.endswith("\r") else "\n"
+
+
+def _without_carriage_return(fields: Column) -> Column:
+    """The fields of a record that was cut at its line feed, less the rest of a CRLF."""
+    last = F.array_max(F.transform(fields, lambda field, at: F.when(field.isNotNull(), at)))
+
+    def trimmed(field: Column) -> Column:
+        return F.when(field != "\r", F.regexp_replace(field, r"\r\z", ""))
+
+    def trim_at(end: Column) -> Column:
+        return F.transform(fields, lambda own, at: F.when(at == end, trimmed(own)).otherwise(own))
+
+    return let(last, trim_at)
+
+
+def _names(header_record: Column) -> Column:
+    return F.transform(_fields(header_record), _unquoted)
+
+
+def _places(header: Column, columns: Sequence[str]) -> Column:
+    """Where each of the columns first stands among a header's names, or -1."""
+
+    def among(names: Column) -> Column:
+        wanted = F.lit(list(columns))
+        return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+
+    return let(header, among)
+
+
 def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 

@@ -14,7 +14,9 @@ from reelgauge.session import group_limit
 from reelgauge.sources.incremental import Change, IncrementalTables, Table
 from reelgauge.sources.tables import DELIVERIES, LONG, TEXT, schema_of
 
-FILE_LEDGER = Table("file_ledger", schema_of(file_path=TEXT, millis=LONG, length=LONG, file_id=LONG))
+FILE_LEDGER = Table(
+    "file_ledger", schema_of(file_path=TEXT, millis=LONG, length=LONG, file_id=LONG)
+)
 
 _PIECES_PER_BLOCK = 256
 _BYTES_PER_PIECE = 100
@@ -31,7 +33,7 @@ def read_deliveries(
     store pass it as ``ledger``: a file then keeps its number for good, and a new one gets a higher
     number than all before it, whatever its time.
     """
-    if _is_table(location):
+    if is_table(location):
         return spark.read.schema(DELIVERIES).parquet(location)
     texts = spark.read.text(location, wholetext=True)
     return _with_file_facts(texts, location, ledger).withColumnRenamed("value", "file_text")
@@ -39,9 +41,9 @@ def read_deliveries(
 
 def list_deliveries(spark: SparkSession, location: str, ledger: IncrementalTables) -> DataFrame:
     """The ``file_id`` and ``file_name`` of each file, without reading any."""
-    if _is_table(location):
+    if is_table(location):
         return read_deliveries(spark, location).select("file_id", "file_name")
-    return _numbered_files(spark, location, ledger).select("file_id", "file_name")
+    return numbered_files(spark, location, ledger).select("file_id", "file_name")
 
 
 def read_delivered_lines(
@@ -51,7 +53,7 @@ def read_delivered_lines(
 
     Raw files are read in splits, so they may be of any size.
     """
-    if _is_table(location):
+    if is_table(location):
         return split_lines(read_deliveries(spark, location))
     lines = _with_file_facts(spark.read.text(location, lineSep="\n"), location, ledger)
     line = F.regexp_replace("value", r"\r\z", "")
@@ -90,16 +92,15 @@ def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
     return materialize(first.join(seen, "file_name", "anti"))
 
 
-def _is_table(location: str) -> bool:
+def is_table(location: str) -> bool:
+    """Whether a location is a Parquet table of deliveries, and not the raw files."""
     return location.rstrip("/").endswith(".parquet")
 
 
-def _with_file_facts(text: DataFrame, location: str, ledger: IncrementalTables | None) -> DataFrame:
-    files = _numbered_files(text.sparkSession, location, ledger)
-    return files.join(text.select("_metadata.file_path", "value"), "file_path").drop("file_path")
-
-
-def _numbered_files(spark: SparkSession, location: str, ledger: IncrementalTables | None) -> DataFrame:
+def numbered_files(
+    spark: SparkSession, location: str, ledger: IncrementalTables | None
+) -> DataFrame:
+    """Each raw file's ``file_path`` with the facts that :func:`read_deliveries` gives it."""
     listing = spark.read.load(location, "binaryFile").selectExpr(
         "_metadata.file_path",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
@@ -116,7 +117,13 @@ def _numbered_files(spark: SparkSession, location: str, ledger: IncrementalTable
         if not new.isEmpty():
             (last_id,) = known.agg(F.max("file_id")).first()
             file_id = F.greatest(by_time, F.lit(last_id)) + F.col("place")
-            ledger.commit(Change(FILE_LEDGER, with_place(new, identity).withColumn("file_id", file_id)))
+            entries = with_place(new, identity).withColumn("file_id", file_id)
+            ledger.commit(Change(FILE_LEDGER, entries))
         numbered = listing.join(ledger.read(FILE_LEDGER), identity)
     exported_at = "TIMESTAMP_NTZ '1970-01-01' + millis * INTERVAL '0.001' SECOND AS exported_at"
     return materialize(numbered.selectExpr("file_path", "file_id", "file_name", exported_at))
+
+
+def _with_file_facts(text: DataFrame, location: str, ledger: IncrementalTables | None) -> DataFrame:
+    files = numbered_files(text.sparkSession, location, ledger)
+    return files.join(text.select("_metadata.file_path", "value"), "file_path").drop("file_path")

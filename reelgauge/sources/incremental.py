@@ -124,7 +124,8 @@ class IncrementalTables:
 
         changed = later.groupBy(*keys).agg(F.max("_commit").alias("_latest"))
         current = later if len(commits) == 2 else _latest_rows(table, later, changed, join)
-        return self._visible(table, join(base, changed, "anti")).union(self._visible(table, current))
+        unchanged = self._visible(table, join(base, changed, "anti"))
+        return unchanged.union(self._visible(table, current))
 
     def commit(self, *changes: Change) -> None:
         """Apply changes to one or more tables as a single step."""

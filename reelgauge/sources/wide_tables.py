@@ -34,8 +34,8 @@ def replace_wide_table(
     """
     columns = materialize(
         with_place(values.toDF("value").distinct(), ["value"])
-        .selectExpr("int(place - 1) AS pos", f"(place - 1) DIV {columns_per_group} AS part", "value")
-        .withColumn("column_name", column_name)
+        .selectExpr("int(place - 1) AS pos", "value")
+        .withColumns({"part": F.expr(f"pos DIV {columns_per_group}"), "column_name": column_name})
     )
     for part in range(max(math.ceil(columns.count() / columns_per_group), 1)):
         value_of = {row.column_name: row.value for row in _columns_of(columns, part)}

@@ -15,7 +15,7 @@ from reelgauge.plans.catalogue.queries import catalogue_files_read
 from reelgauge.plans.ratings.load import BAD_LINES_TABLE, good_ratings, receive_ratings
 from reelgauge.plans.wiki.load import UNREADABLE_FILES_TABLE, receive_records
 from reelgauge.plans.wiki.queries import wiki_files_read
-from reelgauge.sources.csv_records import parse_by_header, read_csv
+from reelgauge.sources.csv_records import parse_by_header, read_by_header, read_csv
 from reelgauge.sources.deliveries import read_delivered_lines, read_deliveries, split_lines
 from reelgauge.sources.json_records import parse_records, read_records
 from reelgauge.sources.tables import CATALOGUE_COLUMNS
@@ -59,9 +59,10 @@ def test_json_files_are_read_as_the_json_module_reads_them(spark, data_dir):
     assert len(rows) == len(expected)
 
 
-def test_csv_files_are_read_as_the_csv_module_reads_them(spark, data_dir):
+def test_csv_files_are_read_as_the_csv_module_reads_them(spark, data_dir, tmp_path):
     expected = []
     for file_id, text in file_texts(data_dir, "catalogue_files"):
+        (tmp_path / f"file {file_id}.csv").write_bytes((BOM * (file_id % 2) + text).encode())
         lines = filter(None, csv.reader(io.StringIO(text, newline="")))
         header = next(lines, [])
         for fields in lines:
@@ -69,6 +70,8 @@ def test_csv_files_are_read_as_the_csv_module_reads_them(spark, data_dir):
             values = (first_of_each_name.get(name) or None for name in CATALOGUE_COLUMNS)
             expected.append((file_id, *values))
     assert_same_rows(catalogue_files_read(spark, data_dir), expected)
+    streamed = read_by_header(spark, str(tmp_path), CATALOGUE_COLUMNS)
+    assert_same_rows(streamed.select(*CATALOGUE_COLUMNS), [row[1:] for row in expected])
 
 
 def test_text_that_is_not_strictly_one_json_object_has_no_keys(spark):
@@ -78,8 +81,10 @@ def test_text_that_is_not_strictly_one_json_object_has_no_keys(spark):
 
 def test_a_huge_record_is_read_or_fails_loudly(spark):
     def with_plot(chars, ending):
-        text = F.concat(F.lit('{"Director": 1, "Plot": "'), F.repeat(F.lit("x"), "id"), F.lit(ending))
-        return parse_records(spark.range(chars, chars + 1).select(text.alias("record_json"))).select(F.map_keys("record"))
+        plot = F.repeat(F.lit("x"), "id")
+        text = F.concat(F.lit('{"Director": 1, "Plot": "'), plot, F.lit(ending))
+        huge = spark.range(chars, chars + 1).select(text.alias("record_json"))
+        return parse_records(huge).select(F.map_keys("record"))
 
     assert with_plot(20_000_100, '"}').first()[0] == ["Director", "Plot"]
     with pytest.raises(SparkRuntimeException, match="too large"):
@@ -89,7 +94,9 @@ def test_a_huge_record_is_read_or_fails_loudly(spark):
 def test_numbers_in_json_files_keep_their_digits(spark, tmp_path):
     record = f'{{"a":1e999,"b":[{"1234567" * 7},-0.10],"c":"3 \\" 4","title":5}}'
     texts = [f"[7, {record}]", '[{"a":1}],["end of the delivered text"]', "[{1:2}]", '[{"a":01}]']
-    data_dir = write_tables(tmp_path, wiki_files=[delivery(n, text) for n, text in enumerate(texts)])
+    data_dir = write_tables(
+        tmp_path, wiki_files=[delivery(n, text) for n, text in enumerate(texts)]
+    )
     assert rows_of(wiki_files_read(spark, data_dir)) == [(0, 1, [*"abc", "title"], None, record)]
 
 

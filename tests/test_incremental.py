@@ -19,15 +19,11 @@ from reelgauge.plans.ratings.sql import RATING_COUNTS_MERGE, RATINGS_APPEND
 from reelgauge.plans.weather import load as weather_load
 from reelgauge.plans.weather.sql import STATION_DAYS_UPSERT
 from reelgauge.session import session_settings
-from reelgauge.sources.deliveries import (
-    list_deliveries,
-    read_delivered_lines,
-    read_deliveries,
-    split_lines,
-)
+from reelgauge.sources.csv_records import parse_by_header, read_by_header
+from reelgauge.sources.deliveries import list_deliveries, read_delivered_lines, split_lines
 from reelgauge.sources.incremental import Change, IncrementalTables, Table
 from reelgauge.sources.json_records import parse_records
-from reelgauge.sources.tables import LONG, TEXT, read_table, schema_of
+from reelgauge.sources.tables import CATALOGUE_COLUMNS, LONG, TEXT, read_table, schema_of
 from tests.support import (
     assert_same_rows,
     catalogue,
@@ -68,8 +64,14 @@ def stopped_before_commit():
             yield
 
 
+def delivered_rows(spark, text):
+    return parse_by_header(deliveries(spark, delivery(1, text)), CATALOGUE_COLUMNS)
+
+
 def early_and_late(spark, data_dir, name):
     files = read_table(spark, data_dir, name)
+    if name == "catalogue_files":
+        files = parse_by_header(files, CATALOGUE_COLUMNS)
     return files.where(F.col("file_id") < 45), files.where(F.col("file_id") >= 45)
 
 
@@ -135,21 +137,25 @@ def test_a_delivery_of_one_key_opens_only_its_part_of_the_stored_table(spark, ta
     # Made-up damage: reading any of the other parts would now fail.
     for file in others:
         file.write_bytes(b"not Parquet")
-    upsert.upsert_catalogue(tables, deliveries(spark, delivery(1, "id,adult,title\n7,False,new")))
+    upsert.upsert_catalogue(tables, delivered_rows(spark, "id,adult,title\n7,False,new"))
     stored = tables.read(upsert.STORED_CATALOGUE, only=frame(spark, "id string", [("7",)]))
     assert rows_of(stored.select("title")) == [("new",)]
 
 
 @pytest.mark.parametrize("with_ledger", [True, False])
 def test_a_later_file_of_the_same_instant_is_not_lost(spark, tables, tmp_path, with_ledger):
+    def apply(file):
+        ledger = tables if with_ledger else None
+        upsert.upsert_catalogue(tables, read_by_header(spark, str(file), CATALOGUE_COLUMNS, ledger))
+
     for title in ("old", "new"):
         file = tmp_path / f"{title}.csv"
         file.write_text(f"id,adult,title\n1,False,{title}\n,False,rejected")
         os.utime(file, (86_400, 86_400))
-        upsert.upsert_catalogue(tables, read_deliveries(spark, str(file), tables if with_ledger else None))
+        apply(file)
     assert rows_of(tables.read(upsert.STORED_CATALOGUE).select("title")) == [("new",)]
     if with_ledger:
-        upsert.upsert_catalogue(tables, read_deliveries(spark, str(tmp_path / "old.csv"), tables))
+        apply(tmp_path / "old.csv")
         assert rows_of(tables.read(upsert.STORED_CATALOGUE).select("title")) == [("new",)]
         assert tables.read(upsert.REJECTED_ROWS).count() == 2
 
@@ -250,7 +256,7 @@ def test_a_refresh_writes_only_the_films_that_it_touches(spark, tables, tmp_path
     refresh.refresh_movies(
         tables,
         deliveries(spark, delivery(1, '[{"Director": null, "imdb_link": "tt0000006"}]')),
-        deliveries(spark, delivery(1, changed_adult_and_relinked)),
+        delivered_rows(spark, changed_adult_and_relinked),
     )
     assert search.call_count == 1
 

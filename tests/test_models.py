@@ -80,7 +80,9 @@ def test_held_out_ratings_do_not_reach_the_model(spark, tmp_path):
 
 
 @pytest.mark.parametrize("films_per_block", [250_000, 1_500])
-def test_recommendations_equal_scoring_every_film_for_every_user(spark, either_plan, films_per_block):
+def test_recommendations_equal_scoring_every_film_for_every_user(
+    spark, either_plan, films_per_block
+):
     rng = random.Random(4)
 
     def tendencies(count):

@@ -85,7 +85,9 @@ def test_a_top_list_is_cut_before_its_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(movies.top_films_per_year))
 
 
-@pytest.mark.parametrize("query", [ratings.distinct_raters_approx, ratings.rating_time_quartiles_approx])
+@pytest.mark.parametrize(
+    "query", [ratings.distinct_raters_approx, ratings.rating_time_quartiles_approx]
+)
 def test_a_sketch_scans_the_ratings_once_and_not_before_it_is_asked_to(spark, plan_of, query):
     jobs_before = spark.sparkContext.statusTracker().getJobIdsForGroup()
     assert plan_of(query).count("FileScan") == 1

@@ -136,14 +136,18 @@ def test_the_film_job_reads_json_lines_and_quoted_csv(spark, tmp_path):
     (tmp_path / "wiki").write_text("\n".join([*map(json.dumps, pages), "no object"]))
     overview = ' one,\r\n"two" \\'
     with open(inputs.catalogue, "w", newline="") as file:
-        writer = csv.DictWriter(file, CATALOGUE_COLUMNS, lineterminator="\n")
+        writer = csv.DictWriter(file, CATALOGUE_COLUMNS)
         writer.writeheader()
-        writer.writerow(dict(adult="False", id="9", imdb_id="tt0000001", title="NA", overview=overview))
+        writer.writerow(
+            dict(adult="False", id="9", imdb_id="tt0000001", title="NA", overview=overview)
+        )
     (tmp_path / "ratings").write_text("userId,movieId,rating,timestamp\n1,9,4.0,\n1,9,4.0,\n,,,\n")
 
     target = FolderWarehouse(spark, str(tmp_path / "out"))
     load_large_film_files(spark, inputs, "n", target)
-    loaded = target.read("movies_ratings").select("wikipedia_url", "title", "overview", "rating_4_0")
+    loaded = target.read("movies_ratings").select(
+        "wikipedia_url", "title", "overview", "rating_4_0"
+    )
     assert rows_of(loaded) == [("first", "NA", overview, 2)]
     assert target.read("ratings").count() == 3
     with pytest.raises(PySparkException, match="no number under the key 'other'"):

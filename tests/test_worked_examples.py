@@ -97,7 +97,11 @@ def test_directors_orphans_and_open_counts(given):
     early, late = date(1990, 5, 1), date(2001, 1, 1)
     assert_same_rows(
         run("director_scorecard"),
-        [("Ann", 2, early, late, 3, 2.5), ("Bo", 1, early, early, 2, 3.0), ("ann", 1, None, None, 0, None)],
+        [
+            ("Ann", 2, early, late, 3, 2.5),
+            ("Bo", 1, early, early, 2, 3.0),
+            ("ann", 1, None, None, 0, None),
+        ],
     )
     assert_same_rows(
         run("orphan_ratings"), [(4, 2, 1, "no_wiki_film"), (5, 1, 0, "not_in_clean_catalogue")]
@@ -131,7 +135,9 @@ def test_genres_and_top_films_break_ties_by_count_and_then_id(given):
             film(6, release_date="2001-06-01", genres=drama),
             film(7, release_date="2001-02-29", genres=drama),
         ],
-        ratings=[(None, n, rating, 0) for n, (count, rating) in tallies.items() for _ in range(count)],
+        ratings=[
+            (None, n, rating, 0) for n, (count, rating) in tallies.items() for _ in range(count)
+        ],
     )
     assert_same_rows(
         run("genre_year_summary"),
@@ -149,7 +155,9 @@ def test_genres_and_top_films_break_ties_by_count_and_then_id(given):
 
 
 def test_similar_films_count_the_busiest_users_too(given, either_plan):
-    audiences = {1: [1, 2, 3, 4], 2: [1, 2, 3, 3], 3: [1, 2, 3, 4, 5, 6], 4: [1, 2, 7], 9: [1, 2, 3]}
+    audiences = {
+        1: [1, 2, 3, 4], 2: [1, 2, 3, 3], 3: [1, 2, 3, 4, 5, 6], 4: [1, 2, 7], 9: [1, 2, 3]
+    }
     run = given(
         pages=map(page, (1, 2, 3, 4)),
         rows=map(film, (1, 1, 2, 3, 4)),
@@ -183,7 +191,8 @@ def test_comparing_the_sources(given):
         ],
     )
     assert_same_rows(
-        run("zero_fill_audit"), [("runtime", 2, 2, 0, 0), ("budget", 0, 0, 1, 3), ("revenue", 1, 2, 0, 1)]
+        run("zero_fill_audit"),
+        [("runtime", 2, 2, 0, 0), ("budget", 0, 0, 1, 3), ("revenue", 1, 2, 0, 1)],
     )
     assert_same_rows(
         run("incomplete_pairs"),
@@ -241,7 +250,7 @@ def test_nested_catalogue_text(given):
     run = given(
         rows=[
             {
-                "genres": """[{'name': "It's, {so}", 'id': -1}, { }, {'id': None,'name':'None'} ]""",
+                "genres": """[{'name': "It's, {so}", 'id':-1}, { }, {'id': None,'name':'None'} ]""",
                 "belongs_to_collection": """{'note': "'id': 5, 'name': 'x'", "name": ''}""",
                 "production_countries": "[{'id': 3, 'iso_3166_1': 'PE', 'name': ' \"Perú\" '}]",
                 "production_companies": "[]",
@@ -265,9 +274,13 @@ def test_nested_catalogue_text(given):
 
 def test_only_adjacent_halves_of_a_row_are_rejoined(given, either_plan):
     head, whole = {"overview": "Once"}, {"overview": "Whole", "title": ""}
-    tail = {"adult": " more", "belongs_to_collection": "1.5", "popularity": "Title", "release_date": "9"}
+    tail = {
+        "adult": " more", "belongs_to_collection": "1.5", "popularity": "Title", "release_date": "9"
+    }
     run = given(rows=[head, head, tail, tail, head, whole, tail, {}, {"adult": None}])
-    shown = ["row_no", "overview", "popularity", "title", "vote_count", "release_date", "tail_row_no"]
+    shown = [
+        "row_no", "overview", "popularity", "title", "vote_count", "release_date", "tail_row_no"
+    ]
     assert_same_rows(
         run("catalogue_rows_repaired").select(shown),
         [
@@ -299,9 +312,12 @@ def test_money_audits(given):
             *[(5, "Budget", "boolean", None), (5, "Box office", "object", None)],
         ],
     )
-    assert_same_rows(run("money_format_coverage"), [("Budget", 2, 1, 0, 1), ("Box office", 3, 1, 1, 2)])
     assert_same_rows(
-        run("unmatched_money_text"), [(2, "Budget", "[1] x"), (2, "Box office", ""), (4, "Box office", "$500")]
+        run("money_format_coverage"), [("Budget", 2, 1, 0, 1), ("Box office", 3, 1, 1, 2)]
+    )
+    assert_same_rows(
+        run("unmatched_money_text"),
+        [(2, "Budget", "[1] x"), (2, "Box office", ""), (4, "Box office", "$500")],
     )
 
 
@@ -334,11 +350,16 @@ def test_keys_and_languages(given):
             {"Language": 7},
             "no object",
         ],
-        wiki_files=[delivery(1, '[{"Language": null, "New": 1}, 2, {"New": 1}]'), delivery(2, '[{"Cut": 1}')],
+        wiki_files=[
+            delivery(1, '[{"Language": null, "New": 1}, 2, {"New": 1}]'), delivery(2, '[{"Cut": 1}')
+        ],
+    )
+    assert_same_rows(
+        run("wiki_key_census"), [("Language", 1, 0, 1, 4, 1), ("language", 6, 1, 0, 0, 0)]
     )
-    assert_same_rows(run("wiki_key_census"), [("Language", 1, 0, 1, 4, 1), ("language", 6, 1, 0, 0, 0)])
     assert_same_rows(
-        run("wiki_key_drift"), [("Language", 6, 1, "both"), ("language", 1, 0, "gone"), ("New", 0, 2, "new")]
+        run("wiki_key_drift"),
+        [("Language", 6, 1, "both"), ("language", 1, 0, "gone"), ("New", 0, 2, "new")],
     )
     assert_same_rows(
         run("wiki_language_counts"),
@@ -362,7 +383,8 @@ def test_weather_reports(given):
     leap_day, day_before, cutoff = date(2016, 2, 29), date(2016, 8, 22), date(2016, 8, 23)
     run = given(
         readings=[
-            *[("A", cutoff, 0.0, 10.0), ("A", cutoff, 3.0, 40.0), ("A", date(2018, 8, 23), nan, 70.0)],
+            *[("A", cutoff, 0.0, 10.0), ("A", cutoff, 3.0, 40.0)],
+            ("A", date(2018, 8, 23), nan, 70.0),
             ("A", day_before, 9.0, 0.0),
             *[("a", leap_day, None, nan)] * 3,
             ("a", None, 1.0, 1.0),
