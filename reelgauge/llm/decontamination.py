@@ -9,6 +9,7 @@ that reach the bound need to be aligned.
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from reelgauge.llm.arrays import (
     hash_grams,
     join_lines,
     map_texts,
+    offsets_of,
     ranges,
     text_of,
 )
@@ -152,10 +154,10 @@ class _PassageIndex:
         """For each text, its matches as ``(item_id, start, end, similarity)``."""
         joined, offsets = join_lines(texts)
         codes, kept = _fold(joined)
-        origins = np.flatnonzero(kept)
-        bounds = np.searchsorted(origins, offsets)
+        bounds = offsets_of([np.count_nonzero(kept[start:end]) for start, end in pairwise(offsets)])
         spans = {}
         for rows, passages, diagonals in self._regions(codes, bounds):
+            origins = np.flatnonzero(kept)
             limits = bounds[rows], bounds[rows + 1]
             edits, starts, ends = self._align(codes, passages, diagonals, *limits)
             for at in np.flatnonzero(edits <= self.budgets[passages]).tolist():

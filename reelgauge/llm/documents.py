@@ -55,7 +55,7 @@ def join_documents(docs: DataFrame, facts: DataFrame, how: str = "inner") -> Dat
 
 
 def may_be_among(facts: DataFrame, key: str) -> Column:
-    """A Bloom filter: true if the integer column ``key`` has a value that it has in stored ``facts``.
+    """A Bloom filter: true if the value of the integer column ``key`` is among stored ``facts``.
 
     It is rarely true otherwise. The filter's size is bounded, so beyond some tens of millions of
     values it lets more through. A value's bits lie in one 32-bit word, which makes a test one read.

@@ -41,7 +41,7 @@ from reelgauge.operators.components import connected_components
 from reelgauge.operators.joins import hot_keys, lookup_join
 from reelgauge.scratch import materialize
 
-_WORD_CHARACTERS = CharacterMap(lambda letter: 0 if letter.isspace() else ord(letter.lower()[0]) + 1)
+_WORD_CHARACTERS = CharacterMap(lambda char: 0 if char.isspace() else ord(char.lower()[0]) + 1)
 # A longer text takes the room of several in a part.
 _USUAL_GRAMS = 512
 _LINKS = pa.schema(dict.fromkeys(["text_id", "root", "documents", "texts"], pa.int64()))
@@ -152,17 +152,19 @@ class _Join:
         self._candidates = materialize(
             join_documents(docs, sharing.join(firsts, "doc_id"))
             .dropDuplicates(["doc_id"])
-            .select(F.col("doc_id").alias("text_id"), "copies", "cells", "leaders", grams.alias("grams"))
+            .select("doc_id", "copies", "cells", "leaders", grams.alias("grams"))
+            .withColumnRenamed("doc_id", "text_id")
             .withColumn("load", F.greatest(F.floor(F.size("grams") / _USUAL_GRAMS), F.lit(1)))
         )
-        self._in_cells = self._candidates.select("text_id", "load", F.explode("cells").alias("cell"))
+        cell = F.explode("cells").alias("cell")
+        self._in_cells = self._candidates.select("text_id", "load", cell)
         large = self._in_cells.groupBy("cell").count().where(F.col("count") > similarity.part_texts)
         large = materialize(large)
         self._hot_cells = hot_keys(large, ["cell"], weight="count")
         self._balls = materialize(self._near_centres(large, ball_similarity))
 
     def for_documents(self, by_text: DataFrame) -> DataFrame:
-        """Every ``doc_id`` with its ``text_id``, that text's ``copies`` and its row in ``by_text``."""
+        """Every ``doc_id`` with its ``text_id``, ``copies`` and any row of ``by_text``."""
         by_text = materialize(by_text)
         return lookup_join(self.members, by_text, ["text_id"], "left", hot=self._hot_texts)
 
@@ -173,9 +175,12 @@ class _Join:
             lambda tile: _summarize_links(tile, threshold),
             "text_id long, root long, documents long, texts long",
         )
-        sizes = self._balls.groupBy("ball").agg(F.sum("copies").alias("all"), F.count("*").alias("n"))
+        sizes = self._balls.groupBy("ball").agg(
+            F.sum("copies").alias("documents"), F.count("*").alias("texts")
+        )
         in_balls = lookup_join(self._balls, sizes, ["ball"], hot=self._hot_cells)
-        return materialize(in_tiles.union(in_balls.selectExpr("text_id", "ball", "all - copies", "n - 1")))
+        in_balls = in_balls.selectExpr("text_id", "ball", "documents - copies", "texts - 1")
+        return materialize(in_tiles.union(in_balls))
 
     def tiles(self) -> GroupedData:
         """A cell's largest ball is its *core*, whose parts meet only the parts of the rest."""
@@ -196,11 +201,12 @@ class _Join:
                 parts(*(F.sum(name) - own for name, own in in_core.items())).alias("rest_parts"),
             )
         )
-        place = F.expr("""CASE
-            WHEN ball = core THEN (cell, rest_parts + pmod(xxhash64(text_id), core_parts) AS part,
-                rest_parts AS partners)
-            ELSE (cell, pmod(xxhash64(text_id), rest_parts) AS part,
-                rest_parts + core_parts AS partners) END""")
+        # The rest's parts are numbered first, and a part meets all those below its ``partners``.
+        is_core, draw = F.col("ball") == F.col("core"), F.xxhash64("text_id")
+        of_rest, of_core = F.col("rest_parts"), F.col("core_parts")
+        part = F.when(is_core, of_rest + F.pmod(draw, of_core)).otherwise(F.pmod(draw, of_rest))
+        partners = F.when(is_core, of_rest).otherwise(of_rest + of_core)
+        place = F.struct("cell", part.alias("part"), partners.alias("partners"))
         places = (
             lookup_join(in_cells, cells.where("rest_parts > 0"), ["cell"], hot=self._hot_cells)
             .groupBy("text_id")
@@ -245,11 +251,11 @@ def _equal_sets(sketches: DataFrame) -> tuple[DataFrame, list[int]]:
         .agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    hot_digests, hot_texts = (hot_keys(groups, [key], weight="copies") for key in ("digest", "text_id"))
-    members = lookup_join(digests, groups, ["digest"], "left", hot=hot_digests).selectExpr(
+    hot = hot_keys(groups, ["digest"], weight="copies")
+    members = lookup_join(digests, groups, ["digest"], "left", hot=hot).selectExpr(
         "doc_id", "coalesce(text_id, doc_id) AS text_id", "coalesce(copies, 1) AS copies"
     )
-    return materialize(members), hot_texts
+    return materialize(members), hot and hot_keys(groups, ["text_id"], weight="copies")
 
 
 def _sharing_a_bucket(sketches: DataFrame, bands: int) -> DataFrame:
@@ -271,7 +277,8 @@ def _sharing_a_bucket(sketches: DataFrame, bands: int) -> DataFrame:
         lookup_join(suspects, shared.drop("texts"), ["bucket"], hot=hot)
         .groupBy("doc_id")
         .agg(F.map_from_entries(F.collect_set(F.struct("band", "leader"))).alias("shared"))
-        .select("doc_id", F.array_distinct(F.map_values("shared")).alias("cells"), leaders.alias("leaders"))
+        .withColumns({"cells": F.array_distinct(F.map_values("shared")), "leaders": leaders})
+        .drop("shared")
     )
 
 

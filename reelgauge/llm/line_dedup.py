@@ -33,12 +33,13 @@ def keep_bitmaps(docs: DataFrame, *, least_chars: int = 10) -> DataFrame:
     points or more stays only in the smallest ``doc_id`` that has it, as often as it occurs there.
     A repeated row counts once, and rows without an id are left out.
     """
-    hashed = map_texts(
+    hashes = map_texts(
         "text",
         partial(_hash_lines, least_chars),
         "n_lines long, lines array<struct<high:long, low:long, position:int>>",
     )
-    hashed = materialize(id_and_text(docs).select("doc_id", hashed.alias("h")).select("doc_id", "h.*"))
+    hashed = id_and_text(docs).select("doc_id", hashes.alias("hashes"))
+    hashed = materialize(hashed.select("doc_id", "hashes.*"))
     # The document is part of the range key, so a very frequent line is spread over many tasks.
     streamed = materialize(
         hashed.select("doc_id", F.inline("lines"))

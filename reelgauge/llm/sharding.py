@@ -32,6 +32,16 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     return minimax_shards(items.distinct(), shards, carry=("text_crc32",))
 
 
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write rows with ``shard`` and ``slot`` to a new folder, with a Parquet subfolder per shard.
+
+    A large shard is written by many tasks; its files, in the order of their names, are in slot
+    order.
+    """
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.parquet(folder, partitionBy="shard")
+
+
 def minimax_shards(
     items: DataFrame, shards: int, *, carry: tuple[str, ...] = (), resolution: int = 256
 ) -> DataFrame:

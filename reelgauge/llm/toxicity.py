@@ -205,7 +205,8 @@ def _density(text: Column | str, lexicon: Lexicon) -> Column:
     automaton.make_automaton()
 
     def density(folded: str) -> float:
-        matches = [(end - size, end, weight) for end, (size, weight) in automaton.iter(f" {folded} ")]
+        found = automaton.iter(f" {folded} ")
+        matches = [(end - size, end, weight) for end, (size, weight) in found]
         excused_until, heaviest = -1, {}
         for start, end, weight in sorted(matches, key=lambda m: (m[0], m[2] is not None)):
             if weight is None:
@@ -230,7 +231,8 @@ def _examples(docs: DataFrame, labels: DataFrame, per_label: int, seed: int) ->
     )
     sizes = dict(labels.groupBy("toxic").count().collect())
     size = F.when(F.col("toxic"), sizes.get(True, 0)).otherwise(sizes.get(False, 0))
-    sample = join_documents(id_and_text(docs), labels.where(uniform("doc_id", seed) * size < per_label))
+    drawn = labels.where(uniform("doc_id", seed) * size < per_label)
+    sample = join_documents(id_and_text(docs), drawn)
     folded = map_texts("text", _fold_with_copy_keys, "text string, keys array<long>")
     sample = materialize(sample.withColumn("text", folded).select("doc_id", "toxic", "text.*"))
     first_under_every_key = (

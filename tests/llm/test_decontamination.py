@@ -3,7 +3,11 @@ import random
 import pytest
 
 from reelgauge.llm import decontamination
-from reelgauge.llm.decontamination import benchmark_matches, contamination_report, remove_contaminated
+from reelgauge.llm.decontamination import (
+    benchmark_matches,
+    contamination_report,
+    remove_contaminated,
+)
 from tests.llm.corpus import by_id, documents, odd_documents, odd_rows, prose
 from tests.support import frame
 
@@ -74,7 +78,8 @@ def test_no_match_is_lost_at_a_window_edge_or_among_very_many_hits(monkeypatch):
     item = prose(random.Random(3), 10)
     index = decontamination._PassageIndex({item: 1, "z" * 40: 2}, 8, 0.1)
     for start in range(0, 300, 7):
-        assert index.search(["x" * start + item + "y" * 99]) == [[(1, start, start + len(item), 1.0)]]
+        text = "x" * start + item + "y" * 99
+        assert index.search([text]) == [[(1, start, start + len(item), 1.0)]]
     assert index.search(["z" * 3000])[0][0][0] == 2
     assert index.search([item[:25], item[25:]]) == [[], []]
 
@@ -83,7 +88,7 @@ def test_odd_and_empty_tables(spark):
     docs, ending = odd_documents(spark), odd_rows()[6][1][-150:]
     items = [(1, None), (2, ""), (3, "ab"), (None, ending), (None, ending)]
     matches = benchmark_matches(docs, frame(spark, BENCHMARK, items))
-    assert [n for n, row in by_id(contamination_report(docs, matches)).items() if row.contaminated] == [6]
+    assert list(by_id(contamination_report(docs, matches).where("contaminated"))) == [6]
     kept = remove_contaminated(docs, matches)
     assert kept.columns == docs.columns and kept.count() == docs.count() - 1
     assert benchmark_matches(docs, frame(spark, BENCHMARK, [])).isEmpty()

@@ -11,7 +11,9 @@ from tests.support import assert_same_rows, frame
 
 @pytest.mark.parametrize("how", ["inner", "left", "anti"])
 def test_the_filtered_join_equals_a_plain_one(spark, either_plan, how):
-    docs = frame(spark, "doc_id long, text string", [(None, "x"), *((n, "t") for n in range(-50, 900))])
+    docs = frame(
+        spark, "doc_id long, text string", [(None, "x"), *((n, "t") for n in range(-50, 900))]
+    )
     facts = frame(spark, "doc_id long, fact long", [(n, -n) for n in range(-49, 1200, 7)])
     assert_same_rows(join_documents(docs, facts, how), docs.join(facts, "doc_id", how))
 
@@ -19,7 +21,9 @@ def test_the_filtered_join_equals_a_plain_one(spark, either_plan, how):
 def test_the_filter_passes_every_listed_id_and_few_others(spark):
     ids = spark.range(200_000).toDF("doc_id")
     listed = F.col("doc_id") % 10 == 0
-    passed = dict(ids.where(may_be_among(ids.where(listed), "doc_id")).groupBy(listed).count().collect())
+    passed = dict(
+        ids.where(may_be_among(ids.where(listed), "doc_id")).groupBy(listed).count().collect()
+    )
     assert passed[True] == 20_000
     assert passed[False] < 0.02 * 180_000
 

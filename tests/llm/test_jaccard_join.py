@@ -3,7 +3,12 @@ from itertools import combinations
 
 import pytest
 
-from reelgauge.llm.jaccard_join import Similarity, remove_near_duplicates, similar_pairs, similarity_classes
+from reelgauge.llm.jaccard_join import (
+    Similarity,
+    remove_near_duplicates,
+    similar_pairs,
+    similarity_classes,
+)
 from tests.llm.corpus import by_id, documents, odd_documents, prose
 from tests.support import assert_same_rows
 

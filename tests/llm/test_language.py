@@ -75,6 +75,8 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
 
 def test_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
-    found = dict(docs.select("doc_id", identify_language("text", fit_languages(docs)).lang).collect())
+    found = dict(
+        docs.select("doc_id", identify_language("text", fit_languages(docs)).lang).collect()
+    )
     assert found == {1: "en", 2: "en", 3: "und", 4: "und", 5: "und", 6: "en", -7: "de", None: "en"}
     assert identify(spark, fit_languages(documents(spark, [])), ["words"])[0].lang == "und"

@@ -13,7 +13,11 @@ def brute_force(texts):
     owners, results = {}, []
     for doc_id, text in enumerate(texts):
         lines = text.split("\n")
-        keys = ["".join(c.lower() if c.isascii() else c for c in line.strip(" \t\v\f\r")) for line in lines]
+        keys = [
+            "".join(
+                c.lower() if c.isascii() else c for c in line.strip(" \t\v\f\r")
+            ) for line in lines
+        ]
         kept = [
             line
             for line, key in zip(lines, keys)
@@ -33,7 +37,8 @@ def test_bitmaps_survive_a_round_trip(runs):
 
 def test_lines_equal_brute_force_when_one_spans_many_ranges_and_batches(spark, large_data_plans):
     rng = random.Random(1)
-    lines = [prose(rng, 4) for _ in range(200)] + ["a very common line", " A very COMMON line\r"] * 60
+    lines = [prose(rng, 4) for _ in range(200)]
+    lines += ["a very common line", " A very COMMON line\r"] * 60
     lines += ["", "😀" * 9, "😀" * 10, "Éléphant rose", "éléphant rose", "\xa0a very common line"] * 3
     texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 9))) for _ in range(300)]
     docs = documents(spark, texts)

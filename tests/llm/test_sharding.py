@@ -3,9 +3,10 @@ import zlib
 from collections import Counter
 from functools import cache
 
+import pyarrow.parquet as pq
 import pytest
 
-from reelgauge.llm.sharding import minimax_shards, shard_documents
+from reelgauge.llm.sharding import minimax_shards, shard_documents, write_shards
 from tests.llm.corpus import by_id, documents, odd_documents
 from tests.support import frame
 
@@ -23,11 +24,17 @@ def smallest_largest_shard(sizes, shards):
     return best(0, shards)
 
 
-@pytest.mark.parametrize(("seed", "shards", "resolution"), [(1, 8, 256), (2, 5, 2), (3, 13, 3), (4, 1, 2)])
-def test_the_largest_shard_is_as_small_as_possible(spark, large_data_plans, seed, shards, resolution):
+@pytest.mark.parametrize(
+    ("seed", "shards", "resolution"), [(1, 8, 256), (2, 5, 2), (3, 13, 3), (4, 1, 2)]
+)
+def test_the_largest_shard_is_as_small_as_possible(
+    spark, large_data_plans, seed, shards, resolution
+):
     rng = random.Random(seed)
     rows = [(n, str(rng.randrange(70)), int(rng.paretovariate(1.5) * 50)) for n in range(150)]
-    found = minimax_shards(frame(spark, ITEMS, rows), shards, carry=("group",), resolution=resolution)
+    found = minimax_shards(
+        frame(spark, ITEMS, rows), shards, carry=("group",), resolution=resolution
+    )
     placed = sorted(found.collect(), key=lambda row: (row.shard, row.slot))
 
     group_sizes, shard_sizes, slots = Counter(), Counter(), Counter()
@@ -38,7 +45,8 @@ def test_the_largest_shard_is_as_small_as_possible(spark, large_data_plans, seed
         slots[row.shard] += 1
         shard_sizes[row.shard] += row.size
     order = list(group_sizes)
-    assert [row.doc_id for row in placed] == [r[0] for r in sorted(rows, key=lambda r: order.index(r[1]))]
+    in_order = sorted(rows, key=lambda row: order.index(row[1]))
+    assert [row.doc_id for row in placed] == [doc_id for doc_id, _, _ in in_order]
     assert len({(row.group, row.shard) for row in placed}) == len(order)
     assert sorted(shard_sizes) == list(range(shards))
     assert max(shard_sizes.values()) == smallest_largest_shard([*group_sizes.values()], shards)
@@ -50,6 +58,15 @@ def test_a_huge_group_does_not_starve_the_other_shards(spark):
     assert counts == {0: 60, **dict.fromkeys(range(1, 8), 10)}
 
 
+def test_written_shards_are_in_slot_order(spark, tmp_path, large_data_plans):
+    placed = spark.range(900).selectExpr("id % 3 AS shard", "299 - id DIV 3 AS slot")
+    write_shards(placed, str(tmp_path / "shards"))
+    for shard in range(3):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert len(files) > 1 and slots == list(range(300))
+
+
 def test_odd_and_empty_tables(spark):
     found = by_id(shard_documents(odd_documents(spark), 8))
     assert sorted(found) == [-7, 1, 2, 3, 4, 5, 6]

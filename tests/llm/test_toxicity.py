@@ -4,7 +4,14 @@ import random
 
 import pytest
 
-from reelgauge.llm.toxicity import THRESHOLD, Lexicon, fit_lexicon, fold_texts, remove_toxic, toxicity_score
+from reelgauge.llm.toxicity import (
+    THRESHOLD,
+    Lexicon,
+    fit_lexicon,
+    fold_texts,
+    remove_toxic,
+    toxicity_score,
+)
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import frame
 
@@ -73,7 +80,8 @@ def test_a_learned_lexicon_is_right_on_unseen_documents(spark):
     texts += [f"{texts[0]} {word}" for word in vocabulary[:200]]
     known = [*enumerate(labels[:400]), *((n, 1) for n in range(600, 800))]
     lexicon = fit_lexicon(documents(spark, texts), frame(spark, LABELS, known))
-    assert [int(score >= THRESHOLD) for score in scores(spark, lexicon, texts[400:600])] == labels[400:]
+    unseen = scores(spark, lexicon, texts[400:600])
+    assert [int(score >= THRESHOLD) for score in unseen] == labels[400:]
 
 
 def test_odd_and_empty_tables(spark):
