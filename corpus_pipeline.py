@@ -6,14 +6,17 @@ languages are categories of their own, and no documents give no documents. Rows
 repeats of a row are gone after the second stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.llm import decontamination, mixing, recipe
 from reelgauge.llm.jaccard_join import remove_near_duplicates
-from reelgauge.llm.sharding import shard_documents
+from reelgauge.llm.sharding import shard_documents, write_shards
 from reelgauge.llm.toxicity import remove_toxic
-from reelgauge.scratch import materialize
+from reelgauge.scratch import materialize, release
+from reelgauge.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,5 +65,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's documents, storing each result as Parquet for the next."""
     docs = recipe.read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(before)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write the shards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("target", help="a new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.data), options.target)
+
+
+if __name__ == "__main__":
+    main()
