@@ -6,6 +6,7 @@ margins hold. Everything here is a built-in Spark expression, and the cells neve
 """
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -21,6 +22,7 @@ from reelgauge.session import group_limit
 
 _LOG = logging.getLogger(__name__)
 _SWEEPS_PER_CHECK = 5
+_LEAST_PROGRESS = 0.01
 _MOST_FACTOR = 1e9
 
 # Phrases that give a topic away, for corpora that come without one. The first topic found wins.
@@ -80,7 +82,7 @@ def draw_mixture(
     In expectation, the selected rows hold ``token_share`` of all tokens, divided as every margin
     asks. No document is taken twice: a category that is too small for its share is taken whole,
     and the others divide the rest. If the margins contradict each other, the last one holds as
-    far as it can, and a warning is logged after ``most_sweeps``.
+    far as it can, and a warning is logged once the sweeps stop making progress.
 
     The draw depends only on ``doc_id`` and ``seed``, so rows that repeat an id, or lack one, are
     drawn alike. Token counts that are null or below 1 count as 1. No rows give no rows.
@@ -130,7 +132,7 @@ class _Raking:
         start = F.when(is_unwanted, 0.0).when(is_used_up, _MOST_FACTOR).otherwise(1.0)
         cells = self._with_targets().select(*keys, "tokens", *targets, start.alias("factor"))
 
-        probability = F.least("factor", F.lit(1.0))
+        probability, gap = F.least("factor", F.lit(1.0)), math.inf
         for sweep in range(1, most_sweeps + 1):
             cells = cells.withColumn("gap", F.lit(0.0))
             for key, target in zip(keys, targets):
@@ -141,12 +143,13 @@ class _Raking:
                     F.least(F.col("factor") * ratio, F.lit(_MOST_FACTOR)).alias("factor"),
                     F.greatest("gap", F.abs(ratio - 1)).alias("gap"),
                 )
-            if sweep % _SWEEPS_PER_CHECK == 0:
+            if sweep % _SWEEPS_PER_CHECK == 0 or sweep == most_sweeps:
                 cells = self._stored(cells)
-                if cells.where(F.col("gap") > tolerance).isEmpty():
+                before, gap = gap, cells.agg(F.max("gap")).first()[0] or 0.0
+                if gap <= tolerance or math.isclose(gap, before, rel_tol=_LEAST_PROGRESS):
                     break
-        else:
-            _LOG.warning("the margins do not all hold after %d sweeps", most_sweeps)
+        if gap > tolerance:
+            _LOG.warning("the margins do not all hold: one is off by %.2g of its target", gap)
         return cells.select(*keys, F.round(probability, 12).alias("probability"))
 
     def _with_targets(self) -> DataFrame:
