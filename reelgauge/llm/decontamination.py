@@ -59,9 +59,10 @@ def benchmark_matches(
 
     Returns ``doc_id``, ``item_id`` (the lowest one, if items share the passage), ``start`` and
     exclusive ``end`` in code points of the original text, and ``similarity`` (1 less the edits
-    per character of the best passage). Overlapping matches of an item are one row.
+    per character of the best passage).
 
-    The index of a scan holds about ``passages_per_scan`` passages; more take further scans.
+    The index of a scan holds about ``passages_per_scan`` passages; more take further scans. Within
+    a scan, overlapping matches of an item are one row.
     """
     if not 0 <= error_rate < 1 or not 0 < gram_size <= least_chars <= passage_chars:
         raise ValueError("need 0 <= error_rate < 1, 0 < gram_size <= least_chars <= passage_chars")
@@ -76,7 +77,7 @@ def benchmark_matches(
     scans = math.ceil(passages.count() / passages_per_scan)
     found = [docs.limit(0).select("doc_id", F.inline(F.lit(None).cast(_MATCHES)))]
     for scan in range(scans):
-        sought = passages.where(F.pmod(F.xxhash64("item_id"), F.lit(scans)) == scan).collect()
+        sought = passages.where(F.pmod(F.xxhash64("passage"), F.lit(scans)) == scan).collect()
         if sought:
             index = _PassageIndex(dict(sought), gram_size, error_rate)
             matches = F.inline_outer(map_texts("text", index.search, _MATCHES))

@@ -53,7 +53,7 @@ def minimax_shards(
 
     Null is a group like any other, a size that is null or below 1 counts as 1, and a repeated row
     takes another slot. A group may hold any share of the rows: it is spread over tasks all the
-    same. Each pass of the search brings at most ``2 * shards * resolution`` rows to the driver.
+    same. Each pass of the search collects at most ``3 * shards * resolution`` summary rows.
     """
     if shards < 1 or resolution < 2:
         raise ValueError("there must be at least one shard, and a resolution of at least two")

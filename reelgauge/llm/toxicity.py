@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from reelgauge.llm.arrays import (
     CharacterMap,
-    code_points,
     hash_grams,
     join_lines,
     map_texts,
@@ -248,12 +247,15 @@ def _examples(docs: DataFrame, labels: DataFrame, per_label: int, seed: int) ->
 
 def _fold_with_copy_keys(texts: list[str]) -> list[tuple]:
     """Each folded text with a few MinHash values, of which near copies share at least one."""
-    results = []
-    for text in fold_texts(texts):
-        grams = scramble(hash_grams(code_points(text), min(len(text), _COPY_KEY_CHARS)))
-        keys = [(grams * (2 * key + 1) ** 15).view(np.int64).min() for key in range(_COPY_KEYS)]
-        results.append((text, keys))
-    return results
+
+    def minima(codes: np.ndarray) -> list[int]:
+        grams = scramble(hash_grams(codes, min(len(codes), _COPY_KEY_CHARS)))
+        return [(grams * (2 * key + 1) ** 15).view(np.int64).min() for key in range(_COPY_KEYS)]
+
+    return [
+        (text, np.min([minima(codes) for _, codes in windows(f"{text} ")], axis=0))
+        for text in fold_texts(texts)
+    ]
 
 
 def _votes(texts: list[str]) -> list[list[tuple[str, int]]]:
