@@ -6,9 +6,9 @@
    per band. A pair belongs to the cell of the first band it shares, and is verified only there.
 4. A large cell is divided into parts, and each two parts meet in a *tile* of bounded size, where
    the candidates are verified on their full n-gram sets. No bucket is capped or skipped.
-5. Before that, the texts of a large cell are verified against its leader. Jaccard distance is a
-   metric, so those within half the allowed distance form a *ball* in which all pairs are linked.
-   They need not meet each other, which keeps a huge group of close copies linear.
+5. Before that, the texts of a large cell are verified against the n-grams that most of them have.
+   Jaccard distance is a metric, so those within half the allowed distance form a *ball* in which
+   all pairs are linked. They need not meet, which keeps a huge group of close copies linear.
 
 Words are separated by white space and compared in lower case; an n-gram is a 64-bit hash. A text
 of fewer than n words is a single n-gram, so null and blank texts equal each other and no other.
@@ -16,7 +16,7 @@ of fewer than n words is a single n-gram, so null and blank texts equal each oth
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -47,6 +47,10 @@ _USUAL_GRAMS = 512
 _LINKS = pa.schema(dict.fromkeys(["text_id", "root", "documents", "texts"], pa.int64()))
 _PAIRS = pa.schema({"text_id": pa.int64(), "other_id": pa.int64(), "similarity": pa.float64()})
 
+# Of texts that each try for a ``ball``, those that may join it; given all candidates, the
+# threshold and the hot balls.
+_BallRule = Callable[[DataFrame, DataFrame, float, list[int]], DataFrame]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -84,7 +88,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     Tiles emit counts and a spanning forest rather than pairs. The counts are exact, so among
     different texts that are close to the threshold the work grows with the square of their number.
     """
-    join = _Join(docs, similarity, ball_similarity=(1 + similarity.threshold) / 2 + 1e-9)
+    join = _Join(docs, similarity, ball_rule=_near_the_majority)
     links = join.links()
     linked = (
         links.groupBy("text_id")
@@ -109,7 +113,7 @@ def similar_pairs(
 
     Returns ``(text_id, other_id, similarity)``, the smaller id first, and ``(doc_id, text_id)``.
     """
-    join = _Join(docs, similarity, ball_similarity=math.inf)
+    join = _Join(docs, similarity, ball_rule=lambda texts, *_: texts.limit(0))
     pairs = join.tiles().applyInArrow(
         lambda tile: _list_links(tile, similarity.threshold),
         "text_id long, other_id long, similarity double",
@@ -120,8 +124,7 @@ def similar_pairs(
 def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, of the first document of each class of :func:`similarity_classes`."""
     docs = docs.where(F.col("doc_id").isNotNull())
-    # Without link counts, a ball may take all that are linked to its centre: they are one class.
-    join = _Join(docs, similarity, ball_similarity=similarity.threshold)
+    join = _Join(docs, similarity, ball_rule=_linked_to_the_leader)
     classed = join.for_documents(_classes(join.links()))
     later = classed.where("doc_id > coalesce(component, text_id)").select("doc_id")
     kept = join_documents(docs, later, "anti")
@@ -131,7 +134,7 @@ def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(
 class _Join:
     """The stored steps of one join. Texts are read twice: to sketch all, and to verify a few."""
 
-    def __init__(self, docs: DataFrame, similarity: Similarity, ball_similarity: float):
+    def __init__(self, docs: DataFrame, similarity: Similarity, ball_rule: _BallRule):
         self._similarity = similarity
         docs, words, banding = id_and_text(docs), similarity.gram_words, similarity.banding()
         sketch = map_texts(
@@ -161,7 +164,14 @@ class _Join:
         large = self._in_cells.groupBy("cell").count().where(F.col("count") > similarity.part_texts)
         large = materialize(large)
         self._hot_cells = hot_keys(large, ["cell"], weight="count")
-        self._balls = materialize(self._near_centres(large, ball_similarity))
+        tried = (
+            lookup_join(self._in_cells, large, ["cell"], hot=self._hot_cells)
+            .groupBy("text_id")
+            .agg(F.max_by("cell", F.struct("count", "cell")).alias("ball"))
+            .join(self._candidates, "text_id")
+        )
+        in_balls = ball_rule(tried, self._candidates, similarity.threshold, self._hot_cells)
+        self._balls = materialize(in_balls.select("text_id", "copies", "ball"))
 
     def for_documents(self, by_text: DataFrame) -> DataFrame:
         """Every ``doc_id`` with its ``text_id``, ``copies`` and any row of ``by_text``."""
@@ -176,10 +186,12 @@ class _Join:
             "text_id long, root long, documents long, texts long",
         )
         sizes = self._balls.groupBy("ball").agg(
-            F.sum("copies").alias("documents"), F.count("*").alias("texts")
+            F.min("text_id").alias("root"),
+            F.sum("copies").alias("documents"),
+            F.count("*").alias("texts"),
         )
         in_balls = lookup_join(self._balls, sizes, ["ball"], hot=self._hot_cells)
-        in_balls = in_balls.selectExpr("text_id", "ball", "documents - copies", "texts - 1")
+        in_balls = in_balls.selectExpr("text_id", "root", "documents - copies", "texts - 1")
         return materialize(in_tiles.union(in_balls))
 
     def tiles(self) -> GroupedData:
@@ -224,23 +236,35 @@ class _Join:
             .groupBy("tile")
         )
 
-    def _near_centres(self, large_cells: DataFrame, least: float) -> DataFrame:
-        """The texts close to the leader of their largest cell, with that leader as ``ball``."""
-        tried = (
-            lookup_join(self._in_cells, large_cells, ["cell"], hot=self._hot_cells)
-            .groupBy("text_id")
-            .agg(F.max_by("cell", F.struct("count", "cell")).alias("ball"))
-            .join(self._candidates, "text_id")
-        )
-        centres = self._candidates.selectExpr("text_id AS ball", "grams AS centre").join(
-            large_cells.selectExpr("cell AS ball"), "ball"
-        )
-        common = F.size(F.array_intersect("grams", "centre"))
-        return (
-            lookup_join(tried, centres.hint("merge"), ["ball"], hot=self._hot_cells)
-            .where(common / (F.size("grams") + F.size("centre") - common) >= least)
-            .select("text_id", "copies", "ball")
-        )
+
+def _near_the_majority(
+    texts: DataFrame, _: DataFrame, threshold: float, hot: list[int]
+) -> DataFrame:
+    """Copies that were each edited a little are closer to this centre than to one another."""
+    sizes = texts.groupBy("ball").agg(F.count("*").alias("texts"))
+    holders = texts.select("ball", F.explode("grams").alias("gram")).groupBy("ball", "gram").count()
+    centres = (
+        lookup_join(holders.where("count > 1"), sizes, ["ball"], hot=hot)
+        .where("2 * count > texts")
+        .groupBy("ball")
+        # These are fewer than twice the n-grams of an average text.
+        .agg(F.collect_list("gram").alias("centre"))
+    )
+    return _near(texts, centres, (1 + threshold) / 2 + 1e-9, hot)
+
+
+def _linked_to_the_leader(
+    texts: DataFrame, candidates: DataFrame, threshold: float, hot: list[int]
+) -> DataFrame:
+    """Such a ball is wider. It lies in one class, but says nothing about the number of links."""
+    leaders = candidates.selectExpr("text_id AS ball", "grams AS centre")
+    return _near(texts, leaders.join(texts.select("ball").distinct(), "ball"), threshold, hot)
+
+
+def _near(texts: DataFrame, centres: DataFrame, least: float, hot: list[int]) -> DataFrame:
+    common = F.size(F.array_intersect("grams", "centre"))
+    with_centre = lookup_join(texts, centres.hint("merge"), ["ball"], hot=hot)
+    return with_centre.where(common / (F.size("grams") + F.size("centre") - common) >= least)
 
 
 def _equal_sets(sketches: DataFrame) -> tuple[DataFrame, list[int]]:
@@ -327,26 +351,41 @@ def _verified(tile: pa.Table, threshold: float) -> Iterator[tuple[int, np.ndarra
     """The links that this tile answers for: a row, the rows it is linked to, and how closely."""
     cell, low, high = tile["tile"][0].as_py()
     parts, grams = tile["part"].to_numpy(), tile["grams"].combine_chunks()
-    leaders = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     sizes = grams.value_lengths().to_numpy().astype(np.int64)
     bits = _shared_gram_bits(grams.flatten(), sizes)
-    balls = tile["ball"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    balls = _numbered(tile["ball"].combine_chunks())
+    leaders = tile["leaders"].combine_chunks().flatten()
+    buckets = _numbered(leaders).reshape(len(tile), -1)
+    # Bands are ranked from the last, so the highest rank of a pair is its first shared band, or 0.
+    ranks = np.arange(buckets.shape[1], 0, -1, dtype=np.uint16)[:, None]
+    is_this_cell = np.zeros((len(tile), len(ranks) + 1), bool)
+    is_this_cell[:, :0:-1] = leaders.to_numpy().reshape(buckets.shape) == cell
+
     others = np.flatnonzero(parts == high)
+    their_buckets = np.ascontiguousarray(buckets[others].T)
     for row in np.flatnonzero(parts == low).tolist():
-        partners = others[others > row] if low == high else others
-        partners = partners[(balls[partners] != balls[row]) | (balls[row] < 0)]
-        same = leaders[partners] == leaders[row]
-        partners = partners[same.any(axis=1) & (leaders[row, same.argmax(axis=1)] == cell)]
-        common = np.bitwise_count(bits[partners] & bits[row]).sum(axis=1, dtype=np.int64)
+        start = row + 1 if low == high else 0
+        first_shared = ((their_buckets[:, start:] == buckets[row, :, None]) * ranks).max(axis=0)
+        partners = others[start:][is_this_cell[row].take(first_shared)]
+        if balls[row] >= 0:
+            partners = partners[balls[partners] != balls[row]]
+        if not len(partners):
+            continue
+        common = np.bitwise_count(bits.take(partners, 0) & bits[row]).sum(axis=1, dtype=np.int64)
         jaccard = common / (sizes[row] + sizes[partners] - common)
         linked = jaccard >= threshold
         if linked.any():
             yield row, partners[linked], jaccard[linked]
 
 
+def _numbered(values: pa.Array) -> np.ndarray:
+    """Small numbers that are equal where the values are; -1 for null."""
+    return values.dictionary_encode().indices.fill_null(-1).to_numpy()
+
+
 def _shared_gram_bits(grams: pa.Array, sizes: np.ndarray) -> np.ndarray:
     """Each set as a row of bits. An n-gram of only one set is in no intersection and gets none."""
-    numbers = grams.dictionary_encode().indices.to_numpy()
+    numbers = _numbered(grams)
     is_shared = np.bincount(numbers) > 1
     wanted = is_shared[numbers]
     rows = np.repeat(np.arange(len(sizes)), sizes)[wanted]

@@ -94,6 +94,7 @@ def test_a_large_group_of_close_copies_is_counted_without_meeting_in_tiles(spark
         raise AssertionError("no tile should be needed")
 
     monkeypatch.setattr("reelgauge.llm.jaccard_join._summarize_links", refuse)
-    template = prose(random.Random(2), 100)
-    found = similarity_classes(documents(spark, [f"{template} {n}" for n in range(5_000)]))
+    words = prose(random.Random(2), 150).split()
+    copies = [" ".join([*words[: n % 150], str(n), *words[n % 150 + 1 :]]) for n in range(5_000)]
+    found = similarity_classes(documents(spark, copies))
     assert_same_rows(found.groupBy("class_id", "n_links").count(), [(0, 4_999, 5_000)])
