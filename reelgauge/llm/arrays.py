@@ -7,12 +7,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 BLOCK_BYTES = 1 << 19
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WINDOW_CHARS = 1 << 17
 _WHITE_SPACE = re.compile(r"\s")
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -27,8 +28,12 @@ def map_texts(
     """Apply a function from a list of texts to a list of results, to a non-null text column.
 
     A call gets about ``block_bytes`` of whole texts, so the memory it needs follows the longest
-    text and not the size of a batch or partition.
+    text and not the size of a batch or partition. Unless the session limits the bytes of an Arrow
+    batch already, this does so: Spark's default has every task buffer 64 MB of text twice.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, "4m")
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
