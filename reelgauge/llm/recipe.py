@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.llm.mixing import Margin
-from reelgauge.llm.toxicity import Lexicon, fit_lexicon
+from reelgauge.llm.toxicity import COMMON_INSULTS, Lexicon, fit_lexicon
 from reelgauge.sources.tables import table_path
 
 SHARDS = 8
@@ -22,9 +22,10 @@ def is_held_out() -> Column:
 
 
 def learned_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    """The toxicity lexicon of a folder's labelled documents that are not held out."""
+    """Common insults, corrected and extended by a folder's labels that are not held out."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
-    return fit_lexicon(read_corpus_table(spark, data_dir, "documents"), labels)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return fit_lexicon(docs, labels, known=COMMON_INSULTS)
 
 
 def mixture_margins(topic: Column) -> list[Margin]:

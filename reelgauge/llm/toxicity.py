@@ -42,6 +42,16 @@ SUBSTITUTIONS = {
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s",
 }
+# Common English abuse, with the probability that a use of it is toxic before any label is seen.
+COMMON_INSULTS = {
+    **dict.fromkeys(
+        """asshole assholes bastard bastards bitch bitches cretin cretins dimwit dumbass fuck*
+        halfwit idiot idiots imbecile imbeciles moron morons motherfuck* scum scumbag shithead
+        wanker""".split(),
+        0.9,
+    ),
+    **dict.fromkeys("dumb jerk loser losers pathetic stupid worthless".split(), 0.5),
+}
 # Everyday phrases in which a word that can be an insult is none.
 HARMLESS_PHRASES = (
     "circus clown", "clown fish", "dumb waiter", "garbage collection", "garbage truck",
@@ -94,6 +104,7 @@ def fit_lexicon(
     *,
     documents_per_label: int = 8_000,
     most_entries: int = 20_000,
+    known: Mapping[str, float] | None = None,
     exceptions: Sequence[str] = HARMLESS_PHRASES,
     seed: int = 0,
 ) -> Lexicon:
@@ -101,10 +112,15 @@ def fit_lexicon(
 
     It is fitted on a sample of about ``documents_per_label`` whole documents of each label, or on
     all if there are fewer, and holds the ``most_entries`` most telling words and stems. An entry's
-    weight is the probability that it marks toxic text rather than occurring there by chance. Null
-    labels are ignored, and of an id's several labels the highest counts. Without examples of both
-    labels the lexicon is empty.
+    weight is the probability that it marks toxic text rather than occurring there by chance.
+
+    ``known`` entries, in folded spelling, start from their given weight, which lies strictly
+    between 0 and 1; the labels may raise or overturn it. Null labels are ignored, and of an id's
+    several labels the highest counts. Without examples of both labels, the lexicon is ``known``.
     """
+    known = dict(known or {})
+    if not all(0 < weight < 1 for weight in known.values()):
+        raise ValueError("known weights must lie strictly between 0 and 1")
     examples = _examples(docs, labels, documents_per_label, seed)
     votes = map_texts("text", _votes, "array<struct<entry:string, votes:int>>")
     counts = materialize(
@@ -119,20 +135,10 @@ def fit_lexicon(
     )
     all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
-        return Lexicon({}, exceptions)
+        return Lexicon(known, exceptions)
 
-    # A neutral entry has its votes from toxic documents at the base rate; a toxic one nearly all.
     base_rate = all_toxic / (all_toxic + all_clean)
-    toxic_rate = _PURITY + (1 - _PURITY) * base_rate
-    log_odds = (
-        F.col("toxic") * math.log(toxic_rate / base_rate)
-        + F.col("clean") * math.log(1 - _PURITY)
-        + _PRIOR_LOG_ODDS
-    )
-    telling = counts.where((F.col("toxic_documents") > 1) & (log_odds > _LEAST_LOG_ODDS))
-    telling = telling.orderBy(log_odds.desc(), "entry").limit(most_entries)
-    weights = dict(telling.select("entry", 1 / (1 + F.exp(-log_odds))).collect())
-    lexicon = Lexicon(weights, exceptions)
+    lexicon = Lexicon(_weights(counts, base_rate, known, most_entries), exceptions)
 
     # The line is drawn a third of the way from a typical clean document to a typical toxic one.
     densities = examples.select("toxic", _density("text", lexicon).alias("density"))
@@ -218,6 +224,43 @@ def _density(text: Column | str, lexicon: Lexicon) -> Column:
     return map_texts(valid_text(text), lambda texts: [*map(density, fold_texts(texts))], "double")
 
 
+def _weights(
+    counts: DataFrame, base_rate: float, known: Mapping[str, float], most_entries: int
+) -> dict[str, float]:
+    """The probabilities of the telling entries, from their ``toxic`` and ``clean`` votes."""
+    # A neutral entry has its votes from toxic documents at the base rate; a toxic one nearly all.
+    toxic_rate = _PURITY + (1 - _PURITY) * base_rate
+
+    def evidence(toxic: Column, clean: Column) -> Column:
+        return toxic * math.log(toxic_rate / base_rate) + clean * math.log(1 - _PURITY)
+
+    # A stem must also hold without its main branch, or "pathetic" alone would condemn "path*".
+    entry, is_stem = F.col("entry"), F.col("entry").endswith("*")
+    shared_chars = F.when(is_stem, F.length(entry) - 2).otherwise(_STEM_LENGTHS[-1])
+    branches = counts.groupBy(F.concat(F.left(entry, shared_chars), F.lit("*")).alias("entry")).agg(
+        F.max(F.struct("toxic", "clean")).alias("main")
+    )
+    others = (F.greatest(F.col(n) - F.col("main")[n], F.lit(0)) for n in ("toxic", "clean"))
+    counts = counts.withColumn("evidence", evidence(F.col("toxic"), F.col("clean")))
+    is_telling = F.col("evidence") + _PRIOR_LOG_ODDS > _LEAST_LOG_ODDS
+    learned = (
+        counts.where((F.col("toxic_documents") > 1) & is_telling)
+        .join(branches, "entry", "left")
+        .where(~is_stem | (evidence(*others) > 0))
+        .select("entry", "evidence")
+        .orderBy(F.desc("evidence"), "entry")
+        .take(most_entries)
+    )
+    seen = counts.where(entry.isin(*known)).select("entry", "evidence").collect()
+
+    weights = {}
+    for name, found in {**dict.fromkeys(known, 0.0), **dict(learned + seen)}.items():
+        prior = math.log(known[name] / (1 - known[name])) if name in known else _PRIOR_LOG_ODDS
+        if prior + found > _LEAST_LOG_ODDS:
+            weights[name] = 1 / (1 + math.exp(-prior - found))
+    return weights
+
+
 def _examples(docs: DataFrame, labels: DataFrame, per_label: int, seed: int) -> DataFrame:
     """A sample of folded texts with their label, in which a group of near copies speaks once.
 

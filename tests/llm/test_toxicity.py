@@ -5,6 +5,7 @@ import random
 import pytest
 
 from reelgauge.llm.toxicity import (
+    COMMON_INSULTS,
     THRESHOLD,
     Lexicon,
     fit_lexicon,
@@ -84,6 +85,34 @@ def test_a_learned_lexicon_is_right_on_unseen_documents(spark):
     assert [int(score >= THRESHOLD) for score in unseen] == labels[400:]
 
 
+def lexicon_of(spark, toxic_words, clean_words="", **options):
+    rng = random.Random(2)
+    vocabulary, labels = prose(rng, 300).split(), [int(n % 5 == 0) for n in range(200)]
+    texts = [
+        " ".join([*rng.choices(vocabulary, k=150), toxic_words if toxic else clean_words])
+        for toxic in labels
+    ]
+    return fit_lexicon(documents(spark, texts), frame(spark, LABELS, enumerate(labels)), **options)
+
+
+def test_a_stem_is_learned_only_from_several_words(spark):
+    lexicon = lexicon_of(spark, "pathetic worthless blorter blorting")
+    harmless, inflected = scores(spark, lexicon, ["the path is worth it " * 9, "blorted " * 9])
+    assert harmless == 0 and inflected > THRESHOLD
+
+
+def test_labels_confirm_or_overturn_known_insults(spark):
+    known = {"jerk": 0.5, "dumb": 0.5, "cretin": 0.8}
+    weights = lexicon_of(spark, "dumb", "jerk", known=known).weights
+    assert [weights.get(word, 0) for word in known] == pytest.approx([0, 1, 0.8])
+
+
+def test_common_insults_are_caught_without_any_label(spark):
+    lexicon = fit_lexicon(documents(spark, []), frame(spark, LABELS, []), known=COMMON_INSULTS)
+    abuse, recipe = scores(spark, lexicon, ["you 1d10t, you m0ron", "an idiot-proof jerk chicken"])
+    assert abuse > THRESHOLD and recipe == 0
+
+
 def test_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
     labels = frame(spark, LABELS, [(1, 1), (1, 0), (2, None), (3, 1), (4, 0), (-7, 0), (None, 1)])
