@@ -17,6 +17,8 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WINDOW_CHARS = 1 << 17
 _WHITE_SPACE = re.compile(r"\s")
 _HASH_BASE = 0x9E3779B97F4A7C15
+_PIECE_ITEMS = 250
+_GUESSING_PASSES = 3
 
 
 def map_texts(
@@ -157,3 +159,37 @@ def side_by_side(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order += np.repeat(np.arange(len(unfinished)), unfinished)
     starts = offsets_of(unfinished)[:-1]
     return order, np.stack([starts[:-1], starts[1:], unfinished[1:]], axis=1)
+
+
+def solve_recurrence(
+    initial: np.ndarray,
+    lengths: np.ndarray,
+    advance: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """The exact states, a column per item, of a recurrence along concatenated sequences.
+
+    A sequence's first item keeps its ``initial`` state; the others get ``advance(states of the
+    items before, items)``. Long sequences are cut into pieces that all advance at once from a
+    guessed state, and a piece is run again if the guess proves wrong. A recurrence that forgets
+    its past is done in two passes (Maleki, Musuvathi and Mytkowicz, 2014). After a few passes only
+    pieces with a certain start are run, so the work is linear for any recurrence.
+    """
+    counts = -(-np.maximum(lengths - 1, 0) // _PIECE_ITEMS)
+    owners, offsets = np.repeat(np.arange(len(lengths)), counts), offsets_of(lengths)
+    starts = offsets[owners] + 1 + ranges(np.zeros_like(counts), counts) * _PIECE_ITEMS
+    sizes = np.minimum(offsets[owners + 1] - starts, _PIECE_ITEMS)
+
+    states, assumed = initial.copy(), initial[:, starts - 1]
+    pieces, passes = np.arange(len(starts)), 0
+    while len(pieces):
+        if passes >= _GUESSING_PASSES:
+            pieces = pieces[np.diff(owners[pieces], prepend=-1) > 0]
+        pieces = pieces[np.argsort(-sizes[pieces], kind="stable")]
+        firsts = starts[pieces]
+        state = assumed[:, pieces] = states[:, firsts - 1]
+        unfinished = len(pieces) - np.cumsum(np.bincount(sizes[pieces]))[:-1]
+        for step, count in enumerate(unfinished.tolist()):
+            items = firsts[:count] + step
+            state = states[:, items] = advance(state[:, :count], items)
+        pieces, passes = np.flatnonzero((assumed != states[:, starts - 1]).any(axis=0)), passes + 1
+    return states

@@ -24,7 +24,7 @@ from reelgauge.llm.arrays import (
     map_texts,
     offsets_of,
     runs,
-    side_by_side,
+    solve_recurrence,
     text_blocks,
     windows,
 )
@@ -133,23 +133,21 @@ def identify_language(
 def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
     """The labels with the highest sum of scores less ``penalty`` for each change of label.
 
-    ``scores`` has a row per label and a column per item of sequences of the given lengths.
+    ``scores`` are finite, with a row per label and a column per item of sequences of the given
+    lengths.
     """
-    order, steps = side_by_side(lengths)
-    best = scores.take(order, axis=1)
-    for before, start, count in steps:
-        previous = best[:, before : before + count]
-        best[:, start : start + count] += np.maximum(previous - previous.max(axis=0), -penalty)
-
-    chosen, items = best.argmax(axis=0), np.arange(len(order))
-    worth_staying = best >= best.max(axis=0) - penalty
-    for before, start, count in steps[::-1]:
-        here, following = slice(before, before + count), chosen[start : start + count]
-        np.copyto(chosen[here], following, where=worth_staying[following, items[here]])
-
-    labels = np.empty_like(chosen)
-    labels[order] = chosen
-    return labels
+
+    def forward(previous: np.ndarray, items: np.ndarray) -> np.ndarray:
+        return scores.take(items, axis=1) + np.maximum(previous - previous.max(axis=0), -penalty)
+
+    best = solve_recurrence(scores, lengths, forward)
+    favourites = best.argmax(axis=0, keepdims=True)[:, ::-1]
+    worth_staying = (best >= best.max(axis=0) - penalty)[:, ::-1]
+
+    def backward(following: np.ndarray, items: np.ndarray) -> np.ndarray:
+        return np.where(worth_staying[following, items], following, favourites[:, items])
+
+    return solve_recurrence(favourites, lengths[::-1], backward)[0, ::-1]
 
 
 def _script_number(character: str) -> int:

@@ -4,6 +4,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
+from reelgauge.llm import arrays
 from reelgauge.llm.language import fit_languages, identify_language, viterbi
 from tests.llm.corpus import documents, odd_documents, prose
 
@@ -23,8 +24,10 @@ def identify(spark, model, texts, **options):
     return [result for _, result in sorted(found.collect())]
 
 
+@pytest.mark.parametrize("piece_items", [1, 2, 250])
 @pytest.mark.parametrize("seed", range(20))
-def test_viterbi_finds_the_best_of_all_labellings(seed):
+def test_viterbi_finds_the_best_of_all_labellings(seed, piece_items, monkeypatch):
+    monkeypatch.setattr(arrays, "_PIECE_ITEMS", piece_items)
     rng = np.random.default_rng(seed)
     lengths, penalty = np.array([4, 0, 6, 1, 5]), rng.uniform(0, 2)
     scores = rng.normal(size=(3, lengths.sum()))
@@ -39,6 +42,26 @@ def test_viterbi_finds_the_best_of_all_labellings(seed):
         assert worth(labels[start:end], start) == pytest.approx(best)
 
 
+def test_a_recurrence_that_never_forgets_is_exact_and_linear():
+    lengths, advanced = np.array([9_000, 0, 1, 251, 252]), []
+    numbers = np.random.default_rng(1).integers(1, 9, size=(2, lengths.sum()))
+
+    def add(totals, items):
+        advanced.append(len(items))
+        return totals + numbers[:, items]
+
+    expected = [part.cumsum(axis=1) for part in np.hsplit(numbers, lengths.cumsum())]
+    assert (arrays.solve_recurrence(numbers, lengths, add) == np.hstack(expected)).all()
+    assert sum(advanced) <= 4 * lengths.sum()
+
+
+def test_evidence_at_one_end_labels_a_long_neutral_text():
+    for telling in (0, -1):
+        scores = np.zeros((3, 5_000))
+        scores[2, telling] = 1
+        assert (viterbi(scores, np.array([5_000]), 12.0) == 2).all()
+
+
 def test_short_unseen_texts_are_identified(spark, model):
     rng, languages = random.Random(2), [*ALPHABETS] * 40
     found = identify(spark, model, [prose(rng, 4, ALPHABETS[lang]).upper() for lang in languages])
