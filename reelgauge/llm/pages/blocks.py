@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ BLOCK_TAGS = """address article aside blockquote caption center dd details dialo
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
     section summary table td th tr ul""".split()
 _BLOCK_TAGS = frozenset(BLOCK_TAGS)
+CONTAINERS = frozenset(["", *"article aside div footer form header main nav section td".split()])
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNREAD_TAGS = frozenset(
@@ -31,16 +33,23 @@ _IMPLIED_ENDS = {
 # Tags, roles and words of class names that announce a zone; the first zone that fits is taken.
 _ZONE_WORDS = {
     FURNITURE: frozenset(
-        """ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment
-        comments complementary consent contentinfo cookie cookies copyright dialog discussion foot
-        footer form login masthead menu modal nav navbar navigation newsletter notice pager
-        pagination popup promo recommended related replies reply search share side sidebar signup
-        social sponsor sponsored subscribe tags toolbar topbar widget""".split()
+        """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb
+        breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
+        dialog disclaimer discussion disqus foot footer form gdpr login masthead menu modal nav
+        navbar navigation newsletter notice pager pagination popup promo recommended related replies
+        reply respond search share side sidebar signup social sponsor sponsored subscribe tags
+        toolbar topbar widget""".split()
     ),
     HEADER: frozenset(["header"]),
     ARTICLE: frozenset(["article", "entry", "post", "story"]),
     MAIN: frozenset(["content", "main"]),
 }
+# Zone words that are run together with a place or a shape, as in "mainnav" and "commentlist".
+_RUN_ON_NAME = re.compile(
+    "(?:bottom|global|left|main|page|primary|reader|right|site|sub|top|user)?"
+    f"({'|'.join(sorted(frozenset().union(*_ZONE_WORDS.values())))})"
+    "(?:area|bar|block|body|box|container|links|list|section|slot|unit|wrap|wrapper)?"
+)
 _ZONE_TAGS = frozenset(["aside", "footer", "header", "nav"])
 _CUT_OFF_TAG = re.compile(r"</?[a-zA-Z][^>]*\Z")
 _MODIFIER_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
@@ -50,7 +59,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(eq=False, repr=False)
 class Element:
+    """``tag`` is what the element acts as, and ``end_tag`` the name by which the page closes it."""
+
     tag: str
+    end_tag: str = ""
     parent: "Element | None" = None
     names: tuple[str, ...] = ()
     depth: int = 0
@@ -111,14 +123,15 @@ class _BlockReader(HTMLParser):
         unread = unread or bool(_HIDING_STYLE.search(given.get("style") or ""))
         if tag == "a":
             self._in_link = "href" in given
-        if tag in _BLOCK_TAGS:
+        acts_as = tag if tag in _BLOCK_TAGS or not self._is_box(tag, given) else "div"
+        if acts_as in _BLOCK_TAGS:
             self.end_block()
             while self._open.tag == "p" or self._open.tag in _IMPLIED_ENDS.get(tag, ()):
                 self._close_element()
-        elif not unread and not self._open.unread:
+        elif not unread and not self._open.unread and tag != self._open.end_tag:
             return
-        parent = self._open
-        self._open = Element(tag, parent, _names(given), parent.depth + 1, unread or parent.unread)
+        parent, names = self._open, _names(tag, given)
+        self._open = Element(acts_as, tag, parent, names, parent.depth + 1, unread or parent.unread)
         self._open_tags[tag] += 1
         self.elements.append(self._open)
 
@@ -146,18 +159,32 @@ class _BlockReader(HTMLParser):
             self._fork = self._open.depth
         self._pieces, self._link_chars = [], 0
 
+    def _is_box(self, tag: str, attributes: dict) -> bool:
+        """Outside running text, a custom element or an inline one named as furniture is a block."""
+        if self._open.tag not in CONTAINERS:
+            return False
+        stands_apart = "-" in tag or not _ZONE_WORDS[FURNITURE].isdisjoint(_names(tag, attributes))
+        return stands_apart and not any(map(str.strip, self._pieces))
+
     def _close_element(self) -> str:
-        tag, self._open = self._open.tag, self._open.parent
+        if self._open.tag != self._open.end_tag:
+            self.end_block()
+        tag, self._open = self._open.end_tag, self._open.parent
         self._open_tags[tag] -= 1
         self._fork = min(self._fork, self._open.depth)
         return tag
 
 
-def _names(attributes: dict) -> tuple[str, ...]:
-    if not attributes:
-        return ()
-    given = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    return tuple(word.lower() for word in _NAME_WORD.findall(_MODIFIER_CLASS.sub("", given)))
+def _names(tag: str, attributes: dict) -> tuple[str, ...]:
+    """The words in an element's attributes that name it, and in its tag if that is a custom one."""
+    given = map(attributes.get, ("class", "id", "role", "itemprop"))
+    return _name_words(" ".join(filter(None, [tag if "-" in tag else "", *given])))
+
+
+@lru_cache(maxsize=4_096)
+def _name_words(names: str) -> tuple[str, ...]:
+    words = (word.lower() for word in _NAME_WORD.findall(_MODIFIER_CLASS.sub("", names)))
+    return tuple(match[1] if (match := _RUN_ON_NAME.fullmatch(word)) else word for word in words)
 
 
 def _settle_zones(page: Page) -> None:

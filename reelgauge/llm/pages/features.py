@@ -8,7 +8,15 @@ from collections.abc import Sequence
 import numpy as np
 
 from reelgauge.llm.arrays import CharacterMap, hash_words, join_lines, runs, windows
-from reelgauge.llm.pages.blocks import ARTICLE, BLOCK_TAGS, FURNITURE, ZONES, Element, Page
+from reelgauge.llm.pages.blocks import (
+    ARTICLE,
+    BLOCK_TAGS,
+    CONTAINERS,
+    FURNITURE,
+    ZONES,
+    Element,
+    Page,
+)
 
 # A path is a set of bits: the tags above a block, their hashed names, its own tag and its zone.
 _TAG_BITS = {tag: 1 << number for number, tag in enumerate(BLOCK_TAGS)}
@@ -21,7 +29,6 @@ _SHAPE_FIGURES = 10
 WIDTH = 8 * _PATH_BYTES + _WORD_BUCKETS + _SHAPE_FIGURES
 
 _LETTERS = CharacterMap(lambda letter: ord(letter.lower()[0]) if letter.isalpha() else 0)
-_CONTAINERS = frozenset(["", *"article aside div footer form header main nav section td".split()])
 
 Description = tuple[str, bytes, tuple[float, ...]]
 
@@ -34,7 +41,7 @@ def describe_blocks(page: Page) -> list[Description]:
         for name in element.names:
             path |= 1 << (len(BLOCK_TAGS) + zlib.crc32(name.encode()) % _NAME_BUCKETS)
         paths[element] = path
-        containers[element] = element if element.tag in _CONTAINERS else containers[element.parent]
+        containers[element] = element if element.tag in CONTAINERS else containers[element.parent]
 
     prose, titled = Counter(), None
     for text, element, link_share, _ in page.blocks:

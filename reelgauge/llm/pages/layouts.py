@@ -26,6 +26,7 @@ _PARTS = {
     "comments": (None, "comments"),
     "comment": (None, "comment"),
 }
+_COMMENT_HEADINGS = ("Comments", "3 comments", "Reader comments", "2 responses", "Replies")
 _RARER_PIECES = "h2 h3 ul ol table blockquote pre".split()
 
 
@@ -51,8 +52,11 @@ class _Layout:
             return top + self._menu() + bottom
         middle = self._article() + self._some(self._related, self._comments, self._form, share=0.7)
         if self._frame == "table":
-            beside = self._some(self._menu, self._sidebar)
-            return f"<table><tr><td>{top}<tr><td>{beside}<td>{middle}<tr><td>{bottom}</table>"
+            left = self._some(self._menu, self._sidebar)
+            right = self._some(self._line, lambda: self._words(15), self._advert, share=0.4)
+            top = self._some(lambda: self._words(4), share=0.4) + top
+            columns = f"<td>{left}<td>{middle}<td>{right}"
+            return f"<table><tr><td>{top}<tr>{columns}<tr><td>{bottom}</table>"
         if self._frame == "boxes" and self._rng.random() < 0.5:
             middle = self._part("main", self._some(self._menu, share=0.3) + middle)
         page = top + self._some(self._sidebar, share=0.4) + middle + bottom
@@ -65,19 +69,21 @@ class _Layout:
         if self._frame != "flat" and rng.random() < 0.15:
             tag = rng.choice(["div", "section"])
             pieces = [f"<{tag}>{piece}</{tag}>" for piece in pieces]
-        if len(pieces) > 2 and rng.random() < 0.3:
-            insert = rng.choice([self._advert, self._related, self._form])
-            pieces.insert(rng.randrange(1, len(pieces)), insert())
+        if len(pieces) > 1 and rng.random() < 0.4:
+            insert = rng.choice([self._advert, self._advert, self._related, self._form])
+            pieces.insert(rng.randrange(len(pieces)), insert())
         body = "".join(pieces)
         if rng.random() < 0.25:
             body = rng.choice([self._box(body), f"<section>{body}</section>"])
-        title = self._block(rng.choice(["h1"] * 5 + ["h2"]), self._words(12), main=True)
+        title_tags = ["h1"] * 5 + ["h2"] + ["div"] * 4 * (self._paragraph_tag == "div")
+        title = self._block(rng.choice(title_tags), self._words(12), main=True)
         title = rng.choice([title] * 6 + ["", self._box(title)])
         if not self._furnished_share and rng.random() < 0.6:
             return rng.choice([title + body, body, ARTICLE_MARK + self._prose()])
         if self._marked_share == 1:
             title = rng.choice([title, title, self._part("header", title + self._line(4))])
             body += self._some(self._sidebar, self._notice, self._footer, self._comments, share=0.3)
+            return self._part(rng.choice(["article", "article", "main"]), title + body)
         return self._part("article", title + body)
 
     def _article_piece(self) -> str:
@@ -122,7 +128,11 @@ class _Layout:
             return self._part("comment", author + self._block("p", self._prose()))
 
         comments = "".join(comment() for _ in range(self._rng.randint(1, 6)))
-        return self._part("comments", self._some(self._heading) + comments)
+        if self._rng.random() < 0.5:
+            return self._part("comments", self._some(self._heading) + comments)
+        # Even on a page that marks everything else, only their heading may announce comments.
+        heading = self._block(self._rng.choice(["h2", "h3"]), self._rng.choice(_COMMENT_HEADINGS))
+        return self._box(heading + comments)
 
     def _form(self) -> str:
         return f"<form>{self._some(self._heading)}{self._line()}</form>"

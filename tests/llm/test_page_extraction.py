@@ -27,6 +27,12 @@ TEMPLATES = {
     "<aside><p>{a}</p></aside><footer><p>{b}</p></footer>",
     "no marks": "<div class=k1>{links}</div><div class=k2><div class=k3><h1>{title}</h1>{body}"
     "</div><div class=k4><h3>More</h3>{links}</div></div><div><p>&copy; {b}</p></div>",
+    "custom elements": "<site-nav>{links}</site-nav><article-body><h1>{title}</h1>{body}"
+    "</article-body><user-comments><p>{a}</p></user-comments><site-footer>{b}</site-footer>",
+    "inline adverts": "<nav>{links}</nav><article><h1>{title}</h1><span class=advert><span>{a}"
+    "</span> Buy</span>{body}<ins class=ad>{b}</ins></article>",
+    "run-on names": "<div id=mainnav>{links}</div><div id=maincontent><h1>{title}</h1><div "
+    "class=adbox>{a}</div>{body}<div class=commentlist><p>{b}</p></div></div>",
     "layout table": "<table><tr><td>{links}<td><h1>{title}</h1>{body}<tr><td>&copy; {b}</table>",
 }
 
@@ -62,8 +68,10 @@ def extract(spark, labeller, htmls):
         ("a<span hidden><span>x</span>y</span><p style='display: none'>z</p><button>w", ["a"]),
         ("1 < 2 <![what]> <p", ["1 < 2"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
+        ("<x-a>a</x-a><x-b>b <x-c>c</x-c> d</x-b><p><x-c>e</x-c> f", ["a", "b c d", "e f"]),
+        ("<i class=ad>a <i>b</i> c</i>d<pre><i class=comment>e</i> f</pre>", ["a b c", "d", "e f"]),
     ],
-    ids=range(6),
+    ids=range(8),
 )
 def test_blocks(html, blocks):
     assert [block.text for block in read_page(html).blocks] == blocks
