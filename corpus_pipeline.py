@@ -3,7 +3,7 @@
 Each stage takes the documents that the one before it kept. All but the last return some of those
 rows unchanged, with whatever columns they have. Null texts count as empty, null sources and
 languages are categories of their own, and no documents give no documents. Rows without an id and
-repeats of a row are gone after the second stage.
+repeats of an id are gone after the second stage.
 """
 
 import argparse

@@ -32,6 +32,21 @@ def whole_row(df: DataFrame) -> Column:
     return F.struct(*map(quoted, df.columns)).alias("row")
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """The rows that have an id; of several with one id, only the one whose text sorts first.
+
+    Repeats are found from the ids alone, so hardly any other text is shuffled.
+    """
+    docs = docs.where(F.col("doc_id").isNotNull())
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return docs
+    row, may_repeat = whole_row(docs), may_be_among(repeated, "doc_id")
+    first = F.min_by(row, F.struct(valid_text("text"), F.xxhash64(F.to_json(row))))
+    firsts = docs.where(may_repeat).groupBy("doc_id").agg(first.alias("row")).select("row.*")
+    return docs.where(~may_repeat).union(firsts)
+
+
 def uniform(key: Column | str, seed: int) -> Column:
     """A number in [0, 1) that depends only on the key, so that a repeated task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)

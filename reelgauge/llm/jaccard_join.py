@@ -12,6 +12,7 @@
 
 Words are separated by white space and compared in lower case; an n-gram is a 64-bit hash. A text
 of fewer than n words is a single n-gram, so null and blank texts equal each other and no other.
+Of rows that repeat an id, the one whose text sorts first is the document.
 """
 
 import hashlib
@@ -36,7 +37,7 @@ from reelgauge.llm.arrays import (
     scramble,
     windows,
 )
-from reelgauge.llm.documents import id_and_text, join_documents, may_be_among
+from reelgauge.llm.documents import id_and_text, join_documents, may_be_among, one_row_per_id
 from reelgauge.operators.components import connected_components
 from reelgauge.operators.joins import hot_keys, lookup_join
 from reelgauge.scratch import materialize
@@ -123,20 +124,18 @@ def similar_pairs(
 
 def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, of the first document of each class of :func:`similarity_classes`."""
-    docs = docs.where(F.col("doc_id").isNotNull())
     join = _Join(docs, similarity, ball_rule=_linked_to_the_leader)
     classed = join.for_documents(_classes(join.links()))
     later = classed.where("doc_id > coalesce(component, text_id)").select("doc_id")
-    kept = join_documents(docs, later, "anti")
-    return kept if docs.count() == join.members.count() else kept.dropDuplicates(["doc_id"])
+    return join_documents(join.docs, later, "anti")
 
 
 class _Join:
     """The stored steps of one join. Texts are read twice: to sketch all, and to verify a few."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, ball_rule: _BallRule):
-        self._similarity = similarity
-        docs, words, banding = id_and_text(docs), similarity.gram_words, similarity.banding()
+        self._similarity, self.docs = similarity, one_row_per_id(docs)
+        docs, words, banding = id_and_text(self.docs), similarity.gram_words, similarity.banding()
         sketch = map_texts(
             "text",
             lambda texts: _sketch(_gram_sets(texts, words), *banding),
@@ -154,7 +153,6 @@ class _Join:
         sharing = _sharing_a_bucket(join_documents(sketches, copies, "anti"), banding[0])
         self._candidates = materialize(
             join_documents(docs, sharing.join(firsts, "doc_id"))
-            .dropDuplicates(["doc_id"])
             .select("doc_id", "copies", "cells", "leaders", grams.alias("grams"))
             .withColumnRenamed("doc_id", "text_id")
             .withColumn("load", F.greatest(F.floor(F.size("grams") / _USUAL_GRAMS), F.lit(1)))
@@ -269,7 +267,7 @@ def _near(texts: DataFrame, centres: DataFrame, least: float, hot: list[int]) ->
 
 def _equal_sets(sketches: DataFrame) -> tuple[DataFrame, list[int]]:
     """Each ``doc_id`` with its ``text_id`` and that text's ``copies``; and the hot text ids."""
-    digests = sketches.select("doc_id", "digest").distinct()
+    digests = sketches.select("doc_id", "digest")
     groups = materialize(
         digests.groupBy("digest")
         .agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies"))

@@ -98,3 +98,11 @@ def test_a_large_group_of_close_copies_is_counted_without_meeting_in_tiles(spark
     copies = [" ".join([*words[: n % 150], str(n), *words[n % 150 + 1 :]]) for n in range(5_000)]
     found = similarity_classes(documents(spark, copies))
     assert_same_rows(found.groupBy("class_id", "n_links").count(), [(0, 4_999, 5_000)])
+
+
+def test_an_id_with_several_texts_stands_for_the_first_in_order(spark):
+    rng = random.Random(9)
+    early, late = f"a {prose(rng, 60)}", f"z {prose(rng, 60)}"
+    rows = [(1, late), (1, early), (2, f"{early} more"), (3, late), (4, f"{late} more")]
+    kept = remove_near_duplicates(documents(spark, rows))
+    assert sorted(kept.select("doc_id", "text").collect()) == [(1, early), (3, late)]
