@@ -1,8 +1,9 @@
 """The few file-system calls that the DataFrame API lacks, for any storage that Spark can reach."""
 
 import uuid
+from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -19,6 +20,12 @@ def full_address(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toString()
 
 
+def reads_from(df: DataFrame, location: str) -> bool:
+    """Whether a DataFrame scans a file at or under a location, however either is spelled."""
+    inside = urlsplit(full_address(df.sparkSession, location)).geturl() + "/"
+    return any(f"{urlsplit(file).geturl()}/".startswith(inside) for file in df.inputFiles())
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file. It appears whole or not at all, also on an object store."""
     file_system, path = _resolve(spark, location)

@@ -103,8 +103,7 @@ def load_screened_films(
     sources, ratings = _read_tables(spark, inputs)
     with reporting_progress(spark, "screened film load"):
         validate_catalogue(sources.catalogue)
-        # Computed first, so that a failure leaves the old table as it was.
-        movies = materialize(sources.movies(drop_wrong_matches=True))
+        movies = sources.movies(drop_wrong_matches=True)
         return [target.replace("movies", movies), target.append("ratings", ratings)]
 
 

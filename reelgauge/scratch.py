@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +41,17 @@ def release(df: DataFrame) -> None:
         remove_temporary_folder(df.sparkSession, folder)
 
 
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """A stored copy that is freed on leaving; or ``df`` itself, kept, if it is stored already."""
+    stored = df if df in _FOLDER_OF else materialize(df)
+    try:
+        yield stored
+    finally:
+        if stored is not df:
+            release(stored)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

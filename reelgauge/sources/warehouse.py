@@ -1,13 +1,14 @@
 """Places that hold whole tables: a folder, a database of Spark's catalog, or a JDBC database."""
 
 import functools
+import json
 import logging
 import math
 import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,10 +16,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from reelgauge.folders import child_names, full_address
+from reelgauge.folders import child_names, reads_from
 from reelgauge.functions.expressions import quoted
 from reelgauge.functions.numbers import finite
-from reelgauge.scratch import materialize, scratch_folder
+from reelgauge.scratch import materialized, scratch_folder
 from reelgauge.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -64,7 +65,10 @@ class Warehouse(ABC):
         return functools.reduce(DataFrame.union, map(table.where, ranges))
 
     def replace(self, name: str, df: DataFrame) -> LoadReport:
-        """Replace a table's definition and rows. Safe to repeat after a stop."""
+        """Replace a table's definition and rows. Safe to repeat after a stop.
+
+        An existing table is touched only once all its new rows are computed.
+        """
         return self._load(self._replace, name, df)
 
     def reload(self, name: str, df: DataFrame) -> LoadReport:
@@ -109,8 +113,8 @@ class FolderWarehouse(Warehouse):
 
     def _replace(self, name: str, df: DataFrame) -> None:
         path = table_path(self.folder, name)
-        _refuse_own_input(df, path)
-        df.write.parquet(path, mode="overwrite")
+        with _ready_to_overwrite(df, path) as rows:
+            rows.write.parquet(path, mode="overwrite")
 
     def _reload(self, name: str, df: DataFrame) -> None:
         self._replace(name, self._as_stored(name, df))
@@ -136,10 +140,10 @@ class CatalogWarehouse(Warehouse):
         return self.spark.table(self._qualified(name))
 
     def _replace(self, name: str, df: DataFrame) -> None:
-        if self.location:
-            _refuse_own_input(df, table_path(self.location, name))
         self._create_database()
-        df.write.saveAsTable(self._qualified(name), "parquet", "overwrite", **self._options(name))
+        table, options = self._qualified(name), self._options(name)
+        with _ready_to_overwrite(df, options.get("path") or self._stored_path(table)) as rows:
+            rows.write.saveAsTable(table, "parquet", "overwrite", **options)
 
     def _reload(self, name: str, df: DataFrame) -> None:
         self._insert(name, df, overwrite=True)
@@ -155,6 +159,12 @@ class CatalogWarehouse(Warehouse):
             self.spark.catalog.createTable(table, source="parquet", schema=df.schema, **options)
         _conform(df, self.read(name).schema).write.insertInto(table, overwrite)
 
+    def _stored_path(self, table: str) -> str | None:
+        if not self.spark.catalog.tableExists(table):
+            return None
+        described = self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0]
+        return json.loads(described).get("location")
+
     def _create_database(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}")
 
@@ -213,9 +223,9 @@ class JdbcWarehouse(Warehouse):
 
     def _write_and_count(self, write: _Write, name: str, df: DataFrame) -> int:
         # Computed beforehand, so that the few connections do not also limit the tasks upstream.
-        stored = materialize(df)
-        write(name, stored)
-        return stored.count()
+        with materialized(df) as stored:
+            write(name, stored)
+            return stored.count()
 
     def _scan(self, name: str, **options) -> DataFrame:
         return self.spark.read.load(format="jdbc", dbtable=name, **{**self.options, **options})
@@ -272,12 +282,14 @@ def _whole_bounds(low: float | None, high: float | None) -> tuple[int, int]:
     return math.floor(low), math.ceil(high)
 
 
-def _refuse_own_input(df: DataFrame, path: str) -> None:
-    """Spark would empty the path before reading it, and the rows would be gone."""
-    if child_names(df.sparkSession, path):
-        inside = full_address(df.sparkSession, path) + "/"
-        if any(f"{file}/".startswith(inside) for file in df.inputFiles()):
-            raise ValueError(f"cannot replace {path} with rows that are read from it")
+def _ready_to_overwrite(df: DataFrame, path: str | None) -> AbstractContextManager[DataFrame]:
+    """Spark empties a path before it computes a row, so where that loses files, compute first."""
+    if not path or not child_names(df.sparkSession, path):
+        return nullcontext(df)
+    # Such a write could not be repeated after a stop, because its input would be gone.
+    if reads_from(df, path):
+        raise ValueError(f"cannot replace {path} with rows that are read from it")
+    return materialized(df)
 
 
 def _conform(df: DataFrame, stored: StructType) -> DataFrame:

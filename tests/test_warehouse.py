@@ -6,6 +6,7 @@ import json
 import math
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -67,6 +68,27 @@ def test_replace_changes_rows_and_definition(spark, target):
     assert_same_rows(target.read("t"), [("x ",), (None,)])
 
 
+def assert_a_failed_replace_changes_nothing(spark, target):
+    target.replace("t", frame(spark, "a int", [(1,)]))
+    failing = spark.range(9).selectExpr("if(id = 7, raise_error('made-up failure'), id) AS b")
+    with pytest.raises(PySparkException, match="made-up failure"):
+        target.replace("t", failing)
+    assert rows_of(target.read("t")) == [(1,)]
+    assert target.replace("t", spark.range(3)).rows == target.read("t").count() == 3
+
+
+def test_rows_that_fail_to_compute_leave_the_old_table(spark, target):
+    assert_a_failed_replace_changes_nothing(spark, target)
+
+
+def test_rows_that_fail_to_compute_leave_a_managed_table(spark):
+    with scratch_database(spark) as scratch:
+        managed = CatalogWarehouse(spark, scratch.database)
+        assert_a_failed_replace_changes_nothing(spark, managed)
+        with pytest.raises(ValueError, match="read from"):
+            managed.replace("t", managed.read("t"))
+
+
 def test_reload_keeps_the_definition(spark, target):
     target.replace("t", frame(spark, "a bigint, b double", [(1, 1.0)]))
     target.reload("t", frame(spark, "b double, a int", [(2.5, 3)]))
@@ -125,7 +147,8 @@ def test_a_failing_transform_leaves_the_old_movies_readable(spark, tmp_path, mon
     load_screened_films(spark, inputs, target)
     failing = F.raise_error(F.concat(F.lit("made-up failure in "), "imdb_id")).cast("boolean")
     monkeypatch.setattr("reelgauge.plans.movies.reconcile.is_wrong_match", lambda: failing)
-    with pytest.raises(PySparkException, match="made-up failure"):
+    # Stages fail side by side here, and Spark at times wraps their errors in a plain Java one.
+    with pytest.raises((PySparkException, Py4JJavaError), match="made-up failure"):
         load_screened_films(spark, inputs, target)
     assert (target.read("movies").count(), target.read("ratings").count()) == (1, 3)
 
