@@ -1,8 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from reelgauge.folders import create_temporary_folder, remove_temporary_folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_STEPS_OF_JOB: ContextVar[list[DataFrame]] = ContextVar("steps_of_job")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -29,9 +32,24 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(f"{folder}/rows")
     stored = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
     _FOLDER_OF[stored] = folder
+    _STEPS_OF_JOB.get([]).append(stored)
     return stored
 
 
+def materialize_job(job: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Store the result of ``job(*arguments)``, and free the copies that it stored on the way.
+
+    They are freed even if the job fails. Its arguments are not, nor is what other threads store.
+    """
+    steps, context = [], copy_context()
+    context.run(_STEPS_OF_JOB.set, steps)
+    try:
+        return materialize(context.run(job, *arguments))
+    finally:
+        for step in steps:
+            release(step)
+
+
 def release(df: DataFrame) -> None:
     """Free a result of :func:`materialize` that nothing will read again; ignore anything else.
 

@@ -1,12 +1,20 @@
 """Running steps side by side, reporting progress, and where intermediate results may go."""
 
 import logging
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
 from reelgauge.progress import reporting_progress
-from reelgauge.scratch import SHARED_FOLDER_SETTING, materialize, release, scratch_folder
+from reelgauge.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialize_job,
+    release,
+    scratch_folder,
+)
 from reelgauge.session import concurrently, session_settings
 
 
@@ -65,3 +73,36 @@ def test_release_frees_a_stored_result_and_nothing_else(spark, tmp_path):
         release(df)
     assert len(list(tmp_path.iterdir())) == 2
     assert mine.count() == kept.count() == 3
+
+
+def is_stored(df):
+    return all(Path(urlparse(file).path).exists() for file in df.inputFiles())
+
+
+def test_a_job_frees_its_steps_but_not_its_input_or_result(spark):
+    steps = []
+
+    def doubled(numbers):
+        steps.append(materialize(numbers.selectExpr("2 * id AS id")))
+        return steps[-1]
+
+    def doubled_twice(numbers):
+        steps.append(materialize_job(doubled, numbers))
+        return doubled(steps[-1])
+
+    numbers = materialize(spark.range(3))
+    result = materialize_job(doubled_twice, numbers)
+    assert sorted(row.id for row in result.collect()) == [0, 4, 8]
+    assert is_stored(numbers) and [is_stored(step) for step in steps] == [False] * 3
+
+
+def test_a_failed_job_frees_its_steps(spark):
+    steps = []
+
+    def failing():
+        steps.append(materialize(spark.range(3)))
+        raise ValueError("stopped halfway")
+
+    with pytest.raises(ValueError, match="halfway"):
+        materialize_job(failing)
+    assert not is_stored(steps[0])
