@@ -15,7 +15,7 @@ from reelgauge.llm import decontamination, mixing, recipe
 from reelgauge.llm.jaccard_join import remove_near_duplicates
 from reelgauge.llm.sharding import shard_documents, write_shards
 from reelgauge.llm.toxicity import remove_toxic
-from reelgauge.scratch import materialize, release
+from reelgauge.scratch import materialize_job, release
 from reelgauge.session import build_session
 
 
@@ -65,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's documents, storing each result as Parquet for the next."""
     docs = recipe.read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        before, docs = docs, materialize_job(stage, spark, docs, sf_dir)
         release(before)
     return docs
 
