@@ -5,7 +5,7 @@ whatever their names. Unless a docstring says otherwise:
 
 - a null text counts as empty, and bytes that are not UTF-8 as U+FFFD;
 - a row without an id is not a document and gets no result;
-- rows that repeat an id are one document and must hold the same text;
+- rows that repeat an id are one document, whose text is the one that sorts first;
 - an empty table gives an empty result with the usual columns.
 """
 

@@ -59,7 +59,8 @@ def benchmark_matches(
 
     Returns ``doc_id``, ``item_id`` (the lowest one, if items share the passage), ``start`` and
     exclusive ``end`` in code points of the original text, and ``similarity`` (1 less the edits
-    per character of the best passage).
+    per character of the best passage). Every text of a repeated id is searched, so that none of
+    them can carry a passage through.
 
     The index of a scan holds about ``passages_per_scan`` passages; more take further scans. Within
     a scan, overlapping matches of an item are one row.

@@ -47,6 +47,11 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return docs.where(~may_repeat).union(firsts)
 
 
+def unique_documents(docs: DataFrame, *others: Column) -> DataFrame:
+    """The columns of :func:`id_and_text`, with :func:`one_row_per_id`."""
+    return one_row_per_id(id_and_text(docs, *others))
+
+
 def uniform(key: Column | str, seed: int) -> Column:
     """A number in [0, 1) that depends only on the key, so that a repeated task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)

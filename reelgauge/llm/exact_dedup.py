@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.llm.documents import id_and_text, join_documents
+from reelgauge.llm.documents import join_documents, unique_documents
 from reelgauge.operators.joins import lookup_join
 from reelgauge.scratch import materialize
 
@@ -40,15 +40,13 @@ def exact_duplicates(
 
     Returns one row per document: ``doc_id``, ``keep_id`` (the smallest id of its group),
     ``group_size``, ``kept`` and ``fingerprint``. Null and empty texts are one group, a repeated
-    row counts once, and rows without an id are left out.
+    id counts once with its text that sorts first, and rows without an id are left out.
 
     Equal fingerprints are not trusted: each such document is compared, chunk by chunk, with the
     first one of its fingerprint. Those that differ are compared among themselves in another pass.
     """
-    docs = id_and_text(docs)
-    prints = materialize(
-        fingerprints(docs, normalize=normalize, chunk_bytes=chunk_bytes, primes=primes)
-    )
+    docs = unique_documents(docs)
+    prints = materialize(_fingerprints(docs, normalize, chunk_bytes, primes))
     confirmed, unsettled = [], prints
     while not confirmed or not unsettled.isEmpty():
         suspects = join_documents(docs, _sharing_a_fingerprint(unsettled))
@@ -80,9 +78,14 @@ def fingerprints(
     The fingerprint does not depend on ``chunk_bytes``. A document of one chunk is hashed where it
     is read; the chunks of longer ones are spread over the cluster first.
     """
+    return _fingerprints(unique_documents(docs), normalize, chunk_bytes, primes)
+
+
+def _fingerprints(
+    docs: DataFrame, normalize: Callable[[Column], Column], chunk_bytes: int, primes: Sequence[int]
+) -> DataFrame:
     if not 0 < chunk_bytes <= _MOST_CHUNK_BYTES or max(primes) >= 1 << 31:
         raise ValueError("chunks must hold 1 byte to 16 MiB, and primes must be below 2**31")
-    docs = id_and_text(docs)
     is_long = F.octet_length("text") > chunk_bytes
     hash_chunk = _chunk_hasher(chunk_bytes, primes)
     short, long = (
@@ -94,8 +97,7 @@ def fingerprints(
     )
     sums = [F.hex(F.sum(F.col("hashes")[place]) % prime) for place, prime in enumerate(primes)]
     fingerprint = F.concat_ws("-", F.hex(F.max("length")), *sums)
-    once_each = short.union(long).repartition("doc_id").distinct()
-    return once_each.groupBy("doc_id").agg(fingerprint.alias("fingerprint"))
+    return short.union(long).groupBy("doc_id").agg(fingerprint.alias("fingerprint"))
 
 
 def _chunks(docs: DataFrame, normalize: Callable[[Column], Column], size: int) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.llm.arrays import map_texts
-from reelgauge.llm.documents import id_and_text, join_documents
+from reelgauge.llm.documents import join_documents, unique_documents
 from reelgauge.scratch import materialize
 
 _HASH = ["high", "low"]
@@ -31,14 +31,14 @@ def keep_bitmaps(docs: DataFrame, *, least_chars: int = 10) -> DataFrame:
     Lines end at a line feed; a null or empty text is one empty line. A line's key is the line
     without ASCII white space at its ends and with A-Z in lower case. A key of ``least_chars`` code
     points or more stays only in the smallest ``doc_id`` that has it, as often as it occurs there.
-    A repeated row counts once, and rows without an id are left out.
+    A repeated id counts once with its text that sorts first, and rows without an id are left out.
     """
     hashes = map_texts(
         "text",
         partial(_hash_lines, least_chars),
         "n_lines long, lines array<struct<high:long, low:long, position:int>>",
     )
-    hashed = id_and_text(docs).select("doc_id", hashes.alias("hashes"))
+    hashed = unique_documents(docs).select("doc_id", hashes.alias("hashes"))
     hashed = materialize(hashed.select("doc_id", "hashes.*"))
     # The document is part of the range key, so a very frequent line is spread over many tasks.
     streamed = materialize(
@@ -56,26 +56,21 @@ def keep_bitmaps(docs: DataFrame, *, least_chars: int = 10) -> DataFrame:
         .agg(F.sort_array(F.collect_set("position")).alias("dropped"))
     )
     positions = F.coalesce("dropped", F.array())
-    return (
-        hashed.groupBy("doc_id")
-        .agg(F.max("n_lines").alias("n_lines"))
-        .join(dropped, "doc_id", "left")
-        .select(
-            "doc_id",
-            "n_lines",
-            F.size(positions).cast("bigint").alias("n_dropped"),
-            F.arrow_udf(_encode_all, "binary")("n_lines", positions).alias("keep_bitmap"),
-        )
+    return hashed.join(dropped.hint("merge"), "doc_id", "left").select(
+        "doc_id",
+        "n_lines",
+        F.size(positions).cast("bigint").alias("n_dropped"),
+        F.arrow_udf(_encode_all, "binary")("n_lines", positions).alias("keep_bitmap"),
     )
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and ``text`` without its dropped lines; whole texts are not moved."""
+    """Each ``doc_id`` and its ``text`` without the dropped lines; whole texts are not moved."""
     changed = bitmaps.where("n_dropped > 0").select("doc_id", "keep_bitmap")
     shortened = F.arrow_udf(_shorten_all, "string")(
         F.when(F.col("keep_bitmap").isNotNull(), F.col("text")), "keep_bitmap"
     )
-    return join_documents(id_and_text(docs), changed, "left").select(
+    return join_documents(unique_documents(docs), changed, "left").select(
         "doc_id", F.coalesce(shortened, "text").alias("text")
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.llm import decontamination, exact_dedup, line_dedup, mixing, secret_scan, toxicity
-from reelgauge.llm.documents import id_and_text
+from reelgauge.llm.documents import unique_documents
 from reelgauge.llm.jaccard_join import similarity_classes
 from reelgauge.llm.language import fit_languages, identify_language
 from reelgauge.llm.pages.extraction import fit_block_labeller, main_text
@@ -37,7 +37,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the first one with the same text apart from white space."""
     docs = read_corpus_table(spark, data_dir, "documents")
     normalized = exact_dedup.collapse_white_space(F.col("text"))
-    digests = _digests(id_and_text(docs), normalized, "text_sha256")
+    digests = _digests(unique_documents(docs), normalized, "text_sha256")
     return (
         exact_dedup.exact_duplicates(docs)
         .join(digests, "doc_id")

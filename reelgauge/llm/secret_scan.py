@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgauge.llm.documents import id_and_text
+from reelgauge.llm.documents import id_and_text, unique_documents
 from reelgauge.operators.joins import lookup_join
 from reelgauge.scratch import materialize
 
@@ -66,9 +66,10 @@ def find_secrets(
 
     Matches are leftmost and do not overlap within a kind. A vague kind is left out where an
     earlier kind has the very same span. All null owners count as one, and so do an owner's null
-    repositories. A repeated row counts once; null texts and rows without an id give no rows.
+    repositories. A repeated id counts once with its text that sorts first; null texts and rows
+    without an id give no rows.
     """
-    docs = id_and_text(docs, repository.alias("repository"), owner.alias("owner"))
+    docs = unique_documents(docs, repository.alias("repository"), owner.alias("owner"))
     candidates = materialize(_candidates(docs, kinds))
     # Each step is a partial aggregate first, so a value that is everywhere piles up nowhere.
     spread = materialize(
@@ -119,7 +120,6 @@ def _candidates(docs: DataFrame, kinds: Sequence[SecretKind]) -> DataFrame:
         )
         .drop("value")
         .repartition("doc_id")
-        .dropDuplicates(["doc_id", "place"])
     )
     end = F.sum("advance").over(Window.partitionBy("doc_id", "rank").orderBy("place"))
     first_rank = F.min("rank").over(Window.partitionBy("doc_id", "end", "chars"))

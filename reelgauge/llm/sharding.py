@@ -9,7 +9,7 @@ from bisect import bisect_left, bisect_right
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.llm.documents import id_and_text
+from reelgauge.llm.documents import unique_documents
 from reelgauge.operators.joins import lookup_join
 from reelgauge.operators.ordering import running_totals
 from reelgauge.scratch import materialize
@@ -19,17 +19,17 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """Apply :func:`minimax_shards` to documents, keeping equal texts together.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes plus one for a separator), ``text_crc32`` (to check
-    a written shard against), ``shard`` and ``slot``. A null text counts as empty, a repeated row
-    counts once, and rows without an id are left out.
+    a written shard against), ``shard`` and ``slot``. A null text counts as empty, a repeated id
+    counts once with its text that sorts first, and rows without an id are left out.
     """
     octets = F.col("text").cast("binary")
-    items = id_and_text(docs).select(
+    items = unique_documents(docs).select(
         "doc_id",
         F.unhex(F.sha2(octets, 256)).alias("group"),
         (F.length(octets).cast("bigint") + 1).alias("size"),
         F.crc32(octets).alias("text_crc32"),
     )
-    return minimax_shards(items.distinct(), shards, carry=("text_crc32",))
+    return minimax_shards(items, shards, carry=("text_crc32",))
 
 
 def write_shards(placed: DataFrame, folder: str) -> None:
