@@ -3,7 +3,8 @@
 By the q-gram lemma, a text within ``k`` edits of a passage of ``m`` characters shares at least
 ``m + 1 - q * (k + 1)`` of its q-grams, and these lie on ``k + 1`` adjacent diagonals of the
 alignment. Counting shared q-grams in such bands therefore misses no match, and only the few bands
-that reach the bound need to be aligned.
+that reach the bound need to be aligned. The alignment is local: a passage may start anywhere in
+its item.
 """
 
 import math
@@ -35,8 +36,9 @@ _MATCHES = "array<struct<item_id:bigint, start:int, end:int, similarity:double>>
 # How much a task works on at a time. Whatever is larger is divided, and nothing is skipped.
 _WINDOW_CHARS = 1 << 16
 _HITS_AT_ONCE = 1 << 20
-_REGIONS_AT_ONCE = 1 << 12
+_CELLS_AT_ONCE = 1 << 20
 _DIAGONAL_BITS = 40
+_SHORT_GRAM = 4
 
 
 def benchmark_matches(
@@ -52,22 +54,24 @@ def benchmark_matches(
     """Every place where a document holds a passage of a benchmark (``item_id``, ``text``).
 
     Case is ignored, and each run of characters other than letters and digits counts as one space.
-    An item is cut into half-overlapping passages of one to two times ``passage_chars``, so that
-    quoting part of it counts too. Items that are null or under ``least_chars`` identify nothing
+    A passage is any stretch of an item, wherever it starts, of at least ``passage_chars`` and under
+    twice as many, or the whole of a shorter item. A longer quote within ``error_rate`` always holds
+    a passage within that rate. Items that are null or under ``least_chars`` identify nothing
     and are not sought. A passage of ``m`` characters matches with up to ``error_rate * m`` edits,
     but fewer than ``m // gram_size``, which is as far as the lemma reaches.
 
-    Returns ``doc_id``, ``item_id`` (the lowest one, if items share the passage), ``start`` and
+    Returns ``doc_id``, ``item_id`` (the lowest one, if items share a whole piece), ``start`` and
     exclusive ``end`` in code points of the original text, and ``similarity`` (1 less the edits
     per character of the best passage). Every text of a repeated id is searched, so that none of
-    them can carry a passage through.
+    them can carry a passage through. A span may overhang a partial quote by what the edits allow.
 
-    The index of a scan holds about ``passages_per_scan`` passages; more take further scans. Within
-    a scan, overlapping matches of an item are one row.
+    Long items are indexed in pieces that overlap by the longest passage. The index of a scan holds
+    about ``passages_per_scan`` items or pieces; more take further scans. Within a scan, overlapping
+    matches of an item are one row.
     """
     if not 0 <= error_rate < 1 or not 0 < gram_size <= least_chars <= passage_chars:
         raise ValueError("need 0 <= error_rate < 1, 0 < gram_size <= least_chars <= passage_chars")
-    cut = partial(_cut_passages, passage_chars, least_chars)
+    cut = partial(_cut_pieces, passage_chars, least_chars)
     passage = F.explode(map_texts(valid_text("text"), cut, "array<string>"))
     passages = materialize(
         benchmark.select(F.col("item_id").cast("bigint"), passage.alias("passage"))
@@ -80,7 +84,7 @@ def benchmark_matches(
     for scan in range(scans):
         sought = passages.where(F.pmod(F.xxhash64("passage"), F.lit(scans)) == scan).collect()
         if sought:
-            index = _PassageIndex(dict(sought), gram_size, error_rate)
+            index = _PassageIndex(dict(sought), gram_size, error_rate, passage_chars)
             matches = F.inline_outer(map_texts("text", index.search, _MATCHES))
             found.append(materialize(docs.select("doc_id", matches).where("start IS NOT NULL")))
     return reduce(DataFrame.union, found).distinct()
@@ -115,38 +119,52 @@ def _fold(text: str) -> tuple[np.ndarray, np.ndarray]:
     return codes[kept], kept
 
 
-def _cut_passages(passage_chars: int, least_chars: int, texts: list[str]) -> list[list[str]]:
-    def passages(item: str) -> list[str]:
-        halves = 2 * max(len(item) // passage_chars, 1)
-        edges = [len(item) * half // halves for half in range(halves + 1)]
-        return [item[start:end] for start, end in zip(edges, edges[2:])]
+def _cut_pieces(passage_chars: int, least_chars: int, texts: list[str]) -> list[list[str]]:
+    """Each folded item in pieces of bounded length, such that every passage lies whole in one."""
+    size, overlap = 6 * passage_chars, 2 * passage_chars
+
+    def pieces(item: str) -> list[str]:
+        starts = range(0, max(len(item) - overlap, 1), size - overlap)
+        return [item[start : start + size] for start in starts]
 
     items = (text_of(_fold(text)[0]).strip() for text in texts)
-    return [passages(item) if len(item) >= least_chars else [] for item in items]
+    return [pieces(item) if len(item) >= least_chars else [] for item in items]
 
 
 class _PassageIndex:
-    """The q-grams of a bounded number of passages, sorted by hash."""
-
-    def __init__(self, item_of_passage: dict[str, int], gram_size: int, error_rate: float):
-        passages = [code_points(passage) for passage in item_of_passage]
-        self.item_ids, self.gram_size = list(item_of_passage.values()), gram_size
-        self.lengths = np.array([len(passage) for passage in passages])
-        by_rate = (self.lengths * error_rate + 1e-9).astype(int)
-        self.budgets = np.minimum(by_rate, self.lengths // gram_size - 1)
-        self.needed = self.lengths + 1 - gram_size * (self.budgets + 1)
+    """The q-grams of a bounded number of pieces of items, sorted by hash."""
+
+    def __init__(
+        self,
+        item_of_piece: dict[str, int],
+        gram_size: int,
+        error_rate: float,
+        passage_chars: int = 100,
+    ):
+        pieces = [code_points(piece) for piece in item_of_piece]
+        self.item_ids, self.gram_size = list(item_of_piece.values()), gram_size
+        self.lengths, self.error_rate = np.array([len(piece) for piece in pieces]), error_rate
+        self.shortest = np.minimum(self.lengths, passage_chars)
+        self.longest = np.minimum(self.lengths, 2 * passage_chars - 1)
+        sizes = np.arange(self.longest.max() + 1)
+        self.budget_of = np.minimum((sizes * error_rate + 1e-9).astype(int), sizes // gram_size - 1)
+        shared = sizes + 1 - gram_size * (self.budget_of + 1)
+        # The widest band and the lowest bound among a piece's passages hold for all of them.
+        self.budgets = self.budget_of[self.longest]
+        limits = zip(self.shortest, self.longest + 1)
+        self.needed = np.array([shared[low:high].min() for low, high in limits])
         self.band_step = int(self.budgets.max()) + 1
         self.reach = int(self.lengths.max()) + self.band_step
-        self.codes = np.stack([np.pad(codes, (0, self.reach - len(codes))) for codes in passages])
+        self.codes = np.stack([np.pad(codes, (0, self.reach - len(codes))) for codes in pieces])
 
         counts = self.lengths - gram_size + 1
-        grams = np.concatenate([hash_grams(codes, gram_size) for codes in passages])
+        grams = np.concatenate([hash_grams(codes, gram_size) for codes in pieces])
         order = np.argsort(grams)
         self.grams, self.first_entry, self.entries = np.unique(
             grams[order], return_index=True, return_counts=True
         )
-        # Adding a position in the text to an entry gives the passage and diagonal of that hit.
-        owners = np.repeat(np.arange(len(passages)), counts) << _DIAGONAL_BITS
+        # Adding a position in the text to an entry gives the piece and diagonal of that hit.
+        owners = np.repeat(np.arange(len(pieces)), counts) << _DIAGONAL_BITS
         self.entry_keys = (owners + self.reach - ranges(np.zeros_like(counts), counts))[order]
         self.shift = 64 - min(len(grams).bit_length() + 4, 24)
         self.may_occur = np.zeros(1 << (64 - self.shift), bool)
@@ -157,24 +175,23 @@ class _PassageIndex:
         joined, offsets = join_lines(texts)
         codes, kept = _fold(joined)
         bounds = offsets_of([np.count_nonzero(kept[start:end]) for start, end in pairwise(offsets)])
-        spans = {}
-        for rows, passages, diagonals in self._regions(codes, bounds):
-            origins = np.flatnonzero(kept)
-            limits = bounds[rows], bounds[rows + 1]
-            edits, starts, ends = self._align(codes, passages, diagonals, *limits)
-            for at in np.flatnonzero(edits <= self.budgets[passages]).tolist():
-                row, passage = rows[at], passages[at]
-                start, last = (origins[[starts[at], ends[at] - 1]] - offsets[row]).tolist()
-                span = start, min(last + 1, len(texts[row])), 1 - edits[at] / self.lengths[passage]
-                spans.setdefault((row, self.item_ids[passage]), []).append(span)
+        spans, origins = {}, np.flatnonzero(kept)
+        for rows, pieces, diagonals in self._batches(self._close_regions(codes, bounds)):
+            equal = self._compare(codes, bounds, rows, pieces, diagonals)
+            for at, start, end, similarity in self._align(equal, pieces):
+                row, lowest = rows[at], diagonals[at] - self.band_step
+                start, end = max(lowest + start, bounds[row]), min(lowest + end, bounds[row + 1])
+                start, last = (origins[[start, end - 1]] - offsets[row]).tolist()
+                span = start, min(last + 1, len(texts[row])), similarity
+                spans.setdefault((row, self.item_ids[pieces[at]]), []).append(span)
 
         matches = [[] for _ in texts]
         for (row, item_id), found in spans.items():
             matches[row] += [(item_id, *span) for span in _merge_overlapping(found)]
         return matches
 
-    def _regions(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        """Batches of (text, passage, diagonal): a band within a step from there meets the bound."""
+    def _regions(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Rows of (text, piece, diagonal): a band within a step from there meets the bound."""
         regions = [np.empty((0, 3), np.int64)]
         for places, grams in self._shared_grams(codes):
             # Texts are moved apart, so that no band collects hits from two of them.
@@ -184,21 +201,18 @@ class _PassageIndex:
             keys = np.sort(keys + self.entry_keys[entries])
 
             # A band starts at every diagonal with a hit; in sorted order its hits are adjacent.
-            passages = keys >> _DIAGONAL_BITS
-            last = np.arange(len(keys)) + self.needed[passages] - 1
+            pieces = keys >> _DIAGONAL_BITS
+            last = np.arange(len(keys)) + self.needed[pieces] - 1
             width = keys.take(last, mode="clip") - keys
-            passages, diagonals = np.divmod(
-                keys[(last < len(keys)) & (width <= self.budgets[passages])], 1 << _DIAGONAL_BITS
+            pieces, diagonals = np.divmod(
+                keys[(last < len(keys)) & (width <= self.budgets[pieces])], 1 << _DIAGONAL_BITS
             )
             moved = bounds + np.arange(len(bounds)) * 2 * self.reach
             rows = np.searchsorted(moved, diagonals, "right") - 1
             rounded = (diagonals - moved[rows]) // self.band_step * self.band_step
-            found = np.stack([rows, passages, bounds[rows] + rounded - self.reach], axis=1)
+            found = np.stack([rows, pieces, bounds[rows] + rounded - self.reach], axis=1)
             regions.append(np.unique(found, axis=0))
-
-        regions = np.concatenate(regions)
-        for start in range(0, len(regions), _REGIONS_AT_ONCE):
-            yield regions[start : start + _REGIONS_AT_ONCE].T
+        return np.concatenate(regions)
 
     def _shared_grams(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places in the text and the indexed q-grams there, in windows that overlap by a match."""
@@ -214,35 +228,81 @@ class _PassageIndex:
             else:
                 yield start + places[shared], grams[shared]
 
-    def _align(
+    def _close_regions(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The regions that also meet the lemma for short grams, which a common phrase does not."""
+        close, size = [np.empty((0, 3), np.int64)], min(_SHORT_GRAM, self.gram_size)
+        for batch in self._batches(self._regions(codes, bounds)):
+            shared = self._compare(codes, bounds, *batch)
+            for _ in range(size - 1):
+                shared = shared[:, :, :-1] & shared[:, :, 1:]
+            # An edit spoils at most `size` grams, so a passage may lack that many for each edit.
+            allowed = size * self.error_rate
+            spare = np.pad(np.cumsum(allowed - ~shared.any(axis=0), axis=1), ((0, 0), (1, 0)))
+            latest = np.arange(spare.shape[1]) - (self.shortest[batch[1], None] - size + 1)
+            before = np.take_along_axis(np.minimum.accumulate(spare, axis=1), latest.clip(0), 1)
+            is_close = (latest >= 0) & (spare - before + allowed * (size - 1) > -1e-6)
+            close.append(batch.T[is_close.any(axis=1)])
+        return np.concatenate(close)
+
+    def _batches(self, regions: np.ndarray) -> Iterator[np.ndarray]:
+        """The columns of a few regions at a time, whose pieces are of similar length."""
+        regions = regions[np.argsort(self.lengths[regions[:, 1]], kind="stable")]
+        count = max(_CELLS_AT_ONCE // (3 * self.band_step * self.reach), 1)
+        for start in range(0, len(regions), count):
+            yield regions[start : start + count].T
+
+    def _compare(
         self,
         codes: np.ndarray,
-        passages: np.ndarray,
+        bounds: np.ndarray,
+        rows: np.ndarray,
+        pieces: np.ndarray,
         diagonals: np.ndarray,
-        text_starts: np.ndarray,
-        text_ends: np.ndarray,
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The fewest edits that fit each passage into its band, and that match's start and end."""
-        width, lengths = 3 * self.band_step, self.lengths[passages]
-        lowest = diagonals - self.band_step
-        places = lowest[:, None] + np.arange(lengths.max() + width)
-        inside = (places >= text_starts[:, None]) & (places < text_ends[:, None])
-        text, wanted = np.where(inside, codes.take(places, mode="clip"), -1), self.codes[passages]
-
-        # A cell holds its edits times the width, plus the diagonal on which its path began.
-        insertions = np.arange(width) * width
-        cells = np.tile(np.arange(width), (len(passages), 1))
-        final = np.empty_like(cells)
-        for at in range(lengths.max()):
-            deleted = cells[:, 1:] + width
-            cells = cells + width * (text[:, at : at + width] != wanted[:, at, None])
-            np.minimum(cells[:, :-1], deleted, out=cells[:, :-1])
-            cells = np.minimum.accumulate(cells - insertions, axis=1) + insertions
-            np.copyto(final, cells, where=lengths[:, None] == at + 1)
-
-        edits, began = np.divmod(final.min(axis=1), width)
-        ends = lowest + lengths + final.argmin(axis=1)
-        return edits, np.maximum(lowest + began, text_starts), np.minimum(ends, text_ends)
+    ) -> np.ndarray:
+        """Whether piece and text agree, by diagonal of the band, region and place in the piece."""
+        width, size = 3 * self.band_step, self.lengths[pieces].max() + 1
+        places = diagonals[:, None] - self.band_step + np.arange(size + width)
+        inside = (places >= bounds[rows, None]) & (places < bounds[rows + 1, None])
+        text = np.where(inside, codes.take(places, mode="clip"), -1)
+        wanted = self.codes[pieces, :size]
+        return np.stack([text[:, shift : shift + size] == wanted for shift in range(width)])
+
+    def _align(self, equal: np.ndarray, pieces: np.ndarray) -> Iterator[tuple]:
+        """The matches in each band: its region, start and end within it, and similarity.
+
+        Step ``e`` finds for every cell how far an alignment from there gets with ``e`` edits.
+        """
+        width, _, size = equal.shape
+        kind = np.promote_types(np.int32, np.min_scalar_type(-size * width * width))
+        places, shifts = np.arange(size, dtype=kind), np.arange(width, dtype=kind)[:, None, None]
+        unequal = np.flatnonzero(~equal)
+        next_unequal = np.repeat(unequal, np.diff(unequal, prepend=-1)).reshape(equal.shape)
+        is_past = places >= self.lengths[pieces, None]
+
+        # The digits of a cell are its last place in the piece and its first and last diagonal,
+        # the last one counted down: the greatest value gets furthest, in the least text.
+        stops = places * width * width + (width - 1 - shifts)
+        cells = np.broadcast_to(stops, equal.shape).copy()
+        best, similarities = np.zeros(is_past.shape, kind), np.zeros(is_past.shape)
+        for edits in range(self.budgets[pieces].max() + 1):
+            reached = cells.take(next_unequal)
+            furthest = (reached + shifts * width).max(axis=0)
+            chars = (furthest // width**2 - places).clip(0, self.longest[pieces, None])
+            similarity = 1 - edits / chars.clip(1)
+            fits = (chars >= self.shortest[pieces, None]) & (edits <= self.budget_of[chars])
+            better = fits & (similarity > similarities)
+            best[better], similarities[better] = furthest[better], similarity[better]
+
+            cells[:, :, :-1] = reached[:, :, 1:]
+            np.maximum(cells[1:, :, :-1], reached[:-1, :, 1:], out=cells[1:, :, :-1])
+            np.maximum(cells[:-1], reached[1:], out=cells[:-1])
+            np.copyto(cells, stops, where=is_past)
+
+        starts = places + best // width % width
+        ends = best // width**2 + (width - 1 - best % width)
+        for at, found in enumerate(similarities > 0):
+            spans = zip(*(values[at, found].tolist() for values in (starts, ends, similarities)))
+            yield from ((at, *span) for span in _merge_overlapping(list(spans)))
 
 
 def _merge_overlapping(spans: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:

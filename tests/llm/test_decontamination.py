@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from reelgauge.llm import decontamination
@@ -24,6 +25,21 @@ def fewest_edits(passage, text):
     return min(row)
 
 
+def best_similarity(item, text, least, rate):
+    """The best of all stretches of ``least`` or more characters within the rate, without bands."""
+    letters, steps = np.array(list(text)), np.arange(len(text) + 1)
+    rows, best = np.zeros((0, len(steps)), int), 0
+    for wanted in item:
+        above = np.vstack([rows, np.zeros_like(steps)])
+        rows = above + 1
+        rows[:, 1:] = np.minimum(rows[:, 1:], above[:, :-1] + (letters != wanted))
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+        edits, chars = rows.min(axis=1), np.arange(len(rows), 0, -1)
+        fits = (chars >= min(least, len(item))) & (edits <= chars * rate + 1e-9)
+        best = (1 - edits / chars)[fits].max(initial=best)
+    return best
+
+
 def edited(rng, text, edits, letters="abcd"):
     for _ in range(edits):
         at = rng.randrange(len(text))
@@ -59,6 +75,50 @@ def test_matches_equal_full_alignment(spark):
     assert {(doc_id, item_id): similarity for doc_id, item_id, similarity in best} == expected
 
 
+def test_a_partial_quote_is_found_at_every_offset(spark):
+    rng = random.Random(4)
+    items = ["".join(rng.choices("abcdefghijklm", k=size)) for size in (197, 330, 1_050)]
+    quotes = [
+        (item_id, item[start : start + 100])
+        for item_id, item in enumerate(items)
+        for start in range(len(item) - 99)
+    ]
+    texts = [f"{'x' * 30}{quote[:size]}{'y' * 30}" for size in (100, 89) for _, quote in quotes]
+    matches = benchmark_matches(documents(spark, texts), frame(spark, BENCHMARK, enumerate(items)))
+    expected = [(doc_id, item_id, 30, 130, 1.0) for doc_id, (item_id, _) in enumerate(quotes)]
+    assert sorted(map(tuple, matches.collect())) == expected
+
+
+@pytest.mark.parametrize(("least", "rate", "gram_size"), [(100, 0.1, 8), (30, 0.15, 4)])
+def test_edited_partial_quotes_equal_aligning_every_stretch(spark, least, rate, gram_size):
+    rng = random.Random(5)
+    item, texts = "".join(rng.choices("abcd", k=260)), []
+    # Made-up quotes from every offset, with random damage and random letters around them.
+    for start in range(len(item) - least + 1):
+        quote = item[start : start + rng.randint(least - 10, 3 * least)]
+        before, after = ("".join(rng.choices("abcd", k=rng.choice([0, 25]))) for _ in range(2))
+        edits = rng.randint(0, int(len(quote) * rate * 4))
+        texts.append(before + edited(rng, quote, edits) + after)
+    expected = {
+        doc_id: pytest.approx(similarity)
+        for doc_id, text in enumerate(texts)
+        if (similarity := best_similarity(item, text, least, rate))
+    }
+    docs, benchmark = documents(spark, texts), frame(spark, BENCHMARK, [(0, item)])
+    options = {"error_rate": rate, "gram_size": gram_size, "passage_chars": least}
+    best = benchmark_matches(docs, benchmark, **options).groupBy("doc_id").max("similarity")
+    assert 50 < len(expected) < len(texts)
+    assert dict(best.collect()) == expected
+
+
+def test_a_long_passage_may_have_all_its_edits_in_the_middle():
+    item = "".join(random.Random(6).choices("abcdefghijklm", k=150))
+    # Made-up damage that lies within every stretch of 100 characters.
+    texts = [item[:67] + "x" * edits + item[67 + edits :] for edits in (15, 16)]
+    index = decontamination._PassageIndex({item: 1}, 8, 0.1)
+    assert index.search(texts) == [[(1, 0, 150, 0.9)], []]
+
+
 def test_spans_point_into_the_original_text(spark):
     rng = random.Random(2)
     item = prose(rng, 90)
