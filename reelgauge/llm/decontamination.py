@@ -7,7 +7,9 @@ that reach the bound need to be aligned. The alignment is local: a passage may s
 its item.
 """
 
+import logging
 import math
+import re
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import pairwise
@@ -29,9 +31,16 @@ from reelgauge.llm.arrays import (
 from reelgauge.llm.documents import id_and_text, join_documents, valid_text
 from reelgauge.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _SPACE = ord(" ")
 _FOLDED = CharacterMap(lambda letter: ord(letter.lower()[0]) if letter.isalnum() else _SPACE)
 _MATCHES = "array<struct<item_id:bigint, start:int, end:int, similarity:double>>"
+# Scripts whose words spaces do not delimit: Thai, Lao, Burmese, Khmer, Chinese, Japanese, Korean.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u9fff\uac00-\ud7a3\uf900-\ufaff"
+    "\uff66-\uff9f\U00020000-\U0003ffff]"
+)
 
 # How much a task works on at a time. Whatever is larger is divided, and nothing is skipped.
 _WINDOW_CHARS = 1 << 16
@@ -49,6 +58,7 @@ def benchmark_matches(
     gram_size: int = 8,
     passage_chars: int = 100,
     least_chars: int = 20,
+    least_words: int = 3,
     passages_per_scan: int = 20_000,
 ) -> DataFrame:
     """Every place where a document holds a passage of a benchmark (``item_id``, ``text``).
@@ -56,9 +66,12 @@ def benchmark_matches(
     Case is ignored, and each run of characters other than letters and digits counts as one space.
     A passage is any stretch of an item, wherever it starts, of at least ``passage_chars`` and under
     twice as many, or the whole of a shorter item. A longer quote within ``error_rate`` always holds
-    a passage within that rate. Items that are null or under ``least_chars`` identify nothing
-    and are not sought. A passage of ``m`` characters matches with up to ``error_rate * m`` edits,
-    but fewer than ``m // gram_size``, which is as far as the lemma reaches.
+    a passage within that rate. A passage of ``m`` characters matches with up to ``error_rate * m``
+    edits, but fewer than ``m // gram_size``, which is as far as the lemma reaches.
+
+    An item under ``least_chars`` matches only whole, exactly and not as part of a word. If it also
+    has under ``least_words``, like "yes" or "42", it would flag unrelated documents and is not
+    sought; a warning counts such items, and :func:`unsought_items` lists them.
 
     Returns ``doc_id``, ``item_id`` (the lowest one, if items share a whole piece), ``start`` and
     exclusive ``end`` in code points of the original text, and ``similarity`` (1 less the edits
@@ -71,7 +84,9 @@ def benchmark_matches(
     """
     if not 0 <= error_rate < 1 or not 0 < gram_size <= least_chars <= passage_chars:
         raise ValueError("need 0 <= error_rate < 1, 0 < gram_size <= least_chars <= passage_chars")
-    cut = partial(_cut_pieces, passage_chars, least_chars)
+    if left := unsought_items(benchmark, least_chars=least_chars, least_words=least_words).count():
+        log.warning("%d benchmark items are too short to identify and are not sought", left)
+    cut = partial(_cut_pieces, passage_chars, least_chars, least_words)
     passage = F.explode(map_texts(valid_text("text"), cut, "array<string>"))
     passages = materialize(
         benchmark.select(F.col("item_id").cast("bigint"), passage.alias("passage"))
@@ -84,12 +99,29 @@ def benchmark_matches(
     for scan in range(scans):
         sought = passages.where(F.pmod(F.xxhash64("passage"), F.lit(scans)) == scan).collect()
         if sought:
-            index = _PassageIndex(dict(sought), gram_size, error_rate, passage_chars)
-            matches = F.inline_outer(map_texts("text", index.search, _MATCHES))
+            short = {piece: item_id for piece, item_id in sought if len(piece) < least_chars}
+            indexes = [_ShortItemIndex(short)] if short else []
+            if long := {piece: item_id for piece, item_id in sought if piece not in short}:
+                indexes.append(_PassageIndex(long, gram_size, error_rate, passage_chars))
+            matches = F.inline_outer(map_texts("text", partial(_search_all, indexes), _MATCHES))
             found.append(materialize(docs.select("doc_id", matches).where("start IS NOT NULL")))
     return reduce(DataFrame.union, found).distinct()
 
 
+def unsought_items(
+    benchmark: DataFrame, *, least_chars: int = 20, least_words: int = 3
+) -> DataFrame:
+    """The rows that :func:`benchmark_matches` does not seek: null, blank or under both limits.
+
+    In scripts such as Chinese, two characters count as a word.
+    """
+
+    def are_sought(texts: list[str]) -> list[bool]:
+        return [bool(_sought_text(text, least_chars, least_words)) for text in texts]
+
+    return benchmark.where(~map_texts(valid_text("text"), are_sought, "boolean"))
+
+
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """One row per document: ``contaminated``, its best ``similarity`` or 0, and its ``matches``."""
     match = F.struct("start", "end", "item_id", "similarity")
@@ -119,7 +151,18 @@ def _fold(text: str) -> tuple[np.ndarray, np.ndarray]:
     return codes[kept], kept
 
 
-def _cut_pieces(passage_chars: int, least_chars: int, texts: list[str]) -> list[list[str]]:
+def _sought_text(text: str, least_chars: int, least_words: int) -> str:
+    """An item as it is compared, or nothing if it is too short to identify."""
+    item = text_of(_fold(text)[0]).strip()
+    if len(item) >= least_chars:
+        return item
+    spaced = sum(any(map(str.isalnum, word)) for word in _UNSPACED.sub(" ", text).split())
+    return item if spaced + len(_UNSPACED.findall(item)) / 2 >= least_words else ""
+
+
+def _cut_pieces(
+    passage_chars: int, least_chars: int, least_words: int, texts: list[str]
+) -> list[list[str]]:
     """Each folded item in pieces of bounded length, such that every passage lies whole in one."""
     size, overlap = 6 * passage_chars, 2 * passage_chars
 
@@ -127,8 +170,53 @@ def _cut_pieces(passage_chars: int, least_chars: int, texts: list[str]) -> list[
         starts = range(0, max(len(item) - overlap, 1), size - overlap)
         return [item[start : start + size] for start in starts]
 
-    items = (text_of(_fold(text)[0]).strip() for text in texts)
-    return [pieces(item) if len(item) >= least_chars else [] for item in items]
+    items = (_sought_text(text, least_chars, least_words) for text in texts)
+    return [pieces(item) if item else [] for item in items]
+
+
+def _search_all(indexes: list, texts: list[str]) -> list[list[tuple]]:
+    return [sum(found, []) for found in zip(*(index.search(texts) for index in indexes))]
+
+
+class _ShortItemIndex:
+    """Items that must match whole, looked up by the hash of their first characters."""
+
+    def __init__(self, id_of_item: dict[str, int]):
+        self.id_of_item, self.prefix_chars = id_of_item, min(map(len, id_of_item))
+        self.lengths_of = {}
+        for item in id_of_item:
+            prefix = int(hash_grams(code_points(item), self.prefix_chars)[0])
+            self.lengths_of.setdefault(prefix, set()).add(len(item))
+        self.shift = 64 - min(len(id_of_item).bit_length() + 10, 24)
+        self.may_occur = np.zeros(1 << (64 - self.shift), bool)
+        self.may_occur[[prefix >> self.shift for prefix in self.lengths_of]] = True
+
+    def search(self, texts: list[str]) -> list[list[tuple]]:
+        """For each text, its matches as ``(item_id, start, end, similarity)``."""
+        return [self._matches(text) for text in texts]
+
+    def _matches(self, text: str) -> list[tuple]:
+        codes, kept = _fold(text)
+        folded, origins, spans = text_of(codes), np.flatnonzero(kept), {}
+        for start, end in self._candidates(codes):
+            item = folded[start:end]
+            if item in self.id_of_item and not (_in_word(folded, start) or _in_word(folded, end)):
+                span = int(origins[start]), int(origins[start + len(item) - 1]) + 1, 1.0
+                spans.setdefault(self.id_of_item[item], []).append(span)
+        return [(key, *span) for key, found in spans.items() for span in _merge_overlapping(found)]
+
+    def _candidates(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
+        for first in range(0, len(codes), _WINDOW_CHARS):
+            window = codes[first : first + _WINDOW_CHARS + self.prefix_chars - 1]
+            hashes = hash_grams(window, self.prefix_chars)
+            places = np.flatnonzero(self.may_occur[hashes >> self.shift])
+            for start, prefix in zip((first + places).tolist(), hashes[places].tolist()):
+                yield from ((start, start + size) for size in self.lengths_of.get(prefix, ()))
+
+
+def _in_word(folded: str, place: int) -> bool:
+    around = folded[max(place - 1, 0) : place + 1]
+    return len(around) == 2 and " " not in around and not _UNSPACED.search(around)
 
 
 class _PassageIndex:

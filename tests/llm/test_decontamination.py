@@ -144,6 +144,32 @@ def test_no_match_is_lost_at_a_window_edge_or_among_very_many_hits(monkeypatch):
     assert index.search([item[:25], item[25:]]) == [[], []]
 
 
+def test_short_distinctive_items_match_whole_and_the_others_are_counted(spark, caplog):
+    # Made-up questions and answers.
+    chinese, japanese = "世界上海拔最高的淡水湖位于哪一个国家呢", "日本の首都はどこ"
+    long = "Which river flows through the most countries?"
+    items = [f"{chinese}？", japanese, "Who wrote Hamlet?", long, "yes", "北京", "?!", None]
+    texts = [
+        f"请问{chinese}我不知道",
+        f"問{japanese}ですか",
+        f"😀 WHO wrote -- Hamlet? {long}",
+        "x" * 65_530 + " who wrote hamlet",
+        f"yes 北京 who wrote hamlets {chinese[:-1]}",
+        "",
+    ]
+    benchmark = frame(spark, BENCHMARK, enumerate(items))
+    matches = benchmark_matches(documents(spark, texts), benchmark)
+    assert sorted(map(tuple, matches.collect())) == [
+        (0, 0, 2, 21, 1.0),
+        (1, 1, 1, 9, 1.0),
+        (2, 2, 2, 21, 1.0),
+        (2, 3, 23, 67, 1.0),
+        (3, 2, 65_531, 65_547, 1.0),
+    ]
+    assert "4 benchmark items are too short" in caplog.text
+    assert sorted(by_id(decontamination.unsought_items(benchmark), "item_id")) == [4, 5, 6, 7]
+
+
 def test_odd_and_empty_tables(spark):
     docs, ending = odd_documents(spark), odd_rows()[6][1][-150:]
     items = [(1, None), (2, ""), (3, "ab"), (None, ending), (None, ending)]
