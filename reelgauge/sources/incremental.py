@@ -9,7 +9,8 @@ Readers ignore subfolders without a marker, so a commit changes all of its table
 it is stopped. For a table with keys, the rows of the latest commit that names a key are that key's
 rows. The cost of a commit therefore follows the size of the change and not that of the table.
 A keyed table's first commit, and each that stores it whole, is partitioned by key, so reading some
-keys opens only their part of it. One job at a time may write to a root.
+keys opens only their part of it, and a part can be written anew without the others. One job at a
+time may write to a root.
 """
 
 import functools
@@ -32,7 +33,7 @@ from reelgauge.sources.tables import LONG, schema_of
 log = logging.getLogger(__name__)
 
 _WHOLE_TABLE = "-whole"
-_MERGED_CHANGES = "-merged"
+_SOME_PARTS = "-parts"
 _SLOTS = 4096
 # The partition column's name ends in the number of parts, a power of two up to that of slots.
 _PART_OF = "part_of_"
@@ -77,8 +78,8 @@ class Change:
 class IncrementalTables:
     """The tables under one root folder.
 
-    Once a keyed table has more than ``compact_after`` commits, its changes are merged into one. It
-    is stored whole again only when they have grown to half its size.
+    Once a keyed table has ``compact_after`` changes to apply on reading, the parts that they touch
+    are written anew.
     """
 
     def __init__(self, spark: SparkSession, root: str, compact_after: int = 32):
@@ -95,20 +96,25 @@ class IncrementalTables:
 
         Later commits do not change the DataFrame. ``only`` is read twice, so it should be stored.
         """
-        commits = self._live_commits(table)
-        if not table.keys or not commits:
-            return self._visible(table, self._scan(table, commits))
-
-        keys = table.keys
-        base, later = self._scan(table, commits[:1]), self._scan(table, commits[1:])
-        are_few = False
+        if not table.keys:
+            return self._visible(table, self._scan(table, self._live_commits(table)))
+        return self._apply(table, *self._parts_and_changes(table), only)
+
+    def _apply(
+        self, table: Table, parts: list[str], changes: list[str], only: DataFrame | None = None
+    ) -> DataFrame:
+        """The parts' rows without the changed keys, together with those keys' latest rows."""
+        keys, are_few = table.keys, False
+        if not parts and not changes:
+            return self._visible(table, self._scan(table, []))
         if only is not None:
             wanted_in_slot = dict(only.groupBy(table.slot()).count().collect())
-            base = _in_slots(base, wanted_in_slot)
+            parts = _in_slots(parts, wanted_in_slot)
             are_few = sum(wanted_in_slot.values()) <= group_limit(self.spark)
+        base, later = self._scan(table, parts), self._scan(table, changes)
 
         # Few keys are sent to the rows, which then stay where they are, however hot a key is.
-        is_shuffled = not are_few and (len(commits) > 1 or only is not None)
+        is_shuffled = not are_few and (bool(changes) or only is not None)
         stored_keys = base.select(*keys).union(later.select(*keys))
         hot = hot_keys(stored_keys, keys) if is_shuffled and table.repeated_keys else []
 
@@ -119,11 +125,11 @@ class IncrementalTables:
         if only is not None:
             wanted = only.select(*keys) if are_few else only.select(*keys).distinct()
             base, later = join(base, wanted, "semi"), join(later, wanted, "semi")
-        if len(commits) == 1:
+        if not changes:
             return self._visible(table, base)
 
         changed = later.groupBy(*keys).agg(F.max("_commit").alias("_latest"))
-        current = later if len(commits) == 2 else _latest_rows(table, later, changed, join)
+        current = later if len(changes) == 1 else _latest_rows(table, later, changed, join)
         unchanged = self._visible(table, join(base, changed, "anti"))
         return unchanged.union(self._visible(table, current))
 
@@ -131,8 +137,9 @@ class IncrementalTables:
         """Apply changes to one or more tables as a single step."""
         self._publish(changes)
         for table in (change.table for change in changes):
-            if table.keys and len(self._live_commits(table)) > self.compact_after:
-                self._merge_changes(table)
+            since_rewrite = _from_last(self._live_commits(table), _SOME_PARTS)
+            if table.keys and len(since_rewrite) > self.compact_after:
+                self._rewrite_touched_parts(table)
 
     def compact(self, table: Table) -> None:
         """Store the table whole, so that readers have no changes to merge."""
@@ -140,20 +147,26 @@ class IncrementalTables:
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders left by compactions and stopped commits, for a retention policy to remove."""
-        live = self._live_commits(table)
-        names = child_names(self.spark, f"{self.root}/{table.name}")
+        live, replaced = self._live_commits(table), []
+        if table.keys:
+            parts, changes = self._parts_and_changes(table)
+            older = set(self._written_parts(table, live)).difference(parts)
+            live = {folder.partition("/")[0] for folder in parts + changes}
+            replaced = sorted(part for part in older if part.partition("/")[0] in live)
+        names = child_names(self.spark, f"{self.root}/{table.name}") + replaced
         return [self._folder(table, name) for name in names if name not in live]
 
-    def _merge_changes(self, table: Table) -> None:
-        commits = self._live_commits(table)
-        base, later = self._scan(table, commits[:1]), self._scan(table, commits[1:])
-        if 2 * later.count() >= base.count():
+    def _rewrite_touched_parts(self, table: Table) -> None:
+        parts, changes = self._parts_and_changes(table)
+        changed = self._scan(table, changes).select(*table.keys, table.slot().alias("_slot"))
+        slots = [slot for (slot,) in changed.select("_slot").distinct().collect()]
+        touched = _in_slots(parts, slots)
+        if touched == parts:
             self.compact(table)
             return
-        changed = later.groupBy(*table.keys).agg(F.max("_commit").alias("_latest"))
-        join = functools.partial(lookup_join, on=table.keys, null_safe=table.null_safe)
-        rows = self._visible(table, _latest_rows(table, later, changed, join))
-        self._publish((Change(table, rows, cleared=changed),), suffix=_MERGED_CHANGES)
+        # An invisible row per slot gives a folder also to a part that has lost all of its rows.
+        rows, placeholders = self._apply(table, touched, changes), changed.dropDuplicates(["_slot"])
+        self._publish((Change(table, rows, placeholders),), suffix=_SOME_PARTS)
 
     def _publish(self, changes: tuple[Change, ...], suffix: str = "") -> None:
         earlier = self._markers()
@@ -174,11 +187,14 @@ class IncrementalTables:
             rows = rows.unionByName(cleared, allowMissingColumns=True)
         stamped = rows.withColumn("_commit", F.lit(number)).to(_stored_schema(table))
         folder = self._folder(table, commit)
-        if not table.keys or (self.exists(table) and not commit.endswith(_WHOLE_TABLE)):
+        is_rewrite = commit.endswith((_WHOLE_TABLE, _SOME_PARTS))
+        if not table.keys or (self.exists(table) and not is_rewrite):
             stamped.write.parquet(folder)
             return
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         parts = min(1 << (tasks.bit_length() - 1), _SLOTS)
+        if commit.endswith(_SOME_PARTS):
+            parts = _part_count(self._written_parts(table, self._live_commits(table))[0])
         part = f"{_PART_OF}{parts}"
         divided = stamped.withColumn(part, table.slot() % parts).hint("rebalance", part)
         divided.write.parquet(folder, partitionBy=part)
@@ -187,17 +203,29 @@ class IncrementalTables:
     def _visible(table: Table, stored: DataFrame) -> DataFrame:
         return stored.where("NOT _cleared").selectExpr(*table.schema.names)
 
-    def _scan(self, table: Table, commits: list[str]) -> DataFrame:
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         schema = _stored_schema(table)
-        if not commits:
+        if not folders:
             return self.spark.range(0).select().to(schema)
-        return self.spark.read.schema(schema).parquet(*(self._folder(table, c) for c in commits))
+        return self.spark.read.schema(schema).parquet(*(self._folder(table, f) for f in folders))
 
     def _live_commits(self, table: Table) -> list[str]:
         written = set(child_names(self.spark, f"{self.root}/{table.name}"))
-        commits = [commit for commit in self._markers() if commit in written]
-        commits = _from_last(commits, _WHOLE_TABLE)
-        return commits[:1] + _from_last(commits[1:], _MERGED_CHANGES)
+        return _from_last([commit for commit in self._markers() if commit in written], _WHOLE_TABLE)
+
+    def _written_parts(self, table: Table, commits: list[str]) -> list[str]:
+        return [
+            f"{commit}/{name}"
+            for commit in commits[:1] + [c for c in commits[1:] if c.endswith(_SOME_PARTS)]
+            for name in child_names(self.spark, self._folder(table, commit))
+            if name.startswith(_PART_OF)
+        ]
+
+    def _parts_and_changes(self, table: Table) -> tuple[list[str], list[str]]:
+        """The folders of each part's latest copy, and of the changes that these do not hold yet."""
+        commits = self._live_commits(table)
+        latest = {part.partition("/")[2]: part for part in self._written_parts(table, commits)}
+        return list(latest.values()) or commits[:1], _from_last(commits, _SOME_PARTS)[1:]
 
     def _markers(self) -> list[str]:
         return child_names(self.spark, f"{self.root}/_commits")
@@ -220,12 +248,15 @@ def _from_last(commits: list[str], suffix: str) -> list[str]:
     return commits[max(marked, default=0) :]
 
 
-def _in_slots(base: DataFrame, slots: Iterable[int]) -> DataFrame:
-    part = base.columns[-1]
-    if not part.startswith(_PART_OF):
-        return base
-    parts = int(part.removeprefix(_PART_OF))
-    return base.where(F.col(part).isin({slot % parts for slot in slots}))
+def _part_count(part: str) -> int:
+    return int(part.partition(_PART_OF)[2].partition("=")[0])
+
+
+def _in_slots(parts: list[str], slots: Iterable[int]) -> list[str]:
+    if not parts or _PART_OF not in parts[0]:
+        return parts
+    wanted = {slot % _part_count(parts[0]) for slot in slots}
+    return [part for part in parts if int(part.rpartition("=")[2]) in wanted]
 
 
 def _latest_rows(table: Table, later: DataFrame, changed: DataFrame, join: Callable) -> DataFrame:

@@ -126,7 +126,31 @@ def test_small_changes_are_merged_without_rewriting_the_table(spark, tmp_path, c
         rows.pop(gone, None)
         assert_same_rows(tables.read(table), rows.items())
     files = set(tables.read(table).inputFiles())
-    assert first_files < files and len({Path(file).parent for file in files - first_files}) == 1
+    keys = change(table, *((key, 0) for key in "abcd")).rows
+    touched = {f"part_of_8={part}" for (part,) in rows_of(keys.select(table.slot() % 8))}
+    untouched = {file for file in first_files if Path(file).parent.name not in touched}
+    assert untouched and files & first_files == untouched
+    assert len({Path(file).parent for file in files - first_files}) == len(touched) + 1
+
+
+@pytest.mark.parametrize("repeated", [False, True])
+def test_only_touched_parts_are_written_anew_even_if_emptied(spark, tmp_path, change, repeated):
+    table = Table("local", SCHEMA, ("key",), repeated_keys=repeated, locality="int(key)")
+    tables = IncrementalTables(spark, str(tmp_path), compact_after=2)
+    tables.commit(change(table, ("0", 0), ("1", 0), ("9", 0), ("2", 0)))
+    first_files = set(tables.read(table).inputFiles())
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        tables.commit(change(table, ("1", 1), cleared=["2"]))
+        tables.commit(change(table, ("1", 2), ("3", 2)))
+    assert_same_rows(tables.read(table), [("0", 0), ("1", 2), ("9", 0), ("3", 2)])
+    wanted = change(table, ("2", 0), ("3", 0)).rows
+    assert_same_rows(tables.read(table, only=wanted), [("3", 2)])
+
+    files, parts = set(tables.read(table).inputFiles()), [f"part_of_8={n}" for n in range(4)]
+    assert sorted(Path(file).parent.name for file in files) == parts
+    assert [Path(file).parent.name for file in files & first_files] == parts[:1]
+    unused = [Path(folder).name for folder in tables.unused_folders(table)]
+    assert len(unused) == 4 and unused[2:] == parts[1:3]
 
 
 def test_a_delivery_of_one_key_opens_only_its_part_of_the_stored_table(spark, tables, tmp_path):
