@@ -1,9 +1,9 @@
 """Each user's exact best unrated films, by that user's own taste factors.
 
-Films go to the executors in blocks of bounded size, and every user carries a running top list from
-one block to the next. A block is divided into boxes of films with similar factors. A box's corners
-bound what any of its films can score, so most boxes are skipped for most users, and no table of
-users by films is ever made.
+Users and films are divided into blocks of bounded size. Each pair of blocks is a tile, for which
+one task makes partial top lists. It divides its films into boxes with similar factors. A box's
+corners bound what any of its films can score, so most boxes are skipped for most users, and no
+table of users by films is ever made.
 """
 
 import math
@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from reelgauge.models.tendencies import Tendencies, on_scale
 from reelgauge.operators.joins import lookup_join
-from reelgauge.scratch import materialize, release
+from reelgauge.operators.ordering import top_per_group
+from reelgauge.scratch import materialize
 
 # The scoring code travels with its tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FILMS_PER_BOX = 64
-_TOP_LIST = "struct<movie_id:array<bigint>, score:array<double>>"
+_USERS_AT_ONCE = 10_000
 
 _Box = tuple[np.ndarray, np.ndarray]
 
@@ -36,6 +37,7 @@ def recommend(
     count: int = 10,
     *,
     films_per_block: int = 250_000,
+    users_per_block: int = 50_000,
 ) -> DataFrame:
     """For every user in ``ratings``, the best ``count`` of ``films`` that they have not rated.
 
@@ -53,41 +55,63 @@ def recommend(
         .select("movie_id", F.array(*map(F.zeroifnull, terms)).alias("vector"))
     )
     taste = F.array(F.lit(1.0), *map(F.zeroifnull, model.factors))
-    users = (
+    users = materialize(
         ratings.select("user_id")
         .dropna()
         .distinct()
         .join(model.users, "user_id", "left")
         .select("user_id", F.zeroifnull("bias").alias("bias"), taste.alias("taste"))
     )
-    vacant = (F.array_repeat(F.lit(value), count) for value in (0, -math.inf))
-    users = users.withColumn("top", F.struct(*vacant).cast(_TOP_LIST))
-
-    blocks = math.ceil(vectors.count() / films_per_block)
-    for block in range(blocks):
-        in_block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)) == block
-        own = vectors.where(in_block)
-        rated = (
-            ratings.where(in_block)
-            .join(F.broadcast(own), "movie_id", "semi")
-            .groupBy("user_id")
-            .agg(F.collect_set("movie_id").alias("rated"))
-        )
-        top = _improved_top(_boxes(own.toArrow()))
-        improved = users.join(rated, "user_id", "left").withColumn("top", top).drop("rated")
-        before, users = users, materialize(improved)
-        release(before)
-
-    best = users.select("user_id", "bias", F.posexplode("top.movie_id"), "top.score").selectExpr(
-        "user_id", "pos + 1 AS place", "col AS movie_id", "bias + score[pos] AS _estimate"
+    film_blocks = max(math.ceil(vectors.count() / films_per_block), 1)
+    user_blocks = max(
+        math.ceil(users.count() / users_per_block),
+        math.ceil(ratings.sparkSession.sparkContext.defaultParallelism / film_blocks),
+    )
+    film_block = _block_of("movie_id", film_blocks).alias("film_block")
+    user_block = _block_of("user_id", user_blocks).alias("user_block")
+    rated = (
+        ratings.join(vectors, "movie_id", "semi")
+        .groupBy("user_id", film_block)
+        .agg(F.collect_set("movie_id").alias("rated"))
+    )
+    user_side = users.select("*", user_block, _every_block(film_blocks).alias("film_block"))
+    user_side = user_side.join(rated.hint("merge"), ["user_id", "film_block"], "left")
+    film_side = vectors.select("*", film_block, _every_block(user_blocks).alias("user_block"))
+
+    # A tile is much work in few bytes, so Spark must not coalesce the tasks by their size.
+    tile = (F.col("user_block") * film_blocks + F.col("film_block")).cast("int")
+    user_tiles, film_tiles = (
+        side.withColumn("tile", tile)
+        .repartitionById(user_blocks * film_blocks, "tile")
+        .groupBy("tile")
+        for side in (user_side.withColumn("rated", F.coalesce("rated", F.array())), film_side)
+    )
+
+    def score_tile(own_users: pa.Table, own_films: pa.Table) -> pa.Table:
+        return _partial_tops(own_users, own_films, count)
+
+    id_type = users.schema["user_id"].dataType.simpleString()
+    scored = user_tiles.cogroup(film_tiles).applyInArrow(
+        score_tile, f"user_id {id_type}, bias double, movie_id bigint, score double"
+    )
+    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], count)
+    best = materialize(
+        ranked.selectExpr("user_id", "place", "movie_id", "bias + score AS _estimate")
     )
     predicted = on_scale(F.col("_estimate") + model.mean).alias("predicted_rating")
-    filled = best.where(F.col("_estimate") > -math.inf)
-    # Spark's size estimate does not see that the lists were exploded.
-    described = lookup_join(filled.hint("merge"), films, ["movie_id"])
+    # The stored lists compress so well that Spark would broadcast far too many rows.
+    described = lookup_join(best.hint("merge"), films, ["movie_id"])
     return described.select("user_id", "place", *films.columns, predicted)
 
 
+def _block_of(key: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(blocks))
+
+
+def _every_block(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1)))
+
+
 def _boxes(films: pa.Table) -> list[_Box]:
     """Halve the films along their widest factor until few are left; the best liked come first."""
 
@@ -105,16 +129,27 @@ def _boxes(films: pa.Table) -> list[_Box]:
     return sorted(boxes, key=lambda box: -box[1][:, 0].mean())
 
 
-def _improved_top(boxes: list[_Box]) -> Column:
-    def improve(tastes: pa.Array, rated: pa.Array, tops: pa.Array) -> pa.Array:
-        return _improve_tops(boxes, tastes, rated, tops)
-
-    return F.arrow_udf(improve, _TOP_LIST)("taste", F.coalesce("rated", F.array()), "top")
-
-
-def _improve_tops(boxes: list[_Box], tastes: pa.Array, rated: pa.Array, tops: pa.Array) -> pa.Array:
-    tastes = _matrix(tastes)
-    top_ids, top_scores = (_matrix(field).copy() for field in tops.flatten())
+def _partial_tops(users: pa.Table, films: pa.Table, count: int) -> pa.Table:
+    """A row for each of every user's best ``count`` unrated films within one tile."""
+    boxes = _boxes(films)
+    ids, scores = np.zeros((len(users), count), np.int64), np.full((len(users), count), -np.inf)
+    for start in range(0, len(users), _USERS_AT_ONCE):
+        own = slice(start, start + _USERS_AT_ONCE)
+        tastes, rated = (users[name][own].combine_chunks() for name in ("taste", "rated"))
+        _fill_tops(boxes, _matrix(tastes), rated, ids[own], scores[own])
+    filled = scores > -np.inf
+    rows = users.select(["user_id", "bias"]).take(np.nonzero(filled)[0])
+    columns = [*rows.columns, ids[filled], scores[filled]]
+    return pa.table(columns, names=[*rows.column_names, "movie_id", "score"])
+
+
+def _fill_tops(
+    boxes: list[_Box],
+    tastes: np.ndarray,
+    rated: pa.Array,
+    top_ids: np.ndarray,
+    top_scores: np.ndarray,
+) -> None:
     raters = np.repeat(np.arange(len(rated)), rated.value_lengths().to_numpy())
     order = np.argsort(rated_ids := rated.flatten().to_numpy())
     raters, rated_ids = raters[order], rated_ids[order]
@@ -140,10 +175,6 @@ def _improve_tops(boxes: list[_Box], tastes: pa.Array, rated: pa.Array, tops: pa
         top_ids[users] = np.take_along_axis(all_ids, kept, axis=1)
         top_scores[users] = np.take_along_axis(all_scores, kept, axis=1)
 
-    offsets = pa.array(np.arange(len(tops) + 1, dtype=np.int32) * top_ids.shape[1])
-    lists = [pa.ListArray.from_arrays(offsets, values.ravel()) for values in (top_ids, top_scores)]
-    return pa.StructArray.from_arrays(lists, ["movie_id", "score"])
-
 
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)

@@ -3,6 +3,7 @@
 import collections
 import json
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -117,6 +118,24 @@ def test_recommendations_equal_scoring_every_film_for_every_user(
     assert [row[3] for row in rows] == pytest.approx([row[4] for row in rows])
 
 
+def test_tied_films_are_merged_across_tiles_without_collecting_any_vector(spark):
+    terms = "bias double, f double"
+    model = Tendencies(
+        3.0,
+        frame(spark, f"user_id long, {terms}", [(0, 0.0, 1.0), (1, 0.0, -1.0)]),
+        frame(spark, f"movie_id long, {terms}", [(n, 0.0, float(n % 2)) for n in range(9)]),
+        factors=("f",),
+    )
+    ratings = frame(spark, RATINGS, [(0, 3, 4.0, 0), (1, 0, 4.0, 0), (2, 99, 4.0, 0)])
+    films = spark.range(9).toDF("movie_id")
+    with mock.patch.object(type(films), "toArrow", side_effect=AssertionError("vectors collected")):
+        found = recommend(model, ratings, films, count=3, films_per_block=2)
+    lists = {0: [1, 5, 7], 1: [2, 4, 6], 2: [0, 1, 2]}
+    expected = [(user, *entry) for user in lists for entry in enumerate(lists[user], 1)]
+    assert_same_rows(found.select("user_id", "place", "movie_id"), expected)
+    assert recommend(model, ratings, films.limit(0)).isEmpty()
+
+
 def test_every_user_is_recommended_ten_unrated_movies(spark, odd_dir):
     sql = f"SELECT kaggle_id FROM ({MOVIES_RECONCILED}) WHERE kaggle_id IS NOT NULL"
     movies = {film for (film,) in rows_of(run_sql(odd_dir, sql))}
