@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
@@ -12,8 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from reelgauge.session import session_settings
+
 BLOCK_BYTES = 1 << 19
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
 _WINDOW_CHARS = 1 << 17
 _WHITE_SPACE = re.compile(r"\s")
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -35,7 +39,7 @@ def map_texts(
     """
     settings = SparkSession.active().conf
     if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, "4m")
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
@@ -46,6 +50,35 @@ def map_texts(
     return F.arrow_udf(over_blocks, data_type)(text)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Limit the bytes of an Arrow batch for the jobs run inside, unless the session does so."""
+    limit = spark.conf.get(_BATCH_BYTES_SETTING, None) or _BATCH_BYTES
+    return session_settings(spark, {_BATCH_BYTES_SETTING: limit})
+
+
+def gather_batches(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[pa.Table]:
+    """Consecutive batches as tables, of which all but the last have at least so many bytes."""
+    gathered, size = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        size += batch.nbytes
+        if size >= least_bytes:
+            yield pa.Table.from_batches(gathered)
+            gathered, size = [], 0
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For each word between ASCII white space, its text and its number; and the words by number."""
+    pieces = pc.ascii_split_whitespace(texts)
+    words = pieces.flatten()
+    is_word = pc.binary_length(words).to_numpy() > 0
+    numbered = words.dictionary_encode()
+    owners = pc.list_parent_indices(pieces).to_numpy()
+    return owners[is_word], numbered.indices.to_numpy()[is_word], numbered.dictionary
+
+
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[list[str]]:
     """Consecutive lists of whole texts, of about ``block_bytes`` each."""
     blocks = offsets_of(pc.binary_length(texts).to_numpy() + 1)[:-1] // block_bytes

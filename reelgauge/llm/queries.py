@@ -7,6 +7,7 @@ from reelgauge.llm import decontamination, exact_dedup, line_dedup, mixing, secr
 from reelgauge.llm.documents import unique_documents
 from reelgauge.llm.jaccard_join import similarity_classes
 from reelgauge.llm.language import fit_languages, identify_language
+from reelgauge.llm.minhash_dedup import NearDuplicates, duplicate_components
 from reelgauge.llm.pages.extraction import fit_block_labeller, main_text
 from reelgauge.llm.recipe import (
     SHARDS,
@@ -17,6 +18,7 @@ from reelgauge.llm.recipe import (
     read_corpus_table,
 )
 from reelgauge.llm.sharding import shard_documents
+from reelgauge.llm.source_divergence import divergence_report
 from reelgauge.scratch import materialize
 
 
@@ -140,5 +142,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, which share 80% of their two-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return duplicate_components(docs, NearDuplicates(shingle_words=2))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source's distance from the others of its language, and the terms that it overuses."""
+    return divergence_report(read_corpus_table(spark, data_dir, "documents"))
+
+
 def _digests(docs: DataFrame, text: Column, name: str) -> DataFrame:
     return docs.select("doc_id", F.sha2(text, 256).alias(name)).hint("merge")

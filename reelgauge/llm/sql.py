@@ -31,3 +31,46 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
 FROM decided
 GROUP BY doc_id
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang,
+           coalesce(source, '') AS source, coalesce(text, '') AS text
+    FROM documents
+), occurrences AS MATERIALIZED (
+    SELECT document, lang, source, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, count(*) AS n FROM occurrences
+    GROUP BY ALL HAVING count(DISTINCT document) >= 3
+), of_lang AS (
+    SELECT lang, term, 1 + 1000000000 * (n + 1)::HUGEINT // sum(n + 1) OVER (PARTITION BY lang) AS q
+    FROM kept
+), counted AS (
+    SELECT lang, source, term, q, coalesce(n, 0) AS n
+    FROM (SELECT DISTINCT lang, source FROM docs) JOIN of_lang USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM occurrences GROUP BY ALL)
+        USING (lang, source, term)
+), shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * (n + 1)::HUGEINT // sum(n + 1) OVER (PARTITION BY lang, source) AS p
+    FROM counted
+), priced AS (
+    SELECT lang, own.source, 'pair' AS part, other.source AS item, 0 AS value
+    FROM (SELECT DISTINCT lang, source FROM docs) own
+    JOIN (SELECT DISTINCT lang, source FROM docs) other USING (lang)
+    UNION ALL
+    SELECT lang, own.source, 'pair', other.source, (own.p - other.p) * (own.p - other.p) // other.p
+    FROM shares own JOIN shares other USING (lang, term)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+), summed AS (
+    SELECT lang, source, part, item, sum(value)::BIGINT AS value FROM priced
+    WHERE part = 'term' OR item <> source
+    GROUP BY ALL
+)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM summed
+QUALIFY part = 'pair' OR rank <= 200
+"""
