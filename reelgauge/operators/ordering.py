@@ -5,51 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgauge.scratch import materialize
+from reelgauge.operators.selection import select_rows
+from reelgauge.operators.totals import Order, running_totals
 from reelgauge.session import group_limit
 
-Order = Sequence[Column | str]
-
-
-def running_totals(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    weights: Sequence[str],
-    *,
-    small_groups: bool = False,
-) -> DataFrame:
-    """Add ``<weight>_before`` (the sum over earlier rows of the group) and ``<weight>_total``.
-
-    ``order`` must be unique within a group. Each group is cut into sorted slices that are summed
-    in parallel, unless the caller has checked that all groups fit in a task (``small_groups``).
-    """
-    if small_groups:
-        return df.withColumns(_window_sums(keys, order, weights))
-
-    # Range boundaries come from a sample, so the slices are stored before they are read twice.
-    # The constant makes a group key even of no columns; structs match on null fields.
-    sliced = materialize(
-        df.repartitionByRange(*keys, *order).withColumns(
-            {"_group": F.struct(F.lit(0).alias("_all"), *keys), "_slice": F.spark_partition_id()}
-        )
-    )
-    slice_key = ["_group", "_slice"]
-    across = _window_sums(["_group"], ["_slice"], weights)
-    offsets = (
-        sliced.groupBy(*slice_key)
-        .agg(*(F.sum(weight).alias(weight) for weight in weights))
-        .withColumns(across)
-        .select(*slice_key, *across)
-    )
-    within = _window_sums(slice_key, order, weights)
-    before = [f"{weight}_before" for weight in weights]
-    return (
-        sliced.join(offsets, slice_key)
-        .withColumns({name: F.col(name) + within[name] for name in before})
-        .drop(*slice_key)
-    )
-
 
 def with_place(df: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``place``: each row's number, from 1, within a group of any size."""
@@ -69,7 +28,8 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, count: int)
 def slice_rows(df: DataFrame, order: Sequence[str], start: int, stop: int) -> DataFrame:
     """The rows at zero-based positions ``start`` up to ``stop``, with that position as ``pos``.
 
-    Rows are sorted ascending by ``order`` and then by their other columns, nulls first.
+    Rows are sorted ascending by ``order`` and then by their other columns, nulls first. A slice
+    near the top is a top list; for a deep one only the rows around it are sorted.
     """
     if not 0 <= start <= stop:
         raise ValueError(f"not a range of positions: {start} to {stop}")
@@ -78,14 +38,7 @@ def slice_rows(df: DataFrame, order: Sequence[str], start: int, stop: int) -> Da
         rows = _numbered(_few_streams(df).orderBy(*order).offset(start).limit(stop - start), order)
         return rows.select((F.col("pos").cast("bigint") + start).alias("pos"), *df.columns)
 
-    distinct = df.groupBy(*order).agg(F.count("*").alias("_copies"))
-    first = F.greatest(F.col("_copies_before"), F.lit(start))
-    last = F.least(F.col("_copies_before") + F.col("_copies"), F.lit(stop)) - 1
-    return (
-        running_totals(distinct, [], order, ["_copies"])
-        .where(first <= last)
-        .select(F.explode(F.sequence(first, last)).alias("pos"), *df.columns)
-    )
+    return select_rows(df, order, start, stop)
 
 
 def last_rows(df: DataFrame, order: Sequence[str], count: int) -> DataFrame:
@@ -117,17 +70,6 @@ def preview(df: DataFrame, position: str, count: int = 5) -> DataFrame:
     return first.union(last)
 
 
-def _window_sums(keys: Sequence[str], order: Order, weights: Sequence[str]) -> dict[str, Column]:
-    group = Window.partitionBy(*keys).orderBy(*order)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {}
-    for weight in weights:
-        sums[f"{weight}_before"] = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-        sums[f"{weight}_total"] = F.sum(weight).over(whole)
-    return sums
-
-
 def _few_streams(df: DataFrame) -> DataFrame:
     """One task merges every partition's top rows, so their number must not follow the data."""
     return df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism)

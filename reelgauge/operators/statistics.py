@@ -1,12 +1,16 @@
 """Exact summary statistics for groups of any size."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from reelgauge.functions.expressions import quoted
 from reelgauge.functions.numbers import finite
-from reelgauge.operators.ordering import running_totals
+from reelgauge.operators.selection import Wanted, select_ranks
+from reelgauge.operators.totals import running_totals
 from reelgauge.scratch import materialize
 from reelgauge.session import group_limit
 
@@ -58,6 +62,47 @@ def describe(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def describe_numeric(df: DataFrame) -> DataFrame:
+    """The figures of :func:`describe` for every numeric column, by ``column_name``.
+
+    It takes three scans for any number of columns. The quartiles are found by selection, so even
+    where nearly all values differ, only those near a quartile are shuffled.
+    """
+    names = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+    numbers = [finite(F.col(quoted(name)).cast("double")) for name in names]
+    figures = [
+        F.struct(F.lit(name), F.count(value), *(f(value) for f in (F.avg, F.std, F.min, F.max)))
+        for name, value in zip(names, numbers)
+    ]
+    doubles = ", ".join(f"{name} double" for name in ("mean", "std", "minimum", "maximum"))
+    fields = f"column_name string, value_count long, {doubles}"
+    moments = materialize(
+        df.agg(F.array(*figures).cast(f"array<struct<{fields}>>").alias("listed"), F.count("*"))
+        .selectExpr("posexplode(listed) AS (series, figures)")
+        .select("series", "figures.*")
+    )
+
+    def around_quartiles(count: int) -> Wanted:
+        places = [share * max(count - 1, 0) for share in QUARTILES.values()]
+        return Wanted(count, [(math.floor(place), math.ceil(place) + 1) for place in places])
+
+    counts = dict(moments.select("series", "value_count").collect()) or {0: 0}
+    values = df.select(F.posexplode(F.array(*numbers).cast("array<double>"))).toDF(
+        "series", "value"
+    )
+    wanted = {series: around_quartiles(count) for series, count in counts.items()}
+    neighbours = select_ranks(values.where("value IS NOT NULL"), wanted).toDF(
+        "series", "_count_before", "_value"
+    )
+    return (
+        moments.join(neighbours, "series", "left")
+        .withColumn("_count_total", F.col("value_count"))
+        .groupBy(*moments.columns)
+        .agg(*(_quantile(share).alias(name) for name, share in QUARTILES.items()))
+        .select("column_name", "value_count", "mean", "std", "minimum", *QUARTILES, "maximum")
+    )
+
+
 def _quantile(share: float) -> Column:
     position = (F.col("_count_total") - 1) * share
     below, above = (
