@@ -4,8 +4,9 @@ Spark's adaptive skew handling applies only where both sides of a join come stra
 shuffle. A lookup side that was just aggregated by the join key does not, so hot keys are salted
 here explicitly.
 
-No broadcast is forced: Spark chooses one when a side's size allows it. It greatly underestimates
-rows that were exploded or read from variants, so store such a side first or hint a merge join.
+A broadcast is forced only after a count; otherwise Spark chooses one by a side's size. It greatly
+underestimates rows that were exploded or read from variants, so store such a side first or hint a
+merge join.
 """
 
 import math
@@ -80,6 +81,23 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(renamed), equal, how).drop(_SALT, *renamed.values())
 
 
+def sized_lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup_join` to a stored table of short rows, which is broadcast if they are few."""
+    if lookup.count() <= group_limit(rows.sparkSession):
+        return lookup_join(rows, F.broadcast(lookup), on, how, hot=[])
+    return lookup_join(rows, lookup, on, how)
+
+
+def salted_sides(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: Sequence[int], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a lookup with a column ``salt``; joined on that too, no key is hot."""
+    sides = _with_one_salt(rows, on, hot), _with_every_salt(lookup, on, hot)
+    return tuple(side.withColumnRenamed(_SALT, salt) for side in sides)
+
+
 @contextmanager
 def repeated_lookups(
     rows: DataFrame, on: Sequence[str]
@@ -140,12 +158,19 @@ def join_with_suffixes(
     null_safe: bool = False,
 ) -> DataFrame:
     """An inner :func:`lookup_join` in which other shared column names get a suffix per side."""
-    shared = (set(rows.columns) & set(lookup.columns)) - set(on)
-    rows, lookup = (
+    rows, lookup = with_suffixes(rows, lookup, on, suffixes)
+    return lookup_join(rows, lookup, on, hot=hot, null_safe=null_safe)
+
+
+def with_suffixes(
+    left: DataFrame, right: DataFrame, on: Sequence[str], suffixes: tuple[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join, with a suffix on each column that they share besides the keys."""
+    shared = (set(left.columns) & set(right.columns)) - set(on)
+    return tuple(
         side.withColumnsRenamed({name: name + suffix for name in shared})
-        for side, suffix in zip((rows, lookup), suffixes)
+        for side, suffix in zip((left, right), suffixes)
     )
-    return lookup_join(rows, lookup, on, hot=hot, null_safe=null_safe)
 
 
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:

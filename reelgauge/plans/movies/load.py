@@ -15,14 +15,14 @@ from reelgauge.plans.movies.reconcile import MOVIES, FilmSources
 from reelgauge.plans.ratings.counts import store_open_counts
 from reelgauge.plans.ratings.load import good_ratings, read_ratings_csv, receive_ratings
 from reelgauge.plans.wiki.films import typed_films
-from reelgauge.plans.wiki.load import receive_records
+from reelgauge.plans.wiki.load import set_unreadable_aside
 from reelgauge.progress import reporting_progress
 from reelgauge.scratch import materialize
 from reelgauge.session import concurrently
 from reelgauge.sources import tables
 from reelgauge.sources.csv_records import read_by_header, read_csv
-from reelgauge.sources.deliveries import read_delivered_lines, read_deliveries
-from reelgauge.sources.json_records import parse_records, read_ordered_lines
+from reelgauge.sources.deliveries import read_delivered_lines
+from reelgauge.sources.json_records import parse_records, read_array_files, read_ordered_lines
 from reelgauge.sources.warehouse import LoadReport, Warehouse
 from reelgauge.sources.wide_tables import COLUMNS_PER_GROUP, read_groups
 
@@ -53,7 +53,7 @@ def load_film_files(
     columns = tables.CATALOGUE_COLUMNS
     records, catalogue, lines = concurrently(
         spark,
-        lambda: receive_records(read_deliveries(spark, inputs.wiki), quarantine),
+        lambda: set_unreadable_aside(read_array_files(spark, inputs.wiki), quarantine),
         lambda: materialize(read_by_header(spark, inputs.catalogue, columns)),
         lambda: receive_ratings(read_delivered_lines(spark, inputs.ratings), quarantine),
     )

@@ -80,8 +80,8 @@ def film_records(records: DataFrame) -> DataFrame:
     return with_columns_once(films, imdb_id=film_id())
 
 
-def selection_verdicts(records: DataFrame) -> DataFrame:
-    """Every record's ``imdb_id`` and ``verdict``: why it is left out, or that it is 'kept'."""
+def selection_verdicts(records: DataFrame, *keep: Column) -> DataFrame:
+    """Every record's ``keep``, ``imdb_id`` and ``verdict``: why it is left out, or else 'kept'."""
     record = F.col("record")
     rejection = (
         F.when(~has_any_key(record, DIRECTOR_KEYS), "no_director")
@@ -89,7 +89,7 @@ def selection_verdicts(records: DataFrame) -> DataFrame:
         .when(has_any_key(record, [SERIES_KEY]), "series")
     )
     screened = materialize(
-        records.select("record_no", film_id().alias("imdb_id"), rejection.alias("rejection"))
+        records.select("record_no", *keep, film_id().alias("imdb_id"), rejection.alias("rejection"))
     )
     # The first records are matched by number, which is unique however often a page is repeated.
     firsts = (
@@ -99,9 +99,8 @@ def selection_verdicts(records: DataFrame) -> DataFrame:
         .select("record_no", F.lit("kept").alias("kept"))
     )
     verdict = F.coalesce("rejection", "kept", F.lit("duplicate"))
-    return screened.join(firsts, "record_no", "left").select(
-        "record_no", "imdb_id", verdict.alias("verdict")
-    )
+    judged = screened.join(firsts, "record_no", "left").withColumn("verdict", verdict)
+    return judged.drop("rejection", "kept")
 
 
 def typed_films(records: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:

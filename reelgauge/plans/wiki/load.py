@@ -15,7 +15,12 @@ UNREADABLE_FILES_TABLE = "unreadable_wiki_files"
 
 def receive_records(deliveries: DataFrame, quarantine: Warehouse) -> DataFrame:
     """The records of delivered JSON array files. Unreadable files are named in the quarantine."""
-    parsed = materialize(parse_array_files(deliveries))
+    return set_unreadable_aside(parse_array_files(deliveries), quarantine)
+
+
+def set_unreadable_aside(parsed_files: DataFrame, quarantine: Warehouse) -> DataFrame:
+    """Like :func:`receive_records`, for files that are parsed already."""
+    parsed = materialize(parsed_files)
     quarantine.replace(UNREADABLE_FILES_TABLE, unreadable_files(parsed))
     return readable_records(parsed)
 

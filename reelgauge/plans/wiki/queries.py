@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.dates import date_form, first_date
 from reelgauge.functions.durations import minutes
+from reelgauge.functions.json_text import json_text
 from reelgauge.functions.money import dollars
 from reelgauge.functions.records import as_string
 from reelgauge.operators.ordering import preview, slice_rows
@@ -107,7 +108,7 @@ def wiki_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
         "pos",
         F.sort_array(F.map_keys("record")).alias("field_names"),
         as_string(field_value("title")).alias("title"),
-        unwrap_numbers(F.to_json("record")).alias("record_json"),
+        unwrap_numbers(json_text(F.col("record"))).alias("record_json"),
     )
 
 

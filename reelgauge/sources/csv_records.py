@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from reelgauge.functions.expressions import let, quoted
 from reelgauge.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER, is_finite
+from reelgauge.operators.joins import sized_lookup_join
 from reelgauge.operators.rows import with_columns_once
 from reelgauge.scratch import materialize
 from reelgauge.sources.deliveries import (
@@ -20,6 +21,7 @@ from reelgauge.sources.deliveries import (
     read_deliveries,
 )
 from reelgauge.sources.incremental import IncrementalTables
+from reelgauge.sources.splits import as_one_file, split_csv
 
 # The CSV grammar. A quote is special only at the start of a field, and a carriage return only
 # before a line feed. Possessive repeats keep matching linear and off the call stack.
@@ -35,18 +37,39 @@ def read_csv(
 ) -> DataFrame:
     """Scan CSV files whose header matches ``schema``; any other header or malformed row fails.
 
-    With ``multi_line``, quoted fields may hold line breaks, and each file is streamed by one task.
+    With ``multi_line``, quoted fields may hold line breaks. Either way many tasks read each file,
+    and its records may end in LF or CRLF.
     """
-    return spark.read.csv(
-        location,
-        schema=schema,
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=multi_line,
-        lineSep=_line_ending(spark, location) if multi_line else None,
-        mode="FAILFAST",
-    )
+    if not multi_line:
+        options = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
+        return spark.read.csv(location, schema, **options)
+
+    records = _whole_records(spark, location)
+    names = F.transform(_names(F.col("text")), lambda name: F.lower(name))
+    is_expected = names.eqNullSafe(F.lit([name.lower() for name in schema.names]))
+    if other := records.where((F.col("pos") == 0) & ~is_expected).first():
+        raise ValueError(f"{other.file_path} has another header: {other.text[:1000]}")
+
+    def typed(place: int, field: StructField) -> Column:
+        text = F.get("_values", place)
+        value = text.try_cast(field.dataType)
+        fits = (F.size("_values") == len(schema)) & (text.isNull() | value.isNotNull())
+        message = F.format_string("record %d of %s is malformed", "pos", "file_path")
+        return F.when(fits, value).otherwise(F.raise_error(message)).alias(field.name)
+
+    split = with_columns_once(records.where("pos > 0"), _values=_names(F.col("text")))
+    return split.select(*(typed(place, field) for place, field in enumerate(schema)))
+
+
+def read_numbered_csv(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
+    """The records of CSV files in order: ``pos``, from 0 without gaps, and the text ``columns``.
+
+    The numbers run on from file to file by path. Columns are bound as by :func:`parse_by_header`.
+    A file that ends inside quotes is an error.
+    """
+    records = _whole_records(spark, location)
+    rows = _bind_to_headers(records, columns, "file_path", "pos - 1 AS pos")
+    return as_one_file(rows, records.where("pos > 0"))
 
 
 def read_by_header(
@@ -57,38 +80,13 @@ def read_by_header(
 ) -> DataFrame:
     """What :func:`parse_by_header` returns for the deliveries at a location.
 
-    Raw files may be of any size. Their first lines are read first; Spark's CSV source then streams
-    their fields by position, and each file's header gives those their names. One thing differs:
-    a carriage return that ends a record's last value is dropped even if it was in quotes.
+    Raw files may be of any size. One that was cut off inside quotes gives the records before that.
     """
     if is_table(location):
         return parse_by_header(read_deliveries(spark, location), columns)
-    filled_line = F.when(F.col("value") != "", F.col("line"))
-    headers = materialize(
-        spark.read.text(location)
-        .where("_metadata.file_block_start = 0")
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("file_path")
-        .agg(
-            _names(F.min_by("value", filled_line)).alias("_header"),
-            (F.min(filled_line) > F.min("line")).alias("_starts_empty"),
-        )
-        .withColumn("_places", _places(F.col("_header"), columns))
-        .join(numbered_files(spark, location, ledger), "file_path")
-    )
-    (width,) = headers.agg(F.max(F.size("_header"))).first()
-    by_position = ", ".join(f"field_{place} string" for place in range(width or 1))
-    options = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n"}
-    records = spark.read.csv(location, by_position, **options).where(~F.expr(r"field_0 <=> '\r'"))
-    fields = let(F.array(*records.columns), _without_carriage_return).alias("_fields")
-    values = (F.get("_fields", F.col("_places")[at]).alias(name) for at, name in enumerate(columns))
-    return (
-        records.select("_metadata.file_path", fields)
-        .join(headers, "file_path")
-        # Spark may skip an empty first line in place of the header.
-        .where("NOT (_starts_empty AND slice(_fields, 1, size(_header)) = _header)")
-        .select("file_id", "exported_at", *values)
-    )
+    records = split_csv(spark, location).where("text IS NOT NULL")
+    dated = sized_lookup_join(records, numbered_files(spark, location, ledger), ["file_path"])
+    return _bind_to_headers(dated, columns, "file_id", "exported_at")
 
 
 def parse_by_header(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -102,15 +100,7 @@ def parse_by_header(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     ).withColumn("_places", _places(_names(F.get("_records", 0)), columns))
     data_records = F.slice("_records", 2, F.size("_records"))
     records = explode_pieces(files, data_records, "exported_at", "_places")
-
-    def bind(fields: Column) -> Column:
-        return F.transform(F.transform("_places", lambda place: F.get(fields, place)), _unquoted)
-
-    return with_columns_once(records, _values=let(_fields(F.col("piece")), bind)).selectExpr(
-        "file_id",
-        "exported_at",
-        *(f"_values[{index}] AS {quoted(name)}" for index, name in enumerate(columns)),
-    )
+    return _bound_values(records, "piece", columns, "file_id", "exported_at")
 
 
 def parse_number_lines(lines: DataFrame, schema: StructType, header: str) -> DataFrame:
@@ -141,23 +131,27 @@ def parse_number_lines(lines: DataFrame, schema: StructType, header: str) -> Dat
     )
 
 
-def _line_ending(spark: SparkSession, location: str) -> str:
-    """Left to detect the ending itself, Spark would also rewrite the line breaks inside quotes."""
-    first = spark.read.text(location, lineSep="\n").first()
-    return "\r\n" if first and first.value.endswith("\r") else "\n"
+def _whole_records(spark: SparkSession, location: str) -> DataFrame:
+    records = split_csv(spark, location)
+    if unclosed := records.where("text IS NULL").first():
+        raise ValueError(f"{unclosed.file_path} ends inside the quotes of record {unclosed.pos}")
+    return records
 
 
-def _without_carriage_return(fields: Column) -> Column:
-    """The fields of a record that was cut at its line feed, less the rest of a CRLF."""
-    last = F.array_max(F.transform(fields, lambda field, at: F.when(field.isNotNull(), at)))
+def _bind_to_headers(records: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    places = _places(_names(F.col("text")), columns).alias("_places")
+    headers = materialize(records.where("pos = 0").select("file_path", places))
+    rows = sized_lookup_join(records.where("pos > 0"), headers, ["file_path"])
+    return _bound_values(rows, "text", columns, *keep)
 
-    def trimmed(field: Column) -> Column:
-        return F.when(field != "\r", F.regexp_replace(field, r"\r\z", ""))
 
-    def trim_at(end: Column) -> Column:
-        return F.transform(fields, lambda own, at: F.when(at == end, trimmed(own)).otherwise(own))
+def _bound_values(records: DataFrame, text: str, columns: Sequence[str], *keep: str) -> DataFrame:
+    def bind(fields: Column) -> Column:
+        return F.transform(F.transform("_places", lambda place: F.get(fields, place)), _unquoted)
 
-    return let(last, trim_at)
+    return with_columns_once(records, _values=let(_fields(F.col(text)), bind)).selectExpr(
+        *keep, *(f"_values[{index}] AS {quoted(name)}" for index, name in enumerate(columns))
+    )
 
 
 def _names(header_record: Column) -> Column:
@@ -179,6 +173,6 @@ def _fields(record: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+    """A field's value, or null if it is empty. Text after the closing quote is kept as it is."""
+    inner = F.regexp_replace(F.substr(field, F.lit(2)), '(?s)"("|.*)', "$1")
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

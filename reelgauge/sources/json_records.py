@@ -9,33 +9,78 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgauge.functions.expressions import quoted
+from reelgauge.functions.json_text import (
+    JSON_STRING,
+    STRICT_JSON,
+    object_members,
+    outer_items,
+    parsed_value,
+)
 from reelgauge.functions.records import RECORD_TYPE, without_keys
+from reelgauge.operators.joins import sized_lookup_join
 from reelgauge.operators.rows import with_columns_once
-from reelgauge.sources.deliveries import explode_pieces, file_content, read_deliveries
-
-_NO_LIMIT = str(2**31 - 1)
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "maxStringLen": _NO_LIMIT,
-    "maxNumLen": _NO_LIMIT,
-}
-# A variant holds 128 MiB, and may take a few times the bytes of its JSON text.
-_SURELY_FITS_BYTES = 32 << 20
+from reelgauge.scratch import materialize
+from reelgauge.sources.deliveries import (
+    explode_pieces,
+    file_content,
+    is_table,
+    numbered_files,
+    read_deliveries,
+)
+from reelgauge.sources.incremental import IncrementalTables
+from reelgauge.sources.splits import as_one_file, split_json_arrays, split_lines_in_order
+
+LAYOUTS = {"array": split_json_arrays, "lines": split_lines_in_order}
+
 # Random, so that no delivered text can hold it.
 _MARK = uuid.uuid4().hex
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
 def read_records(spark: SparkSession, location: str, *, json_lines: bool = False) -> DataFrame:
-    """The objects in JSON array files, with their ``file_id`` and ``pos``, or in JSON Lines files.
+    """The objects in JSON array files or JSON Lines files, with their ``file_id`` and ``pos``.
 
-    JSON Lines files are read in splits and may be of any size, but their records have no order.
+    Raw files may be of any size. Unreadable array files and lines that are no object give no rows.
     """
-    if json_lines:
-        return parse_records(spark.read.text(location).where("trim(value) <> ''"), "value")
-    return readable_records(parse_array_files(read_deliveries(spark, location)))
+    if not json_lines:
+        return readable_records(read_array_files(spark, location))
+    lines = _with_record(split_lines_in_order(spark, location), "text")
+    files = numbered_files(spark, location, None)
+    return readable_records(sized_lookup_join(lines, files, ["file_path"]))
+
+
+def read_array_files(
+    spark: SparkSession, location: str, ledger: IncrementalTables | None = None
+) -> DataFrame:
+    """What :func:`parse_array_files` returns for the deliveries at a location."""
+    if is_table(location):
+        return parse_array_files(read_deliveries(spark, location))
+    elements = _checked(split_json_arrays(spark, location), "record")
+    readable = elements.groupBy("file_path").agg(F.every("is_json").alias("is_readable"))
+    files = materialize(numbered_files(spark, location, ledger).join(readable, "file_path"))
+    records = sized_lookup_join(elements.where("record IS NOT NULL"), files, ["file_path"])
+    unreadable = files.where("NOT is_readable").select("file_id", "file_name")
+    return (
+        records.where("is_readable")
+        .select("file_id", "file_name", "pos", "record")
+        .unionByName(unreadable, allowMissingColumns=True)
+    )
+
+
+def read_numbered_records(spark: SparkSession, location: str, layout: str) -> DataFrame:
+    """The objects of 'array' or 'lines' files in order: ``pos``, ``record`` and ``record_json``.
+
+    ``pos`` counts all values from 0, and runs on from file to file by path. Values that are no
+    object give no row, and text that is not JSON is an error.
+    """
+    if layout not in LAYOUTS:
+        raise ValueError(f"the layout must be one of {', '.join(LAYOUTS)}, not {layout!r}")
+    text = F.btrim("text", F.lit(" \t\r\n")).alias("record_json")
+    values = _checked(LAYOUTS[layout](spark, location), "record", text)
+    if broken := values.where("NOT is_json").select("file_path", "pos").first():
+        raise ValueError(f"{broken.file_path} is not valid JSON, at or after value {broken.pos}")
+    return as_one_file(values.where("record IS NOT NULL").drop("is_json"), values)
 
 
 def read_ordered_lines(spark: SparkSession, location: str, order_key: str) -> DataFrame:
@@ -43,7 +88,7 @@ def read_ordered_lines(spark: SparkSession, location: str, order_key: str) -> Da
 
     Lines that are no JSON object are skipped. An object without such a number fails the action.
     """
-    records = read_records(spark, location, json_lines=True).where("size(record) > 0")
+    records = parse_records(spark.read.text(location), "value").where("size(record) > 0")
     number = F.col("record")[order_key].try_cast("bigint")
     missing = F.raise_error(F.lit(f"a record has no number under the key {order_key!r}"))
     return records.select(
@@ -55,21 +100,10 @@ def read_ordered_lines(spark: SparkSession, location: str, order_key: str) -> Da
 def parse_records(df: DataFrame, column: str = "record_json") -> DataFrame:
     """Replace a column of JSON text with ``record``. Text that is no JSON object has no keys.
 
-    Unreadable text of over 32 MiB fails the action, because it may be valid and only too large.
+    No depth, and no length of a key, string or number, makes a record lose a key. Only a single
+    value that is too large for a variant (128 MiB) fails the action.
     """
-    _let_last_key_win(df)
-    marked = _with_end_mark(F.col(column))
-    # The quick parser refuses very long strings and numbers, which the other can be told to take.
-    value = F.coalesce(
-        F.try_parse_json(marked),
-        F.from_json(marked, "variant", _STRICT_JSON),
-        _fail_if_huge(F.col(column)),
-    )
-    is_whole = F.try_variant_get("_json", "$[1][0]", "string") == _MARK
-    record = F.when(is_whole, F.try_variant_get("_json", "$[0]", RECORD_TYPE))
-    no_keys = F.create_map().cast(RECORD_TYPE)
-    parsed = with_columns_once(df.withColumn("_json", value), record=F.coalesce(record, no_keys))
-    return parsed.drop(column, "_json")
+    return _with_record(df, column, f"CAST(map() AS {RECORD_TYPE})").drop(column)
 
 
 def parse_array_files(deliveries: DataFrame) -> DataFrame:
@@ -80,13 +114,14 @@ def parse_array_files(deliveries: DataFrame) -> DataFrame:
     """
     _let_last_key_win(deliveries)
     # Each element is a variant of its own, so the size limit of a variant does not bound a file.
-    arrays = F.from_json(_with_end_mark(file_content()), "array<array<variant>>", _STRICT_JSON)
+    arrays = F.from_json(_with_end_mark(F.col("_text")), "array<array<variant>>", STRICT_JSON)
     is_whole = F.get(F.get("_arrays", 1), 0).try_cast("string") == _MARK
-    files = (
-        deliveries.withColumn("_arrays", arrays)
-        .withColumn("_elements", F.when(is_whole, F.get("_arrays", 0)))
-        .withColumn("_unreadable", F.isnull("_elements"))
-    )
+    element = f"coalesce({parsed_value('element')}, to_variant_object({object_members('element')}))"
+    one_by_one = F.expr(f"transform({outer_items('_text', '[')}, element -> {element})")
+    files = with_columns_once(
+        deliveries.withColumn("_text", file_content()).withColumn("_arrays", arrays),
+        _elements=F.when(is_whole, F.get("_arrays", 0)).otherwise(one_by_one),
+    ).withColumn("_unreadable", F.isnull("_elements"))
     pieces = F.coalesce("_elements", F.array(F.lit(None).cast("variant")))
     elements = explode_pieces(files, pieces, "file_name", "_unreadable")
     return (
@@ -101,7 +136,7 @@ def wrap_numbers(json_text: Column) -> Column:
 
     Valid text stays valid and invalid text invalid. :func:`unwrap_numbers` undoes it.
     """
-    up_to_a_number = rf'\G((?:{_JSON_STRING}|[^"0-9-]++)*+)({_JSON_NUMBER})'
+    up_to_a_number = rf'\G((?:{JSON_STRING}|[^"0-9-]++)*+)({_JSON_NUMBER})'
     return F.regexp_replace(json_text, up_to_a_number, f'$1["{_MARK}","$2"]')
 
 
@@ -120,16 +155,28 @@ def unreadable_files(parsed_files: DataFrame) -> DataFrame:
     return parsed_files.where("record IS NULL").select("file_id", "file_name")
 
 
+def _with_record(df: DataFrame, column: str, otherwise: str = "NULL") -> DataFrame:
+    """Add the ``record`` of each text that is a JSON object."""
+    _let_last_key_win(df)
+    record = f"""coalesce(CASE
+        WHEN _json IS NULL THEN {object_members(quoted(column))}
+        WHEN try_variant_get(_json, '$[1][0]', 'string') = '{_MARK}'
+            THEN try_variant_get(_json, '$[0]', '{RECORD_TYPE}') END, {otherwise})"""
+    parsed = df.withColumn("_json", F.try_parse_json(_with_end_mark(F.col(quoted(column)))))
+    return with_columns_once(parsed, record=F.expr(record)).drop("_json")
+
+
+def _checked(texts: DataFrame, *keep: Column | str) -> DataFrame:
+    """Parse split texts once, and store ``keep`` with whether each ``is_json`` of any kind."""
+    alone = outer_items("concat('[', text, ']')", "[")
+    is_json = F.expr(f"record IS NOT NULL OR array_size({alone}) <=> 1").alias("is_json")
+    return materialize(_with_record(texts, "text").select("file_path", "pos", *keep, is_json))
+
+
 def _with_end_mark(text: Column) -> Column:
     """Spark stops after the first JSON value; reaching a mark behind it shows there was no more."""
     return F.concat(F.lit("["), text, F.lit(f',["{_MARK}"]]'))
 
 
-def _fail_if_huge(text: Column) -> Column:
-    size = F.octet_length(text)
-    message = F.format_string("a JSON record of %d bytes is invalid or too large to parse", size)
-    return F.when(size > _SURELY_FITS_BYTES, F.raise_error(message))
-
-
 def _let_last_key_win(df: DataFrame) -> None:
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -7,10 +7,11 @@ import os
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelgauge.functions.json_text import json_text
+from reelgauge.functions.records import value_kind
 from reelgauge.plans.catalogue.queries import catalogue_files_read
 from reelgauge.plans.ratings.load import BAD_LINES_TABLE, good_ratings, receive_ratings
 from reelgauge.plans.wiki.load import UNREADABLE_FILES_TABLE, receive_records
@@ -31,6 +32,9 @@ from tests.support import (
     write_tables,
 )
 
+DEEP_LIST = "[" * 20_000 + "]" * 20_000
+DEEP_OBJECT = '{"k":' * 1_001 + "0.10" + "}" * 1_001
+
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
@@ -79,7 +83,7 @@ def test_text_that_is_not_strictly_one_json_object_has_no_keys(spark):
     assert {size for (size,) in rows_of(records(spark, *texts).selectExpr("size(record)"))} == {0}
 
 
-def test_a_huge_record_is_read_or_fails_loudly(spark):
+def test_validity_and_not_size_decides_whether_a_huge_text_has_keys(spark):
     def with_plot(chars, ending):
         plot = F.repeat(F.lit("x"), "id")
         text = F.concat(F.lit('{"Director": 1, "Plot": "'), plot, F.lit(ending))
@@ -87,8 +91,39 @@ def test_a_huge_record_is_read_or_fails_loudly(spark):
         return parse_records(huge).select(F.map_keys("record"))
 
     assert with_plot(20_000_100, '"}').first()[0] == ["Director", "Plot"]
-    with pytest.raises(SparkRuntimeException, match="too large"):
-        with_plot(34_000_000, "").first()
+    assert with_plot(34_000_000, "").first()[0] == []
+
+
+def test_no_depth_or_key_length_empties_a_record(spark):
+    wide = {"k" * 60_000: {"k" * 60_000: 1}, "": None, "list": ["a", "}"], "é\n": 1.5}
+    deep = f'{{"Director": 0, "a" : {DEEP_LIST}, "b":{DEEP_OBJECT},\n"Dir\\u0065ctor": "x,]" }} '
+    record = F.col("record")
+    kinds = F.transform_values(record, lambda _, value: value_kind(value))
+    parsed = records(spark, json.dumps(wide), deep)
+    first, second = parsed.select(json_text(record), kinds).collect()
+    assert json.loads(first[0]) == wide
+    assert second[0] == f'{{"Director":"x,]","a":{DEEP_LIST},"b":{DEEP_OBJECT}}}'
+    assert second[1] == {"Director": "string", "a": "list", "b": "object"}
+
+
+def test_deep_text_that_is_not_strictly_one_object_has_no_keys(spark):
+    deep = f'{{"a": {DEEP_LIST}}}'
+    texts = [deep[:-1], DEEP_LIST, *(deep + end for end in (",{}", ",1", "x", '],"reached":true}'))]
+    flaws = ["[}", "[1,]", "[01]", '["\\x"]', '["\t"]', "[NaN]"]
+    texts += [deep.replace("[]", flaw) for flaw in flaws]
+    assert {size for (size,) in rows_of(records(spark, *texts).selectExpr("size(record)"))} == {0}
+
+
+def test_one_deep_record_does_not_make_its_file_unreadable(spark, tmp_path):
+    deep, wide = f'{{"a":{DEEP_OBJECT},"title":"deep"}}', f'{{"{"k" * 60_000}":1e999}}'
+    texts = [f'[{{"title": "plain"}}, {DEEP_LIST}, {deep}, {wide}]', f"[{deep},]"]
+    data_dir = write_tables(tmp_path, wiki_files=[delivery(*file) for file in enumerate(texts)])
+    expected = [
+        (0, 0, ["title"], "plain", '{"title":"plain"}'),
+        (0, 2, ["a", "title"], "deep", deep),
+        (0, 3, ["k" * 60_000], None, wide),
+    ]
+    assert_same_rows(wiki_files_read(spark, data_dir), expected)
 
 
 def test_numbers_in_json_files_keep_their_digits(spark, tmp_path):
