@@ -1,6 +1,8 @@
 """The few file-system calls that the DataFrame API lacks, for any storage that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +34,57 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Set the content of a small text file."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """The content of a small text file; empty if there is none."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return ""
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def move_staged_files(spark: SparkSession, staged: str, table: str) -> None:
+    """Move the data files that Spark wrote to ``staged`` into a table, keeping their subfolders.
+
+    Their names are unique, so nothing is replaced, and a repeat after a stop moves the rest.
+    """
+    file_system, target = _resolve(spark, table)
+    file_system.mkdirs(target)
+    for name in child_names(spark, staged):
+        if name.endswith(".parquet"):
+            (_, old), (_, new) = (_resolve(spark, f"{folder}/{name}") for folder in (staged, table))
+            if not file_system.exists(new) and not file_system.rename(old, new):
+                raise OSError(f"cannot move {staged}/{name} to {table}")
+        elif "=" in name:
+            move_staged_files(spark, f"{staged}/{name}", f"{table}/{name}")
+
+
+@contextmanager
+def work_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """A new folder that is removed if the block succeeds, and else left for a later run."""
+    folder = _create_folder(spark, parent, label)
+    yield folder
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a folder of a new, random name in ``parent``; it goes when the application ends."""
-    folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folder = _create_folder(spark, parent, label)
     file_system, path = _resolve(spark, folder)
-    if file_system.exists(path) or not file_system.mkdirs(path):
-        raise OSError(f"cannot create a new folder at {folder}")
     file_system.deleteOnExit(path)
     return folder
 
@@ -49,6 +96,14 @@ def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
         file_system.delete(path, True)
 
 
+def _create_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    if file_system.exists(path) or not file_system.mkdirs(path):
+        raise OSError(f"cannot create a new folder at {folder}")
+    return folder
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,42 +1,34 @@
-"""Parquet tables that take appends, updates and deletes without being rewritten.
+"""Appends and upserts into plain, partitioned Parquet tables, several tables as one step.
 
-Every commit adds one subfolder to each table that it changes, and then one empty marker file::
+An upsert writes the partitions that it touches anew: their rows less the changed keys, and the new
+rows. Other partitions are neither read nor written, and any Parquet reader can read the tables.
 
-    <root>/<table>/<commit>/part-*.parquet
-    <root>/_commits/<commit>
-
-Readers ignore subfolders without a marker, so a commit changes all of its tables or none, wherever
-it is stopped. For a table with keys, the rows of the latest commit that names a key are that key's
-rows. The cost of a commit therefore follows the size of the change and not that of the table.
-A keyed table's first commit, and each that stores it whole, is partitioned by key, so reading some
-keys opens only their part of it, and a part can be written anew without the others. One job at a
-time may write to a root.
+So that a stop cannot leave tables half changed, all new files are first written to a work folder,
+which the one marker file ``_pending`` then names until they are in place. The next job to open the
+tables finishes a pending step. Only the one job that writes them should open them in this way.
 """
 
 import functools
+import json
 import logging
-import uuid
-from collections.abc import Callable, Iterable
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from reelgauge.folders import child_names, create_marker
-from reelgauge.operators.joins import hot_keys, lookup_join
-from reelgauge.operators.rows import keep_last
-from reelgauge.scratch import scratch_folder
+from reelgauge.folders import child_names, move_staged_files, read_note, work_folder, write_note
+from reelgauge.operators.joins import lookup_join
+from reelgauge.scratch import materialized, scratch_folder
 from reelgauge.session import concurrently, group_limit
 from reelgauge.sources.tables import LONG, schema_of
 
 log = logging.getLogger(__name__)
 
-_WHOLE_TABLE = "-whole"
-_SOME_PARTS = "-parts"
-_SLOTS = 4096
-# The partition column's name ends in the number of parts, a power of two up to that of slots.
+# The partition column's name ends in the number of partitions, which a table's first rows fix.
 _PART_OF = "part_of_"
+_MOST_PARTS = 4096
 
 
 @dataclass(frozen=True)
@@ -56,11 +48,11 @@ class Table:
     null_safe: bool = False
     locality: str | None = None
 
-    def slot(self) -> Column:
-        """Which of a fixed number of slots a row's key falls into."""
+    def part(self, parts: int) -> Column:
+        """Which of so many partitions a row's key falls into."""
         keys = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
         number = F.zeroifnull(F.expr(self.locality)) if self.locality else F.xxhash64(*keys)
-        return F.pmod(number, F.lit(_SLOTS))
+        return F.pmod(number, F.lit(parts))
 
 
 @dataclass(frozen=True)
@@ -76,162 +68,114 @@ class Change:
 
 
 class IncrementalTables:
-    """The tables under one root folder.
-
-    Once a keyed table has ``compact_after`` changes to apply on reading, the parts that they touch
-    are written anew.
-    """
+    """The tables under one root folder, each in the subfolder of its name."""
 
-    def __init__(self, spark: SparkSession, root: str, compact_after: int = 32):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.compact_after = compact_after
+        self._marker = f"{self.root}/_pending"
+        self._lock = threading.RLock()
+        self._may_be_pending = True
 
     def exists(self, table: Table) -> bool:
-        """Whether any commit has written the table."""
-        return bool(self._live_commits(table))
+        """Whether any commit has written the table, even without rows."""
+        self._finish_pending()
+        return table.name in child_names(self.spark, self.root)
 
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
-        """The table as of now, or its rows with the keys that occur in ``only``.
+        """The table, or its rows with the keys that occur in ``only``, which should be stored.
 
-        Later commits do not change the DataFrame. ``only`` is read twice, so it should be stored.
+        Like any scan of files, the result is good until a commit replaces those files.
         """
-        if not table.keys:
-            return self._visible(table, self._scan(table, self._live_commits(table)))
-        return self._apply(table, *self._parts_and_changes(table), only)
-
-    def _apply(
-        self, table: Table, parts: list[str], changes: list[str], only: DataFrame | None = None
-    ) -> DataFrame:
-        """The parts' rows without the changed keys, together with those keys' latest rows."""
-        keys, are_few = table.keys, False
-        if not parts and not changes:
-            return self._visible(table, self._scan(table, []))
-        if only is not None:
-            wanted_in_slot = dict(only.groupBy(table.slot()).count().collect())
-            parts = _in_slots(parts, wanted_in_slot)
-            are_few = sum(wanted_in_slot.values()) <= group_limit(self.spark)
-        base, later = self._scan(table, parts), self._scan(table, changes)
-
-        # Few keys are sent to the rows, which then stay where they are, however hot a key is.
-        is_shuffled = not are_few and (bool(changes) or only is not None)
-        stored_keys = base.select(*keys).union(later.select(*keys))
-        hot = hot_keys(stored_keys, keys) if is_shuffled and table.repeated_keys else []
-
-        def join(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-            lookup = F.broadcast(lookup) if are_few else lookup
-            return lookup_join(rows, lookup, keys, how, hot=hot, null_safe=table.null_safe)
-
-        if only is not None:
-            wanted = only.select(*keys) if are_few else only.select(*keys).distinct()
-            base, later = join(base, wanted, "semi"), join(later, wanted, "semi")
-        if not changes:
-            return self._visible(table, base)
-
-        changed = later.groupBy(*keys).agg(F.max("_commit").alias("_latest"))
-        current = later if len(changes) == 1 else _latest_rows(table, later, changed, join)
-        unchanged = self._visible(table, join(base, changed, "anti"))
-        return unchanged.union(self._visible(table, current))
+        if only is None or not self._stored_parts(table):
+            return self._scan(table).select(*table.schema.names)
+        return self._join_keys(table, only.select(*table.keys), "semi")[0]
 
     def commit(self, *changes: Change) -> None:
-        """Apply changes to one or more tables as a single step."""
-        self._publish(changes)
-        for table in (change.table for change in changes):
-            since_rewrite = _from_last(self._live_commits(table), _SOME_PARTS)
-            if table.keys and len(since_rewrite) > self.compact_after:
-                self._rewrite_touched_parts(table)
-
-    def compact(self, table: Table) -> None:
-        """Store the table whole, so that readers have no changes to merge."""
-        self._publish((Change(table, self.read(table)),), suffix=_WHOLE_TABLE)
-
-    def unused_folders(self, table: Table) -> list[str]:
-        """Folders left by compactions and stopped commits, for a retention policy to remove."""
-        live, replaced = self._live_commits(table), []
-        if table.keys:
-            parts, changes = self._parts_and_changes(table)
-            older = set(self._written_parts(table, live)).difference(parts)
-            live = {folder.partition("/")[0] for folder in parts + changes}
-            replaced = sorted(part for part in older if part.partition("/")[0] in live)
-        names = child_names(self.spark, f"{self.root}/{table.name}") + replaced
-        return [self._folder(table, name) for name in names if name not in live]
-
-    def _rewrite_touched_parts(self, table: Table) -> None:
-        parts, changes = self._parts_and_changes(table)
-        changed = self._scan(table, changes).select(*table.keys, table.slot().alias("_slot"))
-        slots = [slot for (slot,) in changed.select("_slot").distinct().collect()]
-        touched = _in_slots(parts, slots)
-        if touched == parts:
-            self.compact(table)
-            return
-        # An invisible row per slot gives a folder also to a part that has lost all of its rows.
-        rows, placeholders = self._apply(table, touched, changes), changed.dropDuplicates(["_slot"])
-        self._publish((Change(table, rows, placeholders),), suffix=_SOME_PARTS)
-
-    def _publish(self, changes: tuple[Change, ...], suffix: str = "") -> None:
-        earlier = self._markers()
-        number = len(earlier)
-        commit = f"{number:010d}-{uuid.uuid4().hex}{suffix}"
-        writes = (functools.partial(self._write, change, commit, number) for change in changes)
-        concurrently(self.spark, *writes)
-        if self._markers() != earlier:
-            raise RuntimeError(f"another job committed to {self.root} in the meantime")
-        create_marker(self.spark, f"{self.root}/_commits/{commit}")
-        log.info("commit %d changed %s", number, ", ".join(c.table.name for c in changes))
-
-    def _write(self, change: Change, commit: str, number: int) -> None:
-        table = change.table
-        rows = change.rows.selectExpr(*table.schema.names, "false AS _cleared")
-        if change.cleared is not None:
-            cleared = change.cleared.selectExpr(*table.keys, "true AS _cleared")
-            rows = rows.unionByName(cleared, allowMissingColumns=True)
-        stamped = rows.withColumn("_commit", F.lit(number)).to(_stored_schema(table))
-        folder = self._folder(table, commit)
-        is_rewrite = commit.endswith((_WHOLE_TABLE, _SOME_PARTS))
-        if not table.keys or (self.exists(table) and not is_rewrite):
-            stamped.write.parquet(folder)
+        """Apply changes to one or more tables. After a stop, all of them take effect or none."""
+        self._finish_pending()
+        with work_folder(self.spark, self.root, "_work") as folder:
+            steps = (functools.partial(self._stage, change, folder) for change in changes)
+            names = [change.table.name for change in changes]
+            replaced = dict(zip(names, concurrently(self.spark, *steps)))
+            self._may_be_pending = True
+            step = {"folder": folder.rpartition("/")[2], "replaced": replaced}
+            write_note(self.spark, self._marker, json.dumps(step) + "\n")
+            self._finish_pending()
+        log.info("changed %s", ", ".join(names))
+
+    def _stage(self, change: Change, folder: str) -> list[str]:
+        """Write a table's new files, and return the stored partitions that they replace."""
+        table, staged = change.table, f"{folder}/{change.table.name}"
+        rows = change.rows.select(*table.schema.names).to(table.schema)
+        if not table.keys:
+            rows.write.parquet(staged)
+            return []
+        if not (stored := self._stored_parts(table)):
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            _write_parts(rows, table, min(tasks, _MOST_PARTS), staged)
+            return []
+        with materialized(change.rows) as rows:
+            keys = rows.select(*table.keys)
+            if change.cleared is not None:
+                keys = keys.union(change.cleared.select(*table.keys))
+            unchanged, touched = self._join_keys(table, keys, "anti")
+            _write_parts(unchanged.union(rows.to(table.schema)), table, _count_of(stored), staged)
+        return touched
+
+    def _join_keys(self, table: Table, keys: DataFrame, how: str) -> tuple[DataFrame, list[str]]:
+        """Join the stored partitions in which some keys fall with those keys; and name them."""
+        stored = self._stored_parts(table)
+        column = f"{_PART_OF}{_count_of(stored)}"
+        keys_in_part = dict(keys.groupBy(table.part(_count_of(stored))).count().collect())
+        rows = self._scan(table).where(F.col(column).isin(*keys_in_part)).drop(column)
+        # Few keys are sent to the rows, which then stay where they are, however hot a key is.
+        are_few = sum(keys_in_part.values()) <= group_limit(self.spark)
+        keys = F.broadcast(keys) if are_few else keys.distinct()
+        hot = None if table.repeated_keys and not are_few else []
+        joined = lookup_join(rows, keys, table.keys, how, hot=hot, null_safe=table.null_safe)
+        return joined, sorted({f"{column}={part}" for part in keys_in_part}.intersection(stored))
+
+    def _finish_pending(self) -> None:
+        with self._lock:
+            note = read_note(self.spark, self._marker) if self._may_be_pending else ""
+            # A note without its line end was cut off, and its step has not begun.
+            if note.endswith("\n"):
+                step = json.loads(note)
+                put = functools.partial(self._put_in_place, f"{self.root}/{step['folder']}")
+                tables = step["replaced"].items()
+                concurrently(self.spark, *(functools.partial(put, *table) for table in tables))
+                write_note(self.spark, self._marker, "")
+            self._may_be_pending = False
+
+    def _put_in_place(self, folder: str, name: str, replaced: list[str]) -> None:
+        """Safe to repeat: partitions are overwritten from staged files that stay where they are."""
+        staged, target = f"{folder}/{name}", f"{self.root}/{name}"
+        if not replaced:
+            move_staged_files(self.spark, staged, target)
             return
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        parts = min(1 << (tasks.bit_length() - 1), _SLOTS)
-        if commit.endswith(_SOME_PARTS):
-            parts = _part_count(self._written_parts(table, self._live_commits(table))[0])
-        part = f"{_PART_OF}{parts}"
-        divided = stamped.withColumn(part, table.slot() % parts).hint("rebalance", part)
-        divided.write.parquet(folder, partitionBy=part)
-
-    @staticmethod
-    def _visible(table: Table, stored: DataFrame) -> DataFrame:
-        return stored.where("NOT _cleared").selectExpr(*table.schema.names)
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = _stored_schema(table)
-        if not folders:
-            return self.spark.range(0).select().to(schema)
-        return self.spark.read.schema(schema).parquet(*(self._folder(table, f) for f in folders))
-
-    def _live_commits(self, table: Table) -> list[str]:
-        written = set(child_names(self.spark, f"{self.root}/{table.name}"))
-        return _from_last([commit for commit in self._markers() if commit in written], _WHOLE_TABLE)
-
-    def _written_parts(self, table: Table, commits: list[str]) -> list[str]:
-        return [
-            f"{commit}/{name}"
-            for commit in commits[:1] + [c for c in commits[1:] if c.endswith(_SOME_PARTS)]
-            for name in child_names(self.spark, self._folder(table, commit))
-            if name.startswith(_PART_OF)
-        ]
-
-    def _parts_and_changes(self, table: Table) -> tuple[list[str], list[str]]:
-        """The folders of each part's latest copy, and of the changes that these do not hold yet."""
-        commits = self._live_commits(table)
-        latest = {part.partition("/")[2]: part for part in self._written_parts(table, commits)}
-        return list(latest.values()) or commits[:1], _from_last(commits, _SOME_PARTS)[1:]
-
-    def _markers(self) -> list[str]:
-        return child_names(self.spark, f"{self.root}/_commits")
-
-    def _folder(self, table: Table, commit: str) -> str:
-        return f"{self.root}/{table.name}/{commit}"
+        written = _partitions_in(self.spark, staged)
+        if written:
+            rows = self.spark.read.parquet(staged)
+            writer = rows.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(target, mode="overwrite", partitionBy=rows.columns[-1])
+        for emptied in set(replaced).difference(written):
+            # A partitioned write of no rows leaves no file, and so needs no schema.
+            nothing = self.spark.range(0).selectExpr("id", "id AS part")
+            writer = nothing.write.option("partitionOverwriteMode", "static")
+            writer.parquet(f"{target}/{emptied}", mode="overwrite", partitionBy="part")
+
+    def _scan(self, table: Table) -> DataFrame:
+        if not self.exists(table):
+            return self.spark.range(0).select().to(table.schema)
+        stored = self._stored_parts(table)
+        partition = {f"{_PART_OF}{_count_of(stored)}": LONG} if stored else {}
+        reader = self.spark.read.schema(schema_of(table.schema, **partition))
+        return reader.parquet(f"{self.root}/{table.name}")
+
+    def _stored_parts(self, table: Table) -> list[str]:
+        self._finish_pending()
+        return _partitions_in(self.spark, f"{self.root}/{table.name}") if table.keys else []
 
 
 def scratch_incremental_tables(spark: SparkSession) -> IncrementalTables:
@@ -239,29 +183,15 @@ def scratch_incremental_tables(spark: SparkSession) -> IncrementalTables:
     return IncrementalTables(spark, scratch_folder(spark, "tables"))
 
 
-def _stored_schema(table: Table) -> StructType:
-    return schema_of(table.schema, _cleared=BooleanType(), _commit=LONG)
-
-
-def _from_last(commits: list[str], suffix: str) -> list[str]:
-    marked = [index for index, commit in enumerate(commits) if commit.endswith(suffix)]
-    return commits[max(marked, default=0) :]
-
-
-def _part_count(part: str) -> int:
-    return int(part.partition(_PART_OF)[2].partition("=")[0])
+def _write_parts(rows: DataFrame, table: Table, parts: int, folder: str) -> None:
+    column = f"{_PART_OF}{parts}"
+    divided = rows.withColumn(column, table.part(parts)).hint("rebalance", column)
+    divided.write.parquet(folder, partitionBy=column)
 
 
-def _in_slots(parts: list[str], slots: Iterable[int]) -> list[str]:
-    if not parts or _PART_OF not in parts[0]:
-        return parts
-    wanted = {slot % _part_count(parts[0]) for slot in slots}
-    return [part for part in parts if int(part.rpartition("=")[2]) in wanted]
+def _partitions_in(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in child_names(spark, folder) if name.startswith(_PART_OF)]
 
 
-def _latest_rows(table: Table, later: DataFrame, changed: DataFrame, join: Callable) -> DataFrame:
-    if table.repeated_keys:
-        return join(later, changed).where("_commit = _latest")
-    # Within one commit, a key's new row outranks the mark that clears the key.
-    ranked = later.withColumn("_rank", F.expr("2 * _commit + int(NOT _cleared)"))
-    return keep_last(ranked, table.keys, ["_rank"])
+def _count_of(partitions: list[str]) -> int:
+    return int(partitions[0].removeprefix(_PART_OF).partition("=")[0])

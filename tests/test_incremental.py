@@ -59,7 +59,7 @@ def change(spark):
 @contextmanager
 def stopped_before_commit():
     """Let a job write all of its data and then stop."""
-    with mock.patch("reelgauge.sources.incremental.create_marker", side_effect=OSError("stopped")):
+    with mock.patch("reelgauge.sources.incremental.write_note", side_effect=OSError("stopped")):
         with pytest.raises(OSError, match="stopped"):
             yield
 
@@ -101,61 +101,50 @@ def test_a_stopped_commit_changes_no_table(tables, change):
     tables.commit(change(LOG, ("a", 1)))
     assert rows_of(tables.read(UNIQUE)) == [("a", 1)]
     assert rows_of(tables.read(LOG)) == [("a", 1), ("a", 1)]
-    assert len(tables.unused_folders(LOG)) == 1
 
 
-def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, tmp_path, change):
-    tables = IncrementalTables(spark, str(tmp_path), compact_after=2)
-    for value, key in enumerate("aba"):
-        tables.commit(change(UNIQUE, (key, value)))
-    assert len({Path(file).parents[1] for file in tables.read(UNIQUE).inputFiles()}) == 1
-    assert len(tables.unused_folders(UNIQUE)) == 3
-    tables.commit(change(UNIQUE, ("b", 9)))
-    assert_same_rows(tables.read(UNIQUE), [("a", 2), ("b", 9)])
+@pytest.mark.parametrize("stopped_at", [UNIQUE, LOG])
+def test_a_step_that_stops_halfway_is_finished_by_the_next_job(spark, tables, change, stopped_at):
+    tables.commit(change(UNIQUE, ("a", 1), ("b", 1)), change(LOG, ("a", 1)))
+    put_in_place = tables._put_in_place
 
+    def put_others_in_place(folder, name, replaced):
+        if name == stopped_at.name:
+            raise OSError("stopped")
+        put_in_place(folder, name, replaced)
 
-@pytest.mark.parametrize("table", [UNIQUE, REPEATED])
-def test_small_changes_are_merged_without_rewriting_the_table(spark, tmp_path, change, table):
-    tables, rows = IncrementalTables(spark, str(tmp_path), compact_after=2), {"a": 0, "b": 0}
-    rows.update((str(n), 0) for n in range(30))
-    tables.commit(change(table, *rows.items()))
-    first_files = set(tables.read(table).inputFiles())
-    for value, (key, gone) in enumerate(["ab", "cd", "ac"], 1):
-        tables.commit(change(table, (key, value), cleared=[gone]))
-        rows[key] = value
-        rows.pop(gone, None)
-        assert_same_rows(tables.read(table), rows.items())
-    files = set(tables.read(table).inputFiles())
-    keys = change(table, *((key, 0) for key in "abcd")).rows
-    touched = {f"part_of_8={part}" for (part,) in rows_of(keys.select(table.slot() % 8))}
-    untouched = {file for file in first_files if Path(file).parent.name not in touched}
-    assert untouched and files & first_files == untouched
-    assert len({Path(file).parent for file in files - first_files}) == len(touched) + 1
+    with mock.patch.object(tables, "_put_in_place", put_others_in_place):
+        with pytest.raises(OSError, match="stopped"):
+            tables.commit(change(UNIQUE, ("a", 2), cleared=["b"]), change(LOG, ("a", 2)))
+    reopened = IncrementalTables(spark, tables.root)
+    assert rows_of(reopened.read(UNIQUE)) == [("a", 2)]
+    assert_same_rows(reopened.read(LOG), [("a", 1), ("a", 2)])
 
 
 @pytest.mark.parametrize("repeated", [False, True])
 def test_only_touched_parts_are_written_anew_even_if_emptied(spark, tmp_path, change, repeated):
     table = Table("local", SCHEMA, ("key",), repeated_keys=repeated, locality="int(key)")
-    tables = IncrementalTables(spark, str(tmp_path), compact_after=2)
+    tables = IncrementalTables(spark, str(tmp_path))
     tables.commit(change(table, ("0", 0), ("1", 0), ("9", 0), ("2", 0)))
     first_files = set(tables.read(table).inputFiles())
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         tables.commit(change(table, ("1", 1), cleared=["2"]))
         tables.commit(change(table, ("1", 2), ("3", 2)))
-    assert_same_rows(tables.read(table), [("0", 0), ("1", 2), ("9", 0), ("3", 2)])
+    expected = [("0", 0), ("1", 2), ("9", 0), ("3", 2)]
+    assert_same_rows(tables.read(table), expected)
+    assert_same_rows(pq.read_table(tmp_path / "local", columns=SCHEMA.names), expected)
     wanted = change(table, ("2", 0), ("3", 0)).rows
     assert_same_rows(tables.read(table, only=wanted), [("3", 2)])
 
-    files, parts = set(tables.read(table).inputFiles()), [f"part_of_8={n}" for n in range(4)]
+    files, parts = set(tables.read(table).inputFiles()), [f"part_of_8={n}" for n in (0, 1, 3)]
     assert sorted(Path(file).parent.name for file in files) == parts
     assert [Path(file).parent.name for file in files & first_files] == parts[:1]
-    unused = [Path(folder).name for folder in tables.unused_folders(table)]
-    assert len(unused) == 4 and unused[2:] == parts[1:3]
+    assert [path.name for path in tmp_path.iterdir() if path.is_dir()] == ["local"]
 
 
 def test_a_delivery_of_one_key_opens_only_its_part_of_the_stored_table(spark, tables, tmp_path):
     upsert.start_catalogue(tables, catalogue(spark, *({"id": str(n)} for n in range(200))))
-    files = list(tmp_path.glob("catalogue/*/*/*.parquet"))
+    files = list(tmp_path.glob("catalogue/*/*.parquet"))
     others = [file for file in files if "7" not in pq.read_table(file)["id"].to_pylist()]
     assert (len(files), len(others)) == (8, 7)
     # Made-up damage: reading any of the other parts would now fail.
@@ -268,15 +257,16 @@ def test_movies_refreshed_piecemeal_equal_a_full_rebuild(spark, awkward_dir, tab
     assert_same_rows(tables.read(refresh.STORED_MOVIES), expected)
 
 
-def test_a_refresh_writes_only_the_films_that_it_touches(spark, tables, tmp_path, monkeypatch):
+def test_a_refresh_recomputes_only_the_films_that_it_touches(spark, tables, monkeypatch):
     rows = [{"id": str(n), "imdb_id": f"tt{n:07d}", "title": "old"} for n in (1, 2, 3, 4, 6)]
     refresh.start_movies(tables, records(spark, *map(page, range(1, 6))), catalogue(spark, *rows))
     changed_adult_and_relinked = (
         "id,imdb_id,adult,title\n2,tt0000002,False,new\n3,tt0000003,True,new\n4,tt0000005,False,new"
     )
     search = mock.Mock(wraps=hot_keys)
-    for module in ("operators.joins", "sources.incremental", "plans.movies.reconcile"):
+    for module in ("operators.joins", "plans.movies.reconcile"):
         monkeypatch.setattr(f"reelgauge.{module}.hot_keys", search)
+    monkeypatch.setattr(tables, "commit", mock.Mock(wraps=tables.commit))
     refresh.refresh_movies(
         tables,
         deliveries(spark, delivery(1, '[{"Director": null, "imdb_link": "tt0000006"}]')),
@@ -286,5 +276,5 @@ def test_a_refresh_writes_only_the_films_that_it_touches(spark, tables, tmp_path
 
     movies = tables.read(refresh.STORED_MOVIES).select(F.right("imdb_id", F.lit(1)), "title")
     assert_same_rows(movies, [("1", "old"), ("2", "new"), ("5", "new"), ("6", "old")])
-    written = spark.read.parquet(str(max((tmp_path / "movies").iterdir())))
-    assert written.where("imdb_id = 'tt0000001'").isEmpty()
+    touched = tables.commit.call_args.args[-1].cleared
+    assert_same_rows(touched, [(f"tt{n:07d}",) for n in range(2, 7)])

@@ -47,7 +47,7 @@ def test_ratings_are_loaded_exactly_once(spark, awkward_dir, tmp_path):
     ids=["counts", "pages", "months"],
 )
 def test_aggregates_survive_stops(spark, awkward_dir, tmp_path, name, job, table, expected):
-    tables = IncrementalTables(spark, str(tmp_path / "tables"), compact_after=4)
+    tables = IncrementalTables(spark, str(tmp_path / "tables"))
     deliver_with_stops(spark, awkward_dir, name, tmp_path, lambda stream: job(stream, tables))
     assert_same_rows(tables.read(table), run_sql(awkward_dir, expected))
 
