@@ -70,7 +70,7 @@ def recommend(
     film_block = _block_of("movie_id", film_blocks).alias("film_block")
     user_block = _block_of("user_id", user_blocks).alias("user_block")
     rated = (
-        ratings.join(vectors, "movie_id", "semi")
+        lookup_join(ratings, vectors.select("movie_id"), ["movie_id"], "semi")
         .groupBy("user_id", film_block)
         .agg(F.collect_set("movie_id").alias("rated"))
     )
