@@ -48,8 +48,9 @@ def _parser() -> argparse.ArgumentParser:
             continue
         command = _add_command(commands, name.replace("_", "-"), method)
         for option in _parameters(method, skip=1):
-            required = option.default is option.empty
-            command.add_argument(_flag(option), required=required, help=OPTION_HELP[option.name])
+            default, hint = option.default, OPTION_HELP[option.name]
+            required = default is option.empty
+            command.add_argument(_flag(option), required=required, default=default, help=hint)
 
     query = commands.add_parser("query", help="Run one of the queries on a data folder.")
     queries = query.add_subparsers(dest="name", required=True, metavar="NAME")

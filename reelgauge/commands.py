@@ -8,17 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelgauge.operators.profile import drop_sparse_columns
+from reelgauge.operators.statistics import describe_numeric
 from reelgauge.plans.catalogue import nested, upsert
+from reelgauge.plans.catalogue.dump import ingest_catalogue_dump
 from reelgauge.plans.movies import load as movies_load
 from reelgauge.plans.movies import refresh
 from reelgauge.plans.movies.reconcile import FilmSources
+from reelgauge.plans.movies.recurring import RecurringFilmLoad
+from reelgauge.plans.movies.stored import StoredFilms
 from reelgauge.plans.ratings import load as ratings_load
 from reelgauge.plans.weather import load as weather_load
 from reelgauge.plans.weather.climate import run_climate_report
+from reelgauge.plans.weather.series import load_daily_series
+from reelgauge.plans.wiki.dump import ingest_wiki_dump
 from reelgauge.sources.csv_records import read_by_header
-from reelgauge.sources.deliveries import list_deliveries, read_delivered_lines, read_deliveries
+from reelgauge.sources.deliveries import list_deliveries, read_delivered_lines
 from reelgauge.sources.incremental import IncrementalTables
-from reelgauge.sources.json_records import parse_records
+from reelgauge.sources.jdbc import JdbcWarehouse
+from reelgauge.sources.json_records import parse_records, read_array_files, readable_records
+from reelgauge.sources.releases import publish_release
 from reelgauge.sources.tables import (
     CATALOGUE,
     CATALOGUE_COLUMNS,
@@ -30,7 +38,6 @@ from reelgauge.sources.tables import (
 from reelgauge.sources.warehouse import (
     CatalogWarehouse,
     FolderWarehouse,
-    JdbcWarehouse,
     Warehouse,
     copy_in_parts,
     copy_tables,
@@ -53,6 +60,12 @@ OPTION_HELP = {
     "split_column": "a numeric column by whose ranges the table is read in parallel",
     "parts": "how many ranges to read at the same time",
     "order_key": "the key under which each page has its number; the lowest of a film wins",
+    "layout": "how the pages are laid out: 'array' or 'lines'",
+    "key": "the column by which changes are reported",
+    "buckets": "into how many buckets to divide each table",
+    "value": "the numeric column to sum up",
+    "group": "a column for each of whose values the figures are wanted",
+    "where": "a SQL condition that the rows must meet",
     "data": "the folder of input tables",
     "anchor": "the last day of the reported year as yyyy-MM-dd; the latest reading by default",
     "store": "the root folder of the incremental tables",
@@ -116,7 +129,44 @@ class Commands:
             records = parse_records(read_table(self.spark, start, "wiki_records"))
             refresh.start_movies(tables, records, read_table(self.spark, start, "catalogue"))
         rows = read_by_header(self.spark, catalogue, CATALOGUE_COLUMNS, tables)
-        refresh.refresh_movies(tables, read_deliveries(self.spark, wiki, tables), rows)
+        pages = readable_records(read_array_files(self.spark, wiki, tables))
+        tables.commit(*refresh.movie_changes(tables, pages, rows))
+
+    def refresh_films(
+        self,
+        *,
+        wiki: str,
+        catalogue: str,
+        ratings: str,
+        store: str,
+        target: str,
+        start: str | None = None,
+    ) -> None:
+        """Bring movies, movies_ratings and ratings up to date from the files that are new."""
+        job = RecurringFilmLoad(IncrementalTables(self.spark, store), self._place(target))
+        if start:
+            names = ("wiki_records", "catalogue", "ratings")
+            records, *others = (read_table(self.spark, start, name) for name in names)
+            job.start(parse_records(records), *others)
+        job.refresh(movies_load.FilmLocations(wiki, catalogue, ratings))
+
+    def ingest_catalogue(self, *, catalogue: str, target: str) -> None:
+        """Load a catalogue CSV file of any size in parallel, numbering its rows in file order."""
+        ingest_catalogue_dump(self.spark, catalogue, self._place(target))
+
+    def ingest_pages(self, *, wiki: str, layout: str, target: str) -> None:
+        """Load a JSON file of any size in parallel, marking each film's first page."""
+        ingest_wiki_dump(self.spark, wiki, layout, self._place(target))
+
+    def store_film_sources(self, *, data: str, target: str, buckets: str) -> None:
+        """Store the clean catalogue and pages in the catalog, bucketed for joins by film."""
+        sources = FilmSources.read(self.spark, data)
+        StoredFilms(self._catalog(target)).store_sources(sources, int(buckets))
+
+    def publish(self, *, source: str, target: str, table: str, key: str) -> None:
+        """Replace a live catalog table without a gap, and store what changed as TABLE_changes."""
+        live, rows = self._catalog(target), self._place(source).read(table)
+        live.replace(f"{table}_changes", publish_release(live, table, rows, key))
 
     def upsert_catalogue(self, *, catalogue: str, store: str, start: str | None = None) -> None:
         """Apply delivered catalogue files to a stored catalogue."""
@@ -151,6 +201,29 @@ class Commands:
         day = dt.date.fromisoformat(anchor) if anchor else None
         run_climate_report(self._place(source), day, self._place(target)).show()
 
+    def daily_series(self, *, source: str, target: str) -> None:
+        """Write every station's unbroken daily series from the table measurement."""
+        load_daily_series(self._place(source).read("measurement"), self._place(target))
+
+    def figures(
+        self,
+        *,
+        source: str,
+        table: str,
+        value: str,
+        target: str,
+        group: str | None = None,
+        where: str = "true",
+    ) -> None:
+        """Store a column's count, range and mean as TABLE_figures; a database works them out."""
+        figures = self._place(source).figures(table, value, group, where)
+        self._place(target).replace(f"{table}_figures", figures)
+
+    def describe(self, *, source: str, table: str) -> None:
+        """Show summary statistics, with exact quartiles, of every numeric column of a table."""
+        rows = self._place(source).read(table)
+        describe_numeric(rows).show(len(rows.columns), truncate=False)
+
     def merge_readings(self, *, readings: str, store: str) -> None:
         """Merge a batch of readings into the stored table of station days."""
         batch = self.spark.read.schema(MEASUREMENT).parquet(readings)
@@ -204,6 +277,12 @@ class Commands:
     def _follow(self, landing: str, schema: StructType) -> DataFrame:
         return flow.follow_folder(self.spark, landing, schema, _FILES_PER_BATCH)
 
+    def _catalog(self, place: str) -> CatalogWarehouse:
+        warehouse = self._place(place)
+        if not isinstance(warehouse, CatalogWarehouse):
+            raise ValueError(f"this job needs a place of the form catalog:DATABASE, not {place}")
+        return warehouse
+
     def _place(self, place: str) -> Warehouse:
         return warehouse_at(self.spark, place, self.jdbc_options)
 

@@ -2,9 +2,10 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelgauge.operators.joins import lookup_join
 from reelgauge.plans.catalogue.clean import is_corrupt
 from reelgauge.scratch import materialize
 from reelgauge.sources.incremental import Change, IncrementalTables, Table
@@ -45,6 +46,15 @@ def upsert_catalogue(tables: IncrementalTables, delivered: DataFrame) -> None:
     tables.commit(Change(STORED_CATALOGUE, update.winners), Change(REJECTED_ROWS, update.rejected))
 
 
+def merged_catalogue(catalogue: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The text columns that upserting all deliveries would leave, without storing a table."""
+    accepted = materialize(delivered.where(~_is_rejected()))
+    newest = materialize(_newest_files(accepted))
+    kept = lookup_join(catalogue, newest.select("id"), ["id"], "anti")
+    winners = accepted.join(newest, ["id", "file_id"], "semi")
+    return kept.select(*CATALOGUE_COLUMNS).union(winners.select(*CATALOGUE_COLUMNS))
+
+
 def catalogue_update(tables: IncrementalTables, delivered: DataFrame) -> CatalogueUpdate:
     """What the deliveries change in the stored catalogue, and the rows that they have rejected.
 
@@ -52,19 +62,23 @@ def catalogue_update(tables: IncrementalTables, delivered: DataFrame) -> Catalog
     of the file that was exported last replace all stored rows, unless those are newer still.
     """
     delivered = materialize(delivered)
-    is_rejected = F.isnull("id") | is_corrupt()
-    accepted = delivered.where(~is_rejected)
+    accepted = delivered.where(~_is_rejected())
     versions = ["id", "exported_at", "file_id"]
     stored = tables.read(STORED_CATALOGUE, only=accepted)
     stored = materialize(stored.select(*versions, "imdb_id").distinct())
 
     # On a tie the delivered rows win: either they are the stored ones again, or they came later.
-    newest = materialize(
-        accepted.select(*versions)
-        .union(stored.where("file_id IS NOT NULL").select(*versions))
-        .groupBy("id")
-        .agg(F.max(F.struct("exported_at", "file_id"))["file_id"].alias("file_id"))
-    )
+    earlier = stored.where("file_id IS NOT NULL").select(*versions)
+    newest = materialize(_newest_files(accepted.select(*versions).union(earlier)))
     # Both sides are stored, so Spark knows their sizes and can itself split a hot id.
     winners = accepted.join(newest, ["id", "file_id"], "semi")
-    return CatalogueUpdate(winners, stored, delivered.where(is_rejected))
+    return CatalogueUpdate(winners, stored, delivered.where(_is_rejected()))
+
+
+def _is_rejected() -> Column:
+    return F.isnull("id") | is_corrupt()
+
+
+def _newest_files(versions: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("exported_at", "file_id"))
+    return versions.groupBy("id").agg(newest["file_id"].alias("file_id"))

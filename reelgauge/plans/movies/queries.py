@@ -9,9 +9,12 @@ from reelgauge.operators.profile import constant_columns
 from reelgauge.plans.movies import compare, load, refresh, reports
 from reelgauge.plans.movies.identity import identity_groups
 from reelgauge.plans.movies.reconcile import FilmSources, settle
+from reelgauge.plans.movies.recurring import RecurringFilmLoad
+from reelgauge.plans.movies.stored import StoredFilms
 from reelgauge.sources.csv_records import read_by_header
 from reelgauge.sources.incremental import scratch_incremental_tables
-from reelgauge.sources.json_records import parse_records
+from reelgauge.sources.json_records import parse_records, read_records
+from reelgauge.sources.releases import publish_release
 from reelgauge.sources.tables import CATALOGUE_COLUMNS, read_table, table_path
 from reelgauge.sources.warehouse import scratch_database, scratch_tables
 from reelgauge.sources.wide_tables import COLUMNS_PER_GROUP
@@ -83,6 +86,47 @@ def movies_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read(refresh.STORED_MOVIES)
 
 
+def film_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the three film tables, apply all deliveries in two runs, and return the rated movies."""
+    inputs = _locations(data_dir, _DELIVERED_INPUTS)
+    (halfway,) = read_table(spark, data_dir, "rating_files").agg(F.floor(F.avg("file_id"))).first()
+    with scratch_database(spark) as target:
+        job = RecurringFilmLoad(scratch_incremental_tables(spark), target)
+        job.start(*_raw_sources(spark, data_dir), read_table(spark, data_dir, "ratings"))
+        job.refresh(inputs, up_to=halfway)
+        job.refresh(inputs)
+        return target.read("movies_ratings")
+
+
+def movies_release_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the movies with all deliveries over a live table, and report each film's change."""
+    release = refresh.current_sources(
+        *_raw_sources(spark, data_dir),
+        read_records(spark, table_path(data_dir, "wiki_files")),
+        read_by_header(spark, table_path(data_dir, "catalogue_files"), CATALOGUE_COLUMNS),
+    )
+    with scratch_database(spark) as target:
+        target.replace("movies", movies_reconciled(spark, data_dir))
+        return publish_release(target, "movies", release.movies(), "imdb_id")
+
+
+def movies_from_buckets(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+    """Store both clean sources in buckets, and build the movies table without a shuffle."""
+    with scratch_database(spark) as warehouse:
+        stored = StoredFilms(warehouse)
+        stored.store_sources(FilmSources.read(spark, data_dir), buckets)
+        return settle(stored.pairs())
+
+
+def rated_movies_from_buckets(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+    """Store the movies and their rating counts in buckets, and join them without a shuffle."""
+    ratings = read_table(spark, data_dir, "ratings")
+    with scratch_database(spark) as warehouse:
+        stored = StoredFilms(warehouse)
+        stored.store_ratings(FilmSources.read(spark, data_dir), ratings, buckets)
+        return stored.movies_with_ratings()
+
+
 def source_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the page and the catalogue each say about a film, before either is preferred."""
     return compare.side_by_side(_pairs(spark, data_dir))

@@ -51,6 +51,9 @@ MOVIES = schema_of(
     based_on=TEXTS,
 )
 
+# What a name that both sources have ends in: the catalogue's first, then the page's.
+SOURCE_SUFFIXES = ("_kaggle", "_wiki")
+
 # The catalogue writes 0 for "unknown". Each movies column with the catalogue's and the page's.
 ZERO_FILLED = {
     "runtime": ("runtime", "running_time"),
@@ -88,7 +91,7 @@ class FilmSources:
             # Both sides grow with the data, and Spark would mistake the pages for a small table.
             self.pages.hint("merge"),
             ["imdb_id"],
-            ("_kaggle", "_wiki"),
+            SOURCE_SUFFIXES,
             hot=self.hot_imdb_ids,
         )
 

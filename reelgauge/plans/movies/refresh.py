@@ -15,6 +15,7 @@ from reelgauge.plans.catalogue.upsert import (
     REJECTED_ROWS,
     STORED_CATALOGUE,
     catalogue_update,
+    merged_catalogue,
     starting_catalogue,
 )
 from reelgauge.plans.movies.reconcile import MOVIES, FilmSources
@@ -61,16 +62,24 @@ def start_movies(tables: IncrementalTables, records: DataFrame, catalogue: DataF
 def refresh_movies(
     tables: IncrementalTables, wiki_files: DataFrame, catalogue_rows: DataFrame
 ) -> None:
-    """Insert, update and delete the films that the deliveries touch; no others are rewritten.
+    """Insert, update and delete the films that the deliveries touch; no others are recomputed.
 
     ``catalogue_rows`` are as ``read_by_header`` returns them. Applying a delivery again
     changes nothing.
     """
+    records = readable_records(parse_array_files(wiki_files))
+    tables.commit(*movie_changes(tables, records, catalogue_rows))
+
+
+def movie_changes(
+    tables: IncrementalTables, records: DataFrame, catalogue_rows: DataFrame
+) -> list[Change]:
+    """What :func:`refresh_movies` commits, for records with their ``file_id`` and ``pos``."""
     if not tables.exists(ROWS_BY_FILM):
         tables.commit(Change(ROWS_BY_FILM, _usable(tables.read(STORED_CATALOGUE))))
     new_pages, update = concurrently(
         tables.spark,
-        lambda: _earlier_pages(tables, wiki_files),
+        lambda: _earlier_pages(tables, records),
         lambda: catalogue_update(tables, catalogue_rows),
     )
     new_rows = materialize(update.winners)
@@ -88,22 +97,32 @@ def refresh_movies(
     )
     pages = old_pages.join(new_pages, "imdb_id", "anti").unionByName(new_pages)
     rows = old_rows.join(new_rows, "id", "anti").unionByName(_usable(new_rows))
-    tables.commit(
+    return [
         Change(STORED_PAGES, new_pages),
         Change(STORED_CATALOGUE, new_rows),
         Change(REJECTED_ROWS, update.rejected),
         Change(ROWS_BY_FILM, rows, cleared=touched),
         Change(STORED_MOVIES, FilmSources(pages, rows).movies(), cleared=touched),
-    )
+    ]
+
+
+def current_sources(
+    records: DataFrame, catalogue: DataFrame, new_records: DataFrame, new_rows: DataFrame
+) -> FilmSources:
+    """Both sources with all deliveries applied, for building the movies table whole."""
+    starting = records.selectExpr("CAST(NULL AS bigint) AS file_id", "record_no AS pos", "record")
+    pages = typed_films(starting.unionByName(new_records), ["file_id", "pos"])
+    rows = materialize(merged_catalogue(catalogue, new_rows))
+    validate_catalogue(rows)
+    return FilmSources(pages, rows)
 
 
 def _usable(catalogue: DataFrame) -> DataFrame:
     return kept_rows(catalogue).where("imdb_id IS NOT NULL").select(*CATALOGUE_COLUMNS)
 
 
-def _earlier_pages(tables: IncrementalTables, wiki_files: DataFrame) -> DataFrame:
+def _earlier_pages(tables: IncrementalTables, records: DataFrame) -> DataFrame:
     """The delivered pages that are now the first of their film."""
-    records = readable_records(parse_array_files(wiki_files))
     delivered = materialize(typed_films(records, ["file_id", "pos"]).where("imdb_id IS NOT NULL"))
     stored = tables.read(STORED_PAGES, only=delivered)
     stored_is_first = F.expr(

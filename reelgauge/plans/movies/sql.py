@@ -3,7 +3,12 @@
 from reelgauge.functions.sql import bin_of, iso_date
 from reelgauge.plans.catalogue.sql import CATALOGUE_CLEAN, CATALOGUE_FILES_READ, CATALOGUE_UPSERT
 from reelgauge.plans.movies.reconcile import MOVIES
-from reelgauge.plans.ratings.sql import RATING_COUNTS_PIVOT, RATINGS_BULK_LOAD, SCALE
+from reelgauge.plans.ratings.sql import (
+    RATING_COUNTS_PIVOT,
+    RATINGS_APPEND,
+    RATINGS_BULK_LOAD,
+    SCALE,
+)
 from reelgauge.plans.wiki.sql import DELIVERED_RECORDS, PAGES, WIKI_FILM_SELECTION, WIKI_FILMS_CLEAN
 
 _PAIRS = f"({WIKI_FILMS_CLEAN}) AS w JOIN ({CATALOGUE_CLEAN}) AS c USING (imdb_id)"
@@ -62,6 +67,38 @@ MOVIES_INCREMENTAL_REFRESH = f"""
     SELECT * FROM (
         WITH wiki_records AS (FROM all_records), catalogue AS (FROM merged) {MOVIES_RECONCILED})"""
 
+FILM_WAREHOUSE_REFRESH = f"""
+    WITH appended AS ({RATINGS_APPEND})
+    SELECT movies.*, {_FILLED_COUNTS} FROM ({MOVIES_INCREMENTAL_REFRESH}) AS movies
+    LEFT JOIN (WITH ratings AS (FROM appended) {RATING_COUNTS_PIVOT}) ON movie_id = kaggle_id"""
+
+_CHANGED_COLUMNS = ", ".join(
+    f"""if(list_sort(list(DISTINCT [{name}]) FILTER (is_new))
+        IS DISTINCT FROM list_sort(list(DISTINCT [{name}]) FILTER (NOT is_new)), ['{name}'], [])"""
+    for name in sorted(MOVIES.names)
+)
+
+MOVIES_RELEASE_PUBLISH = f"""
+    WITH versions AS MATERIALIZED (
+        SELECT *, false AS is_new FROM ({MOVIES_RECONCILED})
+        UNION ALL SELECT *, true FROM ({MOVIES_INCREMENTAL_REFRESH})),
+    changed AS (
+        SELECT imdb_id FROM versions GROUP BY {", ".join(MOVIES.names)}
+        HAVING count(*) <> 2 * count(*) FILTER (is_new)),
+    films AS (
+        SELECT imdb_id, count(*) FILTER (NOT is_new) AS old_rows,
+            count(*) FILTER (is_new) AS new_rows, flatten([{_CHANGED_COLUMNS}]) AS names
+        FROM versions GROUP BY imdb_id)
+    SELECT imdb_id,
+        CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed'
+            WHEN imdb_id IN (FROM changed) THEN 'changed' ELSE 'unchanged' END AS status,
+        old_rows, new_rows, if(least(old_rows, new_rows) > 0, names, []) AS changed_columns
+    FROM films"""
+
+MOVIES_FROM_BUCKETS = MOVIES_RECONCILED
+
+RATED_MOVIES_FROM_BUCKETS = MOVIES_WITH_RATINGS
+
 SOURCE_PAIRS = f"""
     SELECT row_no, imdb_id, w.title AS title_wiki, c.title AS title_kaggle, running_time, runtime,
         w.budget AS budget_wiki, c.budget AS budget_kaggle, box_office, revenue,

@@ -1,5 +1,7 @@
 """Queries over the ratings in a data folder."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,12 @@ from reelgauge.functions.numbers import finite, is_finite
 from reelgauge.operators.histograms import histograms
 from reelgauge.operators.ordering import last_rows, slice_rows
 from reelgauge.operators.sampling import sample_rows
+from reelgauge.operators.selection import select_rows
 from reelgauge.operators.sketches import estimate_distinct, estimate_quartiles, frequent_values
-from reelgauge.operators.statistics import describe
+from reelgauge.operators.statistics import describe, describe_numeric
 from reelgauge.plans.ratings import counts, load, quality
 from reelgauge.scratch import scratch_folder
+from reelgauge.session import concurrently
 from reelgauge.sources.deliveries import read_delivered_lines, split_lines
 from reelgauge.sources.incremental import scratch_incremental_tables
 from reelgauge.sources.tables import read_table, table_path
@@ -54,6 +58,17 @@ def ratings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(read_table(spark, data_dir, "ratings"), "rating")
 
 
+def numeric_columns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, spread and exact quartiles of each numeric column of the two largest tables."""
+
+    def summary_of(name: str) -> DataFrame:
+        figures = describe_numeric(read_table(spark, data_dir, name))
+        return figures.select(F.lit(name).alias("table_name"), "*")
+
+    steps = (functools.partial(summary_of, name) for name in ("ratings", "measurement"))
+    return functools.reduce(DataFrame.union, concurrently(spark, *steps))
+
+
 def film_rating_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of the ratings, film by film."""
     ratings = read_table(spark, data_dir, "ratings")
@@ -73,6 +88,13 @@ def ratings_slice(
     return slice_rows(read_table(spark, data_dir, "ratings"), _RATING_ORDER, start, stop)
 
 
+def ratings_middle_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """The rows halfway through the sorted ratings, found without sorting the rest."""
+    ratings = read_table(spark, data_dir, "ratings")
+    middle = ratings.count() // 2
+    return select_rows(ratings, _RATING_ORDER, middle, middle + count)
+
+
 def ratings_last_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The end of the ratings, with positions, when they are sorted by user, film and time."""
     return last_rows(read_table(spark, data_dir, "ratings"), _RATING_ORDER, count)
@@ -164,8 +186,6 @@ def sql_table_parallel_copy(
     """Store the ratings as a SQL table, copy it to a folder range by range, and return the copy."""
     target = scratch_tables(spark)
     with scratch_database(spark) as source:
-        ratings = read_table(spark, data_dir, "ratings")
-        # Sorted files serve a range as an index does: the rest of each file is skipped.
-        source.replace("ratings", ratings.sortWithinPartitions(split_column))
+        source.replace("ratings", read_table(spark, data_dir, "ratings"))
         copy_in_parts(source, target, "ratings", split_column, parts)
     return target.read("ratings")

@@ -104,3 +104,18 @@ RATINGS_MONTHLY_EXPORT = f"""
         count(*) AS row_count, count(DISTINCT movie_id) AS film_count,
         avg({finite("rating")}) AS mean_rating
     FROM ratings GROUP BY ALL"""
+
+RATINGS_MIDDLE_ROWS = """
+    SELECT row_number() OVER (ORDER BY user_id NULLS FIRST, movie_id NULLS FIRST,
+        epoch_seconds NULLS FIRST, rating NULLS FIRST) - 1 AS pos, *
+    FROM ratings QUALIFY pos - count(*) OVER () // 2 BETWEEN 0 AND 4"""
+
+NUMERIC_COLUMNS_SUMMARY = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name,
+        {summary(f"{column}::DOUBLE")} FROM {table}"""
+    for table, columns in [
+        ("ratings", ["user_id", "movie_id", "rating", "epoch_seconds"]),
+        ("measurement", ["id", "prcp", "tobs"]),
+    ]
+    for column in columns
+)

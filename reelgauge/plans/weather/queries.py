@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.operators.profile import profile_columns
-from reelgauge.plans.weather import climate, load, stations
+from reelgauge.plans.weather import climate, load, series, stations
 from reelgauge.sources.incremental import scratch_incremental_tables
 from reelgauge.sources.tables import read_table
 from reelgauge.sources.warehouse import (
@@ -120,6 +120,13 @@ def station_days_upsert(spark: SparkSession, data_dir: str, batches: int = 3) ->
     return tables.read(load.STATION_DAYS)
 
 
+def station_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every station's unbroken series of days, with missing temperatures estimated."""
+    target = scratch_tables(spark)
+    series.load_daily_series(_readings(spark, data_dir), target)
+    return target.read(series.SERIES_TABLE)
+
+
 def weather_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weather tables in a database, copy them to folders, and profile the copies."""
     copies = scratch_tables(spark)

@@ -116,3 +116,17 @@ WEATHER_TABLES_EXPORT = " UNION ALL ".join(
     for table, schema in (("measurement", MEASUREMENT), ("station", STATION))
     for pos, name in enumerate(schema.names)
 )
+
+STATION_DAILY_SERIES = f"""
+    WITH days AS MATERIALIZED ({STATION_DAYS_UPSERT}),
+    observed AS (SELECT station, obs_date, tobs FROM days WHERE isfinite(tobs)),
+    spans AS (SELECT station, min(obs_date) AS first, max(obs_date) AS last FROM days GROUP BY ALL),
+    calendar AS (SELECT station, first + unnest(range(last - first + 1))::INT AS day FROM spans)
+    SELECT c.station, day AS obs_date, d.id IS NOT NULL AS reported, {finite("d.prcp")} AS prcp,
+        if(a.obs_date = day, a.tobs,
+            a.tobs + (b.tobs - a.tobs) * (day - a.obs_date) / (b.obs_date - a.obs_date)) AS tobs,
+        if(a.obs_date = day, 0, b.obs_date - a.obs_date - 1)::INT AS gap_days
+    FROM calendar AS c
+    LEFT JOIN days AS d ON d.station = c.station AND d.obs_date = day
+    ASOF LEFT JOIN observed AS a ON a.station = c.station AND a.obs_date <= day
+    ASOF LEFT JOIN observed AS b ON b.station = c.station AND b.obs_date >= day"""

@@ -1,30 +1,31 @@
-"""Places that hold whole tables: a folder, a database of Spark's catalog, or a JDBC database."""
+"""Places that hold whole tables: here a folder and a database of Spark's catalog."""
 
 import functools
 import json
 import logging
-import math
 import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
-from itertools import pairwise
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import NumericType, StructType
 
-from reelgauge.folders import child_names, reads_from
+from reelgauge.folders import child_names, create_marker, move_staged_files, reads_from
 from reelgauge.functions.expressions import quoted
-from reelgauge.functions.numbers import finite
 from reelgauge.scratch import materialized, scratch_folder
+from reelgauge.sources.key_ranges import equal_depth_cuts, range_conditions
 from reelgauge.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
-_Write = Callable[[str, DataFrame], None]
+Write = Callable[[str, DataFrame], None]
+
+_WRITTEN = "_written"
 
 
 @dataclass(frozen=True)
@@ -50,19 +51,43 @@ class Warehouse(ABC):
         """Scan a table with the schema that the store reports."""
 
     def read_in_parts(self, name: str, column: str, parts: int) -> DataFrame:
-        """Scan a whole table as at most ``parts`` ranges of a numeric column, side by side.
+        """A whole table as at most ``parts`` ranges of a numeric column, of nearly equal rows.
 
-        The ranges are equally wide between the column's extremes. The first also takes nulls, and
-        the outer two are open, so every row is in exactly one.
+        A value that is too frequent for one part is divided by the other numeric columns. Files
+        are scanned once and dealt out to the parts; a database gets one query per part.
         """
-        table, value = self.read(name), F.col(quoted(column))
-        low, high = _whole_bounds(*table.agg(F.min(finite(value)), F.max(finite(value))).first())
-        cuts = sorted({low + (high - low) * part // parts for part in range(1, parts)})
-        if not cuts:
-            return table
-        inner = [(value >= start) & (value < end) for start, end in pairwise(cuts)]
-        ranges = [(value < cuts[0]) | value.isNull(), *inner, value >= cuts[-1]]
-        return functools.reduce(DataFrame.union, map(table.where, ranges))
+        table = self.read(name)
+        columns = [quoted(name) for name in split_order(table, column)]
+        numbers = table.select(*columns).toDF(*(f"c{place}" for place in range(len(columns))))
+
+        def run(statement: str) -> list[tuple]:
+            return self.spark.sql(statement, numbers=numbers).collect()
+
+        cuts = equal_depth_cuts(run, "{numbers}", numbers.columns, parts)
+        cases = (f"WHEN {met} THEN {n}" for n, met in enumerate(range_conditions(columns, cuts)))
+        return table.repartitionById(len(cuts) + 1, F.expr(f"CASE {' '.join(cases)} END"))
+
+    def figures(
+        self, name: str, value: str, group: str | None = None, where: Column | str = "true"
+    ) -> DataFrame:
+        """``row_count``, ``value_count``, ``minimum``, ``mean`` and ``maximum`` of a column.
+
+        There is one row, or one for each non-null ``group``, whose texts compare exactly. A SQL
+        database computes the figures itself, provided that Spark can translate the filter.
+        """
+        table, finer = self._exactly_grouped(name, group)
+        number, keys = F.col(quoted(value)), [F.col(quoted(group))] if group else []
+        rows = functools.reduce(DataFrame.where, [where, *map(F.isnotnull, keys)], table)
+        figures = {
+            "row_count": F.count("*"),
+            "value_count": F.count(number),
+            "minimum": F.min(number),
+            # Some databases round the mean of whole numbers.
+            "mean": F.avg(number.cast("double")),
+            "maximum": F.max(number),
+        }
+        grouped = rows.groupBy(*keys, *finer).agg(*(c.alias(n) for n, c in figures.items()))
+        return grouped.select(*keys, *figures)
 
     def replace(self, name: str, df: DataFrame) -> LoadReport:
         """Replace a table's definition and rows. Safe to repeat after a stop.
@@ -75,9 +100,16 @@ class Warehouse(ABC):
         """Empty a table, keeping its definition, and fill it. Safe to repeat after a stop."""
         return self._load(self._reload, name, df)
 
-    def append(self, name: str, df: DataFrame) -> LoadReport:
-        """Add rows to a table, which is created if it is missing."""
-        return self._load(self._append, name, df)
+    def append(self, name: str, df: DataFrame, batch: str | None = None) -> LoadReport:
+        """Add rows to a table, which is created if it is missing.
+
+        Rows that are given a ``batch`` name are added only once, however often this is repeated.
+        """
+        if batch is None:
+            return self._load(self._append, name, df)
+        if self._has_batch(name, batch):
+            return LoadReport(name, 0, 0.0)
+        return self._load(functools.partial(self._append_batch, batch=batch), name, df)
 
     @abstractmethod
     def _replace(self, name: str, df: DataFrame) -> None: ...
@@ -88,14 +120,25 @@ class Warehouse(ABC):
     @abstractmethod
     def _append(self, name: str, df: DataFrame) -> None: ...
 
-    def _load(self, write: _Write, name: str, df: DataFrame) -> LoadReport:
+    @abstractmethod
+    def _append_batch(self, name: str, df: DataFrame, batch: str) -> None: ...
+
+    @abstractmethod
+    def _has_batch(self, name: str, batch: str) -> bool:
+        """Whether the batch is in the table, after completing it if a stop cut it short."""
+
+    def _exactly_grouped(self, name: str, group: str | None) -> tuple[DataFrame, list[Column]]:
+        """A table, and what else to group it by so that only equal texts fall together."""
+        return self.read(name), []
+
+    def _load(self, write: Write, name: str, df: DataFrame) -> LoadReport:
         started = time.monotonic()
         rows = self._write_and_count(write, name, df)
         report = LoadReport(name, rows, time.monotonic() - started)
         log.info("%s", report)
         return report
 
-    def _write_and_count(self, write: _Write, name: str, df: DataFrame) -> int:
+    def _write_and_count(self, write: Write, name: str, df: DataFrame) -> int:
         written = Observation()
         write(name, df.observe(written, F.count("*").alias("rows")))
         return written.get["rows"]
@@ -122,14 +165,24 @@ class FolderWarehouse(Warehouse):
     def _append(self, name: str, df: DataFrame) -> None:
         self._as_stored(name, df).write.parquet(table_path(self.folder, name), mode="append")
 
+    def _append_batch(self, name: str, df: DataFrame, batch: str) -> None:
+        _add_batch(self._as_stored(name, df), table_path(self.folder, name), batch)
+
+    def _has_batch(self, name: str, batch: str) -> bool:
+        return _complete_batch(self.spark, table_path(self.folder, name), batch)
+
     def _as_stored(self, name: str, df: DataFrame) -> DataFrame:
         files = child_names(self.spark, table_path(self.folder, name))
         exists = any(file.endswith(".parquet") for file in files)
-        return _conform(df, self.read(name).schema) if exists else df
+        return conform(df, self.read(name).schema) if exists else df
 
 
 class CatalogWarehouse(Warehouse):
-    """SQL tables in a database of the session's catalog, stored under ``location`` if given."""
+    """SQL tables in a database of the session's catalog, stored under ``location`` if given.
+
+    An existing table is replaced or reloaded by :meth:`publish`. If its definition changes, it is
+    missing from the catalog for a moment; a partitioned table is reloaded in place.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         super().__init__(spark)
@@ -137,33 +190,115 @@ class CatalogWarehouse(Warehouse):
         self.location = location
 
     def read(self, name: str) -> DataFrame:
+        # Another session may have published a release since this one last listed the files.
+        self.spark.catalog.refreshTable(self._qualified(name))
         return self.spark.table(self._qualified(name))
 
+    def publish(self, name: str, df: DataFrame) -> LoadReport:
+        """Give an unpartitioned table new rows, so that readers always find one whole release.
+
+        The rows are written once, to a new folder, and one ``ALTER TABLE … SET LOCATION`` switches
+        to it. A failed write changes nothing, and scans of the old release can go on.
+        """
+        if "partition_columns" in self._definition(name):
+            raise ValueError(f"the partitions of {name} cannot be switched in one step")
+        return self._load(self._publish, name, df)
+
+    def retired_releases(self, name: str) -> list[str]:
+        """The folders of a table's earlier and failed releases, for its owner to remove."""
+        live = self._definition(name)["location"].rpartition("/")[2]
+        folders = [self._first_folder(name), *self._releases(name)]
+        return [f for f in folders if not f.endswith(f"/{live}") and child_names(self.spark, f)]
+
+    def replace_bucketed(
+        self, name: str, df: DataFrame, keys: Sequence[str], buckets: int
+    ) -> LoadReport:
+        """Like ``replace``, as one sorted file per bucket of the keys, which joins can rely on."""
+        listed = ", ".join(map(quoted, keys))
+        layout = f"CLUSTERED BY ({listed}) SORTED BY ({listed}) INTO {buckets} BUCKETS"
+        dealt = df.repartition(buckets, *map(quoted, keys))
+        return self._load(functools.partial(self._redefine, layout=layout), name, dealt)
+
     def _replace(self, name: str, df: DataFrame) -> None:
-        self._create_database()
-        table, options = self._qualified(name), self._options(name)
-        with _ready_to_overwrite(df, options.get("path") or self._stored_path(table)) as rows:
-            rows.write.saveAsTable(table, "parquet", "overwrite", **options)
+        stored = self._definition(name)
+        if not stored:
+            self._create_database()
+            options = self._options(name)
+            with _ready_to_overwrite(df, options.get("path")) as rows:
+                rows.write.saveAsTable(self._qualified(name), "parquet", "overwrite", **options)
+            return
+        _refuse_own_rows(df, stored["location"])
+        if self.read(name).dtypes == df.dtypes and "partition_columns" not in stored:
+            self._publish(name, df)
+        else:
+            self._redefine(name, df)
 
     def _reload(self, name: str, df: DataFrame) -> None:
-        self._insert(name, df, overwrite=True)
+        stored = self._definition(name)
+        if stored and "partition_columns" not in stored:
+            _refuse_own_rows(df, stored["location"])
+            self._publish(name, df)
+        else:
+            self._insert(name, df, overwrite=True)
 
     def _append(self, name: str, df: DataFrame) -> None:
         self._insert(name, df, overwrite=False)
 
+    def _append_batch(self, name: str, df: DataFrame, batch: str) -> None:
+        self._create_if_missing(name, df.schema)
+        stored = self._definition(name)
+        is_divided = "partition_columns" in stored or "num_buckets" in stored
+        if is_divided or stored["provider"].lower() != "parquet":
+            raise ValueError(f"batches need a plain Parquet table, which {name} is not")
+        _add_batch(conform(df, self.read(name).schema), stored["location"], batch)
+        self.spark.catalog.refreshTable(self._qualified(name))
+
+    def _has_batch(self, name: str, batch: str) -> bool:
+        folder = self._definition(name).get("location") or self._options(name).get("path")
+        return bool(folder) and _complete_batch(self.spark, folder, batch)
+
+    def _publish(self, name: str, df: DataFrame) -> None:
+        table = self._qualified(name)
+        folder = self._write_release(name, df, f"LIKE {table}")
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(folder)}")
+
+    def _redefine(self, name: str, df: DataFrame, layout: str = "") -> None:
+        self._create_database()
+        table, definition = self._qualified(name), f"({df.schema.toDDL()}) USING parquet {layout}"
+        folder = self._write_release(name, df, definition)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE {table} {definition} LOCATION {_text(folder)}")
+
+    def _write_release(self, name: str, df: DataFrame, definition: str) -> str:
+        """Fill a new folder through a passing table of that definition, and return the folder."""
+        folder = f"{self._release_home(name)}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        passing = self._qualified(f"release_{uuid.uuid4().hex}")
+        self.spark.sql(f"CREATE TABLE {passing} {definition} LOCATION {_text(folder)}")
+        try:
+            conform(df, self.spark.table(passing).schema).write.insertInto(passing)
+        finally:
+            self.spark.sql(f"DROP TABLE {passing}")
+        create_marker(self.spark, f"{folder}/{_WRITTEN}")
+        return folder
+
     def _insert(self, name: str, df: DataFrame, *, overwrite: bool) -> None:
+        table = self._qualified(name)
+        self._create_if_missing(name, df.schema)
+        conform(df, self.spark.table(table).schema).write.insertInto(table, overwrite)
+
+    def _create_if_missing(self, name: str, schema: StructType) -> None:
         table = self._qualified(name)
         if not self.spark.catalog.tableExists(table):
             self._create_database()
             options = self._options(name)
-            self.spark.catalog.createTable(table, source="parquet", schema=df.schema, **options)
-        _conform(df, self.read(name).schema).write.insertInto(table, overwrite)
+            self.spark.catalog.createTable(table, source="parquet", schema=schema, **options)
 
-    def _stored_path(self, table: str) -> str | None:
+    def _definition(self, name: str) -> dict:
+        """What the catalog knows of a table; nothing if there is none."""
+        table = self._qualified(name)
         if not self.spark.catalog.tableExists(table):
-            return None
-        described = self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0]
-        return json.loads(described).get("location")
+            return {}
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
 
     def _create_database(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}")
@@ -172,73 +307,23 @@ class CatalogWarehouse(Warehouse):
         return f"{quoted(self.database)}.{quoted(name)}"
 
     def _options(self, name: str) -> dict[str, str]:
-        return {"path": table_path(self.location, name)} if self.location else {}
+        """A catalog that has forgotten a table takes up its newest whole release."""
+        if not self.location:
+            return {}
+        whole = [f for f in self._releases(name) if _WRITTEN in child_names(self.spark, f)]
+        return {"path": max(whole, default=self._first_folder(name))}
 
+    def _releases(self, name: str) -> list[str]:
+        home = self._release_home(name)
+        return [f"{home}/{release}" for release in child_names(self.spark, home)]
 
-class JdbcWarehouse(Warehouse):
-    """Tables of a SQL database. Lists, maps and structs are stored as JSON text.
+    def _release_home(self, name: str) -> str:
+        return f"{self._first_folder(name).removesuffix('.parquet')}.releases"
 
-    ``options`` go to Spark's JDBC source: ``user``, ``password``, ``batchsize`` and so on.
-    ``split_columns`` names, per table, a numeric column by which to read it in parallel.
-    At most ``connections`` tasks use a table at once, each in a transaction of its own.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        options: Mapping[str, str] | None = None,
-        split_columns: Mapping[str, str] | None = None,
-        connections: int = 16,
-    ):
-        super().__init__(spark)
-        self.options = {"url": url, "numPartitions": str(connections), **(options or {})}
-        self.split_columns = dict(split_columns or {})
-
-    def read(self, name: str) -> DataFrame:
-        if name not in self.split_columns:
-            return self._scan(name)
-        parts = int(self.options["numPartitions"])
-        return self.read_in_parts(name, self.split_columns[name], parts)
-
-    def read_in_parts(self, name: str, column: str, parts: int) -> DataFrame:
-        # The database finds the bounds; Spark would fetch the whole column over one connection.
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
-        spelled = {stored.lower(): stored for stored in self._scan(name).columns}[column.lower()]
-        value = dialect.quoteIdentifier(spelled)
-        extremes = f"(SELECT MIN({value}) AS low, MAX({value}) AS high FROM {name}) extremes"
-        low, high = _whole_bounds(*self._scan(extremes).collect()[0])
-        return self._scan(
-            name, partitionColumn=spelled, lowerBound=low, upperBound=high, numPartitions=parts
-        )
-
-    def _replace(self, name: str, df: DataFrame) -> None:
-        self._write(name, df, "overwrite", truncate=False)
-
-    def _reload(self, name: str, df: DataFrame) -> None:
-        self._write(name, df, "overwrite", truncate=True)
-
-    def _append(self, name: str, df: DataFrame) -> None:
-        self._write(name, df, "append")
-
-    def _write_and_count(self, write: _Write, name: str, df: DataFrame) -> int:
-        # Computed beforehand, so that the few connections do not also limit the tasks upstream.
-        with materialized(df) as stored:
-            write(name, stored)
-            return stored.count()
-
-    def _scan(self, name: str, **options) -> DataFrame:
-        return self.spark.read.load(format="jdbc", dbtable=name, **{**self.options, **options})
-
-    def _write(self, name: str, df: DataFrame, mode: str, **options) -> None:
-        nested = {
-            field.name: F.to_json(quoted(field.name))
-            for field in df.schema
-            if isinstance(field.dataType, (ArrayType, MapType, StructType))
-        }
-        df.withColumns(nested).write.save(
-            format="jdbc", mode=mode, dbtable=name, **{**self.options, **options}
-        )
+    def _first_folder(self, name: str) -> str:
+        if self.location:
+            return table_path(self.location, name)
+        return f"{self.spark.catalog.getDatabase(self.database).locationUri}/{name.lower()}"
 
 
 def copy_tables(source: Warehouse, target: Warehouse, names: Iterable[str]) -> list[LoadReport]:
@@ -274,27 +359,54 @@ def scratch_tables(spark: SparkSession) -> FolderWarehouse:
     return FolderWarehouse(spark, scratch_folder(spark, "tables"))
 
 
-def _whole_bounds(low: float | None, high: float | None) -> tuple[int, int]:
-    """Whole numbers near a column's extremes. They only balance the parts and exclude no row."""
-    if low is None or math.isnan(low) or math.isnan(high):
-        return 0, 0
-    low, high = (min(max(bound, -(2**62)), 2**62 - 1) for bound in (low, high))
-    return math.floor(low), math.ceil(high)
+def split_order(table: DataFrame, column: str) -> list[str]:
+    """A numeric column as the table spells it, followed by the table's other numeric columns."""
+    numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
+    if column.lower() not in map(str.lower, numeric):
+        raise ValueError(f"the table has no numeric column {column}")
+    return sorted(numeric, key=lambda name: name.lower() != column.lower())
+
+
+def conform(df: DataFrame, stored: StructType) -> DataFrame:
+    """Match the stored columns by name and type. A column that the table lacks is an error."""
+    unknown = {name.lower() for name in df.columns} - {name.lower() for name in stored.names}
+    if unknown:
+        raise ValueError(f"the table has no column {', '.join(sorted(unknown))}")
+    return df.to(stored)
+
+
+def _add_batch(df: DataFrame, table_folder: str, batch: str) -> None:
+    """Write a batch where readers do not look, mark it as whole, and move its files in."""
+    staged = _batch_folder(table_folder, batch)
+    df.write.parquet(staged, mode="overwrite")
+    create_marker(df.sparkSession, f"{staged}/{_WRITTEN}")
+    _complete_batch(df.sparkSession, table_folder, batch)
+
+
+def _complete_batch(spark: SparkSession, table_folder: str, batch: str) -> bool:
+    staged = _batch_folder(table_folder, batch)
+    if is_written := _WRITTEN in child_names(spark, staged):
+        move_staged_files(spark, staged, table_folder)
+    return is_written
+
+
+def _batch_folder(table_folder: str, batch: str) -> str:
+    return f"{table_folder}/_batches/batch-{quote(batch, safe='')}"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _ready_to_overwrite(df: DataFrame, path: str | None) -> AbstractContextManager[DataFrame]:
     """Spark empties a path before it computes a row, so where that loses files, compute first."""
     if not path or not child_names(df.sparkSession, path):
         return nullcontext(df)
-    # Such a write could not be repeated after a stop, because its input would be gone.
-    if reads_from(df, path):
-        raise ValueError(f"cannot replace {path} with rows that are read from it")
+    _refuse_own_rows(df, path)
     return materialized(df)
 
 
-def _conform(df: DataFrame, stored: StructType) -> DataFrame:
-    """Match the stored columns by name and type. A column that the table lacks is an error."""
-    unknown = {name.lower() for name in df.columns} - {name.lower() for name in stored.names}
-    if unknown:
-        raise ValueError(f"the table has no column {', '.join(sorted(unknown))}")
-    return df.to(stored)
+def _refuse_own_rows(df: DataFrame, path: str) -> None:
+    """Such a write could not be repeated after a stop, because its input would have changed."""
+    if reads_from(df, path):
+        raise ValueError(f"cannot replace {path} with rows that are read from it")

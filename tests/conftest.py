@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 
 from reelgauge.session import build_session, session_settings
+from reelgauge.sources.warehouse import FolderWarehouse, scratch_database
 from tests.awkward_tables import awkward_tables
-from tests.support import LARGE_DATA_PLANS, write_tables
+from tests.support import LARGE_DATA_PLANS, embedded_database, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +52,14 @@ def large_data_plans(spark):
 def either_plan(request):
     if request.param == "large":
         request.getfixturevalue("large_data_plans")
+
+
+@pytest.fixture(params=["folder", "catalog", "jdbc"])
+def target(request, spark, tmp_path):
+    if request.param == "folder":
+        yield FolderWarehouse(spark, str(tmp_path / "tables"))
+    elif request.param == "jdbc":
+        yield embedded_database(spark, tmp_path)
+    else:
+        with scratch_database(spark) as database:
+            yield database

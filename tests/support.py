@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelgauge.session import GROUP_LIMIT_SETTING
+from reelgauge.sources.jdbc import JdbcWarehouse
 from reelgauge.sources.json_records import parse_records
 from reelgauge.sources.tables import CATALOGUE, DELIVERIES, SCHEMAS, WIKI_RECORDS, table_path
 
@@ -75,6 +76,14 @@ def write_tables(folder, **rows_by_table):
     return str(folder)
 
 
+def embedded_database(spark, tmp_path, options=None, attributes="", **settings):
+    """A new database inside the session's own process; it opens no port."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true{attributes}"
+    # Unless told otherwise, Derby stores Spark's strings as CLOBs, which it cannot compare.
+    return JdbcWarehouse(spark, url, options or {"pushDownPredicate": "false"}, **settings)
+
+
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:

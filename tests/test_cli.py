@@ -45,6 +45,9 @@ def test_a_query_takes_its_parameters_and_stores_its_result(spark, run):
         ("load-films --wiki {wiki_records} --catalogue {catalogue} --ratings {ratings}", "movies"),
         ("reload-ratings --ratings {rating_files}", "ratings"),
         ("copy --source {data} --tables station,measurement", "measurement"),
+        ("copy-in-parts --source {data} --table ratings --split-column movie_id", "ratings"),
+        ("daily-series --source {data}", "station_daily_series"),
+        ("figures --source {data} --table measurement --value tobs", "measurement_figures"),
     ],
 )
 def test_loads_fill_their_target(spark, run, command, table):
@@ -96,3 +99,13 @@ def test_films_are_loaded_from_raw_files(spark, tmp_path):
     assert rows_of(loaded.select("title", "budget", "rating_4_5")) == [("One,\nTwo", 2e6, 2)]
     bad = FolderWarehouse(spark, str(tmp_path / "quarantine")).read("bad_rating_lines")
     assert rows_of(bad.select("file_name", "bad_line")) == [("ratings", "3;9")]
+
+
+def test_a_dump_is_loaded_published_and_described(spark, run, tmp_path, capsys):
+    (tmp_path / "dump.csv").write_text('id,title\n9,"One,\nTwo"\n')
+    run(f"ingest-catalogue --catalogue {tmp_path}/dump.csv --target {{out}}")
+    run("copy --source {out} --target catalog:cli_live --tables catalogue_dump")
+    run("publish --source {out} --target catalog:cli_live --table catalogue_dump --key id")
+    assert rows_of(spark.table("cli_live.catalogue_dump_changes")) == [("9", "unchanged", 1, 1, [])]
+    run("describe --source catalog:cli_live --table catalogue_dump")
+    assert "q75" in capsys.readouterr().out

@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import json
 import math
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -19,34 +20,24 @@ from reelgauge.plans.movies.load import (
 )
 from reelgauge.plans.weather import sql as weather_sql
 from reelgauge.plans.weather.climate import run_climate_report
+from reelgauge.sources.jdbc import JdbcWarehouse
 from reelgauge.sources.tables import CATALOGUE_COLUMNS, table_path
 from reelgauge.sources.warehouse import (
     CatalogWarehouse,
     FolderWarehouse,
-    JdbcWarehouse,
     copy_in_parts,
     copy_tables,
     scratch_database,
 )
-from tests.support import assert_same_rows, frame, page, rows_of, run_sql, write_tables
-
-
-def embedded_database(spark, tmp_path, **settings):
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
-    # Derby stores Spark's strings as CLOBs, which it cannot compare.
-    return JdbcWarehouse(spark, url, {"pushDownPredicate": "false"}, **settings)
-
-
-@pytest.fixture(params=["folder", "catalog", "jdbc"])
-def target(request, spark, tmp_path):
-    if request.param == "folder":
-        yield FolderWarehouse(spark, str(tmp_path / "tables"))
-    elif request.param == "jdbc":
-        yield embedded_database(spark, tmp_path)
-    else:
-        with scratch_database(spark) as database:
-            yield database
+from tests.support import (
+    assert_same_rows,
+    embedded_database,
+    frame,
+    page,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 
 def film_inputs(folder, budget="5"):
@@ -106,6 +97,22 @@ def test_append_creates_and_then_adds(spark, target):
     assert rows_of(target.read("t")) == [(1,), (1,)]
 
 
+def test_a_named_batch_is_appended_once(spark, target):
+    rows = spark.range(6, numPartitions=3)
+    assert [target.append("t", rows, batch).rows for batch in ("a/b", "a/b", "c")] == [6, 0, 6]
+    assert_same_rows(target.read("t"), rows.union(rows))
+
+
+@pytest.mark.parametrize("step", ["create_marker", "move_staged_files"])
+def test_a_batch_that_was_stopped_is_completed(spark, tmp_path, step):
+    target, rows = FolderWarehouse(spark, str(tmp_path)), spark.range(6, numPartitions=3)
+    with mock.patch(f"reelgauge.sources.warehouse.{step}", side_effect=OSError("stopped")):
+        with pytest.raises(OSError, match="stopped"):
+            target.append("t", rows, "a")
+    target.append("t", rows, "a")
+    assert_same_rows(target.read("t"), rows)
+
+
 @pytest.mark.parametrize("write", ["replace", "reload"])
 def test_a_table_is_never_overwritten_with_itself(spark, tmp_path, write):
     folder = FolderWarehouse(spark, str(tmp_path / "my tables"))

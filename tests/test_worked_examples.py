@@ -2,7 +2,7 @@
 
 import json
 from datetime import date
-from math import inf, nan
+from math import inf, log, nan
 
 import pytest
 
@@ -422,3 +422,109 @@ def test_weather_reports(given):
             (8, 23, 7, 10.0, 40.0, 70.0, 1 / 6),
         ],
     )
+
+
+def test_selection_counts_alternate_titles_running_times_and_the_middle(given):
+    pages = [
+        page(1, url="u1", French=["Un", "Film"], Arabic=None, **{"Running time": "90 minutes"}),
+        page(1, url="u2", **{"Running time": "95 min (cut)"}),
+        page(2, **{"No. of episodes": 3, "Running time": "1 hour 5"}),
+        {"Director": "A", "Running time": "long"},
+        {"Hebrew": 7},
+    ]
+    run = given(pages=pages)
+    assert_same_rows(
+        run("wiki_selection_counts"),
+        [
+            *[("kept", 1, 1), ("duplicate", 1, 1), ("series", 1, 1)],
+            *[("no_link", 1, 0), ("no_director", 1, 0)],
+        ],
+    )
+    assert_same_rows(
+        run("wiki_alternate_titles"),
+        [
+            (1, [("Arabic", None), ("French", ["Un", "Film"])], 4),
+            *[(2, None, 4), (3, None, 4), (4, None, 2)],
+            (5, [("Hebrew", None)], 0),
+        ],
+    )
+    assert_same_rows(
+        run("alternate_title_pages"), [(1, "French", "Un Film", "u1"), (5, "Hebrew", None, None)]
+    )
+    assert_same_rows(run("running_time_format_coverage"), [(4, 1, 2, 3, 1)])
+    middle = [(1, 2, json.dumps(pages[1])), (2, 3, json.dumps(pages[2]))]
+    assert_same_rows(run("wiki_records_middle", count=2), middle)
+
+
+def test_pairs_languages_identities_and_estimated_revenues(given):
+    facts = {"Budget": "$2 million", "Release date": "July 14, 1996", "Running time": "90 minutes"}
+    run = given(
+        pages=[
+            page(1, title="Page", Language="French", url="shared", **facts),
+            page(2, Language=["French"]),
+            page(5, url="shared"),
+        ],
+        rows=[
+            film(1, title="Row", budget="10", revenue="200", runtime="88", original_language="fr"),
+            film(2, budget="100", revenue="20000", original_language="fr"),
+            film(3, budget="1000", revenue="0"),
+            {**film(5, budget="0"), "id": "3"},
+        ],
+    )
+    first = (1, "tt0000001", "Page", "Row", 90.0, 88.0, 2e6, 10, None, 200.0)
+    first += (date(1996, 7, 14), None, ["French"], "fr", None, None)
+    assert_same_rows(run("source_pairs").where("row_no = 1"), [first])
+    assert_same_rows(run("source_pairs").select("row_no"), [(1,), (2,), (4,)])
+    languages = run("source_language_counts")
+    assert_same_rows(
+        languages.select("original_language", "language", languages.columns[-1]),
+        [("fr", ["French"], 2), (None, None, 1)],
+    )
+    assert_same_rows(
+        run("film_identity_groups"),
+        [*((f"tt000000{n}", "tt0000001", 3) for n in (1, 3, 5)), ("tt0000002", "tt0000002", 1)],
+    )
+    assert_same_rows(run("revenue_gap_model"), [(3, 1000.0, 2e6, log(2), 2.0, 2)])
+
+
+def test_station_summaries_last_year_and_daily_series(given):
+    def day(number):
+        return date(2016, 8, number)
+
+    run = given(
+        readings=[
+            ("A", day(21), 1.0, None),
+            ("A", day(22), 3.0, 99.0),
+            ("A", day(22), nan, 10.0),
+            ("A", day(24), 2.0, inf),
+            ("A", day(26), None, 50.0),
+            ("A", day(28), None, None),
+            ("a", day(23), None, 7.0),
+            (None, day(23), 0.0, 0.0),
+        ]
+    )
+    assert_same_rows(
+        run("station_daily_series"),
+        [
+            ("A", day(21), True, 1.0, None, None),
+            ("A", day(22), True, None, 10.0, 0),
+            ("A", day(23), False, None, 20.0, 3),
+            ("A", day(24), True, 2.0, 30.0, 3),
+            ("A", day(25), False, None, 40.0, 3),
+            ("A", day(26), True, None, 50.0, 0),
+            ("A", day(27), False, None, None, None),
+            ("A", day(28), True, None, None, None),
+            ("a", day(23), True, None, 7.0, 0),
+        ],
+    )
+    assert_same_rows(
+        run("station_summaries"),
+        [
+            ("A", "prcp", 3, 2.0, 1.0, 1.0, 1.5, 2.0, 2.5, 3.0),
+            ("A", "tobs", 3, 53.0, 1987**0.5, 10.0, 30.0, 50.0, 74.5, 99.0),
+            ("a", "prcp", 0, *[None] * 7),
+            ("a", "tobs", 1, 7.0, None, *[7.0] * 5),
+        ],
+    )
+    last_year = run("top_station_last_year").where("tobs < 1000")
+    assert_same_rows(last_year, [("A", 4, day(26), 50.0)])
