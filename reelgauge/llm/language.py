@@ -31,7 +31,6 @@ from reelgauge.llm.arrays import (
 from reelgauge.llm.documents import uniform, valid_text
 
 UNDETERMINED = "und"
-MOST_LANGUAGES = 256
 
 # The Unicode blocks of each script, as first and last code point. Other letters form one more.
 SCRIPT_RANGES = {
@@ -81,12 +80,10 @@ def fit_languages(
 
     The model is fitted on a sample of about ``documents_per_language`` whole texts of each
     language, or on all if there are fewer. Rows with a null ``lang`` are ignored. The model takes
-    0.5 MB per language; more than ``MOST_LANGUAGES`` of them are an error.
+    0.5 MB per language.
     """
     examples = examples.where(F.col("lang").isNotNull())
-    sizes = dict(examples.groupBy("lang").count().orderBy("lang").take(MOST_LANGUAGES + 1))
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"lang holds more than {MOST_LANGUAGES} different values")
+    sizes = dict(examples.groupBy("lang").count().orderBy("lang").collect())
 
     counts = np.zeros((len(sizes), _COUNTERS))
     if sizes:

@@ -1,11 +1,12 @@
 """Toxicity scores from a weighted lexicon, matched by Aho-Corasick on folded text.
 
-Folding undoes the usual disguises: case, look-alike letters of other scripts, invisible
+Folding undoes the usual disguises: case, accents, look-alike letters of other scripts, invisible
 characters, and digits or symbols that stand for letters. The lexicon can be written by hand or
 learned from labelled documents.
 """
 
 import math
+import re
 import unicodedata
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -60,6 +61,8 @@ HARMLESS_PHRASES = (
 )
 
 _GAP, _INVISIBLE, _SPACE = 0, 1, ord(" ")
+_ACCENT = re.compile("[\u0300-\u036f]")
+_INNER_EXCLAMATION = re.compile(r"!(?<=\w!)(?=\w)")
 _STEM_LENGTHS = range(4, 9)
 _MOST_VOTES_FOR_A_WORD = 2
 _MOST_VOTES_FOR_A_STEM = 6
@@ -103,7 +106,6 @@ def fit_lexicon(
     labels: DataFrame,
     *,
     documents_per_label: int = 8_000,
-    most_entries: int = 20_000,
     known: Mapping[str, float] | None = None,
     exceptions: Sequence[str] = HARMLESS_PHRASES,
     seed: int = 0,
@@ -111,8 +113,8 @@ def fit_lexicon(
     """Learn a lexicon from documents and their ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
     It is fitted on a sample of about ``documents_per_label`` whole documents of each label, or on
-    all if there are fewer, and holds the ``most_entries`` most telling words and stems. An entry's
-    weight is the probability that it marks toxic text rather than occurring there by chance.
+    all if there are fewer, and holds every telling word and stem of that sample. An entry's weight
+    is the probability that it marks toxic text rather than occurring there by chance.
 
     ``known`` entries, in folded spelling, start from their given weight, which lies strictly
     between 0 and 1; the labels may raise or overturn it. Null labels are ignored, and of an id's
@@ -138,7 +140,7 @@ def fit_lexicon(
         return Lexicon(known, exceptions)
 
     base_rate = all_toxic / (all_toxic + all_clean)
-    lexicon = Lexicon(_weights(counts, base_rate, known, most_entries), exceptions)
+    lexicon = Lexicon(_weights(counts, base_rate, known), exceptions)
 
     # The line is drawn a third of the way from a typical clean document to a typical toxic one.
     densities = examples.select("toxic", _density("text", lexicon).alias("density"))
@@ -164,9 +166,10 @@ def fold_texts(texts: Sequence[str]) -> list[str]:
 
 
 def _fold_character(character: str) -> int:
-    if unicodedata.category(character) == "Cf":
+    if unicodedata.category(character) == "Cf" or _ACCENT.match(character):
         return _INVISIBLE
-    plain = unicodedata.normalize("NFKC", character)
+    bare = _ACCENT.sub("", unicodedata.normalize("NFKD", character))
+    plain = bare if bare.isascii() else unicodedata.normalize("NFKC", character)
     plain = plain if len(plain) == 1 else character
     if plain not in SUBSTITUTIONS and unicodedata.category(plain)[0] not in "LMN":
         return _GAP
@@ -221,12 +224,19 @@ def _density(text: Column | str, lexicon: Lexicon) -> Column:
         length = folded.count(" ") + 1 + lexicon.padding_words
         return sum(heaviest.values()) / length**lexicon.length_exponent
 
-    return map_texts(valid_text(text), lambda texts: [*map(density, fold_texts(texts))], "double")
+    def densities(texts: list[str]) -> list[float]:
+        found = [*map(density, fold_texts(texts))]
+        # Inside a word, "!" may be an i or a missing space, so both readings are tried.
+        for place, own in enumerate(texts):
+            if _INNER_EXCLAMATION.search(own):
+                (other,) = fold_texts([_INNER_EXCLAMATION.sub("i", own)])
+                found[place] = max(found[place], density(other))
+        return found
 
+    return map_texts(valid_text(text), densities, "double")
 
-def _weights(
-    counts: DataFrame, base_rate: float, known: Mapping[str, float], most_entries: int
-) -> dict[str, float]:
+
+def _weights(counts: DataFrame, base_rate: float, known: Mapping[str, float]) -> dict[str, float]:
     """The probabilities of the telling entries, from their ``toxic`` and ``clean`` votes."""
     # A neutral entry has its votes from toxic documents at the base rate; a toxic one nearly all.
     toxic_rate = _PURITY + (1 - _PURITY) * base_rate
@@ -248,9 +258,9 @@ def _weights(
         .join(branches, "entry", "left")
         .where(~is_stem | (evidence(*others) > 0))
         .select("entry", "evidence")
-        .orderBy(F.desc("evidence"), "entry")
-        .take(most_entries)
+        .collect()
     )
+    learned.sort(key=lambda row: (-row.evidence, row.entry))
     seen = counts.where(entry.isin(*known)).select("entry", "evidence").collect()
 
     weights = {}

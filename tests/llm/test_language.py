@@ -96,6 +96,14 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
     assert [tuple(result) for result in found] == [("und", 0.0, [])] * 4
 
 
+def test_any_number_of_languages_is_learned_and_a_tie_goes_to_the_first_name(spark):
+    texts = [prose(random.Random(number), 30) for number in range(260)]
+    rows = [(number, text, f"l{number}") for number, text in enumerate(texts)]
+    model = fit_languages(documents(spark, [*rows, (999, texts[7], "a twin")]))
+    found = identify(spark, model, [texts[259], texts[7]])
+    assert [result.lang for result in found] == ["l259", "a twin"]
+
+
 def test_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
     found = dict(

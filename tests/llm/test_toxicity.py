@@ -1,6 +1,7 @@
 """The insults and their disguises in this file are made up for the tests."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -40,7 +41,7 @@ def scores(spark, lexicon, texts):
         ("id\u200bi\u00adot", "idiot"),
         ("tr@$h trash$$$ $cum", "trash trash scum"),
         ("in 1907 for $5", "in 1907 for 5"),
-        ("Café", "café"),
+        ("ídiot i\u0301diot Café 한글", "idiot idiot cafe 한글"),
         ("", ""),
     ],
 )
@@ -54,6 +55,8 @@ def test_scores_follow_the_weight_per_word(spark):
         "idiot idiot, trash and more": 2.5 / 5,
         "idiotic trashy closer": 0,
         "you 1osers": 1 / 2,
+        "you id!ot": 1 / 2,
+        "stop!idiot": 1 / 2,
         "oh, shut\nup": 0.5 / 3,
         "the Trash-can is trash": 0.5 / 5,
         "": 0,
@@ -63,6 +66,53 @@ def test_scores_follow_the_weight_per_word(spark):
     assert scores(spark, LEXICON, list(densities)) == pytest.approx(expected)
 
 
+def test_scores_equal_a_naive_scan(spark):
+    rng = random.Random(3)
+    words = "a ab abc abd b ba cab c".split()
+    weights = {"ab": 0.3, "ab*": 0.2, "abc": 0.9, "b c": 0.6, "b": 0.1, "c a b*": 0.7}
+    lexicon = Lexicon(weights, ["ab b", "a b c"], 0.1, padding_words=5, length_exponent=0.8)
+
+    def matches(entry, text, at):
+        found = " ".join(text[at : at + len(entry.split())])
+        return found.startswith(entry[:-1]) if entry.endswith("*") else found == entry
+
+    def naive_score(text):
+        spans = [
+            (at, at + len(phrase.split()))
+            for phrase in lexicon.exceptions
+            for at in range(len(text))
+            if matches(phrase, text, at)
+        ]
+
+        def counts(entry, at):
+            is_excused = any(start <= at <= end - len(entry.split()) for start, end in spans)
+            return matches(entry, text, at) and not is_excused
+
+        total = sum(max(w * counts(e, at) for e, w in weights.items()) for at in range(len(text)))
+        return 1 - (1 - THRESHOLD) ** (total / (len(text) + 5) ** 0.8 / 0.1)
+
+    texts = [rng.choices(words, k=rng.randint(0, 40)) for _ in range(400)]
+    found = scores(spark, lexicon, [rng.choice([" ", ", ", "\n"]).join(text) for text in texts])
+    assert found == pytest.approx(list(map(naive_score, texts)))
+
+
+def test_a_score_exactly_at_the_threshold_is_toxic(spark):
+    at_threshold, below = "idiot" + " word" * 9, "idiot" + " word" * 10
+    assert scores(spark, LEXICON, [at_threshold]) == pytest.approx([THRESHOLD], abs=1e-15)
+    kept = remove_toxic(documents(spark, [at_threshold, below]), LEXICON)
+    assert [row.text for row in kept.collect()] == [below]
+
+
+def test_every_telling_word_is_learned_however_many_there_are(spark):
+    rng = random.Random(5)
+    insults = ["".join(letters) for letters in product("бгджзилпфцчшщъыьэюяγδζθλξπσφω", repeat=3)]
+    texts = [" ".join(rng.sample(insults, len(insults)) * 2) for _ in range(6)]
+    texts += [prose(rng, 9_000) for _ in range(20)]
+    labels = frame(spark, LABELS, [(doc_id, int(doc_id < 6)) for doc_id in range(len(texts))])
+    lexicon = fit_lexicon(documents(spark, texts), labels)
+    assert set(fold_texts(insults)) <= set(lexicon.weights) and len(lexicon.weights) > 20_000
+
+
 def test_the_end_of_a_very_long_text_counts(spark):
     assert scores(spark, LEXICON, ["fine " * 100_000 + "idiot " * 20_000])[0] > THRESHOLD
 
