@@ -7,7 +7,6 @@ that reach the bound need to be aligned. The alignment is local: a passage may s
 its item.
 """
 
-import logging
 import math
 import re
 from collections.abc import Iterator
@@ -15,7 +14,7 @@ from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgauge.llm.arrays import (
@@ -31,11 +30,9 @@ from reelgauge.llm.arrays import (
 from reelgauge.llm.documents import id_and_text, join_documents, valid_text
 from reelgauge.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 _SPACE = ord(" ")
 _FOLDED = CharacterMap(lambda letter: ord(letter.lower()[0]) if letter.isalnum() else _SPACE)
-_MATCHES = "array<struct<item_id:bigint, start:int, end:int, similarity:double>>"
+_MATCHES = "array<struct<piece_id:bigint, start:int, end:int, similarity:double>>"
 # Scripts whose words spaces do not delimit: Thai, Lao, Burmese, Khmer, Chinese, Japanese, Korean.
 _UNSPACED = re.compile(
     "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u9fff\uac00-\ud7a3\uf900-\ufaff"
@@ -67,80 +64,84 @@ def benchmark_matches(
     A passage is any stretch of an item, wherever it starts, of at least ``passage_chars`` and under
     twice as many, or the whole of a shorter item. A longer quote within ``error_rate`` always holds
     a passage within that rate. A passage of ``m`` characters matches with up to ``error_rate * m``
-    edits, but fewer than ``m // gram_size``, which is as far as the lemma reaches.
+    edits, but fewer than ``m // gram_size``, which is as far as the lemma reaches. Items under
+    ``least_chars`` are sought with shorter grams, and those too short for any edit match only as
+    whole words. Only an item without a letter or digit matches nothing.
 
-    An item under ``least_chars`` matches only whole, exactly and not as part of a word. If it also
-    has under ``least_words``, like "yes" or "42", it would flag unrelated documents and is not
-    sought; a warning counts such items, and :func:`unsought_items` lists them.
+    Returns ``doc_id``, ``item_id``, ``start`` and exclusive ``end`` in code points of the original
+    text, ``similarity`` (1 less the edits per character of the best passage) and ``is_short``. That
+    marks an item under ``least_chars`` and ``least_words``, like "yes" or "42", which unrelated
+    documents may hold too; in scripts such as Chinese, two characters count as a word.
 
-    Returns ``doc_id``, ``item_id`` (the lowest one, if items share a whole piece), ``start`` and
-    exclusive ``end`` in code points of the original text, and ``similarity`` (1 less the edits
-    per character of the best passage). Every text of a repeated id is searched, so that none of
-    them can carry a passage through. A span may overhang a partial quote by what the edits allow.
+    Overlapping matches of an item are one row, and a span may overhang a partial quote by what the
+    edits allow. Every text of a repeated id is searched, so that none can carry a passage through.
 
-    Long items are indexed in pieces that overlap by the longest passage. The index of a scan holds
-    about ``passages_per_scan`` items or pieces; more take further scans. Within a scan, overlapping
-    matches of an item are one row.
+    Long items are indexed in pieces that overlap by the longest passage, and a piece that items
+    share is sought once. A scan of the documents seeks about ``passages_per_scan`` pieces, which
+    bounds the index and changes no result.
     """
     if not 0 <= error_rate < 1 or not 0 < gram_size <= least_chars <= passage_chars:
         raise ValueError("need 0 <= error_rate < 1, 0 < gram_size <= least_chars <= passage_chars")
-    if left := unsought_items(benchmark, least_chars=least_chars, least_words=least_words).count():
-        log.warning("%d benchmark items are too short to identify and are not sought", left)
     cut = partial(_cut_pieces, passage_chars, least_chars, least_words)
-    passage = F.explode(map_texts(valid_text("text"), cut, "array<string>"))
-    passages = materialize(
-        benchmark.select(F.col("item_id").cast("bigint"), passage.alias("passage"))
-        .groupBy("passage")
-        .agg(F.min("item_id").alias("item_id"))
+    cut = map_texts(valid_text("text"), cut, "array<struct<piece:string, is_short:boolean>>")
+    owners = materialize(
+        benchmark.select(F.col("item_id").cast("bigint"), F.inline(cut))
+        .distinct()
+        .withColumn("piece_id", F.xxhash64("piece"))
     )
-    docs = id_and_text(docs)
-    scans = math.ceil(passages.count() / passages_per_scan)
+    docs, pieces = id_and_text(docs), owners.select("piece", "piece_id").distinct()
+    scans = math.ceil(pieces.count() / passages_per_scan)
     found = [docs.limit(0).select("doc_id", F.inline(F.lit(None).cast(_MATCHES)))]
     for scan in range(scans):
-        sought = passages.where(F.pmod(F.xxhash64("passage"), F.lit(scans)) == scan).collect()
-        if sought:
-            short = {piece: item_id for piece, item_id in sought if len(piece) < least_chars}
-            indexes = [_ShortItemIndex(short)] if short else []
-            if long := {piece: item_id for piece, item_id in sought if piece not in short}:
-                indexes.append(_PassageIndex(long, gram_size, error_rate, passage_chars))
+        if sought := dict(pieces.where(F.pmod("piece_id", F.lit(scans)) == scan).collect()):
+            indexes = _indexes(sought, gram_size, error_rate, least_chars, passage_chars)
             matches = F.inline_outer(map_texts("text", partial(_search_all, indexes), _MATCHES))
             found.append(materialize(docs.select("doc_id", matches).where("start IS NOT NULL")))
-    return reduce(DataFrame.union, found).distinct()
+    return _merge_by_item(reduce(DataFrame.union, found).join(owners.drop("piece"), "piece_id"))
 
 
-def unsought_items(
-    benchmark: DataFrame, *, least_chars: int = 20, least_words: int = 3
+def contamination_report(
+    docs: DataFrame, matches: DataFrame, *, short_items_count: bool = False
 ) -> DataFrame:
-    """The rows that :func:`benchmark_matches` does not seek: null, blank or under both limits.
+    """One row per document: ``contaminated``, its best ``similarity`` or 0, and all ``matches``.
 
-    In scripts such as Chinese, two characters count as a word.
+    The first two ignore matches that are marked as short, unless ``short_items_count``.
     """
-
-    def are_sought(texts: list[str]) -> list[bool]:
-        return [bool(_sought_text(text, least_chars, least_words)) for text in texts]
-
-    return benchmark.where(~map_texts(valid_text("text"), are_sought, "boolean"))
-
-
-def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """One row per document: ``contaminated``, its best ``similarity`` or 0, and its ``matches``."""
-    match = F.struct("start", "end", "item_id", "similarity")
+    match = F.struct("start", "end", "item_id", "similarity", "is_short")
+    counts = ~F.col("is_short") | F.lit(short_items_count)
     found = matches.groupBy("doc_id").agg(
-        F.max("similarity").alias("similarity"),
+        F.max(F.when(counts, F.col("similarity"))).alias("similarity"),
         F.sort_array(F.collect_list(match)).alias("matches"),
     )
     everyone = id_and_text(docs).select("doc_id").distinct()
     return everyone.join(found, "doc_id", "left").select(
         "doc_id",
-        F.col("matches").isNotNull().alias("contaminated"),
+        F.col("similarity").isNotNull().alias("contaminated"),
         F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
         F.coalesce("matches", F.array()).alias("matches"),
     )
 
 
-def remove_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """The rows, unchanged, of the documents without a match."""
-    return join_documents(docs, matches.select("doc_id").distinct(), "anti")
+def remove_contaminated(
+    docs: DataFrame, matches: DataFrame, *, short_items_count: bool = False
+) -> DataFrame:
+    """The rows, unchanged, of the documents that :func:`contamination_report` finds clean."""
+    counted = matches if short_items_count else matches.where("NOT is_short")
+    return join_documents(docs, counted.select("doc_id").distinct(), "anti")
+
+
+def _merge_by_item(matches: DataFrame) -> DataFrame:
+    keys = ["doc_id", "item_id", "is_short"]
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start"))
+    return (
+        matches.withColumn("opens", opens)
+        .withColumn("start", F.max("opens").over(in_order))
+        .groupBy(*keys, "start")
+        .agg(F.max("end").alias("end"), F.max("similarity").alias("similarity"))
+        .select("doc_id", "item_id", "start", "end", "similarity", "is_short")
+    )
 
 
 def _fold(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -151,27 +152,36 @@ def _fold(text: str) -> tuple[np.ndarray, np.ndarray]:
     return codes[kept], kept
 
 
-def _sought_text(text: str, least_chars: int, least_words: int) -> str:
-    """An item as it is compared, or nothing if it is too short to identify."""
-    item = text_of(_fold(text)[0]).strip()
-    if len(item) >= least_chars:
-        return item
-    spaced = sum(any(map(str.isalnum, word)) for word in _UNSPACED.sub(" ", text).split())
-    return item if spaced + len(_UNSPACED.findall(item)) / 2 >= least_words else ""
-
-
 def _cut_pieces(
     passage_chars: int, least_chars: int, least_words: int, texts: list[str]
-) -> list[list[str]]:
+) -> list[list[tuple[str, bool]]]:
     """Each folded item in pieces of bounded length, such that every passage lies whole in one."""
     size, overlap = 6 * passage_chars, 2 * passage_chars
 
-    def pieces(item: str) -> list[str]:
+    def pieces(text: str) -> list[tuple[str, bool]]:
+        item = text_of(_fold(text)[0]).strip()
+        spaced = sum(any(map(str.isalnum, word)) for word in _UNSPACED.sub(" ", text).split())
+        words = spaced + len(_UNSPACED.findall(item)) / 2
+        is_short = len(item) < least_chars and words < least_words
         starts = range(0, max(len(item) - overlap, 1), size - overlap)
-        return [item[start : start + size] for start in starts]
+        return [(item[start : start + size], is_short) for start in starts if item]
+
+    return list(map(pieces, texts))
+
 
-    items = (_sought_text(text, least_chars, least_words) for text in texts)
-    return [pieces(item) if item else [] for item in items]
+def _indexes(
+    sought: dict[str, int], gram_size: int, error_rate: float, least_chars: int, passage_chars: int
+) -> list:
+    """An index for each kind of piece: too short for an edit, short, and of usual length."""
+    exact, short, usual, short_gram = {}, {}, {}, min(gram_size, _SHORT_GRAM)
+    for piece, piece_id in sought.items():
+        allows_an_edit = len(piece) * error_rate + 1e-9 >= 1 and len(piece) >= 2 * short_gram
+        kind = usual if len(piece) >= least_chars else short if allows_an_edit else exact
+        kind[piece] = piece_id
+    indexes = [_ShortItemIndex(exact)] if exact else []
+    for kind, size, chars in ((short, short_gram, least_chars), (usual, gram_size, passage_chars)):
+        indexes += [_PassageIndex(kind, size, error_rate, chars)] if kind else []
+    return indexes
 
 
 def _search_all(indexes: list, texts: list[str]) -> list[list[tuple]]:
@@ -234,15 +244,16 @@ class _PassageIndex:
         self.lengths, self.error_rate = np.array([len(piece) for piece in pieces]), error_rate
         self.shortest = np.minimum(self.lengths, passage_chars)
         self.longest = np.minimum(self.lengths, 2 * passage_chars - 1)
-        sizes = np.arange(self.longest.max() + 1)
+        sizes = np.arange(2 * passage_chars)
         self.budget_of = np.minimum((sizes * error_rate + 1e-9).astype(int), sizes // gram_size - 1)
         shared = sizes + 1 - gram_size * (self.budget_of + 1)
         # The widest band and the lowest bound among a piece's passages hold for all of them.
         self.budgets = self.budget_of[self.longest]
         limits = zip(self.shortest, self.longest + 1)
         self.needed = np.array([shared[low:high].min() for low, high in limits])
-        self.band_step = int(self.budgets.max()) + 1
-        self.reach = int(self.lengths.max()) + self.band_step
+        # The bands lie on one grid, so a piece's matches do not depend on the other pieces.
+        self.band_step = int(self.budget_of[-1]) + 1
+        self.reach = (math.ceil(self.lengths.max() / self.band_step) + 1) * self.band_step
         self.codes = np.stack([np.pad(codes, (0, self.reach - len(codes))) for codes in pieces])
 
         counts = self.lengths - gram_size + 1

@@ -85,7 +85,7 @@ def test_a_partial_quote_is_found_at_every_offset(spark):
     ]
     texts = [f"{'x' * 30}{quote[:size]}{'y' * 30}" for size in (100, 89) for _, quote in quotes]
     matches = benchmark_matches(documents(spark, texts), frame(spark, BENCHMARK, enumerate(items)))
-    expected = [(doc_id, item_id, 30, 130, 1.0) for doc_id, (item_id, _) in enumerate(quotes)]
+    expected = [(doc_id, item, 30, 130, 1.0, False) for doc_id, (item, _) in enumerate(quotes)]
     assert sorted(map(tuple, matches.collect())) == expected
 
 
@@ -144,7 +144,7 @@ def test_no_match_is_lost_at_a_window_edge_or_among_very_many_hits(monkeypatch):
     assert index.search([item[:25], item[25:]]) == [[], []]
 
 
-def test_short_distinctive_items_match_whole_and_the_others_are_counted(spark, caplog):
+def test_all_short_items_are_sought_and_the_caller_decides_which_count(spark):
     # Made-up questions and answers.
     chinese, japanese = "世界上海拔最高的淡水湖位于哪一个国家呢", "日本の首都はどこ"
     long = "Which river flows through the most countries?"
@@ -154,20 +154,40 @@ def test_short_distinctive_items_match_whole_and_the_others_are_counted(spark, c
         f"問{japanese}ですか",
         f"😀 WHO wrote -- Hamlet? {long}",
         "x" * 65_530 + " who wrote hamlet",
-        f"yes 北京 who wrote hamlets {chinese[:-1]}",
+        "yes 北京 eyes, Avogadro constant",
+        "who wrate hamlet, but not who wrate hemlet",
         "",
     ]
-    benchmark = frame(spark, BENCHMARK, enumerate(items))
-    matches = benchmark_matches(documents(spark, texts), benchmark)
+    docs = documents(spark, texts)
+    benchmark = frame(spark, BENCHMARK, enumerate([*items, "Avogadro constant"]))
+    matches = benchmark_matches(docs, benchmark)
     assert sorted(map(tuple, matches.collect())) == [
-        (0, 0, 2, 21, 1.0),
-        (1, 1, 1, 9, 1.0),
-        (2, 2, 2, 21, 1.0),
-        (2, 3, 23, 67, 1.0),
-        (3, 2, 65_531, 65_547, 1.0),
+        (0, 0, 2, 21, 1.0, False),
+        (1, 1, 1, 9, 1.0, False),
+        (2, 2, 2, 21, 1.0, False),
+        (2, 3, 23, 67, 1.0, False),
+        (3, 2, 65_531, 65_547, 1.0, False),
+        (4, 4, 0, 3, 1.0, True),
+        (4, 5, 4, 6, 1.0, True),
+        (4, 8, 13, 30, 1.0, True),
+        (5, 2, 0, 16, 15 / 16, False),
     ]
-    assert "4 benchmark items are too short" in caplog.text
-    assert sorted(by_id(decontamination.unsought_items(benchmark), "item_id")) == [4, 5, 6, 7]
+    for short_items_count, clean in ((False, [4, 6]), (True, [6])):
+        choice = {"short_items_count": short_items_count}
+        assert sorted(by_id(remove_contaminated(docs, matches, **choice))) == clean
+        report = contamination_report(docs, matches, **choice)
+        assert sorted(by_id(report.where("NOT contaminated"))) == clean
+
+
+@pytest.mark.parametrize("passages_per_scan", [1, 100])
+def test_items_that_share_pieces_all_match_once_in_any_number_of_scans(spark, passages_per_scan):
+    item = prose(random.Random(8), 250)
+    benchmark = frame(spark, BENCHMARK, [(10, item), (11, item), (11, item), (12, item[:41])])
+    docs = documents(spark, [f"123 {item} 456"])
+    matches = benchmark_matches(docs, benchmark, passages_per_scan=passages_per_scan)
+    ends = {10: len(item), 11: len(item), 12: len(item[:41].strip())}
+    expected = [(0, item_id, 4, 4 + end, 1.0, False) for item_id, end in ends.items()]
+    assert sorted(map(tuple, matches.collect())) == expected
 
 
 def test_odd_and_empty_tables(spark):
