@@ -7,7 +7,7 @@ from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# What the markup itself says about a part of the page.
+# What the markup itself says about a part of the page. Only tags and roles can make it furniture.
 UNMARKED, MAIN, ARTICLE, HEADER, FURNITURE = ZONES = range(5)
 
 BLOCK_TAGS = """address article aside blockquote caption center dd details dialog div dl dt fieldset
@@ -15,7 +15,7 @@ BLOCK_TAGS = """address article aside blockquote caption center dd details dialo
     section summary table td th tr ul""".split()
 _BLOCK_TAGS = frozenset(BLOCK_TAGS)
 CONTAINERS = frozenset(["", *"article aside div footer form header main nav section td".split()])
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNREAD_TAGS = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
@@ -30,27 +30,39 @@ _IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Tags, roles and words of class names that announce a zone; the first zone that fits is taken.
-_ZONE_WORDS = {
-    FURNITURE: frozenset(
-        """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb
-        breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
-        dialog disclaimer discussion disqus foot footer form gdpr login masthead menu modal nav
-        navbar navigation newsletter notice pager pagination popup promo recommended related replies
-        reply respond search share side sidebar signup social sponsor sponsored subscribe tags
-        toolbar topbar widget""".split()
-    ),
-    HEADER: frozenset(["header"]),
+# Words of class names and ids that hint at furniture: some mean little else on the web, and others
+# are as likely to be an article's subject. A hint is an input of the labeller and decides nothing.
+FURNITURE_WORDS = frozenset(
+    """ad ads adsbygoogle advert advertisement adverts aside banner breadcrumb breadcrumbs comment
+    comments disqus feedback footer gdpr header login masthead modal nav navbar pager pagination
+    popup promo replies reply respond sidebar signup sponsored subscribe toolbar topbar
+    widget""".split()
+)
+EVERYDAY_WORDS = frozenset(
+    """advertising alert consent cookie cookies copyright dialog disclaimer discussion foot form
+    menu navigation newsletter notice recommended related search share side social sponsor
+    tags""".split()
+)
+HINT_WORDS = FURNITURE_WORDS | EVERYDAY_WORDS
+_CONTENT_WORDS = {
     ARTICLE: frozenset(["article", "entry", "post", "story"]),
     MAIN: frozenset(["content", "main"]),
 }
-# Zone words that are run together with a place or a shape, as in "mainnav" and "commentlist".
+# Such words run together with a place or a shape, as in "mainnav" and "commentlist".
 _RUN_ON_NAME = re.compile(
     "(?:bottom|global|left|main|page|primary|reader|right|site|sub|top|user)?"
-    f"({'|'.join(sorted(frozenset().union(*_ZONE_WORDS.values())))})"
+    f"({'|'.join(sorted(HINT_WORDS.union(*_CONTENT_WORDS.values())))})"
     "(?:area|bar|block|body|box|container|links|list|section|slot|unit|wrap|wrapper)?"
 )
-_ZONE_TAGS = frozenset(["aside", "footer", "header", "nav"])
+_FURNITURE_TAGS = frozenset(["aside", "dialog", "footer", "menu", "nav"])
+# ARIA roles, each with the element that has it by nature.
+_TAG_OF_ROLE = {
+    "banner": "header",
+    "complementary": "aside",
+    "contentinfo": "footer",
+    "dialog": "dialog",
+    "navigation": "nav",
+}
 _CUT_OFF_TAG = re.compile(r"</?[a-zA-Z][^>]*\Z")
 _MODIFIER_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -59,7 +71,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(eq=False, repr=False)
 class Element:
-    """``tag`` is what the element acts as, and ``end_tag`` the name by which the page closes it."""
+    """``tag`` is what the element acts as, and ``end_tag`` the name by which the page closes it.
+
+    ``is_anchor`` says that only an id names it, as the target of a link. Its ``suspect`` is the
+    nearest element around it, or itself, that is a form or has a name that hints at furniture.
+    """
 
     tag: str
     end_tag: str = ""
@@ -67,7 +83,10 @@ class Element:
     names: tuple[str, ...] = ()
     depth: int = 0
     unread: bool = False
+    role: str | None = None
+    is_anchor: bool = False
     zone: int = UNMARKED
+    suspect: "Element | None" = None
 
 
 class Block(NamedTuple):
@@ -132,6 +151,8 @@ class _BlockReader(HTMLParser):
             return
         parent, names = self._open, _names(tag, given)
         self._open = Element(acts_as, tag, parent, names, parent.depth + 1, unread or parent.unread)
+        self._open.role = given.get("role")
+        self._open.is_anchor = bool(given.get("id")) and not given.get("class")
         self._open_tags[tag] += 1
         self.elements.append(self._open)
 
@@ -163,7 +184,7 @@ class _BlockReader(HTMLParser):
         """Outside running text, a custom element or an inline one named as furniture is a block."""
         if self._open.tag not in CONTAINERS:
             return False
-        stands_apart = "-" in tag or not _ZONE_WORDS[FURNITURE].isdisjoint(_names(tag, attributes))
+        stands_apart = "-" in tag or not HINT_WORDS.isdisjoint(_names(tag, attributes))
         return stands_apart and not any(map(str.strip, self._pieces))
 
     def _close_element(self) -> str:
@@ -184,42 +205,48 @@ def _names(tag: str, attributes: dict) -> tuple[str, ...]:
 @lru_cache(maxsize=4_096)
 def _name_words(names: str) -> tuple[str, ...]:
     words = (word.lower() for word in _NAME_WORD.findall(_MODIFIER_CLASS.sub("", names)))
-    return tuple(match[1] if (match := _RUN_ON_NAME.fullmatch(word)) else word for word in words)
+    return tuple(map(_core_word, words))
+
+
+def _core_word(word: str) -> str:
+    match = word not in HINT_WORDS and _RUN_ON_NAME.fullmatch(word)
+    return match[1] if match else word
 
 
 def _settle_zones(page: Page) -> None:
-    """Give each element its own zone or its parent's, whichever says more."""
+    """Give each element its suspect, and its own zone or its parent's, whichever says more."""
     title, main = (next((e for e in page.elements if e.tag == tag), None) for tag in ("h1", "main"))
-    above_title = _path(title)
-    story = next((element for element in above_title if element.tag == "article"), None)
-    # A form or box that holds the content only wraps it, even if its name speaks of a sidebar.
-    wrappers = {*_path(main), *_path(story)}
-    if page.blocks:
-        first, last = page.blocks[0].element, page.blocks[-1].element
-        wrappers |= set(above_title).intersection(_path(first), _path(last))
+    story = next((element for element in path_of(title) if element.tag == "article"), None)
+    around_content = {*path_of(main), *path_of(story)}
 
     for element in page.elements[1:]:
         own, inherited = _announced_zone(element), element.parent.zone
-        if own >= HEADER and element in wrappers and element.tag not in _ZONE_TAGS:
-            own = ARTICLE if element is story else UNMARKED
-        elif own == HEADER and inherited not in (ARTICLE, HEADER):
+        in_article = inherited in (ARTICLE, HEADER)
+        element.suspect = element.parent.suspect
+        if own < HEADER and in_article and "header" in element.names:
+            own = HEADER
+        elif element.tag == "form" or not HINT_WORDS.isdisjoint(element.names):
+            element.suspect = element
+        if own == HEADER and not in_article:
             own = FURNITURE
-        elif element.tag == "article" and story and element not in wrappers:
+        elif element.tag == "article" and story and element not in around_content:
             # Beside the article that has the title, others are teasers or readers' comments.
             own = FURNITURE
         element.zone = max(own, inherited)
-        if element.zone == HEADER and element.tag in _HEADINGS:
+        if element.zone == HEADER and element.tag in HEADINGS:
             element.zone = ARTICLE
 
 
 def _announced_zone(element: Element) -> int:
-    for zone, known in _ZONE_WORDS.items():
-        if element.tag in known or not known.isdisjoint(element.names):
-            return zone
-    return UNMARKED
+    tag = _TAG_OF_ROLE.get(element.role, element.tag)
+    if tag in _FURNITURE_TAGS or tag == "header":
+        return HEADER if tag == "header" else FURNITURE
+    names = element.names if HINT_WORDS.isdisjoint(element.names) else ()
+    zones = (zone for zone, words in _CONTENT_WORDS.items() if not words.isdisjoint([tag, *names]))
+    return next(zones, UNMARKED)
 
 
-def _path(element: Element | None) -> list[Element]:
+def path_of(element: Element | None) -> list[Element]:
     """An element and all that hold it, innermost first."""
     path = []
     while element:

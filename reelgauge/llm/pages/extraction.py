@@ -1,7 +1,7 @@
 """Main-text extraction: a bidirectional LSTM labels each block in the context of its whole page.
 
 No hand-made labels are needed. The labeller learns from the pages of a corpus that mark their one
-article, and from the corpus's paragraphs set again in layouts with and without such marks.
+article, and from the corpus's paragraphs set again in layouts with true, false and no such marks.
 """
 
 import random
@@ -53,7 +53,7 @@ def train_labeller(
     labelled = [(page, _labels_from_markup(page)) for page in read if _marks_one_article(page)]
 
     blocks = (block for page in read for block in page.blocks if block.element.zone < HEADER)
-    prose = [block.text for block in blocks if block.link_share < 0.5]
+    prose = [block.text for block in blocks if block.link_share < 0.5 and not block.element.suspect]
     prose = prose or [" ".join(["text"] * 3**power) + "." for power in range(5)]
     chooser = random.Random(seed)
     for _ in range(layouts):
@@ -75,7 +75,8 @@ def main_text(html: Column | str, labeller: SequenceLabeller) -> Column:
     """The blocks of a whole page that the labeller keeps, in page order, between two line feeds.
 
     Character references are decoded, and white space inside a block becomes one space. A page that
-    is null, empty or without main text gives the empty string. Rows do not affect each other.
+    is null, empty or without main text gives the empty string. A block with even odds is left out.
+    Rows do not affect each other.
     """
     return map_texts(valid_text(html), partial(_extract, labeller), "string")
 
@@ -104,10 +105,15 @@ def _marks_one_article(page: Page) -> bool:
 
 
 def _labels_from_markup(page: Page) -> list[float]:
-    """1 inside the article and 0 outside, but open for a title outside it or a bare link inside."""
+    """1 inside the article and 0 outside, but open where that is in doubt.
+
+    So are a title outside it, and a bare link or a box with a suspicious name inside.
+    """
     labels = []
     for _, element, link_share, _ in page.blocks:
-        inside = element.zone == ARTICLE
-        is_open = link_share > 0.8 if inside else element.zone < ARTICLE and element.tag == "h1"
+        if inside := element.zone == ARTICLE:
+            is_open = link_share > 0.8 or (element.suspect and element.suspect.zone == ARTICLE)
+        else:
+            is_open = element.zone < ARTICLE and element.tag == "h1"
         labels.append(np.nan if is_open else float(inside))
     return labels

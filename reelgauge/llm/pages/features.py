@@ -12,10 +12,15 @@ from reelgauge.llm.pages.blocks import (
     ARTICLE,
     BLOCK_TAGS,
     CONTAINERS,
+    EVERYDAY_WORDS,
     FURNITURE,
+    FURNITURE_WORDS,
+    HEADINGS,
+    HINT_WORDS,
     ZONES,
     Element,
     Page,
+    path_of,
 )
 
 # A path is a set of bits: the tags above a block, their hashed names, its own tag and its zone.
@@ -25,8 +30,9 @@ _OWN_TAG_SHIFT = len(BLOCK_TAGS) + _NAME_BUCKETS
 _ZONE_SHIFT = _OWN_TAG_SHIFT + len(BLOCK_TAGS)
 _PATH_BYTES = math.ceil((_ZONE_SHIFT + len(ZONES)) / 8)
 _WORD_BUCKETS = 128
-_SHAPE_FIGURES = 10
-WIDTH = 8 * _PATH_BYTES + _WORD_BUCKETS + _SHAPE_FIGURES
+_SHAPE_FIGURES = 11
+_SUSPECT_FIGURES = 16
+WIDTH = 8 * _PATH_BYTES + _WORD_BUCKETS + _SHAPE_FIGURES + _SUSPECT_FIGURES
 
 _LETTERS = CharacterMap(lambda letter: ord(letter.lower()[0]) if letter.isalpha() else 0)
 
@@ -43,14 +49,20 @@ def describe_blocks(page: Page) -> list[Description]:
         paths[element] = path
         containers[element] = element if element.tag in CONTAINERS else containers[element.parent]
 
-    prose, titled = Counter(), None
+    suspects, prose = _Suspects(page), Counter()
     for text, element, link_share, _ in page.blocks:
         if element.zone != FURNITURE:
-            prose[containers[element]] += len(text) * (1 - link_share)
-            if not titled and element.tag == "h1" and link_share < 1:
-                titled = containers[element]
-    fullest = max(prose, key=prose.get, default=None)
-    in_fullest, in_titled = _subtree(page, fullest), _subtree(page, titled)
+            trust = suspects.prose_share(element.suspect or page.elements[0]) ** 2
+            prose[containers[element]] += len(text) * (1 - link_share) * trust
+    fullest, title = max(prose, key=prose.get, default=None), None
+    # The title is the last top heading before the fullest container is under way.
+    for _, element, link_share, _ in page.blocks:
+        if element.tag == "h1" and element.zone != FURNITURE and link_share < 1:
+            title = element
+        elif title and containers[element] is fullest:
+            break
+    in_fullest, in_titled = _subtree(page, fullest), _subtree(page, containers.get(title))
+    around_fullest, around_title = set(path_of(fullest)), set(path_of(title))
     has_article = any(block.element.zone == ARTICLE for block in page.blocks)
 
     described, depth_before = [], 0
@@ -68,12 +80,55 @@ def describe_blocks(page: Page) -> list[Description]:
             element in in_fullest,
             element in in_titled,
             has_article,
+            element is title,
+            element.suspect in around_fullest,
+            element.suspect in around_title,
+            *suspects.figures(element),
         )
         described.append((text, path.to_bytes(_PATH_BYTES, "little"), shape))
         depth_before = element.depth
     return described
 
 
+class _Suspects:
+    """What tells a box that is furniture from one that only wraps the article or is part of it."""
+
+    def __init__(self, page: Page):
+        self._root, self._opener = page.elements[0], {}
+        self._prose, self._chars = Counter(), Counter()
+        for text, element, link_share, _ in page.blocks:
+            self._opener.setdefault(element.suspect, element)
+            if element.zone != FURNITURE:
+                self._prose[element] += len(text) * (1 - link_share)
+                self._chars[element] += len(text)
+        for element in reversed(page.elements[1:]):
+            self._prose[element.parent] += self._prose[element]
+            self._chars[element.parent] += self._chars[element]
+
+    def prose_share(self, element: Element) -> float:
+        return (self._prose[element] + 1) / (self._prose[self._root] + 1)
+
+    def figures(self, element: Element) -> tuple[float, ...]:
+        if not (box := element.suspect):
+            return (0.0,) * (_SUSPECT_FIGURES - 2)
+        return (
+            1.0,
+            not FURNITURE_WORDS.isdisjoint(box.names),
+            not EVERYDAY_WORDS.isdisjoint(box.names),
+            not HINT_WORDS.issuperset(box.names),
+            box.is_anchor,
+            box.tag == "section",
+            box.tag == "form",
+            box.tag in HEADINGS,
+            self._opener[box].tag in HEADINGS,
+            box.parent.zone == ARTICLE,
+            element.zone > box.parent.zone,
+            min(element.depth - box.depth, 4) / 2,
+            2 * self.prose_share(box),
+            2 * (1 - (self._prose[box] + 1) / (self._chars[box] + 1)),
+        )
+
+
 def block_vectors(described: Sequence[Description]) -> np.ndarray:
     """One row of ``WIDTH`` numbers for each of one or more blocks."""
     texts, paths, shapes = zip(*described)

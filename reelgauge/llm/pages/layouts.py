@@ -1,7 +1,8 @@
 """Data augmentation: a corpus's own paragraphs, set again in random page layouts.
 
 Pages that mark their article teach the labeller only to read such marks. These layouts have known
-answers also where the markup says nothing, so it learns to use order, shape and neighbours.
+answers also where the markup says nothing or misleads, so it learns to use order, shape and
+neighbours.
 """
 
 import random
@@ -9,23 +10,26 @@ import string
 from collections.abc import Callable, Sequence
 from html import escape
 
+from reelgauge.llm.pages.blocks import EVERYDAY_WORDS, HINT_WORDS
+
 # A private-use character at the start of each block of the article. It is no part of any word.
 ARTICLE_MARK = "\ue000"
 
-# For each part of a page, its HTML element if it has one, and a usual class name.
+# For each part of a page, its HTML element if it has one, and its usual names.
 _PARTS = {
-    "article": ("article", "post"),
-    "main": ("main", "content"),
-    "header": ("header", "header"),
-    "menu": ("nav", "menu"),
-    "sidebar": ("aside", "sidebar"),
-    "footer": ("footer", "footer"),
-    "advert": (None, "advert"),
-    "notice": (None, "notice"),
-    "related": (None, "related"),
-    "comments": (None, "comments"),
-    "comment": (None, "comment"),
+    "article": ("article", ["post"]),
+    "main": ("main", ["content"]),
+    "header": ("header", ["header"]),
+    "menu": ("nav", ["menu", "nav"]),
+    "sidebar": ("aside", ["sidebar", "sidebar", "side"]),
+    "footer": ("footer", ["footer", "foot"]),
+    "advert": (None, ["advert", "advert", "sponsor"]),
+    "notice": (None, ["notice", "popup"]),
+    "related": (None, ["related", "pager"]),
+    "comments": (None, ["comments"]),
+    "comment": (None, ["comment"]),
 }
+_HINTS, _EVERYDAY_HINTS = sorted(HINT_WORDS - {"header"}), sorted(EVERYDAY_WORDS)
 _COMMENT_HEADINGS = ("Comments", "3 comments", "Reader comments", "2 responses", "Replies")
 _RARER_PIECES = "h2 h3 ul ol table blockquote pre".split()
 
@@ -59,8 +63,12 @@ class _Layout:
             return f"<table><tr><td>{top}<tr>{columns}<tr><td>{bottom}</table>"
         if self._frame == "boxes" and self._rng.random() < 0.5:
             middle = self._part("main", self._some(self._menu, share=0.3) + middle)
-        page = top + self._some(self._sidebar, share=0.4) + middle + bottom
-        return self._box(page) if self._rng.random() < 0.3 else page
+        side = self._some(self._sidebar, share=0.4)
+        middle = self._rng.choice([side + middle, middle + side])
+        if self._frame == "boxes" and self._rng.random() < 0.3:
+            middle = self._wrapper(middle)
+        page = top + middle + bottom
+        return self._rng.choice([page] * 6 + [self._box(page)] * 3 + [self._wrapper(page)])
 
     def _article(self) -> str:
         rng = self._rng
@@ -69,6 +77,9 @@ class _Layout:
         if self._frame != "flat" and rng.random() < 0.15:
             tag = rng.choice(["div", "section"])
             pieces = [f"<{tag}>{piece}</{tag}>" for piece in pieces]
+        if self._frame != "flat" and rng.random() < 0.3:
+            at = rng.choice([len(pieces), rng.randint(0, len(pieces))])
+            pieces[at:at] = [self._chapter() for _ in range(rng.randint(1, 3))]
         if len(pieces) > 1 and rng.random() < 0.4:
             insert = rng.choice([self._advert, self._advert, self._related, self._form])
             pieces.insert(rng.randrange(len(pieces)), insert())
@@ -82,10 +93,31 @@ class _Layout:
             return rng.choice([title + body, body, ARTICLE_MARK + self._prose()])
         if self._marked_share == 1:
             title = rng.choice([title, title, self._part("header", title + self._line(4))])
-            body += self._some(self._sidebar, self._notice, self._footer, self._comments, share=0.3)
+            body += self._some(self._sidebar, self._notice, self._footer, share=0.3)
+            body += self._some(self._comments, share=0.6)
             return self._part(rng.choice(["article", "article", "main"]), title + body)
         return self._part("article", title + body)
 
+    def _chapter(self) -> str:
+        """A part of the article whose id, made from its heading, often sounds like furniture."""
+        rng = self._rng
+        words = rng.choice([[], [rng.choice(_EVERYDAY_HINTS)], [rng.choice(_HINTS), self._noise()]])
+        words += [self._noise() for _ in range(rng.randint(not words, 1))]
+        pieces = [self._article_piece() for _ in range(rng.choice([0, 0, 1, 2, 4]))]
+        body = "".join([*pieces, self._block(self._paragraph_tag, self._prose(), main=True)])
+        heading, anchor = f"{ARTICLE_MARK}{self._words(4)}</h2>", f'id="{"-".join(words)}"'
+        if rng.random() < 0.15:
+            return f"<h2 {anchor}>{heading}{body}"
+        tag = rng.choice(["section"] * 4 + ["div"])
+        is_headed = tag == "div" or rng.random() < 0.8
+        return f"<{tag} {anchor}>{f'<h2>{heading}' * is_headed}{body}</{tag}>"
+
+    def _wrapper(self, inner: str) -> str:
+        """A form, or a box that is named after what else the page has, around the content."""
+        if self._rng.random() < 0.3:
+            return f'<form id="{self._noise()}{self._rng.choice(["", "Form"])}">{inner}</form>'
+        return self._box(inner, self._rng.choice(["", "content-"]) + self._rng.choice(_HINTS))
+
     def _article_piece(self) -> str:
         def several(tag: str, words: int) -> str:
             count = self._rng.randint(2, 4)
@@ -100,6 +132,9 @@ class _Layout:
 
     def _header(self) -> str:
         name = self._rng.choice([self._block("h1", self._link(3)), self._line(4)])
+        if self._frame == "boxes" and self._rng.random() < 0.3:
+            name = self._block("h1", self._words(2))
+            return self._rng.choice([name, self._part("header", name)]) + self._menu()
         return self._part("header", name + self._some(self._line, self._menu, share=0.6))
 
     def _menu(self) -> str:
@@ -128,6 +163,12 @@ class _Layout:
             return self._part("comment", author + self._block("p", self._prose()))
 
         comments = "".join(comment() for _ in range(self._rng.randint(1, 6)))
+        if self._marked_share and self._rng.random() < 0.4:
+            # These look like a part of the article in everything but their name.
+            plain = "".join(self._block("p", self._prose()) for _ in range(self._rng.randint(1, 4)))
+            heading = self._rng.choice([self._heading(), self._block("h2", self._words(2)), ""])
+            body = self._rng.choice([comments, plain])
+            return f'<section id="comments">{heading}{body}</section>'
         if self._rng.random() < 0.5:
             return self._part("comments", self._some(self._heading) + comments)
         # Even on a page that marks everything else, only their heading may announce comments.
@@ -143,22 +184,26 @@ class _Layout:
         return self._part("footer", self._some(lambda: self._links(2), share=0.6) + text)
 
     def _part(self, part: str, inner: str) -> str:
-        tag, name = _PARTS[part]
+        tag, names = _PARTS[part]
         if self._rng.random() >= self._marked_share:
             is_bare = self._frame != "boxes" and part in ("article", "menu", "footer")
             return inner if is_bare else self._box(inner)
         if tag and self._rng.random() < 0.6:
             return f"<{tag}>{inner}</{tag}>"
-        return self._box(inner, name)
+        return self._box(inner, self._rng.choice(names))
 
     def _box(self, inner: str, name: str = "") -> str:
-        """A container with meaningless class names, besides ``name``."""
-        for _ in range(self._rng.randint(0, 2)):
-            name += " " + "".join(self._rng.choices(string.ascii_lowercase, k=6))
-        tag = self._rng.choice(["div"] * 10 + ["section", "td"])
-        box = f'<{tag} class="{name}">{inner}</{tag}>'
+        """A container with meaningless words in its class or id, besides ``name``."""
+        attribute = self._rng.choice(["class"] * 3 + ["id"])
+        words = self._rng.randint(0, 2) if attribute == "class" else self._rng.random() < 0.15
+        name = "-".join([name, *(self._noise() for _ in range(words))])
+        tag = self._rng.choice(["div"] * 10 + ["section"] * 2 + ["td"])
+        box = f'<{tag} {attribute}="{name}">{inner}</{tag}>'
         return f"<table><tr>{box}</tr></table>" if tag == "td" else box
 
+    def _noise(self) -> str:
+        return "".join(self._rng.choices(string.ascii_lowercase, k=6))
+
     def _bare_or_paragraph(self, text: str) -> str:
         return self._rng.choice([text, self._block("p", text)])
 

@@ -1,15 +1,20 @@
 """The pages in this file, with their reader comments and adverts, are made up for the tests."""
 
 import random
+import re
+from html import unescape
 
 import numpy as np
 import pytest
 
 from reelgauge.llm.pages.blocks import read_page
 from reelgauge.llm.pages.extraction import fit_block_labeller, main_text
+from reelgauge.llm.pages.features import WIDTH
 from reelgauge.llm.pages.lstm import SequenceLabeller
+from reelgauge.llm.queries import page_texts
+from reelgauge.llm.recipe import read_corpus_table
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 PAGES = "page_id long, html string"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/a>About us</a></ul>"
@@ -34,6 +39,23 @@ TEMPLATES = {
     "run-on names": "<div id=mainnav>{links}</div><div id=maincontent><h1>{title}</h1><div "
     "class=adbox>{a}</div>{body}<div class=commentlist><p>{b}</p></div></div>",
     "layout table": "<table><tr><td>{links}<td><h1>{title}</h1>{body}<tr><td>&copy; {b}</table>",
+    "form around the page": "<nav>{links}</nav><form id=aspnetForm><div class=content><h1>{title}"
+    "</h1>{body}</div></form><footer>&copy; {b}</footer>",
+    "wrapper named after the sidebar": "<div class=menu>{links}</div><div class='layout "
+    "sidebar-right'><div class=content><h1>{title}</h1>{body}</div><div class=sidebar><p>{a}</div>"
+    "</div><footer>{b}",
+    "site name as heading": "<h1>Site</h1><nav>{links}</nav><div class=content-sidebar-wrap><div "
+    "class=content><h2>{title}</h2>{body}</div></div><footer>&copy; {b}</footer>",
+    "feedback in the article": "<nav>{links}</nav><article><h1>{title}</h1>{body}"
+    "<div class=feedback><p>{a}</p><p>{b}</p></div></article>",
+    "comments in the article": "<nav>{links}</nav><article><h1>{title}</h1>{body}"
+    "<section id=comments><h2>Comments</h2><p>{a}</p><p>{b}</p></section></article>",
+    **{
+        f"section on {subject}": "<nav>{links}</nav><article><h1>{title}</h1>{lead}<section id="
+        + subject
+        + "><h2>{heading}</h2>{rest}</section></article><footer>&copy; {b}</footer>"
+        for subject in "discussion side-effects related-work binary-search social-history".split()
+    },
 }
 
 
@@ -42,8 +64,10 @@ def made_up_pages(template, count, seed):
     for _ in range(count):
         title, a, b = prose(rng, 6), prose(rng, 14) + ".", prose(rng, 9) + "."
         paragraphs = [prose(rng, rng.randint(2, 90)) + "." for _ in range(rng.randint(2, 9))]
-        body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-        html = template.format(links=LINKS, title=title, body=body, a=a, b=b)
+        lead, *rest = (f"<p>{paragraph}</p>" for paragraph in paragraphs)
+        parts = {"lead": lead, "rest": "".join(rest), "body": "".join([lead, *rest])}
+        html = template.format(links=LINKS, title=title, heading=a[:9].strip(), a=a, b=b, **parts)
+        paragraphs[1:1] = [a[:9].strip()] * ("{heading}" in template)
         pages[html] = "\n\n".join([title, *paragraphs])
     return pages
 
@@ -77,6 +101,46 @@ def test_blocks(html, blocks):
     assert [block.text for block in read_page(html).blocks] == blocks
 
 
+def test_sequences_side_by_side_equal_a_plain_lstm_step_by_step():
+    rng = np.random.default_rng(0)
+    model, lengths = SequenceLabeller(4, rng, dense=5, hidden=3), np.array([3, 0, 7, 1, 7])
+    weights, sequences = model.weights, [rng.normal(size=(length, 4)) for length in lengths]
+
+    def read(items, direction):
+        hidden = cell = np.zeros(3)
+        for item in items:
+            gates = np.append(item, 1) @ weights[direction] + hidden @ weights[f"{direction} loop"]
+            admit, keep, emit = 1 / (1 + np.exp(-gates[:9].reshape(3, 3)))
+            cell = keep * cell + admit * np.tanh(gates[9:])
+            hidden = emit * np.tanh(cell)
+            yield hidden
+
+    expected = []
+    for vectors in sequences:
+        items = [np.maximum(np.append(vector, 1) @ weights["dense"], 0) for vector in vectors]
+        readings = zip(items, read(items, "forward"), list(read(items[::-1], "backward"))[::-1])
+        expected += [(np.concatenate([*own, [1]]) @ weights["output"])[0] for own in readings]
+    found = model.logits(model.embed(np.vstack(sequences)), lengths)
+    assert found.tolist() == pytest.approx(expected)
+
+
+def test_a_block_with_even_odds_is_left_out(spark):
+    undecided = SequenceLabeller(WIDTH, np.random.default_rng(0))
+    undecided.weights["output"][:] = 0
+    assert extract(spark, undecided, ["<article><p>Either way.</article>"]) == [""]
+
+
+def test_the_sample_pages_give_what_their_article_element_holds(spark, sample_dir):
+    def article(page):
+        inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<br>", " ")
+        blocks = (re.sub("<.*?>", "", block) for block in re.split("</?(?:p|h1)>", inside))
+        return "\n\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
+
+    pages = read_corpus_table(spark, sample_dir, "pages").collect()
+    expected = [(page_id, url, article(html), len(article(html))) for page_id, url, html in pages]
+    assert_same_rows(page_texts(spark, sample_dir), expected)
+
+
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(1)
     model = SequenceLabeller(4, rng, dense=5, hidden=3)
