@@ -6,6 +6,8 @@ the pigeonhole principle some chunk holds at most ``distance // chunks`` of the
 chunk with those places blanked out. A choice that covers the differences gives both the same key.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -15,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.llm.arrays import scramble
-from reelgauge.llm.documents import may_be_among
 from reelgauge.operators.joins import hot_keys, lookup_join
 from reelgauge.scratch import materialize
 
-_SIGNATURES_AT_ONCE = 512
+_KEYS_AT_ONCE = 1 << 19
+_BUNDLE = "slice long, are_shared boolean, keys binary, ids binary"
 
 
 @dataclass(frozen=True)
@@ -72,26 +74,68 @@ def shared_cells(signatures: DataFrame, index: HammingIndex) -> DataFrame:
     group of close signatures is listed a few times and not once for each key. ``shared_keys``
     counts a text's keys in the cell. A text that shares no key is in no cell.
     """
-
-    def list_keys(column: pa.Array) -> pa.Array:
-        starts = range(0, len(column), _SIGNATURES_AT_ONCE)
-        keys = np.concatenate(
-            [index.keys(symbol_rows(column.slice(at, _SIGNATURES_AT_ONCE))) for at in starts]
-        )
-        offsets = np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, keys.ravel())
-
-    keys = F.arrow_udf(list_keys, "array<long>")("signature")
-    entries = signatures.select("text_id", F.explode_outer(keys).alias("key"))
-    shared = materialize(
-        entries.groupBy("key")
-        .agg(F.min("text_id").alias("cell"), F.count("*").alias("texts"))
-        .where("texts > 1")
+    per_text = index.keys(np.zeros((1, index.symbols), np.uint8)).size
+    tasks = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(math.ceil(signatures.count() * per_text / _KEYS_AT_ONCE), tasks)
+    # Nearly all keys belong to one text. They travel in packed bundles, and never become rows.
+    entries = materialize(
+        signatures.select("text_id", "signature")
+        .mapInArrow(lambda batches: _bundle_keys(batches, index, per_text, slices), _BUNDLE)
+        .groupBy("slice")
+        .applyInArrow(_shared_entries, "key long, text_id long")
+    )
+    leaders = materialize(
+        entries.groupBy("key").agg(F.min("text_id").alias("cell"), F.count("*").alias("texts"))
     )
-    suspects = entries.where(may_be_among(shared, "key"))
-    hot = hot_keys(shared, ["key"], weight="texts")
+    hot = hot_keys(leaders, ["key"], weight="texts")
     return (
-        lookup_join(suspects, shared.drop("texts").hint("merge"), ["key"], hot=hot)
+        lookup_join(entries, leaders.drop("texts").hint("merge"), ["key"], hot=hot)
         .groupBy("text_id", "cell")
         .agg(F.count("*").alias("shared_keys"))
     )
+
+
+def _bundle_keys(
+    batches: Iterator[pa.RecordBatch], index: HammingIndex, per_text: int, slices: int
+) -> Iterator[pa.RecordBatch]:
+    """Send one holder of each key to the key's slice, twice if the block has further holders.
+
+    Those are known to share the key, and go to any slice. So no key is hot, however common it is.
+    """
+    size = max(_KEYS_AT_ONCE // per_text, 1)
+    for block in (batch.slice(at, size) for batch in batches for at in range(0, len(batch), size)):
+        keys = index.keys(symbol_rows(block["signature"])).ravel()
+        order = np.argsort(keys)
+        keys, ids = keys[order], block["text_id"].to_numpy()[order // per_text]
+        repeats = np.append(False, keys[1:] == keys[:-1])
+        firsts, further = np.flatnonzero(~repeats), np.flatnonzero(repeats)
+        firsts = np.repeat(firsts, np.diff(firsts, append=len(keys)).clip(max=2))
+        yield _bundles(keys[firsts], ids[firsts], keys[firsts] % slices, are_shared=False)
+        if len(further):
+            anywhere = np.full(len(further), keys[len(keys) // 2] ^ ids[0]) % slices
+            yield _bundles(keys[further], ids[further], anywhere, are_shared=True)
+
+
+def _bundles(
+    keys: np.ndarray, ids: np.ndarray, slices: np.ndarray, *, are_shared: bool
+) -> pa.RecordBatch:
+    order = np.argsort(slices)
+    starts = np.flatnonzero(np.diff(slices[order], prepend=-1))
+    packed = {
+        name: [part.tobytes() for part in np.split(values[order], starts[1:])]
+        for name, values in (("keys", keys), ("ids", ids))
+    }
+    return pa.record_batch(
+        {"slice": slices[order[starts]], "are_shared": [are_shared] * len(starts), **packed}
+    )
+
+
+def _shared_entries(bundles: pa.Table) -> pa.Table:
+    packed = {name: bundles[name].to_pylist() for name in ("keys", "ids")}
+    keys, ids = (np.frombuffer(b"".join(parts), np.int64) for parts in packed.values())
+    is_shared = np.repeat(bundles["are_shared"].to_numpy(), [len(p) // 8 for p in packed["keys"]])
+    order = np.argsort(keys)
+    twins = np.flatnonzero(np.diff(keys[order]) == 0)
+    is_shared[order[twins]] = is_shared[order[twins + 1]] = True
+    entries = pa.table({"key": keys[is_shared], "text_id": ids[is_shared]})
+    return entries.group_by(entries.column_names, use_threads=False).aggregate([])

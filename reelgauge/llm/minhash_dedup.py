@@ -15,8 +15,9 @@ without an id are left out, and of rows that repeat an id the text that sorts fi
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,17 @@ from pyspark.sql import functions as F
 from reelgauge.llm.arrays import map_texts, small_batches
 from reelgauge.llm.documents import id_and_text, join_documents, one_row_per_id
 from reelgauge.llm.hamming_index import HammingIndex, shared_cells, symbol_rows
-from reelgauge.llm.shingles import ShingleSets, minhash_signatures
+from reelgauge.llm.shingles import ShingleSets, minhash_signatures, shingle_hashes
 from reelgauge.operators.components import connected_components
-from reelgauge.operators.joins import hot_keys, lookup_join
-from reelgauge.scratch import materialize
+from reelgauge.operators.joins import hot_keys, lookup_join, sized_lookup_join
+from reelgauge.scratch import materialize, release
 
 # A text takes the room of one more in a part for every so many shingles.
 _USUAL_SHINGLES = 1024
+# A tile is where the parts ``low`` and ``high`` of a cell meet.
+_TILE = ["cell", "low", "high"]
+
+_Tile = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -83,37 +88,22 @@ def keep_one_per_component(
 
 def _components(docs: DataFrame, settings: NearDuplicates) -> DataFrame:
     docs, index = id_and_text(docs), settings.index()
+    so_far = F.coalesce("component", "text_id")
     with small_batches(docs.sparkSession):
         members, hot_texts = _sketch_documents(docs, settings)
-        texts = members.where("doc_id = text_id AND n_shingles > 0").selectExpr(
-            "text_id", "signature", f"1 + n_shingles DIV {_USUAL_SHINGLES} AS load"
-        )
-        in_cells = materialize(
-            shared_cells(texts, index).join(texts.drop("signature").hint("merge"), "text_id")
-        )
-        hot_cells = hot_keys(in_cells, ["cell"])
-        signatures = texts.drop("load").hint("merge")
-
-        to_leaders = _leader_tiles(in_cells, hot_cells, settings.part_texts)
-        joined = _connect(_confirmed_links(to_leaders, signatures, docs, settings), "text_id")
-        close = (
-            _cross_tiles(in_cells, joined, hot_cells, settings.part_texts)
-            .join(signatures, "text_id")
-            .withColumn("tile", F.explode("tiles"))
-            .drop("tiles")
-            .groupBy("tile")
-            .applyInArrow(
-                lambda tile: _with_a_candidate(tile, index.distance),
-                "text_id long, component long, tile array<long>, part long",
-            )
-        )
-        merged = _connect(_confirmed_links(close, signatures, docs, settings), "joined_id")
-
-    labelled = lookup_join(
-        members, joined.drop("component_size").hint("merge"), ["text_id"], "left", hot=hot_texts
-    ).selectExpr("doc_id", "n_shingles", "coalesce(component, text_id) AS joined_id")
-    component_id = F.coalesce("component", "joined_id")
-    return lookup_join(materialize(labelled), merged, ["joined_id"], "left").select(
+        texts = _texts_in_cells(members, index)
+        to_leaders = _confirmed_links(_leader_tiles(texts, settings.part_texts), docs, settings)
+        joined = _roots(to_leaders).toDF("text_id", "component").hint("merge")
+
+        texts = texts.join(joined, "text_id", "left").withColumn("component", so_far)
+        places = _cross_tiles(materialize(texts), settings.part_texts)
+        close = _in_tiles(places, lambda tile: _with_a_candidate(tile, index.distance), "boolean")
+        merged = connected_components(_confirmed_links(close.where("found"), docs, settings))
+
+    labelled = lookup_join(members, joined, ["text_id"], "left", hot=hot_texts)
+    labelled = materialize(labelled.select("doc_id", "n_shingles", so_far.alias("node")))
+    component_id = F.coalesce("component", "node")
+    return sized_lookup_join(labelled, materialize(merged), ["node"], "left").select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
@@ -136,7 +126,7 @@ def _sketch_documents(docs: DataFrame, settings: NearDuplicates) -> tuple[DataFr
         .where("copies > 1")
     )
     members = (
-        lookup_join(sketches, copies, ["digest"], "left")
+        sized_lookup_join(sketches, copies, ["digest"], "left")
         .withColumn("text_id", F.coalesce("text_id", "doc_id"))
         .selectExpr(
             "doc_id", "n_shingles", "text_id", "IF(doc_id = text_id, signature, NULL) AS signature"
@@ -145,36 +135,54 @@ def _sketch_documents(docs: DataFrame, settings: NearDuplicates) -> tuple[DataFr
     return materialize(members), hot_keys(copies, ["text_id"], weight="copies")
 
 
-def _leader_tiles(in_cells: DataFrame, hot: list[int], part_texts: int) -> DataFrame:
+def _texts_in_cells(members: DataFrame, index: HammingIndex) -> DataFrame:
+    """The texts that share a key, each with its ``cells`` and its ``closest`` other leader."""
+    texts = members.where("doc_id = text_id AND n_shingles > 0").selectExpr(
+        "text_id", "signature", f"1 + n_shingles DIV {_USUAL_SHINGLES} AS load"
+    )
+    closeness = F.expr("IF(cell = text_id, NULL, struct(shared_keys, ~cell))")
+    return materialize(
+        shared_cells(texts, index)
+        .groupBy("text_id")
+        .agg(F.collect_list("cell").alias("cells"), F.max_by("cell", closeness).alias("closest"))
+        .join(texts.hint("merge"), "text_id")
+    )
+
+
+def _leader_tiles(texts: DataFrame, part_texts: int) -> DataFrame:
     """Tiles in which a leader, as part 0, meets one part of the texts that are closest to it."""
-    followers = (
-        in_cells.where("cell <> text_id")
-        .groupBy("text_id", "load")
-        .agg(F.max_by("cell", F.struct("shared_keys", F.bitwise_not("cell"))).alias("cell"))
+    followers = texts.withColumnRenamed("closest", "cell").where("cell IS NOT NULL")
+    needed = _parts(F.sum("load"), F.count("*"), part_texts)
+    parts = materialize(followers.groupBy("cell").agg(needed.alias("parts")))
+    followers = sized_lookup_join(followers, parts, ["cell"]).selectExpr(
+        "text_id", "signature", "cell", "1 + pmod(xxhash64(text_id), parts) AS high"
     )
-    parts = followers.groupBy("cell").agg(
-        _parts(F.sum("load"), F.count("*"), part_texts).alias("parts")
+    leaders = texts.join(parts.hint("merge"), F.expr("text_id = cell")).selectExpr(
+        "text_id", "signature", "cell", "explode(sequence(1, parts))"
     )
-    part = F.pmod(F.xxhash64("text_id"), "parts") + 1
-    followers = materialize(
-        lookup_join(followers, parts, ["cell"], hot=hot).select(
-            "text_id", F.array("cell", F.lit(0), part).alias("tile"), part.alias("part")
-        )
+    return followers.union(leaders).selectExpr(
+        "*", "0L AS low", "IF(text_id = cell, 0, high) AS part", "text_id AS component"
     )
-    leaders = followers.select("tile").distinct().selectExpr("tile[0]", "tile", "0")
-    return followers.union(leaders).withColumn("component", F.col("text_id"))
 
 
-def _cross_tiles(
-    in_cells: DataFrame, joined: DataFrame, hot: list[int], part_texts: int
-) -> DataFrame:
-    """Each text's ``part`` of a cell, and the ``tiles`` in which that part meets others.
+def _roots(links: DataFrame) -> DataFrame:
+    """Follow each ``node``'s one link to its end, in steps that double in length."""
+    links = materialize(links)
+    while True:
+        followed = sized_lookup_join(links, links.toDF("other", "next"), ["other"], "left")
+        if followed.where("next IS NOT NULL").isEmpty():
+            return links
+        further = materialize(followed.selectExpr("node", "coalesce(next, other) AS other"))
+        release(links)
+        links = further
+
+
+def _cross_tiles(texts: DataFrame, part_texts: int) -> DataFrame:
+    """Each text in every tile in which its ``part`` of a cell meets another.
 
     A cell's largest component is its core, whose parts need not meet each other.
     """
-    in_cells = in_cells.join(joined.hint("merge"), "text_id", "left").withColumn(
-        "component", F.coalesce("component", "text_id")
-    )
+    in_cells = texts.withColumn("cell", F.explode("cells"))
     core = F.max(F.struct("load", "texts", "component"))
     rest = (F.sum(name) - core[name] for name in ("load", "texts"))
     cells = materialize(
@@ -188,19 +196,16 @@ def _cross_tiles(
         )
         .where("rest_parts > 0")
     )
+    kept = ["text_id", "signature", "component", "cell"]
     return (
-        lookup_join(in_cells, cells, ["cell"], hot=hot)
+        sized_lookup_join(in_cells, cells, ["cell"])
         .selectExpr(
-            *("text_id", "component", "cell"),
+            *kept,
             "IF(component = core, rest_parts + pmod(xxhash64(text_id), core_parts),"
             " pmod(xxhash64(text_id), rest_parts)) AS part",
-            "rest_parts + IF(component = core, 0, core_parts) AS partners",
-        )
-        .selectExpr(
-            *("text_id", "component", "part"),
-            "transform(sequence(0, partners - 1),"
-            " other -> array(cell, least(part, other), greatest(part, other))) AS tiles",
+            "explode(sequence(0, rest_parts + IF(component = core, 0, core_parts) - 1)) AS met",
         )
+        .selectExpr(*kept, "part", "least(part, met) AS low", "greatest(part, met) AS high")
     )
 
 
@@ -208,47 +213,73 @@ def _parts(load: Column, texts: Column, part_texts: int) -> Column:
     return F.least(F.ceil(load / part_texts), texts)
 
 
-def _confirmed_links(
-    places: DataFrame, signatures: DataFrame, docs: DataFrame, settings: NearDuplicates
-) -> DataFrame:
+def _confirmed_links(places: DataFrame, docs: DataFrame, settings: NearDuplicates) -> DataFrame:
     """Send texts to their places in tiles, and return the links between components found there."""
-    wanted = (
-        places.groupBy("text_id", "component")
-        .agg(F.collect_list(F.struct("tile", "part")).alias("places"))
-        .join(signatures, "text_id")
-        .withColumnRenamed("text_id", "doc_id")
+    wanted = places.groupBy(F.col("text_id").alias("doc_id"), "component", "signature").agg(
+        F.collect_list(F.struct(*_TILE, "part")).alias("places")
     )
+    rows = join_documents(docs, wanted).select("component", "signature", "text", F.inline("places"))
     distance = settings.index().distance
     return (
-        join_documents(docs, wanted)
-        .select("component", "signature", "text", F.inline("places"))
-        .groupBy("tile")
-        .applyInArrow(lambda tile: _forest(tile, distance, settings), "node long, other long")
+        _in_tiles(rows, lambda tile: _forest(tile, distance, settings), "long")
+        .where("component <> found")
+        .selectExpr("component AS node", "found AS other")
     )
 
 
-def _connect(links: DataFrame, node: str) -> DataFrame:
-    return materialize(connected_components(links).withColumnRenamed("node", node))
+def _in_tiles(rows: DataFrame, find: Callable[[_Tile], np.ndarray], found_type: str) -> DataFrame:
+    """Replace any ``text`` with what is ``found`` for each row when its whole tile is looked at.
+
+    Most tiles have two or three rows, so a task takes many at a time, as views of its arrays.
+    """
+
+    def over_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in _whole_tiles(batches):
+            columns = {name: table[name].to_numpy() for name in table.column_names}
+            columns["signature"] = symbol_rows(table["signature"])
+            found = [
+                find({name: column[start:stop] for name, column in columns.items()})
+                for start, stop in pairwise([*starts, len(table)])
+            ]
+            table = table.select(names).append_column("found", pa.array(np.concatenate(found)))
+            yield from table.to_batches()
+
+    names = rows.drop("text").columns
+    schema = f"{rows.drop('text').schema.toDDL()}, found {found_type}"
+    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(over_tiles, schema)
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Sorted batches, regrouped so that no tile is cut, with the row at which each tile starts."""
+    unfinished = []
+    for batch in batches:
+        table = pa.Table.from_batches([*unfinished, batch])
+        keys = np.array([table[name].to_numpy() for name in _TILE])
+        *starts, last = [0, *(1 + np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)))]
+        if starts:
+            yield table.slice(0, last), starts
+        unfinished = table.slice(last).to_batches()
+    if unfinished:
+        yield pa.Table.from_batches(unfinished), [0]
 
 
 def _sketch(texts: list[str], settings: NearDuplicates) -> list[tuple[int, bytes, bytes]]:
-    sets = ShingleSets(texts, settings.shingle_words).hashes()
+    sets = shingle_hashes(texts, settings.shingle_words)
     signatures = minhash_signatures(sets, settings.symbols, settings.bits)
     return [
-        (len(hashes), hashlib.sha256(np.sort(hashes)).digest()[:16], signature.tobytes())
+        (len(hashes), hashlib.sha256(hashes).digest()[:16], signature.tobytes())
         for hashes, signature in zip(sets, signatures)
     ]
 
 
 def _candidates(
-    tile: pa.Table, components: np.ndarray, distance: int
+    tile: _Tile, components: np.ndarray, distance: int
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Rows of one part, each with the close rows of the other part that it is not connected to.
 
     The closest come first. ``components`` may be changed between the steps.
     """
-    _, low, high = tile["tile"][0].as_py()
-    parts, signatures = tile["part"].to_numpy(), symbol_rows(tile["signature"])
+    parts, signatures, low, high = tile["part"], tile["signature"], tile["low"][0], tile["high"][0]
     opposite = np.flatnonzero(parts == high)
     for row in np.flatnonzero(parts == low).tolist():
         others = opposite[row + 1 :] if low == high else opposite
@@ -259,18 +290,16 @@ def _candidates(
             yield row, others[order]
 
 
-def _with_a_candidate(tile: pa.Table, distance: int) -> pa.Table:
-    wanted = np.zeros(len(tile), bool)
-    for row, others in _candidates(tile, tile["component"].to_numpy(), distance):
+def _with_a_candidate(tile: _Tile, distance: int) -> np.ndarray:
+    wanted = np.zeros(len(tile["part"]), bool)
+    for row, others in _candidates(tile, tile["component"], distance):
         wanted[row] = wanted[others] = True
-    return tile.select(["text_id", "component", "tile", "part"]).filter(wanted)
+    return wanted
 
 
-def _forest(tile: pa.Table, distance: int, settings: NearDuplicates) -> pa.Table:
-    """Each component of the tile with the smallest one that its confirmed links lead to."""
-    sets = ShingleSets(tile["text"].combine_chunks(), settings.shingle_words)
-    components = tile["component"].to_numpy()
-    roots = components.copy()
+def _forest(tile: _Tile, distance: int, settings: NearDuplicates) -> np.ndarray:
+    """For each row, the smallest component that the tile's confirmed links lead to."""
+    sets, roots = ShingleSets(tile["text"], settings.shingle_words), tile["component"].copy()
     for row, others in _candidates(tile, roots, distance):
         # The closest candidate often connects the row with all the rest.
         for batch in (others[:1], others[1:]):
@@ -283,4 +312,4 @@ def _forest(tile: pa.Table, distance: int, settings: NearDuplicates) -> pa.Table
             if len(linked):
                 linked = np.append(linked, roots[row])
                 roots[np.isin(roots, linked)] = linked.min()
-    return pa.table({"node": components, "other": roots}).filter(roots != components)
+    return roots

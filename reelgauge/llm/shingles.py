@@ -13,38 +13,22 @@ from pandas.util import hash_array
 
 from reelgauge.llm.arrays import offsets_of, ranges, scramble, split_words
 
+_HASH_BASE = 0x9E3779B97F4A7C15
+
 
 class ShingleSets:
     """The texts' sets, in which two shingles have the same number exactly if they are equal."""
 
-    def __init__(self, texts: Sequence[str] | pa.Array, shingle_words: int):
-        owners, words, self._vocabulary = split_words(pc.ascii_lower(pa.array(texts, pa.string())))
-        lengths = np.bincount(owners, minlength=len(texts))
-        counts = np.where(lengths > 0, np.maximum(lengths - shingle_words + 1, 1), 0)
-        bounds = offsets_of(lengths)
-        starts = ranges(bounds[:-1], counts)
-        owners = owners[starts]
-
-        # A short text is filled up with a word that is in no vocabulary.
-        ends, no_word = bounds[owners + 1], len(self._vocabulary)
-        columns = [
-            np.where(starts + place < ends, words.take(starts + place, mode="clip"), no_word)
-            for place in range(shingle_words)
-        ]
-        numbers = columns[0]
-        for column in columns[1:]:
-            longer = pa.array(numbers.astype(np.int64) << 32 | column)
-            numbers = longer.dictionary_encode().indices.to_numpy()
-        example = np.zeros(numbers.max(initial=-1) + 1, np.int64)
-        example[numbers] = np.arange(len(numbers))
-        self._words_of = [column[example] for column in columns]
-
+    def __init__(self, texts: Sequence[str], shingle_words: int):
+        owners, (numbers, *columns), _ = _shingles(texts, shingle_words)
+        for column in columns:
+            _, numbers = np.unique(numbers.astype(np.int64) << 32 | column, return_inverse=True)
         entries = np.sort(owners << 32 | numbers)
         entries = entries[np.diff(entries, prepend=-1) > 0]
         self._numbers = entries & 0xFFFFFFFF
         self.sizes = np.bincount(entries >> 32, minlength=len(texts))
         self._offsets = offsets_of(self.sizes)
-        self._marks = np.zeros(len(example), bool)
+        self._marks = np.zeros(numbers.max(initial=-1) + 1, bool)
 
     def common(self, text: int, others: np.ndarray) -> np.ndarray:
         """The size of one set's intersection with each of some other, non-empty sets."""
@@ -55,14 +39,16 @@ class ShingleSets:
         self._marks[own] = False
         return np.add.reduceat(found, offsets_of(sizes)[:-1], dtype=np.int64)
 
-    def hashes(self) -> list[np.ndarray]:
-        """Each set as 64-bit hashes, which unlike the numbers are the same in every block."""
-        words = self._vocabulary.to_numpy(zero_copy_only=False)
-        of_word = np.append(hash_array(words, categorize=False), np.uint64(1))
-        of_shingle = np.zeros(len(self._marks), np.uint64)
-        for column in self._words_of:
-            of_shingle = scramble(of_shingle + of_word[column])
-        return np.split(of_shingle[self._numbers], self._offsets[1:-1])
+
+def shingle_hashes(texts: Sequence[str], shingle_words: int) -> list[np.ndarray]:
+    """Each text's set as ascending 64-bit hashes, which are the same in every block."""
+    owners, columns, vocabulary = _shingles(texts, shingle_words)
+    of_word = hash_array(vocabulary.to_numpy(zero_copy_only=False), categorize=False)
+    of_word, hashes = np.append(of_word, np.uint64(1)), np.zeros(len(owners), np.uint64)
+    for column in columns:
+        hashes = hashes * np.uint64(_HASH_BASE) + of_word[column]
+    each = map(np.sort, np.split(scramble(hashes), np.searchsorted(owners, range(1, len(texts)))))
+    return [np.append(own[:1], own[1:][own[1:] != own[:-1]]) for own in each]
 
 
 def minhash_signatures(sets: list[np.ndarray], symbols: int, bits: int) -> np.ndarray:
@@ -79,3 +65,19 @@ def minhash_signatures(sets: list[np.ndarray], symbols: int, bits: int) -> np.nd
     signatures = np.zeros((len(sets), symbols), np.uint8)
     signatures[sizes > 0] = scramble(minima.astype(np.uint64)) >> (64 - bits)
     return signatures
+
+
+def _shingles(
+    texts: Sequence[str], shingle_words: int
+) -> tuple[np.ndarray, list[np.ndarray], pa.Array]:
+    """For every shingle its text, and a column per place with its words' numbers; and the words."""
+    owners, words, vocabulary = split_words(pc.ascii_lower(pa.array(texts, pa.string())))
+    lengths = np.bincount(owners, minlength=len(texts))
+    counts = np.where(lengths > 0, np.maximum(lengths - shingle_words + 1, 1), 0)
+    # Behind each text lie words that are in no vocabulary, to fill the shingle of a short one.
+    firsts = offsets_of(lengths + shingle_words)
+    padded = np.full(firsts[-1], len(vocabulary))
+    padded[ranges(firsts[:-1], lengths)] = words
+    starts = ranges(firsts[:-1], counts)
+    columns = [padded[starts + place] for place in range(shingle_words)]
+    return np.repeat(np.arange(len(texts)), counts), columns, vocabulary.cast(pa.binary())

@@ -12,7 +12,7 @@ from reelgauge.llm import minhash_dedup, queries
 from reelgauge.llm.hamming_index import HammingIndex, shared_cells
 from reelgauge.llm.minhash_dedup import NearDuplicates, duplicate_components, keep_one_per_component
 from reelgauge.llm.recipe import read_corpus_table
-from reelgauge.llm.shingles import ShingleSets, minhash_signatures
+from reelgauge.llm.shingles import ShingleSets, minhash_signatures, shingle_hashes
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import assert_same_rows, frame
 
@@ -79,12 +79,13 @@ def test_shingle_sets_are_exact(size):
     rng, characters = random.Random(size), "aAbÉé \t\n\x0b\x1c\xa0"
     texts = ["".join(rng.choices(characters, k=rng.randint(0, 30))) for _ in range(99)]
     found, expected = ShingleSets(texts, size), [shingles(text, size) for text in texts]
-    assert found.sizes.tolist() == list(map(len, expected))
+    hashes = shingle_hashes(texts, size)
+    assert found.sizes.tolist() == list(map(len, expected)) == list(map(len, hashes))
     filled = np.flatnonzero(found.sizes)
     for row in filled:
         common = [len(expected[row] & expected[other]) for other in filled]
         assert found.common(row, filled).tolist() == common
-        assert set(found.hashes()[row]) == set(ShingleSets([texts[row]], size).hashes()[0])
+        assert hashes[row].tolist() == shingle_hashes([texts[row]], size)[0].tolist()
 
 
 @pytest.mark.parametrize("bits", [2, 8])
