@@ -7,6 +7,9 @@ whatever their names. Unless a docstring says otherwise:
 - a row without an id is not a document and gets no result;
 - rows that repeat an id are one document, whose text is the one that sorts first;
 - an empty table gives an empty result with the usual columns.
+
+Languages, toxicity scores, topics, mixing probabilities and page texts belong to a row and not to
+an id, so every row gets its own, also if its id is null or repeated.
 """
 
 import sys

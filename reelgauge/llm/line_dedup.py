@@ -65,7 +65,10 @@ def keep_bitmaps(docs: DataFrame, *, least_chars: int = 10) -> DataFrame:
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Each ``doc_id`` and its ``text`` without the dropped lines; whole texts are not moved."""
+    """Each ``doc_id`` and its ``text`` without the dropped lines.
+
+    The texts that lose a line are shuffled to their bitmaps; nearly all others stay where they are.
+    """
     changed = bitmaps.where("n_dropped > 0").select("doc_id", "keep_bitmap")
     shortened = F.arrow_udf(_shorten_all, "string")(
         F.when(F.col("keep_bitmap").isNotNull(), F.col("text")), "keep_bitmap"

@@ -25,14 +25,6 @@ _SWEEPS_PER_CHECK = 5
 _LEAST_PROGRESS = 0.01
 _MOST_FACTOR = 1e9
 
-# Phrases that give a topic away, for corpora that come without one. The first topic found wins.
-TOPIC_PHRASES = {
-    "legal": ("License", "license", "Copyright", "rights reserved"),
-    "software": (" = ", "();", "#include"),
-    "correspondence": ("@", "Dear "),
-    "tables": (" | ",),
-}
-
 
 @dataclass(frozen=True, eq=False)
 class Margin:
@@ -61,12 +53,6 @@ def count_tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)) + 1
 
 
-def topic_of(text: Column, phrases: Mapping[str, Sequence[str]] = TOPIC_PHRASES) -> Column:
-    """The first topic that has a phrase in the text, or 'general'."""
-    found = (F.when(reduce(or_, map(text.contains, own)), topic) for topic, own in phrases.items())
-    return F.coalesce(*found, F.lit("general"))
-
-
 def draw_mixture(
     docs: DataFrame,
     margins: Sequence[Margin],

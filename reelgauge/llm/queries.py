@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgauge.llm import decontamination, exact_dedup, line_dedup, mixing, secret_scan, toxicity
+from reelgauge.llm import decontamination, exact_dedup, line_dedup, secret_scan, toxicity
 from reelgauge.llm.documents import unique_documents
 from reelgauge.llm.jaccard_join import similarity_classes
 from reelgauge.llm.language import fit_languages, identify_language
@@ -11,10 +11,9 @@ from reelgauge.llm.minhash_dedup import NearDuplicates, duplicate_components
 from reelgauge.llm.pages.extraction import fit_block_labeller, main_text
 from reelgauge.llm.recipe import (
     SHARDS,
-    TOKEN_SHARE,
+    drawn_mixture,
     is_held_out,
     learned_lexicon,
-    mixture_margins,
     read_corpus_table,
 )
 from reelgauge.llm.sharding import shard_documents
@@ -119,19 +118,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's calibrated probability of entering the mixture, and whether it does."""
-    text = F.col("text")
-    profiles = read_corpus_table(spark, data_dir, "documents").select(
-        "doc_id",
-        "source",
-        "lang",
-        mixing.topic_of(text).alias("topic"),
-        mixing.count_tokens(text).alias("tokens"),
-    )
-    margins = mixture_margins(F.col("topic"))
-    drawn = mixing.draw_mixture(
-        materialize(profiles), margins, F.col("tokens"), token_share=TOKEN_SHARE
-    )
-    return drawn.select("row.*", "probability", "selected")
+    return drawn_mixture(read_corpus_table(spark, data_dir, "documents"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgauge.llm.mixing import Margin
+from reelgauge.llm.mixing import Margin, count_tokens, draw_mixture
+from reelgauge.llm.topics import with_topics
 from reelgauge.llm.toxicity import COMMON_INSULTS, Lexicon, fit_lexicon
 from reelgauge.sources.tables import table_path
 
@@ -28,10 +29,17 @@ def learned_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return fit_lexicon(docs, labels, known=COMMON_INSULTS)
 
 
-def mixture_margins(topic: Column) -> list[Margin]:
-    """Targets that rein in a dominant source most, a dominant language less, and a topic least."""
-    return [
-        Margin(topic, exponent=0.95),
+def drawn_mixture(docs: DataFrame) -> DataFrame:
+    """Each row's categories and tokens, its ``probability``, and whether it is ``selected``.
+
+    The targets rein in a dominant source most, a dominant language less, and a topic least.
+    """
+    margins = [
+        Margin(F.col("topic"), exponent=0.95),
         Margin(F.col("lang"), exponent=0.85),
         Margin(F.col("source"), exponent=0.8),
     ]
+    profiles = with_topics(docs, "source", count_tokens(F.col("text")).alias("tokens"))
+    drawn = draw_mixture(profiles, margins, F.col("tokens"), token_share=TOKEN_SHARE)
+    profile = (f"row.{name}" for name in ("doc_id", "source", "lang", "topic", "tokens"))
+    return drawn.select(*profile, "probability", "selected")

@@ -1,11 +1,14 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelgauge.llm.mixing import Margin, count_tokens, draw_mixture, sample_mixture, topic_of
-from tests.llm.corpus import documents, odd_documents
+from reelgauge.llm.mixing import Margin, count_tokens, draw_mixture, sample_mixture
+from reelgauge.llm.recipe import TOKEN_SHARE, drawn_mixture, read_corpus_table
+from reelgauge.llm.topics import with_topics
+from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import assert_same_rows, evaluate, frame
 
 
@@ -42,6 +45,45 @@ def test_all_margins_hold_at_once(docs, either_plan):
         assert tokens_by(drawn, name, "selected") == pytest.approx(wanted, rel=0.15)
 
 
+def test_probabilities_equal_raking_in_numpy(docs):
+    targets = {"source": {"web": 0.5, "books": 0.3, None: 0.2}, "lang": {"en": 0.45, "de": 0.55}}
+    targets["topic"] = {"x": 0.5, "y": 0.5}
+    margins = [Margin(F.col(name), shares) for name, shares in targets.items()]
+    drawn = draw_mixture(docs, margins, F.col("n"), token_share=0.2, tolerance=1e-9).collect()
+
+    tokens = np.array([found.row.n for found in drawn])
+    expected = np.ones(len(drawn))
+    for _ in range(50):
+        for name, shares in targets.items():
+            for category, share in shares.items():
+                own = np.array([found.row[name] == category for found in drawn])
+                expected[own] *= share * 0.2 * tokens.sum() / (expected * tokens)[own].sum()
+    assert [found.probability for found in drawn] == pytest.approx(expected.tolist(), rel=1e-6)
+
+
+def test_planted_topics_are_recovered_across_languages(spark):
+    rng = random.Random(2)
+    subjects = [prose(rng, 25).split() for _ in range(4)]
+    languages = {lang: prose(rng, 40).split() for lang in ("en", None)}
+    rows = []
+    for doc_id, lang in enumerate(rng.choices(list(languages), k=600)):
+        words = rng.choices(subjects[doc_id % 4], k=40) + rng.choices(languages[lang], k=90)
+        rows.append((doc_id, " ".join(words), lang, f"subject {doc_id % 4}"))
+    found = with_topics(documents(spark, rows), "source", topics=4)
+    pairs = found.select("source", "topic").distinct().collect()
+    assert sorted(topic for _, topic in pairs) == [0, 1, 2, 3] and found.count() == len(rows)
+
+
+def test_the_sample_documents_meet_all_three_margins(spark, sample_dir):
+    drawn = drawn_mixture(read_corpus_table(spark, sample_dir, "documents")).toPandas()
+    assert drawn.topic.nunique() == 8 and drawn.topic.value_counts().max() < len(drawn) / 3
+    for name, exponent in {"topic": 0.95, "lang": 0.85, "source": 0.8}.items():
+        weights = drawn.groupby(name).tokens.sum() ** exponent
+        wanted = weights / weights.sum() * TOKEN_SHARE * drawn.tokens.sum()
+        expected = (drawn.tokens * drawn.probability).groupby(drawn[name]).sum()
+        assert expected.tolist() == pytest.approx(wanted.tolist(), rel=1e-3)
+
+
 def test_a_category_that_is_too_small_is_taken_whole_and_an_unlisted_one_not_at_all(docs):
     margins = [Margin(F.col("lang"), exponent=0), Margin(F.col("source"), {"web": 1, "books": 9})]
     drawn = draw_mixture(docs, margins, F.col("n"), token_share=0.5).collect()
@@ -66,14 +108,15 @@ def test_the_sample_does_not_depend_on_the_partitioning(docs):
     assert_same_rows(one, other)
 
 
-def test_tokens_and_topics(spark):
+def test_tokens(spark):
     texts = [None, "", " two\nwords ", "x = 1 under a License", "a | b"]
     assert evaluate(spark, count_tokens, texts) == [1, 1, 3, 7, 4]
-    assert evaluate(spark, topic_of, texts) == ["general"] * 3 + ["legal", "tables"]
 
 
 def test_odd_and_empty_tables(spark):
     text = F.col("text")
-    margins = [Margin(F.col("source")), Margin(F.col("lang")), Margin(topic_of(text))]
+    margins = [Margin(F.col("source")), Margin(F.col("lang")), Margin(F.length(text) % 3)]
     for df in (odd_documents(spark), documents(spark, [])):
         assert_same_rows(sample_mixture(df, margins, count_tokens(text), token_share=1), df)
+        with_a_topic = with_topics(df, "source", most_passes=2).where("topic BETWEEN 0 AND 7")
+        assert_same_rows(with_a_topic.drop("topic"), df.select("doc_id", "lang", "source"))
