@@ -3,15 +3,16 @@
 Each stage takes the documents that the one before it kept. All but the last return some of those
 rows unchanged, with whatever columns they have. Null texts count as empty, null sources and
 languages are categories of their own, and no documents give no documents. Rows without an id and
-repeats of an id are gone after the second stage.
+repeats of an id are gone after the second stage, and after the last. Wherever documents tie, the
+smallest id stays. Every text is read whole, so the longest has to fit in a task.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelgauge.llm import decontamination, mixing, recipe
+from reelgauge.llm import decontamination, recipe
+from reelgauge.llm.documents import join_documents, one_row_per_id
 from reelgauge.llm.jaccard_join import remove_near_duplicates
 from reelgauge.llm.sharding import shard_documents, write_shards
 from reelgauge.llm.toxicity import remove_toxic
@@ -38,18 +39,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the documents to the target shares of tokens by source, language and topic."""
-    text = F.col("text")
-    margins = recipe.mixture_margins(mixing.topic_of(text))
-    return mixing.sample_mixture(
-        docs, margins, mixing.count_tokens(text), token_share=recipe.TOKEN_SHARE
-    )
+    passed_over = recipe.drawn_mixture(docs).where("NOT selected").select("doc_id")
+    return join_documents(docs, passed_over, "anti")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``shard`` and ``slot``, replacing any columns of those names."""
     places = shard_documents(docs, recipe.SHARDS).select("doc_id", "shard", "slot")
     # There is a place per document, so neither side may be broadcast on an estimate of its size.
-    return docs.drop("shard", "slot").join(places.hint("merge"), "doc_id")
+    return one_row_per_id(docs).drop("shard", "slot").join(places.hint("merge"), "doc_id")
 
 
 STAGES = [
