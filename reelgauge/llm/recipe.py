@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgauge.llm.mixing import Margin, count_tokens, draw_mixture
+from reelgauge.llm.mixing import Margin, draw_mixture
 from reelgauge.llm.topics import with_topics
 from reelgauge.llm.toxicity import COMMON_INSULTS, Lexicon, fit_lexicon
 from reelgauge.sources.tables import table_path
@@ -39,7 +39,7 @@ def drawn_mixture(docs: DataFrame) -> DataFrame:
         Margin(F.col("lang"), exponent=0.85),
         Margin(F.col("source"), exponent=0.8),
     ]
-    profiles = with_topics(docs, "source", count_tokens(F.col("text")).alias("tokens"))
+    profiles = with_topics(docs, "source").withColumn("tokens", F.col("n_words") + 1)
     drawn = draw_mixture(profiles, margins, F.col("tokens"), token_share=TOKEN_SHARE)
     profile = (f"row.{name}" for name in ("doc_id", "source", "lang", "topic", "tokens"))
     return drawn.select(*profile, "probability", "selected")

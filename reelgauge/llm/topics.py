@@ -1,9 +1,10 @@
 """Topics for a corpus that comes without any, by spherical k-means on hashed term vectors.
 
-A document's vector counts its distinct words by their hash. The mean vector of its language is
-taken off, or the clusters would only repeat the languages. The texts are read once; every pass of
-the clustering then scans the short vectors of all documents and shuffles only their sums.
-Everything is a built-in Spark expression.
+A term is the stem of a longer word. Each of the 64 bits of its hash is a dimension, and a
+document's vector counts the terms that have the bit: a random projection of its term counts. What
+is usual in its language is taken off, or the clusters would only repeat the languages. The texts
+are read once; every pass of the clustering then scans the short vectors of all documents and
+shuffles only their sums. Everything is a built-in Spark expression.
 """
 
 import numpy as np
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 
 from reelgauge.llm.documents import uniform, valid_text
 from reelgauge.operators.joins import sized_lookup_join
+from reelgauge.operators.rows import with_columns_once
 from reelgauge.scratch import materialize, release
 from reelgauge.session import session_settings
 
 DIMENSIONS = 64
 
-# Words are told apart by so many hashes, and each dimension has an equal run of them.
-_HASHES = DIMENSIONS << 24
+# Shorter words say little about a topic, and what follows is mostly endings and punctuation.
+_STEM_CHARS = 5
 _CANDIDATES_PER_TOPIC = 32
 _SETTLED_DISTANCE = 0.05
 
@@ -26,12 +28,14 @@ _SETTLED_DISTANCE = 0.05
 def with_topics(
     docs: DataFrame, *keep: Column | str, topics: int = 8, most_passes: int = 6, seed: int = 0
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``lang`` and ``keep`` columns, and its ``topic``, a number from 0.
+    """Each row's ``doc_id``, ``lang``, ``keep`` columns, ``n_words`` and ``topic``, from 0.
 
-    A null text is empty and a null language is one of its own. Of topics that are equally close,
-    the lowest is taken. There may be fewer topics than asked for, and no rows give no rows.
+    Words lie between spaces and line feeds. A null text is empty and a null language is one of its
+    own. Of topics that are equally close, the lowest is taken, and rows that agree in all other
+    columns get the topic of all their texts. There may be fewer topics than asked for, and no rows
+    give no rows.
     """
-    counted = materialize(docs.select("doc_id", "lang", *keep, _term_counts().alias("_counts")))
+    counted = materialize(_term_counts(docs, ["doc_id", "lang", *keep]))
     vectors = materialize(_centred(counted))
     release(counted)
 
@@ -56,42 +60,50 @@ def _moved(centres: np.ndarray, vectors: DataFrame) -> np.ndarray:
     return (moved / np.maximum(np.linalg.norm(moved, axis=1, keepdims=True), 1e-12)).round(9)
 
 
-def _term_counts() -> Column:
-    """Sorted among marks for the ends of the dimensions, the hashes form a run per dimension."""
-    words = F.regexp_extract_all(valid_text("text"), F.lit(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"), 0)
-    hashes = F.transform(words, lambda word: F.hash(F.lower(word)).bitwiseAND(_HASHES - 2))
-    ends = F.lit([(number + 1) * _HASHES // DIMENSIONS - 1 for number in range(DIMENSIONS - 1)])
-    merged = F.sort_array(F.concat(F.array_distinct(hashes), ends))
-    tally = F.transform(merged, lambda value: F.when(value % 2 == 1, ",").otherwise("x"))
-    return F.transform(F.split(F.array_join(tally, ""), ","), lambda run: F.octet_length(run))
+def _term_counts(docs: DataFrame, columns: list[Column | str]) -> DataFrame:
+    """The columns with the number of ``_terms``, and the ``_counts`` of those with each bit."""
+    words = F.split(F.replace(valid_text("text"), F.lit("\n"), F.lit(" ")), " ")
+    # Without a generator of their own, the columns would be computed anew for every word.
+    rows = docs.select(F.inline(F.array(F.struct(*columns, words.alias("_words")))))
+    rows = with_columns_once(rows, n_words=F.size(F.array_remove("_words", "")))
+    names, is_term = rows.drop("_words").columns, f"octet_length(_word) >= {_STEM_CHARS}"
+    # Setting one bit undoes a capital initial, at a fraction of the cost of lower-casing.
+    stem = f"ascii(_word) | 32, substr(_word, 2, {_STEM_CHARS - 1})"
+    # Each sum counts two bits at once, in the two halves of a 64-bit number.
+    sums = [f"sum(shiftright(_hash, {bit}) & {2**32 + 1})" for bit in range(DIMENSIONS // 2)]
+    halves = (f"int({total} {half})" for total in sums for half in (f"DIV {2**32}", f"% {2**32}"))
+    return (
+        rows.select(*names, F.posexplode("_words").alias("_place", "_word"))
+        .where(f"_place = 0 OR {is_term}")
+        .selectExpr("*", f"IF({is_term}, xxhash64({stem}), 0) AS _hash")
+        .groupBy(*names)
+        .agg(
+            F.expr(f"array({', '.join(halves)}) AS _counts"),
+            F.expr(f"count_if({is_term}) AS _terms"),
+            F.expr("count_if(_place = 0) AS _rows"),
+        )
+        .withColumn("_rows", F.explode(F.sequence(F.lit(1), "_rows")))
+        .drop("_rows")
+    )
 
 
 def _centred(counted: DataFrame) -> DataFrame:
     """How far each count lies from what the language leads one to expect, as a unit vector."""
-    usual = materialize(
-        counted.groupBy(F.struct("lang").alias("_lang"))
-        .agg(_sums("_counts").alias("_usual"))
-        .withColumn("_usual_words", _total("_usual"))
-    )
-    rows = counted.withColumns({"_lang": F.struct("lang"), "_words": _total("_counts")})
-    surplus = "zip_with(_counts, _usual, (n, m) -> n - m / greatest(_usual_words, 1) * _words)"
-    return (
-        sized_lookup_join(rows, usual, ["_lang"])
-        .withColumn("_surplus", F.expr(surplus))
-        .withColumn("_length", F.sqrt(_total("transform(_surplus, part -> part * part)")) + 1e-6)
-        .withColumn("_vector", F.expr("transform(_surplus, part -> float(part / _length))"))
-        .select(*counted.drop("_counts").columns, "_vector")
-    )
+    rows = counted.withColumn("_lang", F.struct("lang"))
+    totals = rows.groupBy("_lang").agg(_sums("_counts").alias("sums"), F.sum("_terms").alias("n"))
+    usual = totals.selectExpr("_lang", "transform(sums, total -> total / greatest(n, 1)) AS _usual")
+    rows = sized_lookup_join(rows, materialize(usual), ["_lang"])
+    surplus = F.expr("zip_with(_counts, _usual, (count, share) -> count - share * _terms)")
+    length = F.expr("sqrt(aggregate(_surplus, 1e-9, (total, part) -> total + part * part))")
+    rows = with_columns_once(with_columns_once(rows, _surplus=surplus), _length=length)
+    vector = F.expr("transform(_surplus, part -> float(part / _length)) AS _vector")
+    return rows.select(*counted.drop("_counts", "_terms").columns, vector)
 
 
 def _sums(vectors: str) -> Column:
     return F.expr(f"array({', '.join(f'sum({vectors}[{axis}])' for axis in range(DIMENSIONS))})")
 
 
-def _total(numbers: str) -> Column:
-    return F.expr(f"aggregate({numbers}, 0D, (total, number) -> total + number)")
-
-
 def _nearest(centres: np.ndarray) -> Column:
     def closeness(centre: np.ndarray) -> str:
         terms = np.array([f"_vector[{axis}] * {part:.9f}D" for axis, part in enumerate(centre)])
