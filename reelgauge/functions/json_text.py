@@ -50,7 +50,7 @@ def outer_items(text: str, bracket: str) -> str:
                 AS ends),
         seen -> IF(seen.outside = 1, transform(slice(seen.ends, 2, size(seen.ends)), (stop, at) ->
             array_join(slice(pieces, seen.ends[at] + 1, stop - seen.ends[at]), '')), NULL))"""
-    trimmed = rf"transform({items}, item -> regexp_replace(item, r'\A{_SPACE}|.\z', ''))"
+    trimmed = rf"transform({items}, item -> regexp_replace(item, r'.\z|\A{_SPACE}', ''))"
     return rf"""IF({text} RLIKE r'\A{_SPACE}\{bracket}' AND {parses}.reached,
         {_let("pieces", pieces, f"array_remove({trimmed}, '')")}, NULL)"""
 

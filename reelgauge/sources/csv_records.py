@@ -45,8 +45,7 @@ def read_csv(
         return spark.read.csv(location, schema, **options)
 
     records = _whole_records(spark, location)
-    names = F.transform(_names(F.col("text")), lambda name: F.lower(name))
-    is_expected = names.eqNullSafe(F.lit([name.lower() for name in schema.names]))
+    is_expected = _names(F.col("text")).eqNullSafe(F.lit(schema.names))
     if other := records.where((F.col("pos") == 0) & ~is_expected).first():
         raise ValueError(f"{other.file_path} has another header: {other.text[:1000]}")
 
