@@ -1,9 +1,9 @@
 """Topics for a corpus that comes without any, by spherical k-means on hashed term vectors.
 
-A term is the stem of a longer word. Each of the 64 bits of its hash is a dimension, and a
-document's vector counts the terms that have the bit: a random projection of its term counts. What
-is usual in its language is taken off, or the clusters would only repeat the languages. The texts
-are read once; every pass of the clustering then scans the short vectors of all documents and
+A document's terms are the stems of its distinct longer words. Each of the 64 bits of a term's hash
+is a dimension, and the document's vector counts the terms that have the bit: a random projection.
+What is usual in its language is taken off, or the clusters would only repeat the languages. The
+texts are read once; every pass of the clustering then scans the short vectors of all documents and
 shuffles only their sums. Everything is a built-in Spark expression.
 """
 
@@ -73,7 +73,7 @@ def _term_counts(docs: DataFrame, columns: list[Column | str]) -> DataFrame:
     sums = [f"sum(shiftright(_hash, {bit}) & {2**32 + 1})" for bit in range(DIMENSIONS // 2)]
     halves = (f"int({total} {half})" for total in sums for half in (f"DIV {2**32}", f"% {2**32}"))
     return (
-        rows.select(*names, F.posexplode("_words").alias("_place", "_word"))
+        rows.select(*names, F.posexplode(F.array_distinct("_words")).alias("_place", "_word"))
         .where(f"_place = 0 OR {is_term}")
         .selectExpr("*", f"IF({is_term}, xxhash64({stem}), 0) AS _hash")
         .groupBy(*names)

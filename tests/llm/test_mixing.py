@@ -116,7 +116,8 @@ def test_tokens(spark):
 def test_odd_and_empty_tables(spark):
     text = F.col("text")
     margins = [Margin(F.col("source")), Margin(F.col("lang")), Margin(F.length(text) % 3)]
+    kept = ["doc_id", "lang", "source"]
     for df in (odd_documents(spark), documents(spark, [])):
         assert_same_rows(sample_mixture(df, margins, count_tokens(text), token_share=1), df)
         with_a_topic = with_topics(df, "source", most_passes=2).where("topic BETWEEN 0 AND 7")
-        assert_same_rows(with_a_topic.drop("topic"), df.select("doc_id", "lang", "source"))
+        assert_same_rows(with_a_topic.select(kept), df.select(kept))
