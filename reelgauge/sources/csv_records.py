@@ -45,7 +45,7 @@ def read_csv(
         return spark.read.csv(location, schema, **options)
 
     records = _whole_records(spark, location)
-    is_expected = _names(F.col("text")).eqNullSafe(F.lit(schema.names))
+    is_expected = _names(_split_record()).eqNullSafe(F.lit(schema.names))
     if other := records.where((F.col("pos") == 0) & ~is_expected).first():
         raise ValueError(f"{other.file_path} has another header: {other.text[:1000]}")
 
@@ -56,7 +56,7 @@ def read_csv(
         message = F.format_string("record %d of %s is malformed", "pos", "file_path")
         return F.when(fits, value).otherwise(F.raise_error(message)).alias(field.name)
 
-    split = with_columns_once(records.where("pos > 0"), _values=_names(F.col("text")))
+    split = with_columns_once(records.where("pos > 0"), _values=_names(_split_record()))
     return split.select(*(typed(place, field) for place, field in enumerate(schema)))
 
 
@@ -99,7 +99,7 @@ def parse_by_header(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     ).withColumn("_places", _places(_names(F.get("_records", 0)), columns))
     data_records = F.slice("_records", 2, F.size("_records"))
     records = explode_pieces(files, data_records, "exported_at", "_places")
-    return _bound_values(records, "piece", columns, "file_id", "exported_at")
+    return _bound_values(records, F.col("piece"), columns, "file_id", "exported_at")
 
 
 def parse_number_lines(lines: DataFrame, schema: StructType, header: str) -> DataFrame:
@@ -138,21 +138,25 @@ def _whole_records(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _bind_to_headers(records: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
-    places = _places(_names(F.col("text")), columns).alias("_places")
+    places = _places(_names(_split_record()), columns).alias("_places")
     headers = materialize(records.where("pos = 0").select("file_path", places))
     rows = sized_lookup_join(records.where("pos > 0"), headers, ["file_path"])
-    return _bound_values(rows, "text", columns, *keep)
+    return _bound_values(rows, _split_record(), columns, *keep)
 
 
-def _bound_values(records: DataFrame, text: str, columns: Sequence[str], *keep: str) -> DataFrame:
+def _bound_values(rows: DataFrame, text: Column, columns: Sequence[str], *keep: str) -> DataFrame:
     def bind(fields: Column) -> Column:
         return F.transform(F.transform("_places", lambda place: F.get(fields, place)), _unquoted)
 
-    return with_columns_once(records, _values=let(_fields(F.col(text)), bind)).selectExpr(
+    return with_columns_once(rows, _values=let(_fields(text), bind)).selectExpr(
         *keep, *(f"_values[{index}] AS {quoted(name)}" for index, name in enumerate(columns))
     )
 
 
+def _split_record() -> Column:
+    return F.rtrim("text", F.lit("\r\n"))
+
+
 def _names(header_record: Column) -> Column:
     return F.transform(_fields(header_record), _unquoted)
 

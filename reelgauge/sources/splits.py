@@ -39,14 +39,13 @@ def split_lines_in_order(spark: SparkSession, location: str) -> DataFrame:
 
 
 def split_csv(spark: SparkSession, location: str) -> DataFrame:
-    """The CSV records, headers included, without their LF or CRLF. Empty lines are no records.
+    """The CSV records, headers included. A text may end in line ends; empty lines are no records.
 
     If a file ends inside quotes, the ``text`` of its last record is null.
     """
     unclosed = F.when(F.col("whole.quoted"), F.col("whole.cuts"))
     records, _ = _numbered_texts(spark, location, boundaries.CSV, unusable_from=unclosed)
-    text = F.rtrim("text", F.lit("\r\n")).alias("text")
-    return records.where("number > 0").select("file_path", F.expr("number - 1 AS pos"), text)
+    return records.where("number > 0").selectExpr("file_path", "number - 1 AS pos", "text")
 
 
 def split_json_arrays(spark: SparkSession, location: str) -> DataFrame:
