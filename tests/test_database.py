@@ -97,6 +97,15 @@ def test_tasks_that_run_again_after_their_commit_add_no_row_twice(spark, tmp_pat
     assert_same_rows(database.read("t"), [(n % 5,) for n in range(40)])
 
 
+def test_a_staging_table_that_lacks_rows_changes_nothing(spark, tmp_path, monkeypatch):
+    database, with_writer = embedded_database(spark, tmp_path), jdbc._with_writer
+    database.append("t", spark.range(1))
+    monkeypatch.setattr(jdbc, "_with_writer", lambda rows: with_writer(rows.where("id > 0")))
+    with pytest.raises(RuntimeError, match="8 rows were staged for t, and not 9"):
+        database.reload("t", spark.range(9))
+    assert rows_of(database.read("t")) == [(0,)]
+
+
 @pytest.mark.parametrize("write", ["append", "reload"])
 def test_a_write_that_the_database_refuses_changes_nothing(spark, tmp_path, write):
     database = embedded_database(spark, tmp_path)
