@@ -26,6 +26,7 @@ from reelgauge.sources.deliveries import list_deliveries, read_delivered_lines
 from reelgauge.sources.incremental import IncrementalTables
 from reelgauge.sources.jdbc import JdbcWarehouse
 from reelgauge.sources.json_records import parse_records, read_array_files, readable_records
+from reelgauge.sources.released_views import ReleasedView
 from reelgauge.sources.releases import publish_release
 from reelgauge.sources.tables import (
     CATALOGUE,
@@ -62,6 +63,7 @@ OPTION_HELP = {
     "order_key": "the key under which each page has its number; the lowest of a film wins",
     "layout": "how the pages are laid out: 'array' or 'lines'",
     "key": "the column by which changes are reported",
+    "partition_by": "the columns by which to divide the table, separated by commas",
     "buckets": "into how many buckets to divide each table",
     "value": "the numeric column to sum up",
     "group": "a column for each of whose values the figures are wanted",
@@ -168,6 +170,21 @@ class Commands:
         live, rows = self._catalog(target), self._place(source).read(table)
         live.replace(f"{table}_changes", publish_release(live, table, rows, key))
 
+    def publish_view(
+        self, *, source: str, target: str, table: str, partition_by: str | None = None
+    ) -> None:
+        """Publish a table behind a catalog view, without a gap even if its definition changes."""
+        columns = partition_by.split(",") if partition_by else []
+        ReleasedView(self._catalog(target), table).publish(self._place(source).read(table), columns)
+
+    def take_back(self, *, target: str, table: str) -> None:
+        """Switch a published view to the release before the one that it shows."""
+        view = ReleasedView(self._catalog(target), table)
+        live = view.live_release() or ""
+        if not (earlier := [release for release in view.releases() if release < live]):
+            raise ValueError(f"{table} has no earlier release")
+        view.switch_to(earlier[-1])
+
     def upsert_catalogue(self, *, catalogue: str, store: str, start: str | None = None) -> None:
         """Apply delivered catalogue files to a stored catalogue."""
         tables = IncrementalTables(self.spark, store)
@@ -229,6 +246,11 @@ class Commands:
         batch = self.spark.read.schema(MEASUREMENT).parquet(readings)
         weather_load.merge_readings(IncrementalTables(self.spark, store), batch)
 
+    def publish_readings(self, *, readings: str, target: str) -> None:
+        """Merge a batch of readings into the live catalog view station_days, all at once."""
+        batch = self.spark.read.schema(MEASUREMENT).parquet(readings)
+        weather_load.publish_readings(ReleasedView(self._catalog(target), "station_days"), batch)
+
     def copy(self, *, source: str, target: str, tables: str) -> None:
         """Copy whole tables from one place to another."""
         copy_tables(self._place(source), self._place(target), tables.split(","))

@@ -18,3 +18,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def quoted(name: str) -> str:
     """A column or table name in backticks, so that dots and spaces in it are taken literally."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(value: str) -> str:
+    """A string as Spark SQL spells it, for the clauses that take no parameters."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

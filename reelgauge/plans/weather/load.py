@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reelgauge.operators.rows import keep_last
 from reelgauge.plans.weather.stations import HAS_STATION_DAY
-from reelgauge.scratch import materialize
+from reelgauge.scratch import materialize, materialized
 from reelgauge.sources.incremental import Change, IncrementalTables, Table
+from reelgauge.sources.released_views import ReleasedView
 from reelgauge.sources.tables import DATE, DOUBLE, LONG, MEASUREMENT, TEXT, schema_of
 
 STATION_DAYS = Table(
@@ -25,15 +26,31 @@ def merge_readings(tables: IncrementalTables, batch: DataFrame) -> None:
     make no difference.
     """
     latest = materialize(keep_last(batch.where(HAS_STATION_DAY), STATION_DAYS.keys, ["id"]))
-    stored = tables.read(STATION_DAYS, only=latest)
-    is_outdated = F.expr(
-        "new.station = old.station AND new.obs_date = old.obs_date AND new.id <= old.id"
-    )
-    news = latest.alias("new").join(stored.alias("old"), is_outdated, "anti")
+    news = _newer(latest, tables.read(STATION_DAYS, only=latest))
     rejected = batch.where(f"NOT ({HAS_STATION_DAY})")
     tables.commit(Change(STATION_DAYS, news), Change(REJECTED_READINGS, rejected))
 
 
+def publish_readings(view: ReleasedView, batch: DataFrame) -> None:
+    """Merge readings into station days that others are reading; they see all of a batch or none.
+
+    The highest id wins, and readings without a station or date are left out. Only the months
+    (``obs_month``, as yyyyMM) that change are written, so a repeated batch writes nothing.
+    """
+    month = F.expr("year(obs_date) * 100 + month(obs_date) AS obs_month")
+    days = batch.where(HAS_STATION_DAY).select(*STATION_DAYS.schema.names, month)
+    latest = keep_last(days, STATION_DAYS.keys, ["id"])
+    if not view.live_release():
+        view.publish(latest, ["obs_month"])
+        return
+    with materialized(latest) as latest:
+        live = view.read()
+        touched = live.where(F.col("obs_month").isin(_months(latest)))
+        if changed := _months(_newer(latest, touched)):
+            both = live.unionByName(latest).where(F.col("obs_month").isin(changed))
+            view.replace_partitions(keep_last(both, STATION_DAYS.keys, ["id"]))
+
+
 def arrival_batches(readings: DataFrame, count: int) -> list[DataFrame]:
     """All readings, divided in order of arrival into at most ``count`` ranges of ids."""
     first, last = readings.agg(F.min("id"), F.max("id")).first()
@@ -44,3 +61,15 @@ def arrival_batches(readings: DataFrame, count: int) -> list[DataFrame]:
         readings.where(F.col("id").between(start, min(start + width - 1, last)))
         for start in range(first, last + 1, width)
     ]
+
+
+def _newer(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    is_outdated = F.expr(
+        "new.station = old.station AND new.obs_date = old.obs_date AND new.id <= old.id"
+    )
+    return latest.alias("new").join(stored.alias("old"), is_outdated, "anti")
+
+
+def _months(days: DataFrame) -> list[int]:
+    """One number per partition, which as a literal filter keeps the others from being read."""
+    return [month for (month,) in days.select("obs_month").distinct().collect()]

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from reelgauge.operators.profile import profile_columns
 from reelgauge.plans.weather import climate, load, series, stations
+from reelgauge.scratch import materialize
 from reelgauge.sources.incremental import scratch_incremental_tables
+from reelgauge.sources.released_views import ReleasedView
 from reelgauge.sources.tables import read_table
 from reelgauge.sources.warehouse import (
     FolderWarehouse,
@@ -120,6 +122,17 @@ def station_days_upsert(spark: SparkSession, data_dir: str, batches: int = 3) ->
     return tables.read(load.STATION_DAYS)
 
 
+def station_days_publish(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Publish station days by month, batch after batch, so that no reader sees half a batch."""
+    readings = _readings(spark, data_dir)
+    with scratch_database(spark) as database:
+        view = ReleasedView(database, "station_days")
+        for batch in load.arrival_batches(readings, batches) or [readings]:
+            load.publish_readings(view, batch)
+        # Unlike a plain table, a partitioned one cannot be read once it has left the catalog.
+        return materialize(view.read())
+
+
 def station_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every station's unbroken series of days, with missing temperatures estimated."""
     target = scratch_tables(spark)

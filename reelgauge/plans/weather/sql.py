@@ -117,6 +117,9 @@ WEATHER_TABLES_EXPORT = " UNION ALL ".join(
     for pos, name in enumerate(schema.names)
 )
 
+STATION_DAYS_PUBLISH = f"""
+    SELECT *, strftime(obs_date, '%Y%m')::INT AS obs_month FROM ({STATION_DAYS_UPSERT})"""
+
 STATION_DAILY_SERIES = f"""
     WITH days AS MATERIALIZED ({STATION_DAYS_UPSERT}),
     observed AS (SELECT station, obs_date, tobs FROM days WHERE isfinite(tobs)),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from reelgauge.folders import child_names, create_marker, move_staged_files, reads_from
-from reelgauge.functions.expressions import quoted
+from reelgauge.functions.expressions import quoted, text_literal
 from reelgauge.scratch import materialized, scratch_folder
 from reelgauge.sources.key_ranges import equal_depth_cuts, range_conditions
 from reelgauge.sources.tables import table_path
@@ -181,7 +181,8 @@ class CatalogWarehouse(Warehouse):
     """SQL tables in a database of the session's catalog, stored under ``location`` if given.
 
     An existing table is replaced or reloaded by :meth:`publish`. If its definition changes, it is
-    missing from the catalog for a moment; a partitioned table is reloaded in place.
+    missing from the catalog for a moment; a partitioned table is reloaded in place. Where readers
+    must not notice either, publish through a :class:`~.released_views.ReleasedView`.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
@@ -191,8 +192,19 @@ class CatalogWarehouse(Warehouse):
 
     def read(self, name: str) -> DataFrame:
         # Another session may have published a release since this one last listed the files.
-        self.spark.catalog.refreshTable(self._qualified(name))
-        return self.spark.table(self._qualified(name))
+        self.spark.catalog.refreshTable(self.qualified(name))
+        return self.spark.table(self.qualified(name))
+
+    def qualified(self, name: str) -> str:
+        """A table's name with its database, as SQL spells it."""
+        return f"{quoted(self.database)}.{quoted(name)}"
+
+    def definition(self, name: str) -> dict:
+        """What the catalog knows of a table or view; nothing if there is none."""
+        table = self.qualified(name)
+        if not self.spark.catalog.tableExists(table):
+            return {}
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
 
     def publish(self, name: str, df: DataFrame) -> LoadReport:
         """Give an unpartitioned table new rows, so that readers always find one whole release.
@@ -200,13 +212,13 @@ class CatalogWarehouse(Warehouse):
         The rows are written once, to a new folder, and one ``ALTER TABLE … SET LOCATION`` switches
         to it. A failed write changes nothing, and scans of the old release can go on.
         """
-        if "partition_columns" in self._definition(name):
+        if "partition_columns" in self.definition(name):
             raise ValueError(f"the partitions of {name} cannot be switched in one step")
         return self._load(self._publish, name, df)
 
     def retired_releases(self, name: str) -> list[str]:
         """The folders of a table's earlier and failed releases, for its owner to remove."""
-        live = self._definition(name)["location"].rpartition("/")[2]
+        live = self.definition(name)["location"].rpartition("/")[2]
         folders = [self._first_folder(name), *self._releases(name)]
         return [f for f in folders if not f.endswith(f"/{live}") and child_names(self.spark, f)]
 
@@ -220,12 +232,12 @@ class CatalogWarehouse(Warehouse):
         return self._load(functools.partial(self._redefine, layout=layout), name, dealt)
 
     def _replace(self, name: str, df: DataFrame) -> None:
-        stored = self._definition(name)
+        stored = self.definition(name)
         if not stored:
             self._create_database()
             options = self._options(name)
             with _ready_to_overwrite(df, options.get("path")) as rows:
-                rows.write.saveAsTable(self._qualified(name), "parquet", "overwrite", **options)
+                rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", **options)
             return
         _refuse_own_rows(df, stored["location"])
         if self.read(name).dtypes == df.dtypes and "partition_columns" not in stored:
@@ -234,7 +246,7 @@ class CatalogWarehouse(Warehouse):
             self._redefine(name, df)
 
     def _reload(self, name: str, df: DataFrame) -> None:
-        stored = self._definition(name)
+        stored = self.definition(name)
         if stored and "partition_columns" not in stored:
             _refuse_own_rows(df, stored["location"])
             self._publish(name, df)
@@ -246,34 +258,34 @@ class CatalogWarehouse(Warehouse):
 
     def _append_batch(self, name: str, df: DataFrame, batch: str) -> None:
         self._create_if_missing(name, df.schema)
-        stored = self._definition(name)
+        stored = self.definition(name)
         is_divided = "partition_columns" in stored or "num_buckets" in stored
         if is_divided or stored["provider"].lower() != "parquet":
             raise ValueError(f"batches need a plain Parquet table, which {name} is not")
         _add_batch(conform(df, self.read(name).schema), stored["location"], batch)
-        self.spark.catalog.refreshTable(self._qualified(name))
+        self.spark.catalog.refreshTable(self.qualified(name))
 
     def _has_batch(self, name: str, batch: str) -> bool:
-        folder = self._definition(name).get("location") or self._options(name).get("path")
+        folder = self.definition(name).get("location") or self._options(name).get("path")
         return bool(folder) and _complete_batch(self.spark, folder, batch)
 
     def _publish(self, name: str, df: DataFrame) -> None:
-        table = self._qualified(name)
+        table = self.qualified(name)
         folder = self._write_release(name, df, f"LIKE {table}")
-        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(folder)}")
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {text_literal(folder)}")
 
     def _redefine(self, name: str, df: DataFrame, layout: str = "") -> None:
         self._create_database()
-        table, definition = self._qualified(name), f"({df.schema.toDDL()}) USING parquet {layout}"
+        table, definition = self.qualified(name), f"({df.schema.toDDL()}) USING parquet {layout}"
         folder = self._write_release(name, df, definition)
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(f"CREATE TABLE {table} {definition} LOCATION {_text(folder)}")
+        self.spark.sql(f"CREATE TABLE {table} {definition} LOCATION {text_literal(folder)}")
 
     def _write_release(self, name: str, df: DataFrame, definition: str) -> str:
         """Fill a new folder through a passing table of that definition, and return the folder."""
         folder = f"{self._release_home(name)}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        passing = self._qualified(f"release_{uuid.uuid4().hex}")
-        self.spark.sql(f"CREATE TABLE {passing} {definition} LOCATION {_text(folder)}")
+        passing = self.qualified(f"release_{uuid.uuid4().hex}")
+        self.spark.sql(f"CREATE TABLE {passing} {definition} LOCATION {text_literal(folder)}")
         try:
             conform(df, self.spark.table(passing).schema).write.insertInto(passing)
         finally:
@@ -282,30 +294,20 @@ class CatalogWarehouse(Warehouse):
         return folder
 
     def _insert(self, name: str, df: DataFrame, *, overwrite: bool) -> None:
-        table = self._qualified(name)
+        table = self.qualified(name)
         self._create_if_missing(name, df.schema)
         conform(df, self.spark.table(table).schema).write.insertInto(table, overwrite)
 
     def _create_if_missing(self, name: str, schema: StructType) -> None:
-        table = self._qualified(name)
+        table = self.qualified(name)
         if not self.spark.catalog.tableExists(table):
             self._create_database()
             options = self._options(name)
             self.spark.catalog.createTable(table, source="parquet", schema=schema, **options)
 
-    def _definition(self, name: str) -> dict:
-        """What the catalog knows of a table; nothing if there is none."""
-        table = self._qualified(name)
-        if not self.spark.catalog.tableExists(table):
-            return {}
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
-
     def _create_database(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}")
 
-    def _qualified(self, name: str) -> str:
-        return f"{quoted(self.database)}.{quoted(name)}"
-
     def _options(self, name: str) -> dict[str, str]:
         """A catalog that has forgotten a table takes up its newest whole release."""
         if not self.location:
@@ -394,10 +396,6 @@ def _batch_folder(table_folder: str, batch: str) -> str:
     return f"{table_folder}/_batches/batch-{quote(batch, safe='')}"
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _ready_to_overwrite(df: DataFrame, path: str | None) -> AbstractContextManager[DataFrame]:
     """Spark empties a path before it computes a row, so where that loses files, compute first."""
     if not path or not child_names(df.sparkSession, path):

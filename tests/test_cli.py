@@ -109,3 +109,17 @@ def test_a_dump_is_loaded_published_and_described(spark, run, tmp_path, capsys):
     assert rows_of(spark.table("cli_live.catalogue_dump_changes")) == [("9", "unchanged", 1, 1, [])]
     run("describe --source catalog:cli_live --table catalogue_dump")
     assert "q75" in capsys.readouterr().out
+
+
+def test_a_view_is_published_and_taken_back(spark, run):
+    place = "--target catalog:cli_views --table station"
+    run(f"publish-view --source {{data}} {place}")
+    columns = spark.table("cli_views.station").columns
+    run(f"publish-view --source {{data}} {place} --partition-by id")
+    assert spark.table("cli_views.station").columns == [*columns[1:], "id"]
+    run(f"take-back {place}")
+    assert spark.table("cli_views.station").columns == columns
+    with pytest.raises(ValueError, match="no earlier release"):
+        run(f"take-back {place}")
+    run("publish-readings --readings {measurement} --target catalog:cli_views")
+    assert not spark.table("cli_views.station_days").isEmpty()
