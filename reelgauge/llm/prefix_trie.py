@@ -55,12 +55,7 @@ def identify_turns(conversations: DataFrame, tokens: Column | None = None) -> Da
     left out, and other columns are ignored. ``tokens`` measures a ``text`` of any length, in code
     points by default.
     """
-    rows = conversations.where(F.col("conv_id").isNotNull()).select(
-        F.col("conv_id").cast("bigint").alias("conv_id"),
-        "turn",
-        valid_text("role").alias("role"),
-        valid_text("text").alias("text"),
-    )
+    rows = _valid_turns(conversations)
     shapes = materialize(
         rows.groupBy("conv_id", "turn")
         .count()
@@ -78,7 +73,7 @@ def identify_turns(conversations: DataFrame, tokens: Column | None = None) -> Da
         "conv_id",
         "turn",
         F.when(may_be_tied, F.struct("role", "text")).alias("tie"),
-        _name(F.concat_ws(":", F.length("role"), "role", "text")).alias("turn_id"),
+        _turn_id(),
         (F.length("text") if tokens is None else tokens).cast("bigint").alias("tokens"),
         F.lit(1).alias("turns"),
     )
@@ -146,6 +141,33 @@ def with_ending_digests(trie: PrefixTrie) -> DataFrame:
     )
 
 
+def with_texts(nodes: DataFrame, turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Any nodes of the trie of ``turns``, with the ``role`` and ``text`` of their last turn.
+
+    All nodes and the endings are the conversations with each shared opening stored once. Both
+    columns are null at the root, and empty where ``conversations`` has null. Tasks drop their
+    repeats of a turn before any text is shuffled, and a turn that ends many nodes is salted.
+    """
+    last_turns = turns.where("depth > 0").select("conv_id", "depth", "turn_id")
+    nodes = materialize(nodes.join(last_turns.hint("merge"), ["conv_id", "depth"], "left"))
+    texts = _valid_turns(conversations).select(_turn_id(), "role", "text")
+    texts = texts.dropDuplicates(["turn_id"]).hint("merge")
+    return lookup_join(nodes, texts, ["turn_id"], "left").drop("turn_id")
+
+
+def _valid_turns(conversations: DataFrame) -> DataFrame:
+    return conversations.where(F.col("conv_id").isNotNull()).select(
+        F.col("conv_id").cast("bigint").alias("conv_id"),
+        "turn",
+        valid_text("role").alias("role"),
+        valid_text("text").alias("text"),
+    )
+
+
+def _turn_id() -> Column:
+    return _name(F.concat_ws(":", F.length("role"), "role", "text")).alias("turn_id")
+
+
 def _keyed_blocks(turns: DataFrame, width: int) -> tuple[DataFrame, list[int]]:
     """Stored blocks with their ``prior`` node and running totals; and the hot conversations."""
     turn = F.struct("depth", F.struct("turn_id", "tokens").alias("turn"))

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reelgauge.llm.prefix_trie import build_trie, identify_turns, with_ending_digests
+from reelgauge.llm.prefix_trie import build_trie, identify_turns, with_ending_digests, with_texts
 from tests.llm.conversations import NODE_COLUMNS, brute_force_nodes, conversations, paths_of
 from tests.support import assert_same_rows, frame
 
@@ -102,3 +102,22 @@ def test_ids_lead_from_each_ending_up_to_the_root(spark):
             assert nodes[node_id].tokens == len(text.encode())
             node_id = nodes[node_id].parent_id
         assert nodes[node_id].depth == 0
+
+
+def test_the_nodes_with_their_texts_give_back_every_conversation(spark, large_data_plans):
+    rows = branching_rows(6, count=30, longest=10)
+    rows += [(2**20, None, None, None), (2**20, 1, "a:b", "😀" * 100_000), (None, 0, "a", "b")]
+    rows += [(2**20, 2, "b", "tie"), *[(2**20, 2, "a", "tie")] * 2]
+    table = conversations(spark, rows).withColumns(dict.fromkeys(["turn_id", "depth"], F.lit(0)))
+    turns = identify_turns(table)
+    trie = build_trie(turns)
+    found = with_texts(trie.nodes, turns, table).collect()
+    nodes = {node.node_id: node for node in found}
+
+    def path_to(node):
+        return (*path_to(nodes[node.parent_id]), (node.role, node.text)) if node.depth else ()
+
+    assert {c: path_to(nodes[end]) for c, end in trie.endings.collect()} == paths_of(rows)
+    assert len(found) == len(brute_force_nodes(paths_of(rows)))
+    assert [(node.role, node.text) for node in found if not node.depth] == [(None, None)]
+    assert with_texts(trie.nodes.limit(0), turns.limit(0), table.limit(0)).isEmpty()
