@@ -39,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
         "--jdbc-options",
         type=Path,
         help="a JSON file of JDBC options, such as user and password; its object splitColumns "
-        "may name, for each table, a numeric column by which to read it in parallel",
+        "may name, for each table, a numeric or date column by which to read it in parallel",
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 

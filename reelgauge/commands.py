@@ -58,7 +58,7 @@ OPTION_HELP = {
     "quarantine": f"where bad input goes: {_PLACE}",
     "tables": "table names, separated by commas",
     "table": "the table's name",
-    "split_column": "a numeric column by whose ranges the table is read in parallel",
+    "split_column": "a numeric or date column by whose ranges the table is read in parallel",
     "parts": "how many ranges to read at the same time",
     "order_key": "the key under which each page has its number; the lowest of a film wins",
     "layout": "how the pages are laid out: 'array' or 'lines'",

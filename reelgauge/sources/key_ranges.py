@@ -1,4 +1,4 @@
-"""Dividing a SQL table into parts of nearly equal size, by ranges of a numeric column.
+"""Dividing a SQL table into parts of nearly equal size, by ranges of a numeric or date column.
 
 The cuts come from a quantile sketch that the table's own engine computes: a histogram whose heavy
 cells are divided again until none holds over half a part. Only the cells leave the database, and a
@@ -7,6 +7,7 @@ divided by the next column in the same way, so only rows that agree in all given
 stay together.
 """
 
+import datetime as dt
 import math
 import sys
 from collections.abc import Callable, Iterator, Sequence
@@ -14,17 +15,17 @@ from decimal import Decimal
 from itertools import pairwise
 from typing import NamedTuple
 
-Number = int | float | Decimal
+Value = int | float | Decimal | dt.date
 # A place in the order of the columns: a value of the first, perhaps one of the second, and so on.
-Cut = tuple[Number | None, ...]
+Cut = tuple[Value | None, ...]
 RunSql = Callable[[str], Sequence[tuple]]
 
 _NEW_CELLS_PER_PASS = 64
 
 
 class _Cell(NamedTuple):
-    low: Number | None
-    high: Number | None
+    low: Value | None
+    high: Value | None
     rows: int
 
 
@@ -82,7 +83,7 @@ def _histogram(run: RunSql, rows: str, column: str, most: float) -> list[_Cell]:
         edges = sorted({*_needed_edges(valued, most), *inner})
 
 
-def _needed_edges(cells: list[_Cell], most: float) -> Iterator[Number]:
+def _needed_edges(cells: list[_Cell], most: float) -> Iterator[Value]:
     """The edges that remain when light neighbours are merged, which keeps the statement short."""
     gathered = 0
     for cell in cells:
@@ -92,16 +93,16 @@ def _needed_edges(cells: list[_Cell], most: float) -> Iterator[Number]:
         gathered += cell.rows
 
 
-def _even_edges(cell: _Cell, pieces: int) -> Iterator[Number]:
+def _even_edges(cell: _Cell, pieces: int) -> Iterator[Value]:
     yield cell.high
     for piece in range(1, pieces):
-        if isinstance(cell.low, int):
+        if isinstance(cell.low, (int, dt.date)):
             yield cell.low + (cell.high - cell.low) * piece // pieces
         else:
             yield _bounded(cell.low / pieces * (pieces - piece) + cell.high / pieces * piece)
 
 
-def _cell_number(column: str, edges: Sequence[Number], first: int = 0) -> str:
+def _cell_number(column: str, edges: Sequence[Value], first: int = 0) -> str:
     """A binary search among the edges, in SQL that every database knows."""
     if not edges:
         return str(first)
@@ -120,20 +121,22 @@ def _is_before(columns: Sequence[str], cut: Cut) -> str:
     return f"{lower} OR {_equals(column, value)} AND ({_is_before(others, rest)})"
 
 
-def _equals(column: str, value: Number | None) -> str:
+def _equals(column: str, value: Value | None) -> str:
     return f"{column} IS NULL" if value is None else f"{column} = {_literal(value)}"
 
 
-def _literal(value: Number) -> str:
+def _literal(value: Value) -> str:
+    if isinstance(value, dt.date):
+        return f"CAST('{value.isoformat()}' AS DATE)"
     return f"{value:.16e}" if isinstance(value, float) else f"{Decimal(value):f}"
 
 
-def _is_finite(value: Number | None) -> bool:
-    return value is None or math.isfinite(value)
+def _is_finite(value: Value | None) -> bool:
+    return value is None or isinstance(value, dt.date) or math.isfinite(value)
 
 
-def _bounded(value: Number) -> Number:
+def _bounded(value: Value) -> Value:
     """The nearest number that SQL can spell. Databases sort NaN last."""
-    if math.isfinite(value):
+    if _is_finite(value):
         return value
     return -sys.float_info.max if value < 0 else sys.float_info.max

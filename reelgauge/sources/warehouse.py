@@ -13,7 +13,7 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import DateType, NumericType, StructType
 
 from reelgauge.folders import child_names, create_marker, move_staged_files, reads_from
 from reelgauge.functions.expressions import quoted, text_literal
@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 Write = Callable[[str, DataFrame], None]
 
 _WRITTEN = "_written"
+_HASHED_TYPES = {"string", "binary", "boolean", "date", "timestamp", "timestamp_ntz"}
 
 
 @dataclass(frozen=True)
@@ -51,14 +52,17 @@ class Warehouse(ABC):
         """Scan a table with the schema that the store reports."""
 
     def read_in_parts(self, name: str, column: str, parts: int) -> DataFrame:
-        """A whole table as at most ``parts`` ranges of a numeric column, of nearly equal rows.
+        """A whole table as at most ``parts`` nearly equal ranges of a numeric or date column.
 
-        A value that is too frequent for one part is divided by the other numeric columns. Files
-        are scanned once and dealt out to the parts; a database gets one query per part.
+        A value that is too frequent for one part is divided by the other numeric columns, and in
+        files then by a hash of the texts, times and flags. Files are scanned once and dealt out to
+        the parts; a database gets one query per part.
         """
         table = self.read(name)
         columns = [quoted(name) for name in split_order(table, column)]
-        numbers = table.select(*columns).toDF(*(f"c{place}" for place in range(len(columns))))
+        if hashed := [quoted(name) for name, kind in table.dtypes if kind in _HASHED_TYPES]:
+            columns.append(f"xxhash64({', '.join(hashed)})")
+        numbers = table.selectExpr(*(f"{own} AS c{place}" for place, own in enumerate(columns)))
 
         def run(statement: str) -> list[tuple]:
             return self.spark.sql(statement, numbers=numbers).collect()
@@ -336,7 +340,7 @@ def copy_tables(source: Warehouse, target: Warehouse, names: Iterable[str]) -> l
 def copy_in_parts(
     source: Warehouse, target: Warehouse, name: str, split_column: str, parts: int
 ) -> LoadReport:
-    """Copy a table, which needs no key, as ranges of a numeric column that are read in parallel."""
+    """Copy a table, which needs no key, reading ranges of a numeric or date column in parallel."""
     if parts < 1:
         raise ValueError("a table is read in at least one part")
     return target.replace(name, source.read_in_parts(name, split_column, parts))
@@ -362,11 +366,14 @@ def scratch_tables(spark: SparkSession) -> FolderWarehouse:
 
 
 def split_order(table: DataFrame, column: str) -> list[str]:
-    """A numeric column as the table spells it, followed by the table's other numeric columns."""
-    numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
-    if column.lower() not in map(str.lower, numeric):
-        raise ValueError(f"the table has no numeric column {column}")
-    return sorted(numeric, key=lambda name: name.lower() != column.lower())
+    """A numeric or date column as the table spells it, followed by the other numeric columns."""
+    numeric, dates = (
+        [field.name for field in table.schema if isinstance(field.dataType, kind)]
+        for kind in (NumericType, DateType)
+    )
+    if not (named := [name for name in numeric + dates if name.lower() == column.lower()]):
+        raise ValueError(f"the table has no numeric or date column {column}")
+    return named + [name for name in numeric if name not in named]
 
 
 def conform(df: DataFrame, stored: StructType) -> DataFrame:

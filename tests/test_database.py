@@ -1,5 +1,6 @@
 """Balanced reads, figures and retried writes, against an embedded database that opens no port."""
 
+import datetime as dt
 import random
 from unittest import mock
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelgauge.sources import jdbc
 from reelgauge.sources.key_ranges import equal_depth_cuts, range_conditions
+from reelgauge.sources.warehouse import scratch_tables
 from tests.support import assert_same_rows, embedded_database, frame, physical_plan, rows_of
 
 READINGS = [("a", 1), ("a", 2), ("a", None), ("A", 5), ("a ", 7), ("", None), (None, 9)]
@@ -36,6 +38,29 @@ def test_no_part_holds_over_twice_its_share(spark, target):
     assert physical_plan(parts).count("Scan ") <= 2
 
 
+def assert_even_parts(place, rows, column, count):
+    parts = place.read_in_parts("readings", column, count)
+    assert_same_rows(parts, rows)
+    sizes = [size for _, size in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == count and max(sizes) <= 1.5 * len(rows) / count
+
+
+def test_a_table_is_divided_evenly_by_its_dates(spark, target):
+    first = dt.date(2010, 1, 1)
+    days = [first] * 400 + [None] * 100 + [dt.date(1900, 1, 1), dt.date(9999, 12, 31)]
+    rows = list(enumerate(days + [first + dt.timedelta(n) for n in range(698)]))
+    target.replace("readings", frame(spark, "id long, obs_date date", rows))
+    assert_even_parts(target, rows, "OBS_DATE", 6)
+
+
+def test_in_files_a_hot_value_is_divided_even_if_only_texts_differ(spark):
+    files, rows = scratch_tables(spark), [(f"station {n}", 70) for n in range(600)]
+    files.replace("readings", frame(spark, "`the station` string, degrees int", rows))
+    assert_even_parts(files, rows, "degrees", 4)
+    with pytest.raises(ValueError, match="no numeric or date column"):
+        files.read_in_parts("readings", "the station", 4)
+
+
 @pytest.mark.parametrize("parts", [1, 2, 7, 40])
 @pytest.mark.parametrize(
     "value",
@@ -47,6 +72,7 @@ def test_no_part_holds_over_twice_its_share(spark, target):
         "if(n % 3 = 0, NULL, n // 900)",
         "pow(10, n % 600 - 300)",
         "(n / 7)::DECIMAL(9, 2)",
+        "DATE '0001-01-01' + if(n % 2 = 0, 0, n * n // 5)::INT",
         "['nan', 'inf', '-inf', n::VARCHAR][least(n + 1, 4)]::DOUBLE",
     ],
 )
