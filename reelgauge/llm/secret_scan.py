@@ -56,9 +56,9 @@ def find_secrets(
 ) -> DataFrame:
     """One row per secret, with how widely its value is spread over the whole corpus.
 
-    Returns ``doc_id``, ``start`` and exclusive ``end`` in code points, ``kind``, its ``rank`` in
-    ``kinds``, ``base``, the value's ``sha256``, its numbers of ``repositories`` and ``owners``,
-    and a ``verdict``:
+    Returns ``doc_id``, the value's ``start`` and exclusive ``end`` in code points, the
+    ``match_start`` of its whole pattern, ``kind``, its ``rank`` in ``kinds``, ``base``, the value's
+    ``sha256``, its numbers of ``repositories`` and ``owners``, and a ``verdict``:
 
     - 'example' if at least ``example_owners`` owners have the value;
     - 'live' if fewer do, and it has letters, digits, variety and no placeholder word;
@@ -95,7 +95,9 @@ def find_secrets(
 
 def secrets_by_document(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     """Every ``doc_id`` with the list of its ``secrets``, ordered by start and then by kind."""
-    secret = F.struct("start", "rank", "end", "kind", "base", "repositories", "owners", "verdict")
+    secret = F.struct(
+        "start", "rank", "end", "kind", "base", "repositories", "owners", "verdict", "match_start"
+    )
     found = secrets.groupBy("doc_id").agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
     everyone = id_and_text(docs).select("doc_id").distinct()
     return everyone.join(found, "doc_id", "left").select(
@@ -130,24 +132,29 @@ def _candidates(docs: DataFrame, kinds: Sequence[SecretKind]) -> DataFrame:
         .where("base OR (looks_live AND rank = first_rank)")
         .selectExpr(
             *("doc_id", "end - chars AS start", "end", "kind", "rank", "base"),
-            *("sha256", "looks_live", "repository", "owner"),
+            *("sha256", "looks_live", "repository", "owner", "end - match_chars AS match_start"),
         )
     )
 
 
 def _matches(rank: int, pattern: str) -> Column:
-    """Each match's value, and its ``advance``: how far it ends after the match before it."""
+    """Each match's value, length and ``advance``: how far it ends after the match before it."""
     text, regex = F.col("text"), F.lit(pattern)
-    advances = F.zip_with(
+    lengths = F.zip_with(
         F.split(text, pattern),
         F.regexp_extract_all(text, regex, 0),
-        lambda gap, match: F.length(gap) + F.length(match),
+        lambda gap, match: F.when(
+            match.isNotNull(), F.struct(F.length(gap).alias("gap"), F.length(match).alias("match"))
+        ),
     )
     matches = F.zip_with(
-        F.array_compact(advances),
+        F.array_compact(lengths),
         F.regexp_extract_all(text, regex, 1),
-        lambda advance, value: F.struct(
-            F.lit(rank).alias("rank"), advance.alias("advance"), value.alias("value")
+        lambda length, value: F.struct(
+            F.lit(rank).alias("rank"),
+            (length["gap"] + length["match"]).alias("advance"),
+            length["match"].alias("match_chars"),
+            value.alias("value"),
         ),
     )
     return F.when(text.rlike(pattern), matches).otherwise(F.array())
