@@ -1,33 +1,64 @@
 """Each user's exact best unrated films, by that user's own taste factors.
 
-Users and films are divided into blocks of bounded size. Each pair of blocks is a tile, for which
-one task makes partial top lists. It divides its films into boxes with similar factors. A box's
-corners bound what any of its films can score, so most boxes are skipped for most users, and no
-table of users by films is ever made.
+Every user first meets one block of leading films: those whose bias and factors let them score
+highest. A ceiling on all other films shows whose list is then final, and only the remaining users
+meet those too. Each pair of a user block and a film block is a tile, which one task searches. It
+halves its users by taste again and again, and each time drops the films that nobody in a half can
+have on their list. So no table of users by films is ever made, and no better film is missed.
 """
 
 import math
 import sys
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelgauge.functions.expressions import let
 from reelgauge.models.tendencies import Tendencies, on_scale
-from reelgauge.operators.joins import lookup_join
+from reelgauge.operators.joins import sized_lookup_join
 from reelgauge.operators.ordering import top_per_group
 from reelgauge.scratch import materialize
 
 # The scoring code travels with its tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_FILMS_PER_BOX = 64
-_USERS_AT_ONCE = 10_000
+_SCORES_AT_ONCE = 150_000
+_TASTE_QUANTILES = [0.05, 0.5, 0.95, 0.999]
+_CEILING_STEPS = 32
+# Bounds are widened by far more than any rounding error, so that they cannot hide a tie.
+_SLACK = 1e-9
 
-_Box = tuple[np.ndarray, np.ndarray]
+
+class _Group(NamedTuple):
+    """Some of a tile's ``users`` and ``films``, each a column of ``tastes`` or ``vectors``.
+
+    ``raters`` and ``rated`` give the two columns of each rating among them.
+    """
+
+    users: np.ndarray
+    tastes: np.ndarray
+    films: np.ndarray
+    vectors: np.ndarray
+    raters: np.ndarray
+    rated: np.ndarray
+
+    def with_users(self, kept: np.ndarray) -> "_Group":
+        columns, stays = np.flatnonzero(kept), kept[self.raters]
+        ratings = (kept.cumsum() - 1)[self.raters[stays]], self.rated[stays]
+        users, tastes = self.users[columns], self.tastes.take(columns, axis=1)
+        return _Group(users, tastes, self.films, self.vectors, *ratings)
+
+    def with_films(self, kept: np.ndarray) -> "_Group":
+        columns, stays = np.flatnonzero(kept), kept[self.rated]
+        ratings = self.raters[stays], (kept.cumsum() - 1)[self.rated[stays]]
+        films, vectors = self.films[columns], self.vectors.take(columns, axis=1)
+        return _Group(self.users, self.tastes, films, vectors, *ratings)
 
 
 def recommend(
@@ -62,6 +93,80 @@ def recommend(
         .join(model.users, "user_id", "left")
         .select("user_id", F.zeroifnull("bias").alias("bias"), taste.alias("taste"))
     )
+
+    def search(users: DataFrame, vectors: DataFrame, ratings: DataFrame) -> DataFrame:
+        return _tile_lists(users, vectors, ratings, count, films_per_block, users_per_block)
+
+    if vectors.count() <= films_per_block or users.isEmpty():
+        best = _entries(materialize(search(users, vectors, ratings)))
+    else:
+        leads = _is_leading(users, vectors, films_per_block)
+        leading, others = materialize(vectors.where(leads)), materialize(vectors.where(~leads))
+        lists = materialize(search(users, leading, ratings))
+        is_final = (F.get("scores", count - 1) > _ceiling(others)).eqNullSafe(True)
+        best, unfinished = _entries(lists.where(is_final)), materialize(lists.where(~is_final))
+        if not unfinished.isEmpty():
+            theirs = sized_lookup_join(ratings, unfinished.select("user_id"), ["user_id"], "semi")
+            more = search(unfinished.select(*users.columns), others, theirs)
+            entries, order = _entries(unfinished.union(more)), [F.desc("score"), "movie_id"]
+            best = best.union(materialize(top_per_group(entries, ["user_id"], order, count)))
+
+    best = best.selectExpr("user_id", "place", "movie_id", "bias + score AS _estimate")
+    chosen = materialize(films.join(best.select("movie_id").distinct(), "movie_id", "semi"))
+    predicted = on_scale(F.col("_estimate") + model.mean).alias("predicted_rating")
+    # The stored lists compress so well that Spark would broadcast far too many rows.
+    described = sized_lookup_join(best.hint("merge"), chosen, ["movie_id"])
+    return described.select("user_id", "place", *films.columns, predicted)
+
+
+def _strength(terms: str) -> Column:
+    """The length of a film's or a user's factors, which follow the term for the film's bias."""
+    factors = F.slice(terms, 2, F.size(terms))
+    return F.sqrt(F.aggregate(factors, F.lit(0.0), lambda total, factor: total + factor * factor))
+
+
+def _is_leading(users: DataFrame, vectors: DataFrame, most: int) -> Column:
+    """True for up to ``most`` films that can score highest with a weak, usual or strong taste.
+
+    The choice only decides how many users need a second search, and never changes a list.
+    """
+    strengths = users.select(F.percentile_approx(_strength("taste"), _TASTE_QUANTILES)).first()[0]
+    reaches = [F.col("vector")[0] + _strength("vector") * strength for strength in strengths]
+    share = most / vectors.count() / (2 * len(reaches))
+    accuracy = math.ceil(10 / share)
+    cuts = vectors.select(*(F.percentile_approx(r, 1 - share, accuracy) for r in reaches)).first()
+    return F.greatest(*(reach > cut for reach, cut in zip(reaches, cuts)))
+
+
+def _ceiling(vectors: DataFrame) -> Column:
+    """More than any of the films scores with a ``taste``: a dot product is at most both lengths."""
+    films = vectors.select(F.col("vector")[0].alias("bias"), _strength("vector").alias("length"))
+    longest = films.agg(F.max("length")).first()[0] or 1.0
+    step = F.floor(F.col("length") / longest * _CEILING_STEPS)
+    corners = films.groupBy(step).agg(F.max("bias"), F.max("length")).collect()
+
+    def highest(strength: Column) -> Column:
+        return F.array_max(F.array(*(strength * length + bias for _, bias, length in corners)))
+
+    return let(_strength("taste"), highest) + _SLACK
+
+
+def _entries(lists: DataFrame) -> DataFrame:
+    entries = F.posexplode(F.arrays_zip("movie_ids", "scores"))
+    return lists.select("user_id", "bias", entries).selectExpr(
+        "user_id", "bias", "pos + 1 AS place", "col.movie_ids AS movie_id", "col.scores AS score"
+    )
+
+
+def _tile_lists(
+    users: DataFrame,
+    vectors: DataFrame,
+    ratings: DataFrame,
+    count: int,
+    films_per_block: int,
+    users_per_block: int,
+) -> DataFrame:
+    """Every user once per block of films, with its best unrated ``movie_ids`` and ``scores``."""
     film_blocks = max(math.ceil(vectors.count() / films_per_block), 1)
     user_blocks = max(
         math.ceil(users.count() / users_per_block),
@@ -70,7 +175,7 @@ def recommend(
     film_block = _block_of("movie_id", film_blocks).alias("film_block")
     user_block = _block_of("user_id", user_blocks).alias("user_block")
     rated = (
-        lookup_join(ratings, vectors.select("movie_id"), ["movie_id"], "semi")
+        sized_lookup_join(ratings, vectors.select("movie_id"), ["movie_id"], "semi")
         .groupBy("user_id", film_block)
         .agg(F.collect_set("movie_id").alias("rated"))
     )
@@ -91,17 +196,11 @@ def recommend(
         return _partial_tops(own_users, own_films, count)
 
     id_type = users.schema["user_id"].dataType.simpleString()
-    scored = user_tiles.cogroup(film_tiles).applyInArrow(
-        score_tile, f"user_id {id_type}, bias double, movie_id bigint, score double"
+    return user_tiles.cogroup(film_tiles).applyInArrow(
+        score_tile,
+        f"user_id {id_type}, bias double, taste array<double>,"
+        " movie_ids array<bigint>, scores array<double>",
     )
-    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], count)
-    best = materialize(
-        ranked.selectExpr("user_id", "place", "movie_id", "bias + score AS _estimate")
-    )
-    predicted = on_scale(F.col("_estimate") + model.mean).alias("predicted_rating")
-    # The stored lists compress so well that Spark would broadcast far too many rows.
-    described = lookup_join(best.hint("merge"), films, ["movie_id"])
-    return described.select("user_id", "place", *films.columns, predicted)
 
 
 def _block_of(key: str, blocks: int) -> Column:
@@ -112,69 +211,65 @@ def _every_block(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1)))
 
 
-def _boxes(films: pa.Table) -> list[_Box]:
-    """Halve the films along their widest factor until few are left; the best liked come first."""
+def _partial_tops(users: pa.Table, films: pa.Table, count: int) -> pa.Table:
+    """Every user with their best ``count`` unrated films within one tile, the best first."""
+    ids, scores = np.zeros((len(users), count), np.int64), np.full((len(users), count), -np.inf)
+    if len(users) and len(films):
+        films, rated = films.sort_by("movie_id"), users["rated"].combine_chunks()
+        film_ids = films["movie_id"].to_numpy()
+        tastes, vectors = (_matrix(c.combine_chunks()) for c in (users["taste"], films["vector"]))
+        rated_films = pc.index_in(rated.flatten(), films["movie_id"]).to_numpy()
+        seen = np.stack([pc.list_parent_indices(rated).to_numpy(), rated_films])
+        whole = _Group(np.arange(len(users)), tastes, np.arange(len(films)), vectors, *seen)
+        for group in _small_groups(whole, count):
+            user, place, film, score = _top_entries(group, count)
+            ids[user, place], scores[user, place] = film_ids[film], score
+    filled = scores > -np.inf
+    offsets = np.append(0, filled.sum(axis=1).cumsum())
+    lists = users.select(["user_id", "bias", "taste"])
+    for name, values in (("movie_ids", ids), ("scores", scores)):
+        lists = lists.append_column(name, pa.ListArray.from_arrays(offsets, values[filled]))
+    return lists
+
+
+def _small_groups(group: _Group, count: int) -> Iterator[_Group]:
+    """Halve the users along their widest factor until few scores are left to compute."""
+    low, high = group.tastes.min(axis=1), group.tastes.max(axis=1)
+    places = count + np.bincount(group.raters, minlength=1).max()
+    if places < len(group.films):
+        group = group.with_films(_contenders(group.vectors, low, high, places))
+    if len(group.users) == 1 or len(group.users) * len(group.films) <= _SCORES_AT_ONCE:
+        yield group
+        return
+    middle, is_lower = len(group.users) // 2, np.zeros(len(group.users), bool)
+    is_lower[np.argpartition(group.tastes[(high - low).argmax()], middle)[:middle]] = True
+    for half in (is_lower, ~is_lower):
+        yield from _small_groups(group.with_users(half), count)
 
-    def halves(ids: np.ndarray, vectors: np.ndarray) -> Iterator[_Box]:
-        if len(ids) <= _FILMS_PER_BOX:
-            yield ids, vectors
-        else:
-            order = np.argsort(vectors[:, vectors.std(axis=0).argmax()], kind="stable")
-            for half in np.array_split(order, 2):
-                yield from halves(ids[half], vectors[half])
 
-    if not len(films):
-        return []
-    boxes = halves(films["movie_id"].to_numpy(), _matrix(films["vector"].combine_chunks()))
-    return sorted(boxes, key=lambda box: -box[1][:, 0].mean())
+def _contenders(vectors: np.ndarray, low: np.ndarray, high: np.ndarray, places: int) -> np.ndarray:
+    """Which films may take one of the first ``places`` for a taste from ``low`` to ``high``."""
+    scores = (low + high) / 2 @ vectors
+    # Subtracting one vector from all films changes no ranking, and a favourite narrows the bounds.
+    favourite = vectors[:, np.argpartition(scores, -places)[-places:]].mean(axis=1, keepdims=True)
+    margins = (high - low) / 2 @ np.abs(vectors - favourite) + _SLACK
+    return scores + margins >= np.partition(scores - margins, -places)[-places]
 
 
-def _partial_tops(users: pa.Table, films: pa.Table, count: int) -> pa.Table:
-    """A row for each of every user's best ``count`` unrated films within one tile."""
-    boxes = _boxes(films)
-    ids, scores = np.zeros((len(users), count), np.int64), np.full((len(users), count), -np.inf)
-    for start in range(0, len(users), _USERS_AT_ONCE):
-        own = slice(start, start + _USERS_AT_ONCE)
-        tastes, rated = (users[name][own].combine_chunks() for name in ("taste", "rated"))
-        _fill_tops(boxes, _matrix(tastes), rated, ids[own], scores[own])
-    filled = scores > -np.inf
-    rows = users.select(["user_id", "bias"]).take(np.nonzero(filled)[0])
-    columns = [*rows.columns, ids[filled], scores[filled]]
-    return pa.table(columns, names=[*rows.column_names, "movie_id", "score"])
-
-
-def _fill_tops(
-    boxes: list[_Box],
-    tastes: np.ndarray,
-    rated: pa.Array,
-    top_ids: np.ndarray,
-    top_scores: np.ndarray,
-) -> None:
-    raters = np.repeat(np.arange(len(rated)), rated.value_lengths().to_numpy())
-    order = np.argsort(rated_ids := rated.flatten().to_numpy())
-    raters, rated_ids = raters[order], rated_ids[order]
-
-    for ids, vectors in boxes:
-        # Bounds and scores add their terms in the same order, so rounding cannot hide a tie.
-        bounds = sum(np.maximum(tastes * vectors.min(axis=0), tastes * vectors.max(axis=0)).T)
-        is_open = bounds >= top_scores[:, -1]
-        users = np.flatnonzero(is_open)
-        if not len(users):
-            continue
-        scores = sum(map(np.outer, tastes[users].T, vectors.T))
-        spans = zip(np.searchsorted(rated_ids, ids), np.searchsorted(rated_ids, ids, "right"))
-        for column, (first, last) in enumerate(spans):
-            own = raters[first:last]
-            scores[np.searchsorted(users, own[is_open[own]]), column] = -np.inf
-
-        gains = scores.max(axis=1) >= top_scores[users, -1]
-        users = users[gains]
-        all_scores = np.hstack([top_scores[users], scores[gains]])
-        all_ids = np.hstack([top_ids[users], np.tile(ids, (len(users), 1))])
-        kept = np.lexsort((all_ids, -all_scores))[:, : top_ids.shape[1]]
-        top_ids[users] = np.take_along_axis(all_ids, kept, axis=1)
-        top_scores[users] = np.take_along_axis(all_scores, kept, axis=1)
+def _top_entries(group: _Group, count: int) -> tuple[np.ndarray, ...]:
+    """The user, place from 0, film and score of every entry in the lists of a small group."""
+    rough = group.tastes.T @ group.vectors
+    rough[group.raters, group.rated] = -np.inf
+    last = -min(count, len(group.films))
+    floors = np.partition(rough, last)[:, [last]] - _SLACK
+    users, films = np.divmod(np.flatnonzero(rough > floors), len(group.films))
+    # A matrix product may round equal films differently. Adding the terms in turn keeps them tied.
+    scores = sum(group.tastes[:, users] * group.vectors[:, films])
+    order = np.lexsort((-scores, users))
+    places = np.arange(len(users)) - np.searchsorted(users, users)
+    kept = order[places < count]
+    return group.users[users[kept]], places[places < count], group.films[films[kept]], scores[kept]
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+    return np.ascontiguousarray(lists.flatten().to_numpy().reshape(len(lists), -1).T)

@@ -4,7 +4,7 @@ A rating is modelled as the overall mean, plus a bias of the user and one of the
 product of their taste factors. Each step is one join and one sum per user or film, so a film with
 a third of all ratings is summed by every task in parallel. MLlib's ALS would hold all of that
 film's ratings in one task, and it has neither biases nor 64-bit ids. The ratings are arranged once
-by user and once by film; after that only the model and partial sums are shuffled.
+by user and once by film; after that only the model and what is to be summed are shuffled.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.operators.joins import hot_keys, lookup_join, repeated_lookups
+from reelgauge.operators.rows import with_columns_in_steps
 from reelgauge.scratch import materialize, release
 
 LOWEST_RATING = 0.5
@@ -65,11 +66,17 @@ def fit_tendencies(
     film_biases = _ridge_per_key(centred.withColumn("bias", F.lit(0.0)), "movie_id", (), penalty)
     films = materialize(film_biases.withColumns({name: _starting_value(name) for name in factors}))
 
+    hot_users = hot_keys(centred, ["user_id"])
+    partitions = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def refit(key: str, examples: DataFrame) -> DataFrame:
+        # A user's few ratings lie in different tasks, and are much smaller than their partial sums.
+        if key == "user_id" and not hot_users:
+            examples = examples.repartition(partitions, key)
         return materialize(_ridge_per_key(examples, key, factors, penalty))
 
     with (
-        repeated_lookups(centred, ["user_id"]) as with_users,
+        repeated_lookups(centred, ["user_id"], hot=hot_users) as with_users,
         repeated_lookups(centred, ["movie_id"]) as with_films,
     ):
         users = refit("user_id", with_films(films))
@@ -112,7 +119,6 @@ def _ridge_per_key(
     # Gauss-Jordan elimination. The matrix is positive definite, so no pivot is ever zero.
     for pivot in range(size):
         remaining = ((r, c) for r in range(size) for c in range(pivot + 1, size + 1))
-        system = system.selectExpr(
-            key, *(f"{eliminated(r, c, pivot)} AS {cell(r, c)}" for r, c in remaining)
-        )
+        step = {cell(r, c): F.expr(eliminated(r, c, pivot)) for r, c in remaining}
+        system = with_columns_in_steps(system, step).select(key, *step)
     return system.toDF(key, "bias", *factors)

@@ -100,14 +100,14 @@ def salted_sides(
 
 @contextmanager
 def repeated_lookups(
-    rows: DataFrame, on: Sequence[str]
+    rows: DataFrame, on: Sequence[str], *, hot: Sequence[int] | None = None
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that does an inner :func:`lookup_join` of ``rows`` without shuffling them again.
 
     The rows are partitioned and sorted once and cached with their lineage, which rebuilds the part
     that a lost executor held.
     """
-    hot, keys = hot_keys(rows, on), [*on, _SALT]
+    hot, keys = hot_keys(rows, on) if hot is None else hot, [*on, _SALT]
     arranged = _with_one_salt(rows, on, hot).repartition(_partitions(rows), *keys)
     arranged = arranged.sortWithinPartitions(*keys).persist()
     try:

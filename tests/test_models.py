@@ -6,9 +6,10 @@ import random
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reelgauge.models import queries
+from reelgauge.models import queries, recommendations
 from reelgauge.models.recommendations import recommend
 from reelgauge.models.tendencies import Tendencies, fit_tendencies
 from reelgauge.plans.movies.sql import MOVIES_RECONCILED
@@ -136,6 +137,40 @@ def test_tied_films_are_merged_across_tiles_without_collecting_any_vector(spark)
     assert recommend(model, ratings, films.limit(0)).isEmpty()
 
 
+def test_a_tile_scores_only_a_small_share_of_its_pairs_and_stays_exact():
+    rng = np.random.default_rng(5)
+    vectors, tastes = rng.normal(0, 0.3, (20_000, 5)), rng.normal(0, 0.2, (4_000, 5))
+    tastes[:, 0] = 1
+    ranking = np.array([np.argsort(-(vectors @ taste))[:12] for taste in tastes[:200]])
+    rated = pa.array(ranking[:, :2].tolist() + [[]] * 3_800)
+    users = {"user_id": range(4_000), "bias": [0.0] * 4_000, "taste": list(tastes), "rated": rated}
+    films = pa.table({"movie_id": range(20_000), "vector": list(vectors)})
+    scoring = mock.Mock(wraps=recommendations._top_entries)
+    with mock.patch.object(recommendations, "_top_entries", scoring):
+        lists = recommendations._partial_tops(pa.table(users), films, 10)
+    assert lists["movie_ids"][:200].to_pylist() == ranking[:, 2:].tolist()
+    groups = [call.args[0] for call in scoring.call_args_list]
+    assert sum(len(group.users) * len(group.films) for group in groups) < 0.1 * 4_000 * 20_000
+
+
+def test_only_users_whose_list_may_still_change_meet_the_weaker_films(spark):
+    terms = "bias double, f double"
+    model = Tendencies(
+        3.0,
+        frame(spark, f"user_id long, {terms}", [(n, 0.0, 0.01) for n in range(20)]),
+        frame(spark, f"movie_id long, {terms}", [(n, -n / 100, 0.01) for n in range(400)]),
+        factors=("f",),
+    )
+    rated = [(n, 399, 4.0, 0) for n in range(20)] + [(0, film, 4.0, 0) for film in range(100)]
+    ratings, films = frame(spark, RATINGS, rated), spark.range(400).toDF("movie_id")
+    search = mock.Mock(wraps=recommendations._tile_lists)
+    with mock.patch.object(recommendations, "_tile_lists", search):
+        found = recommend(model, ratings, films, count=2, films_per_block=80)
+    expected = [(n, place + 1, place + (0 if n else 100)) for n in range(20) for place in (0, 1)]
+    assert_same_rows(found.select("user_id", "place", "movie_id"), expected)
+    assert [call.args[0].count() for call in search.call_args_list] == [20, 1]
+
+
 def test_every_user_is_recommended_ten_unrated_movies(spark, odd_dir):
     sql = f"SELECT kaggle_id FROM ({MOVIES_RECONCILED}) WHERE kaggle_id IS NOT NULL"
     movies = {film for (film,) in rows_of(run_sql(odd_dir, sql))}
