@@ -185,8 +185,14 @@ def scratch_incremental_tables(spark: SparkSession) -> IncrementalTables:
 
 def _write_parts(rows: DataFrame, table: Table, parts: int, folder: str) -> None:
     column = f"{_PART_OF}{parts}"
-    divided = rows.withColumn(column, table.part(parts)).hint("rebalance", column)
-    divided.write.parquet(folder, partitionBy=column)
+    divided = rows.withColumn(column, table.part(parts))
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        gathered = divided.hint("rebalance", column)
+    else:
+        # Without adaptive execution, as in a batch of a streaming aggregate, Spark ignores that
+        # hint, and every task would write a file into every partition.
+        gathered = divided.repartitionById(parts, F.col(column).cast("int"))
+    gathered.write.parquet(folder, partitionBy=column)
 
 
 def _partitions_in(spark: SparkSession, folder: str) -> list[str]:

@@ -1,5 +1,6 @@
 """Streams that are stopped and resumed lose nothing and double nothing."""
 
+import datetime as dt
 import shutil
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from reelgauge.sources.incremental import IncrementalTables
 from reelgauge.sources.tables import RATINGS, SCHEMAS, read_table, table_path
 from reelgauge.streaming import jobs, sql
 from reelgauge.streaming.flow import follow_folder, replay_table, run_stream
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, write_tables
 
 
 def deliver_with_stops(spark, data_dir, name, tmp_path, job):
@@ -59,3 +60,20 @@ def test_a_replay_has_several_batches_and_reports_each(spark, sample_dir, tmp_pa
     assert len(reports) == 4
     assert sum(r.rows for r in reports) == read_table(spark, sample_dir, "ratings").count()
     assert all(report.seconds > 0 for report in reports)
+
+
+def files_after_one_batch(spark, tmp_path, name, rows, job, table):
+    data_dir = write_tables(tmp_path / "in", **{name: rows})
+    tables = IncrementalTables(spark, str(tmp_path / "tables"))
+    stream = follow_folder(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch=9)
+    run_stream(job(stream, tables), str(tmp_path / "checkpoint"))
+    assert tables.read(table).count() == len(rows)
+    return tables.read(table).inputFiles()
+
+
+def test_a_batch_of_months_writes_one_file_per_partition(spark, tmp_path):
+    rows = [(n, f"station {n}", dt.date(2017, 1, 1), 0.0, 70.0) for n in range(500)]
+    files = files_after_one_batch(
+        spark, tmp_path, "measurement", rows, jobs.summarize_months, jobs.STATION_MONTHS
+    )
+    assert len(files) == len({Path(file).parent for file in files}) == 8
