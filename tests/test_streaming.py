@@ -77,3 +77,11 @@ def test_a_batch_of_months_writes_one_file_per_partition(spark, tmp_path):
         spark, tmp_path, "measurement", rows, jobs.summarize_months, jobs.STATION_MONTHS
     )
     assert len(files) == len({Path(file).parent for file in files}) == 8
+
+
+def test_a_batch_of_counts_writes_one_file_per_partition(spark, tmp_path):
+    rows = [(1, film, 4.0, 0) for film in range(500)]
+    files = files_after_one_batch(
+        spark, tmp_path, "ratings", rows, jobs.count_ratings, jobs.FILM_RATING_COUNTS
+    )
+    assert len(files) == len({Path(file).parent for file in files}) == 8
