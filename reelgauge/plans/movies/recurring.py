@@ -51,9 +51,14 @@ class RecurringFilmLoad:
     def start(self, records: DataFrame, catalogue: DataFrame, ratings: DataFrame) -> None:
         """Load the three tables from the whole sources, unless an earlier run has done so."""
         if not self.store.exists(TAKEN_RUNS):
-            start_movies(self.store, records, catalogue)
+            # The target changes only once the catalogue has been validated along with the movies.
+            _, counts = concurrently(
+                self.spark,
+                lambda: start_movies(self.store, records, catalogue),
+                lambda: materialize(scale_counts(ratings)),
+            )
             self.target.reload("ratings", ratings)
-            self._take(uuid.uuid4().hex, Change(FILM_COUNTS, scale_counts(ratings)))
+            self._take(uuid.uuid4().hex, Change(FILM_COUNTS, counts))
         self._send()
 
     def refresh(self, inputs: FilmLocations, up_to: int | None = None) -> list[LoadReport]:

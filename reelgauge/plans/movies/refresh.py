@@ -5,6 +5,7 @@ may be completed by the other tomorrow. All tables change in the same commit, an
 under the keys that a delivery touches.
 """
 
+import dataclasses
 import functools
 
 from pyspark.sql import DataFrame
@@ -27,14 +28,13 @@ from reelgauge.sources.json_records import parse_array_files, readable_records
 from reelgauge.sources.tables import CATALOGUE_COLUMNS, LONG, TEXT, schema_of
 
 # A page's place among all pages is its file and position; the starting pages have no file.
-STORED_PAGES = Table("pages", schema_of(TYPED_FILMS, file_id=LONG, pos=LONG), keys=("imdb_id",))
+STORED_PAGES = Table(
+    "pages", schema_of(TYPED_FILMS, file_id=LONG, pos=LONG), keys=("imdb_id",), mostly_new_keys=True
+)
 STORED_MOVIES = Table("movies", MOVIES, keys=("imdb_id",), repeated_keys=True)
-# The catalogue is stored by its own id. This copy of its usable rows finds them by film.
+# The catalogue is stored by its own id. This index of its usable rows finds them by film.
 ROWS_BY_FILM = Table(
-    "catalogue_by_film",
-    schema_of(**dict.fromkeys(CATALOGUE_COLUMNS, TEXT)),
-    keys=("imdb_id",),
-    repeated_keys=True,
+    "catalogue_by_film", schema_of(id=TEXT, imdb_id=TEXT), keys=("imdb_id",), repeated_keys=True
 )
 
 
@@ -93,7 +93,7 @@ def movie_changes(
     old_pages, old_rows = concurrently(
         tables.spark,
         lambda: tables.read(STORED_PAGES, only=touched),
-        lambda: materialize(tables.read(ROWS_BY_FILM, only=touched)),
+        lambda: _stored_rows(tables, touched),
     )
     pages = old_pages.join(new_pages, "imdb_id", "anti").unionByName(new_pages)
     rows = old_rows.join(new_rows, "id", "anti").unionByName(_usable(new_rows))
@@ -121,6 +121,13 @@ def _usable(catalogue: DataFrame) -> DataFrame:
     return kept_rows(catalogue).where("imdb_id IS NOT NULL").select(*CATALOGUE_COLUMNS)
 
 
+def _stored_rows(tables: IncrementalTables, films: DataFrame) -> DataFrame:
+    """The usable catalogue rows of some films, also those that have no id."""
+    ids = materialize(tables.read(ROWS_BY_FILM, only=films).select("id").distinct())
+    rows = tables.read(dataclasses.replace(STORED_CATALOGUE, null_safe=True), only=ids)
+    return materialize(_usable(rows).join(films, "imdb_id", "semi"))
+
+
 def _earlier_pages(tables: IncrementalTables, records: DataFrame) -> DataFrame:
     """The delivered pages that are now the first of their film."""
     delivered = materialize(typed_films(records, ["file_id", "pos"]).where("imdb_id IS NOT NULL"))

@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 # The partition column's name ends in the number of partitions, which a table's first rows fix.
 _PART_OF = "part_of_"
 _MOST_PARTS = 4096
+_MOST_FILES_PER_PART = 8
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ class Table:
     ``repeated_keys`` says that a key may have many rows, which are always replaced together.
     As in SQL, a null key matches nothing and so is never replaced, unless ``null_safe`` is set.
     ``locality`` is SQL for a number that keys share if they tend to change together, such as their
-    month. Without it, keys are spread by their hash.
+    month. Without it, keys are spread by their hash. With ``mostly_new_keys``, a change that
+    replaces no row only adds files, until the partitions have so many that they are written anew.
     """
 
     name: str
@@ -47,6 +49,7 @@ class Table:
     repeated_keys: bool = False
     null_safe: bool = False
     locality: str | None = None
+    mostly_new_keys: bool = False
 
     def part(self, parts: int) -> Column:
         """Which of so many partitions a row's key falls into."""
@@ -119,10 +122,19 @@ class IncrementalTables:
             keys = rows.select(*table.keys)
             if change.cleared is not None:
                 keys = keys.union(change.cleared.select(*table.keys))
+            if table.mostly_new_keys and self._can_add(table, keys):
+                _write_parts(rows.to(table.schema), table, _count_of(stored), staged)
+                return []
             unchanged, touched = self._join_keys(table, keys, "anti")
             _write_parts(unchanged.union(rows.to(table.schema)), table, _count_of(stored), staged)
         return touched
 
+    def _can_add(self, table: Table, keys: DataFrame) -> bool:
+        """Whether none of the keys is stored, and the partitions have room for another file."""
+        most_files = _MOST_FILES_PER_PART * len(self._stored_parts(table))
+        has_room = len(self._scan(table).inputFiles()) < most_files
+        return has_room and self._join_keys(table, keys, "semi")[0].isEmpty()
+
     def _join_keys(self, table: Table, keys: DataFrame, how: str) -> tuple[DataFrame, list[str]]:
         """Join the stored partitions in which some keys fall with those keys; and name them."""
         stored = self._stored_parts(table)

@@ -278,3 +278,27 @@ def test_a_refresh_recomputes_only_the_films_that_it_touches(spark, tables, monk
     assert_same_rows(movies, [("1", "old"), ("2", "new"), ("5", "new"), ("6", "old")])
     touched = tables.commit.call_args.args[-1].cleared
     assert_same_rows(touched, [(f"tt{n:07d}",) for n in range(2, 7)])
+
+
+def test_a_refresh_adds_pages_in_place_and_stores_the_catalogue_once(spark, tables, tmp_path):
+    rows = [{"imdb_id": "tt0000002", "title": "no id"}]
+    rows += [{"id": "5", "imdb_id": f"tt{n:07d}", "title": f"film {n}"} for n in (1, 2)]
+    pages = records(spark, page(1), *map(page, range(3, 60)))
+    refresh.start_movies(tables, pages, catalogue(spark, *rows))
+    first_files = set(tables.read(refresh.STORED_PAGES).inputFiles())
+    new_page = deliveries(spark, delivery(1, '[{"Director": null, "imdb_link": "tt0000002"}]'))
+    refresh.refresh_movies(tables, new_page, delivered_rows(spark, "id,adult"))
+    titles = tables.read(refresh.STORED_MOVIES).select("title")
+    assert_same_rows(titles, [("film 1",), ("film 2",), ("no id",)])
+    assert first_files < set(tables.read(refresh.STORED_PAGES).inputFiles())
+    assert "title" not in pq.read_table(tmp_path / refresh.ROWS_BY_FILM.name).column_names
+
+
+def test_added_files_do_not_pile_up_and_stored_keys_are_still_replaced(tables, change, monkeypatch):
+    monkeypatch.setattr("reelgauge.sources.incremental._MOST_FILES_PER_PART", 2)
+    table, file_counts = Table("growing", SCHEMA, ("key",), locality="0", mostly_new_keys=True), []
+    for row in [("a", 1), ("a", 2), ("b", 3), ("c", 4)]:
+        tables.commit(change(table, row))
+        file_counts.append(len(tables.read(table).inputFiles()))
+    assert file_counts == [1, 1, 2, 1]
+    assert_same_rows(tables.read(table), [("a", 2), ("b", 3), ("c", 4)])

@@ -76,3 +76,10 @@ def test_a_database_follows_the_deliveries_through_a_stop(spark, tmp_path):
     assert rows_of(store.read(recurring.UNREADABLE_FILES)) == [(2, "file_2")]
     assert rows_of(store.read(recurring.BAD_LINES)) == [(1, "sent twice", "5;1")]
     assert rows_of(store.read(REJECTED_ROWS).select("imdb_id")) == [("tt0000009",)]
+
+
+def test_reloaded_ratings_are_reported_without_observing_every_row(spark, target):
+    with mock.patch("reelgauge.sources.warehouse.Observation", side_effect=AssertionError):
+        for count in (5, 3, 0):
+            ratings = frame(spark, RATINGS, [(n, 1, 4.0, 0) for n in range(count)])
+            assert target.reload("ratings", ratings).rows == count
