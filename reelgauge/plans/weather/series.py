@@ -1,5 +1,7 @@
 """An unbroken daily series for every station."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from reelgauge.sources.warehouse import LoadReport, Warehouse
 SERIES_TABLE = "station_daily_series"
 
 
-def daily_series(readings: DataFrame) -> DataFrame:
+def daily_series(readings: DataFrame, *, rows_per_task: int = 400_000) -> DataFrame:
     """One row per station and day from its first reading to its last.
 
     A day's reading is the one with the highest id, and ``reported`` says whether there is one. Rain
@@ -19,9 +21,10 @@ def daily_series(readings: DataFrame) -> DataFrame:
     ``gap_days`` counts the days between those: 0 if it was observed, null if it has no estimate.
 
     Readings are reduced to days before a station is sorted, so its share is bounded by the
-    calendar. The days without a reading are added only after the sort.
+    calendar. The days without a reading are added only after the sort. The readings are counted
+    first, so that a task holds about ``rows_per_task`` of them however many there are.
     """
-    days = keep_last(readings.where(HAS_STATION_DAY), ["station", "obs_date"], ["id"]).select(
+    days = _latest_per_day(readings.where(HAS_STATION_DAY), rows_per_task).select(
         "station",
         F.unix_date("obs_date").alias("day"),
         *(finite(name).alias(name) for name in ("prcp", "tobs")),
@@ -53,3 +56,15 @@ def daily_series(readings: DataFrame) -> DataFrame:
 def load_daily_series(readings: DataFrame, target: Warehouse) -> LoadReport:
     """Replace the table of the :func:`daily_series`."""
     return target.replace(SERIES_TABLE, daily_series(readings))
+
+
+def _latest_per_day(readings: DataFrame, rows_per_task: int) -> DataFrame:
+    """Each day's reading with the highest id; a station's days lie in one partition."""
+    cores = readings.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(readings.count() / rows_per_task), cores)
+    # Most days have one reading, so an aggregate in the scan would hold its whole split unpacked.
+    # The readings are dealt out first, those of a busy day in as many shares as there are cores.
+    day = ["station", "obs_date"]
+    shares = readings.withColumn("_share", F.pmod(F.xxhash64("id"), F.lit(cores)))
+    latest = keep_last(shares.repartition(tasks, *day, "_share"), [*day, "_share"], ["id"])
+    return keep_last(latest.repartition(tasks, "station"), day, ["id"])

@@ -4,6 +4,7 @@ import datetime as dt
 
 from reelgauge.plans.ratings.load import export_by_month, read_monthly_export
 from reelgauge.plans.weather.queries import precipitation_last_year
+from reelgauge.plans.weather.series import daily_series
 from reelgauge.plans.weather.stations import reading_gaps, trailing_years
 from reelgauge.session import session_settings
 from reelgauge.sources.tables import MEASUREMENT, RATINGS
@@ -51,3 +52,13 @@ def test_the_month_of_a_day_that_the_session_zone_skipped(spark, tmp_path):
     with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
         export_by_month(frame(spark, RATINGS, [(1, 1, 1.0, 788_875_200)]), str(tmp_path))
     assert read_monthly_export(spark, str(tmp_path)).first().rating_month == "1994-12"
+
+
+def test_more_readings_give_a_daily_series_more_tasks_and_not_larger_ones(spark):
+    cores = spark.sparkContext.defaultParallelism
+    stations = [f"station {n}" for n in range(60 * cores)]
+    rows = [(n, code, dt.date(2017, 1, 1), 0.0, 70.0) for n, code in enumerate(stations)]
+    earlier = [(-n, stations[0], dt.date(2017, 1, 1), 1.0, 0.0) for n in range(1, 100)]
+    series = daily_series(frame(spark, MEASUREMENT, rows + earlier), rows_per_task=20)
+    assert series.selectExpr("spark_partition_id()").distinct().count() >= 3 * cores
+    assert_same_rows(series, [(code, dt.date(2017, 1, 1), True, 0.0, 70.0, 0) for code in stations])
