@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelgauge.scratch import scratch_folder
@@ -28,17 +29,22 @@ def ratings_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ratings into running counts per film and value, and return the final counts."""
-    return _run(spark, data_dir, "ratings", jobs.count_ratings).read(jobs.FILM_RATING_COUNTS)
+    tables = _run(spark, data_dir, "ratings", jobs.count_ratings, "movie_id")
+    return tables.read(jobs.FILM_RATING_COUNTS)
 
 
 def wiki_films_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the scraped records into a table of each film's earliest page, and return it."""
-    return _run(spark, data_dir, "wiki_records", jobs.keep_first_pages).read(jobs.FIRST_PAGES)
+    # Counting the films would mean parsing every record, and there are no more films than records.
+    tables = _run(spark, data_dir, "wiki_records", jobs.keep_first_pages, "record_no")
+    return tables.read(jobs.FIRST_PAGES)
 
 
 def station_months_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readings into running figures per station and month, and return them."""
-    return _run(spark, data_dir, "measurement", jobs.summarize_months).read(jobs.STATION_MONTHS)
+    month = F.trunc("obs_date", "month")
+    tables = _run(spark, data_dir, "measurement", jobs.summarize_months, "station", month)
+    return tables.read(jobs.STATION_MONTHS)
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,13 +56,23 @@ def _run(
     data_dir: str,
     name: str,
     job: Callable[[DataFrame, IncrementalTables], DataStreamWriter],
+    *keys: Column | str,
 ) -> IncrementalTables:
     tables = scratch_incremental_tables(spark)
     writer = job(_replay(spark, data_dir, name), tables)
-    # Adaptive execution cannot merge the partitions of a stream's state, so a small table is
-    # given few of them from the start.
-    needed = read_table(spark, data_dir, name).count() // group_limit(spark)
-    partitions = min(int(spark.conf.get(_PARTITIONS)), max(needed, _FEWEST_PARTITIONS))
+    partitions = _state_partitions(read_table(spark, data_dir, name), *keys)
     with session_settings(spark, {_PARTITIONS: str(partitions)}):
         run_stream(writer, scratch_folder(spark, "checkpoint"))
     return tables
+
+
+def _state_partitions(rows: DataFrame, *keys: Column | str) -> int:
+    """How many partitions suit a state of one row per key, however many rows each key has.
+
+    Adaptive execution cannot merge them, and in every batch each costs tasks, checkpoint files and
+    a file of the target table.
+    """
+    spark = rows.sparkSession
+    (key_count,) = rows.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()
+    fewest = max(spark.sparkContext.defaultParallelism, _FEWEST_PARTITIONS)
+    return min(int(spark.conf.get(_PARTITIONS)), max(key_count // group_limit(spark), fewest))

@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from reelgauge.session import GROUP_LIMIT_SETTING, session_settings
 from reelgauge.sources.incremental import IncrementalTables
 from reelgauge.sources.tables import RATINGS, SCHEMAS, read_table, table_path
-from reelgauge.streaming import jobs, sql
+from reelgauge.streaming import jobs, queries, sql
 from reelgauge.streaming.flow import follow_folder, replay_table, run_stream
 from tests.support import assert_same_rows, run_sql, write_tables
 
@@ -85,3 +86,19 @@ def test_a_batch_of_counts_writes_one_file_per_partition(spark, tmp_path):
         spark, tmp_path, "ratings", rows, jobs.count_ratings, jobs.FILM_RATING_COUNTS
     )
     assert len(files) == len({Path(file).parent for file in files}) == 8
+
+
+def test_the_partitions_of_replayed_counts_grow_with_films_and_not_with_ratings(spark, tmp_path):
+    most = spark.sparkContext.defaultParallelism + 9
+
+    def partitions(films, users):
+        rows = [(user, film, 0.5, 0) for film in range(films) for user in range(users)]
+        data_dir = write_tables(tmp_path / f"{films}-films", ratings=rows)
+        settings = {GROUP_LIMIT_SETTING: "10", "spark.sql.shuffle.partitions": str(most)}
+        with session_settings(spark, settings):
+            counts = queries.rating_counts_stream(spark, data_dir)
+        assert_same_rows(counts, [(film, users, *[0] * 9) for film in range(films)])
+        folder = Path(counts.inputFiles()[0]).parent.name
+        return int(folder.removeprefix("part_of_").partition("=")[0])
+
+    assert partitions(films=2, users=20 * most) < partitions(films=20 * most, users=2) == most
