@@ -17,21 +17,27 @@ def group_count(df: DataFrame, keys: Sequence[str], counted: Mapping[str, str])
 
 
 def pivot_counts(
-    df: DataFrame, index: str, column: str, counted: str, names: Mapping[object, str]
+    df: DataFrame,
+    index: str,
+    column: str,
+    counted: str,
+    names: Mapping[object, str],
+    total: str | None = None,
 ) -> DataFrame:
     """One row per ``index`` and one count of non-null ``counted`` per known value of ``column``.
 
     ``names`` maps each value to its column; rows with other values are ignored. A cell without
     rows is null. Conditional sums need one shuffle where ``pivot`` needs two, and also work on a
     stream.
+
+    With ``total``, every index has a row, null too, and a column of that name counts all its rows.
     """
     value = F.col(column)
     weight = F.isnotnull(counted).cast("bigint")
-    return (
-        df.where(F.isnotnull(index) & value.isin(*names))
-        .groupBy(index)
-        .agg(*(F.sum(F.when(value == known, weight)).alias(name) for known, name in names.items()))
-    )
+    cells = [F.sum(F.when(value == known, weight)).alias(name) for known, name in names.items()]
+    if total:
+        return df.groupBy(index).agg(*cells, F.count("*").alias(total))
+    return df.where(F.isnotnull(index) & value.isin(*names)).groupBy(index).agg(*cells)
 
 
 def spread_counts(

@@ -6,15 +6,16 @@ every run that is not yet marked as sent to the target. Ratings go as a batch of
 which a warehouse takes only once, so a stop at any point is made good by running again.
 """
 
+import functools
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.operators.joins import lookup_join
 from reelgauge.plans.movies.load import FilmLocations
 from reelgauge.plans.movies.refresh import STORED_MOVIES, movie_changes, start_movies
-from reelgauge.plans.ratings.counts import SCALE_COLUMNS, scale_counts
+from reelgauge.plans.ratings.counts import SCALE_COLUMNS, counts_and_total, scale_counts
 from reelgauge.plans.ratings.load import BAD_LINES_TABLE, good_ratings, parse_rating_lines
 from reelgauge.plans.wiki.load import UNREADABLE_FILES_TABLE
 from reelgauge.progress import reporting_progress
@@ -52,12 +53,12 @@ class RecurringFilmLoad:
         """Load the three tables from the whole sources, unless an earlier run has done so."""
         if not self.store.exists(TAKEN_RUNS):
             # The target changes only once the catalogue has been validated along with the movies.
-            _, counts = concurrently(
+            _, (counts, total) = concurrently(
                 self.spark,
                 lambda: start_movies(self.store, records, catalogue),
-                lambda: materialize(scale_counts(ratings)),
+                lambda: counts_and_total(ratings),
             )
-            self.target.reload("ratings", ratings)
+            self.target.reload("ratings", ratings, total)
             self._take(uuid.uuid4().hex, Change(FILM_COUNTS, counts))
         self._send()
 
@@ -72,8 +73,8 @@ class RecurringFilmLoad:
             raise ValueError(f"{self.store.root} has not been started from the whole sources")
         with reporting_progress(self.spark, "film refresh"):
             new = {s: self._new_files(s, at, up_to) for s, at in inputs._asdict().items()}
-            if not all(files.isEmpty() for files in new.values()):
-                self._apply(inputs, new)
+            if in_range := _id_ranges(new):
+                self._apply(inputs, new, in_range)
             return self._send()
 
     def _new_files(self, source: str, location: str, up_to: int | None) -> DataFrame:
@@ -84,10 +85,12 @@ class RecurringFilmLoad:
             return unseen_files(files, applied)
         return materialize(files.join(applied, "file_id", "anti"))
 
-    def _apply(self, inputs: FilmLocations, new: dict[str, DataFrame]) -> None:
+    def _apply(
+        self, inputs: FilmLocations, new: dict[str, DataFrame], in_range: dict[str, Column]
+    ) -> None:
         spark, store, run = self.spark, self.store, uuid.uuid4().hex
         pages, rows, lines = (
-            delivered.join(new[source], "file_id", "semi")
+            delivered.where(in_range.get(source, F.lit(False))).join(new[source], "file_id", "semi")
             for source, delivered in [
                 ("wiki", read_array_files(spark, inputs.wiki, store)),
                 ("catalogue", read_by_header(spark, inputs.catalogue, CATALOGUE_COLUMNS, store)),
@@ -118,8 +121,10 @@ class RecurringFilmLoad:
         return both.groupBy("movie_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
     def _take(self, run: str, *changes: Change) -> None:
-        named = self.spark.range(1, numPartitions=1).select(F.lit(run).alias("run"))
-        self.store.commit(*changes, Change(TAKEN_RUNS, named))
+        self.store.commit(*changes, Change(TAKEN_RUNS, self._named([run])))
+
+    def _named(self, runs: list[str]) -> DataFrame:
+        return self.spark.range(1, numPartitions=1).select(F.explode(F.lit(runs)).alias("run"))
 
     def _send(self) -> list[LoadReport]:
         unsent = self.store.read(TAKEN_RUNS).join(self.store.read(SENT_RUNS), "run", "anti")
@@ -140,5 +145,16 @@ class RecurringFilmLoad:
             lambda: self.target.replace("movies_ratings", rated),
             append,
         )
-        self.store.commit(Change(SENT_RUNS, unsent))
+        self.store.commit(Change(SENT_RUNS, self._named(runs)))
         return films + appended
+
+
+def _id_ranges(new: dict[str, DataFrame]) -> dict[str, Column]:
+    """For each source that has new files, whether a file's id lies in the range of theirs.
+
+    Unlike a join, this filter reaches the scan, which then skips the texts of earlier deliveries.
+    """
+    ids = (files.select(F.lit(source).alias("source"), "file_id") for source, files in new.items())
+    by_source = functools.reduce(DataFrame.union, ids).groupBy("source")
+    ranges = by_source.agg(F.min("file_id"), F.max("file_id")).collect()
+    return {source: F.col("file_id").between(first, last) for source, first, last in ranges}

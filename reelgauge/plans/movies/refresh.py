@@ -96,7 +96,8 @@ def movie_changes(
         lambda: _stored_rows(tables, touched),
     )
     pages = old_pages.join(new_pages, "imdb_id", "anti").unionByName(new_pages)
-    rows = old_rows.join(new_rows, "id", "anti").unionByName(_usable(new_rows))
+    # Stored, because the index, the search for hot keys and the movies all read them.
+    rows = materialize(old_rows.join(new_rows, "id", "anti").unionByName(_usable(new_rows)))
     return [
         Change(STORED_PAGES, new_pages),
         Change(STORED_CATALOGUE, new_rows),

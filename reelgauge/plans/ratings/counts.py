@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelgauge.functions.numbers import is_finite
@@ -25,9 +25,21 @@ def counts_by_value(ratings: DataFrame) -> DataFrame:
     return group_count(ratings.where(is_finite("rating")), ["movie_id", "rating"], counted)
 
 
-def scale_counts(ratings: DataFrame) -> DataFrame:
-    """Per film, a column for each value of the scale that counts its ratings by known users."""
-    return pivot_counts(ratings, "movie_id", "rating", "user_id", SCALE_COLUMNS)
+def scale_counts(ratings: DataFrame, total: str | None = None) -> DataFrame:
+    """Per film, a column for each value of the scale that counts its ratings by known users.
+
+    ``total`` is as for :func:`pivot_counts`.
+    """
+    return pivot_counts(ratings, "movie_id", "rating", "user_id", SCALE_COLUMNS, total)
+
+
+def counts_and_total(ratings: DataFrame) -> tuple[DataFrame, int]:
+    """The stored :func:`scale_counts`, and from the same scan the number of all rows."""
+    seen = Observation()
+    counts = scale_counts(ratings, total="_rows").observe(seen, F.sum("_rows").alias("rows"))
+    is_rated = F.isnotnull("movie_id") & F.isnotnull(F.coalesce(*SCALE_COLUMNS.values()))
+    stored = materialize(counts.where(is_rated).drop("_rows"))
+    return stored, seen.get["rows"] or 0
 
 
 def store_open_counts(

@@ -1,6 +1,7 @@
 """The recurring film job: stops, repeats and the division of files among runs change nothing."""
 
 import json
+import logging
 from unittest import mock
 
 import pytest
@@ -9,9 +10,12 @@ from reelgauge.plans.catalogue.clean import MalformedCatalogueError
 from reelgauge.plans.catalogue.upsert import REJECTED_ROWS
 from reelgauge.plans.movies import recurring
 from reelgauge.plans.movies.load import FilmLocations
+from reelgauge.plans.ratings.counts import counts_and_total, scale_counts
 from reelgauge.plans.ratings.load import CSV_HEADER
+from reelgauge.session import session_settings
 from reelgauge.sources.incremental import IncrementalTables
 from reelgauge.sources.tables import RATINGS, table_path
+from reelgauge.sources.warehouse import FolderWarehouse
 from tests.support import (
     assert_same_rows,
     catalogue,
@@ -19,6 +23,7 @@ from tests.support import (
     embedded_database,
     frame,
     page,
+    physical_plan,
     records,
     rows_of,
     write_tables,
@@ -26,6 +31,13 @@ from tests.support import (
 
 HEADER = "id,imdb_id,adult,budget\n"
 
+# Made up: a repeated row, nulls in every column, and ratings off the scale.
+ODD_RATINGS = [
+    *[(1, 1, 4.0, 0)] * 2,
+    *[(None, 2, 4.0, 0), (1, None, 4.0, 0), (1, 3, None, 0), (None, None, None, None)],
+    *[(1, 1, 9.0, 0), (1, 4, float("nan"), 0)],
+]
+
 
 def test_a_database_follows_the_deliveries_through_a_stop(spark, tmp_path):
     # The cut-off file, the bad line and the malformed budget are made up.
@@ -83,3 +95,37 @@ def test_reloaded_ratings_are_reported_without_observing_every_row(spark, target
         for count in (5, 3, 0):
             ratings = frame(spark, RATINGS, [(n, 1, 4.0, 0) for n in range(count)])
             assert target.reload("ratings", ratings).rows == count
+
+
+@pytest.mark.parametrize("rows", [ODD_RATINGS, ODD_RATINGS[3:], []])
+def test_one_scan_gives_the_counts_per_film_and_the_number_of_all_rows(spark, rows):
+    ratings = frame(spark, RATINGS, rows)
+    counts, total = counts_and_total(ratings)
+    assert_same_rows(counts, scale_counts(ratings))
+    assert total == len(rows)
+
+
+def test_runs_read_neither_the_loaded_ratings_nor_earlier_deliveries(spark, tmp_path, caplog):
+    files = [delivery(n, f"{CSV_HEADER}\n{n},1,4.0,0") for n in (1, 2, 4)]
+    data_dir = write_tables(tmp_path / "in", rating_files=[*files, delivery(3, "", "file_1")])
+    names = ("wiki_files", "catalogue_files", "rating_files")
+    inputs = FilmLocations(*(table_path(data_dir, name) for name in names))
+    target = FolderWarehouse(spark, str(tmp_path / "tables"))
+    job = recurring.RecurringFilmLoad(IncrementalTables(spark, str(tmp_path / "store")), target)
+
+    sources = records(spark, page(1)), catalogue(spark, {"id": "1", "imdb_id": "tt0000001"})
+    ratings = frame(spark, RATINGS, ODD_RATINGS)
+    never_counted = mock.patch.object(type(ratings), "count", side_effect=AssertionError)
+    with caplog.at_level(logging.INFO), never_counted:
+        job.start(*sources, ratings)
+    assert f"ratings: loaded {len(ODD_RATINGS)} rows" in caplog.text
+
+    job.refresh(inputs, up_to=1)
+    with mock.patch.object(recurring, "materialize", wraps=recurring.materialize) as stored:
+        job.refresh(inputs)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plans = "\n".join(physical_plan(call.args[0]) for call in stored.call_args_list)
+    scans = [line for line in plans.splitlines() if "FileScan" in line and "file_text" in line]
+    assert scans and all("GreaterThanOrEqual(file_id,2)" in scan for scan in scans)
+    assert_same_rows(target.read("movies_ratings").select("kaggle_id", "rating_4_0"), [(1, 5)])
+    assert target.read("ratings").count() == len(ODD_RATINGS) + 3
