@@ -20,15 +20,17 @@ def closest_audiences(
 
     The overlaps are a sparse matrix product: each task sums its part before the shuffle, and a
     busy user's part is tiled over many tasks. The ``min_shared - 1`` busiest users cannot make two
-    films similar by themselves, so they stay out of the product and are added to its sums.
+    films similar by themselves, so they stay out of the product and are added to its sums. Most
+    pairs share too few users, so audience sizes are looked up only for those that remain.
     """
     if min_shared < 1:
         raise ValueError("similar films must share at least one user")
     rated = ratings.where(F.isnotnull("user_id") & is_finite("rating"))
     rated = lookup_join(rated.select("user_id", "movie_id"), films, ["movie_id"], "semi")
     members = materialize(rated.distinct())
-    activity = members.groupBy("user_id").count().orderBy(F.desc("count"), "user_id")
-    is_busiest = F.col("user_id").isin([row.user_id for row in activity.take(min_shared - 1)])
+    activity = materialize(members.groupBy("user_id").count())
+    busiest = activity.orderBy(F.desc("count"), "user_id").take(min_shared - 1)
+    is_busiest = F.col("user_id").isin([row.user_id for row in busiest])
     audiences = materialize(
         members.groupBy("movie_id")
         .agg(
@@ -38,18 +40,24 @@ def closest_audiences(
         .where(F.col("size") >= min_shared)
     )
     hot = hot_keys(audiences, ["movie_id"], weight="size")
-    others = materialize(lookup_join(members.where(~is_busiest), audiences, ["movie_id"], hot=hot))
+    others = materialize(
+        lookup_join(members.where(~is_busiest), audiences.drop("size"), ["movie_id"], hot=hot)
+    )
 
-    mirrored = others.toDF("user_id", "similar_movie_id", "other_size", "other_busiest")
+    mirrored = others.toDF("user_id", "similar_movie_id", "other_busiest")
     shared = F.count("*") + F.max(F.size(F.array_intersect("busiest", "other_busiest")))
-    in_either = F.max(F.col("size") + F.col("other_size")) - shared
     pairs = (
-        tiled_join(others, mirrored, "user_id", ("movie_id", "similar_movie_id"))
+        tiled_join(others, mirrored, "user_id", ("movie_id", "similar_movie_id"), counts=activity)
         .where("movie_id < similar_movie_id")
         .groupBy("movie_id", "similar_movie_id")
-        .agg(shared.alias("shared_users"), (shared / in_either).alias("similarity"))
+        .agg(shared.alias("shared_users"))
         .where(F.col("shared_users") >= min_shared)
     )
+    for film, size in (("movie_id", "size"), ("similar_movie_id", "other_size")):
+        sizes = audiences.select("movie_id", "size").toDF(film, size)
+        pairs = lookup_join(pairs, sizes, [film], hot=hot)
+    similarity = F.expr("shared_users / (size + other_size - shared_users)")
+    pairs = pairs.withColumn("similarity", similarity).drop("size", "other_size")
     both_ways = pairs.selectExpr(
         "stack(2, movie_id, similar_movie_id, similar_movie_id, movie_id)", *pairs.columns[2:]
     ).toDF(*pairs.columns)

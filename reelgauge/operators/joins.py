@@ -118,25 +118,40 @@ def repeated_lookups(
         arranged.unpersist()
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str, ids: tuple[str, str]) -> DataFrame:
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    ids: tuple[str, str],
+    *,
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """An inner join in which a key may have many rows on both sides. Each side is read twice.
 
     ``ids`` names a column of each side that tells a key's rows apart. By its hash, the rows of a
     large key are divided into parts, and each left part meets each right part in a tile of its
     own. No pair is lost, and no tile makes many more than the session's group limit.
+
+    If the keys were counted already, pass ``counts``: one row per key, whose ``count`` is the most
+    rows that it has on either side. Each side is then read once.
     """
+    left, right = (side.where(F.isnotnull(on)) for side in (left, right))
     part_rows = math.isqrt(group_limit(left.sparkSession))
+    # Only large keys are listed. While they are few, the rows learn their tiles without a shuffle.
     left_parts, right_parts = (
-        side.groupBy(on).agg(F.ceil(F.count("*") / part_rows).alias(name))
+        (side.groupBy(on).count() if counts is None else counts)
+        .where(F.col("count") > part_rows)
+        .select(on, F.ceil(F.col("count") / part_rows).alias(name))
         for side, name in ((left, "_lefts"), (right, "_rights"))
     )
-    parts = materialize(left_parts.join(right_parts, on))
+    parts = materialize(left_parts.join(right_parts, on, "full"))
     sizes = parts.select(on, (F.greatest("_lefts", "_rights") * part_rows).alias("rows"))
     hot = hot_keys(sizes, [on], weight="rows")
 
     def in_tiles(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (
-            lookup_join(side, parts, [on], hot=hot)
+            lookup_join(side, parts, [on], "left", hot=hot)
+            .fillna(1, ["_lefts", "_rights"])
             .withColumn(own, F.pmod(F.xxhash64(row_id), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             # A stated number keeps Spark from merging partitions that are small only until joined.

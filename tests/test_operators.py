@@ -28,6 +28,7 @@ from reelgauge.operators.profile import constant_columns, drop_sparse_columns, v
 from reelgauge.operators.rows import drop_rows_where, keep_first, trailing_days
 from reelgauge.operators.sampling import sample_rows
 from reelgauge.operators.statistics import describe
+from reelgauge.session import GROUP_LIMIT_SETTING, session_settings
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 few_examples = settings(
@@ -247,6 +248,19 @@ def test_a_tiled_join_equals_a_plain_one(spark, either_plan):
     assert_same_rows(tiled_join(left, right, "k", ("a", "b")), left.join(right, "k"))
 
 
+def test_a_tiled_join_shuffles_each_side_once_however_many_small_keys_there_are(spark):
+    # Key -1 is large on both sides, -2 on the left alone, and null on both.
+    small = [(n * 7919, n) for n in range(5000)]
+    large = [(key, n) for key in (-1, None) for n in range(25)]
+    left = frame(spark, "k int, a int", [*small, *large, *((-2, n) for n in range(25))])
+    right = frame(spark, "k int, b int", [*small, *large, *large])
+    limits = {GROUP_LIMIT_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "8k"}
+    with session_settings(spark, limits):
+        joined = tiled_join(left, right, "k", ("a", "b"))
+        assert physical_plan(joined).count("Exchange hashpartitioning") == 2
+        assert_same_rows(joined, left.join(right, "k"))
+
+
 def test_repeated_lookups_shuffle_only_the_lookup_side(spark, large_data_plans):
     rows = frame(spark, "k int, a int", [(max(n - 20, 0), n) for n in range(30)])
     lookup = frame(spark, "k int, b int", [(0, 1), (5, 2)])
