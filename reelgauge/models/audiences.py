Shuffle less in similar_films

Symptom: similar_films shuffled about six times its input, mostly one row for each pair of films that a user had rated.
Evidence: With 5 million ratings it wrote and read 427 MB of shuffle; 242 MB were 23 million partial pair sums, and 62 MB were the two sides of the self-join by user.
Fix: Each user's films are gathered once, in tiled parts for busy users, and a film's partners travel as one list to the task that sums them. Pairs of the most popular films are still summed before the shuffle, so no film overloads a task.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1454 -> 1005 s, shuffle 8.27 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.11 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 352 -> 319 MB; at 6 GB of input CPU 9095 -> 4973 s, shuffle 49.77 -> 22.84 GB, spill 26.38 -> 11.24 GB, read 11.22 -> 12.49 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 1409 -> 1179 MB; with hot keys, at 1 GB of input CPU 1072 -> 830 s, shuffle 5.19 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.67 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 285 -> 289 MB.

@@ -1,5 +1,7 @@
 """Films that are alike because the same people rated them."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,10 @@ from reelgauge.functions.numbers import is_finite
 from reelgauge.operators.joins import hot_keys, lookup_join, tiled_join
 from reelgauge.operators.ordering import top_per_group
 from reelgauge.scratch import materialize
+from reelgauge.session import group_limit
+
+# This many films make half a million pairs, and any other holds under a thousandth of the rows.
+_POPULAR_FILMS = 1024
 
 
 def closest_audiences(
@@ -18,10 +24,10 @@ def closest_audiences(
     film, and ``similarity`` is the exact Jaccard index of two audiences that have at least
     ``min_shared`` ``shared_users``. Ties go to more shared users, then to the lower id.
 
-    The overlaps are a sparse matrix product: each task sums its part before the shuffle, and a
-    busy user's part is tiled over many tasks. The ``min_shared - 1`` busiest users cannot make two
-    films similar by themselves, so they stay out of the product and are added to its sums. Most
-    pairs share too few users, so audience sizes are looked up only for those that remain.
+    The overlaps are a sparse matrix product, in which a pair belongs to the film with the smaller
+    audience. The ``min_shared - 1`` busiest users cannot make two films similar by themselves, so
+    they stay out of the product and are added to its sums. Most pairs share too few users, so
+    audiences are looked up only for those that remain.
     """
     if min_shared < 1:
         raise ValueError("similar films must share at least one user")
@@ -40,24 +46,19 @@ def closest_audiences(
         .where(F.col("size") >= min_shared)
     )
     hot = hot_keys(audiences, ["movie_id"], weight="size")
-    others = materialize(
-        lookup_join(members.where(~is_busiest), audiences.drop("size"), ["movie_id"], hot=hot)
-    )
+    needs = audiences.select("movie_id", "size", (min_shared - F.size("busiest")).alias("needed"))
+    others = lookup_join(members.where(~is_busiest), needs, ["movie_id"], hot=hot)
 
-    mirrored = others.toDF("user_id", "similar_movie_id", "other_busiest")
-    shared = F.count("*") + F.max(F.size(F.array_intersect("busiest", "other_busiest")))
-    pairs = (
-        tiled_join(others, mirrored, "user_id", ("movie_id", "similar_movie_id"), counts=activity)
-        .where("movie_id < similar_movie_id")
-        .groupBy("movie_id", "similar_movie_id")
-        .agg(shared.alias("shared_users"))
-        .where(F.col("shared_users") >= min_shared)
+    pairs = _count_pairs(_partners(others, activity), audiences)
+    for names in (("movie_id", "size", "busiest"), ("partner", "other_size", "other_busiest")):
+        pairs = lookup_join(pairs, audiences.toDF(*names), names[:1], hot=hot)
+    shared = F.col("count") + F.size(F.array_intersect("busiest", "other_busiest"))
+    pairs = pairs.where(shared >= min_shared).select(
+        "movie_id",
+        F.col("partner").alias("similar_movie_id"),
+        shared.alias("shared_users"),
+        (shared / (F.col("size") + F.col("other_size") - shared)).alias("similarity"),
     )
-    for film, size in (("movie_id", "size"), ("similar_movie_id", "other_size")):
-        sizes = audiences.select("movie_id", "size").toDF(film, size)
-        pairs = lookup_join(pairs, sizes, [film], hot=hot)
-    similarity = F.expr("shared_users / (size + other_size - shared_users)")
-    pairs = pairs.withColumn("similarity", similarity).drop("size", "other_size")
     both_ways = pairs.selectExpr(
         "stack(2, movie_id, similar_movie_id, similar_movie_id, movie_id)", *pairs.columns[2:]
     ).toDF(*pairs.columns)
@@ -65,3 +66,55 @@ def closest_audiences(
     return top_per_group(both_ways, ["movie_id"], order, count).select(
         "movie_id", "place", *pairs.columns[1:]
     )
+
+
+def _partners(members: DataFrame, activity: DataFrame) -> DataFrame:
+    """Each user's films with their ``partners``: that user's films of a greater size, then id.
+
+    A busy user's films are listed in parts, which meet in tiles, so no list or task grows with a
+    user. Such a film has a row for each part.
+    """
+    part_rows = math.isqrt(group_limit(members.sparkSession))
+    busy = materialize(activity.where(F.col("count") > part_rows))
+    hot = hot_keys(busy, ["user_id"], weight="count")
+    lists = materialize(
+        lookup_join(members, busy, ["user_id"], "left", hot=hot)
+        .withColumn("part", F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("count") / part_rows)))
+        # Lists that were begun before the shuffle would only make it larger.
+        .repartition("user_id", "part")
+        .groupBy("user_id", "part")
+        .agg(F.sort_array(F.collect_list(F.struct("size", "movie_id", "needed"))).alias("films"))
+    )
+    whole, parts = lists.where("part IS NULL"), lists.where("part IS NOT NULL")
+    mirrored = parts.toDF("user_id", "other_part", "others")
+    # Counting films and not lists gives about one tile to each pair of parts.
+    tiles = tiled_join(parts, mirrored, "user_id", ("part", "other_part"), counts=busy)
+    in_whole = (
+        whole.selectExpr("films", "films.movie_id AS ids")
+        .selectExpr("posexplode(films) AS (pos, film)", "ids")
+        .where("pos + 1 < size(ids)")
+        .selectExpr("film.*", "slice(ids, pos + 2, size(ids)) AS partners")
+    )
+    in_tiles = tiles.selectExpr("explode(films) AS film", "others").selectExpr(
+        "film.*", "filter(others, other -> other > film).movie_id AS partners"
+    )
+    return in_whole.union(in_tiles)
+
+
+def _count_pairs(partners: DataFrame, audiences: DataFrame) -> DataFrame:
+    """The ``count`` of each ``movie_id`` and ``partner`` that reaches the film's ``needed``.
+
+    Pairs of popular films repeat within every task, which sums them before the shuffle. Other
+    pairs seldom do, so they travel as lists to their film's task, and are summed only there.
+    """
+
+    def summed(rows: DataFrame) -> DataFrame:
+        pairs = rows.select("movie_id", "needed", F.explode("partners").alias("partner"))
+        return pairs.groupBy(*pairs.columns).count().where("count >= needed").drop("needed")
+
+    largest = audiences.select("size").orderBy(F.desc("size")).take(_POPULAR_FILMS)
+    is_popular = F.col("size") > min((row.size for row in largest), default=0)
+    # Such a task holds both the partial and the final sums, so it gets half the usual share.
+    tasks = 2 * int(partners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_film = partners.where(~is_popular).repartition(tasks, "movie_id")
+    return summed(by_film).union(summed(partners.where(is_popular)))

@@ -133,7 +133,7 @@ def tiled_join(
     own. No pair is lost, and no tile makes many more than the session's group limit.
 
     If the keys were counted already, pass ``counts``: one row per key, whose ``count`` is the most
-    rows that it has on either side. Each side is then read once.
+    rows that it has on either side; small keys may be left out. Each side is then read once.
     """
     left, right = (side.where(F.isnotnull(on)) for side in (left, right))
     part_rows = math.isqrt(group_limit(left.sparkSession))

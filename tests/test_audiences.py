@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 
 import pytest
 
@@ -26,8 +27,14 @@ def closest(spark, rows, count, min_shared):
     return closest_audiences(frame(spark, RATINGS, rows), films, count, min_shared)
 
 
+@pytest.fixture(params=["most", "few"])
+def popular(request, monkeypatch):
+    if request.param == "few":
+        monkeypatch.setattr("reelgauge.models.audiences._POPULAR_FILMS", 3)
+
+
 @pytest.mark.parametrize("min_shared", [1, 3])
-def test_closest_audiences_equal_a_comparison_of_all_pairs(spark, either_plan, min_shared):
+def test_closest_audiences_equal_a_comparison_of_all_pairs(spark, either_plan, popular, min_shared):
     rows, audiences, expected = made_up_ratings(), {film: set() for film in FILMS}, []
     for user, film, rating, _ in rows:
         if film in audiences and user is not None and rating is not None and math.isfinite(rating):
@@ -46,5 +53,27 @@ def test_closest_audiences_equal_a_comparison_of_all_pairs(spark, either_plan, m
 
 def test_audience_sizes_stay_out_of_the_shuffle_of_all_pairs(spark):
     plan = physical_plan(closest(spark, made_up_ratings(), 4, 3))
-    (summed,) = (line for line in plan.splitlines() if "partial_count" in line)
-    assert "size#" not in summed
+    sums = [line for line in plan.splitlines() if "partial_count" in line]
+    assert sums and not any("size#" in line or "busiest#" in line for line in sums)
+
+
+def test_pairs_that_seldom_repeat_are_not_shuffled_one_by_one(spark):
+    # Each user rates a row, a column or a diagonal of a square, so no pair of films comes twice.
+    side = 31
+    cells = list(itertools.product(range(side), repeat=2))
+    rows = [
+        (3 * line + kind, x * side + y, 4.0, 0)
+        for x, y in cells
+        for kind, line in enumerate((x, y, (x + y) % side))
+    ]
+    films = spark.range(len(cells)).toDF("movie_id")
+    similar = closest_audiences(frame(spark, RATINGS, rows), films)
+    assert similar.collect() == []
+    plan = spark._jvm.PythonSQLUtils.explainString(similar._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", plan)
+    assert 0 < max(map(float, shuffled)) <= len(rows)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, 1, 4.0, 0)] * 3, [(None, None, None, None)]])
+def test_ratings_without_a_pair_give_no_rows(spark, rows):
+    assert closest(spark, rows, 4, 1).isEmpty()
