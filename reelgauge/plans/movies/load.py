@@ -12,7 +12,7 @@ from reelgauge.functions.expressions import quoted
 from reelgauge.operators.joins import lookup_join
 from reelgauge.plans.catalogue.clean import validate_catalogue
 from reelgauge.plans.movies.reconcile import MOVIES, FilmSources
-from reelgauge.plans.ratings.counts import store_open_counts
+from reelgauge.plans.ratings.counts import counts_and_total, store_open_counts
 from reelgauge.plans.ratings.load import good_ratings, read_ratings_csv, receive_ratings
 from reelgauge.plans.wiki.films import typed_films
 from reelgauge.plans.wiki.load import set_unreadable_aside
@@ -75,7 +75,7 @@ def load_large_film_files(
     catalogue, ratings = concurrently(
         spark,
         lambda: materialize(catalogue),
-        lambda: materialize(read_ratings_csv(spark, inputs.ratings)),
+        lambda: target.stage("ratings", read_ratings_csv(spark, inputs.ratings)),
     )
     return load_film_tables(FilmSources(typed_films(records), catalogue), ratings, target)
 
@@ -86,13 +86,14 @@ def load_film_tables(
     """Load the three tables from sources that were read in any way."""
     with reporting_progress(target.spark, "film load"):
         validate_catalogue(sources.catalogue)
+        counts, total = counts_and_total(ratings)
         # Both film tables come from one stored result, complete before either is replaced.
-        movies_ratings = materialize(sources.movies_with_ratings(ratings))
+        movies_ratings = materialize(sources.movies_with_ratings(ratings, counts))
         return concurrently(
             target.spark,
             lambda: target.replace("movies", movies_ratings.selectExpr(*MOVIES.names)),
             lambda: target.replace("movies_ratings", movies_ratings),
-            lambda: target.reload("ratings", ratings),
+            lambda: target.reload("ratings", ratings, total),
         )
 
 

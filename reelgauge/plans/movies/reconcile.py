@@ -100,9 +100,13 @@ class FilmSources:
         pairs = self.pairs()
         return settle(drop_rows_where(pairs, is_wrong_match()) if drop_wrong_matches else pairs)
 
-    def movies_with_ratings(self, ratings: DataFrame) -> DataFrame:
-        """The movies table with each film's count of every rating value; unrated films get 0."""
-        counts = scale_counts(ratings).withColumnRenamed("movie_id", "kaggle_id")
+    def movies_with_ratings(self, ratings: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+        """The movies table with each film's count of every rating value; unrated films get 0.
+
+        A caller that has the ratings' :func:`scale_counts` passes them, which saves a scan.
+        """
+        counts = scale_counts(ratings) if counts is None else counts
+        counts = counts.withColumnRenamed("movie_id", "kaggle_id")
         rated = lookup_join(self.movies(), counts, ["kaggle_id"], "left", hot=self.hot_kaggle_ids)
         return rated.fillna(0, list(SCALE_COLUMNS.values()))
 

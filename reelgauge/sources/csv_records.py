@@ -44,10 +44,7 @@ def read_csv(
         options = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
         return spark.read.csv(location, schema, **options)
 
-    records = _whole_records(spark, location)
-    is_expected = _names(_split_record()).eqNullSafe(F.lit(schema.names))
-    if other := records.where((F.col("pos") == 0) & ~is_expected).first():
-        raise ValueError(f"{other.file_path} has another header: {other.text[:1000]}")
+    records = _whole_records(spark, location, schema.names)
 
     def typed(place: int, field: StructField) -> Column:
         text = F.get("_values", place)
@@ -130,10 +127,17 @@ def parse_number_lines(lines: DataFrame, schema: StructType, header: str) -> Dat
     )
 
 
-def _whole_records(spark: SparkSession, location: str) -> DataFrame:
-    records = split_csv(spark, location)
-    if unclosed := records.where("text IS NULL").first():
-        raise ValueError(f"{unclosed.file_path} ends inside the quotes of record {unclosed.pos}")
+def _whole_records(
+    spark: SparkSession, location: str, header: list[str] | None = None
+) -> DataFrame:
+    """The records, once one pass has found no open quote and, if one is given, no other header."""
+    records, is_faulty = split_csv(spark, location), F.isnull("text")
+    if header is not None:
+        is_faulty |= (F.col("pos") == 0) & ~_names(_split_record()).eqNullSafe(F.lit(header))
+    if fault := records.where(is_faulty).orderBy(F.isnotnull("text")).first():
+        if fault.text is None:
+            raise ValueError(f"{fault.file_path} ends inside the quotes of record {fault.pos}")
+        raise ValueError(f"{fault.file_path} has another header: {fault.text[:1000]}")
     return records
 
 
