@@ -45,8 +45,9 @@ def clean_catalogue(catalogue: DataFrame) -> DataFrame:
 
 def validate_catalogue(catalogue: DataFrame) -> None:
     """Raise now, with a few examples, if :func:`clean_catalogue` would fail later."""
-    examples = cast_failures(kept_rows(catalogue), STRICT_TYPES, keep=["imdb_id"]).take(3)
-    if examples:
+    failures = cast_failures(kept_rows(catalogue), STRICT_TYPES, keep=["imdb_id"])
+    # Without an order, Spark would search a sound catalogue in several jobs, one after another.
+    if examples := failures.orderBy("imdb_id").take(3):
         raise MalformedCatalogueError(
             "; ".join(f"{e.column_name} of film {e.imdb_id} is {e.raw_text!r}" for e in examples)
         )

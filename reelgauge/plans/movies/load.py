@@ -5,7 +5,7 @@ Every form validates the catalogue before it changes a table, and lets a failed
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.functions.expressions import quoted
@@ -87,12 +87,14 @@ def load_film_tables(
     with reporting_progress(target.spark, "film load"):
         validate_catalogue(sources.catalogue)
         counts, total = counts_and_total(ratings)
+        seen = Observation()
+        rated = sources.movies_with_ratings(ratings, counts).observe(seen, F.count("*").alias("n"))
         # Both film tables come from one stored result, complete before either is replaced.
-        movies_ratings = materialize(sources.movies_with_ratings(ratings, counts))
+        movies_ratings = target.stage("movies_ratings", rated)
         return concurrently(
             target.spark,
             lambda: target.replace("movies", movies_ratings.selectExpr(*MOVIES.names)),
-            lambda: target.replace("movies_ratings", movies_ratings),
+            lambda: target.replace("movies_ratings", movies_ratings, seen.get["n"]),
             lambda: target.reload("ratings", ratings, total),
         )
 

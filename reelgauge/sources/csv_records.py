@@ -130,14 +130,16 @@ def parse_number_lines(lines: DataFrame, schema: StructType, header: str) -> Dat
 def _whole_records(
     spark: SparkSession, location: str, header: list[str] | None = None
 ) -> DataFrame:
-    """The records, once one pass has found no open quote and, if one is given, no other header."""
-    records, is_faulty = split_csv(spark, location), F.isnull("text")
-    if header is not None:
-        is_faulty |= (F.col("pos") == 0) & ~_names(_split_record()).eqNullSafe(F.lit(header))
-    if fault := records.where(is_faulty).orderBy(F.isnotnull("text")).first():
-        if fault.text is None:
-            raise ValueError(f"{fault.file_path} ends inside the quotes of record {fault.pos}")
-        raise ValueError(f"{fault.file_path} has another header: {fault.text[:1000]}")
+    """The records, once a search has found no open quote and, if one is given, no other header."""
+    records = split_csv(spark, location)
+    fits = F.lit(True) if header is None else _names(_split_record()).eqNullSafe(F.lit(header))
+    # Comparing the names in this filter would keep it from reaching the scan.
+    suspects = records.where("text IS NULL OR pos = 0").withColumn("fits", fits)
+    if worst := suspects.orderBy(F.isnotnull("text"), "fits").first():
+        if worst.text is None:
+            raise ValueError(f"{worst.file_path} ends inside the quotes of record {worst.pos}")
+        if not worst.fits:
+            raise ValueError(f"{worst.file_path} has another header: {worst.text[:1000]}")
     return records
 
 

@@ -35,7 +35,7 @@ _COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)\z"
 def split_lines_in_order(spark: SparkSession, location: str) -> DataFrame:
     """The lines that hold more than white space. A text may end in further white space."""
     records, _ = _numbered_texts(spark, location, boundaries.LINES, unusable_from=F.lit(None))
-    return records.where("number > 0").selectExpr("file_path", "number - 1 AS pos", "text")
+    return records.where("number >= 0").withColumnRenamed("number", "pos")
 
 
 def split_csv(spark: SparkSession, location: str) -> DataFrame:
@@ -45,7 +45,7 @@ def split_csv(spark: SparkSession, location: str) -> DataFrame:
     """
     unclosed = F.when(F.col("whole.quoted"), F.col("whole.cuts"))
     records, _ = _numbered_texts(spark, location, boundaries.CSV, unusable_from=unclosed)
-    return records.where("number > 0").selectExpr("file_path", "number - 1 AS pos", "text")
+    return records.where("number >= 0").withColumnRenamed("number", "pos")
 
 
 def split_json_arrays(spark: SparkSession, location: str) -> DataFrame:
@@ -97,9 +97,12 @@ def _numbered_texts(
 ) -> tuple[DataFrame, DataFrame]:
     """The texts between separators, each with the ``number`` of those before it; and the files.
 
-    ``unusable_from`` may give, from a file's ``whole`` stretch, a number at which it is broken.
-    One null text stands for all from there on, which could otherwise be the rest of the file.
+    What lies before a layout's opening separator has the number -1. ``unusable_from`` may give,
+    from a file's ``whole`` stretch, the count of separators after which it is broken. One null
+    text stands for all from there on, which could otherwise be the rest of the file.
     """
+    # Stored in its final form, so that a search for one number skips the other texts unread.
+    number = F.col("number") - len(layout.opening)
     pieces = spark.read.text(location, lineSep=layout.edge.decode()).selectExpr(
         *("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start AS split"),
         "binary(value) AS piece",
@@ -128,7 +131,7 @@ def _numbered_texts(
                 " number long, at_edge boolean, text binary",
             )
             .where("unusable_from IS NULL OR number < unusable_from")
-            .withColumn("text", F.col("text").cast("string"))
+            .withColumns({"number": number, "text": F.col("text").cast("string")})
         )
     joined = (
         cut.where("at_edge")
@@ -136,6 +139,7 @@ def _numbered_texts(
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("offset", "text")))["text"], ""))
     )
     files = splits.where("split = 0")
-    unusable = files.where("unusable_from >= 0").selectExpr("file_path", "unusable_from", "NULL")
+    broken = files.where("unusable_from >= 0").withColumnRenamed("unusable_from", "number")
+    unusable = broken.select("file_path", number, F.lit(None))
     inner = cut.where("NOT at_edge").select("file_path", "number", "text")
     return inner.union(joined).union(unusable), files

@@ -108,17 +108,18 @@ class Warehouse(ABC):
         grouped = rows.groupBy(*keys, *finer).agg(*(c.alias(n) for n, c in figures.items()))
         return grouped.select(*keys, *figures)
 
-    def replace(self, name: str, df: DataFrame) -> LoadReport:
+    def replace(self, name: str, df: DataFrame, rows: int | None = None) -> LoadReport:
         """Replace a table's definition and rows. Safe to repeat after a stop.
 
-        An existing table is touched only once all its new rows are computed.
+        An existing table is touched only once all its new rows are computed. A caller that has
+        counted ``df`` passes its ``rows``.
         """
-        return self._load(self._replace, name, df)
+        return self._load(self._replace, name, df, None if rows is None else lambda: rows)
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
-        """Compute the rows for one later :meth:`reload` of a table, which does not change yet.
+        """Compute the rows for one later :meth:`reload` or :meth:`replace`; no table changes yet.
 
-        Returns a stored copy. Where it can, the reload takes over its files and writes nothing.
+        Returns a stored copy. Where it can, that call takes over its files and writes nothing.
         """
         return materialize(df)
 
@@ -266,15 +267,11 @@ class CatalogWarehouse(Warehouse):
         self._staged[name] = _StagedRelease(rows, folder, time.monotonic() - started)
         return rows
 
+    def replace(self, name: str, df: DataFrame, rows: int | None = None) -> LoadReport:
+        return self._load_staged(name, df, rows) or super().replace(name, df, rows)
+
     def reload(self, name: str, df: DataFrame, rows: int | None = None) -> LoadReport:
-        staged = self._staged.pop(name, None)
-        if not (staged and staged.rows is df and self._takes_files_of(name, df)):
-            return super().reload(name, df, rows)
-        started = time.monotonic() - staged.seconds
-        self._publish_staged(name, staged)
-        report = LoadReport(name, df.count() if rows is None else rows, time.monotonic() - started)
-        log.info("%s", report)
-        return report
+        return self._load_staged(name, df, rows) or super().reload(name, df, rows)
 
     def retired_releases(self, name: str) -> list[str]:
         """The folders of a table's earlier and failed releases, for its owner to remove."""
@@ -334,11 +331,22 @@ class CatalogWarehouse(Warehouse):
         folder = self._write_release(name, df, f"LIKE {table}")
         self.spark.sql(f"ALTER TABLE {table} SET LOCATION {text_literal(folder)}")
 
+    def _load_staged(self, name: str, df: DataFrame, rows: int | None) -> LoadReport | None:
+        """Switch the table to the files of ``df``, if they were staged for it and still fit."""
+        staged = self._staged.pop(name, None)
+        if not (staged and staged.rows is df and self._takes_files_of(name, df)):
+            return None
+        started = time.monotonic() - staged.seconds
+        self._publish_staged(name, staged)
+        report = LoadReport(name, df.count() if rows is None else rows, time.monotonic() - started)
+        log.info("%s", report)
+        return report
+
     def _publish_staged(self, name: str, staged: _StagedRelease) -> None:
         table = self.qualified(name)
-        self._create_if_missing(name, staged.rows.schema)
         keep_temporary_folder(self.spark, staged.folder)
         create_marker(self.spark, f"{staged.folder}/{_WRITTEN}")
+        self._create_if_missing(name, staged.rows.schema)
         self.spark.sql(f"ALTER TABLE {table} SET LOCATION {text_literal(staged.folder)}")
 
     def _takes_files_of(self, name: str, df: DataFrame) -> bool:
@@ -346,9 +354,10 @@ class CatalogWarehouse(Warehouse):
         stored = self.definition(name)
         if not stored:
             return self.spark.catalog.databaseExists(quoted(self.database))
-        has_layout = {"partition_columns", "num_buckets", "storage_properties"} & stored.keys()
+        options = stored.get("storage_properties", {}).keys() - {"path"}
+        has_layout = options or {"partition_columns", "num_buckets"} & stored.keys()
         is_plain = stored.get("provider", "").lower() == "parquet" and not has_layout
-        return is_plain and self.read(name).schema == df.schema
+        return is_plain and self.read(name).schema == df.schema.toNullable()
 
     def _redefine(self, name: str, df: DataFrame, layout: str = "") -> None:
         self._create_database()

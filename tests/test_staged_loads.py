@@ -10,12 +10,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from reelgauge.folders import remove_temporary_folder
+from reelgauge.plans.catalogue.clean import validate_catalogue
 from reelgauge.plans.movies.load import FilmLocations, load_large_film_files
 from reelgauge.plans.ratings.load import CSV_HEADER
+from reelgauge.session import session_settings
 from reelgauge.sources.csv_records import read_csv
 from reelgauge.sources.tables import CATALOGUE_COLUMNS, RATINGS
 from reelgauge.sources.warehouse import CatalogWarehouse, scratch_database
-from tests.support import assert_same_rows, frame, page, rows_of
+from tests.support import assert_same_rows, frame, page, physical_plan, rows_of
 
 PAIRS = "k int, v int"
 ODD_LINES = "1,9,4.0,\n1,9,4.0,\n,9,4.0,1\n2,,4.0,1\n2,9,7.0,1\n,,,\n"
@@ -49,6 +51,33 @@ def test_ratings_are_written_once_and_not_read_back(spark, tmp_path, database, l
     assert rows_of(database.read("movies_ratings").select("rating_4_0")) == [(fours,)]
 
 
+@pytest.mark.parametrize("films", [0, 2])
+def test_rated_movies_are_written_once_in_every_run(spark, tmp_path, database, films):
+    inputs = film_files(tmp_path / "in", ODD_LINES)
+    header, film = Path(inputs.catalogue).read_text().split("\n")
+    Path(inputs.catalogue).write_text("\n".join([header, *[film] * films, "," * header.count(",")]))
+    for run in (1, 2):
+        movies, rated, _ = load_large_film_files(spark, inputs, "n", database)
+        folders = {str(file.parent) for file in tmp_path.rglob("part-*.parquet")}
+        table = database.read("movies_ratings")
+        assert sum(spark.read.parquet(folder).columns == table.columns for folder in folders) == run
+        assert movies.rows == rated.rows == films
+        assert rows_of(table.select("tagline", "rating_4_0")) == [(None, 2)] * films
+
+
+def test_a_sound_catalogue_is_validated_in_one_job(spark):
+    values = {"adult": "'False'", "id": "id", "imdb_id": "concat('tt000000', id)"}
+    columns = [f"string({values.get(name, 'NULL')}) AS {name}" for name in CATALOGUE_COLUMNS]
+    catalogue = spark.range(8, numPartitions=8).selectExpr(*columns)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "validation")
+    try:
+        validate_catalogue(catalogue)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("validation")) == 1
+
+
 @pytest.mark.parametrize(
     "fault", [{"budget": "lots"}, {"order_key": "other"}, {"rating_lines": "1,9,4.0,noon\n"}]
 )
@@ -109,6 +138,11 @@ def test_one_pass_checks_quotes_and_headers(spark, tmp_path):
     with mock.patch.object(kind, "first", autospec=True, side_effect=kind.first) as searches:
         assert rows_of(read_csv(spark, str(tmp_path), schema, multi_line=True)) == [(1, "a\nb")]
     assert searches.call_count == 1
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert physical_plan(searches.call_args.args[0]).count("EqualTo(number,0)") >= 2
+    (tmp_path / "3.csv").write_text("id,other\n1,a\n")
+    with pytest.raises(ValueError, match="3.csv has another header"):
+        read_csv(spark, str(tmp_path), schema, multi_line=True)
     (tmp_path / "2.csv").write_text('text,id\n"open')
     with pytest.raises(ValueError, match="2.csv ends inside the quotes"):
         read_csv(spark, str(tmp_path), schema, multi_line=True)
